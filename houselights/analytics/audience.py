@@ -14,7 +14,7 @@ from houselights.functions.log_lines import app_version_parts
 from houselights.functions.numbers import sum_or_zero
 from houselights.functions.text import default_blank
 from houselights.functions.times import day_at, day_index, day_number, minute_at, minute_index, minute_of_day
-from houselights.operators.new_users import NEW_USERS, new_user_candidates, new_users
+from houselights.operators.new_users import NEW_USERS, first_seen, new_user_candidates
 from houselights.operators.sets import stack
 from houselights.operators.summary import MEASURES, Engagement, filter_identified
 from houselights.operators.timelines import SESSION_GAP_MINUTES, sessionize
@@ -169,7 +169,7 @@ def age_band(birthday: Column, day: Column) -> Column:
 
 def new_user_demographics(summary: DataFrame, profiles: DataFrame) -> DataFrame:
     """The new users with a profile by province, sex and age on their first day, with the members and payers."""
-    users = new_users(summary, HISTORY, F.sum("money").alias("money"))
+    users = first_seen(summary, HISTORY, F.sum("money").alias("money"))
     profiled = NEW_USERS.accepted(new_user_candidates(users, profiles), "money")
     return profiled.groupBy(
         default_blank("province").alias("province"),

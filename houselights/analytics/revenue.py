@@ -97,6 +97,7 @@ def spend_concentration(payments: DataFrame) -> DataFrame:
     bands = (
         _ranked_amounts(payments)
         .withColumn("percent_band", F.explode(F.sequence(first_band.cast("int"), last_band.cast("int"))))
+        .where(in_band > 0)
         .groupBy("percent_band")
         .agg(
             F.sum(in_band).alias("payers"),

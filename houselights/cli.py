@@ -1,0 +1,163 @@
+"""The command line. Days are written ``yyyyMMdd``; no command reads the clock."""
+
+from __future__ import annotations
+
+import argparse
+import inspect
+import logging
+from collections.abc import Callable, Sequence
+from types import ModuleType
+
+from pyspark.sql import DataFrame, SparkSession
+
+from houselights.analytics import queries as analytics_queries
+from houselights.days import Days
+from houselights.defaults import TIME_ZONE
+from houselights.graphs import queries as graph_queries
+from houselights.models import queries as model_queries
+from houselights.operators import queries as operator_queries
+from houselights.operators.page_flow import KEY_PAGES, REPORT_PLATFORMS, ReportScope
+from houselights.plans import queries as job_queries
+from houselights.plans.jobs import JOBS, backfill
+from houselights.plans.nightly import STAGES, run_nightly
+from houselights.plans.page_report import export_page_report
+from houselights.plans.summaries import repair_summary
+from houselights.plans.warehouse import Warehouse
+from houselights.session import build_session
+from houselights.sources.raw import Sources
+from houselights.streaming.comments import CommentRate
+from houselights.streaming.gifts import GiftLeaderboard, PaymentGiftMatch
+from houselights.streaming.inbox import Inbox
+from houselights.streaming.plays import DeviceSessions, HourlyPlayCounts, NewViewers, PlayIngest
+from houselights.streaming.summary import LiveUserSummary
+
+STREAMS = {
+    "play_ingest": PlayIngest,
+    "hourly_plays": HourlyPlayCounts,
+    "new_viewers": NewViewers,
+    "device_sessions": DeviceSessions,
+    "comment_rate": CommentRate,
+    "gift_leaderboard": GiftLeaderboard,
+    "payment_gift_match": PaymentGiftMatch,
+    "user_summary": LiveUserSummary,
+}
+
+
+def public_functions(*modules: ModuleType) -> dict[str, Callable]:
+    """The public functions that some modules define, by name."""
+    return {
+        name: function
+        for module in modules
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The functions of every package's ``queries`` module, by name."""
+    return public_functions(job_queries, operator_queries, analytics_queries, graph_queries, model_queries)
+
+
+def _session() -> SparkSession:
+    return SparkSession.getActiveSession() or build_session()
+
+
+def _sources(args: argparse.Namespace) -> Sources:
+    return Sources(_session(), args.sources, args.logs, time_zone=args.time_zone)
+
+
+def _nightly(args: argparse.Namespace) -> None:
+    done = run_nightly(args.run_day, _sources(args), Warehouse(_session(), args.warehouse), args.stop_after)
+    for job, days in done.items():
+        print(f"{job}: {days or 'up to date'}")
+
+
+def _backfill(args: argparse.Namespace) -> None:
+    backfill(args.job, args.first, args.last, _sources(args), Warehouse(_session(), args.warehouse))
+
+
+def _repair(args: argparse.Namespace) -> None:
+    warehouse = Warehouse(_session(), args.warehouse)
+    changes = repair_summary(warehouse.engagement(), warehouse.user_summary, Days.between(args.first, args.last))
+    print(f"{changes.count()} summary rows changed")
+
+
+def _page_report(args: argparse.Namespace) -> None:
+    platforms = dict(platform.split("=", 1) for platform in args.platform) or REPORT_PLATFORMS
+    scope = ReportScope(args.target or KEY_PAGES, Days.between(args.first, args.last), platforms, args.top)
+    export_page_report(_sources(args), args.out, scope)
+
+
+def _stream(args: argparse.Namespace) -> None:
+    job = STREAMS[args.job](_session(), args.out, args.interval)
+    job.start(Inbox(_sources(args), args.inbox)).awaitTermination()
+
+
+def _query(args: argparse.Namespace) -> None:
+    result = ready_made_queries()[args.name](_session(), args.sources)
+    if args.out:
+        result.write.parquet(args.out)
+    else:
+        result.show(truncate=False)
+
+
+def _list(_: argparse.Namespace) -> None:
+    for name, query in ready_made_queries().items():
+        print(f"{name}: {inspect.getdoc(query)}")
+
+
+def _parser() -> argparse.ArgumentParser:
+    folder = argparse.ArgumentParser(add_help=False)
+    folder.add_argument("--sources", required=True, help="folder of the raw Parquet tables")
+    sources = argparse.ArgumentParser(add_help=False, parents=[folder])
+    sources.add_argument("--logs", help="root of the yyyy/MM/dd log folders, to read instead of the play_log table")
+    sources.add_argument("--time-zone", default=TIME_ZONE, help="zone in which epoch times are cut into days")
+    warehouse = argparse.ArgumentParser(add_help=False)
+    warehouse.add_argument("--warehouse", required=True, help="root folder of the warehouse")
+    period = argparse.ArgumentParser(add_help=False)
+    period.add_argument("--first", type=int, required=True, help="first day")
+    period.add_argument("--last", type=int, required=True, help="last day, included")
+
+    parser = argparse.ArgumentParser(prog="houselights", description=__doc__)
+    commands = parser.add_subparsers(required=True)
+
+    def command(name: str, run: Callable, summary: str, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        added = commands.add_parser(name, help=summary, description=summary, parents=parents)
+        added.set_defaults(run=run)
+        return added
+
+    nightly = command("nightly", _nightly, "bring every table up to the day before the run day", sources, warehouse)
+    nightly.add_argument("run_day", type=int)
+    nightly.add_argument("--stop-after", choices=STAGES)
+
+    redo = command("backfill", _backfill, "redo one job for a range of days", sources, warehouse, period)
+    redo.add_argument("job", choices=JOBS)
+
+    command("repair", _repair, "merge the late facts of some load days into the user summary", warehouse, period)
+
+    report = command("page-report", _page_report, "export the page-flow report", sources, period)
+    report.add_argument("--out", required=True, help="folder for the report files")
+    report.add_argument("--target", action="append", help="a key page; may be repeated")
+    report.add_argument("--platform", action="append", default=[], help="CODE=NAME, as in 9=android; may be repeated")
+    report.add_argument("--top", type=int, default=ReportScope.top_n, help="ranks to keep before pooling the rest")
+
+    stream = command("stream", _stream, "run a streaming job", sources)
+    stream.add_argument("job", choices=STREAMS)
+    stream.add_argument("--inbox", required=True, help="folder into which the feeds are delivered")
+    stream.add_argument("--out", required=True, help="folder for the job's checkpoint and tables")
+    stream.add_argument("--interval", help="as in '5 minutes'; without it the job stops when the inbox is read")
+
+    query = command("query", _query, "run a ready-made query", folder)
+    query.add_argument("name", choices=ready_made_queries(), metavar="name")
+    query.add_argument("--out", help="new Parquet folder for the result; without it the first rows are shown")
+
+    command("list", _list, "describe the ready-made queries")
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command."""
+    args = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
+    args.run(args)

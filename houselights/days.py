@@ -110,13 +110,13 @@ class Days:
         ends = [*(start - 1 for start, _ in self.runs), OPEN_END]
         return Days(tuple((start, end) for start, end in zip(starts, ends) if start <= end))
 
-    def missing_from(self, seen: Collection[int]) -> list[int]:
+    def missing_from(self, seen: Collection[int] | Days) -> Days:
         """The selected days that were not seen. An open selection reaches only from the first seen day to the last."""
         expected = self
         if self.is_open:
             plausible = [day for day in seen if _is_real(day) and EPOCH_DAYS[0] <= day <= EPOCH_DAYS[1]]
             expected = self.clip(min(plausible), max(plausible)) if plausible else Days(())
-        return [day for day in expected if day not in seen]
+        return Days.of(day for day in expected if day not in seen)
 
     def covers(self, column: str | Column) -> Column:
         """A predicate on a ``yyyyMMdd`` column that Spark can prune partitions with and push into scans."""
@@ -127,6 +127,9 @@ class Days:
             tests.append(day.isin(single_days))
         return reduce(operator.or_, tests) if tests else F.lit(False)
 
+    def __str__(self) -> str:
+        return ", ".join(str(start) if start == end else f"{start} to {end}" for start, end in self.runs)
+
     def __bool__(self) -> bool:
         return bool(self.runs)
 

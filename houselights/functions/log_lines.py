@@ -12,10 +12,9 @@ PLAY_START = "aplay"
 EVENT_SCHEMA = "struct<act:string, idx:string, aver:string, did:string, uuid:string, lid:string, sourceid:string>"
 
 
-def line_fields(fields: Column) -> list[Column]:
-    """The ``stamp``, ``ip`` and ``payload`` of a split line. The payload is null unless there are eight fields."""
-    payload = F.when(F.size(fields) == FIELD_COUNT, fields[FIELD_COUNT - 1])
-    return [F.get(fields, 0).alias("stamp"), F.get(fields, 1).alias("ip"), payload.alias("payload")]
+def line_fields(fields: Column) -> tuple[Column, Column, Column]:
+    """The stamp, the address and the payload of a split line. The payload is null unless there are eight fields."""
+    return F.get(fields, 0), F.get(fields, 1), F.when(F.size(fields) == FIELD_COUNT, fields[FIELD_COUNT - 1])
 
 
 def may_report_play(line: Column) -> Column:
@@ -23,26 +22,26 @@ def may_report_play(line: Column) -> Column:
     return line.contains(PLAY_START) | line.contains("\\u")
 
 
-def _is_lone_object(payload: Column) -> Column:
-    return F.ltrim(payload).startswith("{")
+def wrap_payload(payload: Column) -> Column:
+    """A payload as the JSON text ``[events, []]``, or ``[[event], null]`` if it is a lone object.
 
-
-def parse_payload(payload: Column) -> Column:
-    """Parse a payload as ``[events, []]``, to be unwrapped by :func:`payload_events`.
-
-    Spark's JSON reader stops after the first value. The empty list behind the events makes it read to the payload's
+    Spark's JSON reader stops after the first value. The element behind the events makes it read to the payload's
     end, so that text trailing a valid object is noticed.
     """
-    events = F.when(_is_lone_object(payload), F.concat(F.lit("["), payload, F.lit("]"))).otherwise(payload)
-    options = {"allowSingleQuotes": "true", "allowNonNumericNumbers": "false"}
-    return F.from_json(F.concat(F.lit("["), events, F.lit(",[]]")), f"array<array<{EVENT_SCHEMA}>>", options)
+    lone_object = F.concat(F.lit("[["), payload, F.lit("],null]"))
+    return F.when(F.ltrim(payload).startswith("{"), lone_object).otherwise(F.concat(F.lit("["), payload, F.lit(",[]]")))
+
 
+def parse_payload(wrapped: Column) -> Column:
+    """The events of a :func:`wrap_payload`; null unless the payload is one JSON object or one array of objects."""
 
-def payload_events(payload: Column, parsed: Column) -> Column:
-    """The payload's events; null unless it is exactly one JSON object or one array of objects."""
-    events = F.get(parsed, 0)
-    one_value = (F.size(parsed) == 2) & ((F.size(events) == 1) | ~_is_lone_object(payload))
-    return F.when(one_value & F.forall(events, F.isnotnull), events)
+    def events_of(pair: Column) -> Column:
+        events = pair[0]
+        one_value = (F.size(pair) == 2) & (pair[1].isNotNull() | (F.size(events) == 1))
+        return F.when(one_value & F.forall(events, F.isnotnull), events)
+
+    options = {"allowSingleQuotes": "true", "allowNonNumericNumbers": "false"}
+    return F.transform(F.array(F.from_json(wrapped, f"array<array<{EVENT_SCHEMA}>>", options)), events_of)[0]
 
 
 def first_play(events: Column) -> Column:
@@ -61,6 +60,11 @@ def app_version_parts(aver: str | Column) -> tuple[Column, Column]:
     return F.get(pieces, 1), F.get(pieces, 2)
 
 
+def names_version(aver: Column) -> Column:
+    """Whether ``aver`` has a third piece, found without splitting it."""
+    return F.substring_index(aver, "-", 2) != aver
+
+
 def stamp_minute(stamp: Column) -> Column:
     """The number ``yyyyMMddHHmm`` that a stamp starts with; null unless it is a real calendar minute."""
     real_time = stamp.rlike(r"\A(?!0000)[0-9]{8}(?:[01][0-9]|2[0-3])[0-5][0-9]")

@@ -70,25 +70,40 @@ def _trim(links: DataFrame) -> DataFrame:
     return links
 
 
-def _best_relatives(links: DataFrame, seed: int) -> DataFrame:
-    """For each ``node``, its best-drawn ancestor and its best-drawn descendant, itself included, as ``relatives``.
+def _spread_labels(links: DataFrame, labels: DataFrame) -> DataFrame:
+    """One step: each node takes the best ``label`` of its predecessors, its ``jump`` and the holder of its label.
 
-    Besides its neighbours' labels, a node takes over the label of its own label, which skips along long paths.
+    The jump is a distant predecessor. Following the jump's own jump doubles that distance with every step.
     """
+    sources = stack(
+        links,
+        labels.selectExpr("way", "label.holder AS src", "node AS dst"),
+        labels.selectExpr("way", "jump AS src", "node AS dst", "label AS previous"),
+    )
+    offers = sources.join(labels.withColumnRenamed("node", "src"), ["way", "src"])
+    best = F.least(F.min("label"), F.min("previous"))
+    return offers.groupBy("way", F.col("dst").alias("node")).agg(
+        best.alias("label"),
+        F.min(F.when(F.isnotnull("previous"), F.col("jump"))).alias("jump"),
+        (best != F.min("previous")).alias("changed"),
+    )
+
+
+def _best_relatives(links: DataFrame, seed: int) -> DataFrame:
+    """For each ``node``, its best-drawn ancestor and its best-drawn descendant, itself included, as ``relatives``."""
     both_ways = stack_labelled("way", {FORWARD: links, BACKWARD: reverse(links)})
-    ways = F.explode(F.array(F.lit(FORWARD), F.lit(BACKWARD))).alias("way")
-    labels = materialize(nodes_of(links).select(ways, "node", _ticket("node", seed).alias("label")))
-    while True:
-        shortcuts = labels.selectExpr("way", "label.holder AS src", "node AS dst")
-        offers = stack(both_ways, shortcuts).join(labels.selectExpr("way", "node AS src", "label"), ["way", "src"])
-        kept = labels.selectExpr("way", "node", "label", "label AS previous")
-        labels = materialize(
-            stack(kept, offers.selectExpr("way", "dst AS node", "label"))
-            .groupBy("way", "node")
-            .agg(F.min("label").alias("label"), (F.min("label") != F.min("previous")).alias("changed"))
+    own = both_ways.selectExpr("way", "src", "src AS dst")
+    labels = materialize(
+        stack(both_ways, own)
+        .groupBy("way", F.col("dst").alias("node"))
+        .agg(
+            F.min(_ticket("src", seed)).alias("label"),
+            F.coalesce(F.min(F.nullif("src", "dst")), F.min("dst")).alias("jump"),
+            F.lit(True).alias("changed"),
         )
-        if labels.where("changed").isEmpty():
-            break
+    )
+    while not labels.where("changed").isEmpty():
+        labels = materialize(_spread_labels(both_ways, labels))
     ancestor, descendant = (F.max(F.when(F.col("way") == way, F.col("label.holder"))) for way in (FORWARD, BACKWARD))
     relatives = F.struct(ancestor.alias("ancestor"), descendant.alias("descendant"))
     return labels.groupBy("node").agg(relatives.alias("relatives"))

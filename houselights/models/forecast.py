@@ -6,6 +6,7 @@ the first aggregation there is one row per platform and hour, however many plays
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -43,8 +44,21 @@ def _per(*keys: str) -> WindowSpec:
     return Window.partitionBy("bid", *keys)
 
 
-def _ordinary(value: Column) -> Column:
-    return F.when(F.col("ordinary"), value)
+def _with_ordinary_totals(hours: DataFrame) -> DataFrame:
+    """Add what the fit learns from: the plays ``seen`` in each past hour, and the ``total`` of each ordinary past day.
+
+    An outage is an hour that was not seen, and its day's total is scaled up from the other hours.
+    """
+    seen, usual, total = F.col("seen"), F.col("usual"), F.col("total")
+    seen_share = F.try_divide(F.sum(F.when(seen.isNotNull(), usual)).over(_per("date")), F.sum(usual).over(_per("date")))
+    usual_total = F.median(total).over(_per("weekday"))
+    return (
+        hours.withColumn("seen", F.when(F.col("day") <= 0, F.col("actual")))
+        .withColumn("usual", F.median(seen).over(_per("hour")))
+        .withColumn("seen", F.when((seen > 0) | (usual < OUTAGE_PLAYS), seen))
+        .withColumn("total", F.try_divide(F.sum(seen).over(_per("date")), F.coalesce(seen_share, F.lit(1.0))))
+        .withColumn("total", F.when(F.abs(F.log(total) - F.log(usual_total)) < math.log(ORDINARY_FACTOR), total))
+    )
 
 
 def hourly_play_forecast(
@@ -52,27 +66,22 @@ def hourly_play_forecast(
 ) -> DataFrame:
     """``forecast`` and ``actual`` plays for every hour of the days after the cut-off, learned from those up to it."""
     days = Days.between(max(HISTORY_START, add_days(cutoff, 1 - TRAINING_DAYS)), add_days(cutoff, horizon_days))
-    day, seen, total = F.col("day"), F.col("seen"), F.col("total")
-    usual_hour, usual_day = F.median(seen).over(_per("hour")), F.median(total).over(_per("weekday"))
-    history = (
+    day, seen, total, offset, trend = map(F.col, ("day", "seen", "total", "offset", "trend"))
+    hours = (
         hourly_plays(plays, days, platforms)
         .repartition("bid")
         .withColumn("day", day_index("date") - day_index(F.lit(cutoff)))
-        .withColumns({"weekday": F.pmod(day, F.lit(7)), "seen": F.when(day <= 0, F.col("actual"))})
-        .withColumn("seen", F.when((seen == 0) & (usual_hour >= OUTAGE_PLAYS), usual_hour).otherwise(seen))
-        .withColumn("total", F.sum(seen).over(_per("date")))
-        .withColumn("ordinary", (total > usual_day / ORDINARY_FACTOR) & (total < usual_day * ORDINARY_FACTOR))
-        .withColumn("offset", _ordinary(day - F.avg(_ordinary(day)).over(_per("weekday"))))
+        .withColumn("weekday", F.pmod(day, F.lit(7)))
     )
     # The least-squares slope of the log totals, comparing each day only with the same weekday of other weeks.
-    offset = F.col("offset")
+    ordinary_day = F.when(total.isNotNull(), day)
     slope = F.try_divide(F.sum(offset * F.log(total)).over(_per()), F.sum(offset * offset).over(_per()))
-    level = F.avg(_ordinary(total / F.col("trend")))
-    hour_share = F.try_divide(F.sum(_ordinary(seen)).over(_per("hour")), F.sum(_ordinary(seen)).over(_per()))
-    forecast = F.coalesce(level.over(_per("weekday")), level.over(_per())) * F.col("trend") * hour_share
+    level = F.coalesce(F.avg(total / trend).over(_per("weekday")), F.avg(total / trend).over(_per()))
     return (
-        history.withColumn("trend", F.exp(F.coalesce(slope, F.lit(0.0)) * day))
-        .withColumn("forecast", F.coalesce(forecast, F.lit(0.0)))
+        _with_ordinary_totals(hours)
+        .withColumn("offset", ordinary_day - F.avg(ordinary_day).over(_per("weekday")))
+        .withColumn("trend", F.exp(F.coalesce(slope, F.lit(0.0)) * day))
+        .withColumn("forecast", F.coalesce(level * trend * F.avg(seen / total).over(_per("hour")), F.lit(0.0)))
         .where(day > 0)
         .select("bid", "date", "hour", "actual", "forecast")
     )

@@ -17,7 +17,7 @@ NEW_USERS = TableRules(
 )
 
 
-def new_users(summary: DataFrame, days: Days = ALL_DAYS, *totals: Column) -> DataFrame:
+def first_seen(summary: DataFrame, days: Days = ALL_DAYS, *totals: Column) -> DataFrame:
     """``uuid`` and ``date`` of the users whose first summary row falls on the given days, with any further totals.
 
     The summary must reach back to the start of the history. One aggregation then serves any number of days.
@@ -27,11 +27,11 @@ def new_users(summary: DataFrame, days: Days = ALL_DAYS, *totals: Column) -> Dat
 
 
 def new_user_candidates(users: DataFrame, profiles: DataFrame) -> DataFrame:
-    """:func:`new_users` with their current profiles, checked. A user without a profile has no row."""
+    """:func:`first_seen` with their current profiles, checked. A user without a profile has no row."""
     joined = users.join(profiles.select("uuid", *ATTRIBUTES), "uuid")
     return NEW_USERS.check(joined.withColumn("load_date", F.col("date")))
 
 
 def new_user_profiles(summary: DataFrame, profiles: DataFrame, days: Days = ALL_DAYS) -> DataFrame:
     """The rows of a new-user table. Over a campaign summary, they are the users who are new to that campaign."""
-    return NEW_USERS.accepted(new_user_candidates(new_users(summary, days), profiles))
+    return NEW_USERS.accepted(new_user_candidates(first_seen(summary, days), profiles))

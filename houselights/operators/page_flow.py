@@ -5,8 +5,10 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,17 +17,26 @@ from houselights.days import Days
 from houselights.functions import pages
 from houselights.functions.numbers import rounded_quotient, sum_or_zero
 from houselights.operators.catalog import resolve_video_ids
-from houselights.operators.ranking import relabel_beyond_top
+from houselights.operators.ranking import rank_by_weight, relabel_beyond_top
 from houselights.operators.sets import stack
 from houselights.sources.literals import literal_table
 
 SOURCE, DESTINATION = DIRECTIONS = ("source", "destination")
+RANKING_KEYS = ("direction", "target", "date", "bid")
 
 # For each direction, the end of a move that is the key page and the end that is its neighbour.
 _ENDS = {SOURCE: ("url", "ref_url"), DESTINATION: ("ref_url", "url")}
 
 # The key pages of the weekly report: five home channels and the featured shows.
-KEY_PAGES = ("首页频道页||精选", "首页频道页||综艺", "首页频道页||电视剧", "首页频道页||电影", "首页频道页||动漫", "王牌强档")
+KEY_PAGES = (
+    "首页频道页||精选",
+    "首页频道页||综艺",
+    "首页频道页||电视剧",
+    "首页频道页||电影",
+    "首页频道页||动漫",
+    "王牌强档",
+)
+REPORT_PLATFORMS = {"9": "android", "12": "iphone"}
 
 
 @dataclass(frozen=True)
@@ -34,9 +45,9 @@ class ReportScope:
 
     targets: Sequence[str] = KEY_PAGES
     days: Days = Days.between(20161024, 20161030)
-    platforms: Mapping[str, str] = field(default_factory=lambda: {"9": "android", "12": "iphone"})
+    platforms: Mapping[str, str] = field(default_factory=REPORT_PLATFORMS.copy)
     top_n: int = 100
-    page_types: Mapping[str, Sequence[str]] = field(default_factory=lambda: pages.PAGE_TYPES)
+    page_types: Mapping[str, Sequence[str]] = field(default_factory=pages.PAGE_TYPES.copy)
 
     def label(self, target: str) -> str:
         """The name of a target's report: period and page, without separators and line breaks."""
@@ -48,28 +59,36 @@ def filter_page_scope(rows: DataFrame, days: Days, platforms: Sequence[str]) ->
     return rows.where(days.covers("stat_date") & F.col("bid").isin(*platforms)).withColumnRenamed("stat_date", "date")
 
 
-def page_flows(edges: DataFrame, scope: ReportScope, directions: Sequence[str] = DIRECTIONS) -> DataFrame:
-    """Per direction, target, day and platform: the top neighbour pages, classified, and all others as one row.
-
-    Pooling keeps the total ``pv``. Summed ``uv`` counts a visitor once for each pooled page.
-    """
+def target_moves(edges: DataFrame, scope: ReportScope, directions: Sequence[str] = DIRECTIONS) -> DataFrame:
+    """The moves into or out of the targets, from one scan. ``page`` is the end of the move that is not the target."""
     ends = [(direction, *map(F.col, _ENDS[direction])) for direction in directions]
-    touches_target = F.lit(False)
-    for _, target, _ in ends:
-        touches_target |= target.isin(*scope.targets)
+    touches_target = reduce(operator.or_, (target.isin(*scope.targets) for _, target, _ in ends))
     views = [
         F.struct(F.lit(direction).alias("direction"), target.alias("target"), page.alias("page"))
         for direction, target, page in ends
     ]
-    moves = (
+    return (
         filter_page_scope(edges.where(touches_target), scope.days, list(scope.platforms))
-        .select("date", "bid", "pv", "uv", F.inline(F.array(*views)))
+        .select("date", "bid", "uv", "pv", F.inline(F.array(*views)))
         .where(F.col("target").isin(*scope.targets))
+        .select(*RANKING_KEYS, "page", "uv", "pv")
     )
-    keys = ["direction", "target", "date", "bid"]
+
+
+def rank_neighbours(edges: DataFrame, scope: ReportScope) -> DataFrame:
+    """Every move into or out of the targets with its ``pv_rank``, for looking behind the pooled row of a report."""
+    return rank_by_weight(target_moves(edges, scope), RANKING_KEYS, "pv", "pv_rank")
+
+
+def page_flows(edges: DataFrame, scope: ReportScope, directions: Sequence[str] = DIRECTIONS) -> DataFrame:
+    """Per direction, target, day and platform: the top neighbour pages, classified, and all others as one row.
+
+    Pooling keeps the total ``pv``. Summed ``uv`` counts a visitor once for each pooled page.
+    """
+    moves = target_moves(edges, scope, directions)
     groups = len(directions) * len(scope.targets) * len(list(scope.days)) * len(scope.platforms)
-    pooled = relabel_beyond_top(moves, keys, "page", "pv", scope.top_n, pages.OTHER_PAGES, groups)
-    flows = pooled.groupBy(*keys, "page").agg(sum_or_zero("uv").alias("uv"), sum_or_zero("pv").alias("pv"))
+    pooled = relabel_beyond_top(moves, RANKING_KEYS, "page", "pv", scope.top_n, pages.OTHER_PAGES, groups)
+    flows = pooled.groupBy(*RANKING_KEYS, "page").agg(sum_or_zero("uv").alias("uv"), sum_or_zero("pv").alias("pv"))
     category, title = pages.split_page(F.col("page"))
     classified = flows.withColumns({"url_1": category, "vid_title": title})
     return classified.withColumn("url_2", pages.page_type(F.col("url_1"), scope.page_types))

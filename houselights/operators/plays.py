@@ -35,22 +35,22 @@ PLAYS = TableRules(
 
 def _read_lines(lines: DataFrame, platforms: Mapping[str, str], keep: Sequence[str] = ()) -> DataFrame:
     """Every line as a checked play row. ``dropped`` names what keeps it from being a candidate, if anything does."""
-    payload, events, header, play = (F.col(name) for name in ("payload", "events", "header", "play"))
-    fields = lines.withColumn("fields", F.split("line", "\t")).select("*", *log_lines.line_fields(F.col("fields")))
-    parsed = evaluate_once(fields, log_lines.parse_payload(payload).alias("parsed"))
-    unwrapped = evaluate_once(parsed, log_lines.payload_events(payload, F.col("parsed")).alias("events"))
-    platform, version = log_lines.app_version_parts(header["aver"])
+    events, header, play = F.col("events"), F.col("header"), F.col("play")
+    stamp, ip, payload = log_lines.line_fields(F.col("fields"))
+    fields = lines.withColumn("fields", F.split("line", "\t")).withColumns(
+        {"stamp": stamp, "ip": ip, "well_formed": payload.isNotNull(), "wrapped": log_lines.wrap_payload(payload)}
+    )
+    parsed = evaluate_once(fields, log_lines.parse_payload(F.col("wrapped")).alias("events"))
     decoded = evaluate_once(
-        unwrapped.withColumns({"header": F.get(events, 0), "play": log_lines.first_play(events)}),
-        platform.alias("platform"),
-        version.alias("version"),
+        parsed.withColumns({"header": F.get(events, 0), "play": log_lines.first_play(events)}),
         log_lines.stamp_minute(F.col("stamp")).alias("stamp_minute"),
         log_lines.event_index(play["idx"]).alias("idx"),
     )
+    platform, _ = log_lines.app_version_parts(header["aver"])
     rows = decoded.select(
         "load_date",
         *log_lines.stamp_parts(F.col("stamp_minute")),
-        platform_code("platform", platforms).alias("bid"),
+        platform_code(platform, platforms).alias("bid"),
         F.lit("").alias("activity_id"),
         log_lines.source_id(header).alias("source_id"),
         default_blank(header["did"]).alias("did"),
@@ -61,10 +61,10 @@ def _read_lines(lines: DataFrame, platforms: Mapping[str, str], keep: Sequence[s
         "idx",
         "stamp",
         default_blank(play["idx"]).alias("raw_idx"),
-        F.when(payload.isNull(), "field_count")
+        F.when(~F.col("well_formed"), "field_count")
         .when(events.isNull(), "bad_payload")
         .when(play.isNull(), "no_play")
-        .when(F.isnull("version"), "bad_version")
+        .when(~log_lines.names_version(default_blank(header["aver"])), "bad_version")
         .alias("dropped"),
         *keep,
     )

@@ -5,13 +5,75 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from houselights.defaults import SEASON
-from houselights.operators import catalog, monitoring, names, page_flow, plays
+from houselights.operators import catalog, gifts, monitoring, names, page_flow, plays, summary
 from houselights.operators.feeds import FEEDS, GIFT_FEED, PLAY_FEED
+from houselights.operators.new_users import first_seen
 from houselights.operators.page_flow import ReportScope
 from houselights.sources.raw import Sources
 from houselights.views import Views
 
 
+def play_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row for each log line that reports a valid play start."""
+    return Views.of(spark, data_dir).plays
+
+
+def comment_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid comments, once for each activity of their channel."""
+    return Views.of(spark, data_dir).comments
+
+
+def gift_minute_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gifts summed to the minute with their raw keys, where refunds still show as negative amounts."""
+    return gifts.gift_minute_totals(Sources(spark, data_dir).table("gift_eventlist"))
+
+
+def gift_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid minute groups of gifts."""
+    return Views.of(spark, data_dir).gifts
+
+
+def payment_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid completed orders in whole currency units."""
+    return Views.of(spark, data_dir).payments
+
+
+def live_view_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The valid view records of the live app."""
+    return Views.of(spark, data_dir).live_views
+
+
+def user_view_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The plays of each known user and day."""
+    return summary.sum_measures(summary.play_measures(play_events(spark, data_dir)))
+
+
+def user_comment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The comment rows of each user and day."""
+    return summary.sum_measures(summary.comment_measures(comment_events(spark, data_dir)))
+
+
+def user_gift_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The minute groups of gifts and their price for each sender and day."""
+    return summary.sum_measures(summary.gift_measures(gift_events(spark, data_dir)))
+
+
+def user_payment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The money of each user and day, including the days on which the user did nothing else."""
+    return summary.sum_measures(summary.payment_measures(payment_events(spark, data_dir)))
+
+
+def cast_gifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gifts that went to the campaign's cast."""
+    cast = summary.directory_cast(Sources(spark, data_dir).table("live_directory"))
+    return summary.filter_recipients(gift_events(spark, data_dir), cast)
+
+
+def new_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every user's first active day, with or without a profile."""
+    return first_seen(Views.of(spark, data_dir).user_summary)
+
+
 def play_line_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per load day, how many log lines were loaded, rejected or dropped, and why."""
     return plays.line_outcomes(Sources(spark, data_dir).play_lines())
@@ -67,6 +129,36 @@ def page_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return page_flow.page_flows(Sources(spark, data_dir).table("page_edge_day"), ReportScope())
 
 
+def rank_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every move into or out of a key page with its rank by views, without pooling the tail."""
+    return page_flow.rank_neighbours(Sources(spark, data_dir).table("page_edge_day"), ReportScope())
+
+
+def flow_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The week's inbound and outbound views of each key page."""
+    return page_flow.flow_totals(page_flows(spark, data_dir), ReportScope())
+
+
+def flow_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The week's views into and out of each key page by the category of the other page."""
+    return page_flow.flow_by_category(page_flows(spark, data_dir))
+
+
+def flow_by_page_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The week's views into and out of each key page by the type of the other page."""
+    return page_flow.flow_by_page_type(page_flows(spark, data_dir))
+
+
+def neighbour_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The distinct top sources and destinations of each key page."""
+    return page_flow.neighbour_pages(page_flows(spark, data_dir))
+
+
+def neighbour_videos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog's videos for the playback pages next to each key page."""
+    return page_flow.neighbour_videos(page_flows(spark, data_dir), video_catalog(spark, data_dir))
+
+
 def page_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The key pages' own daily views, visitors, entries and exits per platform."""
     return page_flow.page_stats(Sources(spark, data_dir).table("page_day"), ReportScope())

@@ -34,6 +34,17 @@ def top_with_share(pairs: DataFrame, owner: str, member: str, weight: str, n: in
     return top.join(totals, owner).withColumn("share", F.col(weight) / F.col("_total")).drop("_total")
 
 
+def rank_by_weight(rows: DataFrame, keys: Sequence[str], weight: str, rank: str) -> DataFrame:
+    """Rank every row of each group by falling weight, nulls last. Ties share a rank and leave gaps.
+
+    Only the distinct weights of a group are sorted. Each row then looks up the rank of its weight.
+    """
+    ties = rows.groupBy(*keys, F.struct(weight).alias("_weight")).agg(F.count("*").alias("_rows"))
+    so_far = F.sum("_rows").over(Window.partitionBy(*keys).orderBy(F.desc("_weight")))
+    ranks = ties.select(*keys, "_weight", (so_far - F.col("_rows") + 1).alias(rank))
+    return rows.withColumn("_weight", F.struct(weight)).join(ranks, [*keys, "_weight"]).select(*rows.columns, rank)
+
+
 def relabel_beyond_top(
     rows: DataFrame, keys: Sequence[str], label: str, weight: str, n: int, other: str, max_groups: int | None = None
 ) -> DataFrame:

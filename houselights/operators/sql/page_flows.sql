@@ -1,17 +1,8 @@
-WITH moves AS (
-    SELECT 'source' AS direction, url AS target, ref_url AS neighbour, * FROM page_edge_day
-    UNION ALL
-    SELECT 'destination', ref_url, url, * FROM page_edge_day
-), ranked AS (
-    SELECT *, rank() OVER (PARTITION BY direction, target, stat_date, bid ORDER BY pv DESC NULLS LAST) AS place
-    FROM moves
-    JOIN key_pages USING (target)
-    WHERE stat_date BETWEEN 20161024 AND 20161030 AND bid IN ('9', '12')
-), pooled AS (
-    SELECT direction, target, stat_date AS date, bid, if(place <= 100, neighbour, '其他页') AS page,
+WITH pooled AS (
+    SELECT direction, target, date, bid, if(pv_rank <= 100, page, '其他页') AS page,
         coalesce(sum(uv), 0)::BIGINT AS uv, coalesce(sum(pv), 0)::BIGINT AS pv
-    FROM ranked
-    GROUP BY ALL
+    FROM rank_neighbours
+    GROUP BY 1, 2, 3, 4, 5
 )
 SELECT *,
     if(page = '', '启动app', string_split(page, '||')[1]) AS url_1,

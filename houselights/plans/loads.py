@@ -44,7 +44,7 @@ def load_feed(feed: Feed, sources: Sources, warehouse: Warehouse, days: Days = A
         daily_counts = load_audit(candidates).collect()
         expected = days.clip(feed.history.first, feed.history.last)
         if empty_days := expected.missing_from({counts.load_date for counts in daily_counts}):
-            logger.warning("%s: no source rows on %s", feed.name, ", ".join(map(str, empty_days)))
+            logger.warning("%s: no source rows on %s", feed.name, empty_days)
         writes = (partial(store, feed, candidates, warehouse, days) for store in (store_facts, store_rejects))
         run_together(warehouse.spark, writes)
     warehouse.audit(feed.name).replace(literal_table(warehouse.spark, daily_counts, AUDIT_SCHEMA), days)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from houselights.days import Days
 from houselights.defaults import HISTORY
-from houselights.operators.new_users import NEW_USERS, new_user_candidates, new_users
+from houselights.operators.new_users import NEW_USERS, first_seen, new_user_candidates
 from houselights.session import cached, run_together
 from houselights.sources.tables import DayTable
 
@@ -21,7 +21,7 @@ def write_new_users(
     stored under a day outside ``days`` keeps that row and gets no second one; to move users whose first day has
     changed, run both days together.
     """
-    users = new_users(summary.where(F.col("date") <= days.last), days)
+    users = first_seen(summary.where(F.col("date") <= days.last), days)
     unrecorded = users.join(table.read(days.others()), "uuid", "left_anti")
     with cached(new_user_candidates(unrecorded, profiles)) as candidates:
         run_together(

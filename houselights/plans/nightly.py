@@ -28,7 +28,7 @@ STAGES = {"loads": LOAD_JOBS, "summaries": (*SUMMARY_JOBS, *NAME_JOBS), "new_use
 def due_days(job: Job, warehouse: Warehouse, run_day: int) -> Days:
     """The days from the start of the history to the one before ``run_day`` that a job has not finished."""
     finished = {day for (day,) in warehouse.progress(job.name).read().collect()}
-    return Days.of(HISTORY.clip(last=previous_day(run_day)).missing_from(finished))
+    return HISTORY.clip(last=previous_day(run_day)).missing_from(finished)
 
 
 def days_to_write(job: Job, warehouse: Warehouse, due: Days) -> Days:
@@ -40,14 +40,14 @@ def days_to_write(job: Job, warehouse: Warehouse, due: Days) -> Days:
     if not job.needs or not settled:
         return due
     plays, gifts = (warehouse.facts(feed).read(due).select("date") for feed in (PLAY_FEED, GIFT_FEED))
-    days = Days.of([*due, *days_in(plays.union(gifts).where(Days.of(settled).covers("date")))])
+    days = Days.of([*due, *days_in(plays.union(gifts).where(settled.covers("date")))])
     return Days.between(days.first, days.last) if job in NEW_USER_JOBS else days
 
 
 def _catch_up(job: Job, run_day: int, sources: Sources, warehouse: Warehouse) -> Days | Exception:
     try:
         if due := due_days(job, warehouse, run_day):
-            logger.info("%s: running %s to %s", job.name, due.first, due.last)
+            logger.info("%s: running %s", job.name, due)
             job.run(sources, warehouse, days_to_write(job, warehouse, due))
             warehouse.progress(job.name).replace(date_spine(warehouse.spark, due), due)
         return due

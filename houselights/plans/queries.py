@@ -12,7 +12,7 @@ from houselights.days import ALL_DAYS, Days, add_days
 from houselights.defaults import HISTORY, SEASON
 from houselights.operators import feeds
 from houselights.operators.feeds import ENGAGEMENT_FEEDS, FEEDS, Feed
-from houselights.operators.new_users import new_users
+from houselights.operators.new_users import first_seen
 from houselights.operators.profile_requests import Caller, sign_requests
 from houselights.operators.sets import stack_labelled
 from houselights.plans import jobs, loads, names
@@ -167,7 +167,7 @@ def nightly_run(spark: SparkSession, data_dir: str, run_day: int = add_days(SEAS
 def profile_requests(spark: SparkSession, data_dir: str, caller: Caller = EXAMPLE_CALLER) -> DataFrame:
     """Each new user with the signed request to the profile service that asks for them."""
     table = Warehouse.scratch(spark).profile_requests
-    table.replace(sign_requests(new_users(Views.of(spark, data_dir).user_summary), caller), HISTORY)
+    table.replace(sign_requests(first_seen(Views.of(spark, data_dir).user_summary), caller), HISTORY)
     return table.read().select(F.explode("uuids").alias("uuid"), "date", "batch_id", "sign")
 
 

@@ -15,6 +15,8 @@ from houselights.sources.literals import literal_table
 def log_days(spark: SparkSession, root: str) -> dict[int, str]:
     """The folder of every day below a log root."""
     folder = Folder(spark, root)
+    if not folder.has():
+        raise FileNotFoundError(f"the log root {root} does not exist")
 
     def numbered(parent: str, digits: int) -> list[str]:
         return [name for name in folder.names(parent) if re.fullmatch("[0-9]" * digits, name)]

@@ -6,14 +6,14 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from houselights.functions.times import day_number, minute_at, minute_index
-from houselights.operators.comments import comment_events
 from houselights.session import cached
 from houselights.sources.tables import DayTable, days_in
-from houselights.streaming.journal import StreamJob
+from houselights.streaming.inbox import Inbox
+from houselights.streaming.job import StreamJob
 
+WINDOW_LENGTH, WINDOW_SLIDE = "10 minutes", "5 minutes"
 RATE_SCHEMA = "date int, activity_id string, window_start timestamp_ntz, comments bigint, anonymous_comments bigint"
 
 
@@ -23,23 +23,23 @@ class CommentRate(StreamJob):
     The running counts live in Spark's state store. There is one per activity and window, however many comments come.
     """
 
+    OUTPUT_MODE = "update"
+
     @cached_property
     def rates(self) -> DayTable:
         return self._table("comment_rate", RATE_SCHEMA)
 
-    def start(
-        self, audit: DataFrame, channels: DataFrame, length: str = "10 minutes", slide: str = "5 minutes"
-    ) -> StreamingQuery:
+    def arrivals(self, inbox: Inbox) -> DataFrame:
         counts = (
-            comment_events(audit, channels)
+            inbox.comments()
             .withColumn("time", minute_at(minute_index()))
-            .groupBy("activity_id", F.window("time", length, slide))
+            .groupBy("activity_id", F.window("time", WINDOW_LENGTH, WINDOW_SLIDE))
             .agg(F.count("*").alias("comments"), F.count_if(F.col("uuid") == "").alias("anonymous_comments"))
             .withColumns({"date": day_number("window.start"), "window_start": F.col("window.start")})
         )
-        return self._start(counts.select(self.rates.columns), self._absorb, mode="update")
+        return counts.select(self.rates.columns)
 
-    def _absorb(self, arrivals: DataFrame, batch: int) -> None:
+    def absorb(self, arrivals: DataFrame, batch: int) -> None:
         updates = self._journal("rate_updates", RATE_SCHEMA)
         with cached(arrivals) as changed:
             days = days_in(changed)

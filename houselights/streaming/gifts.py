@@ -6,23 +6,27 @@ from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from houselights.days import Days, add_days
 from houselights.functions.numbers import sum_or_zero
 from houselights.functions.times import day_number, epoch_moment, minutes_to
-from houselights.operators.payments import PAYMENTS, payment_candidates
 from houselights.operators.ranking import top_per_key
 from houselights.operators.sets import stack
 from houselights.operators.summary import filter_identified
 from houselights.session import cached, run_together
 from houselights.sources.tables import DayTable, days_in
-from houselights.streaming.journal import Journal, StreamJob
+from houselights.streaming.inbox import Inbox
+from houselights.streaming.job import StreamJob
+from houselights.streaming.journal import Journal
 
 LEADERBOARD_SIZE = 10
 MATCH_MINUTES = 30
 
 
+def _dated_gifts(inbox: Inbox) -> DataFrame:
+    return inbox.table("gift_eventlist").where(F.isnotnull("ctime")).withColumn("date", day_number("ctime"))
+
+
 class GiftLeaderboard(StreamJob):
     """Publishes each day's most popular gift recipients.
 
@@ -35,12 +39,12 @@ class GiftLeaderboard(StreamJob):
     def standings(self) -> DayTable:
         return self._table("standings", f"date int, standing int, {self.TOTALS}")
 
-    def start(self, eventlist: DataFrame) -> StreamingQuery:
-        gifts = filter_identified(eventlist, "to_uid").where(F.isnotnull("ctime")).withColumn("date", day_number("ctime"))
+    def arrivals(self, inbox: Inbox) -> DataFrame:
+        gifts = filter_identified(_dated_gifts(inbox), "to_uid")
         amounts = ("popularity_inc AS popularity", "total_price AS gift_price", "1 AS gift_count")
-        return self._start(gifts.selectExpr("date", "to_uid AS to_uuid", *amounts), self._absorb)
+        return gifts.selectExpr("date", "to_uid AS to_uuid", *amounts)
 
-    def _absorb(self, arrivals: DataFrame, batch: int) -> None:
+    def absorb(self, arrivals: DataFrame, batch: int) -> None:
         sums = [sum_or_zero(name).alias(name) for name in ("popularity", "gift_price", "gift_count")]
         received = self._journal("received", f"date int, {self.TOTALS}")
         with cached(arrivals.groupBy("date", "to_uuid").agg(*sums)) as additions:
@@ -82,16 +86,16 @@ class PaymentGiftMatch(StreamJob):
     def pairs(self) -> Journal:
         return self._journal("pairs", self.COLUMNS)
 
-    def start(self, orders: DataFrame, eventlist: DataFrame) -> StreamingQuery:
-        top_ups = PAYMENTS.accepted(payment_candidates(orders), "create_time", "paid_amount").where("paid_amount > 0")
-        gifts = eventlist.where(F.isnotnull("ctime")).withColumn("date", day_number("ctime"))
+    def arrivals(self, inbox: Inbox) -> DataFrame:
+        top_ups = inbox.payments("create_time", "paid_amount").where(F.col("paid_amount") > 0)
+        paid_at = epoch_moment("create_time", inbox.sources.time_zone)
         events = stack(
-            top_ups.select("date", "uuid", epoch_moment("create_time").alias("paid_at"), "paid_amount"),
-            gifts.selectExpr("date", "from_uid AS uuid", "ctime AS gifted_at", "to_uid", "total_price"),
+            top_ups.select("date", "uuid", paid_at.alias("paid_at"), "paid_amount"),
+            _dated_gifts(inbox).selectExpr("date", "from_uid AS uuid", "ctime AS gifted_at", "to_uid", "total_price"),
         )
-        return self._start(filter_identified(events), self._absorb)
+        return filter_identified(events)
 
-    def _absorb(self, arrivals: DataFrame, batch: int) -> None:
+    def absorb(self, arrivals: DataFrame, batch: int) -> None:
         events = self._journal("events", self.COLUMNS)
         is_payment, is_gift = F.isnotnull("paid_at"), F.isnotnull("gifted_at")
         with cached(arrivals) as new:

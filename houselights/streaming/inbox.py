@@ -5,11 +5,13 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from houselights.operators.comments import comment_events
+from houselights.operators.payments import PAYMENTS, payment_candidates
 from houselights.sources.files import Folder
 from houselights.sources.logs import log_stream
-from houselights.sources.raw import RAW_SCHEMAS
+from houselights.sources.raw import RAW_SCHEMAS, Sources
 
 
 @dataclass(frozen=True)
@@ -17,24 +19,33 @@ class Inbox:
     """A folder with one subfolder per feed. ``options``, such as ``maxBytesPerTrigger``, go to Spark's file source.
 
     ``play_log`` receives text files in ``yyyy/MM/dd`` folders. The other feeds receive Parquet files, at any depth.
-    Files must be complete when they appear.
+    Files must be complete when they appear. Fixed tables and the time zone come from ``sources``.
     """
 
-    spark: SparkSession
+    sources: Sources
     root: str
     options: Mapping[str, str] = field(default_factory=dict)
 
     def folder(self, feed: str) -> str:
         """Where a feed's files are delivered. It is created, so that a job can start before the first delivery."""
         path = f"{self.root}/{feed}"
-        Folder(self.spark, path).create()
+        Folder(self.sources.spark, path).create()
         return path
 
     def table(self, feed: str) -> DataFrame:
         """The rows of a Parquet feed in its declared schema."""
-        reader = self.spark.readStream.schema(RAW_SCHEMAS[feed]).options(**self.options)
+        reader = self.sources.spark.readStream.schema(RAW_SCHEMAS[feed]).options(**self.options)
         return reader.parquet(self.folder(feed), recursiveFileLookup=True)
 
     def play_lines(self) -> DataFrame:
         """``load_date`` and ``line`` of the players' log files."""
-        return log_stream(self.spark, self.folder("play_log"), **self.options)
+        return log_stream(self.sources.spark, self.folder("play_log"), **self.options)
+
+    def comments(self) -> DataFrame:
+        """The delivered comments as rows of the comment table."""
+        channels = self.sources.table("live_channel")
+        return comment_events(self.table("barrage_audit"), channels, time_zone=self.sources.time_zone)
+
+    def payments(self, *extra: str) -> DataFrame:
+        """The delivered orders as rows of the payment table, with any extra columns of its candidates."""
+        return PAYMENTS.accepted(payment_candidates(self.table("pay_order"), time_zone=self.sources.time_zone), *extra)

@@ -1,13 +1,9 @@
-"""What makes the streaming jobs exactly-once: a checkpoint of the files read, and a journal of what they brought."""
+"""State for streaming jobs, kept on shared storage by day and by micro-batch."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from houselights.days import ALL_DAYS, Days
 from houselights.operators.sets import stack_labelled
@@ -59,26 +55,3 @@ class Revisions:
             days = days_in(changes, self._table.day_column)
             self._journal.record(changes, batch)
         self._table.replace(self.current(days), days)
-
-
-@dataclass(frozen=True)
-class StreamJob:
-    """The folder that holds a streaming job's checkpoint, journals and tables, and how often it looks for files.
-
-    Without an ``interval``, such as ``"5 minutes"``, the job works off what has arrived and stops.
-    """
-
-    spark: SparkSession
-    root: str
-    interval: str | None = None
-
-    def _table(self, name: str, schema: str) -> DayTable:
-        return DayTable(self.spark, f"{self.root}/{name}", schema)
-
-    def _journal(self, name: str, schema: str, day_column: str = "date") -> Journal:
-        return Journal(self.spark, f"{self.root}/{name}", schema, day_column)
-
-    def _start(self, stream: DataFrame, absorb: Callable[[DataFrame, int], None], mode: str = "append") -> StreamingQuery:
-        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = stream.writeStream.outputMode(mode).option("checkpointLocation", f"{self.root}/checkpoint")
-        return writer.foreachBatch(absorb).trigger(**trigger).start()

@@ -6,7 +6,6 @@ from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from houselights.days import Days
 from houselights.defaults import HISTORY
@@ -19,7 +18,9 @@ from houselights.operators.summary import filter_identified
 from houselights.operators.timelines import SESSION_GAP_MINUTES, event_spans, merge_spans
 from houselights.session import cached, run_together
 from houselights.sources.tables import DayTable, days_in
-from houselights.streaming.journal import Journal, Revisions, StreamJob
+from houselights.streaming.inbox import Inbox
+from houselights.streaming.job import StreamJob
+from houselights.streaming.journal import Journal, Revisions
 
 
 class PlayIngest(StreamJob):
@@ -33,10 +34,10 @@ class PlayIngest(StreamJob):
     def rejects(self) -> Journal:
         return self._journal("rejects", REJECT_SCHEMA, "load_date")
 
-    def start(self, lines: DataFrame) -> StreamingQuery:
-        return self._start(play_candidates(lines), self._absorb)
+    def arrivals(self, inbox: Inbox) -> DataFrame:
+        return play_candidates(inbox.play_lines())
 
-    def _absorb(self, arrivals: DataFrame, batch: int) -> None:
+    def absorb(self, arrivals: DataFrame, batch: int) -> None:
         with cached(arrivals) as candidates:
             outputs = ((self.plays, PLAYS.accepted(candidates)), (self.rejects, PLAYS.rejected(candidates)))
             run_together(self.spark, (partial(journal.record, rows, batch) for journal, rows in outputs))
@@ -57,11 +58,11 @@ class HourlyPlayCounts(StreamJob):
     def counts(self) -> DayTable:
         return self._table("hourly_plays", "date int, hour int, source_id string, plays bigint")
 
-    def start(self, lines: DataFrame) -> StreamingQuery:
-        plays = PLAYS.accepted(play_candidates(lines, keep=["line"]), "line").where(HISTORY.covers("date"))
-        return self._start(plays.select(*self.KEYS, F.unhex(F.sha2("line", 256)).alias("digest")), self._absorb)
+    def arrivals(self, inbox: Inbox) -> DataFrame:
+        plays = PLAYS.accepted(play_candidates(inbox.play_lines(), keep=["line"]), "line")
+        return plays.where(HISTORY.covers("date")).select(*self.KEYS, F.unhex(F.sha2("line", 256)).alias("digest"))
 
-    def _absorb(self, arrivals: DataFrame, batch: int) -> None:
+    def absorb(self, arrivals: DataFrame, batch: int) -> None:
         seen = self._journal("seen_lines", "date int, hour int, source_id string, digest binary")
         with cached(arrivals) as lines:
             days = days_in(lines)
@@ -79,12 +80,12 @@ class NewViewers(StreamJob):
     def viewers(self) -> DayTable:
         return self._table("viewers", "date int, uuid string, first_played_at timestamp_ntz, source_id string, did string")
 
-    def start(self, lines: DataFrame) -> StreamingQuery:
-        plays = filter_identified(play_events(lines)).where(HISTORY.covers("date"))
+    def arrivals(self, inbox: Inbox) -> DataFrame:
+        plays = filter_identified(play_events(inbox.play_lines())).where(HISTORY.covers("date"))
         timed = plays.withColumn("first_played_at", minute_at(minute_index()))
-        return self._start(timed.select(self.viewers.columns), self._absorb)
+        return timed.select(self.viewers.columns)
 
-    def _absorb(self, arrivals: DataFrame, batch: int) -> None:
+    def absorb(self, arrivals: DataFrame, batch: int) -> None:
         earliest = partial(first_per_key, keys=["uuid"], order=["first_played_at", "source_id", "did"])
         register = Revisions(self.viewers, f"{self.root}/viewer_changes")
         with cached(earliest(arrivals)) as firsts:
@@ -108,11 +109,11 @@ class DeviceSessions(StreamJob):
         schema = "date int, did string, session_start timestamp_ntz, session_end timestamp_ntz, plays bigint"
         return self._table("sessions", schema)
 
-    def start(self, lines: DataFrame) -> StreamingQuery:
-        plays = play_events(lines).where(HISTORY.covers("date") & (F.col("did") != ""))
-        return self._start(plays.select("did", minute_index().alias("time"), F.lit(1).alias("plays")), self._absorb)
+    def arrivals(self, inbox: Inbox) -> DataFrame:
+        plays = play_events(inbox.play_lines()).where(HISTORY.covers("date") & (F.col("did") != ""))
+        return plays.select("did", minute_index().alias("time"), F.lit(1).alias("plays"))
 
-    def _absorb(self, arrivals: DataFrame, batch: int) -> None:
+    def absorb(self, arrivals: DataFrame, batch: int) -> None:
         sessions = Revisions(self.sessions, f"{self.root}/session_changes")
         with cached(event_spans(arrivals, "did", "time", SESSION_GAP_MINUTES, ["plays"])) as spans:
             (first_day,) = spans.agg(day_number(minute_at(F.min("start") - SESSION_GAP_MINUTES))).first()

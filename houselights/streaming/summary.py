@@ -6,19 +6,17 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from houselights.defaults import HISTORY
 from houselights.functions.text import default_blank
 from houselights.operators import summary
-from houselights.operators.comments import comment_events
 from houselights.operators.gifts import GIFTS, MINUTE_KEYS, check_gift_totals, sum_gift_minutes, with_gift_minute
-from houselights.operators.payments import payment_events
 from houselights.operators.plays import play_events
 from houselights.operators.sets import stack
 from houselights.session import cached
 from houselights.sources.tables import DayTable, days_in
-from houselights.streaming.journal import StreamJob
+from houselights.streaming.inbox import Inbox
+from houselights.streaming.job import StreamJob
 
 KEYS = list(summary.SUMMARY_KEYS)
 COUNTS = ("vv_num", "barrage_num", "money")
@@ -50,18 +48,16 @@ class LiveUserSummary(StreamJob):
     def table(self) -> DayTable:
         return self._table("user_summary", summary.SUMMARY_SCHEMA)
 
-    def start(
-        self, lines: DataFrame, audit: DataFrame, channels: DataFrame, eventlist: DataFrame, orders: DataFrame
-    ) -> StreamingQuery:
+    def arrivals(self, inbox: Inbox) -> DataFrame:
         contributions = stack(
-            summary.play_measures(play_events(lines)),
-            summary.comment_measures(comment_events(audit, channels)),
-            with_gift_minute(eventlist).withColumn("uuid", default_blank("from_uid")),
-            summary.payment_measures(payment_events(orders)),
+            summary.play_measures(play_events(inbox.play_lines())),
+            summary.comment_measures(inbox.comments()),
+            with_gift_minute(inbox.table("gift_eventlist")).withColumn("uuid", default_blank("from_uid")),
+            summary.payment_measures(inbox.payments()),
         )
-        return self._start(contributions.where(HISTORY.covers("date")), self._absorb)
+        return contributions.where(HISTORY.covers("date"))
 
-    def _absorb(self, arrivals: DataFrame, batch: int) -> None:
+    def absorb(self, arrivals: DataFrame, batch: int) -> None:
         journal = self._journal("contributions", CONTRIBUTION_SCHEMA)
         sums = (F.sum(name).alias(name) for name in (*COUNTS, *GIFT_AMOUNTS))
         with cached(arrivals.groupBy("uuid", *MINUTE_KEYS).agg(*sums)) as additions:
