@@ -18,7 +18,7 @@ def _personal_links(links: DataFrame, max_links: int) -> DataFrame:
     """The links of which neither end is a placeholder that many share, such as a kiosk account."""
     personal = links
     for end in ("uuid", "did"):
-        shared = links.groupBy(end).count().where(F.col("count") > max_links)
+        shared = materialize(links.groupBy(end).count().where(F.col("count") > max_links))
         personal = personal.join(shared, end, "left_anti")
     return personal
 

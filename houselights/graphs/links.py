@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from houselights.operators.sets import stack
 from houselights.session import cached
 
 HUB_DEGREE = 100_000
@@ -26,7 +27,7 @@ class ShardedLinks:
         """The links that leave each ``node``, with the node's other columns. Only the nodes are shuffled."""
         last_shard = F.when(F.col("node").isin(*self.hubs), self.shards - 1).otherwise(0)
         copies = nodes.withColumn("shard", F.explode(F.sequence(F.lit(0), last_shard))) if self.hubs else nodes
-        return self.rows.join(copies.withColumnRenamed("node", "src"), _join_keys(self.hubs))
+        return self.rows.join(copies.withColumnRenamed("node", "src").hint("merge"), _join_keys(self.hubs))
 
 
 def _join_keys(hubs: Sequence[str]) -> list[str]:
@@ -56,6 +57,15 @@ def reverse(links: DataFrame) -> DataFrame:
     return links.withColumns({"src": F.col("dst"), "dst": F.col("src")})
 
 
+def with_stays(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Add a link marked ``stay`` from each node to itself.
+
+    A node's own state can then travel with what it sends to others. A step reads its input only once, so several
+    steps can be chained in one plan.
+    """
+    return stack(links.withColumn("stay", F.lit(False)), nodes.selectExpr("node AS src", "node AS dst", "true AS stay"))
+
+
 def nodes_of(links: DataFrame) -> DataFrame:
     """Every ``node`` at either end of a link."""
     return links.select(F.explode(F.array("src", "dst")).alias("node")).distinct()

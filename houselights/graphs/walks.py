@@ -6,6 +6,7 @@ The links should be a stored table, since every function here reads them more th
 from __future__ import annotations
 
 import itertools
+import math
 import operator
 from functools import reduce
 
@@ -13,13 +14,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from houselights.functions.numbers import sum_or_zero
-from houselights.graphs.links import ShardedLinks, nodes_of, reverse, sharded_links
-from houselights.operators.sets import stack
+from houselights.graphs.links import ShardedLinks, nodes_of, reverse, sharded_links, with_stays
 from houselights.scratch import materialize
 from houselights.sources.literals import literal_table
 
+# How many steps run as one plan before their result is stored: when the number is known, and while searching.
 STEPS_PER_CYCLE = 8
+STEPS_PER_CHECK = 5
 
 
 def with_chances(links: DataFrame) -> DataFrame:
@@ -30,66 +31,63 @@ def with_chances(links: DataFrame) -> DataFrame:
 
 def distances_from(links: DataFrame, start: str) -> DataFrame:
     """The least number of links (``depth``) from a start to every ``node``; null where there is no path."""
-    reached = frontier = literal_table(links.sparkSession, [(start, 0)], "node string, depth int")
-    with sharded_links(links.select("src", "dst")) as graph:
-        for depth in itertools.count(1):
-            arrivals = graph.leaving(frontier).select(F.col("dst").alias("node"), F.lit(depth).alias("depth"))
-            reached = materialize(stack(reached, arrivals).groupBy("node").agg(F.min("depth").alias("depth")))
-            frontier = reached.where(F.col("depth") == depth)
-            if frontier.isEmpty():
-                return nodes_of(links).join(reached, "node", "left")
-
-
-def _pass_on(graph: ShardedLinks, values: DataFrame) -> DataFrame:
-    """One row per link that leaves a node, taking its share of the node's ``value`` to the other end."""
-    return graph.leaving(values).selectExpr("dst AS node", "value * chance AS value")
-
-
-def _gather(shares: DataFrame) -> DataFrame:
-    return shares.groupBy("node").agg(F.sum("value").alias("value"))
+    nodes = materialize(nodes_of(links))
+    reached = literal_table(links.sparkSession, [(start, 0, True)], "node string, depth int, fresh boolean")
+    with sharded_links(with_stays(links.select("src", "dst"), nodes)) as graph:
+        while not reached.where("fresh").isEmpty():
+            for _ in range(STEPS_PER_CHECK):
+                arrivals = graph.leaving(reached).where("stay OR fresh").groupBy(F.col("dst").alias("node"))
+                reached = arrivals.agg(F.expr("min(if(stay, depth, depth + 1)) AS depth"), F.expr("NOT any(stay) AS fresh"))
+            reached = materialize(reached)
+    return nodes.join(reached.drop("fresh"), "node", "left")
 
 
 def reach_probability(links: DataFrame, goal: str, moves: int) -> DataFrame:
     """The exact ``probability`` that a walk from each ``node`` arrives at the goal within some number of moves.
 
-    It is computed backward from the goal, so all starting points share each step.
+    It is computed backward from the goal, so all starting points share each step. A walk stays at the goal.
     """
-    at_goal = literal_table(links.sparkSession, [(goal, 1.0)], "node string, value double")
-    with sharded_links(reverse(with_chances(links.where(F.col("src") != goal)))) as graph:
-        values = at_goal
-        for _ in range(moves):
-            values = materialize(_gather(_pass_on(graph, values).union(at_goal)))
-    probability = F.least(F.coalesce("value", F.lit(0.0)), F.lit(1.0))
-    return nodes_of(links).join(values, "node", "left").select("node", probability.alias("probability"))
-
-
-def _weighted_sum(weights: np.ndarray, columns: list[Column]) -> Column:
-    return reduce(operator.add, (float(weight) * column for weight, column in zip(weights, columns)))
-
-
-def _improve(graph: ShardedLinks, state: DataFrame, damping: float, extrapolate: bool) -> DataFrame:
-    """Walk the residual some steps, and add to the scores the mix of those steps that leaves the least residual."""
-    walked = [state.selectExpr("node", "residual AS value")]
-    for _ in range(STEPS_PER_CYCLE):
-        walked.append(materialize(_gather(_pass_on(graph, walked[-1])).withColumn("value", damping * F.col("value"))))
-    names = [f"step_{n}" for n in range(len(walked))]
-    parts = (values.withColumnRenamed("value", name) for name, values in zip(names, walked))
-    table = materialize(
-        stack(state.select("node", "score"), *parts)
-        .groupBy("node")
-        .agg(*(sum_or_zero(name).alias(name) for name in ("score", *names)))
-    )
-    steps = [F.col(name) for name in names]
-    reductions = [step - following for step, following in itertools.pairwise(steps)]
+    spark = links.sparkSession
+    stay_at_goal = literal_table(spark, [(goal, goal, 1.0)], "src string, dst string, chance double")
+    reaching = literal_table(spark, [(goal, 1.0)], "node string, probability double")
+    with sharded_links(reverse(with_chances(links.where(F.col("src") != goal))).union(stay_at_goal)) as graph:
+        for move in range(1, moves + 1):
+            arrivals = graph.leaving(reaching).groupBy(F.col("dst").alias("node"))
+            reaching = arrivals.agg(F.expr("sum(probability * chance) AS probability"))
+            if move % STEPS_PER_CYCLE == 0 or move == moves:
+                reaching = materialize(reaching)
+    everywhere = nodes_of(links).join(reaching, "node", "left")
+    return everywhere.selectExpr("node", "least(coalesce(probability, 0D), 1D) AS probability")
+
+
+def _walk_residual(graph: ShardedLinks, state: DataFrame) -> DataFrame:
+    """Pass the residual along the links again and again. ``step_n`` is what reaches each node on the n-th pass."""
+    table = state.selectExpr("node", "score", "residual AS step_0")
+    for step in range(STEPS_PER_CYCLE):
+        kept = (F.expr(f"max(if(stay, {name}, NULL)) AS {name}") for name in table.columns if name != "node")
+        received = F.expr(f"sum(if(stay, 0D, step_{step} * chance)) AS step_{step + 1}")
+        table = graph.leaving(table).groupBy(F.col("dst").alias("node")).agg(*kept, received)
+    return materialize(table)
+
+
+def _weighted_sum(weights: np.ndarray, terms: list[str]) -> Column:
+    return reduce(operator.add, (float(weight) * F.expr(term) for weight, term in zip(weights, terms)))
+
+
+def _improve(graph: ShardedLinks, state: DataFrame, extrapolate: bool) -> DataFrame:
+    """Add to the scores the mix of the residual's steps that leaves the least residual, or simply all of them."""
+    table = _walk_residual(graph, state)
+    steps = [f"step_{n}" for n in range(STEPS_PER_CYCLE + 1)]
+    reductions = [f"({step} - {following})" for step, following in itertools.pairwise(steps)]
     weights = np.ones(STEPS_PER_CYCLE)
     if extrapolate:
-        products = (F.array(*(F.sum(row * column) for column in (*reductions, steps[0]))) for row in reductions)
-        equations = np.array(table.agg(*products).first())
+        products = (f"sum({row} * {column})" for row in reductions for column in (*reductions, steps[0]))
+        equations = np.array(table.selectExpr(*products).first()).reshape(STEPS_PER_CYCLE, -1)
         weights = np.linalg.lstsq(equations[:, :-1], equations[:, -1], rcond=1e-14)[0]
     return table.select(
         "node",
         (F.col("score") + _weighted_sum(weights, steps)).alias("score"),
-        (steps[0] - _weighted_sum(weights, reductions)).alias("residual"),
+        (F.col(steps[0]) - _weighted_sum(weights, reductions)).alias("residual"),
     )
 
 
@@ -102,12 +100,15 @@ def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.001)
     about half the passes of plain iteration, which takes over whenever a cycle fails to halve the best residual.
     """
     state = materialize(nodes_of(links).withColumns({"score": F.lit(0.0), "residual": F.lit(1.0)}))
-    best, extrapolate = 1.0, True
-    with sharded_links(with_chances(links)) as graph:
+    if state.isEmpty():
+        return state.drop("residual")
+    damped = with_chances(links).withColumn("chance", damping * F.col("chance"))
+    best, extrapolate = math.inf, True
+    with sharded_links(with_stays(damped, state)) as graph:
         while True:
-            state = _improve(graph, state, damping, extrapolate)
+            state = _improve(graph, state, extrapolate)
             residual, total = state.agg(F.max(F.abs("residual")), F.sum("score")).first()
             # Dividing by the total can double the error.
-            if residual is None or residual <= tolerance / (2 + tolerance):
-                return state.select("node", (F.col("score") / F.lit(total)).alias("score"))
+            if residual <= tolerance / (2 + tolerance):
+                return state.select("node", (F.col("score") / total).alias("score"))
             best, extrapolate = min(best, residual), residual <= best / 2

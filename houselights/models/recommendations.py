@@ -39,10 +39,14 @@ def stream_neighbours(history: DataFrame, favourites: DataFrame) -> DataFrame:
 
 
 def _popular_offers(history: DataFrame, chart: DataFrame, count: int) -> DataFrame:
-    """The top of the chart for each viewer, deep enough to hold ``count`` streams that they have not watched."""
-    places = F.sequence(F.lit(1).cast("bigint"), F.count("*") + count)
-    wanted = history.groupBy("uuid").agg(places.alias("places")).select("uuid", F.explode("places").alias("place"))
-    return wanted.join(chart, "place").select("uuid", "stream", "popularity")
+    """The top of the chart for each viewer, deep enough to hold ``count`` streams that they have not watched.
+
+    The chart is cut into tiers that double in length, so even a viewer of everything asks with only a few rows.
+    """
+    depths = history.groupBy("uuid").agg((F.count("*") + count).alias("depth"))
+    wanted = depths.withColumn("tier", F.explode(F.sequence(F.lit(1), F.length(F.bin("depth")))))
+    offers = wanted.join(chart.withColumn("tier", F.length(F.bin("place"))), "tier")
+    return offers.where("place <= depth").select("uuid", "stream", "popularity")
 
 
 def recommend_streams(views: DataFrame, cutoff: int, count: int = 10) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Two nudges to the query planner."""
+"""Nudges to the query planner."""
 
 from __future__ import annotations
 
@@ -19,3 +19,8 @@ def evaluate_once(rows: DataFrame, *columns: Column) -> DataFrame:
 def broadcast_if_bounded(rows: DataFrame, max_rows: int | None) -> DataFrame:
     """Broadcast rows whose number is proven to be small. Beyond that, or without proof, Spark decides by size."""
     return F.broadcast(rows) if max_rows is not None and max_rows <= MAX_BROADCAST_ROWS else rows
+
+
+def broadcast_if_few(rows: DataFrame) -> DataFrame:
+    """Count rows and broadcast them if they are few. For a small part of a large table, whose size Spark overrates."""
+    return broadcast_if_bounded(rows, rows.count())

@@ -39,7 +39,9 @@ def batch_ids(users: DataFrame, size: int = MAX_IDS_PER_REQUEST) -> DataFrame:
     numbered on its own. No task sees a whole day, and only one batch per bucket is short.
     """
     bucket_counts = users.groupBy("date").agg(F.ceil(F.count("uuid") / (size * BATCHES_PER_BUCKET)).alias("buckets"))
-    bucketed = users.join(bucket_counts, "date").withColumn("bucket", F.pmod(F.xxhash64("uuid"), F.col("buckets")))
+    # There is one count per day, so the calendar bounds what is broadcast.
+    sized = users.join(F.broadcast(bucket_counts), "date")
+    bucketed = sized.withColumn("bucket", F.pmod(F.xxhash64("uuid"), F.col("buckets")))
     position = F.row_number().over(Window.partitionBy("date", "bucket").orderBy("uuid")) - 1
     return (
         bucketed.withColumn("batch_id", div(position, size) * F.col("buckets") + F.col("bucket"))

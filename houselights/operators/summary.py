@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from houselights.days import Days
 from houselights.defaults import CAMPAIGN_ACTIVITY, HISTORY
 from houselights.functions.numbers import sum_or_zero
+from houselights.operators.planning import broadcast_if_few
 from houselights.operators.sets import stack
 from houselights.sources.raw import Sources
 
@@ -48,8 +49,8 @@ class Campaign:
 
 
 def directory_cast(directory: DataFrame) -> DataFrame:
-    """The distinct ``uid`` values of the directory's actors."""
-    return directory.where((F.col("kind") == "actor") & F.isnotnull("uid")).select("uid").distinct()
+    """The ``uid`` of each of the directory's actors."""
+    return directory.where(F.col("kind") == "actor").select("uid")
 
 
 def filter_identified(rows: DataFrame, account: str = "uuid") -> DataFrame:
@@ -65,7 +66,8 @@ def filter_activity(rows: DataFrame, activity_id: str) -> DataFrame:
 def filter_recipients(gifts: DataFrame, cast: Sequence[str] | DataFrame) -> DataFrame:
     """The gifts sent to any member of a cast, each once."""
     if isinstance(cast, DataFrame):
-        return gifts.join(cast.select(F.col("uid").alias("to_uuid")), "to_uuid", "left_semi").select(gifts.columns)
+        members = broadcast_if_few(cast.select(F.col("uid").alias("to_uuid")))
+        return gifts.join(members, "to_uuid", "left_semi").select(gifts.columns)
     return gifts.where(F.col("to_uuid").isin(list(cast)))
 
 

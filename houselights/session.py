@@ -22,7 +22,11 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Writing many small day folders costs time per file, not per byte, so small shuffles stay parallel.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
-    # Recording the Python call site of every column expression triples the time it takes to build a plan.
+    # Iterative and streaming jobs repeat the same plans, so compiled code is kept and shared between their steps.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site of every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

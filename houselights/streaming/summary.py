@@ -69,7 +69,8 @@ class LiveUserSummary(StreamJob):
                 self.table.replace(_summarise(journal.read(days)), days)
             else:
                 touched = journal.read(days).join(additions.select(KEYS).distinct(), KEYS, "left_semi")
-                self.table.upsert(_summarise(touched), KEYS, days)
+                with cached(_summarise(touched)) as changed:
+                    self.table.upsert(changed, KEYS, days)
 
     def result(self) -> DataFrame:
         return self.table.read()
