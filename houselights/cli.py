@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from houselights.analytics import queries as analytics_queries
 from houselights.days import Days
-from houselights.defaults import TIME_ZONE
+from houselights.defaults import CAMPAIGN_ACTIVITY, TIME_ZONE
 from houselights.graphs import queries as graph_queries
 from houselights.models import queries as model_queries
 from houselights.operators import queries as operator_queries
@@ -66,18 +66,22 @@ def _sources(args: argparse.Namespace) -> Sources:
     return Sources(_session(), args.sources, args.logs, time_zone=args.time_zone)
 
 
+def _warehouse(args: argparse.Namespace) -> Warehouse:
+    return Warehouse(_session(), args.warehouse, args.campaign)
+
+
 def _nightly(args: argparse.Namespace) -> None:
-    done = run_nightly(args.run_day, _sources(args), Warehouse(_session(), args.warehouse), args.stop_after)
+    done = run_nightly(args.run_day, _sources(args), _warehouse(args), args.stop_after)
     for job, days in done.items():
         print(f"{job}: {days or 'up to date'}")
 
 
 def _backfill(args: argparse.Namespace) -> None:
-    backfill(args.job, args.first, args.last, _sources(args), Warehouse(_session(), args.warehouse))
+    backfill(args.job, args.first, args.last, _sources(args), _warehouse(args))
 
 
 def _repair(args: argparse.Namespace) -> None:
-    warehouse = Warehouse(_session(), args.warehouse)
+    warehouse = _warehouse(args)
     changes = repair_summary(warehouse.engagement(), warehouse.user_summary, Days.between(args.first, args.last))
     print(f"{changes.count()} summary rows changed")
 
@@ -114,6 +118,7 @@ def _parser() -> argparse.ArgumentParser:
     sources.add_argument("--time-zone", default=TIME_ZONE, help="zone in which epoch times are cut into days")
     warehouse = argparse.ArgumentParser(add_help=False)
     warehouse.add_argument("--warehouse", required=True, help="root folder of the warehouse")
+    warehouse.add_argument("--campaign", default=CAMPAIGN_ACTIVITY, help="activity that the campaign tables follow")
     period = argparse.ArgumentParser(add_help=False)
     period.add_argument("--first", type=int, required=True, help="first day")
     period.add_argument("--last", type=int, required=True, help="last day, included")

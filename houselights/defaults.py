@@ -1,4 +1,4 @@
-"""Business settings that jobs fall back on. Each can be overridden by an argument."""
+"""The dates, the campaign and the time zone of this warehouse."""
 
 from houselights.days import Days
 

@@ -9,10 +9,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from houselights.functions.numbers import clamp_non_negative, sum_or_zero
 from houselights.operators.sets import stack
 from houselights.session import cached
 
-HUB_DEGREE = 100_000
+# The fewest links worth a partition of their own. A node with more than this is a hub.
+LINKS_PER_SHARD = 100_000
 
 
 @dataclass(frozen=True)
@@ -35,16 +37,20 @@ def _join_keys(hubs: Sequence[str]) -> list[str]:
 
 
 @contextmanager
-def sharded_links(links: DataFrame, hub_degree: int = HUB_DEGREE) -> Iterator[ShardedLinks]:
+def sharded_links(links: DataFrame, hub_degree: int = LINKS_PER_SHARD) -> Iterator[ShardedLinks]:
     """Partition and cache links for the length of a block, spreading each hub's links over all partitions.
 
     At most as many nodes as there are partitions can each hold more than a partition's fair share, so that many
     hubs suffice.
     """
-    shards = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    busiest = links.groupBy("src").count().where(F.col("count") > hub_degree).orderBy(F.desc("count")).limit(shards)
-    hubs = [hub.src for hub in busiest.collect()]
-    if hubs:
+    spark = links.sparkSession
+    degrees = links.groupBy("src").agg(F.count("*").alias("degree"))
+    total, greatest = degrees.agg(sum_or_zero("degree"), clamp_non_negative(F.max("degree"))).first()
+    worthwhile = max(spark.sparkContext.defaultParallelism, total // LINKS_PER_SHARD)
+    shards = min(worthwhile, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    hubs = []
+    if greatest > hub_degree:
+        hubs = [hub.src for hub in degrees.where(F.col("degree") > hub_degree).orderBy(F.desc("degree")).take(shards)]
         shard = F.when(F.col("src").isin(*hubs), F.pmod(F.hash("dst"), F.lit(shards))).otherwise(0)
         links = links.withColumn("shard", shard)
     keys = _join_keys(hubs)

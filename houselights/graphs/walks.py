@@ -19,7 +19,7 @@ from houselights.scratch import materialize
 from houselights.sources.literals import literal_table
 
 # How many steps run as one plan before their result is stored: when the number is known, and while searching.
-STEPS_PER_CYCLE = 8
+STEPS_PER_CYCLE = 12
 STEPS_PER_CHECK = 5
 
 
@@ -74,16 +74,22 @@ def _weighted_sum(weights: np.ndarray, terms: list[str]) -> Column:
     return reduce(operator.add, (float(weight) * F.expr(term) for weight, term in zip(weights, terms)))
 
 
+def _least_squares(table: DataFrame, terms: list[str], target: str) -> np.ndarray:
+    """The weights with which some column expressions add up closest to a target. Only their products are collected."""
+    columns = [*terms, target]
+    upper = np.triu_indices(len(columns))
+    products = np.zeros((len(columns), len(columns)))
+    sums = table.selectExpr(*(f"sum({columns[i]} * {columns[j]})" for i, j in zip(*upper))).first()
+    products[upper] = products.T[upper] = tuple(sums)
+    return np.linalg.lstsq(products[:-1, :-1], products[:-1, -1], rcond=1e-14)[0]
+
+
 def _improve(graph: ShardedLinks, state: DataFrame, extrapolate: bool) -> DataFrame:
     """Add to the scores the mix of the residual's steps that leaves the least residual, or simply all of them."""
     table = _walk_residual(graph, state)
     steps = [f"step_{n}" for n in range(STEPS_PER_CYCLE + 1)]
     reductions = [f"({step} - {following})" for step, following in itertools.pairwise(steps)]
-    weights = np.ones(STEPS_PER_CYCLE)
-    if extrapolate:
-        products = (f"sum({row} * {column})" for row in reductions for column in (*reductions, steps[0]))
-        equations = np.array(table.selectExpr(*products).first()).reshape(STEPS_PER_CYCLE, -1)
-        weights = np.linalg.lstsq(equations[:, :-1], equations[:, -1], rcond=1e-14)[0]
+    weights = _least_squares(table, reductions, steps[0]) if extrapolate else np.ones(STEPS_PER_CYCLE)
     return table.select(
         "node",
         (F.col("score") + _weighted_sum(weights, steps)).alias("score"),

@@ -34,39 +34,44 @@ def _describe(term_weights: np.ndarray, vocabulary: list[str], count: int) -> li
     """Each topic's most telling terms: frequent in it and rarer elsewhere, which leaves the catchphrases out."""
     within_topic = term_weights / term_weights.sum(axis=0)
     overall = term_weights.sum(axis=1, keepdims=True) / term_weights.sum()
-    telling = within_topic * np.log(within_topic / overall)
+    telling = (within_topic * np.log(within_topic / overall))[: len(vocabulary)]
     return [
         (topic, " ".join(vocabulary[term] for term in np.argsort(-scores, kind="stable")[:count]))
         for topic, scores in enumerate(telling.T)
     ]
 
 
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """Spark has no function that builds a sparse vector, but it reads one from the JSON of its stored form."""
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    stored_form = F.struct(*(value.alias(name) for name, value in fields.items()))
+    return F.from_json(F.to_json(F.array(stored_form)), ArrayType(VectorUDT()))[0]
+
+
 def _documents(counts: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """Each document's ``length`` in terms and its sparse vector of counts, in an order that repeats between runs."""
+    """Each document's ``length`` in terms and its vector of counts. Rarer terms share the last position."""
     positions = literal_table(counts.sparkSession, enumerate(vocabulary), "position int, term string")
-    entries = F.sort_array(F.collect_list(F.struct("position", F.col("count").cast("double").alias("count"))))
-    # Spark has no function that builds a sparse vector, but it reads one from the JSON of its stored form.
-    stored_form = F.struct(
-        F.lit(0).alias("type"),
-        F.lit(len(vocabulary)).alias("size"),
-        entries["position"].alias("indices"),
-        entries["count"].alias("values"),
+    entries = F.sort_array(F.collect_list(F.struct("position", "count")))
+    vector = _sparse_vector(len(vocabulary) + 1, entries["position"], entries["count"])
+    return (
+        counts.join(positions, "term", "left")
+        .groupBy(*DOCUMENT, F.coalesce("position", F.lit(len(vocabulary))).alias("position"))
+        .agg(F.sum("count").alias("count"))
+        .groupBy(*DOCUMENT)
+        .agg(vector.alias("features"), F.sum("count").alias("length"))
     )
-    vector = F.from_json(F.to_json(F.array(stored_form)), ArrayType(VectorUDT()))[0]
-    documents = counts.join(positions, "term").groupBy(*DOCUMENT).agg(vector.alias("features"), F.sum("count").alias("length"))
-    return documents.repartition(counts.sparkSession.sparkContext.defaultParallelism, *DOCUMENT).sortWithinPartitions(*DOCUMENT)
 
 
-def comment_topics(comments: DataFrame, topics: int = 8, vocabulary_size: int = 5000, top_terms: int = 8) -> DataFrame:
+def comment_topics(comments: DataFrame, topics: int = 12, vocabulary_size: int = 5000, top_terms: int = 8) -> DataFrame:
     """One row per activity and topic: the topic's ``weight`` in the activity's comments, and its ``top_terms``.
 
-    An activity's weights add up to 1.
+    An activity's weights add up to 1. Spare topics end up with little weight, so ``topics`` may be generous.
     """
     spark = comments.sparkSession
     used_terms = comments.select(*DOCUMENT, F.explode(terms("barrage")).alias("term"))
     counts = materialize(used_terms.groupBy(*DOCUMENT, "term").count(), "term-counts")
     commonest = counts.groupBy("term").agg(F.sum("count").alias("uses")).orderBy(F.desc("uses"), "term")
-    vocabulary = [row.term for row in commonest.limit(vocabulary_size).collect()]
+    vocabulary = [row.term for row in commonest.take(vocabulary_size)]
     if not vocabulary:
         return literal_table(spark, [], TOPIC_SCHEMA)
     with cached(_documents(counts, vocabulary)) as documents:

@@ -33,7 +33,7 @@ def feed_gaps(facts: Mapping[str, DataFrame], calendars: Mapping[str, Days]) ->
     gaps at its ends. The window sees one row per hour, however large the facts are.
     """
     hours = {
-        name: fact.where(calendars[name].covers("date") & F.col("hour").between(0, 23)).select("date", "hour")
+        name: fact.where(F.col("date").isin(*calendars[name]) & F.col("hour").between(0, 23)).select("date", "hour")
         for name, fact in facts.items()
     }
     filled = stack_labelled("source", hours).distinct()

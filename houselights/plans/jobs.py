@@ -37,8 +37,8 @@ def summarise_users(sources: Sources, warehouse: Warehouse, days: Days) -> None:
 
 def summarise_campaign(sources: Sources, warehouse: Warehouse, days: Days, campaign: Campaign | None = None) -> None:
     """Write some days of the campaign summary from the stored facts."""
-    facts = campaign_engagement(warehouse.engagement(days), campaign or Campaign.from_sources(sources))
-    write_summary(facts, warehouse.campaign_summary, days)
+    campaign = campaign or Campaign.from_sources(sources, warehouse.campaign_activity)
+    write_summary(campaign_engagement(warehouse.engagement(days), campaign), warehouse.campaign_summary, days)
 
 
 def record_new_users(sources: Sources, warehouse: Warehouse, days: Days) -> None:

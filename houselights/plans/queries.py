@@ -15,6 +15,7 @@ from houselights.operators.feeds import ENGAGEMENT_FEEDS, FEEDS, Feed
 from houselights.operators.new_users import first_seen
 from houselights.operators.profile_requests import Caller, sign_requests
 from houselights.operators.sets import stack_labelled
+from houselights.operators.summary import Campaign
 from houselights.plans import jobs, loads, names
 from houselights.plans.databases import publish_summary
 from houselights.plans.new_users import write_new_users
@@ -100,11 +101,11 @@ def user_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.user_summary.read()
 
 
-def campaign_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_daily_summary(spark: SparkSession, data_dir: str, campaign: Campaign | None = None) -> DataFrame:
     """For each user and day, their engagement with the campaign's channels and cast."""
     sources = Sources(spark, data_dir)
     warehouse = _warehouse_with(loads.store_facts, ENGAGEMENT_FEEDS, sources)
-    jobs.summarise_campaign(sources, warehouse, HISTORY)
+    jobs.summarise_campaign(sources, warehouse, HISTORY, campaign)
     return warehouse.campaign_summary.read()
 
 

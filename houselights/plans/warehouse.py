@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 from houselights.days import ALL_DAYS, Days
+from houselights.defaults import CAMPAIGN_ACTIVITY
 from houselights.operators.feeds import ENGAGEMENT_FEEDS, Feed
 from houselights.operators.new_users import NEW_USERS
 from houselights.operators.profile_requests import REQUEST_SCHEMA
@@ -17,11 +18,15 @@ from houselights.sources.tables import DayLog, DayTable, SnapshotTable
 
 
 class Warehouse:
-    """All tables below one root folder. A table comes into being with its first write."""
+    """All tables below one root folder, and the activity that its campaign tables follow.
 
-    def __init__(self, spark: SparkSession, root: str):
+    A table comes into being with its first write.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, campaign_activity: str = CAMPAIGN_ACTIVITY):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.campaign_activity = campaign_activity
         self.user_summary = self._by_date("user_summary", SUMMARY_SCHEMA)
         self.campaign_summary = self._by_date("campaign_summary", SUMMARY_SCHEMA)
         self.new_users = self._by_date("new_users", NEW_USERS.schema)
@@ -29,7 +34,9 @@ class Warehouse:
         self.host_sightings = self._by_date("host_sightings", "date int, id bigint, name string")
         self.host_names = SnapshotTable(spark, f"{self.root}/host_names", "id bigint, name string")
         self.host_session_names = self._by_date("host_session_names", "date int, id bigint, uid string, name string")
-        self.unnamed_host_sessions = self._by_date("unnamed_host_sessions", "date int, id bigint, uid string")
+        self.unnamed_host_sessions = self._by_date(
+            "unnamed_host_sessions", "date int, vid string, liveid string, view_count bigint"
+        )
         self.room_names = self._by_date("room_names", "date int, id bigint, name string")
         self.profile_requests = self._by_date("profile_requests", REQUEST_SCHEMA)
         self.profile_responses = self._by_date("profile_responses", RESPONSE_SCHEMA)
@@ -65,7 +72,8 @@ class Warehouse:
 
     def name_status(self, table: str) -> DayLog:
         """Per day, whether a name table was loaded or found no ids or no names."""
-        return DayLog(self.spark, f"{self.root}/name_status/{table}", "date int, status string, ids bigint, names bigint")
+        schema = "date int, status string, ids bigint, names bigint"
+        return DayLog(self.spark, f"{self.root}/name_status/{table}", schema)
 
     def progress(self, job: str) -> DayLog:
         """The days that a nightly job has finished."""

@@ -62,6 +62,10 @@ class DayTable(_Table):
         """The rows whose own ``date`` is among the given days, whichever day they were loaded on."""
         return self.read(days) if self.day_column == "date" else self.read().where(days.covers("date"))
 
+    def has_partition(self, days: Days, value: int) -> bool:
+        """Whether any of the given days has a folder for a value of the second partition column."""
+        return any(self._folder.has(f"{day}/{self.partition_by[1]}={value}") for day in self._day_folders(days))
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         # Rebalancing splits a busy day over many tasks and gathers a quiet one into a single file.
         balanced = rows.select(self.columns).hint("rebalance", *self.partition_by)

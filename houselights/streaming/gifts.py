@@ -7,7 +7,8 @@ from functools import cached_property, partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from houselights.days import Days, add_days
+from houselights.days import EPOCH_DAYS, Days, add_days
+from houselights.defaults import HISTORY
 from houselights.functions.numbers import sum_or_zero
 from houselights.functions.times import day_number, epoch_moment, minutes_to
 from houselights.operators.ranking import top_per_key
@@ -93,7 +94,7 @@ class PaymentGiftMatch(StreamJob):
             top_ups.select("date", "uuid", paid_at.alias("paid_at"), "paid_amount"),
             _dated_gifts(inbox).selectExpr("date", "from_uid AS uuid", "ctime AS gifted_at", "to_uid", "total_price"),
         )
-        return filter_identified(events)
+        return filter_identified(events).where(HISTORY.clip(*EPOCH_DAYS).covers("date"))
 
     def absorb(self, arrivals: DataFrame, batch: int) -> None:
         events = self._journal("events", self.COLUMNS)

@@ -26,6 +26,11 @@ class Inbox:
     root: str
     options: Mapping[str, str] = field(default_factory=dict)
 
+    @property
+    def _file_options(self) -> dict[str, str]:
+        # By default Spark skips a file that was last modified a week before the newest one.
+        return {"maxFileAge": "36500d", **self.options}
+
     def folder(self, feed: str) -> str:
         """Where a feed's files are delivered. It is created, so that a job can start before the first delivery."""
         path = f"{self.root}/{feed}"
@@ -34,12 +39,12 @@ class Inbox:
 
     def table(self, feed: str) -> DataFrame:
         """The rows of a Parquet feed in its declared schema."""
-        reader = self.sources.spark.readStream.schema(RAW_SCHEMAS[feed]).options(**self.options)
+        reader = self.sources.spark.readStream.schema(RAW_SCHEMAS[feed]).options(**self._file_options)
         return reader.parquet(self.folder(feed), recursiveFileLookup=True)
 
     def play_lines(self) -> DataFrame:
         """``load_date`` and ``line`` of the players' log files."""
-        return log_stream(self.sources.spark, self.folder("play_log"), **self.options)
+        return log_stream(self.sources.spark, self.folder("play_log"), **self._file_options)
 
     def comments(self) -> DataFrame:
         """The delivered comments as rows of the comment table."""

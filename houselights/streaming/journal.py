@@ -32,7 +32,7 @@ class Journal:
 
     def holds(self, batch: int, days: Days) -> bool:
         """Whether a micro-batch has filed rows under some days, which means that it is being repeated."""
-        return not self._table.read(days).where(F.col("batch") == batch).isEmpty()
+        return self._table.has_partition(days, batch)
 
 
 class Revisions:
@@ -45,13 +45,15 @@ class Revisions:
     def _net(self, changes: DataFrame) -> DataFrame:
         return changes.groupBy(self._table.columns).agg(F.sum("change").alias("change")).where("change != 0")
 
-    def current(self, days: Days = ALL_DAYS, before: int | None = None) -> DataFrame:
-        """The rows in force on some days: now, or before a given micro-batch."""
-        return self._net(self._journal.read(days, before)).drop("change")
+    def before(self, batch: int, days: Days = ALL_DAYS) -> DataFrame:
+        """The rows of some days as a micro-batch found them. If it is being repeated, the journal restores them."""
+        if self._journal.holds(batch, days):
+            return self._net(self._journal.read(days, before=batch)).drop("change")
+        return self._table.read(days)
 
     def revise(self, old: DataFrame, new: DataFrame, batch: int) -> None:
         """Put the new rows in place of the old, rewriting only the days on which they differ."""
         with cached(self._net(stack_labelled("change", {-1: old, 1: new}))) as changes:
             days = days_in(changes, self._table.day_column)
             self._journal.record(changes, batch)
-        self._table.replace(self.current(days), days)
+        self._table.replace(self._net(self._journal.read(days)), days)

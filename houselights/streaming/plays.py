@@ -64,10 +64,12 @@ class HourlyPlayCounts(StreamJob):
 
     def absorb(self, arrivals: DataFrame, batch: int) -> None:
         seen = self._journal("seen_lines", "date int, hour int, source_id string, digest binary")
-        with cached(arrivals) as lines:
+        with cached(arrivals.distinct()) as lines:
             days = days_in(lines)
-            seen.record(lines, batch)
-        self.counts.replace(seen.read(days).groupBy(*self.KEYS).agg(F.count_distinct("digest").alias("plays")), days)
+            # Looking the arrivals up among the earlier lines scans those lines, where a direct anti-join shuffles them.
+            resent = seen.read(days, before=batch).select("digest").join(lines.select("digest"), "digest")
+            seen.record(lines.join(resent, "digest", "left_anti"), batch)
+        self.counts.replace(seen.read(days).groupBy(*self.KEYS).agg(F.count("*").alias("plays")), days)
 
     def result(self) -> DataFrame:
         return self.counts.read()
@@ -78,7 +80,8 @@ class NewViewers(StreamJob):
 
     @cached_property
     def viewers(self) -> DayTable:
-        return self._table("viewers", "date int, uuid string, first_played_at timestamp_ntz, source_id string, did string")
+        schema = "date int, uuid string, first_played_at timestamp_ntz, source_id string, did string"
+        return self._table("viewers", schema)
 
     def arrivals(self, inbox: Inbox) -> DataFrame:
         plays = filter_identified(play_events(inbox.play_lines())).where(HISTORY.covers("date"))
@@ -90,7 +93,7 @@ class NewViewers(StreamJob):
         register = Revisions(self.viewers, f"{self.root}/viewer_changes")
         with cached(earliest(arrivals)) as firsts:
             if firsts.count():
-                known = register.current(before=batch).join(firsts.select("uuid"), "uuid", "left_semi")
+                known = register.before(batch).join(firsts.select("uuid"), "uuid", "left_semi")
                 register.revise(known, earliest(stack(known, firsts)), batch)
 
     def result(self) -> DataFrame:
@@ -119,7 +122,7 @@ class DeviceSessions(StreamJob):
             (first_day,) = spans.agg(day_number(minute_at(F.min("start") - SESSION_GAP_MINUTES))).first()
             if first_day is None:
                 return
-            old = sessions.current(Days.since(first_day), before=batch).join(spans.select("did"), "did", "left_semi")
+            old = sessions.before(batch, Days.since(first_day)).join(spans.select("did"), "did", "left_semi")
             old_spans = old.select(
                 "did", minutes_to("session_start").alias("start"), minutes_to("session_end").alias("end"), "plays"
             )

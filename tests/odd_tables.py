@@ -61,7 +61,7 @@ def _line(draw: _Draw) -> dict:
     broken = [payload[:-2], payload + "x", f"{payload},{payload}", payload + "\t", "[]", "[1]", "3", "null", ""]
     payload = draw.choice([payload] * 40 + [payload.replace('"', "'")] * 4 + broken)
     time = draw.time()
-    stamp = draw.choice([moment(time).strftime("%Y%m%d%H%M%S")] * 30 + ["20160230120000", "197001010000", "-"])
+    stamp = draw.choice([moment(time).strftime("%Y%m%d%H%M%S")] * 30 + ["20160230120000", "197001010000", "999912312359", "-"])
     return {"load_date": draw.load_date(time), "file_name": "a.log", "line": log_line(payload, stamp)}
 
 
@@ -74,7 +74,7 @@ def _comment(draw: _Draw) -> dict:
 def _gift(draw: _Draw) -> dict:
     time = draw.time()
     fields = draw.record(
-        ctime=[moment(time)] * 20 + [None],
+        ctime=[moment(time)] * 40 + [None, None, dt.datetime.min, dt.datetime.max],
         invoker_source=["liveapp", "mainapp", "tv", None],
         gift_type=["1"] * 6 + ["toolong", "", None],
         to_uid=HOSTS,
