@@ -10,10 +10,15 @@ from houselights.operators.ranking import top_with_share
 from houselights.operators.sets import stack
 
 
+def filter_made_moves(edges: DataFrame) -> DataFrame:
+    """The moves between known pages that somebody made."""
+    return edges.where(F.isnotnull("ref_url") & F.isnotnull("url") & (F.col("pv") > 0))
+
+
 def page_moves(edges: DataFrame) -> DataFrame:
     """``page``, ``next_page`` and ``pv`` of each move that was made, summed over days and platforms."""
-    made = edges.where(F.isnotnull("ref_url") & F.isnotnull("url") & (F.col("pv") > 0))
-    return made.groupBy(F.col("ref_url").alias("page"), F.col("url").alias("next_page")).agg(F.sum("pv").alias("pv"))
+    moves = filter_made_moves(edges).selectExpr("ref_url AS page", "url AS next_page", "pv")
+    return moves.groupBy("page", "next_page").agg(F.sum("pv").alias("pv"))
 
 
 def page_next_steps(edges: DataFrame, n: int = 5) -> DataFrame:
@@ -26,7 +31,8 @@ def page_traffic_reconciliation(edges: DataFrame, page_days: DataFrame) -> DataF
     """The pages, days and platforms whose views and inbound moves differ by more than a tenth, or lack one side."""
     keys = ("stat_date AS date", "bid", "url")
     sides = stack(
-        page_days.selectExpr(*keys, "coalesce(pv, 0) AS page_pv"), edges.selectExpr(*keys, "coalesce(pv, 0) AS inbound_pv")
+        page_days.selectExpr(*keys, "coalesce(pv, 0) AS page_pv"),
+        edges.selectExpr(*keys, "coalesce(pv, 0) AS inbound_pv"),
     )
     views, moves = F.col("page_pv"), F.col("inbound_pv")
     status = (

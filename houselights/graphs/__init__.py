@@ -1,4 +1,4 @@
 """Questions about links between pages, accounts, devices and streams.
 
-The iterative jobs write their state to the shared checkpoint folder, so a lost executor costs a few steps at most.
+The iterative jobs write their state to the shared checkpoint folder, so a lost executor costs one step at most.
 """

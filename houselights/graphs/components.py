@@ -11,7 +11,7 @@ import itertools
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from houselights.graphs.links import nodes_of, reverse
+from houselights.graphs.links import reverse
 from houselights.operators.sets import stack, stack_labelled
 from houselights.scratch import materialize
 from houselights.sources.literals import literal_table
@@ -48,8 +48,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         offers = links.select(F.explode(F.array("src", "dst")).alias("node"), best_end.alias("ticket"))
         leaders = materialize(offers.groupBy("node").agg(F.min("ticket")["holder"].alias("leader")))
         merges.append(leaders)
-        ends = ("src_leader", "dst_leader")
-        contracted = _with_ends(links, leaders, "leader").select(F.least(*ends).alias("src"), F.greatest(*ends).alias("dst"))
+        ends = ("least(src_leader, dst_leader) AS src", "greatest(src_leader, dst_leader) AS dst")
+        contracted = _with_ends(links, leaders, "leader").selectExpr(*ends)
         links = materialize(contracted.where("src != dst").distinct())
     components = _no_components(links)
     for leaders in reversed(merges):

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from houselights.functions.numbers import clamp_non_negative, sum_or_zero
-from houselights.operators.sets import stack
+from houselights.scratch import materialize
 from houselights.session import cached
 
 # The fewest links worth a partition of their own. A node with more than this is a hub.
@@ -22,17 +22,22 @@ class ShardedLinks:
     """Links from ``src`` to ``dst``, partitioned by ``src`` and ``shard``. Only hubs have more than shard 0."""
 
     rows: DataFrame
-    hubs: Sequence[str]
+    hubs: Sequence[int]
     shards: int
 
     def leaving(self, nodes: DataFrame) -> DataFrame:
-        """The links that leave each ``node``, with the node's other columns. Only the nodes are shuffled."""
+        """The links that leave each ``node``, with the node's other columns. The links are not shuffled."""
         last_shard = F.when(F.col("node").isin(*self.hubs), self.shards - 1).otherwise(0)
         copies = nodes.withColumn("shard", F.explode(F.sequence(F.lit(0), last_shard))) if self.hubs else nodes
-        return self.rows.join(copies.withColumnRenamed("node", "src").hint("merge"), _join_keys(self.hubs))
+        return self.rows.join(copies.withColumnRenamed("node", "src"), _join_keys(self.hubs))
 
+    def pass_on(self, amounts: DataFrame) -> DataFrame:
+        """The stored ``amount`` that each ``node`` receives when every link carries its ``chance`` of its source's."""
+        carried = self.leaving(amounts).selectExpr("dst AS node", "amount * chance AS amount")
+        return materialize(carried.groupBy("node").agg(F.sum("amount").alias("amount")))
 
-def _join_keys(hubs: Sequence[str]) -> list[str]:
+
+def _join_keys(hubs: Sequence[int]) -> list[str]:
     return ["src", "shard"] if hubs else ["src"]
 
 
@@ -63,15 +68,7 @@ def reverse(links: DataFrame) -> DataFrame:
     return links.withColumns({"src": F.col("dst"), "dst": F.col("src")})
 
 
-def with_stays(links: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Add a link marked ``stay`` from each node to itself.
-
-    A node's own state can then travel with what it sends to others. A step reads its input only once, so several
-    steps can be chained in one plan.
-    """
-    return stack(links.withColumn("stay", F.lit(False)), nodes.selectExpr("node AS src", "node AS dst", "true AS stay"))
-
-
-def nodes_of(links: DataFrame) -> DataFrame:
-    """Every ``node`` at either end of a link."""
-    return links.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+def with_chances(links: DataFrame) -> DataFrame:
+    """Links with their ``weight`` replaced by the ``chance`` that a walker at ``src`` takes them."""
+    totals = materialize(links.groupBy("src").agg(F.sum("weight").alias("total")))
+    return links.join(totals, "src").selectExpr("src", "dst", "weight / total AS chance")

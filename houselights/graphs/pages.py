@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from houselights.analytics.traffic import page_moves
+from houselights.analytics.traffic import filter_made_moves
 from houselights.functions.pages import LAUNCH_PAGE, MEMBERSHIP_PAGE
-from houselights.graphs.walks import distances_from, page_rank, reach_probability
-from houselights.scratch import materialize
+from houselights.graphs.page_rank import page_rank
+from houselights.graphs.walks import distances_from, reach_probability
 
 
 def _page_links(edges: DataFrame) -> DataFrame:
-    return materialize(page_moves(edges).selectExpr("page AS src", "next_page AS dst", "pv AS weight"), "page-links")
+    return filter_made_moves(edges).selectExpr("ref_url AS src", "url AS dst", "pv AS weight")
 
 
 def page_importance(edges: DataFrame) -> DataFrame:

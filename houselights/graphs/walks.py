@@ -1,45 +1,29 @@
-"""Walks along links: shortest distances, the chance of reaching a goal, and PageRank.
-
-The links should be a stored table, since every function here reads them more than once.
-"""
+"""Walks along links from ``src`` to ``dst`` with a ``weight``: shortest distances and the chance of reaching a goal."""
 
 from __future__ import annotations
 
 import itertools
-import math
-import operator
-from functools import reduce
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from houselights.graphs.links import ShardedLinks, nodes_of, reverse, sharded_links, with_stays
+from houselights.graphs.links import reverse, sharded_links, with_chances
+from houselights.graphs.numbering import number_graph
 from houselights.scratch import materialize
 from houselights.sources.literals import literal_table
 
-# How many steps run as one plan before their result is stored: when the number is known, and while searching.
-STEPS_PER_CYCLE = 12
-STEPS_PER_CHECK = 5
-
-
-def with_chances(links: DataFrame) -> DataFrame:
-    """Links with their ``weight`` replaced by the ``chance`` that a walker at ``src`` takes them."""
-    totals = materialize(links.groupBy("src").agg(F.sum("weight").alias("total")))
-    return links.join(totals, "src").select("src", "dst", (F.col("weight") / F.col("total")).alias("chance"))
-
 
 def distances_from(links: DataFrame, start: str) -> DataFrame:
     """The least number of links (``depth``) from a start to every ``node``; null where there is no path."""
-    nodes = materialize(nodes_of(links))
-    reached = literal_table(links.sparkSession, [(start, 0, True)], "node string, depth int, fresh boolean")
-    with sharded_links(with_stays(links.select("src", "dst"), nodes)) as graph:
-        while not reached.where("fresh").isEmpty():
-            for _ in range(STEPS_PER_CHECK):
-                arrivals = graph.leaving(reached).where("stay OR fresh").groupBy(F.col("dst").alias("node"))
-                reached = arrivals.agg(F.expr("min(if(stay, depth, depth + 1)) AS depth"), F.expr("NOT any(stay) AS fresh"))
-            reached = materialize(reached)
-    return nodes.join(reached.drop("fresh"), "node", "left")
+    graph = number_graph(links)
+    reached = graph.nodes.where(F.col("name") == start).selectExpr("node", "0 AS depth")
+    with sharded_links(graph.links.drop("weight")) as sharded:
+        for depth in itertools.count():
+            frontier = reached.where(F.col("depth") == depth)
+            if frontier.isEmpty():
+                return graph.named(reached)
+            arrivals = sharded.leaving(frontier).selectExpr("dst AS node", "depth + 1 AS depth")
+            reached = materialize(reached.union(arrivals).groupBy("node").agg(F.min("depth").alias("depth")))
 
 
 def reach_probability(links: DataFrame, goal: str, moves: int) -> DataFrame:
@@ -47,74 +31,14 @@ def reach_probability(links: DataFrame, goal: str, moves: int) -> DataFrame:
 
     It is computed backward from the goal, so all starting points share each step. A walk stays at the goal.
     """
-    spark = links.sparkSession
-    stay_at_goal = literal_table(spark, [(goal, goal, 1.0)], "src string, dst string, chance double")
-    reaching = literal_table(spark, [(goal, 1.0)], "node string, probability double")
-    with sharded_links(reverse(with_chances(links.where(F.col("src") != goal))).union(stay_at_goal)) as graph:
-        for move in range(1, moves + 1):
-            arrivals = graph.leaving(reaching).groupBy(F.col("dst").alias("node"))
-            reaching = arrivals.agg(F.expr("sum(probability * chance) AS probability"))
-            if move % STEPS_PER_CYCLE == 0 or move == moves:
-                reaching = materialize(reaching)
-    everywhere = nodes_of(links).join(reaching, "node", "left")
-    return everywhere.selectExpr("node", "least(coalesce(probability, 0D), 1D) AS probability")
-
-
-def _walk_residual(graph: ShardedLinks, state: DataFrame) -> DataFrame:
-    """Pass the residual along the links again and again. ``step_n`` is what reaches each node on the n-th pass."""
-    table = state.selectExpr("node", "score", "residual AS step_0")
-    for step in range(STEPS_PER_CYCLE):
-        kept = (F.expr(f"max(if(stay, {name}, NULL)) AS {name}") for name in table.columns if name != "node")
-        received = F.expr(f"sum(if(stay, 0D, step_{step} * chance)) AS step_{step + 1}")
-        table = graph.leaving(table).groupBy(F.col("dst").alias("node")).agg(*kept, received)
-    return materialize(table)
-
-
-def _weighted_sum(weights: np.ndarray, terms: list[str]) -> Column:
-    return reduce(operator.add, (float(weight) * F.expr(term) for weight, term in zip(weights, terms)))
-
-
-def _least_squares(table: DataFrame, terms: list[str], target: str) -> np.ndarray:
-    """The weights with which some column expressions add up closest to a target. Only their products are collected."""
-    columns = [*terms, target]
-    upper = np.triu_indices(len(columns))
-    products = np.zeros((len(columns), len(columns)))
-    sums = table.selectExpr(*(f"sum({columns[i]} * {columns[j]})" for i, j in zip(*upper))).first()
-    products[upper] = products.T[upper] = tuple(sums)
-    return np.linalg.lstsq(products[:-1, :-1], products[:-1, -1], rcond=1e-14)[0]
-
-
-def _improve(graph: ShardedLinks, state: DataFrame, extrapolate: bool) -> DataFrame:
-    """Add to the scores the mix of the residual's steps that leaves the least residual, or simply all of them."""
-    table = _walk_residual(graph, state)
-    steps = [f"step_{n}" for n in range(STEPS_PER_CYCLE + 1)]
-    reductions = [f"({step} - {following})" for step, following in itertools.pairwise(steps)]
-    weights = _least_squares(table, reductions, steps[0]) if extrapolate else np.ones(STEPS_PER_CYCLE)
-    return table.select(
-        "node",
-        (F.col("score") + _weighted_sum(weights, steps)).alias("score"),
-        (F.col(steps[0]) - _weighted_sum(weights, reductions)).alias("residual"),
-    )
-
-
-def page_rank(links: DataFrame, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
-    """The weighted PageRank ``score`` of every ``node``, each within a relative ``tolerance`` of its exact value.
-
-    Scores are proportional to the solution of ``x = 1 + damping * (x passed along the links)``, which needs no
-    special case for dead ends. If no node's residual in that equation exceeds ``e``, no score is off by more than
-    the fraction ``e``, so the stopping rule is a proof. Extrapolating to the least residual (restarted GMRES) needs
-    about half the passes of plain iteration, which takes over whenever a cycle fails to halve the best residual.
-    """
-    state = materialize(nodes_of(links).withColumns({"score": F.lit(0.0), "residual": F.lit(1.0)}))
-    if state.isEmpty():
-        return state.drop("residual")
-    damped = with_chances(links).withColumn("chance", damping * F.col("chance"))
-    best, extrapolate = math.inf, True
-    with sharded_links(with_stays(damped, state)) as graph:
-        while True:
-            state = _improve(graph, state, extrapolate)
-            residual, total = state.agg(F.max(F.abs("residual")), F.sum("score")).first()
-            # Dividing by the total can double the error.
-            if residual <= tolerance / (2 + tolerance):
-                return state.select("node", (F.col("score") / total).alias("score"))
-            best, extrapolate = min(best, residual), residual <= best / 2
+    spark, graph = links.sparkSession, number_graph(links)
+    end = graph.find(goal)
+    if end is None:
+        return graph.nodes.selectExpr("name AS node", "0D AS probability")
+    stay_at_goal = literal_table(spark, [(end, end, 1.0)], "src bigint, dst bigint, chance double")
+    backward = reverse(with_chances(graph.links.where(F.col("src") != end))).union(stay_at_goal)
+    reaching = literal_table(spark, [(end, 1.0)], "node bigint, amount double")
+    with sharded_links(backward) as sharded:
+        for _ in range(moves):
+            reaching = sharded.pass_on(reaching)
+    return graph.named(reaching).selectExpr("node", "least(coalesce(amount, 0D), 1D) AS probability")

@@ -3,21 +3,26 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from houselights.session import run_together
+
+_CHOOSING_FOLDER = threading.Lock()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session without one gets a temporary folder instead."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not context.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="houselights-"))
-    return context.getCheckpointDir()
+    context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
+    with _CHOOSING_FOLDER:
+        if not context.getCheckpointDir():
+            if not configured and not context.master.startswith("local"):
+                raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
+            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="houselights-"))
+    return (configured or context.getCheckpointDir()).rstrip("/")
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -33,3 +38,8 @@ def materialize(rows: DataFrame, purpose: str = "step") -> DataFrame:
     path = scratch_folder(rows.sparkSession, purpose)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize_together(*tables: DataFrame) -> list[DataFrame]:
+    """:func:`materialize` several tables side by side."""
+    return run_together(tables[0].sparkSession, (partial(materialize, table) for table in tables))

@@ -9,9 +9,10 @@ import pytest
 
 from houselights.graphs.components import connected_components, strong_components
 from houselights.graphs.links import sharded_links
+from houselights.graphs.page_rank import page_rank
 from houselights.graphs.queries import page_importance
 from houselights.graphs.similarity import similar_streams
-from houselights.graphs.walks import distances_from, page_rank, reach_probability
+from houselights.graphs.walks import distances_from, reach_probability
 from houselights.sources.literals import literal_table
 from houselights.sql_specs import spec
 from tests.support import rows, sql_rows
