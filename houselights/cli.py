@@ -6,24 +6,23 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from types import ModuleType
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from houselights.analytics import queries as analytics_queries
 from houselights.days import Days
 from houselights.defaults import CAMPAIGN_ACTIVITY, TIME_ZONE
-from houselights.graphs import queries as graph_queries
-from houselights.models import queries as model_queries
-from houselights.operators import queries as operator_queries
+from houselights.operators.feeds import FEEDS
 from houselights.operators.page_flow import KEY_PAGES, REPORT_PLATFORMS, ReportScope
-from houselights.plans import queries as job_queries
+from houselights.plans.databases import publish_summary
 from houselights.plans.jobs import JOBS, backfill
+from houselights.plans.loads import replay_rejects
 from houselights.plans.nightly import STAGES, run_nightly
 from houselights.plans.page_report import export_page_report
 from houselights.plans.summaries import repair_summary
 from houselights.plans.warehouse import Warehouse
+from houselights.query_index import ready_made_queries
 from houselights.session import build_session
+from houselights.settings import Settings
 from houselights.sources.raw import Sources
 from houselights.streaming.comments import CommentRate
 from houselights.streaming.gifts import GiftLeaderboard, PaymentGiftMatch
@@ -31,6 +30,8 @@ from houselights.streaming.inbox import Inbox
 from houselights.streaming.plays import DeviceSessions, HourlyPlayCounts, NewViewers, PlayIngest
 from houselights.streaming.summary import LiveUserSummary
 
+FEEDS_BY_NAME = {feed.name: feed for feed in FEEDS}
+
 STREAMS = {
     "play_ingest": PlayIngest,
     "hourly_plays": HourlyPlayCounts,
@@ -43,27 +44,24 @@ STREAMS = {
 }
 
 
-def public_functions(*modules: ModuleType) -> dict[str, Callable]:
-    """The public functions that some modules define, by name."""
-    return {
-        name: function
-        for module in modules
-        for name, function in vars(module).items()
-        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
-    }
+def _session() -> SparkSession:
+    return SparkSession.getActiveSession() or build_session()
 
 
-def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The functions of every package's ``queries`` module, by name."""
-    return public_functions(job_queries, operator_queries, analytics_queries, graph_queries, model_queries)
+def _settings(args: argparse.Namespace) -> Settings:
+    return Settings.read(args.settings) if args.settings else Settings()
 
 
-def _session() -> SparkSession:
-    return SparkSession.getActiveSession() or build_session()
+def _period(args: argparse.Namespace) -> Days:
+    return Days.between(args.first, args.last)
+
+
+def _pairs(options: Sequence[str]) -> dict[str, str]:
+    return dict(option.split("=", 1) for option in options)
 
 
 def _sources(args: argparse.Namespace) -> Sources:
-    return Sources(_session(), args.sources, args.logs, time_zone=args.time_zone)
+    return _settings(args).apply_to(Sources(_session(), args.sources, args.logs, time_zone=args.time_zone))
 
 
 def _warehouse(args: argparse.Namespace) -> Warehouse:
@@ -82,13 +80,23 @@ def _backfill(args: argparse.Namespace) -> None:
 
 def _repair(args: argparse.Namespace) -> None:
     warehouse = _warehouse(args)
-    changes = repair_summary(warehouse.engagement(), warehouse.user_summary, Days.between(args.first, args.last))
+    changes = repair_summary(warehouse.engagement(), warehouse.user_summary, _period(args))
     print(f"{changes.count()} summary rows changed")
 
 
+def _replay(args: argparse.Namespace) -> None:
+    widths = {column: int(width) for column, width in _pairs(args.width).items()}
+    changed_days = replay_rejects(FEEDS_BY_NAME[args.feed].widened(**widths), _warehouse(args), _period(args))
+    print(f"rows were added on: {changed_days or 'no day'}")
+
+
+def _publish(args: argparse.Namespace) -> None:
+    database, days = _settings(args).database(_session(), args.database), _period(args)
+    publish_summary(_warehouse(args).user_summary.read(days), database, args.table, days)
+
+
 def _page_report(args: argparse.Namespace) -> None:
-    platforms = dict(platform.split("=", 1) for platform in args.platform) or REPORT_PLATFORMS
-    scope = ReportScope(args.target or KEY_PAGES, Days.between(args.first, args.last), platforms, args.top)
+    scope = ReportScope(args.target or KEY_PAGES, _period(args), _pairs(args.platform) or REPORT_PLATFORMS, args.top)
     export_page_report(_sources(args), args.out, scope)
 
 
@@ -113,7 +121,9 @@ def _list(_: argparse.Namespace) -> None:
 def _parser() -> argparse.ArgumentParser:
     folder = argparse.ArgumentParser(add_help=False)
     folder.add_argument("--sources", required=True, help="folder of the raw Parquet tables")
-    sources = argparse.ArgumentParser(add_help=False, parents=[folder])
+    settings = argparse.ArgumentParser(add_help=False)
+    settings.add_argument("--settings", help="TOML file of databases, client names and the profile service")
+    sources = argparse.ArgumentParser(add_help=False, parents=[folder, settings])
     sources.add_argument("--logs", help="root of the yyyy/MM/dd log folders, to read instead of the play_log table")
     sources.add_argument("--time-zone", default=TIME_ZONE, help="zone in which epoch times are cut into days")
     warehouse = argparse.ArgumentParser(add_help=False)
@@ -140,6 +150,14 @@ def _parser() -> argparse.ArgumentParser:
 
     command("repair", _repair, "merge the late facts of some load days into the user summary", warehouse, period)
 
+    replay = command("replay", _replay, "load the quarantined rows that fit wider columns", warehouse, period)
+    replay.add_argument("feed", choices=FEEDS_BY_NAME)
+    replay.add_argument("--width", action="append", default=[], help="COLUMN=CHARACTERS, as in ip=45; may be repeated")
+
+    publish = command("publish", _publish, "copy days of the user summary to a database", warehouse, period, settings)
+    publish.add_argument("database", help="a database of the settings file")
+    publish.add_argument("table")
+
     report = command("page-report", _page_report, "export the page-flow report", sources, period)
     report.add_argument("--out", required=True, help="folder for the report files")
     report.add_argument("--target", action="append", help="a key page; may be repeated")

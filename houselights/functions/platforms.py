@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +16,15 @@ PAYMENT_PLATFORMS = {"1030": "15", "1036": "15", "110": "1", "103": "1", "1032":
 LIVE_APP_PLATFORM = 14
 
 
+class Platforms(NamedTuple):
+    """The client names of all feeds. A service whose clients go by other names passes its own."""
+
+    plays: Mapping[str, str] = PLAY_PLATFORMS
+    comments: Mapping[str, str] = COMMENT_PLATFORMS
+    gifts: Mapping[str, str] = GIFT_PLATFORMS
+    payments: Mapping[str, str] = PAYMENT_PLATFORMS
+
+
 def platform_code(client: str | Column, platforms: Mapping[str, str]) -> Column:
     """The code of a client name; null if the name is unknown."""
     return F.try_element_at(F.create_map(*(F.lit(text) for pair in platforms.items() for text in pair)), client)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -27,9 +27,17 @@ class Feed:
     build: Callable[[Sources, Days], DataFrame]
     history: Days
 
+    def widened(self, **widths: int) -> Feed:
+        """The feed with other widths for some columns, by which its quarantine can be judged again."""
+        return replace(self, rules=replace(self.rules, widths={**self.rules.widths, **widths}))
+
+    def days_of(self, days: Days) -> Days:
+        """Those of the given days that lie within the feed's history."""
+        return days.clip(self.history.first, self.history.last)
+
     def candidates(self, sources: Sources, days: Days = ALL_DAYS) -> DataFrame:
         """The checked rows of the given load days."""
-        return self.build(sources, days.clip(self.history.first, self.history.last))
+        return self.build(sources, self.days_of(days))
 
     def rows(self, sources: Sources, days: Days = ALL_DAYS) -> DataFrame:
         """The rows that a load of the given days would store, computed straight from the sources."""
@@ -37,19 +45,20 @@ class Feed:
 
 
 def _plays(sources: Sources, days: Days) -> DataFrame:
-    return play_candidates(sources.play_lines(days))
+    return play_candidates(sources.play_lines(days), sources.platforms.plays)
 
 
 def _comments(sources: Sources, days: Days) -> DataFrame:
-    return comment_candidates(sources.table("barrage_audit"), sources.table("live_channel"), days, sources.time_zone)
+    audit, channels = sources.table("barrage_audit"), sources.table("live_channel")
+    return comment_candidates(audit, channels, days, sources.time_zone, sources.platforms.comments)
 
 
 def _gifts(sources: Sources, days: Days) -> DataFrame:
-    return gift_candidates(sources.table("gift_eventlist"), days)
+    return gift_candidates(sources.table("gift_eventlist"), days, sources.platforms.gifts)
 
 
 def _payments(sources: Sources, days: Days) -> DataFrame:
-    return payment_candidates(sources.table("pay_order"), days, sources.time_zone)
+    return payment_candidates(sources.table("pay_order"), days, sources.time_zone, sources.platforms.payments)
 
 
 def _live_views(sources: Sources, days: Days) -> DataFrame:

@@ -1,10 +1,12 @@
 """Names for the hosts, host sessions and rooms that were watched in the live app.
 
-Views are reduced to distinct ids before they meet the directory, so a host with most of the views is one row a day.
+Views are counted per stream before they meet the directory, so a host with most of the views is one row a day.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,48 +21,55 @@ def _entries(directory: DataFrame, kind: str) -> DataFrame:
     return directory.where(F.col("kind") == kind).select("id", "uid", F.col("display_name").alias("name"))
 
 
-def watched_streams(records: DataFrame, stream_type: int, days: Days = ALL_DAYS) -> DataFrame:
-    """The distinct ``date`` and ``id`` of one stream type, with the host's ``uid`` for sessions.
+def watched_streams(records: DataFrame, types: Sequence[int] = STREAM_TYPES, days: Days = ALL_DAYS) -> DataFrame:
+    """The ``view_count`` of each ``date``, ``type`` and ``vid``. Sessions are told apart by their ``liveid`` too."""
+    views = filter_view_days(records.where(F.col("stream_type").isin(*types)), days)
+    liveid = F.when(F.col("stream_type") == HOST_SESSION, F.col("liveid")).alias("liveid")
+    streams = views.groupBy("date", F.col("stream_type").alias("type"), "vid", liveid)
+    return streams.agg(F.count("*").alias("view_count"))
 
-    ``id`` is null for views whose ``vid`` is no number.
-    """
-    views = filter_view_days(records.where(F.col("stream_type") == stream_type), days)
-    host = [F.col("liveid").alias("uid")] if stream_type == HOST_SESSION else []
-    return views.select("date", decimal_id(F.col("vid")).alias("id"), *host).distinct()
 
+def watched_ids(watched: DataFrame) -> DataFrame:
+    """The distinct ``date``, ``id`` and ``uid`` of those :func:`watched_streams` whose ``vid`` is a number."""
+    ids = watched.select("date", decimal_id(F.col("vid")).alias("id"), F.col("liveid").alias("uid"))
+    return ids.where(F.isnotnull("id")).distinct()
 
-def lookup_names(watched: DataFrame, directory: DataFrame, kind: str) -> DataFrame:
-    """Each watched id with every distinct ``name`` that the directory has for it. Unknown ids have no row."""
-    names = _entries(directory, kind).select("id", "name").distinct()
-    return watched.join(names, "id").select(*watched.columns, "name")
 
+def lookup_names(ids: DataFrame, directory: DataFrame, kind: str) -> DataFrame:
+    """``date`` and ``id`` with every distinct ``name`` that the directory has for the id. Unknown ids have no row."""
+    return ids.join(_entries(directory, kind).select("id", "name").distinct(), "id").select("date", "id", "name")
 
-def lookup_names_by_pair(watched: DataFrame, directory: DataFrame) -> DataFrame:
-    """Each watched pair of ``id`` and ``uid`` with the lowest name of the users that match both."""
+
+def lookup_names_by_pair(ids: DataFrame, directory: DataFrame) -> DataFrame:
+    """``date``, ``id`` and ``uid`` with the lowest ``name`` of the users that match both id and uid."""
     names = _entries(directory, "user").groupBy("id", "uid").agg(F.min("name").alias("name"))
-    return watched.join(names, ["id", "uid"]).select(*watched.columns, "name")
+    return ids.join(names, ["id", "uid"]).select("date", "id", "uid", "name")
+
+
+def _ids_with_one_row(names: DataFrame) -> DataFrame:
+    per_id = names.groupBy("id").agg(F.count("*").alias("rows"), F.min("name").alias("name"))
+    return per_id.where("rows = 1").select("id", "name")
 
 
 def drop_ambiguous_ids(names: DataFrame) -> DataFrame:
     """One row for each id that has a single distinct name, where null counts as a name."""
-    per_id = names.select("id", "name").distinct().groupBy("id").agg(F.count("*").alias("n"), F.min("name").alias("name"))
-    return per_id.where(F.col("n") == 1).select("id", "name")
+    return _ids_with_one_row(names.select("id", "name").distinct())
 
 
 def host_names(records: DataFrame, directory: DataFrame, days: Days = ALL_DAYS) -> DataFrame:
     """``id`` and ``name`` of the watched hosts that have exactly one name."""
-    hosts = watched_streams(records, HOST, days).select("id").distinct()
-    return drop_ambiguous_ids(lookup_names(hosts, directory, "user"))
+    hosts = watched_ids(watched_streams(records, [HOST], days)).select("id").distinct()
+    return drop_ambiguous_ids(_entries(directory, "user")).join(hosts, "id")
 
 
 def host_session_names(records: DataFrame, directory: DataFrame, days: Days = ALL_DAYS) -> DataFrame:
     """``date``, ``id``, ``uid`` and ``name`` of the host sessions watched each day."""
-    return lookup_names_by_pair(watched_streams(records, HOST_SESSION, days), directory)
+    return lookup_names_by_pair(watched_ids(watched_streams(records, [HOST_SESSION], days)), directory)
 
 
 def room_names(records: DataFrame, directory: DataFrame, days: Days = ALL_DAYS) -> DataFrame:
     """``date``, ``id`` and ``name`` of the rooms watched each day, once for each name that a room has."""
-    return lookup_names(watched_streams(records, ROOM, days), directory, "room")
+    return lookup_names(watched_ids(watched_streams(records, [ROOM], days)), directory, "room")
 
 
 def host_names_after_row_purge(records: DataFrame, directory: DataFrame, days: Days = ALL_DAYS) -> DataFrame:
@@ -69,20 +78,13 @@ def host_names_after_row_purge(records: DataFrame, directory: DataFrame, days: D
     No days are replayed. An id with several directory rows never survives. One with a single row comes and goes
     with each day on which it is watched, so it remains after an odd number of them, dated with the last.
     """
-    seen = watched_streams(records, HOST, days).groupBy("id").agg(F.count("*").alias("days"), F.max("date").alias("date"))
-    listed = _entries(directory, "user").groupBy("id").agg(F.count("*").alias("rows"), F.min("name").alias("name"))
-    return listed.where("rows = 1").join(seen.where("days % 2 = 1"), "id").select("id", "name", "date")
-
-
-def lookup_misses(records: DataFrame, directory: DataFrame, days: Days = ALL_DAYS) -> DataFrame:
-    """The watched streams that the directory does not know, with their views per day."""
-    views = filter_view_days(records.where(F.col("stream_type").isin(*STREAM_TYPES)), days)
-    watched = views.groupBy(
-        "date",
-        F.col("stream_type").alias("type"),
-        "vid",
-        F.when(F.col("stream_type") == HOST_SESSION, F.col("liveid")).alias("liveid"),
-    ).agg(F.count("*").alias("view_count"))
+    ids = watched_ids(watched_streams(records, [HOST], days))
+    seen = ids.groupBy("id").agg(F.count("*").alias("days"), F.max("date").alias("date"))
+    return _ids_with_one_row(_entries(directory, "user")).join(seen.where("days % 2 = 1"), "id").drop("days")
+
+
+def lookup_misses(watched: DataFrame, directory: DataFrame) -> DataFrame:
+    """The :func:`watched_streams` that the directory does not know."""
     users = _entries(directory, "user")
     known = stack_labelled(
         "known_type",

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from houselights.functions import signing
 from houselights.functions.numbers import div
 from houselights.sources.literals import literal_table
+from houselights.sources.profile_service import Caller
 
 MAX_IDS_PER_REQUEST = 50
 BATCHES_PER_BUCKET = 40
@@ -17,16 +16,6 @@ BATCHES_PER_BUCKET = 40
 REQUEST_SCHEMA = "date int, batch_id bigint, uuids array<string>, sign string, query string"
 
 
-@dataclass(frozen=True)
-class Caller:
-    """Who asks the profile service: the shared secret, the caller's address and the names it is known by."""
-
-    secret: str = field(repr=False)
-    address: str
-    invoker: str = "pc"
-    origin: str = "123"
-
-
 def filter_askable(users: DataFrame) -> DataFrame:
     """The users whose id can stand in a request, where ids are separated by a bar."""
     return users.where(~F.col("uuid").contains(signing.ID_SEPARATOR))

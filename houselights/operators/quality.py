@@ -6,10 +6,8 @@ for a good row. The table, the quarantine and the audit are three views of those
 
 from __future__ import annotations
 
-import operator
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +18,6 @@ MISSING_FIELD = "missing_field"
 BAD_VALUE = "bad_value"
 TOO_LONG = "too_long"
 
-REJECT_SCHEMA = "load_date int, reason string, uuid string, record string"
 AUDIT_SCHEMA = "load_date int, candidate_rows bigint, loaded_rows bigint, percentage double, percentage_text string"
 
 
@@ -40,32 +37,33 @@ class TableRules:
 
     def check(self, rows: DataFrame, bad_value: Column | None = None) -> DataFrame:
         """Add the first ``reason`` that applies: a required field is null, a value is bad, or text is too wide."""
-        faults = {
-            MISSING_FIELD: [F.isnull(name) for name in self.required],
-            BAD_VALUE: [] if bad_value is None else [bad_value],
-            TOO_LONG: [_wider_than(name, width) for name, width in self.widths.items()],
-        }
-        reasons = [F.when(reduce(operator.or_, tests), reason) for reason, tests in faults.items() if tests]
-        return rows.withColumn("reason", F.coalesce(*reasons))
+        reason = (
+            F.when(_any_of(f"{name} IS NULL" for name in self.required), MISSING_FIELD)
+            .when(F.lit(False) if bad_value is None else bad_value, BAD_VALUE)
+            .when(_any_of(_wider_than(name, width) for name, width in self.widths.items()), TOO_LONG)
+        )
+        return rows.withColumn("reason", reason)
 
     def accepted(self, candidates: DataFrame, *extra: str) -> DataFrame:
         """The good candidates, in the table's columns and any extra ones."""
         return candidates.where(F.isnull("reason")).select(*self.columns, *extra)
 
-    def rejected(self, candidates: DataFrame) -> DataFrame:
-        """The other candidates, each with all but its confidential values as a JSON ``record``."""
+    def with_record(self, candidates: DataFrame) -> DataFrame:
+        """Give each bad candidate a JSON ``record`` of its values, and blank the confidential ones in both."""
+        good = F.isnull("reason")
         values = [name for name in candidates.columns if name not in ("reason", *self.confidential)]
-        return candidates.where(F.isnotnull("reason")).select(
-            "load_date",
-            "reason",
-            F.col(self.account_column).alias("uuid"),
-            F.to_json(F.struct(*values), {"ignoreNullFields": "false"}).alias("record"),
-        )
+        record = F.when(~good, F.to_json(F.struct(*values), {"ignoreNullFields": "false"}))
+        blanked = {name: F.when(good, F.col(name)) for name in self.confidential}
+        return candidates.withColumns({"record": record, **blanked})
+
+
+def _any_of(conditions: Iterable[str]) -> Column:
+    return F.expr(" OR ".join(conditions) or "false")
 
 
-def _wider_than(column: str, width: int) -> Column:
+def _wider_than(column: str, width: int) -> str:
     # The byte length is known at once and rules out nearly every value before its characters are counted.
-    return F.expr(f"octet_length({column}) > {width} AND length({column}) > {width}")
+    return f"(octet_length({column}) > {width} AND length({column}) > {width})"
 
 
 def load_audit(candidates: DataFrame) -> DataFrame:

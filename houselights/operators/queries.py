@@ -100,7 +100,7 @@ def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def name_lookup_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The watched hosts, sessions and rooms that the directory does not know."""
     sources = Sources(spark, data_dir)
-    return names.lookup_misses(sources.table("live_hour_fact"), sources.table("live_directory"))
+    return names.lookup_misses(names.watched_streams(sources.table("live_hour_fact")), sources.table("live_directory"))
 
 
 def host_names_row_purge(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""The twelve daily jobs by name. Each brings one warehouse table up to date for a selection of days."""
+"""The daily jobs by name. Each brings one warehouse table up to date for a selection of days."""
 
 from __future__ import annotations
 
@@ -13,11 +13,11 @@ from houselights.operators.summary import Campaign, campaign_engagement
 from houselights.plans.loads import load_feed
 from houselights.plans.names import write_host_names, write_host_session_names, write_room_names
 from houselights.plans.new_users import write_new_users
+from houselights.plans.profiles import refresh_profiles
 from houselights.plans.summaries import write_summary
 from houselights.plans.warehouse import Warehouse
 from houselights.sources.raw import Sources
 from houselights.sources.tables import DayTable, SnapshotTable
-from houselights.views import Views
 
 
 @dataclass(frozen=True)
@@ -42,15 +42,13 @@ def summarise_campaign(sources: Sources, warehouse: Warehouse, days: Days, campa
 
 
 def record_new_users(sources: Sources, warehouse: Warehouse, days: Days) -> None:
-    """Write some days of the new-user table from the stored user summary."""
-    summary, rejects = warehouse.user_summary.read(), warehouse.rejects("new_users")
-    write_new_users(summary, Views(sources).profiles, warehouse.new_users, rejects, days)
+    """Write some days of the new-user table from the stored user summary and profiles."""
+    write_new_users(warehouse.user_summary.read(), warehouse.profiles.read(), warehouse.new_users, days)
 
 
 def record_campaign_new_users(sources: Sources, warehouse: Warehouse, days: Days) -> None:
-    """Write some days of the campaign's new-user table from the stored campaign summary."""
-    summary, rejects = warehouse.campaign_summary.read(), warehouse.rejects("campaign_new_users")
-    write_new_users(summary, Views(sources).profiles, warehouse.campaign_new_users, rejects, days)
+    """Write some days of the campaign's new-user table from the stored campaign summary and profiles."""
+    write_new_users(warehouse.campaign_summary.read(), warehouse.profiles.read(), warehouse.campaign_new_users, days)
 
 
 def _load(name: str, feed: feeds.Feed) -> Job:
@@ -75,17 +73,18 @@ NAME_JOBS = (
     Job("host_session_names", write_host_session_names, attrgetter("host_session_names")),
     Job("room_names", write_room_names, attrgetter("room_names")),
 )
+PROFILE_JOB = Job("profile_refresh", refresh_profiles, attrgetter("profiles"), ("user_daily_summary",))
 NEW_USER_JOBS = (
-    Job("new_user_profiles", record_new_users, attrgetter("new_users"), ("user_daily_summary",)),
+    Job("new_user_profiles", record_new_users, attrgetter("new_users"), ("user_daily_summary", "profile_refresh")),
     Job(
         "campaign_new_user_profiles",
         record_campaign_new_users,
         attrgetter("campaign_new_users"),
-        ("campaign_daily_summary",),
+        ("campaign_daily_summary", "profile_refresh"),
     ),
 )
 
-JOBS = {job.name: job for job in (*LOAD_JOBS, *SUMMARY_JOBS, *NAME_JOBS, *NEW_USER_JOBS)}
+JOBS = {job.name: job for job in (*LOAD_JOBS, *SUMMARY_JOBS, *NAME_JOBS, PROFILE_JOB, *NEW_USER_JOBS)}
 
 
 def backfill(job: str, first: int, last: int, sources: Sources, warehouse: Warehouse) -> None:

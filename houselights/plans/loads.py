@@ -6,50 +6,36 @@ import logging
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
-
 from houselights.days import ALL_DAYS, Days
 from houselights.operators.feeds import Feed
-from houselights.operators.quality import AUDIT_SCHEMA, load_audit
 from houselights.plans.warehouse import Warehouse
-from houselights.session import cached, run_together
-from houselights.sources.literals import literal_table
+from houselights.session import run_together
 from houselights.sources.raw import Sources
 
 logger = logging.getLogger(__name__)
 
 
-def store_facts(feed: Feed, candidates: DataFrame, warehouse: Warehouse, days: Days) -> None:
-    """Replace some load days of a fact table with the good candidates."""
-    warehouse.facts(feed).replace(feed.rules.accepted(candidates), days)
-
-
-def store_rejects(feed: Feed, candidates: DataFrame, warehouse: Warehouse, days: Days) -> None:
-    """Replace some load days of a feed's quarantine with the bad candidates."""
-    warehouse.rejects(feed.name).replace(feed.rules.rejected(candidates), days)
-
-
-def store_audit(feed: Feed, candidates: DataFrame, warehouse: Warehouse, days: Days) -> None:
-    """Replace some load days of a feed's audit with the counts of the candidates."""
-    warehouse.audit(feed.name).replace(load_audit(candidates), days)
-
-
 def load_feed(feed: Feed, sources: Sources, warehouse: Warehouse, days: Days = ALL_DAYS) -> None:
-    """Replace some load days of a feed's table, quarantine and audit.
+    """Replace some load days of a feed's table, quarantine and audit, in one pass over the source.
 
-    The source is read and parsed once, and in full before anything is written, so a failed read changes nothing.
-    The audit comes last: a day that has a record there is stored.
+    Nothing is swapped in before the whole source is read, so a failed read changes nothing. The audit comes last and
+    counts what is stored.
     """
-    with cached(feed.candidates(sources, days)) as candidates:
-        daily_counts = load_audit(candidates).collect()
-        expected = days.clip(feed.history.first, feed.history.last)
-        if empty_days := expected.missing_from({counts.load_date for counts in daily_counts}):
-            logger.warning("%s: no source rows on %s", feed.name, empty_days)
-        writes = (partial(store, feed, candidates, warehouse, days) for store in (store_facts, store_rejects))
-        run_together(warehouse.spark, writes)
-    warehouse.audit(feed.name).replace(literal_table(warehouse.spark, daily_counts, AUDIT_SCHEMA), days)
+    table, audit = warehouse.facts(feed), warehouse.audit(feed)
+    table.load(feed.candidates(sources, days), days)
+    audit.replace(table.audit(days), days)
+    if empty_days := feed.days_of(days).missing_from(audit.logged_days()):
+        logger.warning("%s: no source rows on %s", feed.name, empty_days)
 
 
 def load_feeds(feeds: Sequence[Feed], sources: Sources, warehouse: Warehouse, days: Days = ALL_DAYS) -> None:
     """:func:`load_feed` for several feeds side by side."""
     run_together(warehouse.spark, (partial(load_feed, feed, sources, warehouse, days) for feed in feeds))
+
+
+def replay_rejects(feed: Feed, warehouse: Warehouse, days: Days = ALL_DAYS) -> Days:
+    """Load the quarantined rows that pass a feed's present rules, without its source. Returns the changed load days."""
+    table = warehouse.facts(feed)
+    changed_days = table.replay(days)
+    warehouse.audit(feed).replace(table.audit(days), days)
+    return changed_days

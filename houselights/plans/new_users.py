@@ -7,14 +7,11 @@ from pyspark.sql import functions as F
 
 from houselights.days import Days
 from houselights.defaults import HISTORY
-from houselights.operators.new_users import NEW_USERS, first_seen, new_user_candidates
-from houselights.session import cached, run_together
-from houselights.sources.tables import DayTable
+from houselights.operators.new_users import first_seen, new_user_candidates
+from houselights.plans.checked_table import CheckedTable
 
 
-def write_new_users(
-    summary: DataFrame, profiles: DataFrame, table: DayTable, rejects: DayTable, days: Days = HISTORY
-) -> None:
+def write_new_users(summary: DataFrame, profiles: DataFrame, table: CheckedTable, days: Days = HISTORY) -> None:
     """Replace some days of a new-user table and of its quarantine.
 
     Newness is judged against the summary's whole history, so earlier days of the table need not exist. A user who is
@@ -23,11 +20,4 @@ def write_new_users(
     """
     users = first_seen(summary.where(F.col("date") <= days.last), days)
     unrecorded = users.join(table.read(days.others()), "uuid", "left_anti")
-    with cached(new_user_candidates(unrecorded, profiles)) as candidates:
-        run_together(
-            table.spark,
-            [
-                lambda: table.replace(NEW_USERS.accepted(candidates), days),
-                lambda: rejects.replace(NEW_USERS.rejected(candidates), days),
-            ],
-        )
+    table.load(new_user_candidates(unrecorded, profiles), days)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from houselights.days import Days, previous_day
 from houselights.defaults import HISTORY
 from houselights.operators.feeds import GIFT_FEED, PLAY_FEED
 from houselights.operators.sets import stack_labelled
-from houselights.plans.jobs import JOBS, LOAD_JOBS, NAME_JOBS, NEW_USER_JOBS, SUMMARY_JOBS, Job
+from houselights.plans.jobs import JOBS, LOAD_JOBS, NAME_JOBS, NEW_USER_JOBS, PROFILE_JOB, SUMMARY_JOBS, Job
 from houselights.plans.warehouse import Warehouse
 from houselights.session import run_together
 from houselights.sources.literals import date_spine
@@ -22,13 +23,17 @@ from houselights.sources.tables import DayTable, days_in
 logger = logging.getLogger(__name__)
 
 # The jobs of a stage run side by side, and the stages one after another.
-STAGES = {"loads": LOAD_JOBS, "summaries": (*SUMMARY_JOBS, *NAME_JOBS), "new_users": NEW_USER_JOBS}
+STAGES = {
+    "loads": LOAD_JOBS,
+    "summaries": SUMMARY_JOBS,
+    "lookups": (PROFILE_JOB, *NAME_JOBS),
+    "new_users": NEW_USER_JOBS,
+}
 
 
 def due_days(job: Job, warehouse: Warehouse, run_day: int) -> Days:
     """The days from the start of the history to the one before ``run_day`` that a job has not finished."""
-    finished = {day for (day,) in warehouse.progress(job.name).read().collect()}
-    return HISTORY.clip(last=previous_day(run_day)).missing_from(finished)
+    return HISTORY.clip(last=previous_day(run_day)).missing_from(warehouse.progress(job.name).logged_days())
 
 
 def days_to_write(job: Job, warehouse: Warehouse, due: Days) -> Days:
@@ -69,8 +74,8 @@ def run_nightly(run_day: int, sources: Sources, warehouse: Warehouse, stop_after
     failures: dict[str, Exception] = {}
     for stage, jobs in STAGES.items():
         ready = [job for job in jobs if done.keys() >= set(job.needs)]
-        outcomes = run_together(warehouse.spark, (partial(_catch_up, job, run_day, sources, warehouse) for job in ready))
-        for job, outcome in zip(ready, outcomes):
+        runs = (partial(_catch_up, job, run_day, sources, warehouse) for job in ready)
+        for job, outcome in zip(ready, run_together(warehouse.spark, runs)):
             (failures if isinstance(outcome, Exception) else done)[job.name] = outcome
         if stage == stop_after:
             break
@@ -79,7 +84,7 @@ def run_nightly(run_day: int, sources: Sources, warehouse: Warehouse, stop_after
     return done
 
 
-def stored_row_counts(warehouse: Warehouse) -> DataFrame:
+def stored_row_counts(warehouse: Warehouse, jobs: Sequence[str] = tuple(JOBS)) -> DataFrame:
     """The number of stored rows per job and day. ``day`` is null for a table that is not kept by day."""
 
     def stored_days(job: Job) -> DataFrame:
@@ -87,5 +92,5 @@ def stored_row_counts(warehouse: Warehouse) -> DataFrame:
         day = F.col(table.day_column) if isinstance(table, DayTable) else F.lit(None).cast("int")
         return table.read().select(day.alias("day"))
 
-    tables = run_together(warehouse.spark, (partial(stored_days, job) for job in JOBS.values()))
-    return stack_labelled("job", dict(zip(JOBS, tables))).groupBy("job", "day").agg(F.count("*").alias("row_count"))
+    tables = run_together(warehouse.spark, (partial(stored_days, JOBS[name]) for name in jobs))
+    return stack_labelled("job", dict(zip(jobs, tables))).groupBy("job", "day").agg(F.count("*").alias("row_count"))

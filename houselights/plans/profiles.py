@@ -1,4 +1,4 @@
-"""Getting profiles from the profile service, and keeping the current one of each user."""
+"""Getting profiles from the profile service or its archive, and keeping the current one of each user."""
 
 from __future__ import annotations
 
@@ -7,15 +7,17 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from houselights.operators.profile_requests import Caller, sign_requests
-from houselights.operators.profiles import ATTRIBUTES, current_profiles, null_default_birthday, parse_profiles
-from houselights.operators.ranking import first_per_key
+from houselights.days import Days
+from houselights.operators.new_users import first_seen
+from houselights.operators.profile_requests import sign_requests
+from houselights.operators.profiles import ATTRIBUTES, current_profiles, parse_profiles
+from houselights.plans.warehouse import Warehouse
 from houselights.scratch import materialize
-from houselights.sources.profile_service import CallPolicy, Transport, call_service
+from houselights.session import spread
+from houselights.sources.profile_service import ProfileService
+from houselights.sources.raw import Sources
 from houselights.sources.tables import DayTable, SnapshotTable
 
-REQUESTS_PER_WAVE = 20_000
-
 
 class UnansweredRequests(RuntimeError):
     """Some requests failed on every attempt. All other replies are stored, and the next run asks only for the rest."""
@@ -29,36 +31,46 @@ def _answered(responses: DataFrame) -> DataFrame:
     return _asked(responses.where(F.isnull("error")))
 
 
-def fetch_profiles(
-    users: DataFrame,
-    responses: DayTable,
-    caller: Caller,
-    transport: Transport,
-    policy: CallPolicy = CallPolicy(),
-    requests_per_wave: int = REQUESTS_PER_WAVE,
-) -> None:
-    """Ask the service for those ``date`` and ``uuid`` rows that have no stored reply, and store the replies raw.
+def _as_replies(responses: DataFrame) -> DataFrame:
+    return responses.selectExpr("batch_id AS response_id", "fetched_at", "body")
 
-    Requests go out in waves that are stored one by one, so a run that is stopped loses one wave of calls at most.
-    """
+
+def fetch_profiles(users: DataFrame, responses: DayTable, service: ProfileService) -> None:
+    """Ask the service for those ``date`` and ``uuid`` rows that have no stored reply, and store the replies raw."""
     pending = users.join(_answered(responses.read()), "uuid", "left_anti")
-    requests = materialize(sign_requests(pending, caller), "profile-requests")
-    waves = math.ceil(requests.count() / requests_per_wave)
+    requests = materialize(sign_requests(pending, service.caller), "profile-requests")
+    waves = math.ceil(requests.count() / service.policy.requests_per_wave)
     for wave in range(waves):
-        due = requests.where(F.pmod(F.xxhash64("date", "batch_id"), F.lit(waves)) == wave)
-        responses.append(call_service(due, transport, policy))
+        responses.append(service.call(requests.where(F.pmod(F.xxhash64("date", "batch_id"), F.lit(waves)) == wave)))
     if unanswered := _asked(requests).join(_answered(responses.read()), "uuid", "left_anti").count():
         raise UnansweredRequests(f"no reply for {unanswered} users; the errors are stored in {responses.path}")
 
 
 def fetched_profiles(responses: DataFrame) -> DataFrame:
     """Each user that the service was asked for, with ``status`` found and the profile, or with ``status`` unknown."""
-    entries = null_default_birthday(parse_profiles(responses.select("body")))
-    profiles = first_per_key(entries, ["uuid"], [F.desc("entry_key"), *ATTRIBUTES])
-    status = F.when(F.isnull("entry_key"), "unknown").otherwise("found")
-    return _answered(responses).join(profiles, "uuid", "left").select("uuid", "date", status.alias("status"), *ATTRIBUTES)
+    profiles = current_profiles(parse_profiles(_as_replies(responses)))
+    status = F.when(F.isnull("entry_key"), "unknown").otherwise("found").alias("status")
+    return _answered(responses).join(profiles, "uuid", "left").select("uuid", "date", status, *ATTRIBUTES)
 
 
 def merge_profiles(replies: DataFrame, table: SnapshotTable) -> None:
-    """Merge a delivery of archived replies into the table of current profiles. An older reply never wins."""
-    table.publish(current_profiles(parse_profiles(replies), known=table.read()))
+    """Merge a delivery of replies into the table of current profiles. An older reply never wins."""
+    table.publish(current_profiles(parse_profiles(spread(replies)), known=table.read()))
+
+
+def refresh_profiles(sources: Sources, warehouse: Warehouse, days: Days) -> None:
+    """Bring the warehouse's profiles up to date for the users who were active on some days.
+
+    A profile service is asked for those whom it has not answered for yet. Without one, the archive is read from the
+    highest ``response_id`` in the table on, since replies are numbered in order of arrival.
+    """
+    if sources.profile_service:
+        responses = warehouse.profile_responses
+        fetch_profiles(first_seen(warehouse.user_summary.read(days)), responses, sources.profile_service)
+        replies = _as_replies(responses.read(days))
+    else:
+        replies = sources.table("profile_response")
+        (merged_up_to,) = warehouse.profiles.read().agg(F.max("response_id")).first()
+        if merged_up_to is not None:
+            replies = replies.where(F.col("response_id") > merged_up_to)
+    merge_profiles(replies, warehouse.profiles)

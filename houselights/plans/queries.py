@@ -1,4 +1,4 @@
-"""Ready-made runs of the jobs. Each builds a scratch warehouse from a folder of raw tables and reads its result back."""
+"""Ready-made runs of the jobs. Each fills a scratch warehouse from a folder of raw tables and reads its result."""
 
 from __future__ import annotations
 
@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from houselights.days import ALL_DAYS, Days, add_days
 from houselights.defaults import HISTORY, SEASON
-from houselights.operators import feeds
+from houselights.operators import feeds, quality
 from houselights.operators.feeds import ENGAGEMENT_FEEDS, FEEDS, Feed
 from houselights.operators.new_users import first_seen
-from houselights.operators.profile_requests import Caller, sign_requests
+from houselights.operators.profile_requests import sign_requests
 from houselights.operators.sets import stack_labelled
 from houselights.operators.summary import Campaign
 from houselights.plans import jobs, loads, names
+from houselights.plans.checked_table import CheckedTable
 from houselights.plans.databases import publish_summary
 from houselights.plans.new_users import write_new_users
 from houselights.plans.nightly import run_nightly, stored_row_counts
@@ -25,6 +26,7 @@ from houselights.plans.warehouse import Warehouse
 from houselights.scratch import materialize, scratch_folder
 from houselights.session import cached, run_together
 from houselights.sources.jdbc import embedded_database
+from houselights.sources.profile_service import Caller
 from houselights.sources.raw import Sources
 from houselights.views import Views
 
@@ -38,17 +40,29 @@ def _loaded(feed: Feed, spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.facts(feed).read()
 
 
-def _warehouse_with(store: Callable[..., None], chosen: Sequence[Feed], sources: Sources) -> Warehouse:
-    """A scratch warehouse that holds one of the outputs of some loads: their facts, their rejects or their audits."""
+def _for_each(chosen: Sequence[Feed], spark: SparkSession, run: Callable[[Feed], DataFrame]) -> DataFrame:
+    """The results of a run for each feed, made side by side and stacked under the feed's name as ``source``."""
+    results = run_together(spark, (partial(run, feed) for feed in chosen))
+    return stack_labelled("source", {feed.name: result for feed, result in zip(chosen, results)})
+
+
+def _warehouse_with_engagement(sources: Sources) -> Warehouse:
+    """A scratch warehouse that holds the four fact tables behind the summaries."""
     warehouse = Warehouse.scratch(sources.spark)
 
-    def run(feed: Feed) -> None:
-        store(feed, feed.candidates(sources), warehouse, ALL_DAYS)
+    def store(feed: Feed) -> None:
+        warehouse.facts(feed).append(feed.rows(sources))
 
-    run_together(sources.spark, (partial(run, feed) for feed in chosen))
+    run_together(sources.spark, (partial(store, feed) for feed in ENGAGEMENT_FEEDS))
     return warehouse
 
 
+def _new_users(spark: SparkSession, data_dir: str) -> CheckedTable:
+    views, table = Views.of(spark, data_dir), Warehouse.scratch(spark).new_users
+    write_new_users(views.user_summary, views.profiles, table)
+    return table
+
+
 def comment_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comment table: on-screen comments tagged with their activity and platform."""
     return _loaded(feeds.COMMENT_FEED, spark, data_dir)
@@ -71,23 +85,32 @@ def live_view_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every feed and load day, the candidate rows and the share of them that is loaded."""
-    warehouse = _warehouse_with(loads.store_audit, FEEDS, Sources(spark, data_dir))
-    return stack_labelled("source", {feed.name: warehouse.audit(feed.name).read() for feed in FEEDS})
+    sources, warehouse = Sources(spark, data_dir), Warehouse.scratch(spark)
+
+    def audit(feed: Feed) -> DataFrame:
+        warehouse.audit(feed).replace(quality.load_audit(feed.candidates(sources)), ALL_DAYS)
+        return warehouse.audit(feed).read()
+
+    return _for_each(FEEDS, spark, audit)
 
 
 def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine: every row that a load refuses, with its reason and its values."""
-    warehouse = _warehouse_with(loads.store_rejects, FEEDS, Sources(spark, data_dir))
-    return stack_labelled("source", {feed.name: warehouse.rejects(feed.name).read() for feed in FEEDS})
+    sources, warehouse = Sources(spark, data_dir), Warehouse.scratch(spark)
+
+    def quarantine(feed: Feed) -> DataFrame:
+        warehouse.facts(feed).load(feed.candidates(sources).where(F.isnotnull("reason")), ALL_DAYS)
+        return warehouse.facts(feed).rejects()
+
+    return _for_each(FEEDS, spark, quarantine)
 
 
 def play_history_scan(spark: SparkSession, data_dir: str, first: int = 20160801, last: int = 20160807) -> DataFrame:
     """The stored plays of a range of event days, counted by event day, load day and platform."""
-    days = Days.between(first, last)
-    warehouse = _warehouse_with(loads.store_facts, [feeds.PLAY_FEED], Sources(spark, data_dir))
+    days, table = Days.between(first, last), Warehouse.scratch(spark).facts(feeds.PLAY_FEED)
+    table.append(Views.of(spark, data_dir).plays)
     return (
-        warehouse.facts(feeds.PLAY_FEED)
-        .history_scan(days)
+        table.history_scan(days)
         .groupBy("date", "load_date", "bid")
         .agg(F.count("*").alias("plays"), F.count_if(F.col("uuid") != "").alias("identified_plays"))
     )
@@ -96,7 +119,7 @@ def play_history_scan(spark: SparkSession, data_dir: str, first: int = 20160801,
 def user_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each user and day, how much they watched, commented, gifted and paid, from the four stored fact tables."""
     sources = Sources(spark, data_dir)
-    warehouse = _warehouse_with(loads.store_facts, ENGAGEMENT_FEEDS, sources)
+    warehouse = _warehouse_with_engagement(sources)
     jobs.summarise_users(sources, warehouse, HISTORY)
     return warehouse.user_summary.read()
 
@@ -104,23 +127,25 @@ def user_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def campaign_daily_summary(spark: SparkSession, data_dir: str, campaign: Campaign | None = None) -> DataFrame:
     """For each user and day, their engagement with the campaign's channels and cast."""
     sources = Sources(spark, data_dir)
-    warehouse = _warehouse_with(loads.store_facts, ENGAGEMENT_FEEDS, sources)
+    warehouse = _warehouse_with_engagement(sources)
     jobs.summarise_campaign(sources, warehouse, HISTORY, campaign)
     return warehouse.campaign_summary.read()
 
 
 def new_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The new-user table: each user on their first day, with their profile."""
-    views, warehouse = Views.of(spark, data_dir), Warehouse.scratch(spark)
-    write_new_users(views.user_summary, views.profiles, warehouse.new_users, warehouse.rejects("new_users"))
-    return warehouse.new_users.read()
+    return _new_users(spark, data_dir).read()
+
+
+def new_user_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The new users whose profile does not fit the table, without their mobile number or birthday."""
+    return _new_users(spark, data_dir).rejects()
 
 
 def campaign_new_user_profiles(spark: SparkSession, data_dir: str, days: Days = HISTORY) -> DataFrame:
     """The campaign's new-user table: each user on their first day with the campaign, with their profile."""
-    views, warehouse = Views.of(spark, data_dir), Warehouse.scratch(spark)
-    table, rejects = warehouse.campaign_new_users, warehouse.rejects("campaign_new_users")
-    write_new_users(views.campaign_summary, views.profiles, table, rejects, days)
+    views, table = Views.of(spark, data_dir), Warehouse.scratch(spark).campaign_new_users
+    write_new_users(views.campaign_summary, views.profiles, table, days)
     return table.read()
 
 
@@ -152,6 +177,14 @@ def room_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.room_names.read()
 
 
+def name_load_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each name table and day of the live app's season, whether it was loaded or found no ids or no names."""
+    sources, warehouse = Sources(spark, data_dir), Warehouse.scratch(spark)
+    days = feeds.LIVE_VIEW_FEED.days_of(SEASON)
+    run_together(spark, (partial(job.run, sources, warehouse, days) for job in jobs.NAME_JOBS))
+    return stack_labelled("job", {job.name: warehouse.name_status(job.name).read() for job in jobs.NAME_JOBS})
+
+
 def page_flow_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly report on the key pages, exported as files; returns its totals, categories and page types."""
     return exported_summaries(export_page_report(Sources(spark, data_dir), scratch_folder(spark, "page-report")))
@@ -162,7 +195,7 @@ def nightly_run(spark: SparkSession, data_dir: str, run_day: int = add_days(SEAS
     sources, warehouse = Sources(spark, data_dir), Warehouse.scratch(spark)
     run_nightly(run_day, sources, warehouse, stop_after="loads")
     run_nightly(run_day, sources, warehouse)
-    return stored_row_counts(warehouse)
+    return stored_row_counts(warehouse, [name for name in jobs.JOBS if name != jobs.PROFILE_JOB.name])
 
 
 def profile_requests(spark: SparkSession, data_dir: str, caller: Caller = EXAMPLE_CALLER) -> DataFrame:

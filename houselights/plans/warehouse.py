@@ -10,8 +10,9 @@ from houselights.operators.feeds import ENGAGEMENT_FEEDS, Feed
 from houselights.operators.new_users import NEW_USERS
 from houselights.operators.profile_requests import REQUEST_SCHEMA
 from houselights.operators.profiles import CURRENT_PROFILE_SCHEMA
-from houselights.operators.quality import AUDIT_SCHEMA, REJECT_SCHEMA
+from houselights.operators.quality import AUDIT_SCHEMA, TableRules
 from houselights.operators.summary import SUMMARY_SCHEMA, Engagement
+from houselights.plans.checked_table import CheckedTable
 from houselights.scratch import scratch_folder
 from houselights.sources.profile_service import RESPONSE_SCHEMA
 from houselights.sources.tables import DayLog, DayTable, SnapshotTable
@@ -29,8 +30,8 @@ class Warehouse:
         self.campaign_activity = campaign_activity
         self.user_summary = self._by_date("user_summary", SUMMARY_SCHEMA)
         self.campaign_summary = self._by_date("campaign_summary", SUMMARY_SCHEMA)
-        self.new_users = self._by_date("new_users", NEW_USERS.schema)
-        self.campaign_new_users = self._by_date("campaign_new_users", NEW_USERS.schema)
+        self.new_users = self._checked("new_users", NEW_USERS)
+        self.campaign_new_users = self._checked("campaign_new_users", NEW_USERS)
         self.host_sightings = self._by_date("host_sightings", "date int, id bigint, name string")
         self.host_names = SnapshotTable(spark, f"{self.root}/host_names", "id bigint, name string")
         self.host_session_names = self._by_date("host_session_names", "date int, id bigint, uid string, name string")
@@ -50,25 +51,24 @@ class Warehouse:
     def _by_date(self, name: str, schema: str) -> DayTable:
         return DayTable(self.spark, f"{self.root}/{name}", schema)
 
-    def facts(self, feed: Feed) -> DayTable:
+    def _checked(self, name: str, rules: TableRules) -> CheckedTable:
+        partition_by = tuple(column for column in ("load_date", "date") if column in rules.columns)
+        return CheckedTable.below(self.spark, f"{self.root}/{name}", rules, partition_by)
+
+    def facts(self, feed: Feed) -> CheckedTable:
         """A fact table. Where rows can come late, they lie by load day and then by their own day.
 
         A load then never touches the rows of an earlier load, and a summary reads only the days that it needs.
         """
-        partition_by = tuple(column for column in ("load_date", "date") if column in feed.rules.columns)
-        return DayTable(self.spark, f"{self.root}/{feed.name}", feed.rules.schema, partition_by)
+        return self._checked(feed.name, feed.rules)
 
     def engagement(self, days: Days = ALL_DAYS) -> Engagement:
         """The stored plays, comments, gifts and payments whose own date is among the given days."""
         return Engagement(*(self.facts(feed).history_scan(days) for feed in ENGAGEMENT_FEEDS))
 
-    def rejects(self, source: str) -> DayTable:
-        """The quarantined rows of one table."""
-        return DayTable(self.spark, f"{self.root}/rejects/source={source}", REJECT_SCHEMA, ("load_date",))
-
-    def audit(self, source: str) -> DayLog:
+    def audit(self, feed: Feed) -> DayLog:
         """The candidate and loaded rows of one feed, per load day."""
-        return DayLog(self.spark, f"{self.root}/audit/{source}", AUDIT_SCHEMA, "load_date")
+        return DayLog(self.spark, f"{self.root}/audit/{feed.name}", AUDIT_SCHEMA, "load_date")
 
     def name_status(self, table: str) -> DayLog:
         """Per day, whether a name table was loaded or found no ids or no names."""

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 
-from houselights.sources.files import Folder
+from houselights.sources.files import Folder, partition_name
 from houselights.sources.literals import literal_table
 
 # Quotes are doubled and nothing is trimmed. Null is written as nothing and the empty text as a pair of quotes.
@@ -37,9 +37,9 @@ class ReportFolder:
         if len(set(self.labels.values())) < len(self.labels):
             raise ValueError("two targets have the same label and would share a folder")
 
-    def _partitions(self, folder: Folder, report: str) -> list[str]:
-        name = folder.partition_name
-        return [f"{name('label', label)}/{name('report', report)}" for label in self.labels.values()]
+    def _partitions(self, report: str) -> list[str]:
+        subfolder = partition_name("report", report)
+        return [f"{partition_name('label', label)}/{subfolder}" for label in self.labels.values()]
 
     def export_shared(self, name: str, rows: DataFrame) -> None:
         """Write a table that is the same for all targets."""
@@ -48,7 +48,7 @@ class ReportFolder:
     def export(self, report: str, rows: DataFrame, order: Sequence[Column | str] = ()) -> None:
         """Write one report for all targets in a single job. A target without rows gets a file with only the header."""
         folder = Folder(self.spark, self.root)
-        old_files = {partition: folder.any_file(partition) for partition in self._partitions(folder, report)}
+        old_files = {partition: folder.any_file(partition) for partition in self._partitions(report)}
         places = [(target, label, report) for target, label in self.labels.items()]
         placed = rows.join(literal_table(self.spark, places, "target string, label string, report string"), "target")
         arranged = placed.orderBy("label", "report", *order) if order else placed.hint("rebalance", "label")
@@ -60,7 +60,7 @@ class ReportFolder:
 
     def read(self, report: str, schema: str) -> DataFrame:
         """One report of all targets as it was exported, with its ``label`` and ``report``."""
-        paths = [f"{self.root}/{partition}" for partition in self._partitions(Folder(self.spark, self.root), report)]
+        paths = [f"{self.root}/{partition}" for partition in self._partitions(report)]
         # With a null marker that no value equals, only unquoted empty fields are read as null.
         reader = self.spark.read.options(**_CSV, multiLine=True, nullValue=uuid.uuid4().hex, basePath=self.root)
         return reader.schema(f"{schema}, label string, report string").csv(paths)

@@ -2,24 +2,33 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
+# The characters that are percent-encoded in the folder names of a Hive-style partitioned table.
+_ESCAPED = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\\[\]^{]""")
+
+
+def partition_name(column: str, value: str) -> str:
+    """The name that Spark gives the subfolder of a partition value."""
+    return f"{column}=" + _ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", value)
+
 
 class Folder:
     """A folder that need not exist yet. All names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._root = path.rstrip("/")
         self._files = self._hadoop_path(self._root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def _path(self, name: str):
         return self._hadoop_path(f"{self._root}/{name}")
 
-    def depth(self) -> int:
-        """The number of folders in the absolute path."""
-        return self._files.makeQualified(self._path("")).depth()
+    def uri(self) -> str:
+        """The absolute path with its scheme, as the paths of scanned files begin."""
+        return self._files.makeQualified(self._path("")).toString().rstrip("/")
 
     def create(self) -> None:
         """Make the folder if it does not exist."""
@@ -42,11 +51,6 @@ class Folder:
         entries = self._files.listStatusIterator(self._path(subfolder))
         return f"{subfolder}/{entries.next().getPath().getName()}" if entries.hasNext() else None
 
-    def partition_name(self, column: str, value: str) -> str:
-        """The name that Spark gives the subfolder of a partition value."""
-        paths = getattr(self._jvm, "org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils")
-        return paths.getPartitionPathString(column, value)
-
     def partition_values(self, column: str) -> list[int]:
         """The numbers ``n`` of the subfolders named ``column=n``, in ascending order."""
         prefix = f"{column}="

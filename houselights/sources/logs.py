@@ -31,9 +31,8 @@ def log_days(spark: SparkSession, root: str) -> dict[int, str]:
 
 def _with_load_date(text: DataFrame, root: str) -> DataFrame:
     """Take each line's load day from the three folders that follow the root in its file's path."""
-    depth = Folder(text.sparkSession, root).depth()
-    path = F.regexp_replace("_metadata.file_path", r"\A[^/]*+(?://[^/]*+)?/", "")
-    day = F.array_join(F.slice(F.split(path, "/"), depth + 1, 3), "")
+    day_folder = F.substring_index("_metadata.file_path", "/", Folder(text.sparkSession, root).uri().count("/") + 4)
+    day = F.replace(F.substring_index(day_folder, "/", -3), F.lit("/"))
     return text.select(day.try_cast("int").alias("load_date"), F.col("value").alias("line"))
 
 

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import time
 import urllib.request
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,17 +15,79 @@ from pyspark.sql import DataFrame
 # Sends a query string to the service and returns the body of the reply, or raises.
 Transport = Callable[[str], str]
 
-RESPONSE_SCHEMA = "date int, batch_id bigint, uuids array<string>, body string, error string"
+RESPONSE_SCHEMA = "date int, batch_id bigint, uuids array<string>, fetched_at timestamp_ntz, body string, error string"
+_REPLY_TYPES = {"fetched_at": pa.timestamp("us"), "body": pa.string(), "error": pa.string()}
+
+
+@dataclass(frozen=True)
+class Caller:
+    """Who asks the profile service: the shared secret, the caller's address and the names it is known by."""
+
+    secret: str = field(repr=False)
+    address: str
+    invoker: str = "pc"
+    origin: str = "123"
 
 
 @dataclass(frozen=True)
 class CallPolicy:
-    """How hard the service may be pressed. The wait before a retry doubles each time."""
+    """How hard the service may be pressed. The wait before a retry doubles each time.
+
+    Requests go out in waves whose replies are stored one by one, so a run that is stopped loses one wave at most.
+    """
 
     max_concurrent_calls: int = 4
     max_attempts: int = 3
     first_retry_seconds: float = 0.5
     pause_seconds: float = 0.0
+    requests_per_wave: int = 20_000
+
+    @property
+    def waits(self) -> list[float]:
+        """The seconds to wait before each attempt at a request."""
+        return [self.pause_seconds, *(self.first_retry_seconds * 2**n for n in range(self.max_attempts - 1))]
+
+
+@dataclass(frozen=True)
+class ProfileService:
+    """Everything that it takes to ask the service."""
+
+    caller: Caller
+    transport: Transport
+    policy: CallPolicy = CallPolicy()
+
+    def call(self, requests: DataFrame) -> DataFrame:
+        """Each request with the ``body`` of its reply, or with an ``error`` once its attempts are used up.
+
+        There is one task per allowed call and each makes its calls in turn. A failure is a row rather than an
+        exception, so that it does not cost the replies that the task already has.
+        """
+        # The tasks get these two and not ``self``, which holds the secret.
+        transport, waits = self.transport, self.policy.waits
+
+        def ask(query: str) -> dict:
+            error = None
+            for wait in waits:
+                time.sleep(wait)
+                try:
+                    body = transport(query)
+                    if not isinstance(json.loads(body)["msg"], (dict, list)):
+                        raise ValueError("the service answered with a message instead of profiles")
+                    return {"fetched_at": dt.datetime.now(dt.UTC), "body": body}
+                except Exception as failure:
+                    error = f"{type(failure).__name__}: {failure}"
+            return {"error": error}
+
+        def ask_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                replies = [ask(query) for query in batch["query"].to_pylist()]
+                answered = batch.drop_columns("query")
+                for name, kind in _REPLY_TYPES.items():
+                    answered = answered.append_column(name, pa.array([reply.get(name) for reply in replies], kind))
+                yield answered
+
+        queries = requests.select("date", "batch_id", "uuids", "query").repartition(self.policy.max_concurrent_calls)
+        return queries.mapInArrow(ask_all, RESPONSE_SCHEMA)
 
 
 def http_transport(url: str, timeout_seconds: float = 10.0) -> Transport:
@@ -35,34 +98,3 @@ def http_transport(url: str, timeout_seconds: float = 10.0) -> Transport:
             return reply.read().decode("utf-8")
 
     return get
-
-
-def call_service(requests: DataFrame, transport: Transport, policy: CallPolicy = CallPolicy()) -> DataFrame:
-    """Each request with the ``body`` of its reply, or with an ``error`` once its attempts are used up.
-
-    There is one task per allowed call and each makes its calls in turn. A failure is a row rather than an exception,
-    so that it does not cost the replies that the task already has.
-    """
-    waits = [policy.pause_seconds] + [policy.first_retry_seconds * 2**n for n in range(policy.max_attempts - 1)]
-
-    def ask(query: str) -> tuple[str | None, str | None]:
-        error = None
-        for wait in waits:
-            time.sleep(wait)
-            try:
-                body = transport(query)
-                if not isinstance(json.loads(body)["msg"], (dict, list)):
-                    raise ValueError("the service answered with a message instead of profiles")
-                return body, None
-            except Exception as failure:
-                error = f"{type(failure).__name__}: {failure}"
-        return None, error
-
-    def ask_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            replies = [ask(query) for query in batch["query"].to_pylist()]
-            bodies, errors = (pa.array([reply[part] for reply in replies], pa.string()) for part in (0, 1))
-            yield batch.drop_columns("query").append_column("body", bodies).append_column("error", errors)
-
-    queries = requests.select("date", "batch_id", "uuids", "query").repartition(policy.max_concurrent_calls)
-    return queries.mapInArrow(ask_all, RESPONSE_SCHEMA)

@@ -11,8 +11,10 @@ from pyspark.sql.types import StructType
 
 from houselights.days import ALL_DAYS, Days
 from houselights.defaults import TIME_ZONE
+from houselights.functions.platforms import Platforms
 from houselights.session import spread
 from houselights.sources.logs import log_scan
+from houselights.sources.profile_service import ProfileService
 
 RAW_SCHEMAS = {
     "play_log": "load_date int, file_name string, line string",
@@ -45,10 +47,11 @@ RAW_SCHEMAS = {
 
 @dataclass(frozen=True)
 class Sources:
-    """Where jobs find their raw inputs.
+    """Where jobs find their raw inputs, and how those name their times and clients.
 
     Each input is ``<folder>/<name>.parquet`` unless ``overrides`` holds a DataFrame for it, such as a JDBC scan.
     With a ``log_root``, play lines come from the players' text files instead of the ``play_log`` table.
+    With a ``profile_service``, the warehouse asks it for profiles instead of reading the ``profile_response`` archive.
     """
 
     spark: SparkSession
@@ -56,6 +59,8 @@ class Sources:
     log_root: str | None = None
     overrides: Mapping[str, DataFrame] = field(default_factory=dict)
     time_zone: str = TIME_ZONE
+    platforms: Platforms = Platforms()
+    profile_service: ProfileService | None = None
 
     def table(self, name: str) -> DataFrame:
         """One raw input in its declared schema."""

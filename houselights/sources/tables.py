@@ -1,8 +1,9 @@
-"""The two kinds of warehouse table. Both are plain Parquet that any engine can read."""
+"""The kinds of warehouse table. All are plain Parquet that any engine can read."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -20,6 +21,16 @@ def days_in(rows: DataFrame, column: str = "date") -> Days:
     return Days.of(day for (day,) in rows.select(column).dropna().distinct().collect())
 
 
+def _partitioned_writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
+    # Rebalancing splits a busy day over many tasks and gathers a quiet one into a single file.
+    return rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+
+
+def overwrite_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Replace the partitions that the rows fall into. Spark swaps them in only after every task has succeeded."""
+    _partitioned_writer(rows, partition_by).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+
+
 @dataclass(frozen=True)
 class _Table:
     spark: SparkSession
@@ -66,27 +77,28 @@ class DayTable(_Table):
         """Whether any of the given days has a folder for a value of the second partition column."""
         return any(self._folder.has(f"{day}/{self.partition_by[1]}={value}") for day in self._day_folders(days))
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        # Rebalancing splits a busy day over many tasks and gathers a quiet one into a single file.
-        balanced = rows.select(self.columns).hint("rebalance", *self.partition_by)
-        return balanced.write.partitionBy(*self.partition_by)
-
     def append(self, rows: DataFrame) -> None:
         """Add rows, creating the table if need be."""
-        self._writer(rows).mode("append").parquet(self.path)
+        _partitioned_writer(rows.select(self.columns), self.partition_by).mode("append").parquet(self.path)
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that the rows fall into. Spark swaps them in only after every task has succeeded."""
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+        """Replace the partitions that the rows fall into, and no others."""
+        overwrite_partitions(rows.select(self.columns), self.path, self.partition_by)
 
     def replace(self, rows: DataFrame, days: Days) -> None:
-        """Make the given days hold exactly their share of the rows, and leave all other days alone.
+        """Make the given days hold exactly their share of the rows, and leave all other days alone."""
+        with self.replacing(days):
+            self.overwrite_partitions(rows.where(days.covers(self.day_column)))
+
+    @contextmanager
+    def replacing(self, days: Days) -> Iterator[None]:
+        """After a block that overwrites partitions of some days, empty those that it passed over.
 
-        A dynamic overwrite passes over partitions that get no rows. They are recognised afterwards by still holding
-        an old file, and are overwritten with an empty result.
+        A dynamic overwrite does not touch a partition that gets no rows. Such a partition is recognised by still
+        holding an old file. If the block fails, nothing is emptied.
         """
         old_files = {partition: self._folder.any_file(partition) for partition in self._partitions(days)}
-        self.overwrite_partitions(rows.where(days.covers(self.day_column)))
+        yield
         stale = [partition for partition, old_file in old_files.items() if old_file and self._folder.has(old_file)]
         run_together(self.spark, (partial(self._write_no_rows, partition) for partition in stale))
 
@@ -137,6 +149,10 @@ class DayLog(SnapshotTable):
 
     day_column: str = "date"
 
+    def logged_days(self) -> set[int]:
+        """The days that have a record."""
+        return {day for (day,) in self.read().select(self.day_column).collect()}
+
     def replace(self, records: DataFrame, days: Days) -> None:
         """Make the records the only ones of the given days."""
         chosen = days.covers(self.day_column)

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 
-from houselights.operators.comments import comment_events
-from houselights.operators.payments import PAYMENTS, payment_candidates
+from houselights.defaults import HISTORY
+from houselights.operators.feeds import COMMENT_FEED, PAYMENT_FEED
+from houselights.operators.plays import PLAYS, play_candidates
 from houselights.sources.files import Folder
 from houselights.sources.logs import log_stream
 from houselights.sources.raw import RAW_SCHEMAS, Sources
@@ -42,15 +43,23 @@ class Inbox:
         reader = self.sources.spark.readStream.schema(RAW_SCHEMAS[feed]).options(**self._file_options)
         return reader.parquet(self.folder(feed), recursiveFileLookup=True)
 
-    def play_lines(self) -> DataFrame:
-        """``load_date`` and ``line`` of the players' log files."""
-        return log_stream(self.sources.spark, self.folder("play_log"), **self._file_options)
+    def play_candidates(self, *keep: str) -> DataFrame:
+        """The checked play starts in the delivered log files, with any columns of the lines that are to be kept."""
+        lines = log_stream(self.sources.spark, self.folder("play_log"), **self._file_options)
+        return play_candidates(lines, self.sources.platforms.plays, keep)
+
+    def plays(self, *keep: str) -> DataFrame:
+        """The good ones of :meth:`play_candidates` that are dated within the history."""
+        return PLAYS.accepted(self.play_candidates(*keep), *keep).where(HISTORY.covers("date"))
 
     def comments(self) -> DataFrame:
         """The delivered comments as rows of the comment table."""
-        channels = self.sources.table("live_channel")
-        return comment_events(self.table("barrage_audit"), channels, time_zone=self.sources.time_zone)
+        return COMMENT_FEED.rows(self._streaming("barrage_audit"))
 
     def payments(self, *extra: str) -> DataFrame:
         """The delivered orders as rows of the payment table, with any extra columns of its candidates."""
-        return PAYMENTS.accepted(payment_candidates(self.table("pay_order"), time_zone=self.sources.time_zone), *extra)
+        return PAYMENT_FEED.rules.accepted(PAYMENT_FEED.candidates(self._streaming("pay_order")), *extra)
+
+    def _streaming(self, feed: str) -> Sources:
+        """The sources with one input replaced by its stream, so that streams and loads share their definitions."""
+        return replace(self.sources, overrides={**self.sources.overrides, feed: self.table(feed)})

@@ -2,48 +2,46 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from houselights.days import Days
-from houselights.defaults import HISTORY
 from houselights.functions.times import day_number, minute_at, minute_index, minutes_to
-from houselights.operators.plays import PLAYS, play_candidates, play_events
-from houselights.operators.quality import REJECT_SCHEMA
+from houselights.operators.plays import PLAYS
 from houselights.operators.ranking import first_per_key
 from houselights.operators.sets import stack
 from houselights.operators.summary import filter_identified
 from houselights.operators.timelines import SESSION_GAP_MINUTES, event_spans, merge_spans
-from houselights.session import cached, run_together
+from houselights.plans.checked_table import CheckedTable
+from houselights.session import cached
 from houselights.sources.tables import DayTable, days_in
 from houselights.streaming.inbox import Inbox
 from houselights.streaming.job import StreamJob
-from houselights.streaming.journal import Journal, Revisions
+from houselights.streaming.journal import Revisions
 
 
 class PlayIngest(StreamJob):
-    """Loads log lines into a play table of its own, by load day, and quarantines the rejected ones."""
+    """Loads log lines into a play table of its own, by load day, and quarantines the rejected ones.
 
-    @cached_property
-    def plays(self) -> Journal:
-        return self._journal("plays", PLAYS.schema, "load_date")
+    Rows lie under the number of their micro-batch, so a micro-batch that is repeated overwrites its own rows.
+    """
 
     @cached_property
-    def rejects(self) -> Journal:
-        return self._journal("rejects", REJECT_SCHEMA, "load_date")
+    def plays(self) -> CheckedTable:
+        rules = replace(PLAYS, columns={**PLAYS.columns, "batch": "bigint"})
+        return CheckedTable.below(self.spark, f"{self.root}/plays", rules, ("load_date", "batch"))
 
     def arrivals(self, inbox: Inbox) -> DataFrame:
-        return play_candidates(inbox.play_lines())
+        return inbox.play_candidates()
 
     def absorb(self, arrivals: DataFrame, batch: int) -> None:
-        with cached(arrivals) as candidates:
-            outputs = ((self.plays, PLAYS.accepted(candidates)), (self.rejects, PLAYS.rejected(candidates)))
-            run_together(self.spark, (partial(journal.record, rows, batch) for journal, rows in outputs))
+        self.plays.load_partitions(arrivals.withColumn("batch", F.lit(batch)))
 
     def result(self) -> DataFrame:
-        return self.plays.read()
+        return self.plays.read().drop("batch")
 
 
 class HourlyPlayCounts(StreamJob):
@@ -59,8 +57,7 @@ class HourlyPlayCounts(StreamJob):
         return self._table("hourly_plays", "date int, hour int, source_id string, plays bigint")
 
     def arrivals(self, inbox: Inbox) -> DataFrame:
-        plays = PLAYS.accepted(play_candidates(inbox.play_lines(), keep=["line"]), "line")
-        return plays.where(HISTORY.covers("date")).select(*self.KEYS, F.unhex(F.sha2("line", 256)).alias("digest"))
+        return inbox.plays("line").select(*self.KEYS, F.unhex(F.sha2("line", 256)).alias("digest"))
 
     def absorb(self, arrivals: DataFrame, batch: int) -> None:
         seen = self._journal("seen_lines", "date int, hour int, source_id string, digest binary")
@@ -84,8 +81,7 @@ class NewViewers(StreamJob):
         return self._table("viewers", schema)
 
     def arrivals(self, inbox: Inbox) -> DataFrame:
-        plays = filter_identified(play_events(inbox.play_lines())).where(HISTORY.covers("date"))
-        timed = plays.withColumn("first_played_at", minute_at(minute_index()))
+        timed = filter_identified(inbox.plays()).withColumn("first_played_at", minute_at(minute_index()))
         return timed.select(self.viewers.columns)
 
     def absorb(self, arrivals: DataFrame, batch: int) -> None:
@@ -113,7 +109,7 @@ class DeviceSessions(StreamJob):
         return self._table("sessions", schema)
 
     def arrivals(self, inbox: Inbox) -> DataFrame:
-        plays = play_events(inbox.play_lines()).where(HISTORY.covers("date") & (F.col("did") != ""))
+        plays = inbox.plays().where(F.col("did") != "")
         return plays.select("did", minute_index().alias("time"), F.lit(1).alias("plays"))
 
     def absorb(self, arrivals: DataFrame, batch: int) -> None:

@@ -11,7 +11,6 @@ from houselights.defaults import HISTORY
 from houselights.functions.text import default_blank
 from houselights.operators import summary
 from houselights.operators.gifts import GIFTS, MINUTE_KEYS, check_gift_totals, sum_gift_minutes, with_gift_minute
-from houselights.operators.plays import play_events
 from houselights.operators.sets import stack
 from houselights.session import cached
 from houselights.sources.tables import DayTable, days_in
@@ -50,7 +49,7 @@ class LiveUserSummary(StreamJob):
 
     def arrivals(self, inbox: Inbox) -> DataFrame:
         contributions = stack(
-            summary.play_measures(play_events(inbox.play_lines())),
+            summary.play_measures(inbox.plays()),
             summary.comment_measures(inbox.comments()),
             with_gift_minute(inbox.table("gift_eventlist")).withColumn("uuid", default_blank("from_uid")),
             summary.payment_measures(inbox.payments()),

@@ -1,5 +1,6 @@
-from houselights.cli import main, ready_made_queries
+from houselights.cli import main
 from houselights.operators.feeds import PAYMENT_FEED
+from houselights.query_index import ready_made_queries
 from tests.support import order, rows
 
 

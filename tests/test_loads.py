@@ -53,8 +53,8 @@ def test_a_backfill_replaces_rows_rejects_and_audits_of_its_days_only(make_sourc
     backfill("live_view_load", 20160802, 20160803, corrected, warehouse)
 
     assert rows(warehouse.facts(LIVE_VIEW_FEED).read(), "date", "vid") == [(days[0], "1"), (days[0], "1"), (days[1], "2")]
-    assert rows(warehouse.rejects("live_views").read(), "load_date", "reason") == [(days[0], "too_long")]
-    assert rows(warehouse.audit("live_views").read().drop("percentage")) == [
+    assert rows(warehouse.facts(LIVE_VIEW_FEED).rejects(), "load_date", "reason") == [(days[0], "too_long")]
+    assert rows(warehouse.audit(LIVE_VIEW_FEED).read().drop("percentage")) == [
         (days[0], 3, 2, "66.66667%"),
         (days[1], 1, 1, "100.00000%"),
     ]

@@ -83,6 +83,7 @@ def test_platforms_can_be_overridden(spark):
 
 def test_a_reject_names_the_first_reason_and_keeps_the_raw_values(spark):
     line = log_line(f'{{{GOOD},"idx":"n/a","uuid":"{"x" * 60}"}}', stamp="yesterday")
-    ((_, reason, uuid, record),) = rows(PLAYS.rejected(play_candidates(lines_of(spark, line))))
+    candidates = PLAYS.with_record(play_candidates(lines_of(spark, line)))
+    ((reason, uuid, record),) = rows(candidates, "reason", "uuid", "record")
     assert (reason, uuid) == ("bad_value", "x" * 60)
     assert "n/a" in record and "yesterday" in record

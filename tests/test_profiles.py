@@ -9,13 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from houselights.days import Days
-from houselights.operators.profile_requests import Caller, batch_ids, sign_requests
+from houselights.operators.profile_requests import batch_ids, sign_requests
 from houselights.operators.profiles import parse_profiles
 from houselights.plans import queries
 from houselights.plans.new_users import write_new_users
 from houselights.plans.profiles import UnansweredRequests, fetch_profiles, fetched_profiles, merge_profiles
 from houselights.sources.literals import literal_table
-from houselights.sources.profile_service import CallPolicy, http_transport
+from houselights.sources.profile_service import Caller, CallPolicy, ProfileService, http_transport
 from houselights.sources.raw import Sources
 from houselights.sql_specs import spec, standalone
 from houselights.views import Views
@@ -65,21 +65,22 @@ def test_merging_deliveries_in_any_order_gives_the_current_profiles(spark, odd_d
 def test_new_users_are_stored_once_and_rejects_hold_no_private_values(spark, make_sources, warehouse):
     too_long = {"uuid": "c", "nickname": "n" * 51, "mobile": "000-555", "birthday": "1990-01-02"}
     replies = [reply(1, {"uuid": "a", "birthday": "1970-01-01"}, {"uuid": "b"}, {"uuid": "c"}), reply(2, too_long)]
-    profiles, rejects = Views(make_sources(profile_response=replies)).profiles, warehouse.rejects("new_users")
+    profiles = Views(make_sources(profile_response=replies)).profiles
     visits = [(D1, "a"), (D2, "a"), (D2, "b"), (D2, "c"), (D2, "no profile")]
 
     def run(day, summary):
         table = literal_table(spark, summary, "date int, uuid string")
-        write_new_users(table, profiles, warehouse.new_users, rejects, Days.of([day]))
+        write_new_users(table, profiles, warehouse.new_users, Days.of([day]))
 
     run(D2, visits)
     assert rows(warehouse.new_users.read(), "date", "uuid") == [(D2, "b")]
     run(D2, visits)
     run(D1, [*visits, (D1, "b")])
     assert rows(warehouse.new_users.read(), "date", "uuid", "birthday") == [(D1, "a", None), (D2, "b", "")]
-    ((_, reason, uuid, record),) = rows(rejects.read())
+    ((_, reason, uuid, record),) = rows(warehouse.new_users.rejects())
     assert (reason, uuid) == ("too_long", "c") and "n" * 51 in record
-    assert "000-555" not in record and "1990" not in record
+    stored = repr(rows(spark.read.parquet(f"{warehouse.new_users.root}/outcome=rejected")))
+    assert "n" * 51 in stored and "000-555" not in stored and "1990" not in stored
 
 
 def test_batches_are_nearly_full_and_hold_every_user_once(spark):
@@ -128,13 +129,14 @@ def service(call_log, refused=()):
 
 def test_a_fetch_retries_keeps_what_it_got_and_resumes(spark, tmp_path, warehouse):
     users = literal_table(spark, [(D1, "a b"), (D1, "nobody"), (D1, "x|y"), (D2, "c")], "date int, uuid string")
-    responses, policy = warehouse.profile_responses, CallPolicy(2, max_attempts=3, first_retry_seconds=0)
+    responses = warehouse.profile_responses
+    policy = CallPolicy(2, max_attempts=3, first_retry_seconds=0, requests_per_wave=1)
 
     with pytest.raises(UnansweredRequests, match="1 users"):
-        fetch_profiles(users, responses, CALLER, service(tmp_path / "first", ["c"]), policy, requests_per_wave=1)
+        fetch_profiles(users, responses, ProfileService(CALLER, service(tmp_path / "first", ["c"]), policy))
     assert Counter((tmp_path / "first").read_text().splitlines()) == {"a b|nobody": 2, "c": 3}
 
-    fetch_profiles(users, responses, CALLER, service(tmp_path / "second"), policy)
+    fetch_profiles(users, responses, ProfileService(CALLER, service(tmp_path / "second"), policy))
     assert (tmp_path / "second").read_text().splitlines() == ["c", "c"]
     assert rows(fetched_profiles(responses.read()), "uuid", "date", "status", "nickname") == [
         ("a b", D1, "found", "a ba b"),

@@ -57,7 +57,7 @@ def test_ingest_keeps_repeats_and_late_lines_and_quarantines_bad_ones(run, inbox
     second = [on_time, play("2016-07-17 10:00", "late", D2), play("2016-08-02 10:00", "bad", idx="n/a")]
     job = run(PlayIngest, {"play_log": [on_time]}, {"play_log": second})
     assert rows(job.result(), "load_date", "date", "uuid") == [(D1, D1, "a"), (D1, D1, "a"), (D2, 20160717, "late")]
-    assert rows(job.rejects.read(), "load_date", "reason", "uuid") == [(D2, "bad_value", "bad")]
+    assert rows(job.plays.rejects(), "load_date", "reason", "uuid") == [(D2, "bad_value", "bad")]
 
     before = data_files(job.root)
     main(["stream", "play_ingest", "--sources", inbox.sources.folder, "--inbox", inbox.root, "--out", job.root])
