@@ -5,22 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from houselights.days import Days
+from houselights.days import WEEK, Days
 from houselights.defaults import HISTORY
 from houselights.functions.numbers import sum_or_zero
 from houselights.functions.text import fill_missing
-from houselights.functions.times import day_index
+from houselights.functions.times import day_index, week_index, week_start
 from houselights.operators.comments import UNKNOWN
 from houselights.operators.sets import stack
 from houselights.operators.summary import filter_identified
 
 FOLLOW_UP_DAYS = 7
+UPLIFT_OUTCOMES = ("active_days", "money")
 
 
 def activity_rows(plays: DataFrame, comments: DataFrame, channels: DataFrame, days: Days = HISTORY) -> DataFrame:
     """Each play and comment once for every activity of its channel, or once under the unknown activity."""
     listings = channels.select("activity_id", F.col("channel_id").alias("source_id")).dropna().distinct()
-    tagged_plays = plays.select("source_id", "date", "uuid", F.lit(1).alias("plays")).join(listings, "source_id", "left")
+    tagged_plays = plays.selectExpr("source_id", "date", "uuid", "1 AS plays").join(listings, "source_id", "left")
     return stack(
         tagged_plays.withColumn("activity_id", fill_missing("activity_id", UNKNOWN)).drop("source_id"),
         comments.select("activity_id", "date", "uuid", F.lit(1).alias("comments")),
@@ -99,3 +100,56 @@ def campaign_acquisition(summary: DataFrame, campaign_summary: DataFrame) -> Dat
         F.count_if("returned").alias("returned_users"),
         sum_or_zero("money").alias("money_7d"),
     )
+
+
+def _weeks_up_to_joining(summary: DataFrame, campaign_summary: DataFrame, season: Days) -> DataFrame:
+    """Each user's active weeks up to the one in which they ``joined``, with the totals of the weeks on either side."""
+    rows = stack(
+        summary.selectExpr("uuid", "date", "1 AS active_days", "money"),
+        campaign_summary.selectExpr("uuid", "date", "true AS in_campaign"),
+    )
+    weeks = (
+        filter_identified(rows.where(season.covers("date")))
+        .groupBy("uuid", week_index("date", season.first).alias("week"))
+        .agg(*(F.sum(name).alias(name) for name in UPLIFT_OUTCOMES), (F.count("in_campaign") > 0).alias("joined"))
+    )
+    in_order = Window.partitionBy("uuid").orderBy("week")
+    neighbours = {
+        f"{name}_{side}": F.coalesce(F.sum(name).over(in_order.rangeBetween(shift, shift)), F.lit(0))
+        for side, shift in (("before", -1), ("after", 1))
+        for name in UPLIFT_OUTCOMES
+    }
+    earlier_joins = F.count_if("joined").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return weeks.withColumns({**neighbours, "earlier_joins": earlier_joins}).where("earlier_joins = 0")
+
+
+def campaign_uplift(summary: DataFrame, campaign_summary: DataFrame, season: Days) -> DataFrame:
+    """For each week's joiners of the campaign, their active days and money in the next week beside those of peers.
+
+    Keen users are the likeliest to join, so joiners are compared only with those who had not joined and were as
+    active in that week and the one before, and paid or not as they did. Joiners without such peers are left out of
+    the means, as are the first and the last week of the season.
+    """
+    joined, joiners = F.col("joined"), F.col("joiners")
+    groups = {"joiner": joined, "peer": ~joined}
+    means = {
+        f"{group}_{name}": F.avg(F.when(member, F.col(f"{name}_after")))
+        for name in UPLIFT_OUTCOMES
+        for group, member in groups.items()
+    }
+    whole_weeks = len(list(season)) // WEEK
+    strata = (
+        _weeks_up_to_joining(summary, campaign_summary, season)
+        .where(F.col("week").between(1, whole_weeks - 2))
+        .groupBy("week", "active_days_before", "active_days", F.col("money_before") > 0)
+        .agg(
+            *(F.count_if(member).alias(f"{group}s") for group, member in groups.items()),
+            *(mean.alias(name) for name, mean in means.items()),
+        )
+        .where("joiners > 0 AND peers > 0")
+    )
+    return strata.groupBy(week_start(F.col("week"), season.first).alias("week_start")).agg(
+        F.sum(joiners).alias("joiners"),
+        F.sum("peers").alias("peers"),
+        *((F.sum(joiners * F.col(name)) / F.sum(joiners)).alias(name) for name in means),
+    )

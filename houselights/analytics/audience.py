@@ -1,7 +1,4 @@
-"""How large the audience is, how it behaves and whether it comes back.
-
-Windows by user run over summary rows, of which a user has at most one per day.
-"""
+"""Who the audience is and what it does: platforms, the funnel, visits, demographics and app versions."""
 
 from __future__ import annotations
 
@@ -13,14 +10,11 @@ from houselights.defaults import HISTORY
 from houselights.functions.log_lines import app_version_parts
 from houselights.functions.numbers import sum_or_zero
 from houselights.functions.text import default_blank
-from houselights.functions.times import day_at, day_index, day_number, minute_at, minute_index, minute_of_day
+from houselights.functions.times import day_number, minute_at, minute_index, minute_of_day
 from houselights.operators.new_users import NEW_USERS, first_seen, new_user_candidates
 from houselights.operators.sets import stack
-from houselights.operators.summary import MEASURES, Engagement, filter_identified
+from houselights.operators.summary import Engagement, filter_identified
 from houselights.operators.timelines import SESSION_GAP_MINUTES, sessionize
-from houselights.sources.literals import date_spine
-
-WEEK, MONTH = 7, 30
 
 # Each age band with the age at which it begins, oldest first.
 AGE_BANDS = {"35_plus": 35, "25_34": 25, "18_24": 18, "under_18": 0}
@@ -42,68 +36,6 @@ def platform_daily_totals(facts: Engagement, live_views: DataFrame, days: Days =
     return stack(per_user, across_platforms).groupBy("date", "bid").agg(*sums, users)
 
 
-def rolling_active_users(summary: DataFrame, calendar: Days) -> DataFrame:
-    """For each day of a calendar, the exact number of daily, weekly and monthly active users and of new users.
-
-    On any day a user is represented by their latest visit, so counting visits by how long they stay the latest
-    replaces a distinct count per window. Only those counts, not the users, are spread over the following days.
-    """
-    visits = Window.partitionBy("uuid").orderBy("day")
-    stays_latest = F.least(F.lead("day").over(visits) - F.col("day"), F.lit(MONTH))
-    counts = (
-        filter_identified(summary)
-        .select("uuid", day_index("date").alias("day"))
-        .select("day", stays_latest.alias("days"), F.lag("day").over(visits).isNull().alias("first"))
-        .groupBy("day", "days", "first")
-        .agg(F.count("*").alias("users"))
-        .withColumn("age", F.explode(F.sequence(F.lit(0), F.col("days") - 1)))
-        .withColumn("date", day_at(F.col("day") + F.col("age")))
-        .where(calendar.covers("date"))
-    )
-    tests = {"dau": "age = 0", "wau": f"age < {WEEK}", "mau": f"age < {MONTH}", "new_users": "age = 0 AND first"}
-    totals = (sum_or_zero(F.when(F.expr(test), F.col("users"))).alias(name) for name, test in tests.items())
-    return stack(counts, date_spine(summary.sparkSession, calendar)).groupBy("date").agg(*totals)
-
-
-def cohort_retention(summary: DataFrame, last_day: int) -> DataFrame:
-    """For each day's new users, the share active on each later day up to ``last_day``, even if that is nobody."""
-    visits = filter_identified(summary).where(F.col("date") <= last_day)
-    active = (
-        visits.withColumn("cohort_date", F.min("date").over(Window.partitionBy("uuid")))
-        .groupBy("cohort_date", "date")
-        .agg(F.struct(day_index("date") - day_index("cohort_date"), F.count("*")).alias("entry"))
-    )
-    by_offset = active.groupBy("cohort_date").agg(F.map_from_entries(F.collect_list("entry")).alias("users"))
-    offsets = F.sequence(F.lit(0), day_index(F.lit(last_day)) - day_index("cohort_date"))
-    return (
-        by_offset.withColumn("day_offset", F.explode(offsets))
-        .selectExpr(
-            "cohort_date", "day_offset", "users[0] AS cohort_size", "coalesce(users[day_offset], 0) AS active_users"
-        )
-        .withColumn("retention", F.col("active_users") / F.col("cohort_size"))
-    )
-
-
-def user_lifetime_totals(summary: DataFrame) -> DataFrame:
-    """One row per user with first and last day, active days, longest streak of days and summed engagement."""
-    # Within a streak, the day and the number of the visit rise together, so their difference names the streak.
-    streak = day_index("date") - F.row_number().over(Window.partitionBy("uuid").orderBy("date"))
-    sums = [F.sum(name).alias(name) for name in MEASURES]
-    streaks = (
-        filter_identified(summary)
-        .withColumn("streak", streak)
-        .groupBy("uuid", "streak")
-        .agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"), F.count("*").alias("days"), *sums)
-    )
-    return streaks.groupBy("uuid").agg(
-        F.min("first_date").alias("first_date"),
-        F.max("last_date").alias("last_date"),
-        F.sum("days").cast("int").alias("active_days"),
-        F.max("days").cast("int").alias("longest_streak"),
-        *sums,
-    )
-
-
 def engagement_funnel(facts: Engagement, days: Days = HISTORY) -> DataFrame:
     """Per day, the viewers who went on to comment, then to gift, then to pay.
 

@@ -1,13 +1,19 @@
-"""The audiences of live streams."""
+"""The audiences of live streams, and what their hosts earn from them."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from houselights.days import Days
+from houselights.defaults import LIVE_HISTORY
+from houselights.functions.numbers import sum_or_zero
 from houselights.functions.text import decimal_id
 from houselights.operators.live_views import HOST, HOST_SESSION, ROOM, STREAM_TYPES
-from houselights.operators.sets import stack_labelled
+from houselights.operators.names import host_accounts
+from houselights.operators.sets import stack, stack_labelled
+from houselights.operators.summary import filter_identified
+from houselights.scratch import materialize
 
 STREAM_DAY = ["date", "type", "id"]
 
@@ -42,3 +48,29 @@ def named_live_audience(live_views: DataFrame, hosts: DataFrame, sessions: DataF
         .join(host_names, ["type", "id"], "left")
         .select(*STREAM_DAY, F.coalesce("host_name", "daily_name").alias("name"), "view_count", "viewers", "peak_hour")
     )
+
+
+def host_scorecard(
+    live_views: DataFrame, gifts: DataFrame, directory: DataFrame, days: Days = LIVE_HISTORY
+) -> DataFrame:
+    """Per day and ``host`` account: the audience, the gifts, and the share of that day's viewers who sent one."""
+    # Stored, the accounts can be broadcast if they are few, and otherwise Spark can split the join of a star's views.
+    hosts = materialize(host_accounts(directory).withColumnRenamed("uid", "host"), "host-accounts")
+    views = live_views.where(F.col("type").isin(HOST, HOST_SESSION)).withColumn("id", decimal_id(F.col("vid")))
+    rows = stack(
+        views.join(hosts, "id").selectExpr("date", "host", "uuid", "1 AS view_count"),
+        gifts.selectExpr("date", "to_uuid AS host", "from_uuid AS uuid", "total_price AS gift_price"),
+    )
+    fans = (
+        filter_identified(rows.where(days.covers("date")), "host")
+        .groupBy("date", "host", "uuid")
+        .agg(F.sum("view_count").alias("view_count"), F.sum("gift_price").alias("gift_price"))
+    )
+    watched, gave = ((F.col("uuid") != "") & F.isnotnull(name) for name in ("view_count", "gift_price"))
+    return fans.groupBy("date", "host").agg(
+        sum_or_zero("view_count").alias("view_count"),
+        F.count_if(watched).alias("viewers"),
+        sum_or_zero("gift_price").alias("gift_price"),
+        F.count_if(gave).alias("gifters"),
+        F.try_divide(F.count_if(watched & gave), F.count_if(watched)).alias("conversion"),
+    )

@@ -4,10 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from houselights.analytics import activities, audience, comments, gifting, live, revenue, sketches, traffic
+from houselights.analytics import (
+    activities,
+    audience,
+    comments,
+    gifting,
+    live,
+    retention,
+    revenue,
+    sketches,
+    traffic,
+    watching,
+)
 from houselights.defaults import HISTORY, SEASON
 from houselights.operators import names
 from houselights.operators.catalog import video_catalog
+from houselights.operators.page_flow import REPORT_WEEK
 from houselights.operators.summary import Campaign, campaign_daily_summary, directory_cast, user_daily_summary
 from houselights.scratch import materialize, scratch_folder
 from houselights.sources.raw import Sources
@@ -23,12 +35,17 @@ def platform_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily, weekly and monthly active users, and new users, for every day of the season."""
-    return audience.rolling_active_users(Views.of(spark, data_dir).user_summary, SEASON)
+    return retention.rolling_active_users(Views.of(spark, data_dir).user_summary, SEASON)
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each day's new users who are active again on each later day of the season."""
-    return audience.cohort_retention(Views.of(spark, data_dir).user_summary, SEASON.last)
+    return retention.cohort_retention(Views.of(spark, data_dir).user_summary, SEASON.last)
+
+
+def growth_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each week's new, retained, returned and lapsed users."""
+    return retention.growth_accounting(Views.of(spark, data_dir).user_summary, SEASON)
 
 
 def engagement_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +60,7 @@ def viewing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def user_lifetime_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per user with first and last day, longest streak and lifetime engagement."""
-    return audience.user_lifetime_totals(Views.of(spark, data_dir).user_summary)
+    return retention.user_lifetime_totals(Views.of(spark, data_dir).user_summary)
 
 
 def new_user_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,6 +74,27 @@ def app_version_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
     return audience.app_version_adoption(Views.of(spark, data_dir).plays)
 
 
+def peak_concurrent_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per channel and day, the most devices that watched at once, when that was, and the minutes watched."""
+    return watching.peak_concurrent_viewers(watching.watch_spans(Views.of(spark, data_dir).plays))
+
+
+def channel_switches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five channels to which each channel most often loses its viewers."""
+    return watching.channel_switches(watching.watch_spans(Views.of(spark, data_dir).plays))
+
+
+def anonymous_play_owners(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The anonymous plays that can be credited to an account, because nobody else signs in on their device."""
+    return watching.anonymous_play_owners(Views.of(spark, data_dir).plays)
+
+
+def host_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each host's daily audience and gifts, and the share of the viewers who sent a gift."""
+    views = Views.of(spark, data_dir)
+    return live.host_scorecard(views.live_views, views.gifts, views.sources.table("live_directory"))
+
+
 def named_live_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily audience and peak hour of every live stream, with its name."""
     sources = Sources(spark, data_dir)
@@ -80,13 +118,21 @@ def activity_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return activities.activity_audience_overlap(_activity_rows(spark, data_dir))
 
 
-def campaign_acquisition(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the campaign brings in new people or draws existing users, and whether they stay and pay."""
+def _both_summaries(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     views = Views.of(spark, data_dir)
     # Both summaries read the plays, which are too costly to parse twice.
     facts = views.engagement._replace(plays=materialize(views.plays.select("date", "uuid", "source_id"), "plays"))
-    campaign = Campaign.from_sources(views.sources)
-    return activities.campaign_acquisition(user_daily_summary(facts), campaign_daily_summary(facts, campaign))
+    return user_daily_summary(facts), campaign_daily_summary(facts, Campaign.from_sources(views.sources))
+
+
+def campaign_acquisition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the campaign brings in new people or draws existing users, and whether they stay and pay."""
+    return activities.campaign_acquisition(*_both_summaries(spark, data_dir))
+
+
+def campaign_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether users who join the campaign are more active and pay more afterwards than like users who do not."""
+    return activities.campaign_uplift(*_both_summaries(spark, data_dir), SEASON)
 
 
 def cast_popularity_race(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,6 +167,12 @@ def spend_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.spend_concentration(Views.of(spark, data_dir).payments)
 
 
+def time_to_first_payment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of users who have paid within so many days of their first visit, by what they did on it."""
+    views = Views.of(spark, data_dir)
+    return revenue.time_to_first_payment(views.user_summary, views.payments, SEASON.last)
+
+
 def comment_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Highlight moments: the minutes in which a channel's comments jump above their recent level."""
     return comments.comment_bursts(Views.of(spark, data_dir).comments)
@@ -148,6 +200,13 @@ def catalog_view_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.catalog_view_rollup(sources.table("video_day"), video_catalog(sources.table("media_catalog")))
 
 
+def trending_videos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each day of the report week and each class, the five videos whose views rose most clearly."""
+    sources = Sources(spark, data_dir)
+    catalog = video_catalog(sources.table("media_catalog"))
+    return traffic.trending_videos(sources.table("video_day"), catalog, REPORT_WEEK)
+
+
 def approx_unique_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct devices per channel by day, week and overall, from stored daily sketches."""
     table = DayTable(spark, scratch_folder(spark, "viewer-sketches"), sketches.VIEWER_SKETCH_SCHEMA)

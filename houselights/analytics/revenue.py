@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from houselights.functions.numbers import clamp_non_negative, div
-from houselights.functions.times import MINUTES_PER_DAY, minute_at, minute_index
+from houselights.functions.times import MINUTES_PER_DAY, day_index, minute_at, minute_index
 from houselights.operators.planning import broadcast_if_bounded
+from houselights.operators.sets import stack
 from houselights.operators.summary import filter_identified
 from houselights.operators.timelines import asof_join
 
@@ -93,7 +94,8 @@ def spend_concentration(payments: DataFrame) -> DataFrame:
     """The revenue from the top percent of payers and from each further percent."""
     n, band = F.col("n"), F.col("percent_band")
     first_band, last_band = (div(PERCENT_BANDS * place + n - 1, n) for place in (F.col("before") + 1, F.col("through")))
-    in_band = F.least("through", div(band * n, PERCENT_BANDS)) - F.greatest("before", div((band - 1) * n, PERCENT_BANDS))
+    band_start, band_end = div((band - 1) * n, PERCENT_BANDS), div(band * n, PERCENT_BANDS)
+    in_band = F.least("through", band_end) - F.greatest("before", band_start)
     bands = (
         _ranked_amounts(payments)
         .withColumn("percent_band", F.explode(F.sequence(first_band.cast("int"), last_band.cast("int"))))
@@ -108,3 +110,30 @@ def spend_concentration(payments: DataFrame) -> DataFrame:
     so_far = Window.orderBy("percent_band")
     overall = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return bands.withColumn("cumulative_share", F.sum("money").over(so_far) / F.sum("money").over(overall))
+
+
+def time_to_first_payment(summary: DataFrame, payments: DataFrame, last_day: int) -> DataFrame:
+    """The share of users who have paid within so many ``days`` of their first visit, by what they did on it.
+
+    Recent users have not had the time yet. They count as ``waiting`` only up to ``last_day`` (the Kaplan-Meier
+    estimate), so they do not drag the share down. A purchase before the first visit counts on day 0.
+    """
+    deepest_step = "CASE WHEN gift_num > 0 THEN 'gifted' WHEN barrage_num > 0 THEN 'commented' ELSE 'watched' END"
+    rows = stack(
+        summary.selectExpr("uuid", "date", "date AS visited", f"{deepest_step} AS step"),
+        payments.where(F.col("money") > 0).selectExpr("uuid", "date", "date AS paid"),
+    )
+    users = (
+        filter_identified(rows.where(F.col("date") <= last_day))
+        .groupBy("uuid")
+        .agg(F.min("visited").alias("visited"), F.min("paid").alias("paid"), F.min_by("step", "visited").alias("step"))
+        .where(F.isnotnull("visited"))
+    )
+    followed = clamp_non_negative(day_index(F.coalesce("paid", F.lit(last_day))) - day_index("visited"))
+    curve = Window.partitionBy("first_visit")
+    return (
+        users.groupBy(F.col("step").alias("first_visit"), followed.alias("days"))
+        .agg(F.count("*").alias("waiting"), F.count("paid").alias("first_payers"))
+        .withColumn("waiting", F.sum("waiting").over(curve.orderBy(F.desc("days"))))
+        .withColumn("paid_share", 1 - F.product(F.expr("1 - first_payers / waiting")).over(curve.orderBy("days")))
+    )

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from houselights.functions.numbers import sum_or_zero
-from houselights.operators.ranking import top_with_share
+from houselights.days import Days, previous_day
+from houselights.functions.numbers import clamp_non_negative, sum_or_zero
+from houselights.functions.times import day_index
+from houselights.operators.ranking import top_per_key, top_with_share
 from houselights.operators.sets import stack
 
 
@@ -62,3 +64,24 @@ def catalog_view_rollup(video_days: DataFrame, catalog: DataFrame) -> DataFrame:
         .agg(level.alias("level"), F.sum("vv").alias("vv"), F.count("vid").alias("videos"))
         .select("level", "date", "cid", "pid", "vv", "videos")
     )
+
+
+def trending_videos(video_days: DataFrame, catalog: DataFrame, days: Days, n: int = 5) -> DataFrame:
+    """Per day and class, the videos whose views rose most clearly over the day before.
+
+    ``rise`` is the gain in standard deviations of a count, so that neither a hit's small wobble nor a step from one
+    view to three leads the list.
+    """
+    day_before = Window.partitionBy("vid").orderBy("place").rangeBetween(-1, -1)
+    needed_days = [previous_day(days.first), *Days.between(days.first, days.last)]
+    rising = (
+        video_days.where(F.col("stat_date").isin(needed_days))
+        .groupBy(F.col("stat_date").alias("date"), "vid")
+        .agg(clamp_non_negative(F.sum("vv")).alias("vv"))
+        .withColumn("place", day_index("date"))
+        .withColumn("prior_vv", F.coalesce(F.sum("vv").over(day_before), F.lit(0)))
+        .where(days.covers("date") & (F.col("vv") > F.col("prior_vv")))
+        .withColumn("rise", F.expr("(vv - prior_vv) / sqrt(vv + prior_vv)"))
+    )
+    top = top_per_key(rising.join(catalog, "vid"), ["date", "cid"], [F.desc("rise"), "vid"], n, "trend_rank")
+    return top.select("date", "cid", "trend_rank", "vid", "vid_title", "vv", "prior_vv", "rise")

@@ -18,12 +18,13 @@ from houselights.plans.jobs import JOBS, backfill
 from houselights.plans.loads import replay_rejects
 from houselights.plans.nightly import STAGES, run_nightly
 from houselights.plans.page_report import export_page_report
-from houselights.plans.summaries import repair_summary
+from houselights.plans.summaries import repair_summary, summary_drift
 from houselights.plans.warehouse import Warehouse
 from houselights.query_index import ready_made_queries
 from houselights.session import build_session
 from houselights.settings import Settings
 from houselights.sources.raw import Sources
+from houselights.sources.tables import days_in
 from houselights.streaming.comments import CommentRate
 from houselights.streaming.gifts import GiftLeaderboard, PaymentGiftMatch
 from houselights.streaming.inbox import Inbox
@@ -78,6 +79,14 @@ def _backfill(args: argparse.Namespace) -> None:
     backfill(args.job, args.first, args.last, _sources(args), _warehouse(args))
 
 
+def _check(args: argparse.Namespace) -> None:
+    warehouse, days = _warehouse(args), _period(args)
+    drift = summary_drift(warehouse.engagement(days), warehouse.user_summary, days)
+    if stale_days := days_in(drift.where("missing_rows + extra_rows + stale_rows > 0")):
+        raise SystemExit(f"the user summary differs from the facts on {stale_days}")
+    print("the user summary agrees with the facts")
+
+
 def _repair(args: argparse.Namespace) -> None:
     warehouse = _warehouse(args)
     changes = repair_summary(warehouse.engagement(), warehouse.user_summary, _period(args))
@@ -148,6 +157,7 @@ def _parser() -> argparse.ArgumentParser:
     redo = command("backfill", _backfill, "redo one job for a range of days", sources, warehouse, period)
     redo.add_argument("job", choices=JOBS)
 
+    command("check", _check, "fail if the user summary differs from the stored facts", warehouse, period)
     command("repair", _repair, "merge the late facts of some load days into the user summary", warehouse, period)
 
     replay = command("replay", _replay, "load the quarantined rows that fit wider columns", warehouse, period)

@@ -11,6 +11,8 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+WEEK = 7
+
 OPEN_START = -(2**31)
 OPEN_END = 2**31 - 1
 

@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from houselights.days import WEEK
 from houselights.defaults import TIME_ZONE
 from houselights.functions.numbers import div
 
@@ -43,6 +44,16 @@ def day_at(index: str | Column) -> Column:
     return day_number(F.date_from_unix_date(index))
 
 
+def week_index(day: str | Column, first_day: int) -> Column:
+    """The week in which a ``yyyyMMdd`` day lies, where week 0 begins on ``first_day``."""
+    return F.floor((day_index(day) - day_index(F.lit(first_day))) / WEEK).cast("int")
+
+
+def week_start(week: Column, first_day: int) -> Column:
+    """The ``yyyyMMdd`` day on which a :func:`week_index` begins."""
+    return day_at(day_index(F.lit(first_day)) + WEEK * week)
+
+
 def day_spine(first: int, last: int) -> Column:
     """An array of every ``yyyyMMdd`` day of an inclusive range, to explode rows over the calendar."""
     return F.transform(F.sequence(day_index(F.lit(first)), day_index(F.lit(last)), F.lit(1)), day_at)

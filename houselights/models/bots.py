@@ -35,6 +35,9 @@ ORDINARY_QUANTILE = 0.9
 # The least spread on the logarithmic scale, for signals in which nearly all accounts are equal.
 MIN_SPREAD = 0.5
 
+# How many spreads beyond the ordinary accounts an account scores one half.
+HALF_SCORE_UNITS = 3
+
 
 def account_signals(facts: Engagement, days: Days = HISTORY) -> DataFrame:
     """One row per account that played, commented or gifted, with its ``events`` and the :data:`SIGNALS`."""
@@ -87,7 +90,7 @@ def bot_account_scores(facts: Engagement, days: Days = HISTORY) -> DataFrame:
     """Each account's ``score`` from 0 (ordinary) toward 1, the ``main_signal`` behind it, and all its signals.
 
     A signal's excess is how far it lies beyond the ordinary accounts, in units of their own spread. The score rises
-    with the length of the vector of excesses and is one half at three units.
+    with the length of the vector of excesses.
     """
     accounts = materialize(account_signals(facts, days), "account-signals")
     bulk = accounts.agg(*(F.percentile_approx(F.log1p(name), [0.5, ORDINARY_QUANTILE]) for name in SIGNALS)).first()
@@ -96,6 +99,11 @@ def bot_account_scores(facts: Engagement, days: Days = HISTORY) -> DataFrame:
         median, ordinary = quantiles or (0.0, 0.0)
         excesses[name] = F.greatest((F.log1p(name) - ordinary) / max(ordinary - median, MIN_SPREAD), F.lit(0.0))
     length = F.sqrt(reduce(operator.add, (excess * excess for excess in excesses.values())))
-    greatest = F.greatest(*(F.struct(excess.alias("by"), F.lit(name).alias("name")) for name, excess in excesses.items()))
-    main_signal = F.when(length > 0, greatest["name"])
-    return accounts.select("uuid", (length / (length + 3)).alias("score"), main_signal.alias("main_signal"), "events", *SIGNALS)
+    named = (F.struct(excess.alias("by"), F.lit(name).alias("name")) for name, excess in excesses.items())
+    return accounts.select(
+        "uuid",
+        (length / (length + HALF_SCORE_UNITS)).alias("score"),
+        F.when(length > 0, F.greatest(*named)["name"]).alias("main_signal"),
+        "events",
+        *SIGNALS,
+    )

@@ -12,13 +12,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from houselights.days import Days, add_days
+from houselights.days import WEEK, Days, add_days
 from houselights.defaults import HISTORY_START
-from houselights.functions.numbers import sum_or_zero
 from houselights.functions.platforms import PLAY_PLATFORMS
 from houselights.functions.times import day_index
 from houselights.operators.sets import stack
-from houselights.sources.literals import date_spine
+from houselights.sources.literals import hour_spine
 
 TRAINING_DAYS = 56
 
@@ -31,13 +30,9 @@ OUTAGE_PLAYS = 10
 
 def hourly_plays(plays: DataFrame, days: Days, platforms: Sequence[str]) -> DataFrame:
     """The ``actual`` plays of every platform, day and hour, including the hours without any."""
-    counted = plays.where(days.covers("date") & F.col("bid").isin(*platforms)).selectExpr("bid", "date", "hour", "1 AS n")
-    every_hour = (
-        date_spine(plays.sparkSession, days)
-        .withColumn("bid", F.explode(F.lit(list(platforms))))
-        .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23))))
-    )
-    return stack(counted, every_hour).groupBy("bid", "date", "hour").agg(sum_or_zero("n").alias("actual"))
+    counted = plays.where(days.covers("date") & F.col("bid").isin(*platforms)).withColumn("n", F.lit(1))
+    every_hour = hour_spine(plays.sparkSession, days).withColumn("bid", F.explode(F.lit(list(platforms))))
+    return stack(counted, every_hour).groupBy("bid", "date", "hour").agg(F.count("n").alias("actual"))
 
 
 def _per(*keys: str) -> WindowSpec:
@@ -50,7 +45,8 @@ def _with_ordinary_totals(hours: DataFrame) -> DataFrame:
     An outage is an hour that was not seen, and its day's total is scaled up from the other hours.
     """
     seen, usual, total = F.col("seen"), F.col("usual"), F.col("total")
-    seen_share = F.try_divide(F.sum(F.when(seen.isNotNull(), usual)).over(_per("date")), F.sum(usual).over(_per("date")))
+    whole_day = _per("date")
+    seen_share = F.try_divide(F.sum(F.when(seen.isNotNull(), usual)).over(whole_day), F.sum(usual).over(whole_day))
     usual_total = F.median(total).over(_per("weekday"))
     return (
         hours.withColumn("seen", F.when(F.col("day") <= 0, F.col("actual")))
@@ -71,7 +67,7 @@ def hourly_play_forecast(
         hourly_plays(plays, days, platforms)
         .repartition("bid")
         .withColumn("day", day_index("date") - day_index(F.lit(cutoff)))
-        .withColumn("weekday", F.pmod(day, F.lit(7)))
+        .withColumn("weekday", F.pmod(day, F.lit(WEEK)))
     )
     # The least-squares slope of the log totals, comparing each day only with the same weekday of other weeks.
     ordinary_day = F.when(total.isNotNull(), day)

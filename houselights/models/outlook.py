@@ -11,14 +11,13 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from houselights.days import WEEK
 from houselights.functions.numbers import sum_or_zero
 from houselights.functions.times import day_index
 from houselights.operators.sets import stack
 from houselights.operators.summary import filter_identified
 from houselights.scratch import materialize
 
-WEEK = 7
-
 # What is summed over a user's past rows. Rows with ``visits`` come from the summary, the others are payments.
 PAST_TOTALS = {
     "active_days": "visits",

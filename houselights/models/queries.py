@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from houselights.analytics.audience import user_lifetime_totals
+from houselights.analytics.retention import user_lifetime_totals
 from houselights.defaults import MODEL_CUTOFF
 from houselights.models import bots, forecast, outlook, recommendations, segments, topics
 from houselights.operators.live_views import stream_views

@@ -1,4 +1,4 @@
-"""Watching the feeds: rows that came late and hours in which nothing came."""
+"""Watching the feeds: rows that came late, hours in which nothing came, and hours that were far from usual."""
 
 from __future__ import annotations
 
@@ -7,11 +7,10 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from houselights.days import Days
-from houselights.functions.numbers import div
-from houselights.functions.times import day_at, day_index
+from houselights.days import WEEK, Days
+from houselights.functions.times import day_index
 from houselights.operators.sets import stack, stack_labelled
-from houselights.sources.literals import literal_table
+from houselights.sources.literals import hour_spine
 
 
 def filter_misfiled(facts: DataFrame) -> DataFrame:
@@ -26,27 +25,44 @@ def late_rows(facts: Mapping[str, DataFrame]) -> DataFrame:
     return counts.agg((day_index("load_date") - day_index("date")).alias("days_late"), F.count("*").alias("row_count"))
 
 
-def feed_gaps(facts: Mapping[str, DataFrame], calendars: Mapping[str, Days]) -> DataFrame:
-    """Each run of hours in which a source has no row, within that source's range of days.
+def hourly_rows(facts: Mapping[str, DataFrame], calendars: Mapping[str, Days]) -> DataFrame:
+    """The ``row_count`` of every ``source``, ``date`` and ``hour`` of that source's calendar, 0 included.
 
-    Gaps are the distances between filled hours. The hours just outside the range count as filled, which closes the
-    gaps at its ends. The window sees one row per hour, however large the facts are.
+    Late rows count for their own hour. The result has one row per hour, however large the facts are.
     """
-    hours = {
-        name: fact.where(F.col("date").isin(*calendars[name]) & F.col("hour").between(0, 23)).select("date", "hour")
-        for name, fact in facts.items()
-    }
-    filled = stack_labelled("source", hours).distinct()
-    ends = [end for name in facts for end in ((name, calendars[name].first, -1), (name, calendars[name].last, 24))]
-    marks = stack(filled, literal_table(filled.sparkSession, ends, "source string, date int, hour int"))
-    start = F.col("slot") + 1
+
+    def hours_of(fact: DataFrame, calendar: Days) -> DataFrame:
+        within = fact.where(F.col("date").isin(*calendar) & F.col("hour").between(0, 23))
+        return stack(within.selectExpr("date", "hour", "true AS present"), hour_spine(fact.sparkSession, calendar))
+
+    hours = stack_labelled("source", {name: hours_of(fact, calendars[name]) for name, fact in facts.items()})
+    return hours.groupBy("source", "date", "hour").agg(F.count("present").alias("row_count"))
+
+
+def feed_gaps(hours: DataFrame) -> DataFrame:
+    """The first hour and the length of each run of :func:`hourly_rows` in which a source has no row."""
+    # The hours of one gap all follow the same number of rows.
+    rows_so_far = F.sum("row_count").over(Window.partitionBy("source").orderBy("date", "hour"))
+    return (
+        hours.withColumn("rows_so_far", rows_so_far)
+        .where(F.col("row_count") == 0)
+        .groupBy("source", "rows_so_far")
+        .agg(F.min(F.struct("date", "hour")).alias("start"), F.count("*").cast("int").alias("gap_hours"))
+        .select("source", "start.date", "start.hour", "gap_hours")
+    )
+
+
+def volume_alerts(hours: DataFrame, factor: int = 3, deviations: int = 4) -> DataFrame:
+    """The :func:`hourly_rows` that are a ``drop`` or a ``surge`` against the median of that hour in the week before.
+
+    This finds the partial outages and the doubled deliveries that leave no gap. The two counts must differ by
+    ``factor`` and by some standard ``deviations`` of a count, so that quiet hours raise no alert by chance.
+    """
+    week_before = Window.partitionBy("source", "hour").orderBy("date").rowsBetween(-WEEK, -1)
+    usual = F.when(F.count("*").over(week_before) == WEEK, F.percentile("row_count", 0.5).over(week_before))
+    lesser, greater = F.least("row_count", "usual_rows"), F.greatest("row_count", "usual_rows")
     return (
-        marks.withColumn("slot", day_index("date") * 24 + F.col("hour"))
-        .select(
-            "source",
-            day_at(div(start, 24).cast("int")).alias("date"),
-            (start % 24).alias("hour"),
-            (F.lead("slot").over(Window.partitionBy("source").orderBy("slot")) - start).alias("gap_hours"),
-        )
-        .where(F.col("gap_hours") > 0)
+        hours.withColumn("usual_rows", usual.cast("bigint"))
+        .where((greater > factor * lesser) & (greater - lesser > deviations * F.sqrt(greater)))
+        .withColumn("alert", F.when(F.col("row_count") == lesser, "drop").otherwise("surge"))
     )

@@ -21,6 +21,13 @@ def _entries(directory: DataFrame, kind: str) -> DataFrame:
     return directory.where(F.col("kind") == kind).select("id", "uid", F.col("display_name").alias("name"))
 
 
+def host_accounts(directory: DataFrame) -> DataFrame:
+    """``id`` and ``uid`` of the directory's users whose id belongs to exactly one account."""
+    listed = _entries(directory, "user").where(F.col("uid") != "")
+    accounts = listed.groupBy("id").agg(F.min("uid").alias("uid"), F.max("uid").alias("last_uid"))
+    return accounts.where("uid = last_uid").drop("last_uid")
+
+
 def watched_streams(records: DataFrame, types: Sequence[int] = STREAM_TYPES, days: Days = ALL_DAYS) -> DataFrame:
     """The ``view_count`` of each ``date``, ``type`` and ``vid``. Sessions are told apart by their ``liveid`` too."""
     views = filter_view_days(records.where(F.col("stream_type").isin(*types)), days)

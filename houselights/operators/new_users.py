@@ -6,14 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from houselights.days import ALL_DAYS, Days
-from houselights.operators.profiles import ATTRIBUTES
+from houselights.operators.profiles import ATTRIBUTES, CONFIDENTIAL
 from houselights.operators.quality import TableRules
 from houselights.operators.summary import filter_identified
 
 NEW_USERS = TableRules(
     columns={"date": "int", "uuid": "string", **dict.fromkeys(ATTRIBUTES, "string")},
     widths={**dict.fromkeys(ATTRIBUTES, 50), "sex": 10, "mobile": 20, "is_vip": 10},
-    confidential=("birthday", "mobile"),
+    confidential=CONFIDENTIAL,
 )
 
 
@@ -22,8 +22,8 @@ def first_seen(summary: DataFrame, days: Days = ALL_DAYS, *totals: Column) -> Da
 
     The summary must reach back to the start of the history. One aggregation then serves any number of days.
     """
-    first_seen = filter_identified(summary).groupBy("uuid").agg(F.min("date").alias("date"), *totals)
-    return first_seen.where(days.covers("date"))
+    users = filter_identified(summary).groupBy("uuid").agg(F.min("date").alias("date"), *totals)
+    return users.where(days.covers("date"))
 
 
 def new_user_candidates(users: DataFrame, profiles: DataFrame) -> DataFrame:

@@ -36,6 +36,7 @@ KEY_PAGES = (
     "首页频道页||动漫",
     "王牌强档",
 )
+REPORT_WEEK = Days.between(20161024, 20161030)
 REPORT_PLATFORMS = {"9": "android", "12": "iphone"}
 
 
@@ -44,7 +45,7 @@ class ReportScope:
     """The key pages, period and platforms of a report. Page tables hold platform codes, video tables their names."""
 
     targets: Sequence[str] = KEY_PAGES
-    days: Days = Days.between(20161024, 20161030)
+    days: Days = REPORT_WEEK
     platforms: Mapping[str, str] = field(default_factory=REPORT_PLATFORMS.copy)
     top_n: int = 100
     page_types: Mapping[str, Sequence[str]] = field(default_factory=pages.PAGE_TYPES.copy)

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from houselights.functions import json_objects
+from houselights.functions.times import day_number
 from houselights.operators.planning import evaluate_once
 
 # Each attribute's column and its field in a reply.
@@ -20,6 +21,9 @@ ATTRIBUTES = {
     "vip_expiretime": "vipExpiretime",
 }
 
+# The attributes that are kept only where they are needed: in the current profiles and the new-user tables.
+CONFIDENTIAL = ("birthday", "mobile")
+
 # What the service sends for a user who gave no birthday.
 DEFAULT_BIRTHDAY = "1970-01-01"
 
@@ -74,3 +78,21 @@ def current_profiles(entries: DataFrame, known: DataFrame | None = None) -> Data
     )
     columns = ("uuid", "response_id", "fetched_at", "first_fetched_at", "entry_key", *ATTRIBUTES)
     return latest.select("uuid", "first_fetched_at", "entry.*").select(*columns)
+
+
+def profile_history(entries: DataFrame) -> DataFrame:
+    """Each version of a user's profile, from the day ``valid_from`` to just before ``valid_until``; null if current.
+
+    A day's most recent entry stands for the day, so a user has at most one row per day however often they were
+    answered. The :data:`CONFIDENTIAL` attributes are not tracked.
+    """
+    version = F.struct(*(name for name in ATTRIBUTES if name not in CONFIDENTIAL)).alias("version")
+    in_order = Window.partitionBy("uuid").orderBy("valid_from")
+    return (
+        entries.where(F.col("uuid") != "")
+        .groupBy("uuid", day_number("fetched_at").alias("valid_from"))
+        .agg(F.max_by(version, F.struct(*RECENCY)).alias("version"))
+        .withColumn("previous", F.lag("version").over(in_order))
+        .where(~F.col("previous").eqNullSafe(F.col("version")))
+        .select("uuid", "valid_from", F.lead("valid_from").over(in_order).alias("valid_until"), "version.*")
+    )

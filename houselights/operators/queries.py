@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from houselights.defaults import SEASON
-from houselights.operators import catalog, gifts, monitoring, names, page_flow, plays, summary
+from houselights.operators import catalog, gifts, monitoring, names, page_flow, plays, profiles, summary
 from houselights.operators.feeds import FEEDS, GIFT_FEED, PLAY_FEED
 from houselights.operators.new_users import first_seen
 from houselights.operators.page_flow import ReportScope
@@ -84,17 +84,31 @@ def profile_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return Views.of(spark, data_dir).profile_entries
 
 
+def profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each version of every user's profile with the days on which it held, for joining facts to it as it was then."""
+    return profiles.profile_history(Views.of(spark, data_dir).profile_entries)
+
+
 def late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The plays and gifts that are stored under another day than their own, counted by both days."""
     sources = Sources(spark, data_dir)
     return monitoring.late_rows({feed.name: feed.rows(sources) for feed in (PLAY_FEED, GIFT_FEED)})
 
 
+def _hourly_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    sources = Sources(spark, data_dir)
+    calendars = {feed.name: feed.days_of(SEASON) for feed in FEEDS}
+    return monitoring.hourly_rows({feed.name: feed.rows(sources) for feed in FEEDS}, calendars)
+
+
 def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of hours during the season in which a feed delivered nothing."""
-    sources = Sources(spark, data_dir)
-    calendars = {feed.name: SEASON.clip(first=feed.history.first) for feed in FEEDS}
-    return monitoring.feed_gaps({feed.name: feed.rows(sources) for feed in FEEDS}, calendars)
+    return monitoring.feed_gaps(_hourly_rows(spark, data_dir))
+
+
+def feed_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hours of the season in which a feed delivered far less or far more than is usual for that hour."""
+    return monitoring.volume_alerts(_hourly_rows(spark, data_dir))
 
 
 def name_lookup_misses(spark: SparkSession, data_dir: str) -> DataFrame:

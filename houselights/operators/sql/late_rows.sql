@@ -1,5 +1,5 @@
 SELECT source, date, load_date,
-    date_diff('day', strptime(date::VARCHAR, '%Y%m%d'), strptime(load_date::VARCHAR, '%Y%m%d'))::INT AS days_late,
+    date_diff('day', strptime(printf('%08d', date), '%Y%m%d'), strptime(load_date::VARCHAR, '%Y%m%d'))::INT AS days_late,
     count(*) AS row_count
 FROM (
     SELECT 'plays' AS source, date, load_date FROM play_events

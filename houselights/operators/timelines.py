@@ -69,7 +69,8 @@ def asof_join(rows: DataFrame, states: DataFrame, key: str, time: str, tolerance
     """
     moment, block = F.col(time), F.floor(F.col(time) / tolerance)
     values = [column for column in states.columns if column != key]
-    offers = states.select(key, time, F.struct(*values).alias(name), F.explode(F.array(block, block + 1)).alias("_block"))
+    both_blocks = F.explode(F.array(block, block + 1)).alias("_block")
+    offers = states.select(key, time, F.struct(*values).alias(name), both_blocks)
     probes = rows.select(key, time).distinct().withColumn("_block", block)
     # A range frame includes the rows of the same instant, so a state at the row's own time counts.
     so_far = Window.partitionBy(key, "_block").orderBy(time)

@@ -36,7 +36,8 @@ def report_tables(flows: DataFrame, catalog: DataFrame, sources: Sources, scope:
     }
     for name, (break_down, _) in BREAKDOWNS.items():
         for direction in DIRECTIONS:
-            tables[f"{direction}_by_{name}"] = break_down(flows.where(F.col("direction") == direction)).drop("direction")
+            one_way = flows.where(F.col("direction") == direction)
+            tables[f"{direction}_by_{name}"] = break_down(one_way).drop("direction")
     return tables
 
 

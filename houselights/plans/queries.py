@@ -105,6 +105,14 @@ def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return _for_each(FEEDS, spark, quarantine)
 
 
+def reject_replay(spark: SparkSession, data_dir: str, ip_width: int = 45) -> DataFrame:
+    """The comment table after its address column was widened for IPv6 and the quarantine was judged again."""
+    warehouse = Warehouse.scratch(spark)
+    loads.load_feed(feeds.COMMENT_FEED, Sources(spark, data_dir), warehouse)
+    loads.replay_rejects(feeds.COMMENT_FEED.widened(ip=ip_width), warehouse)
+    return warehouse.facts(feeds.COMMENT_FEED).read()
+
+
 def play_history_scan(spark: SparkSession, data_dir: str, first: int = 20160801, last: int = 20160807) -> DataFrame:
     """The stored plays of a range of event days, counted by event day, load day and platform."""
     days, table = Days.between(first, last), Warehouse.scratch(spark).facts(feeds.PLAY_FEED)

@@ -1,4 +1,4 @@
-"""Writing the user and campaign summaries, and repairing them when facts come late."""
+"""Writing the user and campaign summaries, checking them against the facts, and repairing them."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from houselights.days import ALL_DAYS, Days
 from houselights.defaults import HISTORY, HISTORY_START
+from houselights.operators.sets import stack_labelled
 from houselights.operators.summary import (
     MEASURES,
     SUMMARY_KEYS,
@@ -24,6 +25,27 @@ def write_summary(facts: Engagement, table: DayTable, days: Days = HISTORY) -> N
     table.replace(user_daily_summary(facts, days.clip(first=HISTORY_START)), days)
 
 
+def summary_drift(facts: Engagement, table: DayTable, days: Days = HISTORY) -> DataFrame:
+    """Per day, how the stored summary differs from the facts as they stand. Nothing is written.
+
+    ``missing_rows`` are not stored, ``extra_rows`` no longer follow from the facts and ``stale_rows`` have other
+    values. Each measure is what the stored day falls short by. A day with any such rows needs a backfill.
+    """
+    sign = F.col("sign")
+    differences = (
+        stack_labelled("sign", {1: user_daily_summary(facts, days.clip(first=HISTORY_START)), -1: table.read(days)})
+        .groupBy(*SUMMARY_KEYS)
+        .agg(F.sum(sign).alias("sign"), *(F.sum(sign * F.col(name)).alias(name) for name in MEASURES))
+    )
+    differs = F.expr(" OR ".join(f"{name} != 0" for name in MEASURES))
+    return differences.groupBy("date").agg(
+        F.count_if(sign > 0).alias("missing_rows"),
+        F.count_if(sign < 0).alias("extra_rows"),
+        F.count_if((sign == 0) & differs).alias("stale_rows"),
+        *(F.sum(name).alias(name) for name in MEASURES),
+    )
+
+
 def late_user_days(facts: Engagement, load_days: Days = ALL_DAYS) -> DataFrame:
     """``date`` and ``uuid`` of each play and gift that the given load days brought for an earlier day."""
     late = load_days.covers("load_date") & HISTORY.covers("date") & (F.col("date") < F.col("load_date"))

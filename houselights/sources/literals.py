@@ -22,3 +22,8 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
 def date_spine(spark: SparkSession, days: Days) -> DataFrame:
     """One row with ``date`` for every selected day."""
     return literal_table(spark, [(day,) for day in days], "date int")
+
+
+def hour_spine(spark: SparkSession, days: Days) -> DataFrame:
+    """One row with ``date`` and ``hour`` for every hour of the selected days."""
+    return literal_table(spark, [(day, hour) for day in days for hour in range(24)], "date int, hour int")

@@ -20,6 +20,7 @@ ADDRESSES = ["192.0.2.1"] * 6 + ["192.0.2.2", "2001:db8:0:0:0:0:0:1234", "", Non
 DAYS = ["2016-07-16", "2016-07-17", "2016-07-31", "2016-08-01", "2016-08-06", "2016-08-13", "2016-08-20", "2016-08-21"]
 CLOCKS = ["00:00:00", "00:00:59", "00:01:00", "00:29:30", "00:30:00", "00:31:00", "11:59:59", "12:00:00", "23:59:59"]
 PAGES = [*KEY_PAGES[:2] * 3, "", "点播||a", "点播||b||c", "离线播放||A", "点播", "||x", "开通会员", "其他页", '说,"x"\n', None]
+BIRTHDAYS = ["1970-01-01", "0000-00-00", "1998-08-01", "1996-02-29", "1981-07-18", "2020-01-01", "1990-1-1", None]
 AMOUNTS = [0, 1, 5, 5, 12, -8, 3_000_000_000, None]
 
 
@@ -41,6 +42,9 @@ class _Draw(random.Random):
     def record(self, **choices: list) -> dict:
         return {name: self.choice(values) for name, values in choices.items()}
 
+    def with_repeats(self, table: list[dict]) -> list[dict]:
+        return [row for row in table for _ in range(self.choice([1] * 14 + [2, 5]))]
+
     def some_of(self, record: dict) -> dict:
         return {name: value for name, value in record.items() if self.random() < 0.9}
 
@@ -61,13 +65,15 @@ def _line(draw: _Draw) -> dict:
     broken = [payload[:-2], payload + "x", f"{payload},{payload}", payload + "\t", "[]", "[1]", "3", "null", ""]
     payload = draw.choice([payload] * 40 + [payload.replace('"', "'")] * 4 + broken)
     time = draw.time()
-    stamp = draw.choice([moment(time).strftime("%Y%m%d%H%M%S")] * 30 + ["20160230120000", "197001010000", "999912312359", "-"])
+    odd_stamps = ["20160230120000", "197001010000", "999912312359", "-"]
+    stamp = draw.choice([moment(time).strftime("%Y%m%d%H%M%S")] * 30 + odd_stamps)
     return {"load_date": draw.load_date(time), "file_name": "a.log", "line": log_line(payload, stamp)}
 
 
 def _comment(draw: _Draw) -> dict:
     texts = ["666", "Wow", "wow ", "Ｗow", "你好世界", "😀" * 255, "x" * 256, " ", "", None]
-    fields = draw.record(device=["phone", "max-app", "tv", None], video_id=CHANNELS, barrage_content=texts, ip=ADDRESSES)
+    clients = ["phone", "max-app", "tv", None]
+    fields = draw.record(device=clients, video_id=CHANNELS, barrage_content=texts, ip=ADDRESSES)
     return {**fields, "create_time": draw.seconds(), "uuid": draw.account()}
 
 
@@ -112,7 +118,7 @@ def _view(draw: _Draw) -> dict:
 def _reply(draw: _Draw, response_id: int) -> dict:
     def profile() -> dict:
         fields = draw.record(
-            birthday=["1970-01-01", "0000-00-00", "1998-08-01", "1996-02-29", "1981-07-18", "2020-01-01", "1990-1-1", None],
+            birthday=BIRTHDAYS,
             sex=[1, "2", None],
             province=["东", "西", "", None],
             nickname=["n", 'say "hi"', "😀" * 50, "n" * 51, None],
@@ -121,7 +127,8 @@ def _reply(draw: _Draw, response_id: int) -> dict:
         )
         return draw.some_of({**fields, "uuid": draw.account()})
 
-    entries = {f"k{draw.randrange(30)}": draw.choice([profile()] * 9 + ['{"uuid": "u1"}', None, [1]]) for _ in range(12)}
+    no_objects = ['{"uuid": "u1"}', None, [1]]
+    entries = {f"k{draw.randrange(30)}": draw.choice([profile()] * 9 + no_objects) for _ in range(12)}
     body = json.dumps({"code": 200, "msg": entries})
     body = draw.choice([body] * 20 + [body[:-1], body + "}", '{"msg": []}', '{"msg": "error"}', f"[{body}]", None])
     return {"response_id": response_id, "fetched_at": moment(draw.choice(DAYS[1:5])), "body": body}
@@ -153,13 +160,13 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
             for _ in range(200)
         ],
         "video_day": [
-            draw.record(stat_date=traffic["stat_date"], bid=["android", "iphone", "Android"], vid=[*range(22), None], vv=counts)
+            draw.record(**traffic | {"bid": ["android", "iphone", "Android"]}, vid=[*range(22), None], vv=counts)
             for _ in range(200)
         ],
     }
     titles, parents = ["a", "b", "A", "a ", "", None], [0, 1, 1, 2, 9, None]
     return {
-        **{name: [row for row in table for _ in range(draw.choice([1] * 14 + [2, 5]))] for name, table in repeatable.items()},
+        **{name: draw.with_repeats(table) for name, table in repeatable.items()},
         "profile_response": [_reply(draw, response_id) for response_id in range(60)],
         "media_catalog": [
             {"id": number, "kind": kind, **draw.record(title=titles, pid=parents, rootid=parents)}

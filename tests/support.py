@@ -123,7 +123,7 @@ def sql_rows(data_dir: str, sql: str) -> list[tuple]:
 def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
     """The frame has the columns, types and rows that the SQL gives over a folder's raw tables."""
     actual, expected = frame.toArrow(), duck(data_dir).sql(sql).to_arrow_table()
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert actual.num_rows == expected.num_rows
     for got, wanted in zip(_in_order(actual), _in_order(expected)):
         assert got == tuple(pytest.approx(v, rel=1e-9) if isinstance(v, float) else v for v in wanted), (got, wanted)

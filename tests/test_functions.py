@@ -14,7 +14,8 @@ def test_cents_become_units_with_halves_away_from_zero(spark):
 
 def test_an_exact_half_in_a_quotient_goes_up(spark):
     quotient = numbers.rounded_quotient(F.col("x")[0], F.col("x")[1], 4).cast("double")
-    assert evaluate(spark, quotient, "array<bigint>", [[1, 160], [23, 160], [10, 30], [1, 0]]) == [0.0063, 0.1438, 0.3333, None]
+    pairs = [[1, 160], [23, 160], [10, 30], [1, 0]]
+    assert evaluate(spark, quotient, "array<bigint>", pairs) == [0.0063, 0.1438, 0.3333, None]
 
 
 def test_percentages_have_five_decimals(spark):

@@ -6,7 +6,9 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from houselights.graphs import numbering
 from houselights.graphs.components import connected_components, strong_components
 from houselights.graphs.links import sharded_links
 from houselights.graphs.page_rank import page_rank
@@ -64,7 +66,8 @@ def exact_page_rank(links):
         weights[nodes.index(src), nodes.index(dst)] += weight
     weights[weights.sum(axis=1) == 0] = 1
     chances = weights / weights.sum(axis=1, keepdims=True)
-    return dict(zip(nodes, np.linalg.solve(np.eye(len(nodes)) - 0.85 * chances.T, np.full(len(nodes), 0.15 / len(nodes)))))
+    jumps = np.full(len(nodes), 0.15 / len(nodes))
+    return dict(zip(nodes, np.linalg.solve(np.eye(len(nodes)) - 0.85 * chances.T, jumps)))
 
 
 def test_connected_components_follow_long_chains_and_stars(spark):
@@ -87,6 +90,13 @@ def test_a_hubs_links_are_spread_and_each_is_still_followed_once(spark):
         assert rows(followed, "src", "dst") == sorted(links[:-1])
 
 
+def test_names_whose_numbers_collide_are_numbered_again(spark, monkeypatch):
+    monkeypatch.setattr(numbering, "_number", lambda name, seed: F.xxhash64(name) * F.lit(min(seed, 1)))
+    graph = numbering.number_graph(links_of(spark, [("a", "b"), ("a", "b"), ("b", "c")]))
+    assert len({graph.find(name) for name in "abc"}) == 3
+    assert rows(graph.links, "weight") == [(1,), (2,)]
+
+
 def test_page_importance_is_within_a_thousandth_of_the_exact_solution(spark, odd_dir):
     exact = exact_page_rank(sql_rows(odd_dir, spec("page_moves")))
     assert dict(rows(page_importance(spark, odd_dir))) == pytest.approx(exact, rel=1e-3)
@@ -108,7 +118,8 @@ def test_nothing_is_reached_from_a_start_or_goal_outside_the_graph(spark):
 def test_similar_streams_are_exactly_those_of_brute_force(spark, min_jaccard):
     draw = random.Random(3)
     audiences = {
-        f"s{n:03}": {"kiosk", *(f"v{n % 6}-{draw.randrange(25)}" for _ in range(draw.randrange(5, 45)))} for n in range(90)
+        f"s{n:03}": {"kiosk", *(f"v{n % 6}-{draw.randrange(25)}" for _ in range(draw.randrange(5, 45)))}
+        for n in range(90)
     }
     audiences["everyone"] = set().union(*audiences.values())
     audiences |= {"twelve": {f"x{n}" for n in range(12)}, "forty": {f"x{n}" for n in range(40)}}

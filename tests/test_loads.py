@@ -34,7 +34,8 @@ def test_a_missing_log_root_is_an_error_and_not_an_empty_day(spark, tmp_path):
 
 
 def test_late_plays_do_not_displace_an_earlier_load(make_sources, warehouse, tmp_path):
-    write_log(tmp_path / "logs", "a.log", [play("2016-07-17 10:00", "first"), play("2016-07-17 11:00", "late", 20160718)])
+    lines = [play("2016-07-17 10:00", "first"), play("2016-07-17 11:00", "late", 20160718)]
+    write_log(tmp_path / "logs", "a.log", lines)
     sources = replace(make_sources(), log_root=str(tmp_path / "logs"))
     for day in (20160717, 20160718, 20160718):
         load_feed(PLAY_FEED, sources, warehouse, Days.of([day]))
@@ -52,8 +53,9 @@ def test_a_backfill_replaces_rows_rejects_and_audits_of_its_days_only(make_sourc
     corrected = make_sources(live_hour_fact=[view(20160801, "ignored"), view(20160802, "2")])
     backfill("live_view_load", 20160802, 20160803, corrected, warehouse)
 
-    assert rows(warehouse.facts(LIVE_VIEW_FEED).read(), "date", "vid") == [(days[0], "1"), (days[0], "1"), (days[1], "2")]
-    assert rows(warehouse.facts(LIVE_VIEW_FEED).rejects(), "load_date", "reason") == [(days[0], "too_long")]
+    table = warehouse.facts(LIVE_VIEW_FEED)
+    assert rows(table.read(), "date", "vid") == [(days[0], "1"), (days[0], "1"), (days[1], "2")]
+    assert rows(table.rejects(), "load_date", "reason") == [(days[0], "too_long")]
     assert rows(warehouse.audit(LIVE_VIEW_FEED).read().drop("percentage")) == [
         (days[0], 3, 2, "66.66667%"),
         (days[1], 1, 1, "100.00000%"),
@@ -78,7 +80,10 @@ def test_a_failed_read_leaves_everything_as_it_was(make_sources, warehouse):
 
 def test_an_input_can_come_from_any_dataframe(spark, make_sources):
     record = order("2016-07-17 10:00", cents=250, platform_id=110, order_status=3)
-    schema = "create_time int, pay_account string, paid_amount int, platform_id int, product_id int, title string, order_status int"
+    schema = (
+        "create_time int, pay_account string, paid_amount int, platform_id int, product_id int, title string, "
+        "order_status int"
+    )
     sources = replace(make_sources(), overrides={"pay_order": literal_table(spark, [record.values()], schema)})
     assert rows(PAYMENT_FEED.rows(sources)) == [(20160717, "1", 10, 0, "1", "month", "a", 3)]
 

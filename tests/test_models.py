@@ -19,7 +19,8 @@ from tests.support import assert_matches_sql, comment, duck, evaluate, gift, pla
 OUTCOMES = """
     SELECT uuid, (DATE '2016-08-13' - max(day) FILTER (date <= 20160813))::INT AS idle_days,
         NOT bool_or(date BETWEEN 20160814 AND 20160820) AS churned,
-        (SELECT count(*) FROM payment_events p WHERE p.uuid = u.uuid AND money > 0 AND date <= 20160813) AS prior_payments,
+        (SELECT count(*) FROM payment_events p WHERE p.uuid = u.uuid AND money > 0 AND date <= 20160813)
+            AS prior_payments,
         uuid IN (SELECT uuid FROM payment_events WHERE money > 0 AND date BETWEEN 20160814 AND 20160820) AS paid
     FROM user_days u
     GROUP BY uuid
@@ -124,7 +125,8 @@ def test_the_forecast_follows_trend_and_weekdays_past_a_gala_and_outages(spark):
     factors = {(20160806, hour): 4 for hour in range(24)} | {(20160809, hour): 0 for hour in range(24)}
     factors |= {(20160811, hour): 0 for hour in (20, 21, 22)}
     counts = [("9", day, hour, usual(day, hour) * factors.get((day, hour), 1)) for day in SEASON for hour in range(24)]
-    plays = literal_table(spark, counts, "bid string, date int, hour int, n int").selectExpr("*", "explode(array_repeat(1, n))")
+    hourly = literal_table(spark, counts, "bid string, date int, hour int, n int")
+    plays = hourly.selectExpr("*", "explode(array_repeat(1, n))")
     hours = rows(forecast.hourly_play_forecast(plays, MODEL_CUTOFF, platforms=["9", "unused"]))
     assert [row[4] for row in hours] == pytest.approx([row[3] for row in hours], rel=0.03)
 

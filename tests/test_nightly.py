@@ -45,6 +45,7 @@ def test_a_failed_load_holds_back_its_dependants_until_a_restart(make_sources, w
 
     plays = data_files(f"{warehouse.root}/plays")
     resumed = run_nightly(20160720, make_sources(**TABLES), warehouse)
-    assert {name for name, days in resumed.items() if days} == {"gift_load", *(name for name in JOBS if JOBS[name].needs)}
+    dependants = {name for name, job in JOBS.items() if job.needs}
+    assert {name for name, days in resumed.items() if days} == {"gift_load", *dependants}
     assert plays and data_files(f"{warehouse.root}/plays") == plays
     assert warehouse.user_summary.read().count() == 4

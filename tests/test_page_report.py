@@ -9,6 +9,7 @@ from houselights.cli import main
 from houselights.days import Days
 from houselights.operators.page_flow import ReportScope, page_sources
 from houselights.sources.exports import ReportFolder
+from houselights.sources.files import partition_name
 from houselights.sources.literals import literal_table
 from tests.support import rows
 
@@ -17,7 +18,8 @@ SCOPE = ReportScope(targets=["home||main"], days=Days.of([DAY]), platforms={"9":
 
 
 def moves(views):
-    return [{"stat_date": DAY, "bid": "9", "ref_url": page, "url": "home||main", "pv": pv, "uv": 1} for page, pv in views]
+    into_home = {"stat_date": DAY, "bid": "9", "url": "home||main", "uv": 1}
+    return [{**into_home, "ref_url": page, "pv": pv} for page, pv in views]
 
 
 def exported(root, label, report):
@@ -39,7 +41,8 @@ def test_ties_stay_in_the_top_and_the_rest_is_pooled(make_sources):
 def test_every_target_gets_all_tables_and_flows_are_ordered(make_sources, tmp_path):
     sources = make_sources(page_edge_day=moves((f"p{pv}", pv) for pv in (3, 40, 5, 200, 1)))
     period = ["--first", str(DAY), "--last", str(DAY)]
-    main(["page-report", "--sources", sources.folder, *period, "--out", str(tmp_path), "--target=home||main", "--target=空"])
+    targets = ["--target=home||main", "--target=空"]
+    main(["page-report", "--sources", sources.folder, *period, "--out", str(tmp_path), *targets])
 
     busy, idle = f"{DAY}_{DAY}_home_main", f"{DAY}_{DAY}_空"
     assert [len(list((tmp_path / f"label={label}").iterdir())) for label in (busy, idle)] == [11, 11]
@@ -51,7 +54,8 @@ def test_every_target_gets_all_tables_and_flows_are_ordered(make_sources, tmp_pa
 
 
 def test_any_text_survives_an_export(spark, tmp_path):
-    texts = ["a,b", 'say "hi"', "two\nlines", "crlf\r\nend", "cr\rend", " padded ", "点播", "\\N", '\\"', '""', "#", "", None]
+    line_breaks = ["two\nlines", "crlf\r\nend", "cr\rend"]
+    texts = ["a,b", 'say "hi"', *line_breaks, " padded ", "点播", "\\N", '\\"', '""', "#", "", None]
     schema = "target string, text string, n int"
     table = literal_table(spark, [("t", text, n) for n, text in enumerate(texts)], schema)
     folder = ReportFolder(spark, str(tmp_path), {"t": "首页/../a*"})
@@ -60,6 +64,14 @@ def test_any_text_survives_an_export(spark, tmp_path):
     assert [row[1] for row in exported(tmp_path, "首页%2F..%2Fa%2A", "texts")[1]] == [text or "" for text in texts]
 
 
+def test_partition_folders_are_named_as_spark_names_them(spark, tmp_path):
+    labels = [f"a{chr(code)}" for code in range(1, 128)]
+    table = literal_table(spark, [(label, 1) for label in labels], "label string, n int")
+    table.write.partitionBy("label").csv(str(tmp_path / "out"))
+    written = {path.name for path in (tmp_path / "out").iterdir() if path.is_dir()}
+    assert written == {partition_name("label", label) for label in labels}
+
+
 def test_a_second_export_clears_a_target_that_has_no_rows_any_more(spark, tmp_path):
     folder, schema = ReportFolder(spark, str(tmp_path), {"a": "a", "b": "b"}), "target string, n int"
     folder.export("counts", literal_table(spark, [("a", 1), ("b", 1)], schema))

@@ -3,6 +3,7 @@
 import hashlib
 import json
 from collections import Counter, defaultdict
+from dataclasses import replace
 from urllib.parse import parse_qsl
 
 import pytest
@@ -11,7 +12,9 @@ from pyspark.sql import functions as F
 from houselights.days import Days
 from houselights.operators.profile_requests import batch_ids, sign_requests
 from houselights.operators.profiles import parse_profiles
+from houselights.operators.summary import SUMMARY_SCHEMA
 from houselights.plans import queries
+from houselights.plans.jobs import backfill
 from houselights.plans.new_users import write_new_users
 from houselights.plans.profiles import UnansweredRequests, fetch_profiles, fetched_profiles, merge_profiles
 from houselights.sources.literals import literal_table
@@ -50,7 +53,8 @@ def test_the_last_of_repeated_keys_counts(spark):
 
 def test_only_objects_in_complete_json_are_profiles(spark):
     good = '{"msg":{"k":{"uuid":"u"}}}'
-    broken = [None, "", good[:-1], good + "x", good + ",{}", f"[{good}]", good.replace('"', "'"), '{"msg":[{"uuid":"u"}]}']
+    broken = [None, "", good[:-1], good + "x", good + ",{}", f"[{good}]", good.replace('"', "'")]
+    broken.append('{"msg":[{"uuid":"u"}]}')
     lookalikes = '{"msg":{"text":"{\\"uuid\\":\\"u\\"}","list":[{}],"number":1,"object":{"nickname":"{n}"}}}'
     assert rows(parsed(spark, *broken, lookalikes), "entry_key", "nickname") == [("object", "{n}")]
 
@@ -83,6 +87,14 @@ def test_new_users_are_stored_once_and_rejects_hold_no_private_values(spark, mak
     assert "n" * 51 in stored and "000-555" not in stored and "1990" not in stored
 
 
+def test_the_rejected_new_users_are_those_whose_profile_does_not_fit(spark, odd_dir):
+    refused = """
+        SELECT date AS load_date, 'too_long' AS reason, uuid
+        FROM new_users SEMI JOIN current_profiles USING (uuid) ANTI JOIN storable_profiles USING (uuid)
+    """
+    assert_matches_sql(queries.new_user_rejects(spark, odd_dir).drop("record"), odd_dir, standalone(refused))
+
+
 def test_batches_are_nearly_full_and_hold_every_user_once(spark):
     users = spark.range(9001).selectExpr(f"if(id = 0, {D1}, {D2}) AS date", "string(id) AS uuid")
     batches = rows(batch_ids(users))
@@ -145,6 +157,25 @@ def test_a_fetch_retries_keeps_what_it_got_and_resumes(spark, tmp_path, warehous
     ]
 
 
+def test_the_warehouse_asks_the_service_once_for_each_user(spark, make_sources, tmp_path, warehouse):
+    visits = [(D1, "a"), (D1, "nobody"), (D1, ""), (D2, "a"), (D2, "nobody"), (D2, "b")]
+    warehouse.user_summary.append(literal_table(spark, [(*visit, 1, 0, 0, 0, 0) for visit in visits], SUMMARY_SCHEMA))
+    profile_service = ProfileService(CALLER, service(tmp_path / "calls"), CallPolicy(first_retry_seconds=0))
+    sources = replace(make_sources(), profile_service=profile_service)
+    for day in (D1, D2):
+        for job in ("profile_refresh", "new_user_profiles"):
+            backfill(job, day, day, sources, warehouse)
+    assert (tmp_path / "calls").read_text().splitlines() == ["a|nobody", "a|nobody", "b", "b"]
+    assert rows(warehouse.new_users.read(), "date", "uuid", "nickname") == [(D1, "a", "aa"), (D2, "b", "bb")]
+
+
+def test_the_warehouse_merges_the_replies_that_were_archived_since_its_last_run(make_sources, warehouse):
+    first = reply(1, {"uuid": "a", "city": "old"}, {"uuid": "b", "city": "kept"})
+    for archive in ([first], [first, reply(2, {"uuid": "a", "city": "new"})]):
+        backfill("profile_refresh", D1, D1, make_sources(profile_response=archive), warehouse)
+    assert rows(warehouse.profiles.read(), "uuid", "city") == [("a", "new"), ("b", "kept")]
+
+
 def test_the_http_transport_appends_the_query_to_its_url():
     # A data URL answers with its own text, so no server is needed.
     assert http_transport("data:,profiles")("sign=1") == "profiles?sign=1"

@@ -40,7 +40,9 @@ def test_small_audiences_are_counted_exactly(spark, odd_dir):
 
 
 def test_large_audiences_merge_across_days_in_sketches_of_bounded_size(spark):
-    plays = spark.range(300_000).selectExpr("int(20160807 + id div 100000) AS date", "'c' AS source_id", "string(id % 150000) AS did")
+    plays = spark.range(300_000).selectExpr(
+        "int(20160807 + id div 100000) AS date", "'c' AS source_id", "string(id % 150000) AS did"
+    )
     daily = sketches.daily_viewer_sketches(plays)
     assert daily.agg(F.max(F.length("devices"))).first()[0] < 17_000
     estimates = {(period, start): devices for _, period, start, _, devices in rows(sketches.unique_viewers(daily))}

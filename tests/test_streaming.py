@@ -66,13 +66,17 @@ def test_ingest_keeps_repeats_and_late_lines_and_quarantines_bad_ones(run, inbox
 
 def test_a_line_that_is_sent_again_days_later_counts_once(run):
     line, next_second = play("2016-08-01 10:00:00", lid="7"), play("2016-08-01 10:00:01", lid="7")
-    job = run(HourlyPlayCounts, {"play_log": [line, line]}, {"play_log": [{**line, "load_date": 20160809}, next_second]})
+    resent = {**line, "load_date": 20160809}
+    job = run(HourlyPlayCounts, {"play_log": [line, line]}, {"play_log": [resent, next_second]})
     assert rows(job.result()) == [(D1, 10, "7", 2)]
 
 
 def test_an_earlier_play_corrects_a_registered_viewer(run):
     first = [play("2016-08-02 10:00", "moved", lid="1"), play("2016-08-01 10:00", "tied", lid="2", did="d")]
-    second = [play("2016-08-01 09:00", "moved", 20160803, lid="3"), play("2016-08-01 10:00:30", "tied", lid="2", did="c")]
+    second = [
+        play("2016-08-01 09:00", "moved", 20160803, lid="3"),
+        play("2016-08-01 10:00:30", "tied", lid="2", did="c"),
+    ]
     job = run(NewViewers, {"play_log": first}, {"play_log": [*second, play("2016-08-03 10:00", "tied")]})
     assert rows(job.result()) == [
         ("moved", moment("2016-08-01 09:00"), "3", ""),
@@ -81,7 +85,8 @@ def test_an_earlier_play_corrects_a_registered_viewer(run):
 
 
 def test_a_late_play_joins_two_sessions_across_midnight(run):
-    first = [play(time, did="d") for time in ("2016-07-20 10:00", "2016-08-01 23:40", "2016-08-02 00:40", "2016-08-02 01:11")]
+    times = ("2016-07-20 10:00", "2016-08-01 23:40", "2016-08-02 00:40", "2016-08-02 01:11")
+    first = [play(time, did="d") for time in times]
     job = run(DeviceSessions, {"play_log": first}, {"play_log": [play("2016-08-02 00:10", "", 20160805, did="d")] * 2})
     assert rows(job.result()) == [
         ("d", moment("2016-07-20 10:00"), moment("2016-07-20 10:00"), 1),
@@ -93,7 +98,11 @@ def test_a_late_play_joins_two_sessions_across_midnight(run):
 def test_a_comment_counts_in_two_windows_of_each_activity_however_late(run):
     first = [comment("2016-08-02 00:04:59"), comment("2016-08-20 10:00", video_id="unlisted")]
     job = run(CommentRate, {"barrage_audit": first}, {"barrage_audit": [comment("2016-08-02 00:05", "")]})
-    windows = [(moment("2016-08-01 23:55"), 1, 0), (moment("2016-08-02 00:00"), 2, 1), (moment("2016-08-02 00:05"), 1, 1)]
+    windows = [
+        (moment("2016-08-01 23:55"), 1, 0),
+        (moment("2016-08-02 00:00"), 2, 1),
+        (moment("2016-08-02 00:05"), 1, 1),
+    ]
     assert rows(job.result()) == [
         ("-1", moment("2016-08-20 09:55"), 1, 0),
         ("-1", moment("2016-08-20 10:00"), 1, 0),
@@ -114,7 +123,10 @@ def test_payments_and_gifts_pair_up_whichever_arrives_first(run):
     job = run(
         PaymentGiftMatch,
         {"pay_order": [order(paid, "a")], "gift_eventlist": [gift(at_limit, "b"), *misses]},
-        {"pay_order": [order(paid, "b"), order(paid, "c")], "gift_eventlist": [gift(at_limit, "a"), *[gift(paid, "c")] * 2]},
+        {
+            "pay_order": [order(paid, "b"), order(paid, "c")],
+            "gift_eventlist": [gift(at_limit, "a"), *[gift(paid, "c")] * 2],
+        },
     )
     pairs = [("a", moment(at_limit)), ("b", moment(at_limit)), ("c", moment(paid)), ("c", moment(paid))]
     assert rows(job.result(), "uuid", "gifted_at") == pairs

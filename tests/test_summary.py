@@ -4,7 +4,7 @@ import pytest
 
 from houselights.days import Days
 from houselights.operators.summary import Campaign, campaign_daily_summary
-from houselights.plans.summaries import repair_summary, write_summary
+from houselights.plans.summaries import repair_summary, summary_drift, write_summary
 from houselights.views import Views
 from tests.support import comment, data_files, gift, listing, order, play, rows
 
@@ -16,7 +16,11 @@ def test_the_summary_follows_the_counting_rules(make_sources):
         play_log=[play(NOON), play(NOON), play(NOON, ""), play("2016-07-16 23:59", "early")],
         barrage_audit=[comment(NOON, "b"), comment(NOON, "", video_id="other"), comment(NOON, None)],
         live_channel=[{"activity_id": activity, "channel_id": "7"} for activity in ("1", "1", "2")],
-        gift_eventlist=[gift(NOON, "g", price=5), gift(f"{NOON}:30", "g", price=-8), gift("2016-07-17 12:01", "g", price=2)],
+        gift_eventlist=[
+            gift(NOON, "g", price=5),
+            gift(f"{NOON}:30", "g", price=-8),
+            gift("2016-07-17 12:01", "g", price=2),
+        ],
         pay_order=[order(NOON, "a", 150), order(NOON, "a", 150), order(NOON, "only pays")],
     )
     assert rows(Views(sources).user_summary) == [
@@ -72,6 +76,16 @@ def test_a_repair_upserts_late_facts_once_and_leaves_other_days_alone(late_facts
     assert data_files(table.path) == repaired
 
 
+def test_the_drift_names_missing_extra_and_stale_rows(late_facts, make_sources, warehouse):
+    assert rows(summary_drift(late_facts.engagement, warehouse.user_summary)) == [
+        (20160717, 1, 0, 1, 1, 0, 1, 1, 3),
+        (20160718, 0, 0, 0, 0, 0, 0, 0, 0),
+        (20160719, 1, 0, 0, 1, 0, 0, 0, 0),
+    ]
+    withdrawn = summary_drift(Views(make_sources()).engagement, warehouse.user_summary, Days.of([20160718]))
+    assert rows(withdrawn) == [(20160718, 0, 1, 0, -1, 0, 0, 0, 0)]
+
+
 def test_a_backfill_recomputes_only_its_range(late_facts, warehouse):
     write_summary(late_facts.engagement, warehouse.user_summary, Days.between(20160718, 20160725))
     assert rows(warehouse.user_summary.read(), "date", "uuid", "vv_num") == [

@@ -45,7 +45,8 @@ def test_sliding_sums_reach_across_blocks(spark, frame, block):
         (key, time, n, sum(m for other, at, m in points if other == key and frame[0] <= at - time <= frame[1]))
         for key, time, n in points
     ]
-    assert rows(sliding_sum(literal_table(spark, points, SCHEMA), ["key"], "time", "n", frame, "sum", block)) == expected
+    table = literal_table(spark, points, SCHEMA)
+    assert rows(sliding_sum(table, ["key"], "time", "n", frame, "sum", block)) == expected
 
 
 def test_an_asof_join_takes_the_latest_state_within_the_tolerance(spark):
@@ -54,7 +55,8 @@ def test_an_asof_join_takes_the_latest_state_within_the_tolerance(spark):
     def latest(key, time):
         return max(((at, n) for other, at, n in states if other == key and 0 <= time - at <= 6), default=(None, None))
 
-    joined = asof_join(literal_table(spark, probes, SCHEMA), literal_table(spark, states, SCHEMA), "key", "time", 6, "state")
+    sides = (literal_table(spark, side, SCHEMA) for side in (probes, states))
+    joined = asof_join(*sides, "key", "time", 6, "state")
     assert rows(joined.selectExpr("key", "time", "n", "state.time AS at", "state.n AS m")) == [
         (key, time, n, *latest(key, time)) for key, time, n in sorted(probes)
     ]
@@ -67,6 +69,7 @@ def test_ranks_leave_gaps_after_ties_and_put_nulls_last(spark):
 
 
 def test_rows_are_numbered_across_ranges(spark):
-    numbered = number_rows(spark.range(40_000).withColumn("padding", F.expr("sha1(string(id))")), [F.desc("id")], "place")
+    padded = spark.range(40_000).withColumn("padding", F.expr("sha1(string(id))"))
+    numbered = number_rows(padded, [F.desc("id")], "place")
     assert len(numbered.inputFiles()) > 1
     assert rows(numbered.groupBy(F.col("id") + F.col("place")).count()) == [(40_000, 40_000)]
