@@ -1,4 +1,4 @@
-"""Ready-made reports over a folder of raw tables."""
+"""Ready-made reports over a folder of raw tables or a warehouse."""
 
 from __future__ import annotations
 
@@ -17,208 +17,195 @@ from houselights.analytics import (
     watching,
 )
 from houselights.defaults import HISTORY, SEASON
-from houselights.operators import names
-from houselights.operators.catalog import video_catalog
 from houselights.operators.page_flow import REPORT_WEEK
-from houselights.operators.summary import Campaign, campaign_daily_summary, directory_cast, user_daily_summary
-from houselights.scratch import materialize, scratch_folder
-from houselights.sources.raw import Sources
+from houselights.operators.summary import directory_cast
+from houselights.scratch import scratch_folder
 from houselights.sources.tables import DayTable
-from houselights.views import Views
+from houselights.views import Data, Views
 
 
-def platform_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def platform_daily_totals(spark: SparkSession, data: Data) -> DataFrame:
     """The daily dashboard: activity, revenue and distinct users per platform and overall."""
-    views = Views.of(spark, data_dir)
+    views = Views.of(spark, data)
     return audience.platform_daily_totals(views.engagement, views.live_views)
 
 
-def rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_active_users(spark: SparkSession, data: Data) -> DataFrame:
     """Daily, weekly and monthly active users, and new users, for every day of the season."""
-    return retention.rolling_active_users(Views.of(spark, data_dir).user_summary, SEASON)
+    return retention.rolling_active_users(Views.of(spark, data).user_summary, SEASON)
 
 
-def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def cohort_retention(spark: SparkSession, data: Data) -> DataFrame:
     """The share of each day's new users who are active again on each later day of the season."""
-    return retention.cohort_retention(Views.of(spark, data_dir).user_summary, SEASON.last)
+    return retention.cohort_retention(Views.of(spark, data).user_summary, SEASON.last)
 
 
-def growth_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
+def growth_accounting(spark: SparkSession, data: Data) -> DataFrame:
     """Each week's new, retained, returned and lapsed users."""
-    return retention.growth_accounting(Views.of(spark, data_dir).user_summary, SEASON)
+    return retention.growth_accounting(Views.of(spark, data).user_summary, SEASON)
 
 
-def engagement_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def engagement_funnel(spark: SparkSession, data: Data) -> DataFrame:
     """How many of each day's viewers go on to comment, gift and pay, in that order."""
-    return audience.engagement_funnel(Views.of(spark, data_dir).engagement)
+    return audience.engagement_funnel(Views.of(spark, data).engagement)
 
 
-def viewing_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def viewing_sessions(spark: SparkSession, data: Data) -> DataFrame:
     """Each user's plays, comments and gifts, cut into visits."""
-    return audience.viewing_sessions(Views.of(spark, data_dir).engagement)
+    return audience.viewing_sessions(Views.of(spark, data).engagement)
 
 
-def user_lifetime_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_lifetime_totals(spark: SparkSession, data: Data) -> DataFrame:
     """One row per user with first and last day, longest streak and lifetime engagement."""
-    return retention.user_lifetime_totals(Views.of(spark, data_dir).user_summary)
+    return retention.user_lifetime_totals(Views.of(spark, data).user_summary)
 
 
-def new_user_demographics(spark: SparkSession, data_dir: str) -> DataFrame:
+def new_user_demographics(spark: SparkSession, data: Data) -> DataFrame:
     """The new users by province, sex and age, and how many of them are members or pay."""
-    views = Views.of(spark, data_dir)
+    views = Views.of(spark, data)
     return audience.new_user_demographics(views.user_summary, views.profiles)
 
 
-def app_version_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
+def app_version_adoption(spark: SparkSession, data: Data) -> DataFrame:
     """How devices spread over app versions, per day and platform."""
-    return audience.app_version_adoption(Views.of(spark, data_dir).plays)
+    return audience.app_version_adoption(Views.of(spark, data).plays)
 
 
-def peak_concurrent_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
+def peak_concurrent_viewers(spark: SparkSession, data: Data) -> DataFrame:
     """Per channel and day, the most devices that watched at once, when that was, and the minutes watched."""
-    return watching.peak_concurrent_viewers(watching.watch_spans(Views.of(spark, data_dir).plays))
+    return watching.peak_concurrent_viewers(watching.watch_spans(Views.of(spark, data).plays))
 
 
-def channel_switches(spark: SparkSession, data_dir: str) -> DataFrame:
+def channel_switches(spark: SparkSession, data: Data) -> DataFrame:
     """The five channels to which each channel most often loses its viewers."""
-    return watching.channel_switches(watching.watch_spans(Views.of(spark, data_dir).plays))
+    return watching.channel_switches(watching.watch_spans(Views.of(spark, data).plays))
 
 
-def anonymous_play_owners(spark: SparkSession, data_dir: str) -> DataFrame:
+def anonymous_play_owners(spark: SparkSession, data: Data) -> DataFrame:
     """The anonymous plays that can be credited to an account, because nobody else signs in on their device."""
-    return watching.anonymous_play_owners(Views.of(spark, data_dir).plays)
+    return watching.anonymous_play_owners(Views.of(spark, data).plays)
 
 
-def host_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def host_scorecard(spark: SparkSession, data: Data) -> DataFrame:
     """Each host's daily audience and gifts, and the share of the viewers who sent a gift."""
-    views = Views.of(spark, data_dir)
-    return live.host_scorecard(views.live_views, views.gifts, views.sources.table("live_directory"))
+    views = Views.of(spark, data)
+    return live.host_scorecard(views.live_views, views.gifts, views.raw("live_directory"))
 
 
-def named_live_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+def named_live_audience(spark: SparkSession, data: Data) -> DataFrame:
     """The daily audience and peak hour of every live stream, with its name."""
-    sources = Sources(spark, data_dir)
-    inputs = sources.table("live_hour_fact"), sources.table("live_directory")
-    hosts, sessions, rooms = names.host_names(*inputs), names.host_session_names(*inputs), names.room_names(*inputs)
-    return live.named_live_audience(Views(sources).live_views, hosts, sessions, rooms)
+    views = Views.of(spark, data)
+    return live.named_live_audience(views.live_views, *views.name_tables())
 
 
-def _activity_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    views = Views.of(spark, data_dir)
-    return activities.activity_rows(views.plays, views.comments, views.sources.table("live_channel"))
+def _activity_rows(spark: SparkSession, data: Data) -> DataFrame:
+    views = Views.of(spark, data)
+    return activities.activity_rows(views.plays, views.comments, views.raw("live_channel"))
 
 
-def activity_daily_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+def activity_daily_audience(spark: SparkSession, data: Data) -> DataFrame:
     """Daily plays, comments and distinct people of every activity."""
-    return activities.activity_daily_audience(_activity_rows(spark, data_dir))
+    return activities.activity_daily_audience(_activity_rows(spark, data))
 
 
-def activity_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def activity_audience_overlap(spark: SparkSession, data: Data) -> DataFrame:
     """How much of their audiences each two activities share."""
-    return activities.activity_audience_overlap(_activity_rows(spark, data_dir))
+    return activities.activity_audience_overlap(_activity_rows(spark, data))
 
 
-def _both_summaries(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    views = Views.of(spark, data_dir)
-    # Both summaries read the plays, which are too costly to parse twice.
-    facts = views.engagement._replace(plays=materialize(views.plays.select("date", "uuid", "source_id"), "plays"))
-    return user_daily_summary(facts), campaign_daily_summary(facts, Campaign.from_sources(views.sources))
-
-
-def campaign_acquisition(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_acquisition(spark: SparkSession, data: Data) -> DataFrame:
     """Whether the campaign brings in new people or draws existing users, and whether they stay and pay."""
-    return activities.campaign_acquisition(*_both_summaries(spark, data_dir))
+    return activities.campaign_acquisition(*Views.of(spark, data).summaries())
 
 
-def campaign_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
+def campaign_uplift(spark: SparkSession, data: Data) -> DataFrame:
     """Whether users who join the campaign are more active and pay more afterwards than like users who do not."""
-    return activities.campaign_uplift(*_both_summaries(spark, data_dir), SEASON)
+    return activities.campaign_uplift(*Views.of(spark, data).summaries(), SEASON)
 
 
-def cast_popularity_race(spark: SparkSession, data_dir: str) -> DataFrame:
+def cast_popularity_race(spark: SparkSession, data: Data) -> DataFrame:
     """The daily standings of the campaign's cast by accumulated gift popularity."""
-    views = Views.of(spark, data_dir)
-    return gifting.cast_popularity_race(views.gifts, directory_cast(views.sources.table("live_directory")), SEASON)
+    views = Views.of(spark, data)
+    return gifting.cast_popularity_race(views.gifts, directory_cast(views.raw("live_directory")), SEASON)
 
 
-def top_fans(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_fans(spark: SparkSession, data: Data) -> DataFrame:
     """Every gift recipient's ten biggest supporters and their share of the takings."""
-    return gifting.top_fans(Views.of(spark, data_dir).gifts)
+    return gifting.top_fans(Views.of(spark, data).gifts)
 
 
-def shared_ip_gifting(spark: SparkSession, data_dir: str) -> DataFrame:
+def shared_ip_gifting(spark: SparkSession, data: Data) -> DataFrame:
     """Likely vote stuffing: many accounts gifting one recipient from one address on one day."""
-    return gifting.shared_ip_gifting(Views.of(spark, data_dir).gifts)
+    return gifting.shared_ip_gifting(Views.of(spark, data).gifts)
 
 
-def payment_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_attribution(spark: SparkSession, data: Data) -> DataFrame:
     """Each payment with the channel that the payer last started watching in the 24 hours before."""
-    views = Views.of(spark, data_dir)
+    views = Views.of(spark, data)
     return revenue.payment_attribution(views.payments, views.plays)
 
 
-def product_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_revenue(spark: SparkSession, data: Data) -> DataFrame:
     """Daily revenue, refunds, buyers and first-time buyers per product."""
-    return revenue.product_revenue(Views.of(spark, data_dir).payments)
+    return revenue.product_revenue(Views.of(spark, data).payments)
 
 
-def spend_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+def spend_concentration(spark: SparkSession, data: Data) -> DataFrame:
     """How much of all revenue comes from the top percent of payers, and from each further percent."""
-    return revenue.spend_concentration(Views.of(spark, data_dir).payments)
+    return revenue.spend_concentration(Views.of(spark, data).payments)
 
 
-def time_to_first_payment(spark: SparkSession, data_dir: str) -> DataFrame:
+def time_to_first_payment(spark: SparkSession, data: Data) -> DataFrame:
     """The share of users who have paid within so many days of their first visit, by what they did on it."""
-    views = Views.of(spark, data_dir)
+    views = Views.of(spark, data)
     return revenue.time_to_first_payment(views.user_summary, views.payments, SEASON.last)
 
 
-def comment_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+def comment_bursts(spark: SparkSession, data: Data) -> DataFrame:
     """Highlight moments: the minutes in which a channel's comments jump above their recent level."""
-    return comments.comment_bursts(Views.of(spark, data_dir).comments)
+    return comments.comment_bursts(Views.of(spark, data).comments)
 
 
-def comment_floods(spark: SparkSession, data_dir: str) -> DataFrame:
+def comment_floods(spark: SparkSession, data: Data) -> DataFrame:
     """The accounts that post the same comment many times within a minute."""
-    return comments.comment_floods(Sources(spark, data_dir).table("barrage_audit"))
+    return comments.comment_floods(Views.of(spark, data).raw("barrage_audit"))
 
 
-def page_next_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_next_steps(spark: SparkSession, data: Data) -> DataFrame:
     """The five most common next pages of every page of the app."""
-    return traffic.page_next_steps(Sources(spark, data_dir).table("page_edge_day"))
+    return traffic.page_next_steps(Views.of(spark, data).raw("page_edge_day"))
 
 
-def page_traffic_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_traffic_reconciliation(spark: SparkSession, data: Data) -> DataFrame:
     """The pages whose daily views disagree with the moves that lead to them."""
-    sources = Sources(spark, data_dir)
-    return traffic.page_traffic_reconciliation(sources.table("page_edge_day"), sources.table("page_day"))
+    views = Views.of(spark, data)
+    return traffic.page_traffic_reconciliation(views.raw("page_edge_day"), views.raw("page_day"))
 
 
-def catalog_view_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_view_rollup(spark: SparkSession, data: Data) -> DataFrame:
     """Daily video views by collection and class, with subtotals and a total."""
-    sources = Sources(spark, data_dir)
-    return traffic.catalog_view_rollup(sources.table("video_day"), video_catalog(sources.table("media_catalog")))
+    views = Views.of(spark, data)
+    return traffic.catalog_view_rollup(views.raw("video_day"), views.catalog)
 
 
-def trending_videos(spark: SparkSession, data_dir: str) -> DataFrame:
+def trending_videos(spark: SparkSession, data: Data) -> DataFrame:
     """For each day of the report week and each class, the five videos whose views rose most clearly."""
-    sources = Sources(spark, data_dir)
-    catalog = video_catalog(sources.table("media_catalog"))
-    return traffic.trending_videos(sources.table("video_day"), catalog, REPORT_WEEK)
+    views = Views.of(spark, data)
+    return traffic.trending_videos(views.raw("video_day"), views.catalog, REPORT_WEEK)
 
 
-def approx_unique_viewers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_unique_viewers(spark: SparkSession, data: Data) -> DataFrame:
     """Estimated distinct devices per channel by day, week and overall, from stored daily sketches."""
     table = DayTable(spark, scratch_folder(spark, "viewer-sketches"), sketches.VIEWER_SKETCH_SCHEMA)
-    table.replace(sketches.daily_viewer_sketches(Views.of(spark, data_dir).plays), HISTORY)
+    table.replace(sketches.daily_viewer_sketches(Views.of(spark, data).plays), HISTORY)
     return sketches.unique_viewers(table.read())
 
 
-def approx_engagement_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_engagement_quantiles(spark: SparkSession, data: Data) -> DataFrame:
     """The estimated daily median and upper percentiles of how much users watch, comment, gift and pay."""
-    return sketches.engagement_quantiles(Views.of(spark, data_dir).user_summary)
+    return sketches.engagement_quantiles(Views.of(spark, data).user_summary)
 
 
-def approx_frequent_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_frequent_comments(spark: SparkSession, data: Data) -> DataFrame:
     """The catchphrases that make up at least 0.2% of all comments."""
-    return sketches.frequent_comments(Sources(spark, data_dir).table("barrage_audit"))
+    return sketches.frequent_comments(Views.of(spark, data).raw("barrage_audit"))

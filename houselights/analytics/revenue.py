@@ -12,6 +12,9 @@ from houselights.operators.sets import stack
 from houselights.operators.summary import filter_identified
 from houselights.operators.timelines import asof_join
 
+# The number of parts in which an account's purchases are handled, for a reseller who buys everything every day.
+ACCOUNT_SALTS = 256
+
 PERCENT_BANDS = 100
 
 # Amounts are grouped by size, eight groups for each doubling, so 64-bit amounts have at most 512 groups.
@@ -39,14 +42,19 @@ def payment_attribution(payments: DataFrame, plays: DataFrame, lookback_minutes:
 def product_revenue(payments: DataFrame) -> DataFrame:
     """Per day and product: orders, takings, refunds, buyers, and the buyers who had never bought anything before."""
     per_account = payments.groupBy("date", "product_id", "uuid").agg(
+        F.pmod(F.hash("date", "product_id"), F.lit(ACCOUNT_SALTS)).alias("salt"),
         F.count("*").alias("order_count"),
         F.sum(clamp_non_negative("money")).alias("gross"),
         F.sum(clamp_non_negative(-F.col("money"))).alias("refunds"),
     )
     bought = (F.col("uuid") != "") & (F.col("gross") > 0)
-    first_purchase = F.min(F.when(bought, F.col("date"))).over(Window.partitionBy("uuid"))
+    first_purchases = (
+        per_account.groupBy("uuid", "salt")
+        .agg(F.min(F.when(bought, F.col("date"))).alias("first_purchase"))
+        .withColumn("first_purchase", F.min("first_purchase").over(Window.partitionBy("uuid")))
+    )
     return (
-        per_account.withColumn("first_purchase", first_purchase)
+        per_account.join(first_purchases, ["uuid", "salt"])
         .groupBy("date", "product_id")
         .agg(
             *(F.sum(name).alias(name) for name in ("order_count", "gross", "refunds")),

@@ -30,6 +30,7 @@ from houselights.streaming.gifts import GiftLeaderboard, PaymentGiftMatch
 from houselights.streaming.inbox import Inbox
 from houselights.streaming.plays import DeviceSessions, HourlyPlayCounts, NewViewers, PlayIngest
 from houselights.streaming.summary import LiveUserSummary
+from houselights.views import StoredViews, Views
 
 FEEDS_BY_NAME = {feed.name: feed for feed in FEEDS}
 
@@ -115,7 +116,9 @@ def _stream(args: argparse.Namespace) -> None:
 
 
 def _query(args: argparse.Namespace) -> None:
-    result = ready_made_queries()[args.name](_session(), args.sources)
+    sources = _sources(args)
+    views = StoredViews(sources, Warehouse(sources.spark, args.warehouse)) if args.warehouse else Views(sources)
+    result = ready_made_queries()[args.name](sources.spark, views)
     if args.out:
         result.write.parquet(args.out)
     else:
@@ -128,11 +131,10 @@ def _list(_: argparse.Namespace) -> None:
 
 
 def _parser() -> argparse.ArgumentParser:
-    folder = argparse.ArgumentParser(add_help=False)
-    folder.add_argument("--sources", required=True, help="folder of the raw Parquet tables")
     settings = argparse.ArgumentParser(add_help=False)
     settings.add_argument("--settings", help="TOML file of databases, client names and the profile service")
-    sources = argparse.ArgumentParser(add_help=False, parents=[folder, settings])
+    sources = argparse.ArgumentParser(add_help=False, parents=[settings])
+    sources.add_argument("--sources", required=True, help="folder of the raw Parquet tables")
     sources.add_argument("--logs", help="root of the yyyy/MM/dd log folders, to read instead of the play_log table")
     sources.add_argument("--time-zone", default=TIME_ZONE, help="zone in which epoch times are cut into days")
     warehouse = argparse.ArgumentParser(add_help=False)
@@ -180,8 +182,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--out", required=True, help="folder for the job's checkpoint and tables")
     stream.add_argument("--interval", help="as in '5 minutes'; without it the job stops when the inbox is read")
 
-    query = command("query", _query, "run a ready-made query", folder)
+    query = command("query", _query, "run a ready-made query", sources)
     query.add_argument("name", choices=ready_made_queries(), metavar="name")
+    query.add_argument("--warehouse", help="read this warehouse's tables instead of computing them from the sources")
     query.add_argument("--out", help="new Parquet folder for the result; without it the first rows are shown")
 
     command("list", _list, "describe the ready-made queries")

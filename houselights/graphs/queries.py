@@ -1,4 +1,4 @@
-"""Ready-made graph queries over a folder of raw tables."""
+"""Ready-made graph queries over a folder of raw tables or a warehouse."""
 
 from __future__ import annotations
 
@@ -6,36 +6,35 @@ from pyspark.sql import DataFrame, SparkSession
 
 from houselights.graphs import accounts, pages, similarity
 from houselights.operators.live_views import stream_views
-from houselights.sources.raw import Sources
-from houselights.views import Views
+from houselights.views import Data, Views
 
 
-def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def identity_clusters(spark: SparkSession, data: Data) -> DataFrame:
     """Accounts grouped by shared devices into households or account farms."""
-    views = Views.of(spark, data_dir)
+    views = Views.of(spark, data)
     return accounts.identity_clusters(views.plays, views.live_views)
 
 
-def gift_rings(spark: SparkSession, data_dir: str) -> DataFrame:
+def gift_rings(spark: SparkSession, data: Data) -> DataFrame:
     """The groups of accounts that pass gifts around in circles."""
-    return accounts.gift_rings(Views.of(spark, data_dir).gifts)
+    return accounts.gift_rings(Views.of(spark, data).gifts)
 
 
-def page_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_importance(spark: SparkSession, data: Data) -> DataFrame:
     """The app's pages by how much of the browsing flow settles on them."""
-    return pages.page_importance(Sources(spark, data_dir).table("page_edge_day"))
+    return pages.page_importance(Views.of(spark, data).raw("page_edge_day"))
 
 
-def page_click_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_click_depth(spark: SparkSession, data: Data) -> DataFrame:
     """How many taps from the app launch each page lies."""
-    return pages.page_click_depth(Sources(spark, data_dir).table("page_edge_day"))
+    return pages.page_click_depth(Views.of(spark, data).raw("page_edge_day"))
 
 
-def page_purchase_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_purchase_reach(spark: SparkSession, data: Data) -> DataFrame:
     """The chance of getting from each page to the membership page within ten moves."""
-    return pages.page_purchase_reach(Sources(spark, data_dir).table("page_edge_day"))
+    return pages.page_purchase_reach(Views.of(spark, data).raw("page_edge_day"))
 
 
-def similar_live_streams(spark: SparkSession, data_dir: str) -> DataFrame:
+def similar_live_streams(spark: SparkSession, data: Data) -> DataFrame:
     """The pairs of live streams that are watched by largely the same people."""
-    return similarity.similar_streams(stream_views(Views.of(spark, data_dir).live_views))
+    return similarity.similar_streams(stream_views(Views.of(spark, data).live_views))

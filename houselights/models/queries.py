@@ -1,4 +1,4 @@
-"""Ready-made runs of the models over a folder of raw tables. What they save goes to a new scratch folder."""
+"""Ready-made runs of the models over raw tables or a warehouse. What they save goes to a new scratch folder."""
 
 from __future__ import annotations
 
@@ -10,47 +10,47 @@ from houselights.models import bots, forecast, outlook, recommendations, segment
 from houselights.operators.live_views import stream_views
 from houselights.scratch import scratch_folder
 from houselights.sources.tables import SnapshotTable
-from houselights.views import Views
+from houselights.views import Data, Views
 
 
-def _outlook(spark: SparkSession, data_dir: str, outcome: str) -> DataFrame:
-    views, model_path = Views.of(spark, data_dir), scratch_folder(spark, f"{outcome}-model")
+def _outlook(spark: SparkSession, data: Data, outcome: str) -> DataFrame:
+    views, model_path = Views.of(spark, data), scratch_folder(spark, f"{outcome}-model")
     return outlook.weekly_outlook(views.user_summary, views.payments, MODEL_CUTOFF, outcome, model_path)
 
 
-def churn_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+def churn_prediction(spark: SparkSession, data: Data) -> DataFrame:
     """Each user's learned chance of staying away in the week after the cut-off, and whether they did."""
-    return _outlook(spark, data_dir, "churned").select("uuid", "idle_days", "churned", "score")
+    return _outlook(spark, data, "churned").select("uuid", "idle_days", "churned", "score")
 
 
-def payer_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+def payer_propensity(spark: SparkSession, data: Data) -> DataFrame:
     """Each user's learned chance of paying in the week after the cut-off, and whether they did."""
-    return _outlook(spark, data_dir, "paid").select("uuid", "prior_payments", "paid", "score")
+    return _outlook(spark, data, "paid").select("uuid", "prior_payments", "paid", "score")
 
 
-def audience_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def audience_segments(spark: SparkSession, data: Data) -> DataFrame:
     """The users split into five segments of similar watching, commenting, gifting and paying."""
     centres = SnapshotTable(spark, scratch_folder(spark, "segment-centres"), segments.CENTRE_SCHEMA)
-    return segments.audience_segments(user_lifetime_totals(Views.of(spark, data_dir).user_summary), centres)
+    return segments.audience_segments(user_lifetime_totals(Views.of(spark, data).user_summary), centres)
 
 
-def live_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_recommendations(spark: SparkSession, data: Data) -> DataFrame:
     """Ten live streams for each viewer that they have not watched yet."""
     table = SnapshotTable(spark, scratch_folder(spark, "recommendations"), recommendations.RECOMMENDATION_SCHEMA)
-    table.publish(recommendations.recommend_streams(stream_views(Views.of(spark, data_dir).live_views), MODEL_CUTOFF))
+    table.publish(recommendations.recommend_streams(stream_views(Views.of(spark, data).live_views), MODEL_CUTOFF))
     return table.read()
 
 
-def hourly_play_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_play_forecast(spark: SparkSession, data: Data) -> DataFrame:
     """The forecast and the actual hourly plays per platform in the week after the cut-off."""
-    return forecast.hourly_play_forecast(Views.of(spark, data_dir).plays, MODEL_CUTOFF)
+    return forecast.hourly_play_forecast(Views.of(spark, data).plays, MODEL_CUTOFF)
 
 
-def comment_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+def comment_topics(spark: SparkSession, data: Data) -> DataFrame:
     """The topics that viewers talk about, and their weight in each activity's comments."""
-    return topics.comment_topics(Views.of(spark, data_dir).comments)
+    return topics.comment_topics(Views.of(spark, data).comments)
 
 
-def bot_account_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def bot_account_scores(spark: SparkSession, data: Data) -> DataFrame:
     """Accounts scored by how unlike people they play, comment and gift."""
-    return bots.bot_account_scores(Views.of(spark, data_dir).engagement)
+    return bots.bot_account_scores(Views.of(spark, data).engagement)

@@ -1,195 +1,194 @@
-"""Ready-made queries that apply the warehouse's transformations to a folder of raw tables and store nothing."""
+"""Ready-made queries that apply the warehouse's transformations and store nothing."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from houselights.defaults import SEASON
-from houselights.operators import catalog, gifts, monitoring, names, page_flow, plays, profiles, summary
+from houselights.operators import gifts, monitoring, names, page_flow, plays, profiles, summary
 from houselights.operators.feeds import FEEDS, GIFT_FEED, PLAY_FEED
 from houselights.operators.new_users import first_seen
 from houselights.operators.page_flow import ReportScope
-from houselights.sources.raw import Sources
-from houselights.views import Views
+from houselights.views import Data, Views
 
 
-def play_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def play_events(spark: SparkSession, data: Data) -> DataFrame:
     """One row for each log line that reports a valid play start."""
-    return Views.of(spark, data_dir).plays
+    return Views.of(spark, data).plays
 
 
-def comment_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def comment_events(spark: SparkSession, data: Data) -> DataFrame:
     """The valid comments, once for each activity of their channel."""
-    return Views.of(spark, data_dir).comments
+    return Views.of(spark, data).comments
 
 
-def gift_minute_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def gift_minute_totals(spark: SparkSession, data: Data) -> DataFrame:
     """Gifts summed to the minute with their raw keys, where refunds still show as negative amounts."""
-    return gifts.gift_minute_totals(Sources(spark, data_dir).table("gift_eventlist"))
+    return gifts.gift_minute_totals(Views.of(spark, data).raw("gift_eventlist"))
 
 
-def gift_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def gift_events(spark: SparkSession, data: Data) -> DataFrame:
     """The valid minute groups of gifts."""
-    return Views.of(spark, data_dir).gifts
+    return Views.of(spark, data).gifts
 
 
-def payment_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_events(spark: SparkSession, data: Data) -> DataFrame:
     """The valid completed orders in whole currency units."""
-    return Views.of(spark, data_dir).payments
+    return Views.of(spark, data).payments
 
 
-def live_view_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_view_events(spark: SparkSession, data: Data) -> DataFrame:
     """The valid view records of the live app."""
-    return Views.of(spark, data_dir).live_views
+    return Views.of(spark, data).live_views
 
 
-def user_view_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_view_counts(spark: SparkSession, data: Data) -> DataFrame:
     """The plays of each known user and day."""
-    return summary.sum_measures(summary.play_measures(play_events(spark, data_dir)))
+    return summary.sum_measures(summary.play_measures(play_events(spark, data)))
 
 
-def user_comment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_comment_counts(spark: SparkSession, data: Data) -> DataFrame:
     """The comment rows of each user and day."""
-    return summary.sum_measures(summary.comment_measures(comment_events(spark, data_dir)))
+    return summary.sum_measures(summary.comment_measures(comment_events(spark, data)))
 
 
-def user_gift_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_gift_totals(spark: SparkSession, data: Data) -> DataFrame:
     """The minute groups of gifts and their price for each sender and day."""
-    return summary.sum_measures(summary.gift_measures(gift_events(spark, data_dir)))
+    return summary.sum_measures(summary.gift_measures(gift_events(spark, data)))
 
 
-def user_payment_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_payment_totals(spark: SparkSession, data: Data) -> DataFrame:
     """The money of each user and day, including the days on which the user did nothing else."""
-    return summary.sum_measures(summary.payment_measures(payment_events(spark, data_dir)))
+    return summary.sum_measures(summary.payment_measures(payment_events(spark, data)))
 
 
-def cast_gifts(spark: SparkSession, data_dir: str) -> DataFrame:
+def cast_gifts(spark: SparkSession, data: Data) -> DataFrame:
     """The gifts that went to the campaign's cast."""
-    cast = summary.directory_cast(Sources(spark, data_dir).table("live_directory"))
-    return summary.filter_recipients(gift_events(spark, data_dir), cast)
+    cast = summary.directory_cast(Views.of(spark, data).raw("live_directory"))
+    return summary.filter_recipients(gift_events(spark, data), cast)
 
 
-def new_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def new_users(spark: SparkSession, data: Data) -> DataFrame:
     """Every user's first active day, with or without a profile."""
-    return first_seen(Views.of(spark, data_dir).user_summary)
+    return first_seen(Views.of(spark, data).user_summary)
 
 
-def play_line_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def play_line_outcomes(spark: SparkSession, data: Data) -> DataFrame:
     """Per load day, how many log lines were loaded, rejected or dropped, and why."""
-    return plays.line_outcomes(Sources(spark, data_dir).play_lines())
+    return plays.line_outcomes(Views.of(spark, data).sources.play_lines())
 
 
-def profile_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_parse(spark: SparkSession, data: Data) -> DataFrame:
     """The profile service's archived replies, flattened to one row per profile."""
-    return Views.of(spark, data_dir).profile_entries
+    return Views.of(spark, data).profile_entries
 
 
-def profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_history(spark: SparkSession, data: Data) -> DataFrame:
     """Each version of every user's profile with the days on which it held, for joining facts to it as it was then."""
-    return profiles.profile_history(Views.of(spark, data_dir).profile_entries)
+    return profiles.profile_history(Views.of(spark, data).profile_entries)
 
 
-def late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def late_rows(spark: SparkSession, data: Data) -> DataFrame:
     """The plays and gifts that are stored under another day than their own, counted by both days."""
-    sources = Sources(spark, data_dir)
-    return monitoring.late_rows({feed.name: feed.rows(sources) for feed in (PLAY_FEED, GIFT_FEED)})
+    views = Views.of(spark, data)
+    return monitoring.late_rows({feed.name: views.facts(feed) for feed in (PLAY_FEED, GIFT_FEED)})
 
 
-def _hourly_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    sources = Sources(spark, data_dir)
+def _hourly_rows(spark: SparkSession, data: Data) -> DataFrame:
+    views = Views.of(spark, data)
     calendars = {feed.name: feed.days_of(SEASON) for feed in FEEDS}
-    return monitoring.hourly_rows({feed.name: feed.rows(sources) for feed in FEEDS}, calendars)
+    return monitoring.hourly_rows({feed.name: views.facts(feed) for feed in FEEDS}, calendars)
 
 
-def feed_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_gaps(spark: SparkSession, data: Data) -> DataFrame:
     """The runs of hours during the season in which a feed delivered nothing."""
-    return monitoring.feed_gaps(_hourly_rows(spark, data_dir))
+    return monitoring.feed_gaps(_hourly_rows(spark, data))
 
 
-def feed_volume_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_volume_alerts(spark: SparkSession, data: Data) -> DataFrame:
     """The hours of the season in which a feed delivered far less or far more than is usual for that hour."""
-    return monitoring.volume_alerts(_hourly_rows(spark, data_dir))
+    return monitoring.volume_alerts(_hourly_rows(spark, data))
 
 
-def name_lookup_misses(spark: SparkSession, data_dir: str) -> DataFrame:
+def name_lookup_misses(spark: SparkSession, data: Data) -> DataFrame:
     """The watched hosts, sessions and rooms that the directory does not know."""
-    sources = Sources(spark, data_dir)
-    return names.lookup_misses(names.watched_streams(sources.table("live_hour_fact")), sources.table("live_directory"))
+    views = Views.of(spark, data)
+    return names.lookup_misses(names.watched_streams(views.raw("live_hour_fact")), views.raw("live_directory"))
 
 
-def host_names_row_purge(spark: SparkSession, data_dir: str) -> DataFrame:
+def host_names_row_purge(spark: SparkSession, data: Data) -> DataFrame:
     """The host-name table under the strict nightly rule that deletes every id stored more than once."""
-    sources = Sources(spark, data_dir)
-    return names.host_names_after_row_purge(sources.table("live_hour_fact"), sources.table("live_directory"))
+    views = Views.of(spark, data)
+    return names.host_names_after_row_purge(views.raw("live_hour_fact"), views.raw("live_directory"))
 
 
-def video_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+def video_catalog(spark: SparkSession, data: Data) -> DataFrame:
     """Videos, collections and classes flattened into one catalog."""
-    return catalog.video_catalog(Sources(spark, data_dir).table("media_catalog"))
+    return Views.of(spark, data).catalog
 
 
-def page_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_sources(spark: SparkSession, data: Data) -> DataFrame:
     """Per key page, day and platform, the top 100 pages that visitors came from, and the rest as one row."""
-    return page_flow.page_sources(Sources(spark, data_dir).table("page_edge_day"), ReportScope())
+    return page_flow.page_sources(Views.of(spark, data).raw("page_edge_day"), ReportScope())
 
 
-def page_destinations(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_destinations(spark: SparkSession, data: Data) -> DataFrame:
     """Per key page, day and platform, the top 100 pages that visitors went to, and the rest as one row."""
-    return page_flow.page_destinations(Sources(spark, data_dir).table("page_edge_day"), ReportScope())
+    return page_flow.page_destinations(Views.of(spark, data).raw("page_edge_day"), ReportScope())
 
 
-def page_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_flows(spark: SparkSession, data: Data) -> DataFrame:
     """The sources and the destinations of the key pages as one table."""
-    return page_flow.page_flows(Sources(spark, data_dir).table("page_edge_day"), ReportScope())
+    return page_flow.page_flows(Views.of(spark, data).raw("page_edge_day"), ReportScope())
 
 
-def rank_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+def rank_neighbours(spark: SparkSession, data: Data) -> DataFrame:
     """Every move into or out of a key page with its rank by views, without pooling the tail."""
-    return page_flow.rank_neighbours(Sources(spark, data_dir).table("page_edge_day"), ReportScope())
+    return page_flow.rank_neighbours(Views.of(spark, data).raw("page_edge_day"), ReportScope())
 
 
-def flow_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def flow_totals(spark: SparkSession, data: Data) -> DataFrame:
     """The week's inbound and outbound views of each key page."""
-    return page_flow.flow_totals(page_flows(spark, data_dir), ReportScope())
+    return page_flow.flow_totals(page_flows(spark, data), ReportScope())
 
 
-def flow_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def flow_by_category(spark: SparkSession, data: Data) -> DataFrame:
     """The week's views into and out of each key page by the category of the other page."""
-    return page_flow.flow_by_category(page_flows(spark, data_dir))
+    return page_flow.flow_by_category(page_flows(spark, data))
 
 
-def flow_by_page_type(spark: SparkSession, data_dir: str) -> DataFrame:
+def flow_by_page_type(spark: SparkSession, data: Data) -> DataFrame:
     """The week's views into and out of each key page by the type of the other page."""
-    return page_flow.flow_by_page_type(page_flows(spark, data_dir))
+    return page_flow.flow_by_page_type(page_flows(spark, data))
 
 
-def neighbour_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def neighbour_pages(spark: SparkSession, data: Data) -> DataFrame:
     """The distinct top sources and destinations of each key page."""
-    return page_flow.neighbour_pages(page_flows(spark, data_dir))
+    return page_flow.neighbour_pages(page_flows(spark, data))
 
 
-def neighbour_videos(spark: SparkSession, data_dir: str) -> DataFrame:
+def neighbour_videos(spark: SparkSession, data: Data) -> DataFrame:
     """The catalog's videos for the playback pages next to each key page."""
-    return page_flow.neighbour_videos(page_flows(spark, data_dir), video_catalog(spark, data_dir))
+    return page_flow.neighbour_videos(page_flows(spark, data), video_catalog(spark, data))
 
 
-def page_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_stats(spark: SparkSession, data: Data) -> DataFrame:
     """The key pages' own daily views, visitors, entries and exits per platform."""
-    return page_flow.page_stats(Sources(spark, data_dir).table("page_day"), ReportScope())
+    return page_flow.page_stats(Views.of(spark, data).raw("page_day"), ReportScope())
 
 
-def page_exit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_exit_rate(spark: SparkSession, data: Data) -> DataFrame:
     """The daily share of each key page's views that ended the visit."""
-    return page_flow.exit_rate(page_stats(spark, data_dir))
+    return page_flow.exit_rate(page_stats(spark, data))
 
 
-def neighbour_page_views(spark: SparkSession, data_dir: str) -> DataFrame:
+def neighbour_page_views(spark: SparkSession, data: Data) -> DataFrame:
     """The daily traffic of every page that is a top source or destination of a key page."""
-    page_days = Sources(spark, data_dir).table("page_day")
-    return page_flow.neighbour_page_views(page_flows(spark, data_dir), page_days, ReportScope())
+    page_days = Views.of(spark, data).raw("page_day")
+    return page_flow.neighbour_page_views(page_flows(spark, data), page_days, ReportScope())
 
 
-def neighbour_video_views(spark: SparkSession, data_dir: str) -> DataFrame:
+def neighbour_video_views(spark: SparkSession, data: Data) -> DataFrame:
     """The daily views of the videos that were played just before or after each key page."""
-    flows, videos = page_flows(spark, data_dir), video_catalog(spark, data_dir)
-    return page_flow.neighbour_video_views(flows, videos, Sources(spark, data_dir).table("video_day"), ReportScope())
+    flows, videos = page_flows(spark, data), video_catalog(spark, data)
+    return page_flow.neighbour_video_views(flows, videos, Views.of(spark, data).raw("video_day"), ReportScope())

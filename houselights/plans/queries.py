@@ -1,4 +1,4 @@
-"""Ready-made runs of the jobs. Each fills a scratch warehouse from a folder of raw tables and reads its result."""
+"""Ready-made runs of the jobs. Each fills a scratch warehouse from the raw inputs and reads its result back."""
 
 from __future__ import annotations
 
@@ -28,15 +28,15 @@ from houselights.session import cached, run_together
 from houselights.sources.jdbc import embedded_database
 from houselights.sources.profile_service import Caller
 from houselights.sources.raw import Sources
-from houselights.views import Views
+from houselights.views import Data, Views
 
 # A made-up secret and an address reserved for documentation. A real caller passes its own.
 EXAMPLE_CALLER = Caller(secret="test-key", address="192.0.2.1")
 
 
-def _loaded(feed: Feed, spark: SparkSession, data_dir: str) -> DataFrame:
+def _loaded(feed: Feed, spark: SparkSession, data: Data) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
-    loads.load_feed(feed, Sources(spark, data_dir), warehouse)
+    loads.load_feed(feed, Views.of(spark, data).sources, warehouse)
     return warehouse.facts(feed).read()
 
 
@@ -57,35 +57,35 @@ def _warehouse_with_engagement(sources: Sources) -> Warehouse:
     return warehouse
 
 
-def _new_users(spark: SparkSession, data_dir: str) -> CheckedTable:
-    views, table = Views.of(spark, data_dir), Warehouse.scratch(spark).new_users
+def _new_users(spark: SparkSession, data: Data) -> CheckedTable:
+    views, table = Views.of(spark, data), Warehouse.scratch(spark).new_users
     write_new_users(views.user_summary, views.profiles, table)
     return table
 
 
-def comment_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def comment_load(spark: SparkSession, data: Data) -> DataFrame:
     """The comment table: on-screen comments tagged with their activity and platform."""
-    return _loaded(feeds.COMMENT_FEED, spark, data_dir)
+    return _loaded(feeds.COMMENT_FEED, spark, data)
 
 
-def gift_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def gift_load(spark: SparkSession, data: Data) -> DataFrame:
     """The gift table: gifts rolled up to the minute."""
-    return _loaded(feeds.GIFT_FEED, spark, data_dir)
+    return _loaded(feeds.GIFT_FEED, spark, data)
 
 
-def payment_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def payment_load(spark: SparkSession, data: Data) -> DataFrame:
     """The payment table: completed orders in whole currency units."""
-    return _loaded(feeds.PAYMENT_FEED, spark, data_dir)
+    return _loaded(feeds.PAYMENT_FEED, spark, data)
 
 
-def live_view_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def live_view_load(spark: SparkSession, data: Data) -> DataFrame:
     """The live-view table: the live app's hourly view records."""
-    return _loaded(feeds.LIVE_VIEW_FEED, spark, data_dir)
+    return _loaded(feeds.LIVE_VIEW_FEED, spark, data)
 
 
-def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_audit(spark: SparkSession, data: Data) -> DataFrame:
     """For every feed and load day, the candidate rows and the share of them that is loaded."""
-    sources, warehouse = Sources(spark, data_dir), Warehouse.scratch(spark)
+    sources, warehouse = Views.of(spark, data).sources, Warehouse.scratch(spark)
 
     def audit(feed: Feed) -> DataFrame:
         warehouse.audit(feed).replace(quality.load_audit(feed.candidates(sources)), ALL_DAYS)
@@ -94,9 +94,9 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return _for_each(FEEDS, spark, audit)
 
 
-def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_rejects(spark: SparkSession, data: Data) -> DataFrame:
     """The quarantine: every row that a load refuses, with its reason and its values."""
-    sources, warehouse = Sources(spark, data_dir), Warehouse.scratch(spark)
+    sources, warehouse = Views.of(spark, data).sources, Warehouse.scratch(spark)
 
     def quarantine(feed: Feed) -> DataFrame:
         warehouse.facts(feed).load(feed.candidates(sources).where(F.isnotnull("reason")), ALL_DAYS)
@@ -105,18 +105,18 @@ def load_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return _for_each(FEEDS, spark, quarantine)
 
 
-def reject_replay(spark: SparkSession, data_dir: str, ip_width: int = 45) -> DataFrame:
+def reject_replay(spark: SparkSession, data: Data, ip_width: int = 45) -> DataFrame:
     """The comment table after its address column was widened for IPv6 and the quarantine was judged again."""
     warehouse = Warehouse.scratch(spark)
-    loads.load_feed(feeds.COMMENT_FEED, Sources(spark, data_dir), warehouse)
+    loads.load_feed(feeds.COMMENT_FEED, Views.of(spark, data).sources, warehouse)
     loads.replay_rejects(feeds.COMMENT_FEED.widened(ip=ip_width), warehouse)
     return warehouse.facts(feeds.COMMENT_FEED).read()
 
 
-def play_history_scan(spark: SparkSession, data_dir: str, first: int = 20160801, last: int = 20160807) -> DataFrame:
+def play_history_scan(spark: SparkSession, data: Data, first: int = 20160801, last: int = 20160807) -> DataFrame:
     """The stored plays of a range of event days, counted by event day, load day and platform."""
     days, table = Days.between(first, last), Warehouse.scratch(spark).facts(feeds.PLAY_FEED)
-    table.append(Views.of(spark, data_dir).plays)
+    table.append(Views.of(spark, data).plays)
     return (
         table.history_scan(days)
         .groupBy("date", "load_date", "bid")
@@ -124,98 +124,98 @@ def play_history_scan(spark: SparkSession, data_dir: str, first: int = 20160801,
     )
 
 
-def user_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_daily_summary(spark: SparkSession, data: Data) -> DataFrame:
     """For each user and day, how much they watched, commented, gifted and paid, from the four stored fact tables."""
-    sources = Sources(spark, data_dir)
+    sources = Views.of(spark, data).sources
     warehouse = _warehouse_with_engagement(sources)
     jobs.summarise_users(sources, warehouse, HISTORY)
     return warehouse.user_summary.read()
 
 
-def campaign_daily_summary(spark: SparkSession, data_dir: str, campaign: Campaign | None = None) -> DataFrame:
+def campaign_daily_summary(spark: SparkSession, data: Data, campaign: Campaign | None = None) -> DataFrame:
     """For each user and day, their engagement with the campaign's channels and cast."""
-    sources = Sources(spark, data_dir)
+    sources = Views.of(spark, data).sources
     warehouse = _warehouse_with_engagement(sources)
     jobs.summarise_campaign(sources, warehouse, HISTORY, campaign)
     return warehouse.campaign_summary.read()
 
 
-def new_user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def new_user_profiles(spark: SparkSession, data: Data) -> DataFrame:
     """The new-user table: each user on their first day, with their profile."""
-    return _new_users(spark, data_dir).read()
+    return _new_users(spark, data).read()
 
 
-def new_user_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+def new_user_rejects(spark: SparkSession, data: Data) -> DataFrame:
     """The new users whose profile does not fit the table, without their mobile number or birthday."""
-    return _new_users(spark, data_dir).rejects()
+    return _new_users(spark, data).rejects()
 
 
-def campaign_new_user_profiles(spark: SparkSession, data_dir: str, days: Days = HISTORY) -> DataFrame:
+def campaign_new_user_profiles(spark: SparkSession, data: Data, days: Days = HISTORY) -> DataFrame:
     """The campaign's new-user table: each user on their first day with the campaign, with their profile."""
-    views, table = Views.of(spark, data_dir), Warehouse.scratch(spark).campaign_new_users
+    views, table = Views.of(spark, data), Warehouse.scratch(spark).campaign_new_users
     write_new_users(views.campaign_summary, views.profiles, table, days)
     return table.read()
 
 
 def campaign_new_user_backfill(
-    spark: SparkSession, data_dir: str, first: int = 20160816, last: int = 20160825
+    spark: SparkSession, data: Data, first: int = 20160816, last: int = 20160825
 ) -> DataFrame:
     """A range of days of the campaign's new-user table, filled in although no earlier day was ever stored."""
-    return campaign_new_user_profiles(spark, data_dir, Days.between(first, last))
+    return campaign_new_user_profiles(spark, data, Days.between(first, last))
 
 
-def host_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def host_names(spark: SparkSession, data: Data) -> DataFrame:
     """The names of the watched hosts, without the ids that have more than one."""
     warehouse = Warehouse.scratch(spark)
-    names.write_host_names(Sources(spark, data_dir), warehouse)
+    names.write_host_names(Views.of(spark, data).sources, warehouse)
     return warehouse.host_names.read()
 
 
-def host_session_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def host_session_names(spark: SparkSession, data: Data) -> DataFrame:
     """The names of the host sessions watched each day."""
     warehouse = Warehouse.scratch(spark)
-    names.write_host_session_names(Sources(spark, data_dir), warehouse)
+    names.write_host_session_names(Views.of(spark, data).sources, warehouse)
     return warehouse.host_session_names.read()
 
 
-def room_names(spark: SparkSession, data_dir: str) -> DataFrame:
+def room_names(spark: SparkSession, data: Data) -> DataFrame:
     """The names of the live rooms watched each day."""
     warehouse = Warehouse.scratch(spark)
-    names.write_room_names(Sources(spark, data_dir), warehouse)
+    names.write_room_names(Views.of(spark, data).sources, warehouse)
     return warehouse.room_names.read()
 
 
-def name_load_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def name_load_status(spark: SparkSession, data: Data) -> DataFrame:
     """For each name table and day of the live app's season, whether it was loaded or found no ids or no names."""
-    sources, warehouse = Sources(spark, data_dir), Warehouse.scratch(spark)
+    sources, warehouse = Views.of(spark, data).sources, Warehouse.scratch(spark)
     days = feeds.LIVE_VIEW_FEED.days_of(SEASON)
     run_together(spark, (partial(job.run, sources, warehouse, days) for job in jobs.NAME_JOBS))
     return stack_labelled("job", {job.name: warehouse.name_status(job.name).read() for job in jobs.NAME_JOBS})
 
 
-def page_flow_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def page_flow_report(spark: SparkSession, data: Data) -> DataFrame:
     """The weekly report on the key pages, exported as files; returns its totals, categories and page types."""
-    return exported_summaries(export_page_report(Sources(spark, data_dir), scratch_folder(spark, "page-report")))
+    return exported_summaries(export_page_report(Views.of(spark, data).sources, scratch_folder(spark, "page-report")))
 
 
-def nightly_run(spark: SparkSession, data_dir: str, run_day: int = add_days(SEASON.last, 1)) -> DataFrame:
+def nightly_run(spark: SparkSession, data: Data, run_day: int = add_days(SEASON.last, 1)) -> DataFrame:
     """The whole warehouse, built by a run that stops after the loads and one that resumes; returns its row counts."""
-    sources, warehouse = Sources(spark, data_dir), Warehouse.scratch(spark)
+    sources, warehouse = Views.of(spark, data).sources, Warehouse.scratch(spark)
     run_nightly(run_day, sources, warehouse, stop_after="loads")
     run_nightly(run_day, sources, warehouse)
     return stored_row_counts(warehouse, [name for name in jobs.JOBS if name != jobs.PROFILE_JOB.name])
 
 
-def profile_requests(spark: SparkSession, data_dir: str, caller: Caller = EXAMPLE_CALLER) -> DataFrame:
+def profile_requests(spark: SparkSession, data: Data, caller: Caller = EXAMPLE_CALLER) -> DataFrame:
     """Each new user with the signed request to the profile service that asks for them."""
     table = Warehouse.scratch(spark).profile_requests
-    table.replace(sign_requests(first_seen(Views.of(spark, data_dir).user_summary), caller), HISTORY)
+    table.replace(sign_requests(first_seen(Views.of(spark, data).user_summary), caller), HISTORY)
     return table.read().select(F.explode("uuids").alias("uuid"), "date", "batch_id", "sign")
 
 
-def summary_database_export(spark: SparkSession, data_dir: str, resend_day: int = 20160806) -> DataFrame:
+def summary_database_export(spark: SparkSession, data: Data, resend_day: int = 20160806) -> DataFrame:
     """The user summary as an embedded SQL database holds it after it was published, and one day of it again."""
-    with embedded_database(spark) as database, cached(Views.of(spark, data_dir).user_summary) as summary:
+    with embedded_database(spark) as database, cached(Views.of(spark, data).user_summary) as summary:
         publish_summary(summary, database, "user_summary")
         publish_summary(summary, database, "user_summary", Days.of([resend_day]))
-        return materialize(database.scan("user_summary"), "exported-summary")
+        return materialize(database.scan_by_day("user_summary"), "exported-summary")

@@ -13,9 +13,9 @@ from houselights.graphs import queries as graph_queries
 from houselights.models import queries as model_queries
 from houselights.operators import queries as operator_queries
 from houselights.plans import queries as job_queries
+from houselights.views import Data
 
-# Takes a session and a folder of raw tables.
-Query = Callable[[SparkSession, str], DataFrame]
+Query = Callable[[SparkSession, Data], DataFrame]
 
 
 def queries_in(*modules: ModuleType) -> dict[str, Query]:

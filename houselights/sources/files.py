@@ -44,6 +44,11 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self._files.listStatus(self._path(subfolder))]
 
+    def matching(self, pattern: str) -> list[str]:
+        """The names that match a glob pattern, which may reach into subfolders."""
+        paths = (entry.getPath().toString() for entry in self._files.globStatus(self._path(pattern)) or ())
+        return ["/".join(path.split("/")[-len(pattern.split("/")) :]) for path in paths]
+
     def any_file(self, subfolder: str) -> str | None:
         """One file of a subfolder, found without listing all of it; ``None`` if there is none."""
         if not self.has(subfolder):

@@ -62,16 +62,25 @@ class DayTable(_Table):
     def _day_folders(self, days: Days) -> list[str]:
         return [f"{self.day_column}={day}" for day in self._folder.partition_values(self.day_column) if day in days]
 
-    def read(self, days: Days = ALL_DAYS) -> DataFrame:
-        """The rows stored under the given days. Other days are not even listed; a missing day has no rows."""
-        folders = [f"{self.path}/{folder}" for folder in self._day_folders(days)]
+    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             return self._no_rows()
-        return self.spark.read.schema(self.schema).option("basePath", self.path).parquet(*folders).select(self.columns)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).select(self.columns)
+
+    def read(self, days: Days = ALL_DAYS) -> DataFrame:
+        """The rows stored under the given days. The files of other days are not even listed."""
+        return self._read_folders(self._day_folders(days))
 
     def history_scan(self, days: Days) -> DataFrame:
         """The rows whose own ``date`` is among the given days, whichever day they were loaded on."""
-        return self.read(days) if self.day_column == "date" else self.read().where(days.covers("date"))
+        if self.day_column == "date":
+            return self.read(days)
+        if days.is_open:
+            return self.read().where(days.covers("date"))
+        own_days = ",".join(map(str, days))
+        folders = self._folder.matching(f"{self.day_column}=*/date={{{own_days}}}")
+        return self._read_folders(folders).where(days.covers("date"))
 
     def has_partition(self, days: Days, value: int) -> bool:
         """Whether any of the given days has a folder for a value of the second partition column."""

@@ -1,66 +1,124 @@
-"""The warehouse's tables computed on the fly from the raw sources, for reports that need nothing stored."""
+"""The tables that reports, graph queries and models read, either computed from the sources or read as stored."""
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from houselights.operators import feeds
+from houselights.operators import feeds, names
+from houselights.operators.catalog import video_catalog
 from houselights.operators.profiles import current_profiles, parse_profiles
 from houselights.operators.summary import Campaign, Engagement, campaign_daily_summary, user_daily_summary
+from houselights.plans.warehouse import Warehouse
+from houselights.scratch import materialize
 from houselights.session import spread
 from houselights.sources.raw import Sources
 
 
 @dataclass(frozen=True)
 class Views:
-    """Each view has the rows and columns of the stored table of the same name."""
+    """The warehouse's tables computed on the fly. Each has the rows and columns of the stored table of its name."""
 
     sources: Sources
 
-    @classmethod
-    def of(cls, spark: SparkSession, data_dir: str) -> Views:
-        """The views over a folder of raw Parquet tables."""
-        return cls(Sources(spark, data_dir))
+    @staticmethod
+    def of(spark: SparkSession, data: Data) -> Views:
+        """The views over a folder of raw Parquet tables, or the given views."""
+        return data if isinstance(data, Views) else Views(Sources(spark, data))
 
-    @cached_property
+    def raw(self, name: str) -> DataFrame:
+        """One raw input."""
+        return self.sources.table(name)
+
+    def facts(self, feed: feeds.Feed) -> DataFrame:
+        """The rows of one fact table."""
+        return feed.rows(self.sources)
+
+    @property
     def plays(self) -> DataFrame:
-        return feeds.PLAY_FEED.rows(self.sources)
+        return self.facts(feeds.PLAY_FEED)
 
-    @cached_property
+    @property
     def comments(self) -> DataFrame:
-        return feeds.COMMENT_FEED.rows(self.sources)
+        return self.facts(feeds.COMMENT_FEED)
 
-    @cached_property
+    @property
     def gifts(self) -> DataFrame:
-        return feeds.GIFT_FEED.rows(self.sources)
+        return self.facts(feeds.GIFT_FEED)
 
-    @cached_property
+    @property
     def payments(self) -> DataFrame:
-        return feeds.PAYMENT_FEED.rows(self.sources)
+        return self.facts(feeds.PAYMENT_FEED)
 
-    @cached_property
+    @property
     def live_views(self) -> DataFrame:
-        return feeds.LIVE_VIEW_FEED.rows(self.sources)
+        return self.facts(feeds.LIVE_VIEW_FEED)
 
-    @cached_property
+    @property
     def engagement(self) -> Engagement:
         return Engagement(self.plays, self.comments, self.gifts, self.payments)
 
-    @cached_property
+    @property
     def user_summary(self) -> DataFrame:
         return user_daily_summary(self.engagement)
 
-    @cached_property
+    @property
     def campaign_summary(self) -> DataFrame:
         return campaign_daily_summary(self.engagement, Campaign.from_sources(self.sources))
 
-    @cached_property
+    @property
     def profile_entries(self) -> DataFrame:
-        return parse_profiles(spread(self.sources.table("profile_response")))
+        return parse_profiles(spread(self.raw("profile_response")))
 
-    @cached_property
+    @property
     def profiles(self) -> DataFrame:
         return current_profiles(self.profile_entries)
+
+    @property
+    def catalog(self) -> DataFrame:
+        return video_catalog(self.raw("media_catalog"))
+
+    def summaries(self) -> tuple[DataFrame, DataFrame]:
+        """The user summary and the campaign summary. The plays are stored first, being too costly to parse twice."""
+        plays = materialize(self.plays.select("date", "uuid", "source_id"), "plays")
+        facts = Engagement(plays, self.comments, self.gifts, self.payments)
+        return user_daily_summary(facts), campaign_daily_summary(facts, Campaign.from_sources(self.sources))
+
+    def name_tables(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The names of the hosts, of the host sessions and of the rooms."""
+        inputs = self.raw("live_hour_fact"), self.raw("live_directory")
+        return names.host_names(*inputs), names.host_session_names(*inputs), names.room_names(*inputs)
+
+
+@dataclass(frozen=True)
+class StoredViews(Views):
+    """The same tables as a warehouse holds them, so that a report parses no log line again."""
+
+    warehouse: Warehouse
+
+    def facts(self, feed: feeds.Feed) -> DataFrame:
+        return self.warehouse.facts(feed).read()
+
+    @property
+    def user_summary(self) -> DataFrame:
+        return self.warehouse.user_summary.read()
+
+    @property
+    def campaign_summary(self) -> DataFrame:
+        return self.warehouse.campaign_summary.read()
+
+    @property
+    def profiles(self) -> DataFrame:
+        return self.warehouse.profiles.read()
+
+    def summaries(self) -> tuple[DataFrame, DataFrame]:
+        return self.user_summary, self.campaign_summary
+
+    def name_tables(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        stored = self.warehouse
+        return stored.host_names.read(), stored.host_session_names.read(), stored.room_names.read()
+
+
+# What a ready-made query runs over: a folder of raw Parquet tables, or views over any sources or a warehouse.
+Data = str | Views

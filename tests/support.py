@@ -136,3 +136,18 @@ def data_files(folder: str | Path) -> set[str]:
 
 def physical_plan(frame: DataFrame) -> str:
     return frame._sc._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+
+
+def shuffle_sizes(frame: DataFrame) -> list[list[int]]:
+    """Run a frame, and give the bytes that each partition of each of its shuffles received."""
+    plan = frame._jdf.queryExecution().executedPlan()
+    plan.execute().count()
+    sizes, pending = [], [plan.executedPlan()]
+    while pending:
+        step = pending.pop()
+        if step.nodeName() == "ShuffleQueryStage" and step.mapStats().isDefined():
+            sizes.append(list(step.mapStats().get().bytesByPartitionId()))
+        if step.nodeName().endswith("QueryStage"):
+            pending.append(step.plan())
+        pending.extend(step.children().apply(n) for n in range(step.children().size()))
+    return sizes

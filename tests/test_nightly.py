@@ -4,10 +4,12 @@ import pytest
 
 from houselights.cli import main
 from houselights.days import Days
+from houselights.defaults import CAMPAIGN_ACTIVITY
 from houselights.plans.jobs import JOBS
 from houselights.plans.nightly import run_nightly
+from houselights.query_index import ready_made_queries
 from houselights.views import Views
-from tests.support import data_files, gift, play, reply, rows
+from tests.support import data_files, gift, listing, play, reply, rows, view
 
 TABLES = {
     "play_log": [
@@ -36,6 +38,18 @@ def test_a_later_night_adds_its_day_and_folds_in_late_rows(make_sources, warehou
     assert data_files(warehouse.root) == finished
 
 
+def test_reports_over_the_warehouse_equal_those_over_the_sources(spark, make_sources, warehouse, tmp_path):
+    live = {"live_hour_fact": [view(20160801, "1")], "live_directory": [listing("user", 1, "Host", "host")]}
+    channels = [{"activity_id": CAMPAIGN_ACTIVITY, "channel_id": ""}]
+    sources = make_sources(**TABLES, **live, live_channel=channels)
+    run_nightly(20160802, sources, warehouse)
+    gone = make_sources()
+    for name in ("new_user_demographics", "campaign_acquisition", "named_live_audience", "late_rows"):
+        main(["query", name, "--sources", gone.folder, "--warehouse", warehouse.root, "--out", str(tmp_path / name)])
+        expected = rows(ready_made_queries()[name](spark, sources.folder))
+        assert expected and rows(spark.read.parquet(str(tmp_path / name))) == expected
+
+
 def test_a_failed_load_holds_back_its_dependants_until_a_restart(make_sources, warehouse):
     broken = make_sources(**TABLES)
     Path(broken.folder, "gift_eventlist.parquet").write_text("deliberately not Parquet")

@@ -55,6 +55,9 @@ def test_a_failed_write_leaves_the_days_as_they_were(table, records):
 def test_a_history_scan_finds_late_rows_and_prunes_other_days(table):
     scan = table.history_scan(Days.of([D1]))
     assert rows(scan, "value") == [("a",), ("late",)]
+    assert all(f"/date={D1}/" in path for path in scan.inputFiles())
+    assert table.history_scan(Days.of([])).isEmpty()
+    assert rows(table.history_scan(Days.since(D2)), "value") == [("b",), ("c",)]
     assert str(D1) in physical_plan(scan).split("PartitionFilters")[1].splitlines()[0]
 
 
