@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from houselights.days import ALL_DAYS, Days
 from houselights.defaults import CAMPAIGN_ACTIVITY
-from houselights.operators.feeds import ENGAGEMENT_FEEDS, Feed
+from houselights.operators.feeds import ENGAGEMENT_FEEDS, FEEDS, Feed
 from houselights.operators.new_users import NEW_USERS
 from houselights.operators.profile_requests import REQUEST_SCHEMA
 from houselights.operators.profiles import CURRENT_PROFILE_SCHEMA
@@ -62,6 +62,27 @@ class Warehouse:
         """
         return self._checked(feed.name, feed.rules)
 
+    def tables(self) -> dict[str, DayTable | SnapshotTable]:
+        """The tables that analysts read, by name."""
+        return {feed.name: self.facts(feed) for feed in FEEDS} | {
+            "user_summary": self.user_summary,
+            "campaign_summary": self.campaign_summary,
+            "new_users": self.new_users,
+            "campaign_new_users": self.campaign_new_users,
+            "host_names": self.host_names,
+            "host_session_names": self.host_session_names,
+            "room_names": self.room_names,
+        }
+
+    def create_views(self) -> None:
+        """Offer the :meth:`tables` to Spark SQL, each feed with ``<feed>_rejects`` and ``<feed>_audit``."""
+        frames = {name: table.read() for name, table in self.tables().items()}
+        for feed in FEEDS:
+            frames[f"{feed.name}_rejects"] = self.facts(feed).rejects()
+            frames[f"{feed.name}_audit"] = self.audit(feed).read()
+        for name, frame in frames.items():
+            frame.createOrReplaceTempView(name)
+
     def engagement(self, days: Days = ALL_DAYS) -> Engagement:
         """The stored plays, comments, gifts and payments whose own date is among the given days."""
         return Engagement(*(self.facts(feed).history_scan(days) for feed in ENGAGEMENT_FEEDS))

@@ -1,5 +1,6 @@
 from houselights.cli import main
 from houselights.operators.feeds import PAYMENT_FEED
+from houselights.plans.loads import load_feed
 from houselights.query_index import ready_made_queries
 from tests.support import order, rows
 
@@ -21,3 +22,14 @@ def test_a_backfill_takes_the_time_zone(make_sources, warehouse):
     places = ["--sources", sources.folder, "--warehouse", warehouse.root]
     main(["backfill", "payment_load", "--first=20160802", "--last=20160802", "--time-zone=Asia/Shanghai", *places])
     assert rows(warehouse.facts(PAYMENT_FEED).read(), "date", "hour", "minute") == [(20160802, 0, 0)]
+
+
+def test_sql_sees_the_tables_with_their_quarantines_and_audits(spark, make_sources, warehouse, tmp_path):
+    orders = [order("2016-08-01 10:00", account, 300) for account in ("a", "x" * 51)]
+    load_feed(PAYMENT_FEED, make_sources(pay_order=orders), warehouse)
+    statement = """
+        SELECT money, reason, candidate_rows
+        FROM payments_audit JOIN payments_rejects USING (load_date) JOIN payments ON date = load_date
+    """
+    main(["sql", statement, "--warehouse", warehouse.root, "--out", str(tmp_path / "result")])
+    assert rows(spark.read.parquet(str(tmp_path / "result"))) == [(3, "too_long", 2)]

@@ -68,5 +68,5 @@ def test_orders_go_from_one_database_table_to_a_checked_summary_in_another(spark
         backfill("user_daily_summary")
         main(["check", *scope])
 
-        main(["publish", "shop", "summary", *scope, "--settings", str(path)])
-        assert rows(database.scan("summary")) == [(DAY, "a", 0, 0, 1, 1, 3)]
+        main(["publish", "user_summary", "shop", *scope, "--settings", str(path)])
+        assert rows(database.scan("user_summary")) == [(DAY, "a", 0, 0, 1, 1, 3)]
