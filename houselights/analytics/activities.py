@@ -11,6 +11,7 @@ from houselights.functions.numbers import sum_or_zero
 from houselights.functions.text import fill_missing
 from houselights.functions.times import day_index, week_index, week_start
 from houselights.operators.comments import UNKNOWN
+from houselights.operators.planning import broadcast_if_few
 from houselights.operators.sets import stack
 from houselights.operators.summary import filter_identified
 
@@ -20,7 +21,7 @@ UPLIFT_OUTCOMES = ("active_days", "money")
 
 def activity_rows(plays: DataFrame, comments: DataFrame, channels: DataFrame, days: Days = HISTORY) -> DataFrame:
     """Each play and comment once for every activity of its channel, or once under the unknown activity."""
-    listings = channels.select("activity_id", F.col("channel_id").alias("source_id")).dropna().distinct()
+    listings = broadcast_if_few(channels).selectExpr("activity_id", "channel_id AS source_id").dropna().distinct()
     tagged_plays = plays.selectExpr("source_id", "date", "uuid", "1 AS plays").join(listings, "source_id", "left")
     return stack(
         tagged_plays.withColumn("activity_id", fill_missing("activity_id", UNKNOWN)).drop("source_id"),

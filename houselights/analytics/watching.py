@@ -14,7 +14,7 @@ from houselights.functions.numbers import div
 from houselights.functions.times import MINUTES_PER_DAY, day_at, minute_index
 from houselights.operators.ranking import top_with_share
 from houselights.operators.summary import filter_identified
-from houselights.operators.timelines import SESSION_GAP_MINUTES
+from houselights.operators.timelines import SESSION_GAP_MINUTES, with_next_point
 
 
 def watch_spans(plays: DataFrame, days: Days = HISTORY, max_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
@@ -28,12 +28,10 @@ def watch_spans(plays: DataFrame, days: Days = HISTORY, max_minutes: int = SESSI
         .groupBy("did", minute_index().alias("start"))
         .agg(F.min("source_id").alias("source_id"))
     )
-    following = F.lead(F.struct("start", "source_id")).over(Window.partitionBy("did").orderBy("start"))
-    latest_end = F.col("start") + max_minutes
-    return starts.withColumn("next", following).select(
+    return with_next_point(starts, "did", "start", max_minutes, "next").select(
         *starts.columns,
-        F.least("next.start", latest_end).alias("end"),
-        F.when(F.col("next.start") <= latest_end, F.col("next.source_id")).alias("next_source_id"),
+        F.coalesce("next.start", F.col("start") + max_minutes).alias("end"),
+        F.col("next.source_id").alias("next_source_id"),
     )
 
 

@@ -13,6 +13,7 @@ from houselights.functions.platforms import COMMENT_PLATFORMS, platform_code
 from houselights.functions.text import default_blank, fill_missing
 from houselights.functions.times import epoch_parts
 from houselights.operators.filters import filter_epoch_days
+from houselights.operators.planning import broadcast_if_few
 from houselights.operators.quality import TableRules
 
 UNKNOWN = "-1"
@@ -36,7 +37,7 @@ COMMENTS = TableRules(
 
 def join_channel_activity(audit: DataFrame, channels: DataFrame) -> DataFrame:
     """Each comment once for every activity that lists its channel, or once with a null activity."""
-    listings = channels.select("activity_id", "channel_id").distinct()
+    listings = broadcast_if_few(channels).select("activity_id", "channel_id").distinct()
     return audit.join(listings, F.col("video_id").eqNullSafe(F.col("channel_id")), "left").drop("channel_id")
 
 

@@ -22,5 +22,5 @@ def broadcast_if_bounded(rows: DataFrame, max_rows: int | None) -> DataFrame:
 
 
 def broadcast_if_few(rows: DataFrame) -> DataFrame:
-    """Count rows and broadcast them if they are few. For a small part of a large table, whose size Spark overrates."""
-    return broadcast_if_bounded(rows, rows.count())
+    """Look whether a list has few rows, and if so broadcast it. A join to it then leaves a hot key's rows in place."""
+    return F.broadcast(rows) if rows.offset(MAX_BROADCAST_ROWS).isEmpty() else rows

@@ -22,11 +22,6 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     return rows.withColumn(rank, position).where(F.col(rank) <= n)
 
 
-def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """The first row of each group."""
-    return top_per_key(rows, keys, order, 1, "_position").drop("_position")
-
-
 def top_with_share(pairs: DataFrame, owner: str, member: str, weight: str, n: int, rank: str) -> DataFrame:
     """Each owner's ``n`` heaviest members, ties by name, with their ``share`` of all the owner's weight."""
     totals = pairs.groupBy(owner).agg(F.sum(weight).alias("_total"))

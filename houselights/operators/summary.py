@@ -75,7 +75,7 @@ def campaign_engagement(facts: Engagement, campaign: Campaign) -> Engagement:
     """Plays and comments on the campaign's channels and gifts to its cast. Payments belong to no campaign and stay."""
     channels = filter_activity(campaign.channels, campaign.activity_id).select(F.col("channel_id").alias("source_id"))
     return facts._replace(
-        plays=facts.plays.join(channels, "source_id", "left_semi"),
+        plays=facts.plays.join(broadcast_if_few(channels), "source_id", "left_semi"),
         comments=filter_activity(facts.comments, campaign.activity_id),
         gifts=filter_recipients(facts.gifts, campaign.cast),
     )

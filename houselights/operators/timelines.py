@@ -1,4 +1,4 @@
-"""Operators along time: sessions, sliding sums and as-of joins.
+"""Operators along time: sessions, sliding sums, next points and as-of joins.
 
 A window over all events of a key would put a busy key into one task. These operators first reduce the events to one
 row per unit of time, so the size of a window's partition depends on the clock and not on the traffic.
@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from houselights.functions.numbers import sum_or_zero
@@ -16,6 +16,9 @@ from houselights.operators.sets import stack
 
 SESSION_GAP_MINUTES = 30
 
+# The units of time that a key's window covers at once.
+BLOCK = 1440
+
 
 def event_spans(events: DataFrame, key: str, time: str, gap: int, measures: Sequence[str]) -> DataFrame:
     """Reduce events to spans with ``start`` and ``end``, one per key and slot. No gap fits inside a slot."""
@@ -41,24 +44,39 @@ def sessionize(events: DataFrame, key: str, time: str, gap: int, measures: Seque
     return merge_spans(event_spans(events, key, time, gap, measures), key, gap, measures)
 
 
-def sliding_sum(
-    points: DataFrame, keys: Sequence[str], time: str, value: str, frame: tuple[int, int], name: str, block: int = 1440
+def _within_blocks(
+    points: DataFrame, time: str, reach: tuple[int, int], block: int, name: str, value: Column
 ) -> DataFrame:
-    """Add ``name``, the sum of ``value`` over the key's points whose time lies within ``frame`` of the row's own.
+    """Add a ``value`` that is computed over a window by ``_block`` and looks no further from its row than ``reach``.
 
-    There must be one point per key and time. Time is cut into blocks that are summed apart, and a point near the
-    edge of its block is lent to the next.
+    Time is cut into blocks that are worked on apart, and a point near the edge of its block is lent to the next.
     """
-    earliest, latest = frame
+    earliest, latest = reach
     moment = F.col(time)
     blocks = F.sequence(F.floor((moment - max(latest, 0)) / block), F.floor((moment - min(earliest, 0)) / block))
-    window = Window.partitionBy(*keys, "_block").orderBy(time).rangeBetween(earliest, latest)
-    return (
-        points.withColumn("_block", F.explode(blocks))
-        .withColumn(name, F.coalesce(F.sum(value).over(window), F.lit(0)))
-        .where(F.col("_block") == F.floor(moment / block))
-        .drop("_block")
-    )
+    lent = points.withColumn("_block", F.explode(blocks))
+    return lent.withColumn(name, value).where(F.col("_block") == F.floor(moment / block)).drop("_block")
+
+
+def sliding_sum(
+    points: DataFrame, keys: Sequence[str], time: str, value: str, frame: tuple[int, int], name: str, block: int = BLOCK
+) -> DataFrame:
+    """Add ``name``, the sum of ``value`` over the key's points whose time lies within ``frame`` of the row's own.
+
+    There must be one point per key and time.
+    """
+    window = Window.partitionBy(*keys, "_block").orderBy(time).rangeBetween(*frame)
+    return _within_blocks(points, time, frame, block, name, F.coalesce(F.sum(value).over(window), F.lit(0)))
+
+
+def with_next_point(points: DataFrame, key: str, time: str, tolerance: int, name: str, block: int = BLOCK) -> DataFrame:
+    """Add ``name``, a struct of the key's next point if that comes at most ``tolerance`` later, else null.
+
+    There must be one point per key and time.
+    """
+    following = F.lead(F.struct(*points.drop(key).columns)).over(Window.partitionBy(key, "_block").orderBy(time))
+    in_time = F.when(following[time] - F.col(time) <= tolerance, following)
+    return _within_blocks(points, time, (0, tolerance), block, name, in_time)
 
 
 def asof_join(rows: DataFrame, states: DataFrame, key: str, time: str, tolerance: int, name: str) -> DataFrame:

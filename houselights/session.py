@@ -20,6 +20,9 @@ SESSION_SETTINGS = {
     # Adaptive execution broadcasts join sides that it has measured to be small, and splits hot join partitions.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Spark 4.1 can skip the shuffle after a union of like-partitioned inputs and then, if one of them is cached, fail
+    # to line their partitions up. No job here depends on that; this protects queries that are built on top.
+    "spark.sql.unionOutputPartitioning": "false",
     # Writing many small day folders costs time per file, not per byte, so small shuffles stay parallel.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # Iterative and streaming jobs repeat the same plans, so compiled code is kept and shared between their steps.

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from functools import cached_property, partial
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from houselights.days import Days
 from houselights.functions.times import day_number, minute_at, minute_index, minutes_to
 from houselights.operators.plays import PLAYS
-from houselights.operators.ranking import first_per_key
 from houselights.operators.sets import stack
 from houselights.operators.summary import filter_identified
 from houselights.operators.timelines import SESSION_GAP_MINUTES, event_spans, merge_spans
@@ -75,6 +74,8 @@ class HourlyPlayCounts(StreamJob):
 class NewViewers(StreamJob):
     """Registers every account's first play under its day, and moves the entry when an earlier play arrives."""
 
+    PLAY_ORDER = ("date", "first_played_at", "source_id", "did")
+
     @cached_property
     def viewers(self) -> DayTable:
         schema = "date int, uuid string, first_played_at timestamp_ntz, source_id string, did string"
@@ -85,12 +86,12 @@ class NewViewers(StreamJob):
         return timed.select(self.viewers.columns)
 
     def absorb(self, arrivals: DataFrame, batch: int) -> None:
-        earliest = partial(first_per_key, keys=["uuid"], order=["first_played_at", "source_id", "did"])
-        register = Revisions(self.viewers, f"{self.root}/viewer_changes")
-        with cached(earliest(arrivals)) as firsts:
-            if firsts.count():
-                known = register.before(batch).join(firsts.select("uuid"), "uuid", "left_semi")
-                register.revise(known, earliest(stack(known, firsts)), batch)
+        register, play = Revisions(self.viewers, f"{self.root}/viewer_changes"), F.struct(*self.PLAY_ORDER)
+        offered = arrivals.groupBy("uuid").agg(F.min(play).alias("new"))
+        compared = offered.join(register.before(batch).select("uuid", play.alias("old")), "uuid", "left")
+        with cached(compared.where(F.isnull("old") | (F.col("new") < F.col("old")))) as earlier:
+            withdrawn = earlier.where(F.isnotnull("old")).select("uuid", "old.*")
+            register.revise(withdrawn, earlier.select("uuid", "new.*"), batch)
 
     def result(self) -> DataFrame:
         return self.viewers.read().drop("date")

@@ -15,10 +15,12 @@ from tests.support import write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    # A zone far from UTC, with daylight saving, shows that no result depends on the session's time zone.
+    # A zone far from UTC, with daylight saving, and Spark's own handling of unions show that no result depends on
+    # the recommended settings.
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/Los_Angeles",
+        "spark.sql.unionOutputPartitioning": "true",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -40,6 +42,17 @@ def odd_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
 
 
+@pytest.fixture
+def large_table_plans(spark):
+    """Has Spark plan as it does for large tables: it broadcasts nothing by itself and merges no small partitions."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name in settings:
+        spark.conf.unset(name)
+
+
 @pytest.fixture
 def make_sources(spark, tmp_path_factory):
     """Builds sources from rows given per raw table. Tables that are not given are empty."""

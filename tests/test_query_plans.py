@@ -6,7 +6,8 @@ import pytest
 
 from houselights.analytics import gifting, traffic
 from houselights.days import Days
-from houselights.operators.feeds import ENGAGEMENT_FEEDS, LIVE_VIEW_FEED, PAYMENT_FEED
+from houselights.operators import planning
+from houselights.operators.feeds import COMMENT_FEED, ENGAGEMENT_FEEDS, LIVE_VIEW_FEED, PAYMENT_FEED
 from houselights.operators.page_flow import ReportScope, page_flows
 from houselights.operators.plays import play_events
 from houselights.operators.summary import user_daily_summary
@@ -52,3 +53,9 @@ def test_rankings_cut_each_group_down_before_the_shuffle(sources):
     for ranking in (page_flows(edges, ReportScope()), traffic.page_next_steps(edges), gifting.top_fans(gifts)):
         assert steps(ranking).count("Window") == 1
         assert re.search(r"row_number\(\), \d+, Partial", physical_plan(ranking))
+
+
+@pytest.mark.parametrize("limit, join", [(1000, "BroadcastHashJoin"), (3, "SortMergeJoin")])
+def test_the_channel_list_is_broadcast_only_while_it_is_short(sources, large_table_plans, monkeypatch, limit, join):
+    monkeypatch.setattr(planning, "MAX_BROADCAST_ROWS", limit)
+    assert [step for step in steps(COMMENT_FEED.rows(sources)) if "Join" in step] == [join]

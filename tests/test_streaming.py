@@ -95,6 +95,16 @@ def test_a_late_play_joins_two_sessions_across_midnight(run):
     ]
 
 
+@pytest.mark.parametrize("job_type", [NewViewers, DeviceSessions])
+def test_no_superseded_row_remains_when_nothing_is_broadcast(run, large_table_plans, job_type):
+    def everyone_at(time):
+        return {"play_log": [play(time, f"u{n}", did=f"d{n}") for n in range(20)]}
+
+    last = {"play_log": [play("2016-08-05 10:00", "other", did="other")]}
+    job = run(job_type, everyone_at("2016-08-01 10:10"), everyone_at("2016-08-01 10:00"), last)
+    assert job.result().count() == 21
+
+
 def test_a_comment_counts_in_two_windows_of_each_activity_however_late(run):
     first = [comment("2016-08-02 00:04:59"), comment("2016-08-20 10:00", video_id="unlisted")]
     job = run(CommentRate, {"barrage_audit": first}, {"barrage_audit": [comment("2016-08-02 00:05", "")]})

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from houselights.operators.ranking import number_rows, rank_by_weight
-from houselights.operators.timelines import asof_join, merge_spans, sessionize, sliding_sum
+from houselights.operators.timelines import asof_join, merge_spans, sessionize, sliding_sum, with_next_point
 from houselights.sources.literals import literal_table
 from tests.support import rows
 
@@ -49,6 +49,17 @@ def test_sliding_sums_reach_across_blocks(spark, frame, block):
     assert rows(sliding_sum(table, ["key"], "time", "n", frame, "sum", block)) == expected
 
 
+@pytest.mark.parametrize("block", [2, 10])
+def test_the_next_point_is_found_across_blocks(spark, block):
+    points = one_per_time(events(500))
+    expected = [
+        (key, time, min((at for other, at, _ in points if other == key and 0 < at - time <= 4), default=None))
+        for key, time, _ in points
+    ]
+    found = with_next_point(literal_table(spark, points, SCHEMA), "key", "time", 4, "next", block)
+    assert rows(found.selectExpr("key", "time", "next.time AS at")) == expected
+
+
 def test_an_asof_join_takes_the_latest_state_within_the_tolerance(spark):
     probes, states = events(400, seed=1), one_per_time(events(200, seed=2))
 
