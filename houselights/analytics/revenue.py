@@ -80,6 +80,7 @@ def _ranked_amounts(payments: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("payers"))
         .withColumn("group", F.floor(F.log2("amount") * GROUPS_PER_DOUBLING))
     )
+    # This window has one row per group.
     falling = Window.orderBy(F.desc("group"))
     offsets = (
         amounts.groupBy("group")
@@ -115,6 +116,7 @@ def spend_concentration(payments: DataFrame) -> DataFrame:
             F.min("amount").alias("min_money"),
         )
     )
+    # This window has one row per band.
     so_far = Window.orderBy("percent_band")
     overall = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return bands.withColumn("cumulative_share", F.sum("money").over(so_far) / F.sum("money").over(overall))

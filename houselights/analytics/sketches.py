@@ -13,6 +13,7 @@ from houselights.defaults import HISTORY, HISTORY_START
 from houselights.functions.times import as_date, day_number
 from houselights.operators.planning import broadcast_if_bounded
 from houselights.operators.summary import filter_identified
+from houselights.scratch import materialize
 
 # 2^14 HyperLogLog registers: a standard error of 0.8% in at most 16 KiB.
 SKETCH_PRECISION = 14
@@ -60,10 +61,10 @@ def frequent_comments(audit: DataFrame, min_share: float = 0.002) -> DataFrame:
     """
     texts = audit.where(F.col("barrage_content") != "").select(F.col("barrage_content").alias("barrage"))
     candidates = texts.freqItems(["barrage"], min_share / 2).select(F.explode("barrage_freqItems").alias("candidate"))
-    return (
+    counts = materialize(
         texts.join(broadcast_if_bounded(candidates, math.ceil(2 / min_share)), F.expr("barrage = candidate"), "left")
         .groupBy(F.col("candidate").alias("barrage"))
         .agg(F.count("*").alias("comments"))
-        .withColumn("total_comments", F.sum("comments").over(Window.partitionBy()))
-        .where(F.isnotnull("barrage") & (F.col("comments") / F.col("total_comments") >= min_share))
     )
+    with_total = counts.withColumn("total_comments", counts.agg(F.sum("comments")).scalar())
+    return with_total.where(F.isnotnull("barrage") & (F.col("comments") / F.col("total_comments") >= min_share))

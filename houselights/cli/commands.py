@@ -70,7 +70,7 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
 
 def nightly(args: Namespace) -> None:
     """Bring every table up to the day before the run day."""
-    done = run_nightly(args.run_day, _sources(args), _warehouse(args), args.stop_after)
+    done = run_nightly(args.run_day, _sources(args), _warehouse(args), args.stop_after, args.first)
     for job, days in done.items():
         print(f"{job}: {days or 'up to date'}")
 
@@ -112,7 +112,13 @@ def publish(args: Namespace) -> None:
 
 def page_report(args: Namespace) -> None:
     """Export the page-flow report."""
-    scope = ReportScope(args.target or KEY_PAGES, _period(args), dict(args.platform) or REPORT_PLATFORMS, args.top)
+    scope = ReportScope(
+        targets=args.target or KEY_PAGES,
+        days=_period(args),
+        platforms=dict(args.platform) or REPORT_PLATFORMS,
+        top_n=args.top,
+        page_types=_settings(args).all_page_types(),
+    )
     export_page_report(_sources(args), args.out, scope)
 
 
@@ -132,8 +138,7 @@ def query(args: Namespace) -> None:
 
 def sql(args: Namespace) -> None:
     """Run a Spark SQL statement over the warehouse's tables."""
-    _warehouse(args).create_views()
-    _deliver(_session().sql(args.statement), args)
+    _deliver(_warehouse(args).sql(args.statement), args)
 
 
 def list_queries(_: Namespace) -> None:

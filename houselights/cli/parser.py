@@ -6,7 +6,7 @@ from argparse import ArgumentParser, ArgumentTypeError
 from collections.abc import Callable
 
 from houselights.cli import commands
-from houselights.defaults import CAMPAIGN_ACTIVITY, TIME_ZONE
+from houselights.defaults import CAMPAIGN_ACTIVITY, HISTORY_START, TIME_ZONE
 from houselights.operators.feeds import FEEDS_BY_NAME
 from houselights.operators.page_flow import ReportScope
 from houselights.plans.jobs import JOBS
@@ -61,7 +61,8 @@ def build_parser() -> ArgumentParser:
 
     nightly = command("nightly", commands.nightly, _sources, _warehouse)
     nightly.add_argument("run_day", type=int)
-    nightly.add_argument("--stop-after", choices=STAGES)
+    nightly.add_argument("--first", type=int, default=HISTORY_START, help="first day that the warehouse should hold")
+    nightly.add_argument("--stop-after", choices=STAGES, help="end the run after this stage")
 
     backfill = command("backfill", commands.backfill, _sources, _warehouse, _period)
     backfill.add_argument("job", choices=JOBS)

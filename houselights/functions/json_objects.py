@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from houselights.functions.binding import with_value
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _INTEGER = r"-?(?:0|[1-9]\d*+)"
 # The numbers that a JSON reader spells differently when it hands them over as text: 1.50, 1e3 and -0.
 _RESPELLED_NUMBER = rf"(?:{_INTEGER}(?:\.\d++)?[eE][+-]?\d++|{_INTEGER}\.\d++|-0)(?=\s*+[,}}])"
+# Everything from the previous match up to such a number, stepping over strings so that none is changed inside.
 _UP_TO_RESPELLED_NUMBER = rf'\G((?:{_STRING}|[^":]++|:(?!\s*+{_RESPELLED_NUMBER}))*+:\s*+)({_RESPELLED_NUMBER})'
 
 
@@ -38,7 +41,7 @@ def inner_members(document: Column, field: str) -> Column:
     """
     schema = f"array<struct<`{field}`:map<string,string>>>"
     parsed = F.from_json(F.concat(F.lit("["), document, F.lit(",{}]")), schema, _STRICT)
-    return F.get(F.transform(F.array(parsed), lambda pair: F.when(F.size(pair) == 2, pair[0][field])), 0)
+    return with_value(parsed, lambda pair: F.when(F.size(pair) == 2, pair[0][field]))
 
 
 def mask_object_lookalikes(document: Column) -> Column:

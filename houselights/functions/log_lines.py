@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from houselights.functions.binding import with_value
 from houselights.functions.numbers import div
 
 FIELD_COUNT = 8
@@ -41,7 +42,7 @@ def parse_payload(wrapped: Column) -> Column:
         return F.when(one_value & F.forall(events, F.isnotnull), events)
 
     options = {"allowSingleQuotes": "true", "allowNonNumericNumbers": "false"}
-    return F.transform(F.array(F.from_json(wrapped, f"array<array<{EVENT_SCHEMA}>>", options)), events_of)[0]
+    return with_value(F.from_json(wrapped, f"array<array<{EVENT_SCHEMA}>>", options), events_of)
 
 
 def first_play(events: Column) -> Column:

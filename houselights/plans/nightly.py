@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from houselights.days import Days, previous_day
-from houselights.defaults import HISTORY
+from houselights.defaults import HISTORY_START
 from houselights.operators.feeds import GIFT_FEED, PLAY_FEED
 from houselights.operators.sets import stack_labelled
 from houselights.plans.jobs import JOBS, LOAD_JOBS, NAME_JOBS, NEW_USER_JOBS, PROFILE_JOB, SUMMARY_JOBS, Job
@@ -31,38 +31,33 @@ STAGES = {
 }
 
 
-def due_days(job: Job, warehouse: Warehouse, run_day: int) -> Days:
-    """The days from the start of the history to the one before ``run_day`` that a job has not finished."""
-    return HISTORY.clip(last=previous_day(run_day)).missing_from(warehouse.progress(job.name).logged_days())
-
-
-def days_to_write(job: Job, warehouse: Warehouse, due: Days) -> Days:
-    """The due days, and for derived tables also the earlier days to which those days' loads added late rows.
+def days_to_write(job: Job, warehouse: Warehouse, due: Days, finished: Days) -> Days:
+    """The due days, and for derived tables also the finished days to which the due days' loads added late rows.
 
     A late row can move a user's first day earlier, so the new-user tables are redone from the earliest such day on.
     """
-    settled = HISTORY.clip(last=due.last).missing_from(due)
-    if not job.needs or not settled:
+    if not job.needs or not finished:
         return due
     plays, gifts = (warehouse.facts(feed).read(due).select("date") for feed in (PLAY_FEED, GIFT_FEED))
-    days = Days.of([*due, *days_in(plays.union(gifts).where(settled.covers("date")))])
-    return Days.between(days.first, days.last) if job in NEW_USER_JOBS else days
+    days = Days.of([*due, *days_in(plays.union(gifts).where(finished.covers("date")))])
+    return Days.between(days.first, max(days.last, finished.last)) if job in NEW_USER_JOBS else days
 
 
-def _catch_up(job: Job, run_day: int, sources: Sources, warehouse: Warehouse) -> Days | Exception:
-    try:
-        if due := due_days(job, warehouse, run_day):
-            logger.info("%s: running %s", job.name, due)
-            job.run(sources, warehouse, days_to_write(job, warehouse, due))
-            warehouse.progress(job.name).replace(date_spine(warehouse.spark, due), due)
-        return due
-    except Exception as error:
-        logger.error("%s failed with %s", job.name, type(error).__name__)
-        return error
+def catch_up(job: Job, wanted: Days, sources: Sources, warehouse: Warehouse) -> Days:
+    """Run a job for those of the wanted days that it has not finished, mark them finished, and return them."""
+    progress = warehouse.progress(job.name)
+    finished = Days.of(progress.logged_days())
+    if due := wanted.missing_from(finished):
+        logger.info("%s: running %s", job.name, due)
+        job.run(sources, warehouse, days_to_write(job, warehouse, due, finished))
+        progress.replace(date_spine(warehouse.spark, due), due)
+    return due
 
 
-def run_nightly(run_day: int, sources: Sources, warehouse: Warehouse, stop_after: str | None = None) -> dict[str, Days]:
-    """Run every job for its due days, and return those days by job.
+def run_nightly(
+    run_day: int, sources: Sources, warehouse: Warehouse, stop_after: str | None = None, first_day: int = HISTORY_START
+) -> dict[str, Days]:
+    """Run every job for its unfinished days from ``first_day`` to the day before ``run_day``, and return them by job.
 
     A job's days are marked finished only after its tables are written, and writing a day twice is harmless, so a run
     may be stopped anywhere. When a job fails, the jobs that need it wait for the next run and all others go on; the
@@ -70,13 +65,19 @@ def run_nightly(run_day: int, sources: Sources, warehouse: Warehouse, stop_after
     """
     if stop_after not in (None, *STAGES):
         raise ValueError(f"unknown stage {stop_after!r}; choose from {', '.join(STAGES)}")
+    wanted = Days.since(first_day).clip(last=previous_day(run_day))
     done: dict[str, Days] = {}
     failures: dict[str, Exception] = {}
+
+    def attempt(job: Job) -> None:
+        try:
+            done[job.name] = catch_up(job, wanted, sources, warehouse)
+        except Exception as error:
+            logger.error("%s failed with %s", job.name, type(error).__name__)
+            failures[job.name] = error
+
     for stage, jobs in STAGES.items():
-        ready = [job for job in jobs if done.keys() >= set(job.needs)]
-        runs = (partial(_catch_up, job, run_day, sources, warehouse) for job in ready)
-        for job, outcome in zip(ready, run_together(warehouse.spark, runs)):
-            (failures if isinstance(outcome, Exception) else done)[job.name] = outcome
+        run_together(warehouse.spark, [partial(attempt, job) for job in jobs if done.keys() >= set(job.needs)])
         if stage == stop_after:
             break
     if failures:

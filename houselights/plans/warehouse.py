@@ -74,14 +74,17 @@ class Warehouse:
             "room_names": self.room_names,
         }
 
-    def create_views(self) -> None:
-        """Offer the :meth:`tables` to Spark SQL, each feed with ``<feed>_rejects`` and ``<feed>_audit``."""
-        frames = {name: table.read() for name, table in self.tables().items()}
+    def sql(self, statement: str) -> DataFrame:
+        """Run Spark SQL over the :meth:`tables` and each feed's ``<feed>_rejects`` and ``<feed>_audit``."""
+        readers = {name: table.read for name, table in self.tables().items()}
         for feed in FEEDS:
-            frames[f"{feed.name}_rejects"] = self.facts(feed).rejects()
-            frames[f"{feed.name}_audit"] = self.audit(feed).read()
-        for name, frame in frames.items():
-            frame.createOrReplaceTempView(name)
+            readers[f"{feed.name}_rejects"] = self.facts(feed).rejects
+            readers[f"{feed.name}_audit"] = self.audit(feed).read
+        # Opening a table lists its files, so only those that the statement mentions are opened.
+        for name, read in readers.items():
+            if name in statement.lower():
+                read().createOrReplaceTempView(name)
+        return self.spark.sql(statement)
 
     def engagement(self, days: Days = ALL_DAYS) -> Engagement:
         """The stored plays, comments, gifts and payments whose own date is among the given days."""

@@ -1,4 +1,4 @@
-"""The settings file: what a deployment reads from databases, what its clients are called, and its profile service.
+"""The settings file: a deployment's databases, its own client names and page categories, and its profile service.
 
 ``settings.example.toml`` shows every section. The file holds no secret, only the names of the environment variables
 that do.
@@ -8,12 +8,13 @@ from __future__ import annotations
 
 import os
 import tomllib
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from houselights.functions.pages import PAGE_TYPES
 from houselights.sources.jdbc import Database, Split
 from houselights.sources.profile_service import Caller, CallPolicy, ProfileService, http_transport
 from houselights.sources.raw import RAW_SCHEMAS, Sources
@@ -42,6 +43,7 @@ class Settings:
     databases: Mapping[str, Mapping] = field(default_factory=dict)
     inputs: Mapping[str, Mapping] = field(default_factory=dict)
     platforms: Mapping[str, Mapping[str, str]] = field(default_factory=dict)
+    page_types: Mapping[str, Sequence[str]] = field(default_factory=dict)
     profile_service: Mapping | None = None
 
     def __post_init__(self) -> None:
@@ -71,5 +73,12 @@ class Settings:
             profile_service=service,
         )
 
+    def all_page_types(self) -> dict[str, list[str]]:
+        """The standard page types with these further categories."""
+        return {
+            name: [*PAGE_TYPES.get(name, ()), *self.page_types.get(name, ())]
+            for name in {**PAGE_TYPES, **self.page_types}
+        }
+
     def _scan(self, spark: SparkSession, database: str, table: str, split: Mapping | None = None) -> DataFrame:
         return self.database(spark, database).scan(table, Split(**split) if split else None)

@@ -38,6 +38,14 @@ def test_a_later_night_adds_its_day_and_folds_in_late_rows(make_sources, warehou
     assert data_files(warehouse.root) == finished
 
 
+def test_history_that_is_added_later_moves_first_days_back(make_sources, warehouse):
+    sources = make_sources(**TABLES)
+    run_nightly(20160720, sources, warehouse, first_day=20160718)
+    assert rows(warehouse.new_users.read(), "uuid", "date") == [("a", 20160719), ("b", 20160718)]
+    assert run_nightly(20160720, sources, warehouse) == dict.fromkeys(JOBS, Days.of([20160717]))
+    assert rows(warehouse.new_users.read(), "uuid", "date") == [("a", 20160717), ("b", 20160717)]
+
+
 def test_reports_over_the_warehouse_equal_those_over_the_sources(spark, make_sources, warehouse, tmp_path):
     live = {"live_hour_fact": [view(20160801, "1")], "live_directory": [listing("user", 1, "Host", "host")]}
     channels = [{"activity_id": CAMPAIGN_ACTIVITY, "channel_id": ""}]

@@ -28,6 +28,7 @@ def test_the_example_takes_its_secrets_from_the_environment(spark, make_sources,
     assert sources.profile_service.caller.secret == "made-up-secret"
     assert sources.profile_service.policy.max_concurrent_calls == 8
     assert sources.platforms.comments.keys() >= {"phone", "studio-app"}
+    assert {"点播", "球赛直播"} <= set(settings.all_page_types()["播放页"])
     assert "made-up" not in repr((shop, sources))
 
 
