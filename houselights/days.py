@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
-import operator
 from collections.abc import Collection, Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -120,14 +118,16 @@ class Days:
             expected = self.clip(min(plausible), max(plausible)) if plausible else Days(())
         return Days.of(day for day in expected if day not in seen)
 
-    def covers(self, column: str | Column) -> Column:
+    def as_sql(self, column: str) -> str:
+        """The SQL condition that a ``yyyyMMdd`` column holds a selected day."""
+        tests = [f"{column} >= {start} AND {column} <= {end}" for start, end in self.runs if start < end]
+        if single_days := [str(start) for start, end in self.runs if start == end]:
+            tests.append(f"{column} IN ({', '.join(single_days)})")
+        return " OR ".join(tests) or "1 = 0"
+
+    def covers(self, column: str) -> Column:
         """A predicate on a ``yyyyMMdd`` column that Spark can prune partitions with and push into scans."""
-        day = F.col(column) if isinstance(column, str) else column
-        tests = [day.between(start, end) for start, end in self.runs if start < end]
-        single_days = [start for start, end in self.runs if start == end]
-        if single_days:
-            tests.append(day.isin(single_days))
-        return reduce(operator.or_, tests) if tests else F.lit(False)
+        return F.expr(self.as_sql(column))
 
     def __str__(self) -> str:
         return ", ".join(str(start) if start == end else f"{start} to {end}" for start, end in self.runs)

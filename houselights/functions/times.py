@@ -13,6 +13,7 @@ from houselights.defaults import TIME_ZONE
 from houselights.functions.numbers import div
 
 MINUTES_PER_DAY = 1440
+SECONDS_PER_DAY = 86_400
 
 
 def _column(column: str | Column) -> Column:
@@ -92,5 +93,12 @@ def datetime_parts(moment: str | Column) -> list[Column]:
 
 
 def epoch_parts(seconds: str | Column, time_zone: str = TIME_ZONE) -> list[Column]:
-    """The ``date``, ``hour`` and ``minute`` columns of epoch seconds."""
-    return datetime_parts(epoch_moment(seconds, time_zone))
+    """The ``date``, ``hour`` and ``minute`` columns of epoch seconds. UTC needs no zone rules, which is quicker."""
+    if time_zone != "UTC":
+        return datetime_parts(epoch_moment(seconds, time_zone))
+    day, of_day = F.floor(_column(seconds) / SECONDS_PER_DAY), F.pmod(seconds, SECONDS_PER_DAY)
+    return [
+        day_at(day.cast("int")).alias("date"),
+        div(of_day, 3600).cast("int").alias("hour"),
+        div(of_day % 3600, 60).cast("int").alias("minute"),
+    ]

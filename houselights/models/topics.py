@@ -2,6 +2,7 @@
 
 A single comment is too short to show a mix of topics, so the comments of each channel and day are pooled into one
 document. A document is a vector of term counts, whose length the vocabulary bounds however busy the channel is.
+A text counts once per document and a term once per text, so that floods do not become topics.
 """
 
 from __future__ import annotations
@@ -10,35 +11,63 @@ import numpy as np
 from pyspark.ml.clustering import LDA
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from houselights.operators.planning import broadcast_if_bounded
 from houselights.scratch import materialize
 from houselights.session import cached
 from houselights.sources.literals import literal_table
 
 TOPIC_SCHEMA = "activity_id string, topic int, weight double, top_terms string"
-DOCUMENT = ("activity_id", "channel_id", "date")
+CHANNEL = ["activity_id", "channel_id"]
+DOCUMENT = [*CHANNEL, "date"]
 
 # Chinese has no spaces, so every two adjacent characters are a term. Elsewhere a term is a word or an emoji.
 TERM_PATTERN = r"(?=(\p{IsHan}{2}|[\p{L}\p{N}&&\P{IsHan}]+|\p{So}))(?:\p{IsHan}|\1)"
 
+# A term is topical if two of its uses fall on the same channel this many times as often as chance would have it.
+MIN_CLUSTERING = 1.5
+
+# A topic that explains less than this share of the text is a spare one that found nothing to describe.
+MIN_TOPIC_SHARE = 0.01
+
 
 def terms(text: str | Column) -> Column:
     """The terms of a whole text, in order."""
     return F.regexp_extract_all(F.lower(text), F.lit(TERM_PATTERN), 1)
 
 
-def _describe(term_weights: np.ndarray, vocabulary: list[str], count: int) -> list[tuple[int, str]]:
-    """Each topic's most telling terms: frequent in it and rarer elsewhere, which leaves the catchphrases out."""
-    within_topic = term_weights / term_weights.sum(axis=0)
-    overall = term_weights.sum(axis=1, keepdims=True) / term_weights.sum()
-    telling = (within_topic * np.log(within_topic / overall))[: len(vocabulary)]
-    return [
-        (topic, " ".join(vocabulary[term] for term in np.argsort(-scores, kind="stable")[:count]))
-        for topic, scores in enumerate(telling.T)
-    ]
+def term_counts(comments: DataFrame) -> DataFrame:
+    """For each document and ``term``, the ``count`` of distinct texts that use it."""
+    texts = comments.select(*DOCUMENT, "barrage").distinct()
+    used = texts.select(*DOCUMENT, F.explode(F.array_distinct(terms("barrage"))).alias("term"))
+    return used.groupBy(*DOCUMENT, "term").count()
+
+
+def topical_terms(counts: DataFrame, size: int) -> list[str]:
+    """Those of the ``size`` commonest terms that cluster on some channels, or all of them if none does.
+
+    This takes the place of a list of stop words. Greetings and catchphrases are used everywhere alike, and would
+    blur the topics into one another. Channels weigh by the root of their length, so that one with most of the
+    comments does not pass for everywhere.
+    """
+    channels = counts.groupBy(CHANNEL).agg(F.sqrt(F.sum("count")).alias("weight"))
+    n, weight, all_weight = F.col("n"), F.col("weight"), channels.agg(F.sum("weight")).scalar()
+    pairs_on_one_channel = F.sum(n * (n - 1) / weight**3)
+    all_pairs = F.sum(n / weight) ** 2 - F.sum(n / weight**2)
+    commonest = (
+        counts.groupBy(*CHANNEL, "term")
+        .agg(F.sum("count").cast("double").alias("n"))
+        .join(channels, CHANNEL)
+        .groupBy("term")
+        .agg(F.sum(n).alias("uses"), F.try_divide(pairs_on_one_channel, all_pairs).alias("together"))
+        .withColumn("topical", F.col("together") * all_weight >= MIN_CLUSTERING)
+        .orderBy(F.desc("uses"), "term")
+        .take(size)
+    )
+    return [row.term for row in commonest if row.topical] or [row.term for row in commonest]
 
 
 def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
@@ -49,37 +78,41 @@ def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
 
 
 def _documents(counts: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """Each document's ``length`` in terms and its vector of counts. Rarer terms share the last position."""
+    """Each document's vector of counts over the vocabulary, and their sum as its ``length``."""
     positions = literal_table(counts.sparkSession, enumerate(vocabulary), "position int, term string")
     entries = F.sort_array(F.collect_list(F.struct("position", "count")))
-    vector = _sparse_vector(len(vocabulary) + 1, entries["position"], entries["count"])
-    return (
-        counts.join(positions, "term", "left")
-        .groupBy(*DOCUMENT, F.coalesce("position", F.lit(len(vocabulary))).alias("position"))
-        .agg(F.sum("count").alias("count"))
-        .groupBy(*DOCUMENT)
-        .agg(vector.alias("features"), F.sum("count").alias("length"))
-    )
+    vector = _sparse_vector(len(vocabulary), entries["position"], entries["count"])
+    known = counts.join(broadcast_if_bounded(positions, len(vocabulary)), "term")
+    return known.groupBy(DOCUMENT).agg(vector.alias("features"), F.sum("count").alias("length"))
+
+
+def _describe(term_weights: np.ndarray, vocabulary: list[str], count: int) -> list[tuple[int, str]]:
+    """Each topic but the spare ones with its most telling terms, which are frequent in it and rarer elsewhere."""
+    shares = term_weights.sum(axis=0) / term_weights.sum()
+    within_topic = term_weights / term_weights.sum(axis=0)
+    telling = within_topic * np.log(within_topic / (within_topic @ shares)[:, None])
+    return [
+        (topic, " ".join(vocabulary[term] for term in np.argsort(-scores, kind="stable")[:count]))
+        for topic, scores in enumerate(telling.T)
+        if shares[topic] >= MIN_TOPIC_SHARE
+    ]
 
 
-def comment_topics(comments: DataFrame, topics: int = 12, vocabulary_size: int = 5000, top_terms: int = 8) -> DataFrame:
+def comment_topics(comments: DataFrame, topics: int = 12, vocabulary_size: int = 2000, top_terms: int = 8) -> DataFrame:
     """One row per activity and topic: the topic's ``weight`` in the activity's comments, and its ``top_terms``.
 
-    An activity's weights add up to 1. Spare topics end up with little weight, so ``topics`` may be generous.
+    An activity's weights add up to 1. Spare topics are left out, so ``topics`` may be generous.
     """
-    spark = comments.sparkSession
-    used_terms = comments.select(*DOCUMENT, F.explode(terms("barrage")).alias("term"))
-    counts = materialize(used_terms.groupBy(*DOCUMENT, "term").count(), "term-counts")
-    commonest = counts.groupBy("term").agg(F.sum("count").alias("uses")).orderBy(F.desc("uses"), "term")
-    vocabulary = [row.term for row in commonest.take(vocabulary_size)]
+    spark, counts = comments.sparkSession, materialize(term_counts(comments), "term-counts")
+    vocabulary = topical_terms(counts, vocabulary_size)
     if not vocabulary:
         return literal_table(spark, [], TOPIC_SCHEMA)
     with cached(_documents(counts, vocabulary)) as documents:
-        model = LDA(k=topics, maxIter=20, subsamplingRate=0.5, learningOffset=1.0, seed=0).fit(documents)
+        model = LDA(k=topics, maxIter=15, subsamplingRate=1.0, learningOffset=1.0, seed=0).fit(documents)
         mix = F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic", "share")
-        weight = F.sum(F.col("share") * F.col("length")) / F.sum("length")
         shares = model.transform(documents).select("activity_id", "length", mix)
-        weights = materialize(shares.groupBy("activity_id", "topic").agg(weight.alias("weight")), "topic-weights")
+        uses = materialize(shares.groupBy("activity_id", "topic").agg(F.expr("sum(share * length) AS uses")))
     described = _describe(model.topicsMatrix().toArray(), vocabulary, top_terms)
     names = literal_table(spark, described, "topic int, top_terms string")
-    return weights.join(names, "topic").select("activity_id", "topic", "weight", "top_terms")
+    weight = F.col("uses") / F.sum("uses").over(Window.partitionBy("activity_id"))
+    return uses.join(names, "topic").select("activity_id", "topic", weight.alias("weight"), "top_terms")

@@ -39,11 +39,14 @@ class CheckedTable(DayTable):
 
     def load(self, candidates: DataFrame, days: Days) -> None:
         """Make the given days of the table and of its quarantine hold exactly their share of the candidates."""
-        self._replace_both(self.rules.with_record(candidates), days)
+        with self.replacing(days), self._quarantine.replacing(days):
+            self.load_partitions(candidates.where(days.covers(self.day_column)))
 
     def load_partitions(self, candidates: DataFrame) -> None:
         """Replace the partitions of the table and of its quarantine that the candidates fall into, and no others."""
-        self._overwrite_both(self.rules.with_record(candidates))
+        outcome = F.when(F.isnull("reason"), LOADED).otherwise(REJECTED).alias("outcome")
+        labelled = self.rules.with_record(candidates).select(outcome, *self._quarantine.columns)
+        overwrite_partitions(labelled, self.root, ("outcome", *self.partition_by))
 
     def rejects(self, days: Days = ALL_DAYS) -> DataFrame:
         """``load_date``, ``reason``, account (``uuid``) and JSON ``record`` of each refused row."""
@@ -68,14 +71,6 @@ class CheckedTable(DayTable):
         # Equal rows get equal verdicts, so the table can hold a cured row only from a replay that was stopped.
         whole_row = F.struct(*self.columns).alias("_row")
         kept = self.read(cured_days).select("*", whole_row).join(cured.select(whole_row), "_row", "left_anti")
-        self._replace_both(stack(kept, cured, rechecked.where(F.isnotnull("reason"))), cured_days)
+        self.overwrite_partitions(stack(kept, cured))
+        self._quarantine.replace(rechecked.where(F.isnotnull("reason")), cured_days)
         return cured_days
-
-    def _replace_both(self, rows: DataFrame, days: Days) -> None:
-        with self.replacing(days), self._quarantine.replacing(days):
-            self._overwrite_both(rows.where(days.covers(self.day_column)))
-
-    def _overwrite_both(self, rows: DataFrame) -> None:
-        outcome = F.when(F.isnull("reason"), LOADED).otherwise(REJECTED).alias("outcome")
-        labelled = rows.select(outcome, *self._quarantine.columns)
-        overwrite_partitions(labelled, self.root, ("outcome", *self.partition_by))

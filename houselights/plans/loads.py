@@ -3,13 +3,10 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
-from functools import partial
 
 from houselights.days import ALL_DAYS, Days
 from houselights.operators.feeds import Feed
 from houselights.plans.warehouse import Warehouse
-from houselights.session import run_together
 from houselights.sources.raw import Sources
 
 logger = logging.getLogger(__name__)
@@ -28,11 +25,6 @@ def load_feed(feed: Feed, sources: Sources, warehouse: Warehouse, days: Days = A
         logger.warning("%s: no source rows on %s", feed.name, empty_days)
 
 
-def load_feeds(feeds: Sequence[Feed], sources: Sources, warehouse: Warehouse, days: Days = ALL_DAYS) -> None:
-    """:func:`load_feed` for several feeds side by side."""
-    run_together(warehouse.spark, (partial(load_feed, feed, sources, warehouse, days) for feed in feeds))
-
-
 def replay_rejects(feed: Feed, warehouse: Warehouse, days: Days = ALL_DAYS) -> Days:
     """Load the quarantined rows that pass a feed's present rules, without its source. Returns the changed load days."""
     table = warehouse.facts(feed)

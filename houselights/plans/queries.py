@@ -25,7 +25,7 @@ from houselights.plans.page_report import export_page_report, exported_summaries
 from houselights.plans.warehouse import Warehouse
 from houselights.scratch import materialize, scratch_folder
 from houselights.session import cached, run_together
-from houselights.sources.jdbc import embedded_database
+from houselights.sources.jdbc import Split, embedded_database
 from houselights.sources.profile_service import Caller
 from houselights.sources.raw import Sources
 from houselights.views import Data, Views
@@ -218,4 +218,4 @@ def summary_database_export(spark: SparkSession, data: Data, resend_day: int = 2
     with embedded_database(spark) as database, cached(Views.of(spark, data).user_summary) as summary:
         publish_summary(summary, database, "user_summary")
         publish_summary(summary, database, "user_summary", Days.of([resend_day]))
-        return materialize(database.scan_by_day("user_summary"), "exported-summary")
+        return materialize(database.scan("user_summary", Split("date", readers=4)), "exported-summary")

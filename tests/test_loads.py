@@ -5,13 +5,18 @@ from pathlib import Path
 import pytest
 
 from houselights.days import Days
+from houselights.operators.comments import comment_events
 from houselights.operators.feeds import GIFT_FEED, LIVE_VIEW_FEED, PAYMENT_FEED, PLAY_FEED
+from houselights.operators.gifts import gift_events
+from houselights.operators.live_views import live_view_events
+from houselights.operators.payments import payment_events
+from houselights.operators.plays import play_events
 from houselights.plans import queries
 from houselights.plans.jobs import backfill
 from houselights.plans.loads import load_feed
 from houselights.sources.literals import literal_table
 from houselights.sources.logs import log_scan
-from houselights.sql_specs import standalone
+from houselights.sql_specs import spec, standalone
 from tests.support import assert_matches_sql, data_files, gift, order, play, rows, view, write_log
 
 
@@ -88,6 +93,21 @@ def test_an_input_can_come_from_any_dataframe(spark, make_sources):
     assert rows(PAYMENT_FEED.rows(sources)) == [(20160717, "1", 10, 0, "1", "month", "a", 3)]
 
 
+@pytest.mark.parametrize(
+    "transform, inputs",
+    [
+        (play_events, ["play_log"]),
+        (comment_events, ["barrage_audit", "live_channel"]),
+        (gift_events, ["gift_eventlist"]),
+        (payment_events, ["pay_order"]),
+        (live_view_events, ["live_hour_fact"]),
+    ],
+)
+def test_each_transformation_works_on_plain_dataframes(spark, odd_dir, transform, inputs):
+    facts = transform(*(spark.read.parquet(f"{odd_dir}/{name}.parquet") for name in inputs))
+    assert_matches_sql(facts, odd_dir, spec(transform.__name__))
+
+
 def test_the_quarantine_holds_exactly_the_refused_candidates(spark, odd_dir):
     rejects = queries.load_rejects(spark, odd_dir)
     refused = standalone("SELECT * FROM load_candidates WHERE reason IS NOT NULL")

@@ -43,4 +43,4 @@ def test_a_publication_that_had_already_sent_batches(spark):
     summary = spark.range(0, count, 1, 1).selectExpr("20160801 AS date", "string(id) AS uuid", *measures)
     with embedded_database(spark) as database:
         publish_summary(dying_once(summary), database, "summary")
-        assert rows(database.scan_by_day("summary"), "money") == [(n,) for n in range(count)]
+        assert rows(database.scan("summary"), "money") == [(n,) for n in range(count)]

@@ -153,6 +153,13 @@ def test_planted_topics_are_told_apart(spark):
     assert sum(weight for _, _, weight, _ in weights) == pytest.approx(len(words))
 
 
+def test_terms_that_are_used_everywhere_alike_are_not_topical(spark):
+    uses = [("a", "1", "goal", 30), ("a", "1", "hello", 30), ("b", "2", "soup", 10), ("b", "2", "hello", 10)]
+    counts = literal_table(spark, uses, "activity_id string, channel_id string, term string, count bigint")
+    assert topics.topical_terms(counts, 10) == ["goal", "soup"]
+    assert topics.topical_terms(counts.where("activity_id = 'a'"), 10) == ["goal", "hello"]
+
+
 def test_planted_bots_get_the_highest_scores(spark, make_sources):
     draw = random.Random(0)
 

@@ -11,7 +11,7 @@ from houselights.operators.feeds import COMMENT_FEED, ENGAGEMENT_FEEDS, LIVE_VIE
 from houselights.operators.page_flow import ReportScope, page_flows
 from houselights.operators.plays import play_events
 from houselights.operators.summary import user_daily_summary
-from houselights.plans.loads import load_feeds
+from houselights.plans.loads import load_feed
 from houselights.sources.raw import Sources
 from tests.support import epoch, physical_plan
 
@@ -34,7 +34,8 @@ def test_lines_are_parsed_once_in_the_jvm_without_a_shuffle(sources):
 
 
 def test_a_days_summary_reads_that_day_and_shuffles_once(sources, warehouse):
-    load_feeds(ENGAGEMENT_FEEDS, sources, warehouse, Days.between(20160801, 20160807))
+    for feed in ENGAGEMENT_FEEDS:
+        load_feed(feed, sources, warehouse, Days.between(20160801, 20160807))
     summary = user_daily_summary(warehouse.engagement(DAY), DAY)
     assert [step for step in steps(summary) if "Exchange" in step or "Join" in step] == ["Exchange"]
     plan = physical_plan(summary)

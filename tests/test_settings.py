@@ -57,7 +57,7 @@ def test_orders_go_from_one_database_table_to_a_checked_summary_in_another(spark
             [inputs.pay_order]
             database = "shop"
             table = "orders"
-            split = {{ column = "create_time", lower = 0, upper = 2000000000, readers = 3 }}
+            split = {{ column = "create_time", readers = 3 }}
             """
         )
         backfill("payment_load")
