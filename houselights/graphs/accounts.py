@@ -9,18 +9,16 @@ from houselights.analytics.gifting import gift_pairs
 from houselights.functions.numbers import sum_or_zero
 from houselights.graphs.components import connected_components, strong_components
 from houselights.operators.sets import stack
-from houselights.scratch import materialize
+from houselights.scratch import materialize, materialize_together
 
 MAX_PERSONAL_LINKS = 20
 
 
 def _personal_links(links: DataFrame, max_links: int) -> DataFrame:
     """The links of which neither end is a placeholder that many share, such as a kiosk account."""
-    personal = links
-    for end in ("uuid", "did"):
-        shared = materialize(links.groupBy(end).count().where(F.col("count") > max_links))
-        personal = personal.join(shared, end, "left_anti")
-    return personal
+    shared = (links.groupBy(end).count().where(F.col("count") > max_links) for end in ("uuid", "did"))
+    shared_accounts, shared_devices = materialize_together(*shared)
+    return links.join(shared_accounts, "uuid", "left_anti").join(shared_devices, "did", "left_anti")
 
 
 def identity_clusters(plays: DataFrame, live_views: DataFrame, max_links: int = MAX_PERSONAL_LINKS) -> DataFrame:

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from houselights.functions.times import day_number, minute_at, minute_index
-from houselights.session import cached
-from houselights.sources.tables import DayTable, days_in
+from houselights.sources.tables import DayTable
 from houselights.streaming.inbox import Inbox
 from houselights.streaming.job import StreamJob
 
@@ -40,13 +39,12 @@ class CommentRate(StreamJob):
         return counts.select(self.rates.columns)
 
     def absorb(self, arrivals: DataFrame, batch: int) -> None:
-        updates = self._journal("rate_updates", RATE_SCHEMA)
-        with cached(arrivals) as changed:
-            days = days_in(changed)
-            updates.record(changed, batch)
-        # Counts only grow, so a window's greatest count is its latest.
-        latest = (F.max(name).alias(name) for name in ("comments", "anonymous_comments"))
-        self.rates.replace(updates.read(days).groupBy("date", "activity_id", "window_start").agg(*latest), days)
+        def latest_counts(updates: DataFrame) -> DataFrame:
+            # Counts only grow, so a window's greatest count is its latest.
+            counts = (F.max(name).alias(name) for name in ("comments", "anonymous_comments"))
+            return updates.groupBy("date", "activity_id", "window_start").agg(*counts)
+
+        self._journal("rate_updates", RATE_SCHEMA).record_and_publish(arrivals, batch, self.rates, latest_counts)
 
     def result(self) -> DataFrame:
         return self.rates.read().drop("date")

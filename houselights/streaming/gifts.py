@@ -46,14 +46,15 @@ class GiftLeaderboard(StreamJob):
         return gifts.selectExpr("date", "to_uid AS to_uuid", *amounts)
 
     def absorb(self, arrivals: DataFrame, batch: int) -> None:
-        sums = [sum_or_zero(name).alias(name) for name in ("popularity", "gift_price", "gift_count")]
+        def totals(gifts: DataFrame) -> DataFrame:
+            sums = (sum_or_zero(name).alias(name) for name in ("popularity", "gift_price", "gift_count"))
+            return gifts.groupBy("date", "to_uuid").agg(*sums)
+
+        def leaders(gifts: DataFrame) -> DataFrame:
+            return top_per_key(totals(gifts), ["date"], [F.desc("popularity"), "to_uuid"], LEADERBOARD_SIZE, "standing")
+
         received = self._journal("received", f"date int, {self.TOTALS}")
-        with cached(arrivals.groupBy("date", "to_uuid").agg(*sums)) as additions:
-            days = days_in(additions)
-            received.record(additions, batch)
-        totals = received.read(days).groupBy("date", "to_uuid").agg(*sums)
-        leaders = top_per_key(totals, ["date"], [F.desc("popularity"), "to_uuid"], LEADERBOARD_SIZE, "standing")
-        self.standings.replace(leaders, days)
+        received.record_and_publish(totals(arrivals), batch, self.standings, leaders)
 
     def result(self) -> DataFrame:
         return self.standings.read()

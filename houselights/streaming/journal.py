@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from houselights.days import ALL_DAYS, Days
-from houselights.operators.sets import stack_labelled
-from houselights.session import cached
+from houselights.operators.sets import stack, stack_labelled
+from houselights.session import cached, run_together
 from houselights.sources.tables import DayTable, days_in
 
 
@@ -30,6 +33,15 @@ class Journal:
         rows = self._table.read(days)
         return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")
 
+    def record_and_publish(
+        self, rows: DataFrame, batch: int, table: DayTable, summarise: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        """File the rows of a micro-batch, and rebuild the days of a table that they touch from all rows so far."""
+        with cached(rows) as new:
+            days = days_in(new, self._table.day_column)
+            summary = summarise(stack(self.read(days, before=batch), new))
+            run_together(table.spark, [partial(self.record, new, batch), partial(table.replace, summary, days)])
+
     def holds(self, batch: int, days: Days) -> bool:
         """Whether a micro-batch has filed rows under some days, which means that it is being repeated."""
         return self._table.has_partition(days, batch)
