@@ -25,8 +25,8 @@ logger = logging.getLogger(__name__)
 # The jobs of a stage run side by side, and the stages one after another.
 STAGES = {
     "loads": LOAD_JOBS,
-    "summaries": SUMMARY_JOBS,
-    "lookups": (PROFILE_JOB, *NAME_JOBS),
+    "summaries": (*SUMMARY_JOBS, *NAME_JOBS),
+    "profiles": (PROFILE_JOB,),
     "new_users": NEW_USER_JOBS,
 }
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from houselights.days import ALL_DAYS, Days
@@ -14,6 +16,7 @@ from houselights.operators.quality import AUDIT_SCHEMA, TableRules
 from houselights.operators.summary import SUMMARY_SCHEMA, Engagement
 from houselights.plans.checked_table import CheckedTable
 from houselights.scratch import scratch_folder
+from houselights.session import run_together
 from houselights.sources.profile_service import RESPONSE_SCHEMA
 from houselights.sources.tables import DayLog, DayTable, SnapshotTable
 
@@ -88,7 +91,8 @@ class Warehouse:
 
     def engagement(self, days: Days = ALL_DAYS) -> Engagement:
         """The stored plays, comments, gifts and payments whose own date is among the given days."""
-        return Engagement(*(self.facts(feed).history_scan(days) for feed in ENGAGEMENT_FEEDS))
+        scans = (partial(self.facts(feed).history_scan, days) for feed in ENGAGEMENT_FEEDS)
+        return Engagement(*run_together(self.spark, scans))
 
     def audit(self, feed: Feed) -> DayLog:
         """The candidate and loaded rows of one feed, per load day."""
