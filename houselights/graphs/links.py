@@ -29,7 +29,8 @@ class ShardedLinks:
         """The links that leave each ``node``, with the node's other columns. The links are not shuffled."""
         last_shard = F.when(F.col("node").isin(*self.hubs), self.shards - 1).otherwise(0)
         copies = nodes.withColumn("shard", F.explode(F.sequence(F.lit(0), last_shard))) if self.hubs else nodes
-        return self.rows.join(copies.withColumnRenamed("node", "src"), _join_keys(self.hubs))
+        # The links are already sorted, so a merge costs no more than broadcasting the nodes in every step would.
+        return self.rows.join(copies.withColumnRenamed("node", "src").hint("merge"), _join_keys(self.hubs))
 
     def pass_on(self, amounts: DataFrame) -> DataFrame:
         """The stored ``amount`` that each ``node`` receives when every link carries its ``chance`` of its source's."""

@@ -151,3 +151,27 @@ def test_the_live_summary_waits_for_payers_and_joins_split_gift_groups(run):
         {"barrage_audit": [comment("2016-08-02 10:00", "")]},
     )
     assert rows(job.result()) == [(D1, "a", 1, 0, 0, 0, 3), (D1, "g", 0, 0, 1, 2, 0), (D2, "", 0, 2, 0, 0, 0)]
+
+
+def test_a_backlog_can_be_worked_off_in_small_micro_batches(spark, inbox, tmp_path):
+    job = GiftLeaderboard(spark, str(tmp_path / "job"))
+    for number in range(3):
+        deliver(inbox, number, {"gift_eventlist": [gift("2016-08-01 10:00")]})
+    folders = ["--sources", inbox.sources.folder, "--inbox", inbox.root, "--out", job.root]
+    main(["stream", "gift_leaderboard", *folders, "--batch-bytes=1"])
+    assert len(list(Path(job.root, "received", f"date={D1}").glob("batch=*"))) == 3
+    assert rows(job.result()) == [(D1, 1, "host", 3, 3, 3)]
+
+
+def test_a_job_with_an_interval_picks_up_deliveries_while_it_runs(spark, inbox, tmp_path):
+    job = GiftLeaderboard(spark, str(tmp_path / "job"), interval="1 second")
+    running = job.start(inbox)
+    try:
+        write_table(tmp_path / "complete.parquet", "gift_eventlist", [gift("2016-08-01 10:00")])
+        Path(inbox.folder("gift_eventlist"), "1.parquet").hardlink_to(tmp_path / "complete.parquet")
+        # The first wait may be ended by a look at the inbox that was already under way.
+        running.processAllAvailable()
+        running.processAllAvailable()
+        assert running.isActive and rows(job.result()) == [(D1, 1, "host", 1, 1, 1)]
+    finally:
+        running.stop()
