@@ -18,7 +18,8 @@ def _personal_links(links: DataFrame, max_links: int) -> DataFrame:
     """The links of which neither end is a placeholder that many share, such as a kiosk account."""
     shared = (links.groupBy(end).count().where(F.col("count") > max_links) for end in ("uuid", "did"))
     shared_accounts, shared_devices = materialize_together(*shared)
-    return links.join(shared_accounts, "uuid", "left_anti").join(shared_devices, "did", "left_anti")
+    # Devices go first. Spark does not split a hot key in a join whose partitioning the next step would reuse.
+    return links.join(shared_devices, "did", "left_anti").join(shared_accounts, "uuid", "left_anti")
 
 
 def identity_clusters(plays: DataFrame, live_views: DataFrame, max_links: int = MAX_PERSONAL_LINKS) -> DataFrame:
