@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from houselights.graphs.links import reverse
 from houselights.operators.sets import stack, stack_labelled
-from houselights.scratch import materialize
-from houselights.sources.literals import literal_table
+from houselights.scratch import materialize, materialize_together
 
 FORWARD, BACKWARD = 0, 1
 
@@ -32,7 +31,7 @@ def _with_ends(links: DataFrame, nodes: DataFrame, column: str) -> DataFrame:
 
 
 def _no_components(links: DataFrame) -> DataFrame:
-    return literal_table(links.sparkSession, [], "node string, component string")
+    return links.selectExpr("src AS node", "src AS component").limit(0)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -62,7 +61,8 @@ def _trim(links: DataFrame) -> DataFrame:
     """Drop links at nodes that only send or only receive, for as long as that halves the graph."""
     size = links.count()
     while size:
-        senders, receivers = links.selectExpr("src AS dst").distinct(), links.selectExpr("dst AS src").distinct()
+        ends = (links.selectExpr(end).distinct() for end in ("src AS dst", "dst AS src"))
+        senders, receivers = materialize_together(*ends)
         links = materialize(links.join(receivers, "src", "left_semi").join(senders, "dst", "left_semi"))
         previous, size = size, links.count()
         if 2 * size > previous:

@@ -15,11 +15,11 @@ _CHOOSING_FOLDER = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session without one gets a temporary folder instead."""
+    """The session's checkpoint folder. Only a one-process session without one gets a temporary folder instead."""
     context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
     with _CHOOSING_FOLDER:
         if not context.getCheckpointDir():
-            if not configured and not context.master.startswith("local"):
+            if not configured and context.master.partition("[")[0] != "local":
                 raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
             context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="houselights-"))
     return (configured or context.getCheckpointDir()).rstrip("/")
@@ -30,16 +30,44 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/houselights/{purpose}-{uuid.uuid4().hex}"
 
 
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame, purpose: str = "step") -> DataFrame:
     """Write rows to the shared folder and read them back.
 
     This cuts the lineage, outlives any executor, and gives the planner the true size of the rows.
     """
-    path = scratch_folder(rows.sparkSession, purpose)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, scratch_folder(rows.sparkSession, purpose))
 
 
 def materialize_together(*tables: DataFrame) -> list[DataFrame]:
     """:func:`materialize` several tables side by side."""
     return run_together(tables[0].sparkSession, (partial(materialize, table) for table in tables))
+
+
+class Workspace:
+    """A new scratch folder for the intermediate tables of one ``with`` block, which is removed when the block ends.
+
+    Whatever has to outlive the block must be stored elsewhere first, for example with :func:`materialize`.
+    """
+
+    def __init__(self, spark: SparkSession, purpose: str):
+        self._spark, self._folder = spark, scratch_folder(spark, purpose)
+
+    def __enter__(self) -> Workspace:
+        return self
+
+    def __exit__(self, *failure) -> None:
+        folder = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self._folder)
+        folder.getFileSystem(self._spark._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like :func:`materialize`, for as long as the block lasts."""
+        return _write_and_read(rows, f"{self._folder}/{uuid.uuid4().hex}")
+
+    def store_together(self, *tables: DataFrame) -> list[DataFrame]:
+        """:meth:`store` several tables side by side."""
+        return run_together(self._spark, (partial(self.store, table) for table in tables))

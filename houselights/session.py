@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import tempfile
+import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from typing import TypeVar
+from functools import cache
+from pathlib import Path
+from typing import IO, TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 T = TypeVar("T")
@@ -40,6 +44,24 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@cache
+def _shipped_archive(context: SparkContext) -> IO[bytes]:
+    """The zipped package. It stays open, since executors that join later fetch it too."""
+    package = Path(__file__).parent
+    archive = tempfile.NamedTemporaryFile(prefix=f"{package.name}-", suffix=".zip")
+    with zipfile.ZipFile(archive, "w") as files:
+        for module in package.rglob("*.py"):
+            files.write(module, module.relative_to(package.parent))
+    archive.flush()
+    context.addPyFile(archive.name)
+    return archive
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Have Spark send this package to its Python workers, once per session, so that it need not be installed there."""
+    _shipped_archive(spark.sparkContext)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side. All run to their end before the first failure is raised."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
