@@ -25,6 +25,13 @@ def columns_except(rows: DataFrame, *names: str) -> list[Column]:
     return [F.col(f"`{name.replace('`', '``')}`") for name in rows.columns if name.lower() not in names]
 
 
+def set_aside(rows: DataFrame, *names: str) -> tuple[list[Column], list[Column]]:
+    """All columns but the named ones under names that clash with nothing, and those under their own names again."""
+    own_names = [name for name in rows.columns if name.lower() not in names]
+    hidden = [column.alias(f"_own_{place}") for place, column in enumerate(columns_except(rows, *names))]
+    return hidden, [F.col(f"_own_{place}").alias(name) for place, name in enumerate(own_names)]
+
+
 def id_order() -> Column:
     """``doc_id`` as a long that is never null, for putting documents in order."""
     return F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID))

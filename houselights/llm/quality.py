@@ -5,15 +5,16 @@ Everything is an expression on one row, so judging a corpus is a single scan wit
 
 from __future__ import annotations
 
+import json
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from houselights.functions.binding import with_value
-from houselights.llm.frames import WORD, columns_except, words_of
+from houselights.llm.frames import WORD, set_aside, words_of
 from houselights.llm.languages import CHARACTER_CLASSES, REFERENCES, LanguageReference
 from houselights.operators.planning import evaluate_once
 
@@ -33,32 +34,47 @@ def _duplicate_lines(text: Column) -> Column:
     return with_value(F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)), _n_repeats)
 
 
+def _with_equal_neighbour(values: Column, key: Callable[[Column], Column]) -> Column:
+    """Those of some values whose key, by which they sort, occurs more than once."""
+
+    def repeated(ranked: Column) -> Column:
+        return F.filter(ranked, lambda one, n: key(one).isin(key(F.get(ranked, n - 1)), key(F.get(ranked, n + 1))))
+
+    return with_value(F.sort_array(values), repeated)
+
+
 def _repeated_words(words: Column) -> Column:
-    """How many words lie in a window that occurs more than once in the text."""
+    """How many words lie in a window that occurs more than once in the text.
+
+    Sorting numbers, each a window's hash above its start, finds the suspects. Only they are compared as words.
+    """
+
+    def window(start: Column) -> list[Column]:
+        return [words[start + n] for n in range(WINDOW_WORDS)]
+
+    def spelled_out(hashed: Column) -> Column:
+        start = hashed.bitwiseAND(2**32 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("window"), start.alias("start"))
 
     def words_covered(starts: Column) -> Column:
         news = F.transform(starts, lambda start, n: F.least(start - F.get(starts, n - 1), F.lit(WINDOW_WORDS)))
         return F.aggregate(news, F.lit(0), lambda total, new: total + new)
 
-    def with_equal_neighbour(ranked: Column) -> Column:
-        repeated = F.filter(ranked, lambda one, n: one.window.isin(*(F.get(ranked, n + d).window for d in (-1, 1))))
-        return with_value(F.sort_array(repeated.start), words_covered)
-
-    def in_repeats(windows: Column) -> Column:
-        ranked = F.sort_array(F.transform(windows, lambda one, n: F.struct(one.alias("window"), n.alias("start"))))
-        return F.when(_n_repeats(windows) > 0, with_value(ranked, with_equal_neighbour))
-
-    starts = F.sequence(F.lit(1), F.size(words) - WINDOW_WORDS + 1)
-    windows = F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, WINDOW_WORDS)))
-    return F.coalesce(F.when(F.size(words) > WINDOW_WORDS, with_value(windows, in_repeats)), F.lit(0))
+    starts = F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS)
+    hashed = F.transform(starts, lambda start: F.shiftleft(F.xxhash64(*window(start)), 32) + start)
+    suspects = F.transform(_with_equal_neighbour(hashed, lambda one: F.shiftright(one, 32)), spelled_out)
+    repeats = _with_equal_neighbour(suspects, lambda one: one.window)
+    return F.when(F.size(words) > WINDOW_WORDS, with_value(F.sort_array(repeats.start), words_covered)).otherwise(0)
 
 
 def class_counts(text: Column, classes: Sequence[str] = tuple(CHARACTER_CLASSES.values())) -> Column:
     """The characters of each class, symbols last. Each class is taken out of what the earlier ones have left."""
     if not classes:
         return F.array(F.length(text))
-    rest = F.regexp_replace(text, f"[{classes[0]}]+", "")
-    return with_value(rest, lambda left: F.array_prepend(class_counts(left, classes[1:]), F.length(text) - F.length(left)))
+    return with_value(
+        F.regexp_replace(text, f"[{classes[0]}]+", ""),
+        lambda rest: F.array_prepend(class_counts(rest, classes[1:]), F.length(text) - F.length(rest)),
+    )
 
 
 def plain_words(text: Column) -> Column:
@@ -66,21 +82,30 @@ def plain_words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"[a-z\p{L}\p{M}]+"), 0)
 
 
-def _word_counts(common: Column, n_words: Column, words: Sequence[str]) -> Column:
-    """How often each of some words is among the ``common`` ones of a text, and last the number of all other words."""
-    counts = F.transform(F.lit(list(words)), lambda word: F.size(common) - F.size(F.array_remove(common, word)))
-    return with_value(counts, lambda found: F.array_append(found, F.aggregate(found, n_words, lambda n, k: n - k)))
+def _tally(ranked: Column) -> Column:
+    """A map from each value of a sorted array to the number of times that it occurs."""
+
+    def counted(ends: Column) -> Column:
+        counts = F.transform(ends, lambda end, n: end - F.coalesce(F.get(ends, n - 1), F.lit(-1)))
+        return F.map_from_arrays(F.transform(ends, lambda end: ranked[end]), counts)
+
+    run_ends = F.transform(ranked, lambda value, n: F.when(~value.eqNullSafe(F.get(ranked, n + 1)), n))
+    return with_value(F.array_compact(run_ends), counted)
+
+
+def _constant(value: object, schema: str) -> Column:
+    return F.from_json(F.lit(json.dumps(value)), schema)
 
 
-def jensen_shannon_distance(counts: Column, total: Column, reference: Sequence[float]) -> Column:
+def jensen_shannon_distance(counts: Column, total: Column, reference: Column) -> Column:
     """The root of the Jensen-Shannon divergence in bits: 0 for equal histograms and 1 for disjoint ones."""
 
     def both_sides(count: Column, expected: Column) -> Column:
         seen = count / total
-        return sum(F.when(share > 0, share * F.log2(2 * share / (seen + expected))).otherwise(0) for share in (seen, expected))
+        return sum(F.zeroifnull(p * F.log2(F.try_divide(2 * p, seen + expected))) for p in (seen, expected))
 
-    terms = F.zip_with(counts, F.lit([float(share) for share in reference]), both_sides)
-    return F.sqrt(F.greatest(F.aggregate(terms, F.lit(0.0), lambda a, b: a + b) / 2, F.lit(0.0)))
+    divergence = F.aggregate(F.zip_with(counts, reference, both_sides), F.lit(0.0), lambda a, b: a + b) / 2
+    return F.sqrt(F.greatest(divergence, F.lit(0.0)))
 
 
 @dataclass(frozen=True)
@@ -94,9 +119,9 @@ class QualityRules:
     """
 
     references: Mapping[str, LanguageReference] = field(default_factory=lambda: REFERENCES)
-    max_class_distance: float = 0.2
+    max_class_distance: float = 0.16
     max_word_distance: float = 0.27
-    min_chars: int = 100
+    min_chars: int = 300
     min_plain_words: int = 50
     noise_allowance: float = 1.5
     min_words: int = 10
@@ -110,8 +135,9 @@ class QualityRules:
         has counts of 0 and fails the base rules. A distance is null where its guard holds. ``lang`` is optional.
         """
         has_lang = "lang" in map(str.lower, docs.columns)
+        hidden, restored = set_aside(docs, *MEASURES)
         rows = docs.select(
-            F.struct(*columns_except(docs, *MEASURES)).alias("doc"),
+            *hidden,
             F.coalesce("text", F.lit("")).alias("text"),
             (F.col("lang") if has_lang else F.lit(None)).cast("string").alias("lang"),
         )
@@ -127,7 +153,7 @@ class QualityRules:
             _repeated_words(words).cast("long").alias("n_repeat_words"),
             class_counts(text).alias("classes"),
             F.length(text).alias("n_chars"),
-            F.filter(plain, lambda word: word.isin(vocabulary)).alias("common"),
+            with_value(F.sort_array(F.filter(plain, lambda word: word.isin(vocabulary))), _tally).alias("common"),
             F.size(plain).alias("n_plain"),
         )
         rows = evaluate_once(rows, self._class_distance().alias("class_distance"), self._nearest().alias("nearest"))
@@ -142,27 +168,38 @@ class QualityRules:
             "word_distance": nearest.distance,
             "nearest_lang": nearest.lang,
         }
-        return rows.withColumns(verdicts).select("doc.*", *MEASURES)
+        return rows.withColumns(verdicts).select(*restored, *MEASURES)
 
     def filter(self, docs: DataFrame) -> DataFrame:
         """The documents that are kept, with their own columns."""
         judged = [name for name in docs.columns if name.lower() in ("text", "lang")]
-        return self.judge(docs.select(F.struct("*").alias("whole"), *judged)).where("kept").select("whole.*")
+        hidden, restored = set_aside(docs)
+        return self.judge(docs.select(*hidden, *judged)).where("kept").select(*restored)
 
     def _class_distance(self) -> Column:
-        histograms = dict.fromkeys(tuple(reference.classes) for reference in self.references.values())
-        distances = [jensen_shannon_distance(F.col("classes"), F.col("n_chars"), shares) for shares in histograms]
-        return F.when(F.col("n_chars") >= max(1, self.min_chars), F.array_min(F.array(*distances)))
+        known = _constant(sorted({tuple(one.classes) for one in self.references.values()}), "array<array<double>>")
+        distances = F.transform(known, lambda shares: jensen_shannon_distance(F.col("classes"), F.col("n_chars"), shares))
+        return F.when(F.col("n_chars") >= max(1, self.min_chars), F.array_min(distances))
 
     def _nearest(self) -> Column:
         """The language whose common words the text follows most closely, with that distance."""
-        n_plain, candidates = F.col("n_plain"), []
-        for lang, reference in self.references.items():
-            counts = _word_counts(F.col("common"), n_plain, list(reference.words))
-            distance = jensen_shannon_distance(counts, n_plain, reference.word_histogram).alias("distance")
-            candidates.append(F.struct(distance, F.lit(lang).alias("lang"), F.lit(len(reference.words)).alias("n_listed")))
+        n_plain = F.col("n_plain")
+
+        def with_other_words(counts: Column) -> Column:
+            return F.array_append(counts, F.aggregate(counts, n_plain, lambda rest, count: rest - count))
+
+        def compared(reference: Column) -> Column:
+            counts = F.transform(reference.words, lambda word: F.zeroifnull(F.col("common")[word]))
+            distance = jensen_shannon_distance(with_value(counts, with_other_words), n_plain, reference.shares)
+            named = {"distance": distance, "lang": reference.lang, "n_listed": F.size(reference.words)}
+            return F.struct(*(value.alias(name) for name, value in named.items()))
+
+        known = _constant(
+            [{"lang": lang, "words": [*one.words], "shares": one.word_histogram} for lang, one in self.references.items()],
+            "array<struct<lang: string, words: array<string>, shares: array<double>>>",
+        )
         comparable = F.col("lang").isNull() | F.col("lang").isin(list(self.references))
-        return F.when(comparable & (n_plain >= max(1, self.min_plain_words)), F.array_min(F.array(*candidates)))
+        return F.when(comparable & (n_plain >= max(1, self.min_plain_words)), F.array_min(F.transform(known, compared)))
 
     def _beyond(self, distance: Column, limit: float, freedom: Column | int, size: str) -> Column:
         noise = F.try_divide(F.lit(self.noise_allowance / (8 * math.log(2))) * freedom, F.col(size))

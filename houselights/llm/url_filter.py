@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from houselights.functions.binding import with_value
 from houselights.llm.bloom_cascade import BloomCascade
-from houselights.llm.frames import columns_except
+from houselights.llm.frames import set_aside
 from houselights.operators.planning import evaluate_once
 from houselights.scratch import materialize
 
@@ -87,8 +87,8 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, rules_p
     """
     rules = materialize(_normalise(rules), "url-rules")
     n_rules, *shapes = rules.agg(F.count("*"), F.collect_set("n_labels"), F.collect_set("path_length")).first()
-    page = F.struct(*columns_except(pages, "host", "path", "rule", "verdict")).alias("page")
-    judged = evaluate_once(pages.select(page, "url"), *host_and_path(F.col("url")))
+    hidden, restored = set_aside(pages, "host", "path", "rule", "verdict")
+    judged = evaluate_once(pages.select(*hidden, "url"), *host_and_path(F.col("url")))
     judged = evaluate_once(judged, _keys(*shapes).alias("keys")).withColumn("fit", F.lit(None))
     universe = judged.select(F.explode("keys").alias("key"))
     universe_size, passes = universe.count(), max(1, -(-n_rules // rules_per_pass))
@@ -97,4 +97,4 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, rules_p
         judged = evaluate_once(materialize(judged, "url-pass") if number else judged, fit.alias("next_fit"))
         judged = judged.withColumn("fit", F.greatest("fit", "next_fit")).drop("next_fit")
     verdict = F.when(F.col("fit").isNull(), default).when(F.col("fit.allows"), ALLOW).otherwise(BLOCK)
-    return judged.select("page.*", "host", "path", "fit.rule", verdict.alias("verdict"))
+    return judged.select(*restored, "host", "path", "fit.rule", verdict.alias("verdict"))

@@ -54,7 +54,7 @@ def test_junk_is_rejected_by_its_characters_or_its_words(spark):
 
 
 def test_histograms_of_short_texts_are_not_judged(spark):
-    assert verdicts(spark, [" ".join(map(str, range(n))) for n in (36, 37)]) == [True, False]
+    assert verdicts(spark, [" ".join(map(str, range(n))) for n in (102, 103)]) == [True, False]
 
 
 @pytest.mark.parametrize(("lang", "kept"), [("de", [True, False]), (None, [True, False]), ("fi", [True, True])])
@@ -71,7 +71,7 @@ def test_a_fitted_reference_admits_its_language(spark):
 
 
 def test_jensen_shannon_distance_by_hand(spark):
-    distance = jensen_shannon_distance(F.col("x"), F.lit(4), [0.5, 0.5, 0.0])
+    distance = jensen_shannon_distance(F.col("x"), F.lit(4), F.lit([0.5, 0.5, 0.0]))
     half_shared = math.sqrt(1.5 - 0.75 * math.log2(3))
     assert evaluate(spark, distance, "array<int>", [[2, 2, 0], [0, 0, 4], [4, 0, 0]]) == pytest.approx([0, 1, half_shared])
 
@@ -90,6 +90,7 @@ def test_clashing_columns_an_empty_table_and_the_plan(spark):
     assert in_order(QualityRules().judge(docs).select("n_words", "kept", "words").collect()) == [
         (0, False, "extra"), (50, True, "extra"),
     ]
+    assert len(QualityRules().judge(docs).drop("text").collect()) == 2
     assert QualityRules().judge(docs.limit(0)).count() == 0
     plan = physical_plan(QualityRules().judge(spark.range(1).selectExpr("string(id) AS text")))
     assert not any(step in plan for step in ("Exchange", "Python", "Arrow"))
