@@ -20,7 +20,8 @@ _FLAGS = re.IGNORECASE | re.DOTALL | re.ASCII
 _NAME_ENDS = r"(?![^\s/>])"
 _REST_OF_TAG = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+>?"""
 _NOT_MARKUP = re.compile(
-    rf"<(?:!--.*?(?:-->|\Z)|(script|style|template|title){_NAME_ENDS}{_REST_OF_TAG}(.*?)(?:</\1{_NAME_ENDS}[^>]*>?|\Z))",
+    rf"<(?:!--.*?(?:-->|\Z)"
+    rf"|(script|style|template|title){_NAME_ENDS}{_REST_OF_TAG}(.*?)(?:</\1{_NAME_ENDS}[^>]*>?|\Z))",
     _FLAGS,
 )
 _DESCRIBING_TAG = re.compile(rf"<(a|area|base|iframe|img|link|meta){_NAME_ENDS}({_REST_OF_TAG})([^<]*)", _FLAGS)

@@ -26,6 +26,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from houselights.functions.binding import with_value
 from houselights.llm import arrays, groups, shards
 from houselights.llm.batches import pack, unpack
 from houselights.llm.frames import with_total_before
@@ -158,9 +159,12 @@ class JaccardJoin:
     def _roots_may_link(self, left: Column, right: Column) -> Column:
         common_bits = F.zip_with(left.bitmap, right.bitmap, lambda a, b: F.bit_count(a.bitwiseAND(b)))
         overlap = F.aggregate(common_bits, F.least(left.lost, right.lost), lambda total, bits: total + bits)
-        overlap = F.least(overlap, left.largest, right.largest)
-        sizes_fit = 100 * F.least(left.largest, right.largest) >= self.percent * F.greatest(left.smallest, right.smallest)
-        return sizes_fit & ((100 + self.percent) * overlap >= self.percent * (left.smallest + right.smallest))
+
+        def reaches_threshold(most: Column) -> Column:
+            least_union = F.greatest(left.smallest, most) + F.greatest(right.smallest, most) - most
+            return 100 * most >= self.percent * least_union
+
+        return with_value(F.least(overlap, left.largest, right.largest), reaches_threshold)
 
     def _block_pairs(self, blocks: DataFrame, neighbours: DataFrame, work: Workspace) -> DataFrame:
         """The ``sets`` of each block alone, and with the ``other_sets`` of each block that its root may link with."""

@@ -89,10 +89,11 @@ class Mixture:
             F.sum("n_words").alias("taken"),
         )
         texts = self.docs.select(_identity(), F.struct("*").alias("doc")).repartition("identity")
-        cut = with_value(
-            F.regexp_extract_all("doc.text", F.lit(f"{WORD}[{SPACE}]*"), 0),
-            lambda words: F.flatten(F.transform("parts", lambda part: F.slice(words, part.first_word + 1, part.n_words))),
-        )
+
+        def taken_words(words: Column) -> Column:
+            return F.flatten(F.transform("parts", lambda part: F.slice(words, part.first_word + 1, part.n_words)))
+
+        cut = with_value(F.regexp_extract_all("doc.text", F.lit(f"{WORD}[{SPACE}]*"), 0), taken_words)
         text = F.when(F.col("taken") == F.col("size"), F.col("doc.text")).otherwise(F.array_join(cut, ""))
         chosen = texts.dropDuplicates(["identity"]).join(parts, "identity")
         return chosen.select(F.col("doc").withField("text", text).alias("doc")).select(F.inline(F.array("doc")))
@@ -160,12 +161,14 @@ class BlockMixer:
     def _draws(self, slots: DataFrame, work: Workspace) -> DataFrame:
         """Each slot's ``block``, and the ``room`` that its source's target has left for it."""
         shard = F.expr(f"slot div {self.shard_blocks} AS shard")
-        counts = slots.groupBy(shard, "key", "source_size", "wanted").agg(F.sort_array(F.collect_list("slot")).alias("slots"))
+        own_slots = F.sort_array(F.collect_list("slot")).alias("slots")
+        counts = slots.groupBy(shard, "key", "source_size", "wanted").agg(own_slots)
         numbered = with_total_before(counts, "before", F.size("slots"), ["key"], ["shard"], work)
         draws = numbered.selectExpr("*", "posexplode(slots) AS (turn, slot)", f"{self._blocks_for('source_size')} AS n")
         draws = draws.selectExpr("*", "(before + turn) div n AS epoch", "(before + turn) % n AS place")
         place, n_full = F.col("place"), F.expr(f"source_size div {self.block_words}")
-        block = F.when(place < n_full, permute(place, n_full, F.xxhash64(F.lit(self.seed), "key", "epoch"))).otherwise(place)
+        shuffled = permute(place, n_full, F.xxhash64(F.lit(self.seed), "key", "epoch"))
+        block = F.when(place < n_full, shuffled).otherwise(place)
         room = F.col("wanted") - F.col("epoch") * F.col("source_size") - place * self.block_words
         return draws.select("shard", "slot", "key", "epoch", block.alias("block"), room.alias("room"))
 

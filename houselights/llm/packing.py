@@ -51,7 +51,8 @@ class Packing:
 
         pieces = self.sequences.select("sequence_id", "tier", F.inline(F.transform("pieces", with_checksum)))
         source = ("doc_id", "start", "length", "ids_crc32", "doc_tokens")
-        return pieces.join(self.steps, "sequence_id").select(*source, "sequence_id", "offset", "tier", "step", "rank", "copy")
+        place = ("sequence_id", "offset", "tier", "step", "rank")
+        return pieces.join(self.steps, "sequence_id").select(*source, *place, "copy")
 
 
 @dataclass(frozen=True)
@@ -88,7 +89,8 @@ class TieredPacker:
         ids, bounds = encoder.encode(shard["text"], self.end_id)
         windows = lay_out(np.diff(bounds).tolist(), self.tiers)
         length, document, start = np.array([piece for window in windows for piece in window.pieces]).T
-        firsts, placed = arrays.offsets_of(np.array([len(window.pieces) for window in windows])), arrays.offsets_of(length)
+        firsts = arrays.offsets_of(np.array([len(window.pieces) for window in windows]))
+        placed = arrays.offsets_of(length)
         same_id = arrays.equal_runs(shard["id_order"].to_numpy())
         pieces = {
             "doc_id": shard["doc_id"].combine_chunks().take(document),

@@ -88,7 +88,8 @@ class ProjectionForest:
                 .agg(F.min(itself).alias("first"), F.count("*").alias("copies"))
                 .withColumn("node", F.col("first.row"))
             )
-            vectors = work.store(nodes.select("node", "copies").join(rows.selectExpr("row AS node", "embedding"), "node"))
+            distinct = rows.selectExpr("row AS node", "embedding").join(nodes.select("node", "copies"), "node")
+            vectors = work.store(distinct)
             tiles = self._tiles(vectors, self._leaves(vectors, work)).groupBy("leaf", "low", "high")
             summaries = tiles.applyInArrow(lambda tile: self._compare(tile), groups.SUMMARY_SCHEMA)
             resolved = groups.resolve_groups(nodes, summaries, work).select("fingerprint", "n_links", "leader")
@@ -106,7 +107,8 @@ class ProjectionForest:
         finished = []
         while True:
             reached = work.store(crowded.mapInArrow(self._descend, "node long, leaf long, size_above long"))
-            sized = work.store(reached.join(work.store(reached.groupBy("leaf").agg(F.count("*").alias("size"))), "leaf"))
+            sizes = work.store(reached.groupBy("leaf").agg(F.count("*").alias("size")))
+            sized = work.store(reached.join(sizes, "leaf"))
             splits_again = (F.col("size") > 4 * self.leaf_size) & (2 * F.col("size") < F.col("size_above"))
             finished.append(sized.where(~splits_again))
             if sized.where(splits_again).isEmpty():
@@ -133,7 +135,8 @@ class ProjectionForest:
             left, right = goes_on & (side < self.spill), goes_on & (side >= -self.spill)
             row = np.concatenate([row[~goes_on], row[left], row[right]])
             place = np.concatenate([place[~goes_on], arrays.mix(place[left] + 1), arrays.mix(place[right] + 2)])
-        return pa.record_batch({"node": members["node"].take(row), "leaf": place.view(np.int64), "size_above": sizes[row]})
+        reached = {"node": members["node"].take(row), "leaf": place.view(np.int64), "size_above": sizes[row]}
+        return pa.record_batch(reached)
 
     def _tiles(self, vectors: DataFrame, leaves: DataFrame) -> DataFrame:
         """Deal each leaf into blocks, and send a vector to the tile of its own block and each block of the leaf."""

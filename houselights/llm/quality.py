@@ -178,8 +178,9 @@ class QualityRules:
 
     def _class_distance(self) -> Column:
         known = _constant(sorted({tuple(one.classes) for one in self.references.values()}), "array<array<double>>")
-        distances = F.transform(known, lambda shares: jensen_shannon_distance(F.col("classes"), F.col("n_chars"), shares))
-        return F.when(F.col("n_chars") >= max(1, self.min_chars), F.array_min(distances))
+        counts, n_chars = F.col("classes"), F.col("n_chars")
+        distances = F.transform(known, lambda shares: jensen_shannon_distance(counts, n_chars, shares))
+        return F.when(n_chars >= max(1, self.min_chars), F.array_min(distances))
 
     def _nearest(self) -> Column:
         """The language whose common words the text follows most closely, with that distance."""
@@ -194,10 +195,11 @@ class QualityRules:
             named = {"distance": distance, "lang": reference.lang, "n_listed": F.size(reference.words)}
             return F.struct(*(value.alias(name) for name, value in named.items()))
 
-        known = _constant(
-            [{"lang": lang, "words": [*one.words], "shares": one.word_histogram} for lang, one in self.references.items()],
-            "array<struct<lang: string, words: array<string>, shares: array<double>>>",
-        )
+        histograms = [
+            {"lang": lang, "words": list(reference.words), "shares": reference.word_histogram}
+            for lang, reference in self.references.items()
+        ]
+        known = _constant(histograms, "array<struct<lang: string, words: array<string>, shares: array<double>>>")
         comparable = F.col("lang").isNull() | F.col("lang").isin(list(self.references))
         return F.when(comparable & (n_plain >= max(1, self.min_plain_words)), F.array_min(F.transform(known, compared)))
 

@@ -15,6 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from houselights.llm import arrays, frames
@@ -87,9 +88,19 @@ def _add_up_bucket(asked: pa.Table) -> pa.Table:
     return asked.select(["shard", "bucket"]).append_column("levels", pack(totals[number], offsets))
 
 
+def _per_shard(function: Callable[..., pa.Table], schema: str | StructType) -> Callable[..., pa.Table]:
+    """The function given its shard in corpus order, and with its result in exactly the Arrow types of a schema."""
+    declared = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+    order = [(name, "ascending") for name in ("id_order", "text", "tie_break")]
+    return lambda shard, *others: function(shard.sort_by(order), *others).select(declared.names).cast(declared)
+
+
 @dataclass(frozen=True)
 class Shards:
-    """Rows with ``shard``, ``doc_id``, its never-null ``id_order``, ``text``, and other columns inside ``rest``."""
+    """Rows with ``shard``, ``doc_id``, its never-null ``id_order``, ``text``, and other columns inside ``rest``.
+
+    The documents are read more than once, so they must be the same every time, as those of a stored table are.
+    """
 
     rows: DataFrame
     count: int
@@ -111,26 +122,22 @@ class Shards:
         )
         return cls(rows, count, size // count)
 
-    @staticmethod
-    def _in_order(shard: pa.Table) -> pa.Table:
-        return shard.sort_by([(name, "ascending") for name in ("id_order", "text", "tie_break")])
-
     def schema_with_rest(self, columns: str) -> StructType:
         """The schema of a result that has some columns and then passes ``rest`` on."""
         return StructType.fromDDL(columns).add("rest", self.rows.schema["rest"].dataType)
 
     def map(self, function: Callable[[pa.Table], pa.Table], schema: str | StructType) -> DataFrame:
         """Apply a function to each shard."""
-        in_order = self._in_order
-        return self.rows.groupBy("shard").applyInArrow(lambda shard: function(in_order(shard)), schema)
+        apply = _per_shard(function, schema)
+        return self.rows.groupBy("shard").applyInArrow(lambda shard: apply(shard), schema)
 
     def map_with(
         self, other: DataFrame, function: Callable[[pa.Table, pa.Table], pa.Table], schema: str | StructType
     ) -> DataFrame:
         """Apply a function to each shard and to the rows of another table that name it as their ``shard``."""
-        in_order = self._in_order
+        apply = _per_shard(function, schema)
         pairs = self.rows.groupBy("shard").cogroup(other.groupBy("shard"))
-        return pairs.applyInArrow(lambda shard, rows: function(in_order(shard), rows), schema)
+        return pairs.applyInArrow(lambda shard, rows: apply(shard, rows), schema)
 
     def count_keys(self, keys_of: Callable[[pa.Table], np.ndarray]) -> DataFrame:
         """Count 64-bit hashes over the whole corpus, and send each shard the totals of its own.

@@ -11,8 +11,6 @@ from typing import NamedTuple
 
 import numpy as np
 
-from houselights.llm import arrays
-
 FAN_OUT = 4
 ROOT_BITS = 1 << 13
 _WORDS_AT_ONCE = 1 << 18

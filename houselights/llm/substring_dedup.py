@@ -22,7 +22,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
 from houselights.llm import arrays, shards
-from houselights.llm.batches import regroup
+from houselights.llm.batches import BatchFunction, regroup
 from houselights.llm.shards import Shards
 from houselights.llm.texts import WindowRuns, Words, minimiser_runs
 
@@ -58,9 +58,8 @@ class SubstringDedup:
         sharded = Shards.of(docs, self.shard_bytes)
         counts = sharded.count_keys(lambda shard: self._super_kmers(Words.of(shard["text"]))[0].key)
         send = partial(self._send, sharded.count, sharded.mean_bytes / _HOT_BYTES)
-        spans = sharded.map_with(counts, send, _TRAVEL_SCHEMA).groupBy("bucket").applyInArrow(
-            self._bucket_sorter(), shards.SPAN_SCHEMA
-        )
+        super_kmers = sharded.map_with(counts, send, _TRAVEL_SCHEMA)
+        spans = super_kmers.groupBy("bucket").applyInArrow(self._bucket_sorter(), shards.SPAN_SCHEMA)
         return shards.restore_columns(sharded.map_with(spans, _cut, sharded.schema_with_rest(_CLEAN_SCHEMA)), docs)
 
     def _super_kmers(self, words: Words) -> tuple[WindowRuns, np.ndarray]:
@@ -116,7 +115,7 @@ class SubstringDedup:
         repeated[order[arrays.equal_runs(windows[order])[:-1]]] = False
         return repeated
 
-    def _bucket_sorter(self):
+    def _bucket_sorter(self) -> BatchFunction:
         def find_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             """Takes a bucket in portions. Only super-k-mers with a window not seen earlier are kept for the next."""
             carried = []

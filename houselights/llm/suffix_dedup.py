@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from houselights.llm import arrays, shards
-from houselights.llm.batches import pack, regroup, unpack
+from houselights.llm.batches import BatchFunction, pack, regroup, unpack
 from houselights.llm.shards import Shards
 from houselights.llm.suffixes import RUN_COLUMNS, Suffixes, without_zeros
 from houselights.llm.texts import WindowRuns, minimiser_runs
@@ -120,7 +120,7 @@ class SuffixArrayDedup:
             rows.append(repeats.append_column("range", repeats["shard"]))
         return pa.concat_tables(rows, promote_options="default")
 
-    def _range_merger(self):
+    def _range_merger(self) -> BatchFunction:
         def find_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             """Takes a range in portions. Only suffixes with a window not seen earlier are kept for the next."""
             carried = []

@@ -82,7 +82,7 @@ class TokenFile:
 
 @dataclass(frozen=True)
 class TokenWriter:
-    """Writes the ids of each text, followed by ``end_id``. A file holds whole documents, of about ``file_text_bytes``."""
+    """Writes the ids of each text, and then ``end_id``. A file has whole documents of about ``file_text_bytes``."""
 
     tokenizer_file: str
     end_id: int
@@ -146,7 +146,9 @@ class TokenWriter:
         counts[totals["key"].to_numpy()] = totals["total"].to_numpy()
         return CanonicalCode(limited_code_lengths(counts, self.max_code_bits))
 
-    def _write_file(self, folder: str, code: CanonicalCode, name: str, n_ids: int, documents: bytes, ids: bytes) -> None:
+    def _write_file(
+        self, folder: str, code: CanonicalCode, name: str, n_ids: int, documents: bytes, ids: bytes
+    ) -> None:
         payload, checkpoints = code.encode(np.frombuffer(ids, f"u{len(ids) // n_ids}"), self.block_ids)
         content = TokenFile(code, self.block_ids, np.frombuffer(documents, _DOCUMENT), checkpoints, payload)
         with task_files.create_file(f"{folder}/{name}") as file:
@@ -154,7 +156,7 @@ class TokenWriter:
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document of a folder: ``doc_id``, ``start`` in the corpus, ``n_tokens`` and ``ids``, little-endian uint32."""
+    """Each document's ``doc_id``, ``start`` in the corpus, ``n_tokens``, and ``ids`` as little-endian uint32."""
     ship_package(spark)
     folder, manifest = Folder(spark, folder).uri(), spark.read.parquet(f"{folder}/{MANIFEST}")
 

@@ -25,7 +25,7 @@ from houselights.session import ship_package
 MAX_REMEMBERED_BYTES = 24 << 20
 _TEXT_BYTES_AT_ONCE = 1 << 17
 # A tokenizer that encodes this differently in pieces than as a whole is always given whole texts.
-_PROBE = "It's a probe, isn't it?\n\nYes:  two  spaces.\tTabs; café, naïve! 3.14 e.g. x,y US$5... ΟΔΟΣ. 東京 ok.\r\n end \n"
+_PROBE = "It's a probe, isn't it?\n\nYes:  two  spaces.\tTabs; café, naïve! 3.14 e.g. x,y $5... ΟΔΟΣ. 東京.\r\n end \n"
 
 
 def broadcast_tokenizer(spark: SparkSession, file: str) -> Broadcast:
@@ -46,7 +46,7 @@ def _endings() -> tuple[np.ndarray, np.ndarray]:
 
 
 def _cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """The offsets of the pieces: cut before white space after anything visible, and before punctuation after a letter."""
+    """The offsets of the pieces. They end before a space after anything visible, or before a stop after a letter."""
     is_space = (data == 0x20) | (data == 0x0A)
     places = np.flatnonzero((is_space | (data == ord(".")) | (data == ord(",")))[2:]) + 2
     ending = data[places - 2].astype(np.uint16) << 8 | data[places - 1]

@@ -13,7 +13,6 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from houselights.functions.binding import with_value
 from houselights.llm.bloom_cascade import BloomCascade
 from houselights.llm.frames import set_aside
 from houselights.operators.planning import evaluate_once
@@ -58,9 +57,7 @@ def _keys(label_counts: list[int], path_lengths: list[int]) -> Column:
         F.filter(counts, lambda n: n <= n_labels), lambda n: F.call_function("substring_index", "host", F.lit("."), -n)
     )
     beginnings = F.transform(F.filter(lengths, lambda n: n <= n_characters), lambda n: F.left("path", n))
-    return with_value(
-        beginnings, lambda paths: F.flatten(F.transform(suffixes, lambda a: F.transform(paths, lambda b: F.concat(a, b))))
-    )
+    return F.flatten(F.transform(suffixes, lambda host: F.transform(beginnings, lambda path: F.concat(host, path))))
 
 
 def _best_fit(rules: DataFrame, universe: DataFrame, universe_size: int) -> Column:
@@ -75,7 +72,9 @@ def _best_fit(rules: DataFrame, universe: DataFrame, universe_size: int) -> Colu
     return F.array_max(F.transform(F.filter("keys", lambda key: listed.contains(key)), described))
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW, rules_per_pass: int = RULES_PER_PASS) -> DataFrame:
+def judge_urls(
+    pages: DataFrame, rules: DataFrame, default: str = ALLOW, rules_per_pass: int = RULES_PER_PASS
+) -> DataFrame:
     """Every page with the ``host`` and ``path`` of its ``url``, the ``rule`` that decides, and the ``verdict``.
 
     ``rules`` has a ``rule``, which is a host and an optional path, and a ``verdict``. A rule fits its host and all

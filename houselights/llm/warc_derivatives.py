@@ -47,7 +47,8 @@ def _read_page(response: HttpResponse) -> Page:
 
 def _describe(source: Record) -> tuple[dict, str | None]:
     """What is known of a response, and its text if it is a successful one that has any."""
-    known = {"warc_headers": source.fields, "source_digest_ok": digest_matches(source["WARC-Block-Digest"], source.block)}
+    intact = digest_matches(source["WARC-Block-Digest"], source.block)
+    known = {"warc_headers": source.fields, "source_digest_ok": intact}
     try:
         response = HttpResponse.parse(source.block)
         known |= {
@@ -150,7 +151,7 @@ def build_derivatives(spark: SparkSession, source_folder: str, folder: str, date
 def read_derivatives(spark: SparkSession, folder: str) -> DataFrame:
     """The records of some derivative files: a conversion with its ``text``, a metadata record with its ``metadata``.
 
-    Both kinds have the ``source_payload_digest``, and join on ``refers_to``. A damaged file adds a row with an ``error``.
+    Both kinds have the ``source_payload_digest``, and join on ``refers_to``. A damaged file adds an ``error`` row.
     """
     records = read_archives(spark, folder).where("warc_type IS DISTINCT FROM 'warcinfo'")
     kind, content = F.col("warc_type"), F.col("block").cast("string")

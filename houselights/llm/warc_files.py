@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from houselights.llm import frames, task_files
+from houselights.llm.batches import regroup
 from houselights.llm.warc_records import HttpResponse, Record, digest, digest_matches, read_records, record_id
 from houselights.scratch import materialize
 from houselights.session import ship_package
@@ -60,7 +61,7 @@ def _record_rows(path: str) -> Iterator[dict]:
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """Every record below a folder: ``path``, the :data:`FIELD_COLUMNS`, ``digest_ok``, all ``fields`` and the ``block``.
+    """Every record below a folder: ``path``, the :data:`FIELD_COLUMNS`, ``digest_ok``, ``fields`` and ``block``.
 
     A damaged file gives its records up to the damage, and then one row with an ``error``.
     """
@@ -110,7 +111,7 @@ def write_responses(captures: DataFrame, folder: str, file_bytes: int = 64 << 20
     n_files = frames.count_shares(captures, frames.total_bytes(captures, "message"), file_bytes)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for low in range(0, len(batch), 256) for row in batch[low : low + 256].to_pylist())
+        rows = (row for portion in regroup(batches, "message", _BATCH_BYTES) for row in portion.to_pylist())
         for first in islice(rows, 1):
             name = f"responses-{first['task']:06d}.warc.gz"
             with task_files.create_file(f"{folder}/{name}") as file:
@@ -120,6 +121,7 @@ def write_responses(captures: DataFrame, folder: str, file_bytes: int = 64 << 20
             yield pa.record_batch({"name": [name], "n_records": [number]})
 
     # Round robin keeps the files even whatever the hosts and copies are. Sorting makes each file the same every time.
-    dealt = captures.select("url", "date", "message").repartition(n_files).sortWithinPartitions("url", "date", "message")
+    columns = ["url", "date", "message"]
+    dealt = captures.select(columns).repartition(n_files).sortWithinPartitions(columns)
     written = dealt.withColumn("task", F.spark_partition_id()).mapInArrow(write, "name string, n_records long")
     return materialize(written, "archives")

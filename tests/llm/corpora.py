@@ -16,7 +16,9 @@ from houselights.sources.literals import literal_table
 COMMON_WORDS = ("the", "of", "and", "to", "a", "in", "is", "that", "it", "for", "was", "on", "with", "as", "by", "be")
 SYLLABLES = ("ba", "ke", "li", "mo", "nu", "ré", "sta", "thi", "vor", "zü")
 # Names that the operators use for columns of their own.
-CLASHING = ("shard", "rest", "node", "key", "size", "start", "words", "doc", "kept", "n_words", "spans", "count", "task")
+CLASHING = (
+    "shard", "rest", "node", "key", "size", "start", "words", "doc", "kept", "n_words", "spans", "count", "task"
+)
 
 
 def prose(seed: int, n_words: int) -> str:
@@ -40,7 +42,7 @@ def edited(text: str, seed: int, n_edits: int) -> str:
 
 
 def odd_documents() -> list[tuple]:
-    """Null, empty, blank, tiny, periodic and very long texts, unusual white space, and null, extreme or repeated ids."""
+    """Null, empty, blank, tiny, periodic and very long texts, odd white space, and null, extreme or repeated ids."""
     passage = prose(1, 80)
     texts = [
         None, "", " \t\r\n\x0b\x0c", "one", "One", "one  two\tthree", "one two three", "a" * 700, "ab " * 300,
@@ -70,7 +72,8 @@ def documents(spark, rows: Iterable[Sequence], schema: str = "doc_id long, text
 
 
 def with_clashing_columns(frame):
-    return frame.selectExpr("*", *(f"'extra' AS {name}" for name in CLASHING), "map(1, 2) AS `odd.name`")
+    odd_ones = ("map(1, 2) AS `odd.name`", "TIMESTAMP '2020-01-01' AS crawled")
+    return frame.selectExpr("*", *(f"'extra' AS {name}" for name in CLASHING), *odd_ones)
 
 
 def in_order(rows: Iterable[Sequence]) -> list[tuple]:

@@ -73,12 +73,17 @@ def test_a_rerun_on_other_partitions_agrees_and_another_seed_does_not(spark, lar
 
 
 def test_odd_rows_clashing_columns_and_sources_without_weight(spark):
-    rows = [(doc_id, text, "odd") for doc_id, text in corpora.odd_documents()] + [(1, "a b", "unweighted"), (2, None, "")]
+    rows = [(doc_id, text, "odd") for doc_id, text in corpora.odd_documents()] + [
+        (1, "a b", "unweighted"), (2, None, "")
+    ]
     docs = corpora.with_clashing_columns(documents(spark, rows, SCHEMA))
-    weights = documents(spark, [("odd", 1.0), ("", 9.0), ("absent", 9.0), ("unweighted", None)], "source string, weight double")
+    weights = documents(
+        spark, [("odd", 1.0), ("", 9.0), ("absent", 9.0), ("unweighted", None)], "source string, weight double"
+    )
     mixture = BlockMixer(share=5, max_epochs=2).mix(docs, weights)
     assert in_order(mixture.usage().select("doc_id", "size", "taken").collect()) == in_order(
-        (doc_id, len(corpora.words(text)), 2 * len(corpora.words(text)) * (source == "odd")) for doc_id, text, source in rows
+        (doc_id, len(corpora.words(text)), 2 * len(corpora.words(text)) * (source == "odd"))
+        for doc_id, text, source in rows
     )
     mixed = mixture.documents()
     assert mixed.dtypes == docs.dtypes

@@ -25,7 +25,9 @@ def test_planted_cases_are_caught_and_clean_documents_left_alone(spark, tmp_path
     texts = {doc_id: prose(doc_id, 200) for doc_id in range(30)}
     texts |= {30: texts[0].upper(), 31: None, 32: texts[1], 33: corpora.edited(texts[2], 0, 2)}
     texts |= {34: f"{prose(34, 100)} {passage}", 35: f"{prose(35, 100)}\n{passage}"}
-    docs = documents(spark, [(n, text, "en", f"source{n % 3}", text and len(text)) for n, text in texts.items()], SCHEMA)
+    docs = documents(
+        spark, [(n, text, "en", f"source{n % 3}", text and len(text)) for n, text in texts.items()], SCHEMA
+    )
     good, distinct, cut, mixed, pieces = stage_results(spark, docs)
 
     assert {row.doc_id for row in good} == texts.keys() - {30, 31}
@@ -37,7 +39,9 @@ def test_planted_cases_are_caught_and_clean_documents_left_alone(spark, tmp_path
     for row in mixed:
         taken[row.source] += len(row.text.split())
     assert taken == pytest.approx({"source0": total * 5 / 8, "source1": total * 2 / 8, "source2": total / 8}, abs=0.5)
-    assert sum(piece.length for piece in pieces) == sum(len(corpora.token_ids("byte_bpe_50k.json", row.text, 1)) for row in mixed)
+    assert sum(piece.length for piece in pieces) == sum(
+        len(corpora.token_ids("byte_bpe_50k.json", row.text, 1)) for row in mixed
+    )
 
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     assert in_order(corpus_pipeline.run(spark, str(tmp_path)).collect()) == in_order(pieces)

@@ -42,7 +42,9 @@ def test_base_counts_on_odd_and_random_texts(spark):
 def test_the_base_rules_at_their_edges(spark):
     phrase = "Five words that come twice"
     exactly_a_fifth, more_than_a_fifth = (f"{phrase} {prose(1, n)} {phrase}" for n in (40, 39))
-    assert verdicts(spark, [prose(1, 9), prose(1, 10), exactly_a_fifth, more_than_a_fifth]) == [False, True, True, False]
+    assert verdicts(spark, [prose(1, 9), prose(1, 10), exactly_a_fifth, more_than_a_fifth]) == [
+        False, True, True, False
+    ]
 
 
 def test_junk_is_rejected_by_its_characters_or_its_words(spark):
@@ -73,7 +75,9 @@ def test_a_fitted_reference_admits_its_language(spark):
 def test_jensen_shannon_distance_by_hand(spark):
     distance = jensen_shannon_distance(F.col("x"), F.lit(4), F.lit([0.5, 0.5, 0.0]))
     half_shared = math.sqrt(1.5 - 0.75 * math.log2(3))
-    assert evaluate(spark, distance, "array<int>", [[2, 2, 0], [0, 0, 4], [4, 0, 0]]) == pytest.approx([0, 1, half_shared])
+    assert evaluate(
+        spark, distance, "array<int>", [[2, 2, 0], [0, 0, 4], [4, 0, 0]]
+    ) == pytest.approx([0, 1, half_shared])
 
 
 def test_verdicts_agree_with_the_sample_labels(spark, sample_dir):

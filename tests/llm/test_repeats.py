@@ -18,7 +18,9 @@ from tests.support import shuffle_sizes
 
 
 def as_spans(positions):
-    runs = [[position for _, position in run] for _, run in groupby(enumerate(sorted(positions)), lambda p: p[1] - p[0])]
+    runs = [
+        [position for _, position in run] for _, run in groupby(enumerate(sorted(positions)), lambda p: p[1] - p[0])
+    ]
     return [(run[0], run[-1] + 1) for run in runs]
 
 
@@ -27,7 +29,9 @@ def check_bytes(spark, rows, dedup):
     texts = [(text or "").encode() for _, text in rows]
     for (doc_id, text), data, removed in zip(rows, texts, repeated_positions(texts, dedup.window_bytes)):
         kept = bytes(byte for position, byte in enumerate(data) if position not in removed)
-        whole = bytes(0xFF if position in removed else byte for position, byte in enumerate(data)).decode(errors="ignore")
+        whole = bytes(
+            0xFF if position in removed else byte for position, byte in enumerate(data)
+        ).decode(errors="ignore")
         expected.append((doc_id, text and whole, kept, len(data), as_spans(removed)))
     assert in_order(dedup.clean(documents(spark, rows)).collect()) == in_order(expected)
 
@@ -56,7 +60,9 @@ def test_hot_copies_and_passages(spark, check, kind):
 
 
 @BOTH
-@pytest.mark.parametrize(("window", "minimiser", "shard_bytes"), [(14, 3, 600), (16, 9, 9000), (11, 11, 3000), (1, 1, 9000)])
+@pytest.mark.parametrize(
+    ("window", "minimiser", "shard_bytes"), [(14, 3, 600), (16, 9, 9000), (11, 11, 3000), (1, 1, 9000)]
+)
 def test_a_tiny_alphabet_in_which_windows_repeat_by_chance(spark, check, kind, window, minimiser, shard_bytes):
     draw, glue = random.Random(window), " " if kind is SubstringDedup else ""
     rows = [(n, glue.join(draw.choices("ab", k=draw.randint(0, 150)))) for n in range(120)]

@@ -58,7 +58,9 @@ def test_a_tokenizer_that_cannot_be_cut_gets_whole_texts():
 @QUICK
 @given(st.lists(st.integers(1, 200), min_size=2, max_size=6), st.integers(3, 4))
 def test_limited_lengths_are_the_cheapest_possible(counts, max_bits):
-    prefix_codes = (found for found in product(range(1, max_bits + 1), repeat=len(counts)) if sum(0.5**n for n in found) <= 1)
+    prefix_codes = (
+        found for found in product(range(1, max_bits + 1), repeat=len(counts)) if sum(0.5**n for n in found) <= 1
+    )
     lengths = limited_code_lengths(np.array(counts), max_bits)
     assert np.dot(counts, lengths) == min(np.dot(counts, found) for found in prefix_codes)
     assert lengths.max() <= max_bits and (0.5**lengths).sum() == 1
@@ -132,7 +134,9 @@ def test_a_layout_by_hand():
 @given(st.lists(st.integers(1, 150), min_size=1), st.sets(st.sampled_from([4, 8, 16, 64]), min_size=1))
 def test_a_layout_places_every_id_once_and_leaves_one_gap_at_most(lengths, tiers):
     windows = lay_out(lengths, list(tiers))
-    placed = [(piece.document, piece.start + n) for window in windows for piece in window.pieces for n in range(piece.length)]
+    placed = [
+        (piece.document, piece.start + n) for window in windows for piece in window.pieces for n in range(piece.length)
+    ]
     assert sorted(placed) == [(document, n) for document, length in enumerate(lengths) for n in range(length)]
     gaps = [window.tier - sum(piece.length for piece in window.pieces) for window in windows]
     assert not any(gaps[:-1]) and gaps[-1] >= 0
@@ -157,7 +161,10 @@ def test_packed_sequences_put_together_give_back_every_document(packed):
             checksums.append((sequence.sequence_id, piece.offset, zlib.crc32(ids[piece.offset : offset])))
         assert offset == len(ids) <= sequence.tier
         padding.append(sequence.tier - offset)
-    found = [(doc_id, n, np.concatenate([by[start] for start in sorted(by)]).tolist()) for (doc_id, _, n), by in parts.items()]
+    found = [
+        (doc_id, n, np.concatenate([by[start] for start in sorted(by)]).tolist())
+        for (doc_id, _, n), by in parts.items()
+    ]
     expected = [(doc_id, len(ids), ids) for doc_id, text in rows for ids in [token_ids(BYTE_BPE, text, 1)]]
     assert in_order(found) == in_order(expected)
     assert np.count_nonzero(padding) <= 8
@@ -166,8 +173,12 @@ def test_packed_sequences_put_together_give_back_every_document(packed):
 
 def test_a_step_has_one_tier_and_evenly_loaded_ranks(packed):
     scheduled = packed[1].sequences.join(packed[1].steps, "sequence_id")
-    loads = scheduled.groupBy("step", "tier", "rank").agg(F.sum("tier").alias("room"), F.sum("attention_cost").alias("cost"))
-    steps = loads.groupBy("step", "tier").agg(F.sum("room").alias("room"), F.max("cost").alias("most"), F.avg("cost").alias("mean"))
+    loads = scheduled.groupBy("step", "tier", "rank").agg(
+        F.sum("tier").alias("room"), F.sum("attention_cost").alias("cost")
+    )
+    steps = loads.groupBy("step", "tier").agg(
+        F.sum("room").alias("room"), F.max("cost").alias("most"), F.avg("cost").alias("mean")
+    )
     steps = steps.collect()
     assert sorted(step.step for step in steps) == list(range(len(steps)))
     full = [step for step in steps if step.room == 16_384]

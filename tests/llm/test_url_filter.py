@@ -61,7 +61,9 @@ def test_many_rules_against_trying_each(spark, rules_per_pass):
     split_rules = [re.fullmatch("([^/]*)(.*)", rule).groups() for rule in rules]
     for page_id, url in pages:
         host, path = re.fullmatch("http://([^/]*)(.*)", url).groups()
-        fitting = [(len(a + b), len(a), a + b) for a, b in split_rules if f".{host}".endswith(f".{a}") and path.startswith(b)]
+        fitting = [
+            (len(a + b), len(a), a + b) for a, b in split_rules if f".{host}".endswith(f".{a}") and path.startswith(b)
+        ]
         rule = max(fitting)[2] if fitting else None
         expected.append((page_id, rule, rules.get(rule, "block")))
     judged = judge_urls(documents(spark, pages, PAGES), documents(spark, rules.items(), RULES), "block", rules_per_pass)

@@ -83,10 +83,14 @@ def test_derivatives_of_a_handwritten_archive(spark, tmp_path):
     (tmp_path / "in/a b").mkdir(parents=True)
     (tmp_path / "in/crawl.warc.gz").write_bytes(b"".join(map(gzip.compress, records)))
     # An archive that is cut off on purpose.
-    (tmp_path / "in/a b/crawl.warc").write_bytes(record(6, http(b"a\n b", Content_Type="text/plain")) + records[2][:-30])
+    (tmp_path / "in/a b/crawl.warc").write_bytes(
+        record(6, http(b"a\n b", Content_Type="text/plain")) + records[2][:-30]
+    )
 
     report = build_derivatives(spark, str(tmp_path / "in"), str(tmp_path / "out"), DERIVED)
-    assert in_order(report.drop("stem").collect()) == [("a b/crawl.warc", 1, 1, "a record is cut off"), ("crawl.warc.gz", 4, 1, None)]
+    assert in_order(report.drop("stem").collect()) == [
+        ("a b/crawl.warc", 1, 1, "a record is cut off"), ("crawl.warc.gz", 4, 1, None)
+    ]
     derived = {(row.warc_type, row.refers_to): row for row in read_derivatives(spark, str(tmp_path / "out")).collect()}
     assert len(derived) == 7 and all(row.digest_ok and row.date == DERIVED for row in derived.values())
 
