@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,12 +11,16 @@ from houselights.functions.binding import with_value
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# Spark's JSON reader stops after the first value. A document is known to end there if the reader goes on to find this
+# behind it. It is drawn anew in every process, so that no document can supply it.
+END_MARK = secrets.token_hex(8)
+
+_STRING = r"""(?:"(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+')"""
 _INTEGER = r"-?(?:0|[1-9]\d*+)"
 # The numbers that a JSON reader spells differently when it hands them over as text: 1.50, 1e3 and -0.
 _RESPELLED_NUMBER = rf"(?:{_INTEGER}(?:\.\d++)?[eE][+-]?\d++|{_INTEGER}\.\d++|-0)(?=\s*+[,}}])"
 # Everything from the previous match up to such a number, stepping over strings so that none is changed inside.
-_UP_TO_RESPELLED_NUMBER = rf'\G((?:{_STRING}|[^":]++|:(?!\s*+{_RESPELLED_NUMBER}))*+:\s*+)({_RESPELLED_NUMBER})'
+_UP_TO_RESPELLED_NUMBER = rf"""\G((?:{_STRING}|[^"':]++|:(?!\s*+{_RESPELLED_NUMBER}))*+:\s*+)({_RESPELLED_NUMBER})"""
 
 
 def keep_number_spelling(document: Column) -> Column:
@@ -35,13 +41,14 @@ def member(parsed: Column, key: str, absent: str) -> Column:
 
 
 def inner_members(document: Column, field: str) -> Column:
-    """The members of the object under a top-level field; null unless the whole document is valid JSON.
-
-    The document is parsed with an empty object behind it, which makes the reader notice text trailing it.
-    """
+    """The members of the object under a top-level field; null unless the whole document is valid JSON."""
     schema = f"array<struct<`{field}`:map<string,string>>>"
-    parsed = F.from_json(F.concat(F.lit("["), document, F.lit(",{}]")), schema, _STRICT)
-    return with_value(parsed, lambda pair: F.when(F.size(pair) == 2, pair[0][field]))
+    parsed = F.from_json(F.concat(F.lit("["), document, F.lit(f',{{"{field}":{{"{END_MARK}":""}}}}]')), schema, _STRICT)
+
+    def if_complete(pair: Column) -> Column:
+        return F.when((F.size(pair) == 2) & F.map_contains_key(F.get(pair, 1)[field], END_MARK), pair[0][field])
+
+    return with_value(parsed, if_complete)
 
 
 def mask_object_lookalikes(document: Column) -> Column:

@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from houselights.functions.binding import with_value
+from houselights.functions.json_objects import END_MARK, keep_number_spelling
 from houselights.functions.numbers import div
 
 FIELD_COUNT = 8
@@ -24,21 +25,25 @@ def may_report_play(line: Column) -> Column:
 
 
 def wrap_payload(payload: Column) -> Column:
-    """A payload as the JSON text ``[events, []]``, or ``[[event], null]`` if it is a lone object.
+    """A payload as the JSON text ``[events, [mark]]``, with its numbers kept as they are spelled.
 
-    Spark's JSON reader stops after the first value. The element behind the events makes it read to the payload's
-    end, so that text trailing a valid object is noticed.
+    The mark is an event whose ``act`` shows that nothing trails the payload. Its ``idx`` is set for a lone object.
     """
-    lone_object = F.concat(F.lit("[["), payload, F.lit("],null]"))
-    return F.when(F.ltrim(payload).startswith("{"), lone_object).otherwise(F.concat(F.lit("["), payload, F.lit(",[]]")))
+
+    def wrapped(text: Column) -> Column:
+        lone_object = F.concat(F.lit("[["), text, F.lit(f'],[{{"act":"{END_MARK}","idx":""}}]]'))
+        array = F.concat(F.lit("["), text, F.lit(f',[{{"act":"{END_MARK}"}}]]'))
+        return F.when(F.ltrim(text).startswith("{"), lone_object).otherwise(array)
+
+    return with_value(keep_number_spelling(payload), wrapped)
 
 
 def parse_payload(wrapped: Column) -> Column:
     """The events of a :func:`wrap_payload`; null unless the payload is one JSON object or one array of objects."""
 
     def events_of(pair: Column) -> Column:
-        events = pair[0]
-        one_value = (F.size(pair) == 2) & (pair[1].isNotNull() | (F.size(events) == 1))
+        events, mark = F.get(pair, 0), F.get(F.get(pair, 1), 0)
+        one_value = (mark["act"] == END_MARK) & (mark["idx"].isNull() | (F.size(events) == 1))
         return F.when(one_value & F.forall(events, F.isnotnull), events)
 
     options = {"allowSingleQuotes": "true", "allowNonNumericNumbers": "false"}

@@ -17,15 +17,16 @@ VIDEO_CATEGORIES = ("点播", "离线播放")
 
 # The categories of each page type: playback, other, utility and channel pages.
 PAGE_TYPES = {
-    "播放页": "点播 演唱会直播 电视直播 原生弹幕直播页".split(),
+    "播放页": ("点播", "演唱会直播", "电视直播", "原生弹幕直播页"),
     "其他页": (
-        "播放记录 收藏 评论 会员中心 我的卡券 会员卡兑换 活动 设置 意见反馈 剧集列表 开通会员 我的观影券 我的订单 "
-        "会员片库 个人资料编辑 关于 片库页面类"
-    ).split(),
+        "播放记录", "收藏", "评论", "会员中心", "我的卡券", "会员卡兑换", "活动", "设置", "意见反馈", "剧集列表",
+        "开通会员", "我的观影券", "我的订单", "会员片库", "个人资料编辑", "关于", "片库页面类",
+    ),
     "功能页": (
-        "搜索 正在缓存页 我的 已经缓存页 启动app 搜索结果页 登陆页 离线播放 微信登陆 腾讯登陆 新浪登陆 缓存空白页"
-    ).split(),
-    "频道运营页": "首页频道页 王牌强档 频道管理 专题 H5页面类".split(),
+        "搜索", "正在缓存页", "我的", "已经缓存页", "启动app", "搜索结果页", "登陆页", "离线播放", "微信登陆",
+        "腾讯登陆", "新浪登陆", "缓存空白页",
+    ),
+    "频道运营页": ("首页频道页", "王牌强档", "频道管理", "专题", "H5页面类"),
 }
 
 # The name under which pages beyond the top ranks are pooled, and the page type of every unlisted category.

@@ -35,6 +35,12 @@ def as_date(day: str | Column) -> Column:
     return F.make_date(div(day, 10000), div(day, 100) % 100, day % 100)
 
 
+def is_real_day(day: str | Column) -> Column:
+    """Whether a number is a day of the calendar written ``yyyyMMdd``."""
+    day = _column(day)
+    return F.try_make_timestamp_ntz(div(day, 10000), div(day, 100) % 100, day % 100, *[F.lit(0)] * 3).isNotNull()
+
+
 def day_index(day: str | Column) -> Column:
     """A ``yyyyMMdd`` day as days since 1970, for arithmetic across month ends."""
     return F.unix_date(as_date(day))
@@ -65,6 +71,11 @@ def minute_of_day() -> Column:
     return F.col("hour") * 60 + F.col("minute")
 
 
+def hour_index() -> Column:
+    """Hours since 1970, from the ``date`` and ``hour`` columns."""
+    return day_index("date") * 24 + F.col("hour")
+
+
 def minute_index() -> Column:
     """Minutes since 1970, from the ``date``, ``hour`` and ``minute`` columns."""
     return day_index("date").cast("bigint") * MINUTES_PER_DAY + minute_of_day()

@@ -33,16 +33,20 @@ PLAYS = TableRules(
 )
 
 
-def _read_lines(lines: DataFrame, platforms: Mapping[str, str], keep: Sequence[str] = ()) -> DataFrame:
-    """Every line as a checked play row. ``dropped`` names what keeps it from being a candidate, if anything does."""
-    events, header, play = F.col("events"), F.col("header"), F.col("play")
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Add each ``line``'s ``stamp``, ``ip`` and ``events``, and whether it is ``well_formed`` with eight fields."""
     stamp, ip, payload = log_lines.line_fields(F.col("fields"))
     fields = lines.withColumn("fields", F.split("line", "\t")).withColumns(
         {"stamp": stamp, "ip": ip, "well_formed": payload.isNotNull(), "wrapped": log_lines.wrap_payload(payload)}
     )
-    parsed = evaluate_once(fields, log_lines.parse_payload(F.col("wrapped")).alias("events"))
+    return evaluate_once(fields, log_lines.parse_payload(F.col("wrapped")).alias("events"))
+
+
+def _read_lines(lines: DataFrame, platforms: Mapping[str, str], keep: Sequence[str] = ()) -> DataFrame:
+    """Every line as a checked play row. ``dropped`` names what keeps it from being a candidate, if anything does."""
+    events, header, play = F.col("events"), F.col("header"), F.col("play")
     decoded = evaluate_once(
-        parsed.withColumns({"header": F.get(events, 0), "play": log_lines.first_play(events)}),
+        parse_lines(lines).withColumns({"header": F.get(events, 0), "play": log_lines.first_play(events)}),
         log_lines.stamp_minute(F.col("stamp")).alias("stamp_minute"),
         log_lines.event_index(play["idx"]).alias("idx"),
     )

@@ -17,6 +17,8 @@ OUTCOMES = {
     "a cut-off array": (log_line(f"[{{{GOOD}}}"), "bad_payload"),
     "text behind the object": (log_line(f"{{{GOOD}}} x"), "bad_payload"),
     "a bracket behind the array": (log_line(f"[{{{GOOD}}}]]"), "bad_payload"),
+    "a forged end behind the array": (log_line(f"[{{{GOOD}}}],[]] junk"), "bad_payload"),
+    "a forged end behind the object": (log_line(f'{{{GOOD}}}],[{{"act":"","idx":""}}]] junk'), "bad_payload"),
     "two objects without brackets": (log_line(f"{{{GOOD}}},{{}}"), "bad_payload"),
     "a number among the objects": (log_line(f"[{{{GOOD}}},3]"), "bad_payload"),
     "a null among the objects": (log_line(f"[{{{GOOD}}},null]"), "bad_payload"),
@@ -87,3 +89,11 @@ def test_a_reject_names_the_first_reason_and_keeps_the_raw_values(spark):
     ((reason, uuid, record),) = rows(candidates, "reason", "uuid", "record")
     assert (reason, uuid) == ("bad_value", "x" * 60)
     assert "n/a" in record and "yesterday" in record
+
+
+def test_numbers_keep_their_spelling_as_they_do_in_profiles(spark):
+    payloads = (f'{{{GOOD},"lid":1.50,"did":1e3}}', f"{{{GOOD},'did':'\":1.50,','lid':-0}}")
+    assert rows(play_events(lines_of(spark, *map(log_line, payloads))), "source_id", "did") == [
+        ("-0", '":1.50,'),
+        ("1.50", "1e3"),
+    ]
