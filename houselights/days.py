@@ -53,6 +53,10 @@ def days_between(first: int, last: int) -> int:
     return (to_date(last) - to_date(first)).days
 
 
+def _days_of_run(first: int, last: int) -> list[int]:
+    return [first] if first == last else [add_days(first, n) for n in range(days_between(first, last) + 1)]
+
+
 @dataclass(frozen=True)
 class Days:
     """A selection of days, kept as sorted inclusive runs.
@@ -86,6 +90,18 @@ class Days:
                 runs.append((day, day))
         return cls(tuple(runs))
 
+    @classmethod
+    def found(cls, numbers: Collection[int]) -> Days:
+        """The days that some rows carry. One that the calendar lacks, such as a year beyond 9999, stands alone."""
+        odd = {(number, number) for number in numbers if not _is_real(number)}
+        return cls(tuple(sorted(odd.union(cls.of(filter(_is_real, numbers)).runs))))
+
+    @classmethod
+    def spanning(cls, seen: Iterable[int]) -> Days:
+        """From the first to the last of the plausible days among some. Those of broken clocks stretch nothing."""
+        plausible = [day for day in seen if _is_real(day) and EPOCH_DAYS[0] <= day <= EPOCH_DAYS[1]]
+        return cls.between(min(plausible), max(plausible)) if plausible else cls(())
+
     @property
     def first(self) -> int:
         return self.runs[0][0]
@@ -112,11 +128,8 @@ class Days:
 
     def missing_from(self, seen: Collection[int] | Days) -> Days:
         """The selected days that were not seen. An open selection reaches only from the first seen day to the last."""
-        expected = self
-        if self.is_open:
-            plausible = [day for day in seen if _is_real(day) and EPOCH_DAYS[0] <= day <= EPOCH_DAYS[1]]
-            expected = self.clip(min(plausible), max(plausible)) if plausible else Days(())
-        return Days.of(day for day in expected if day not in seen)
+        expected = Days.spanning(seen) if self.is_open else self
+        return Days.of(day for day in expected if day in self and day not in seen)
 
     def as_sql(self, column: str) -> str:
         """The SQL condition that a ``yyyyMMdd`` column holds a selected day."""
@@ -141,7 +154,7 @@ class Days:
     def __iter__(self) -> Iterator[int]:
         if self.is_open:
             raise ValueError("an open range of days cannot be listed")
-        return (add_days(start, n) for start, end in self.runs for n in range(days_between(start, end) + 1))
+        return (day for start, end in self.runs for day in _days_of_run(start, end))
 
 
 ALL_DAYS = Days(((OPEN_START, OPEN_END),))

@@ -33,29 +33,30 @@ class CheckedTable(DayTable):
         return cls(spark, f"{root}/outcome={LOADED}", rules.schema, partition_by, root=root, rules=rules)
 
     @cached_property
-    def _quarantine(self) -> DayTable:
+    def quarantine(self) -> DayTable:
+        """The refused rows, each with its ``reason`` and a JSON ``record`` of its values."""
         schema = f"{self.schema}, reason string, record string"
         return DayTable(self.spark, f"{self.root}/outcome={REJECTED}", schema, self.partition_by)
 
     def load(self, candidates: DataFrame, days: Days) -> None:
         """Make the given days of the table and of its quarantine hold exactly their share of the candidates."""
-        with self.replacing(days), self._quarantine.replacing(days):
+        with self.replacing(days), self.quarantine.replacing(days):
             self.load_partitions(candidates.where(days.covers(self.day_column)))
 
     def load_partitions(self, candidates: DataFrame) -> None:
         """Replace the partitions of the table and of its quarantine that the candidates fall into, and no others."""
         outcome = F.when(F.isnull("reason"), LOADED).otherwise(REJECTED).alias("outcome")
-        labelled = self.rules.with_record(candidates).select(outcome, *self._quarantine.columns)
+        labelled = self.rules.with_record(candidates).select(outcome, *self.quarantine.columns)
         overwrite_partitions(labelled, self.root, ("outcome", *self.partition_by))
 
     def rejects(self, days: Days = ALL_DAYS) -> DataFrame:
         """``load_date``, ``reason``, account (``uuid``) and JSON ``record`` of each refused row."""
         columns = (f"{self.day_column} AS load_date", "reason", f"{self.rules.account_column} AS uuid", "record")
-        return self._quarantine.read(days).selectExpr(*columns)
+        return self.quarantine.read(days).selectExpr(*columns)
 
     def audit(self, days: Days = ALL_DAYS) -> DataFrame:
         """The candidates and loaded rows of each stored day. The table's rows are counted from Parquet footers."""
-        stored = stack(self.read(days), self._quarantine.read(days))
+        stored = stack(self.read(days), self.quarantine.read(days))
         return load_audit(stored.withColumn("load_date", F.col(self.day_column)))
 
     def replay(self, days: Days = ALL_DAYS) -> Days:
@@ -65,12 +66,12 @@ class CheckedTable(DayTable):
         """
         if self.rules.confidential:
             raise ValueError("this quarantine lacks the confidential values; run the table's job again instead")
-        rechecked = self.rules.check(self._quarantine.read(days), bad_value=F.col("reason") == BAD_VALUE)
+        rechecked = self.rules.check(self.quarantine.read(days), bad_value=F.col("reason") == BAD_VALUE)
         cured = self.rules.accepted(rechecked)
         cured_days = days_in(cured, self.day_column)
         # Equal rows get equal verdicts, so the table can hold a cured row only from a replay that was stopped.
         whole_row = F.struct(*self.columns).alias("_row")
         kept = self.read(cured_days).select("*", whole_row).join(cured.select(whole_row), "_row", "left_anti")
         self.overwrite_partitions(stack(kept, cured))
-        self._quarantine.replace(rechecked.where(F.isnotnull("reason")), cured_days)
+        self.quarantine.replace(rechecked.where(F.isnotnull("reason")), cured_days)
         return cured_days

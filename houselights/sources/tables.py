@@ -16,9 +16,14 @@ from houselights.sources.files import Folder
 from houselights.sources.literals import literal_table
 
 
+def numbers_in(rows: DataFrame, column: str) -> list[int]:
+    """The distinct days or hours in a column. The calendar bounds their number, however many rows there are."""
+    return [number for (number,) in rows.select(column).dropna().distinct().collect()]
+
+
 def days_in(rows: DataFrame, column: str = "date") -> Days:
-    """The distinct days in a column. The calendar bounds their number, however many rows there are."""
-    return Days.of(day for (day,) in rows.select(column).dropna().distinct().collect())
+    """The distinct days in a column, including any that a broken clock has put beyond the calendar."""
+    return Days.found(numbers_in(rows, column))
 
 
 def _partitioned_writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
@@ -62,7 +67,8 @@ class DayTable(_Table):
     def _day_folders(self, days: Days) -> list[str]:
         return [f"{self.day_column}={day}" for day in self._folder.partition_values(self.day_column) if day in days]
 
-    def _read_folders(self, folders: Sequence[str]) -> DataFrame:
+    def read_folders(self, folders: Sequence[str]) -> DataFrame:
+        """The rows of some partition folders, which are named relative to the table."""
         if not folders:
             return self._no_rows()
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
@@ -70,21 +76,17 @@ class DayTable(_Table):
 
     def read(self, days: Days = ALL_DAYS) -> DataFrame:
         """The rows stored under the given days. The files of other days are not even listed."""
-        return self._read_folders(self._day_folders(days))
+        return self.read_folders(self._day_folders(days))
 
     def history_scan(self, days: Days) -> DataFrame:
         """The rows whose own ``date`` is among the given days, whichever day they were loaded on."""
         if self.day_column == "date":
             return self.read(days)
-        if days.is_open:
+        if days.is_open or self.partition_by[1:2] != ("date",):
             return self.read().where(days.covers("date"))
         own_days = ",".join(map(str, days))
         folders = self._folder.matching(f"{self.day_column}=*/date={{{own_days}}}")
-        return self._read_folders(folders).where(days.covers("date"))
-
-    def has_partition(self, days: Days, value: int) -> bool:
-        """Whether any of the given days has a folder for a value of the second partition column."""
-        return any(self._folder.has(f"{day}/{self.partition_by[1]}={value}") for day in self._day_folders(days))
+        return self.read_folders(folders).where(days.covers("date"))
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, creating the table if need be."""
@@ -151,6 +153,14 @@ class SnapshotTable(_Table):
         writer = rows.select(self.columns).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.path}/version={version}")
 
+    def erase(self, keys: DataFrame) -> None:
+        """Take the rows with some keys out of the table, and out of all earlier versions too."""
+        if not self.read().join(keys, keys.columns, "left_semi").isEmpty():
+            self.publish(self.read().join(keys, keys.columns, "left_anti"))
+        versions = DayTable(self.spark, self.path, f"{self.schema}, version int", ("version",))
+        holding = days_in(versions.read().join(keys, keys.columns, "left_semi"), "version")
+        versions.replace(versions.read(holding).join(keys, keys.columns, "left_anti"), holding)
+
 
 @dataclass(frozen=True)
 class DayLog(SnapshotTable):

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep tables current as files arrive.
 
 No row may be dropped for being late, so no watermark could ever clear Spark's state store. State that grows with the
-traffic is therefore kept in a :class:`~houselights.streaming.journal.Journal` on shared storage, partitioned by day.
-A micro-batch reads and rewrites only the days that it touches.
+traffic is therefore kept in a :class:`~houselights.streaming.journal.Journal` on shared storage, filed by time. A
+micro-batch reads only the hours that its own rows can affect, and adds only what it changes to a large table.
 """

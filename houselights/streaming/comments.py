@@ -16,35 +16,30 @@ WINDOW_LENGTH, WINDOW_SLIDE = "10 minutes", "5 minutes"
 RATE_SCHEMA = "date int, activity_id string, window_start timestamp_ntz, comments bigint, anonymous_comments bigint"
 
 
-class CommentRate(StreamJob):
-    """Counts each activity's comments in sliding windows.
+def _add_up(counts: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("comments", "anonymous_comments"))
+    return counts.groupBy("date", "activity_id", "window_start").agg(*sums)
 
-    The running counts live in Spark's state store. There is one per activity and window, however many comments come.
-    """
 
-    OUTPUT_MODE = "update"
+class CommentRate(StreamJob):
+    """Counts each activity's comments in sliding windows. Each micro-batch files its counts; Spark keeps no state."""
 
     @cached_property
     def rates(self) -> DayTable:
         return self._table("comment_rate", RATE_SCHEMA)
 
     def arrivals(self, inbox: Inbox) -> DataFrame:
-        counts = (
-            inbox.comments()
-            .withColumn("time", minute_at(minute_index()))
-            .groupBy("activity_id", F.window("time", WINDOW_LENGTH, WINDOW_SLIDE))
-            .agg(F.count("*").alias("comments"), F.count_if(F.col("uuid") == "").alias("anonymous_comments"))
-            .withColumns({"date": day_number("window.start"), "window_start": F.col("window.start")})
+        timed = inbox.comments().withColumn("time", minute_at(minute_index()))
+        return timed.select("activity_id", "uuid", F.window("time", WINDOW_LENGTH, WINDOW_SLIDE)).select(
+            day_number("window.start").alias("date"),
+            "activity_id",
+            F.col("window.start").alias("window_start"),
+            F.lit(1).alias("comments"),
+            (F.col("uuid") == "").cast("int").alias("anonymous_comments"),
         )
-        return counts.select(self.rates.columns)
 
     def absorb(self, arrivals: DataFrame, batch: int) -> None:
-        def latest_counts(updates: DataFrame) -> DataFrame:
-            # Counts only grow, so a window's greatest count is its latest.
-            counts = (F.max(name).alias(name) for name in ("comments", "anonymous_comments"))
-            return updates.groupBy("date", "activity_id", "window_start").agg(*counts)
-
-        self._journal("rate_updates", RATE_SCHEMA).record_and_publish(arrivals, batch, self.rates, latest_counts)
+        self._journal("counts", RATE_SCHEMA, combine=_add_up).record_and_publish(arrivals, batch, self.rates)
 
     def result(self) -> DataFrame:
         return self.rates.read().drop("date")

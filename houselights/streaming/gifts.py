@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from functools import cached_property, partial
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from houselights.days import EPOCH_DAYS, Days, add_days
+from houselights.days import EPOCH_DAYS, add_days
 from houselights.defaults import HISTORY
 from houselights.functions.numbers import sum_or_zero
 from houselights.functions.times import day_number, epoch_moment, minutes_to
 from houselights.operators.ranking import top_per_key
 from houselights.operators.sets import stack
 from houselights.operators.summary import filter_identified
-from houselights.session import cached, run_together
+from houselights.session import cached
 from houselights.sources.tables import DayTable, days_in
 from houselights.streaming.inbox import Inbox
 from houselights.streaming.job import StreamJob
@@ -51,10 +51,10 @@ class GiftLeaderboard(StreamJob):
             return gifts.groupBy("date", "to_uuid").agg(*sums)
 
         def leaders(gifts: DataFrame) -> DataFrame:
-            return top_per_key(totals(gifts), ["date"], [F.desc("popularity"), "to_uuid"], LEADERBOARD_SIZE, "standing")
+            return top_per_key(gifts, ["date"], [F.desc("popularity"), "to_uuid"], LEADERBOARD_SIZE, "standing")
 
-        received = self._journal("received", f"date int, {self.TOTALS}")
-        received.record_and_publish(totals(arrivals), batch, self.standings, leaders)
+        received = self._journal("received", f"date int, {self.TOTALS}", combine=totals)
+        received.record_and_publish(arrivals, batch, self.standings, leaders)
 
     def result(self) -> DataFrame:
         return self.standings.read()
@@ -101,13 +101,14 @@ class PaymentGiftMatch(StreamJob):
         events = self._journal("events", self.COLUMNS)
         is_payment, is_gift = F.isnotnull("paid_at"), F.isnotnull("gifted_at")
         with cached(arrivals) as new:
-            nearby_days = Days.of(add_days(day, shift) for day in days_in(new) for shift in (-1, 0, 1))
+            nearby_days = {add_days(day, shift) for day in days_in(new) for shift in (-1, 0, 1)}
             old = events.read(nearby_days, before=batch)
             pairs = stack(
                 match_gifts(new.where(is_payment), stack(old, new).where(is_gift)),
                 match_gifts(old.where(is_payment), new.where(is_gift)),
             )
-            run_together(self.spark, [partial(self.pairs.record, pairs, batch), partial(events.record, new, batch)])
+            self.pairs.record(pairs, batch)
+            events.record(new, batch)
 
     def result(self) -> DataFrame:
         return self.pairs.read().drop("date")

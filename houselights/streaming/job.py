@@ -48,5 +48,5 @@ class StreamJob(ABC):
     def _table(self, name: str, schema: str) -> DayTable:
         return DayTable(self.spark, f"{self.root}/{name}", schema)
 
-    def _journal(self, name: str, schema: str, day_column: str = "date") -> Journal:
-        return Journal(self.spark, f"{self.root}/{name}", schema, day_column)
+    def _journal(self, name: str, schema: str, **options) -> Journal:
+        return Journal(self.spark, f"{self.root}/{name}", schema, **options)

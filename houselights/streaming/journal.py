@@ -1,71 +1,95 @@
-"""State for streaming jobs, kept on shared storage by day and by micro-batch."""
+"""State for streaming jobs, kept on shared storage by slot and by micro-batch."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import itertools
+import re
+from collections import defaultdict
+from collections.abc import Callable, Collection, Iterable
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from houselights.days import ALL_DAYS, Days
-from houselights.operators.sets import stack, stack_labelled
+from houselights.days import Days
+from houselights.operators.sets import stack
 from houselights.session import cached, run_together
-from houselights.sources.tables import DayTable, days_in
+from houselights.sources.files import Folder
+from houselights.sources.tables import DayTable, numbers_in
+
+# So many parts of one level are merged into one part of the next.
+MERGED_PARTS = 8
+
+
+class _Part(NamedTuple):
+    slot: int
+    batch: int
+    level: int
 
 
 class Journal:
-    """Rows filed by day and by the micro-batch that brought them.
+    """Rows filed by a ``slot``, which is a day or another small number, and by the micro-batch that brought them.
+
+    A micro-batch adds one part to each slot that it touches. Now and then that part takes in the slot's latest parts,
+    reduced by ``combine``, and readers pass over those from then on. A slot of n micro-batches thus has about log n
+    parts to read, and a row is rewritten about log n times.
 
-    After a stop, Spark repeats the unfinished micro-batch with the same number and the same files. Its rows then
-    overwrite their own partitions, so nothing is lost or doubled, and anything derived from them can be rebuilt.
+    After a stop, Spark repeats the unfinished micro-batch with the same number and the same files. It then overwrites
+    its own parts with the same rows, so nothing is lost or doubled.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, day_column: str = "date"):
-        self._table = DayTable(spark, path, f"{schema}, batch bigint", (day_column, "batch"))
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        slot: str = "date",
+        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ):
+        self._table = DayTable(spark, path, f"{schema}, batch bigint, level int", (slot, "batch", "level"))
+        self._slot, self._combine = slot, combine
+
+    def _current_parts(self, slots: Collection[int] | None, before: int | None) -> dict[int, list[_Part]]:
+        """For each slot, the parts that no later one has taken in. Only the folders of the given slots are listed."""
+        chosen = "*" if slots is None else "{" + ",".join(map(str, slots)) + "}"
+        names = Folder(self._table.spark, self._table.path).matching(f"{self._slot}={chosen}/batch=*/level=*")
+        current = defaultdict(list)
+        for part in sorted(_Part(*map(int, re.findall(r"=(-?\d+)", name))) for name in names):
+            if before is None or part.batch < before:
+                current[part.slot] = [*(earlier for earlier in current[part.slot] if earlier.level >= part.level), part]
+        return current
+
+    def _read(self, parts: Iterable[_Part]) -> DataFrame:
+        folders = [f"{self._slot}={slot}/batch={batch}/level={level}" for slot, batch, level in parts]
+        return self._table.read_folders(folders).drop("batch", "level")
+
+    def read(self, slots: Collection[int] | None = None, before: int | None = None) -> DataFrame:
+        """The rows of some slots or of all: of every micro-batch, or of those before a given one."""
+        return self._read(itertools.chain.from_iterable(self._current_parts(slots, before).values()))
 
     def record(self, rows: DataFrame, batch: int) -> None:
         """File the rows of a micro-batch."""
-        self._table.overwrite_partitions(rows.withColumn("batch", F.lit(batch).cast("bigint")))
-
-    def read(self, days: Days = ALL_DAYS, before: int | None = None) -> DataFrame:
-        """The rows of some days: all of them, or those of the micro-batches before a given one."""
-        rows = self._table.read(days)
-        return (rows if before is None else rows.where(F.col("batch") < before)).drop("batch")
+        with cached(rows) as new:
+            self._record(new, numbers_in(new, self._slot), batch)
+
+    def _record(self, rows: DataFrame, slots: Collection[int], batch: int) -> None:
+        taken_in, slots_by_level = [], defaultdict(list)
+        for slot, parts in self._current_parts(slots, before=batch).items():
+            level = next(n for n in itertools.count() if sum(part.level == n for part in parts) < MERGED_PARTS - 1)
+            taken_in += [part for part in parts if part.level < level]
+            slots_by_level[level].append(slot)
+        levels = (F.when(F.col(self._slot).isin(raised), level) for level, raised in slots_by_level.items() if level)
+        merged = self._combine(stack(self._read(taken_in), rows)) if taken_in else rows
+        folders = {"batch": F.lit(batch), "level": F.coalesce(*levels, F.lit(0))}
+        self._table.overwrite_partitions(merged.withColumns(folders))
 
     def record_and_publish(
-        self, rows: DataFrame, batch: int, table: DayTable, summarise: Callable[[DataFrame], DataFrame]
+        self, rows: DataFrame, batch: int, table: DayTable, finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
     ) -> None:
-        """File the rows of a micro-batch, and rebuild the days of a table that they touch from all rows so far."""
-        with cached(rows) as new:
-            days = days_in(new, self._table.day_column)
-            summary = summarise(stack(self.read(days, before=batch), new))
-            run_together(table.spark, [partial(self.record, new, batch), partial(table.replace, summary, days)])
-
-    def holds(self, batch: int, days: Days) -> bool:
-        """Whether a micro-batch has filed rows under some days, which means that it is being repeated."""
-        return self._table.has_partition(days, batch)
-
-
-class Revisions:
-    """A table whose rows later arrivals can supersede, backed by a journal of the rows added and withdrawn."""
-
-    def __init__(self, table: DayTable, journal_path: str):
-        self._table = table
-        self._journal = Journal(table.spark, journal_path, f"{table.schema}, change bigint", table.day_column)
-
-    def _net(self, changes: DataFrame) -> DataFrame:
-        return changes.groupBy(self._table.columns).agg(F.sum("change").alias("change")).where("change != 0")
-
-    def before(self, batch: int, days: Days = ALL_DAYS) -> DataFrame:
-        """The rows of some days as a micro-batch found them. If it is being repeated, the journal restores them."""
-        if self._journal.holds(batch, days):
-            return self._net(self._journal.read(days, before=batch)).drop("change")
-        return self._table.read(days)
-
-    def revise(self, old: DataFrame, new: DataFrame, batch: int) -> None:
-        """Put the new rows in place of the old, rewriting only the days on which they differ."""
-        with cached(self._net(stack_labelled("change", {-1: old, 1: new}))) as changes:
-            days = days_in(changes, self._table.day_column)
-            self._journal.record(changes, batch)
-        self._table.replace(self._net(self._journal.read(days)), days)
+        """File the totals of a micro-batch by day, and rebuild those days of a small table from all totals so far."""
+        with cached(self._combine(rows)) as new:
+            days = numbers_in(new, self._slot)
+            current = finish(self._combine(stack(self.read(days, before=batch), new)))
+            writes = [partial(self._record, new, days, batch), partial(table.replace, current, Days.found(days))]
+            run_together(table.spark, writes)

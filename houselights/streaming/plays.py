@@ -5,21 +5,20 @@ from __future__ import annotations
 from dataclasses import replace
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from houselights.days import Days
-from houselights.functions.times import day_number, minute_at, minute_index, minutes_to
+from houselights.functions.times import hour_index, minute_at, minute_index
 from houselights.operators.plays import PLAYS
-from houselights.operators.sets import stack
+from houselights.operators.sets import stack, stack_labelled
 from houselights.operators.summary import filter_identified
 from houselights.operators.timelines import SESSION_GAP_MINUTES, event_spans, merge_spans
 from houselights.plans.checked_table import CheckedTable
 from houselights.session import cached
-from houselights.sources.tables import DayTable, days_in
+from houselights.sources.tables import DayTable, numbers_in
 from houselights.streaming.inbox import Inbox
 from houselights.streaming.job import StreamJob
-from houselights.streaming.journal import Revisions
+from houselights.streaming.journal import Journal
 
 
 class PlayIngest(StreamJob):
@@ -31,7 +30,7 @@ class PlayIngest(StreamJob):
     @cached_property
     def plays(self) -> CheckedTable:
         rules = replace(PLAYS, columns={**PLAYS.columns, "batch": "bigint"})
-        return CheckedTable.below(self.spark, f"{self.root}/plays", rules, ("load_date", "batch"))
+        return CheckedTable.below(self.spark, f"{self.root}/plays", rules, ("load_date", "date", "batch"))
 
     def arrivals(self, inbox: Inbox) -> DataFrame:
         return inbox.play_candidates()
@@ -46,7 +45,7 @@ class PlayIngest(StreamJob):
 class HourlyPlayCounts(StreamJob):
     """Counts plays per hour and channel, taking a line that was sent several times as one play.
 
-    Equal lines carry the same time, so a line is compared only with those of its own day, by its SHA-256.
+    Equal lines carry the same time, so a line is compared only with those of its own hour, by its SHA-256.
     """
 
     KEYS = ("date", "hour", "source_id")
@@ -56,81 +55,101 @@ class HourlyPlayCounts(StreamJob):
         return self._table("hourly_plays", "date int, hour int, source_id string, plays bigint")
 
     def arrivals(self, inbox: Inbox) -> DataFrame:
-        return inbox.plays("line").select(*self.KEYS, F.unhex(F.sha2("line", 256)).alias("digest"))
+        digest = F.unhex(F.sha2("line", 256))
+        return inbox.plays("line").select(*self.KEYS, hour_index().alias("hour_index"), digest.alias("digest"))
+
+    def _add_up(self, counts: DataFrame) -> DataFrame:
+        return counts.groupBy(*self.KEYS).agg(F.sum("plays").alias("plays"))
 
     def absorb(self, arrivals: DataFrame, batch: int) -> None:
-        seen = self._journal("seen_lines", "date int, hour int, source_id string, digest binary")
+        seen = self._journal("seen_lines", "hour_index int, digest binary", slot="hour_index")
+        additions = self._journal("additions", self.counts.schema, combine=self._add_up)
         with cached(arrivals.distinct()) as lines:
-            days = days_in(lines)
             # Looking the arrivals up among the earlier lines scans those lines, where a direct anti-join shuffles them.
-            resent = seen.read(days, before=batch).select("digest").join(lines.select("digest"), "digest")
-            seen.record(lines.join(resent, "digest", "left_anti"), batch)
-        self.counts.replace(seen.read(days).groupBy(*self.KEYS).agg(F.count("*").alias("plays")), days)
+            earlier = seen.read(numbers_in(lines, "hour_index"), before=batch).select("digest")
+            resent = earlier.join(lines.select("digest"), "digest")
+            with cached(lines.join(resent, "digest", "left_anti")) as new:
+                additions.record_and_publish(new.withColumn("plays", F.lit(1)), batch, self.counts)
+                seen.record(new, batch)
 
     def result(self) -> DataFrame:
         return self.counts.read()
 
 
 class NewViewers(StreamJob):
-    """Registers every account's first play under its day, and moves the entry when an earlier play arrives."""
+    """Registers every account's first play, and corrects it when an earlier play arrives.
+
+    Spark's state store holds one entry per account and looks up only those that arrive. A micro-batch files the
+    entries that it has added or moved, and of an account's entries the earliest counts.
+    """
 
+    OUTPUT_MODE = "update"
     PLAY_ORDER = ("date", "first_played_at", "source_id", "did")
 
     @cached_property
-    def viewers(self) -> DayTable:
+    def viewers(self) -> Journal:
         schema = "date int, uuid string, first_played_at timestamp_ntz, source_id string, did string"
-        return self._table("viewers", schema)
+        return self._journal("viewers", schema)
 
     def arrivals(self, inbox: Inbox) -> DataFrame:
-        timed = filter_identified(inbox.plays()).withColumn("first_played_at", minute_at(minute_index()))
-        return timed.select(self.viewers.columns)
+        # In a stream the current time is that of the micro-batch, also when the micro-batch is repeated.
+        times = {"first_played_at": minute_at(minute_index()), "arrived": F.current_timestamp()}
+        plays = filter_identified(inbox.plays()).withColumns(times)
+        return plays.groupBy("uuid").agg(
+            F.min(F.struct(*self.PLAY_ORDER, "arrived")).alias("first"), F.max("arrived").alias("last_arrived")
+        )
 
     def absorb(self, arrivals: DataFrame, batch: int) -> None:
-        register, play = Revisions(self.viewers, f"{self.root}/viewer_changes"), F.struct(*self.PLAY_ORDER)
-        offered = arrivals.groupBy("uuid").agg(F.min(play).alias("new"))
-        compared = offered.join(register.before(batch).select("uuid", play.alias("old")), "uuid", "left")
-        with cached(compared.where(F.isnull("old") | (F.col("new") < F.col("old")))) as earlier:
-            withdrawn = earlier.where(F.isnotnull("old")).select("uuid", "old.*")
-            register.revise(withdrawn, earlier.select("uuid", "new.*"), batch)
+        self.viewers.record(arrivals.where("first.arrived = last_arrived").select("uuid", "first.*"), batch)
 
     def result(self) -> DataFrame:
-        return self.viewers.read().drop("date")
+        earliest = self.viewers.read().groupBy("uuid").agg(F.min(F.struct(*self.PLAY_ORDER)).alias("first"))
+        return earliest.select("uuid", "first.*").drop("date")
 
 
 class DeviceSessions(StreamJob):
     """Keeps each device's viewing sessions. A late play may extend a session or join two into one.
 
-    Sessions are stored under the day on which they end. A play can only touch sessions that end at most a gap before
-    it, so a micro-batch reads no further back than its earliest play, even for a session that has run for weeks.
+    A session is filed under the stretch of time in which it ends: an hour if it is no longer than that, else eight
+    hours, else 64, and so on. However late a play is, the sessions that it can touch then lie in three stretches of
+    each length at most. A micro-batch reads those, and files the sessions that it withdraws and adds.
     """
 
+    COLUMNS = ("stretch", "did", "start", "end", "plays")
+    STRETCH_MINUTES = tuple(60 * 8**size for size in range(8))
+
     @cached_property
-    def sessions(self) -> DayTable:
-        schema = "date int, did string, session_start timestamp_ntz, session_end timestamp_ntz, plays bigint"
-        return self._table("sessions", schema)
+    def sessions(self) -> Journal:
+        schema = "stretch int, did string, start bigint, end bigint, plays bigint, change bigint"
+        return self._journal("sessions", schema, slot="stretch", combine=self._net)
+
+    def _net(self, changes: DataFrame) -> DataFrame:
+        """Sessions that cancel out stay for one merge, so that a merged part is never empty."""
+        return changes.where("change != 0").groupBy(*self.COLUMNS).agg(F.sum("change").alias("change"))
+
+    def _stretch(self, size: Column, minute: Column) -> Column:
+        """One number for a size of stretch and for the stretch of that size in which a minute lies."""
+        position = F.floor(minute / F.lit(list(self.STRETCH_MINUTES))[size])
+        return (position * len(self.STRETCH_MINUTES) + size).cast("int")
 
     def arrivals(self, inbox: Inbox) -> DataFrame:
         plays = inbox.plays().where(F.col("did") != "")
         return plays.select("did", minute_index().alias("time"), F.lit(1).alias("plays"))
 
     def absorb(self, arrivals: DataFrame, batch: int) -> None:
-        sessions = Revisions(self.sessions, f"{self.root}/session_changes")
+        start, end, size, n_sizes = F.col("start"), F.col("end"), F.col("size"), len(self.STRETCH_MINUTES)
         with cached(event_spans(arrivals, "did", "time", SESSION_GAP_MINUTES, ["plays"])) as spans:
-            (first_day,) = spans.agg(day_number(minute_at(F.min("start") - SESSION_GAP_MINUTES))).first()
-            if first_day is None:
-                return
-            old = sessions.before(batch, Days.since(first_day)).join(spans.select("did"), "did", "left_semi")
-            old_spans = old.select(
-                "did", minutes_to("session_start").alias("start"), minutes_to("session_end").alias("end"), "plays"
-            )
-            new = merge_spans(stack(old_spans, spans), "did", SESSION_GAP_MINUTES, ["plays"]).select(
-                day_number(minute_at("end")).alias("date"),
-                "did",
-                minute_at("start").alias("session_start"),
-                minute_at("end").alias("session_end"),
-                "plays",
-            )
-            sessions.revise(old, new, batch)
+            sized = spans.select(start, end).distinct().withColumn("size", F.explode(F.lit(list(range(n_sizes)))))
+            first = self._stretch(size, start - SESSION_GAP_MINUTES)
+            last = self._stretch(size, end + SESSION_GAP_MINUTES) + n_sizes
+            near = sized.select(F.explode(F.sequence(first, last, F.lit(n_sizes))).alias("stretch"))
+            filed = self.sessions.read(numbers_in(near, "stretch"), before=batch)
+            old = self._net(filed.join(spans.select("did"), "did", "left_semi")).where("change > 0").drop("change")
+            merged = merge_spans(stack(old.drop("stretch"), spans), "did", SESSION_GAP_MINUTES, ["plays"])
+            own_size = sum((end - start > minutes).cast("int") for minutes in self.STRETCH_MINUTES[:-1])
+            new = merged.withColumn("stretch", self._stretch(own_size, end))
+            self.sessions.record(self._net(stack_labelled("change", {-1: old, 1: new})).where("change != 0"), batch)
 
     def result(self) -> DataFrame:
-        return self.sessions.read().drop("date")
+        times = (minute_at(edge).alias(f"session_{edge}") for edge in ("start", "end"))
+        return self._net(self.sessions.read()).where("change > 0").select("did", *times, "plays")

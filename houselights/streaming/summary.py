@@ -2,50 +2,49 @@
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from houselights.defaults import HISTORY
 from houselights.functions.text import default_blank
+from houselights.functions.times import hour_index
 from houselights.operators import summary
 from houselights.operators.gifts import GIFTS, MINUTE_KEYS, check_gift_totals, sum_gift_minutes, with_gift_minute
 from houselights.operators.sets import stack
-from houselights.session import cached
-from houselights.sources.tables import DayTable, days_in
+from houselights.session import cached, run_together
+from houselights.sources.tables import numbers_in
 from houselights.streaming.inbox import Inbox
 from houselights.streaming.job import StreamJob
+from houselights.streaming.journal import Journal
 
 KEYS = list(summary.SUMMARY_KEYS)
 COUNTS = ("vv_num", "barrage_num", "money")
 GIFT_AMOUNTS = ("popularity_inc", "total_price")
 
-# A row holds either a user's counts or, if it has a ``load_date``, the raw amounts of one minute group of gifts.
-CONTRIBUTION_SCHEMA = (
-    "date int, uuid string, vv_num bigint, barrage_num bigint, money bigint, load_date int, hour int, minute int, "
-    "invoker_source string, gift_type string, from_uid string, to_uid string, gid bigint, ip string, "
-    "popularity_inc bigint, total_price bigint"
+# The raw amounts that one micro-batch brought for a minute group of gifts.
+GIFT_PART_SCHEMA = (
+    "hour_index int, date int, uuid string, load_date int, hour int, minute int, invoker_source string, "
+    "gift_type string, from_uid string, to_uid string, gid bigint, ip string, popularity_inc bigint, total_price bigint"
 )
 
 
-def _summarise(contributions: DataFrame) -> DataFrame:
-    """Summary rows from all contributions to them. Gift groups that arrived in parts are put together first."""
-    gifts = GIFTS.accepted(check_gift_totals(sum_gift_minutes(contributions.where(F.isnotnull("load_date")))))
-    counts = contributions.where(F.isnull("load_date")).select(*KEYS, *COUNTS)
-    return summary.filter_engaged(summary.sum_measures(counts, summary.gift_measures(gifts)))
+def _gift_measures(parts: DataFrame) -> DataFrame:
+    return summary.gift_measures(GIFTS.accepted(check_gift_totals(sum_gift_minutes(parts))))
 
 
 class LiveUserSummary(StreamJob):
-    """Upserts the summary rows of the users and days that each micro-batch touches.
+    """Upserts the summary rows that each micro-batch changes, by filing their differences, which reading adds up.
 
-    Payments wait in the journal until their user does something else that day, and gifts stay there unclamped, so
-    the result equals the nightly summary however the feeds are cut and interleaved.
+    Plays, comments and payments simply add. A gift may continue a minute group, so the raw amounts are kept by hour and
+    the group is worked out before and after. The result therefore equals the nightly summary however the feeds are cut
+    and interleaved.
     """
 
     @cached_property
-    def table(self) -> DayTable:
-        return self._table("user_summary", summary.SUMMARY_SCHEMA)
+    def totals(self) -> Journal:
+        return self._journal("user_summary", summary.SUMMARY_SCHEMA, combine=summary.sum_measures)
 
     def arrivals(self, inbox: Inbox) -> DataFrame:
         contributions = stack(
@@ -57,19 +56,18 @@ class LiveUserSummary(StreamJob):
         return contributions.where(HISTORY.covers("date"))
 
     def absorb(self, arrivals: DataFrame, batch: int) -> None:
-        journal = self._journal("contributions", CONTRIBUTION_SCHEMA)
+        gift_parts = self._journal("gift_parts", GIFT_PART_SCHEMA, slot="hour_index")
         sums = (F.sum(name).alias(name) for name in (*COUNTS, *GIFT_AMOUNTS))
         with cached(arrivals.groupBy("uuid", *MINUTE_KEYS).agg(*sums)) as additions:
-            days = days_in(additions)
-            repeated = journal.holds(batch, days)
-            journal.record(additions, batch)
-            if repeated:
-                # The stop may have come in the middle of the upsert, so the stored days are not built upon.
-                self.table.replace(_summarise(journal.read(days)), days)
-            else:
-                touched = journal.read(days).join(additions.select(KEYS).distinct(), KEYS, "left_semi")
-                with cached(_summarise(touched)) as changed:
-                    self.table.upsert(changed, KEYS, days)
+            new = additions.where(F.isnotnull("load_date")).withColumn("hour_index", hour_index())
+            old = gift_parts.read(numbers_in(new, "hour_index"), before=batch).join(new, KEYS, "left_semi")
+            differences = summary.sum_measures(
+                additions.where(F.isnull("load_date")).select(*KEYS, *COUNTS),
+                _gift_measures(stack(old, new)),
+                _gift_measures(old).selectExpr(*KEYS, "-gift_num AS gift_num", "-gift_price AS gift_price"),
+            )
+            writes = [partial(self.totals.record, differences, batch), partial(gift_parts.record, new, batch)]
+            run_together(self.spark, writes)
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        return summary.filter_engaged(summary.sum_measures(self.totals.read()))

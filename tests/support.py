@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import duckdb
@@ -120,11 +121,12 @@ def sql_rows(data_dir: str, sql: str) -> list[tuple]:
     return _in_order(duck(data_dir).sql(sql).to_arrow_table())
 
 
-def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str) -> None:
+def assert_matches_sql(frame: DataFrame, data_dir: str, sql: str, may_be_empty: bool = False) -> None:
     """The frame has the columns, types and rows that the SQL gives over a folder's raw tables."""
     actual, expected = frame.toArrow(), duck(data_dir).sql(sql).to_arrow_table()
     assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert actual.num_rows == expected.num_rows
+    assert actual.num_rows or may_be_empty, "two empty results prove nothing"
     for got, wanted in zip(_in_order(actual), _in_order(expected)):
         assert got == tuple(pytest.approx(v, rel=1e-9) if isinstance(v, float) else v for v in wanted), (got, wanted)
 
@@ -138,16 +140,43 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._sc._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
 
 
-def shuffle_sizes(frame: DataFrame) -> list[list[int]]:
-    """Run a frame, and give the bytes that each partition of each of its shuffles received."""
+def _executed_steps(frame: DataFrame) -> Iterator:
+    """Run a frame, and give every step of the plan that adaptive execution settled on."""
     plan = frame._jdf.queryExecution().executedPlan()
     plan.execute().count()
-    sizes, pending = [], [plan.executedPlan()]
+    pending = [plan.executedPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan]
     while pending:
-        step = pending.pop()
-        if step.nodeName() == "ShuffleQueryStage" and step.mapStats().isDefined():
-            sizes.append(list(step.mapStats().get().bytesByPartitionId()))
+        yield (step := pending.pop())
         if step.nodeName().endswith("QueryStage"):
             pending.append(step.plan())
         pending.extend(step.children().apply(n) for n in range(step.children().size()))
-    return sizes
+
+
+def _written_sizes(stage) -> list[int]:
+    return list(stage.mapStats().get().bytesByPartitionId()) if stage.mapStats().isDefined() else [0]
+
+
+def shuffle_sizes(frame: DataFrame) -> list[list[int]]:
+    """Run a frame, and give the bytes that each partition of each of its shuffles received."""
+    return [_written_sizes(step) for step in _executed_steps(frame) if step.nodeName() == "ShuffleQueryStage"]
+
+
+def task_read_sizes(frame: DataFrame) -> list[list[int]]:
+    """Like :func:`shuffle_sizes`, but the bytes that each task read after Spark had split any skewed partition."""
+    sizes = {}
+    for step in _executed_steps(frame):
+        if step.nodeName() == "AQEShuffleRead" and step.hasSkewedPartition():
+            parts = step.partitionSpecs()
+            splits = (parts.apply(n) for n in range(parts.size()))
+            sizes[step.child().id()] = [
+                size if isinstance(size := part.dataSize(), int) else size.get() for part in splits
+            ]
+        elif step.nodeName() == "ShuffleQueryStage":
+            sizes.setdefault(step.id(), _written_sizes(step))
+    return list(sizes.values())
+
+
+def spoil(folder: str | Path, names: Iterable[str]) -> None:
+    """Overwrite some data files, so that whatever reads them fails."""
+    for name in names:
+        Path(folder, name).write_text("deliberately not Parquet")

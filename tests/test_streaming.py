@@ -1,17 +1,22 @@
 """The streaming jobs. Each gets deliveries out of order and is stopped between a write and its checkpoint."""
 
+from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from houselights.cli import main
+from houselights.days import Days
+from houselights.streaming import journal
 from houselights.streaming.comments import CommentRate
 from houselights.streaming.gifts import GiftLeaderboard, PaymentGiftMatch
 from houselights.streaming.inbox import Inbox
 from houselights.streaming.plays import DeviceSessions, HourlyPlayCounts, NewViewers, PlayIngest
 from houselights.streaming.summary import LiveUserSummary
-from tests.support import comment, data_files, gift, moment, order, play, rows, write_log, write_table
+from houselights.views import Views
+from tests.support import comment, data_files, gift, moment, order, play, rows, spoil, write_log, write_table
 
 D1, D2 = 20160801, 20160802
 
@@ -58,6 +63,7 @@ def test_ingest_keeps_repeats_and_late_lines_and_quarantines_bad_ones(run, inbox
     job = run(PlayIngest, {"play_log": [on_time]}, {"play_log": second})
     assert rows(job.result(), "load_date", "date", "uuid") == [(D1, D1, "a"), (D1, D1, "a"), (D2, 20160717, "late")]
     assert rows(job.plays.rejects(), "load_date", "reason", "uuid") == [(D2, "bad_value", "bad")]
+    assert rows(job.plays.history_scan(Days.between(20160717, 20160731)), "uuid") == [("late",)]
 
     before = data_files(job.root)
     main(["stream", "play_ingest", "--sources", inbox.sources.folder, "--inbox", inbox.root, "--out", job.root])
@@ -175,3 +181,63 @@ def test_a_job_with_an_interval_picks_up_deliveries_while_it_runs(spark, inbox,
         assert running.isActive and rows(job.result()) == [(D1, 1, "host", 1, 1, 1)]
     finally:
         running.stop()
+
+
+def test_a_gift_from_beyond_the_calendar_is_counted_as_the_batch_jobs_count_it(spark, run, inbox):
+    # Microseconds to a day in the year 12016, which Python's own dates cannot hold.
+    broken_clock = {**gift("2016-08-01 10:00"), "ctime": (25 * 146_097 + 17_014) * 86_400 * 10**6}
+    delivery = {"gift_eventlist": [broken_clock, gift("2016-08-01 10:00")]}
+    assert rows(run(GiftLeaderboard, delivery).result(), "date") == [(D1,), (120160801,)]
+    live = LiveUserSummary(spark, f"{inbox.root}-summary")
+    live.start(inbox).awaitTermination()
+    delivered = {"gift_eventlist": spark.read.parquet(inbox.folder("gift_eventlist"))}
+    nightly = rows(Views(replace(inbox.sources, overrides=delivered)).user_summary)
+    assert rows(live.result()) == nightly and len(nightly) == 2
+
+
+@pytest.mark.parametrize(
+    ("job_type", "large_tables"),
+    [
+        (HourlyPlayCounts, ["seen_lines"]),
+        (NewViewers, ["viewers"]),
+        (DeviceSessions, ["sessions"]),
+        (LiveUserSummary, ["user_summary", "gift_parts"]),
+    ],
+)
+def test_a_late_row_neither_reads_nor_rewrites_other_hours(spark, inbox, tmp_path, job_type, large_tables):
+    times = [f"2016-08-0{day} {hour}:00" for day in (1, 2) for hour in (10, 20)]
+    plays = [play(time, f"u{n}", did=f"d{n}") for time in times for n in range(50)]
+    job = job_type(spark, str(tmp_path / "job"))
+    deliver(inbox, 1, {"play_log": plays, "gift_eventlist": [gift(time, f"u{n}") for time in times for n in range(50)]})
+    job.start(inbox).awaitTermination()
+    history = data_files(job.root)
+    assert (unreadable := {name for name in history if name.split("/")[0] in large_tables})
+    spoil(job.root, unreadable)
+
+    late = [play("2016-08-01 15:00", uuid, 20160809, did="d1") for uuid in ("u1", "new")]
+    deliver(inbox, 2, {"play_log": late, "gift_eventlist": [gift("2016-08-01 15:00", "u1")]})
+    job.start(inbox).awaitTermination()
+    written = sum(pq.read_metadata(Path(job.root, name)).num_rows for name in data_files(job.root) - history)
+    assert unreadable <= data_files(job.root) and 0 < written <= (1 if job_type is NewViewers else 6)
+
+
+def test_sessions_that_grow_over_many_micro_batches_survive_the_merging_of_parts(run, monkeypatch):
+    monkeypatch.setattr(journal, "MERGED_PARTS", 2)
+    marathon = [play(f"2016-08-01 {hour:02}:{minute}", did="long") for hour in range(24) for minute in ("00", "30")]
+    steps = [
+        [play(f"2016-08-01 {time}", did=did) for did in ("long", "d")] for time in ("03:40", "03:50", "04:10", "04:20")
+    ]
+    job = run(DeviceSessions, {"play_log": marathon + steps[0]}, *({"play_log": step} for step in steps[1:]))
+    assert rows(job.result()) == [
+        ("d", moment("2016-08-01 03:40"), moment("2016-08-01 04:20"), 4),
+        ("long", moment("2016-08-01 00:00"), moment("2016-08-01 23:30"), 52),
+    ]
+
+
+def test_a_journal_reads_few_parts_however_many_micro_batches_it_holds(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(journal, "MERGED_PARTS", 3)
+    entries = journal.Journal(spark, str(tmp_path), "date int, n int")
+    for batch in [*range(9), 8, 9]:
+        entries.record(spark.sql(f"SELECT {D1} AS date, {batch} AS n"), batch)
+    assert rows(entries.read(), "n") == [(n,) for n in range(10)] and len(entries.read().inputFiles()) == 2
+    assert rows(entries.read([D1, D2], before=8), "n") == [(n,) for n in range(8)] and entries.read([]).isEmpty()
