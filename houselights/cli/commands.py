@@ -6,16 +6,20 @@ import inspect
 from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from houselights.days import Days
+from houselights.days import ALL_DAYS, Days
 from houselights.operators.feeds import FEEDS_BY_NAME
 from houselights.operators.page_flow import KEY_PAGES, REPORT_PLATFORMS, ReportScope
+from houselights.operators.summary import campaign_summaries, directory_casts
 from houselights.plans import jobs
-from houselights.plans.databases import publish_table
+from houselights.plans.campaigns import CampaignSummaries
+from houselights.plans.databases import publish_snapshot, publish_table
+from houselights.plans.erasure import erase_accounts
 from houselights.plans.loads import replay_rejects
 from houselights.plans.nightly import run_nightly
 from houselights.plans.page_report import export_page_report
-from houselights.plans.summaries import repair_summary, summary_drift
+from houselights.plans.summaries import late_user_days, repair_summary, summary_drift
 from houselights.plans.warehouse import Warehouse
 from houselights.query_index import ready_made_queries
 from houselights.session import build_session
@@ -57,8 +61,10 @@ def _warehouse(args: Namespace) -> Warehouse:
     return Warehouse(_session(), args.warehouse, args.campaign)
 
 
-def _period(args: Namespace) -> Days:
-    return Days.between(args.first, args.last)
+def _period(args: Namespace) -> Days | None:
+    if (args.first is None) != (args.last is None):
+        raise SystemExit("give both --first and --last, or neither")
+    return Days.between(args.first, args.last) if args.first else None
 
 
 def _deliver(result: DataFrame, args: Namespace) -> None:
@@ -80,20 +86,42 @@ def backfill(args: Namespace) -> None:
     jobs.backfill(args.job, args.first, args.last, _sources(args), _warehouse(args))
 
 
+def _fresh_campaign_rows(args: Namespace, campaigns: CampaignSummaries, days: Days) -> DataFrame:
+    sources = _sources(args)
+    channels = campaigns.followed_channels(sources.table("live_channel"))
+    casts = directory_casts(sources.table("live_directory"))
+    return campaign_summaries(campaigns.warehouse.engagement(days), channels, casts)
+
+
 def check(args: Namespace) -> None:
-    """Fail if the user summary differs from the stored facts."""
+    """Fail if the user summary, or with --sources that of any campaign, differs from the stored facts."""
     warehouse, days = _warehouse(args), _period(args)
     drift = summary_drift(warehouse.engagement(days), warehouse.user_summary, days)
-    if stale_days := days_in(drift.where("missing_rows + extra_rows + stale_rows > 0")):
-        raise SystemExit(f"the user summary differs from the facts on {stale_days}")
-    print("the user summary agrees with the facts")
+    stale = {"the user summary": days_in(drift.where("missing_rows + extra_rows + stale_rows > 0"))}
+    if args.sources:
+        campaigns = CampaignSummaries(warehouse)
+        differing = campaigns.check(_fresh_campaign_rows(args, campaigns, days), days)
+        by_campaign = dict(differing.groupBy("activity_id").agg(F.collect_set("date")).collect())
+        stale |= {f"campaign {name}": Days.found(by_campaign.get(name, [])) for name in warehouse.campaigns()}
+    if complaints := [f"{name} differs from the facts on {found}" for name, found in stale.items() if found]:
+        raise SystemExit("\n".join(complaints))
+    for name in stale:
+        print(f"{name} agrees with the facts")
 
 
 def repair(args: Namespace) -> None:
-    """Merge the late facts of some load days into the user summary."""
-    warehouse = _warehouse(args)
-    changes = repair_summary(warehouse.engagement(), warehouse.user_summary, _period(args))
-    print(f"{changes.count()} summary rows changed")
+    """Merge the late facts of some load days into the user summary, and with --sources into every campaign's."""
+    warehouse, load_days = _warehouse(args), _period(args)
+    facts = warehouse.engagement()
+    print(f"{repair_summary(facts, warehouse.user_summary, load_days).count()} summary rows changed")
+    if args.sources:
+        campaigns, days = CampaignSummaries(warehouse), days_in(late_user_days(facts, load_days))
+        print(f"{campaigns.repair(_fresh_campaign_rows(args, campaigns, days), days).count()} campaign rows changed")
+
+
+def erase(args: Namespace) -> None:
+    """Erase some accounts from the facts, summaries, new users, quarantines and profiles."""
+    _deliver(erase_accounts(_warehouse(args), _session().read.parquet(args.accounts)), args)
 
 
 def replay(args: Namespace) -> None:
@@ -103,11 +131,14 @@ def replay(args: Namespace) -> None:
 
 
 def publish(args: Namespace) -> None:
-    """Replace some days of a table's copy in an SQL database."""
-    tables = {name: table for name, table in _warehouse(args).tables().items() if isinstance(table, DayTable)}
+    """Replace a table's copy in an SQL database, or some days of it."""
+    tables, database = _warehouse(args).tables(), _settings(args).database(_session(), args.database)
     if args.table not in tables:
-        raise SystemExit(f"{args.table} is no table that is kept by day; choose from {', '.join(tables)}")
-    publish_table(tables[args.table], _settings(args).database(_session(), args.database), args.table, _period(args))
+        raise SystemExit(f"{args.table} is no table of the warehouse; choose from {', '.join(tables)}")
+    if isinstance(tables[args.table], DayTable):
+        publish_table(tables[args.table], database, args.table, _period(args) or ALL_DAYS)
+    else:
+        publish_snapshot(tables[args.table], database, args.table)
 
 
 def page_report(args: Namespace) -> None:
@@ -132,7 +163,8 @@ def stream(args: Namespace) -> None:
 def query(args: Namespace) -> None:
     """Run a ready-made query."""
     sources = _sources(args)
-    views = StoredViews(sources, Warehouse(sources.spark, args.warehouse)) if args.warehouse else Views(sources)
+    choices = {"period": _period(args), "cutoff": args.cutoff, "campaign_activity": args.campaign}
+    views = StoredViews(sources, _warehouse(args), **choices) if args.warehouse else Views(sources, **choices)
     _deliver(ready_made_queries()[args.name](sources.spark, views), args)
 
 

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from argparse import ArgumentParser, ArgumentTypeError
 from collections.abc import Callable
+from functools import partial
 
 from houselights.cli import commands
-from houselights.defaults import CAMPAIGN_ACTIVITY, HISTORY_START, TIME_ZONE
+from houselights.defaults import CAMPAIGN_ACTIVITY, HISTORY_START, MODEL_CUTOFF, TIME_ZONE
 from houselights.operators.feeds import FEEDS_BY_NAME
 from houselights.operators.page_flow import ReportScope
 from houselights.plans.jobs import JOBS
@@ -25,27 +26,31 @@ def _settings(parser: ArgumentParser) -> None:
     parser.add_argument("--settings", help="TOML file of databases, client names and the profile service")
 
 
-def _sources(parser: ArgumentParser) -> None:
+def _sources(parser: ArgumentParser, required: bool = True) -> None:
     _settings(parser)
-    parser.add_argument("--sources", required=True, help="folder of the raw Parquet tables")
+    parser.add_argument("--sources", required=required, help="folder of the raw Parquet tables")
     parser.add_argument("--logs", help="root of the yyyy/MM/dd log folders, to read instead of the play_log table")
     parser.add_argument("--time-zone", default=TIME_ZONE, help="zone in which epoch times are cut into days")
 
 
-def _warehouse(parser: ArgumentParser) -> None:
-    parser.add_argument("--warehouse", required=True, help="root folder of the warehouse")
+def _warehouse(parser: ArgumentParser, required: bool = True) -> None:
+    parser.add_argument("--warehouse", required=required, help="root folder of the warehouse")
     parser.add_argument("--campaign", default=CAMPAIGN_ACTIVITY, help="activity that the campaign tables follow")
 
 
-def _period(parser: ArgumentParser) -> None:
-    parser.add_argument("--first", type=int, required=True, help="first day")
-    parser.add_argument("--last", type=int, required=True, help="last day, included")
+def _period(parser: ArgumentParser, required: bool = True) -> None:
+    parser.add_argument("--first", type=int, required=required, help="first day")
+    parser.add_argument("--last", type=int, required=required, help="last day, included")
 
 
 def _result(parser: ArgumentParser) -> None:
     parser.add_argument("--out", help="new Parquet folder for the result; without it the first rows are shown")
 
 
+def _optional(add_options: Callable[..., None]) -> Callable[[ArgumentParser], None]:
+    return partial(add_options, required=False)
+
+
 def build_parser() -> ArgumentParser:
     """The parser of all commands. Each sets ``run`` to its function in :mod:`.commands`."""
     parser = ArgumentParser(prog="houselights", description="Days are written yyyyMMdd. None is taken from the clock.")
@@ -67,14 +72,17 @@ def build_parser() -> ArgumentParser:
     backfill = command("backfill", commands.backfill, _sources, _warehouse, _period)
     backfill.add_argument("job", choices=JOBS)
 
-    command("check", commands.check, _warehouse, _period)
-    command("repair", commands.repair, _warehouse, _period)
+    command("check", commands.check, _optional(_sources), _warehouse, _period)
+    command("repair", commands.repair, _optional(_sources), _warehouse, _period)
+
+    erase = command("erase", commands.erase, _warehouse, _result)
+    erase.add_argument("accounts", help="Parquet table with the uuid of each account")
 
     replay = command("replay", commands.replay, _warehouse, _period)
     replay.add_argument("feed", choices=FEEDS_BY_NAME)
     replay.add_argument("--width", **pairs, help="COLUMN=CHARACTERS, as in ip=45; may be repeated")
 
-    publish = command("publish", commands.publish, _settings, _warehouse, _period)
+    publish = command("publish", commands.publish, _settings, _warehouse, _optional(_period))
     publish.add_argument("table", help="a table of the warehouse; its copy has the same name")
     publish.add_argument("database", help="a database of the settings file")
 
@@ -91,9 +99,9 @@ def build_parser() -> ArgumentParser:
     stream.add_argument("--interval", help="as in '5 minutes'; without it the job stops when the inbox is read")
     stream.add_argument("--batch-bytes", type=int, help="work off a backlog in micro-batches of this size per feed")
 
-    query = command("query", commands.query, _sources, _result)
+    query = command("query", commands.query, _sources, _optional(_warehouse), _optional(_period), _result)
     query.add_argument("name", choices=ready_made_queries(), metavar="name")
-    query.add_argument("--warehouse", help="read this warehouse's tables instead of computing them from the sources")
+    query.add_argument("--cutoff", type=int, default=MODEL_CUTOFF, help="last day that the models learn from")
 
     sql = command("sql", commands.sql, _warehouse, _result)
     sql.add_argument("statement")

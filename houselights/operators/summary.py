@@ -44,8 +44,9 @@ class Campaign:
 
     @classmethod
     def from_sources(cls, sources: Sources, activity_id: str = CAMPAIGN_ACTIVITY) -> Campaign:
-        """The campaign whose cast is the directory's actors."""
-        return cls(activity_id, sources.table("live_channel"), directory_cast(sources.table("live_directory")))
+        """An activity with its listed channels. The directory's actors are the cast of the main campaign alone."""
+        cast = directory_cast(sources.table("live_directory")) if activity_id == CAMPAIGN_ACTIVITY else ()
+        return cls(activity_id, sources.table("live_channel"), cast)
 
 
 def directory_cast(directory: DataFrame) -> DataFrame:
@@ -53,6 +54,11 @@ def directory_cast(directory: DataFrame) -> DataFrame:
     return directory.where(F.col("kind") == "actor").select("uid")
 
 
+def directory_casts(directory: DataFrame) -> DataFrame:
+    """``activity_id`` and ``uid`` of every cast member that the directory knows."""
+    return directory_cast(directory).withColumn("activity_id", F.lit(CAMPAIGN_ACTIVITY))
+
+
 def filter_identified(rows: DataFrame, account: str = "uuid") -> DataFrame:
     """The rows that name an account."""
     return rows.where(F.col(account) != "")
@@ -101,7 +107,7 @@ def payment_measures(payments: DataFrame) -> DataFrame:
     return payments.select("date", "uuid", "money")
 
 
-def sum_measures(*parts: DataFrame) -> DataFrame:
+def sum_measures(*parts: DataFrame, keys: Sequence[str] = SUMMARY_KEYS) -> DataFrame:
     """Add up, per user and day, the measures that any of the parts has.
 
     Stacking the parts takes one shuffle where joining their totals takes several, and each task sums its own rows
@@ -109,7 +115,7 @@ def sum_measures(*parts: DataFrame) -> DataFrame:
     """
     rows = stack(*parts)
     present = [measure for measure in MEASURES if measure in rows.columns]
-    return rows.groupBy(*SUMMARY_KEYS).agg(*(sum_or_zero(measure).alias(measure) for measure in present))
+    return rows.groupBy(*keys).agg(*(sum_or_zero(measure).alias(measure) for measure in present))
 
 
 def filter_engaged(totals: DataFrame) -> DataFrame:
@@ -130,3 +136,24 @@ def user_daily_summary(facts: Engagement, days: Days = HISTORY) -> DataFrame:
 def campaign_daily_summary(facts: Engagement, campaign: Campaign, days: Days = HISTORY) -> DataFrame:
     """:func:`user_daily_summary` over the facts of one campaign."""
     return user_daily_summary(campaign_engagement(facts, campaign), days)
+
+
+def campaign_summaries(facts: Engagement, channels: DataFrame, casts: DataFrame, days: Days = HISTORY) -> DataFrame:
+    """:func:`campaign_daily_summary` with its ``activity_id`` for every activity of some listings, in one pass."""
+    plays, comments, gifts, payments = facts.on(days)
+    listings = broadcast_if_few(channels).where(F.isnotnull("activity_id"))
+    activities = listings.select("activity_id").distinct()
+    members = broadcast_if_few(casts).selectExpr("activity_id", "uid AS to_uuid").distinct()
+    sources = listings.selectExpr("activity_id", "channel_id AS source_id").distinct()
+    keys = ("activity_id", *SUMMARY_KEYS)
+    engaged = sum_measures(
+        filter_identified(plays).drop("activity_id").join(sources, "source_id").selectExpr(*keys, "1 AS vv_num"),
+        comments.selectExpr(*keys, "1 AS barrage_num"),
+        gifts.join(members, "to_uuid")
+        .withColumnRenamed("from_uuid", "uuid")
+        .selectExpr(*keys, "1 AS gift_num", "total_price AS gift_price"),
+        keys=keys,
+    )
+    paid = sum_measures(payment_measures(payments))
+    summaries = engaged.join(activities, "activity_id").join(paid, list(SUMMARY_KEYS), "left")
+    return summaries.withColumn("money", F.zeroifnull("money")).select(*keys, *MEASURES)

@@ -12,7 +12,7 @@ from houselights.operators import feeds
 from houselights.operators.summary import Campaign, campaign_engagement
 from houselights.plans.loads import load_feed
 from houselights.plans.names import write_host_names, write_host_session_names, write_room_names
-from houselights.plans.new_users import write_new_users
+from houselights.plans.new_users import NewUserTables
 from houselights.plans.profiles import refresh_profiles
 from houselights.plans.summaries import write_summary
 from houselights.plans.warehouse import Warehouse
@@ -22,12 +22,17 @@ from houselights.sources.tables import DayTable, SnapshotTable
 
 @dataclass(frozen=True)
 class Job:
-    """How to run a job, the table that it writes and the jobs whose tables it reads."""
+    """How to run a job, the table that it writes and the jobs whose tables it reads.
+
+    ``advance`` is a cheaper way to run it for days on which its inputs have only gained rows.
+    """
 
     name: str
     run: Callable[[Sources, Warehouse, Days], None]
     table: Callable[[Warehouse], DayTable | SnapshotTable]
     needs: tuple[str, ...] = ()
+    per_campaign: bool = False
+    advance: Callable[[Sources, Warehouse, Days], None] | None = None
 
 
 def summarise_users(sources: Sources, warehouse: Warehouse, days: Days) -> None:
@@ -41,14 +46,18 @@ def summarise_campaign(sources: Sources, warehouse: Warehouse, days: Days, campa
     write_summary(campaign_engagement(warehouse.engagement(days), campaign), warehouse.campaign_summary, days)
 
 
-def record_new_users(sources: Sources, warehouse: Warehouse, days: Days) -> None:
-    """Write some days of the new-user table from the stored user summary and profiles."""
-    write_new_users(warehouse.user_summary.read(), warehouse.profiles.read(), warehouse.new_users, days)
-
+def _new_users(name: str, summary_job: Job, register: str, table: str) -> Job:
+    def tables(warehouse: Warehouse) -> NewUserTables:
+        return NewUserTables(summary_job.table(warehouse), *attrgetter("profiles", register, table)(warehouse))
 
-def record_campaign_new_users(sources: Sources, warehouse: Warehouse, days: Days) -> None:
-    """Write some days of the campaign's new-user table from the stored campaign summary and profiles."""
-    write_new_users(warehouse.campaign_summary.read(), warehouse.profiles.read(), warehouse.campaign_new_users, days)
+    return Job(
+        name,
+        run=lambda _, warehouse, days: tables(warehouse).rebuild(days),
+        table=attrgetter(table),
+        needs=(summary_job.name, PROFILE_JOB.name),
+        per_campaign=summary_job.per_campaign,
+        advance=lambda _, warehouse, days: tables(warehouse).advance(days),
+    )
 
 
 def _load(name: str, feed: feeds.Feed) -> Job:
@@ -66,7 +75,13 @@ LOAD_JOBS = (
 )
 SUMMARY_JOBS = (
     Job("user_daily_summary", summarise_users, attrgetter("user_summary"), _ENGAGEMENT_LOADS),
-    Job("campaign_daily_summary", summarise_campaign, attrgetter("campaign_summary"), _ENGAGEMENT_LOADS),
+    Job(
+        "campaign_daily_summary",
+        summarise_campaign,
+        attrgetter("campaign_summary"),
+        _ENGAGEMENT_LOADS,
+        per_campaign=True,
+    ),
 )
 NAME_JOBS = (
     Job("host_names", write_host_names, attrgetter("host_names")),
@@ -75,13 +90,8 @@ NAME_JOBS = (
 )
 PROFILE_JOB = Job("profile_refresh", refresh_profiles, attrgetter("profiles"), ("user_daily_summary",))
 NEW_USER_JOBS = (
-    Job("new_user_profiles", record_new_users, attrgetter("new_users"), ("user_daily_summary", "profile_refresh")),
-    Job(
-        "campaign_new_user_profiles",
-        record_campaign_new_users,
-        attrgetter("campaign_new_users"),
-        ("campaign_daily_summary", "profile_refresh"),
-    ),
+    _new_users("new_user_profiles", SUMMARY_JOBS[0], "first_days", "new_users"),
+    _new_users("campaign_new_user_profiles", SUMMARY_JOBS[1], "campaign_first_days", "campaign_new_users"),
 )
 
 JOBS = {job.name: job for job in (*LOAD_JOBS, *SUMMARY_JOBS, *NAME_JOBS, PROFILE_JOB, *NEW_USER_JOBS)}

@@ -13,6 +13,7 @@ from houselights.days import Days, previous_day
 from houselights.defaults import HISTORY_START
 from houselights.operators.feeds import GIFT_FEED, PLAY_FEED
 from houselights.operators.sets import stack_labelled
+from houselights.operators.summary import MEASURES
 from houselights.plans.jobs import JOBS, LOAD_JOBS, NAME_JOBS, NEW_USER_JOBS, PROFILE_JOB, SUMMARY_JOBS, Job
 from houselights.plans.warehouse import Warehouse
 from houselights.session import run_together
@@ -32,24 +33,20 @@ STAGES = {
 
 
 def days_to_write(job: Job, warehouse: Warehouse, due: Days, finished: Days) -> Days:
-    """The due days, and for derived tables also the finished days to which the due days' loads added late rows.
-
-    A late row can move a user's first day earlier, so the new-user tables are redone from the earliest such day on.
-    """
+    """The due days, and for derived tables also the finished days to which the due days' loads added late rows."""
     if not job.needs or not finished:
         return due
     plays, gifts = (warehouse.facts(feed).read(due).select("date") for feed in (PLAY_FEED, GIFT_FEED))
-    days = Days.of([*due, *days_in(plays.union(gifts).where(finished.covers("date")))])
-    return Days.between(days.first, max(days.last, finished.last)) if job in NEW_USER_JOBS else days
+    return Days.of([*due, *days_in(plays.union(gifts).where(finished.covers("date")))])
 
 
 def catch_up(job: Job, wanted: Days, sources: Sources, warehouse: Warehouse) -> Days:
     """Run a job for those of the wanted days that it has not finished, mark them finished, and return them."""
-    progress = warehouse.progress(job.name)
+    progress = warehouse.progress(job.name, job.per_campaign)
     finished = Days.of(progress.logged_days())
     if due := wanted.missing_from(finished):
         logger.info("%s: running %s", job.name, due)
-        job.run(sources, warehouse, days_to_write(job, warehouse, due, finished))
+        (job.advance or job.run)(sources, warehouse, days_to_write(job, warehouse, due, finished))
         progress.replace(date_spine(warehouse.spark, due), due)
     return due
 
@@ -85,13 +82,15 @@ def run_nightly(
     return done
 
 
-def stored_row_counts(warehouse: Warehouse, jobs: Sequence[str] = tuple(JOBS)) -> DataFrame:
-    """The number of stored rows per job and day. ``day`` is null for a table that is not kept by day."""
+def stored_totals(warehouse: Warehouse, jobs: Sequence[str] = tuple(JOBS)) -> DataFrame:
+    """The stored ``row_count`` per job and day, and a summary's sums. ``day`` is null for a table without days."""
 
     def stored_days(job: Job) -> DataFrame:
         table = job.table(warehouse)
         day = F.col(table.day_column) if isinstance(table, DayTable) else F.lit(None).cast("int")
-        return table.read().select(day.alias("day"))
+        return table.read().select(day.alias("day"), *(MEASURES if job in SUMMARY_JOBS else ()))
 
     tables = run_together(warehouse.spark, (partial(stored_days, JOBS[name]) for name in jobs))
-    return stack_labelled("job", dict(zip(jobs, tables))).groupBy("job", "day").agg(F.count("*").alias("row_count"))
+    stored = stack_labelled("job", dict(zip(jobs, tables)))
+    sums = (F.sum(name).alias(name) for name in MEASURES if name in stored.columns)
+    return stored.groupBy("job", "day").agg(F.count("*").alias("row_count"), *sums)

@@ -61,16 +61,16 @@ def merge_profiles(replies: DataFrame, table: SnapshotTable) -> None:
 def refresh_profiles(sources: Sources, warehouse: Warehouse, days: Days) -> None:
     """Bring the warehouse's profiles up to date for the users who were active on some days.
 
-    A profile service is asked for those whom it has not answered for yet. Without one, the archive is read from the
-    highest ``response_id`` in the table on, since replies are numbered in order of arrival.
+    A profile service is asked for those whom it has not answered for yet. Without one, the archive gives the replies
+    that have not been merged yet, in whatever order they arrived. They are noted as merged only afterwards.
     """
     if sources.profile_service:
         responses = warehouse.profile_responses
         fetch_profiles(first_seen(warehouse.user_summary.read(days)), responses, sources.profile_service)
-        replies = _as_replies(responses.read(days))
-    else:
-        replies = sources.table("profile_response")
-        (merged_up_to,) = warehouse.profiles.read().agg(F.max("response_id")).first()
-        if merged_up_to is not None:
-            replies = replies.where(F.col("response_id") > merged_up_to)
-    merge_profiles(replies, warehouse.profiles)
+        merge_profiles(_as_replies(responses.read(days)), warehouse.profiles)
+        return
+    archive, merged = sources.table("profile_response"), warehouse.merged_replies.read()
+    arrived = materialize(archive.select("response_id").join(merged, "response_id", "left_anti"), "new-replies")
+    if not arrived.isEmpty():
+        merge_profiles(archive.join(arrived, "response_id", "left_semi"), warehouse.profiles)
+        warehouse.merged_replies.publish(merged.union(arrived))

@@ -14,13 +14,13 @@ from houselights.operators import feeds, quality
 from houselights.operators.feeds import ENGAGEMENT_FEEDS, FEEDS, Feed
 from houselights.operators.new_users import first_seen
 from houselights.operators.profile_requests import sign_requests
-from houselights.operators.sets import stack_labelled
-from houselights.operators.summary import Campaign
+from houselights.operators.sets import stack, stack_labelled
+from houselights.operators.summary import MEASURES, Campaign
 from houselights.plans import jobs, loads, names
 from houselights.plans.checked_table import CheckedTable
-from houselights.plans.databases import publish_summary
+from houselights.plans.databases import publish_summary, publish_table
 from houselights.plans.new_users import write_new_users
-from houselights.plans.nightly import run_nightly, stored_row_counts
+from houselights.plans.nightly import run_nightly, stored_totals
 from houselights.plans.page_report import export_page_report, exported_summaries
 from houselights.plans.warehouse import Warehouse
 from houselights.scratch import materialize, scratch_folder
@@ -33,6 +33,9 @@ from houselights.views import Data, Views
 # A made-up secret and an address reserved for documentation. A real caller passes its own.
 EXAMPLE_CALLER = Caller(secret="test-key", address="192.0.2.1")
 
+# The jobs whose tables analysts read.
+TABLE_JOBS = [name for name in jobs.JOBS if name != jobs.PROFILE_JOB.name]
+
 
 def _loaded(feed: Feed, spark: SparkSession, data: Data) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
@@ -134,9 +137,9 @@ def user_daily_summary(spark: SparkSession, data: Data) -> DataFrame:
 
 def campaign_daily_summary(spark: SparkSession, data: Data, campaign: Campaign | None = None) -> DataFrame:
     """For each user and day, their engagement with the campaign's channels and cast."""
-    sources = Views.of(spark, data).sources
-    warehouse = _warehouse_with_engagement(sources)
-    jobs.summarise_campaign(sources, warehouse, HISTORY, campaign)
+    views = Views.of(spark, data)
+    warehouse = _warehouse_with_engagement(views.sources)
+    jobs.summarise_campaign(views.sources, warehouse, HISTORY, campaign or views.campaign)
     return warehouse.campaign_summary.read()
 
 
@@ -186,16 +189,18 @@ def room_names(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def name_load_status(spark: SparkSession, data: Data) -> DataFrame:
-    """For each name table and day of the live app's season, whether it was loaded or found no ids or no names."""
-    sources, warehouse = Views.of(spark, data).sources, Warehouse.scratch(spark)
-    days = feeds.LIVE_VIEW_FEED.days_of(SEASON)
-    run_together(spark, (partial(job.run, sources, warehouse, days) for job in jobs.NAME_JOBS))
+    """For each name table and day of the live app's history, whether it was loaded or found no ids or no names."""
+    views, warehouse = Views.of(spark, data), Warehouse.scratch(spark)
+    days = feeds.LIVE_VIEW_FEED.days_of(views.days_reached_by(views.live_views))
+    run_together(spark, (partial(job.run, views.sources, warehouse, days) for job in jobs.NAME_JOBS))
     return stack_labelled("job", {job.name: warehouse.name_status(job.name).read() for job in jobs.NAME_JOBS})
 
 
 def page_flow_report(spark: SparkSession, data: Data) -> DataFrame:
     """The weekly report on the key pages, exported as files; returns its totals, categories and page types."""
-    return exported_summaries(export_page_report(Views.of(spark, data).sources, scratch_folder(spark, "page-report")))
+    views = Views.of(spark, data)
+    folder = export_page_report(views.sources, scratch_folder(spark, "page-report"), views.report_scope)
+    return exported_summaries(folder)
 
 
 def nightly_run(spark: SparkSession, data: Data, run_day: int = add_days(SEASON.last, 1)) -> DataFrame:
@@ -203,7 +208,18 @@ def nightly_run(spark: SparkSession, data: Data, run_day: int = add_days(SEASON.
     sources, warehouse = Views.of(spark, data).sources, Warehouse.scratch(spark)
     run_nightly(run_day, sources, warehouse, stop_after="loads")
     run_nightly(run_day, sources, warehouse)
-    return stored_row_counts(warehouse, [name for name in jobs.JOBS if name != jobs.PROFILE_JOB.name])
+    return stored_totals(warehouse, TABLE_JOBS).drop(*MEASURES)
+
+
+def nightly_catch_up(spark: SparkSession, data: Data, run_day: int = add_days(SEASON.last, 1)) -> DataFrame:
+    """What one more night, with its late plays and gifts, changes in a warehouse that was filled the night before."""
+    sources, warehouse = Views.of(spark, data).sources, Warehouse.scratch(spark)
+    run_nightly(add_days(run_day, -1), sources, warehouse)
+    before = materialize(stored_totals(warehouse, TABLE_JOBS).selectExpr("job", "day", "row_count AS rows_before"))
+    run_nightly(run_day, sources, warehouse)
+    after = stored_totals(warehouse, TABLE_JOBS).withColumnRenamed("row_count", "rows_after")
+    counts = (F.zeroifnull(F.sum(name)).alias(name) for name in ("rows_before", "rows_after"))
+    return stack(before, after).groupBy("job", "day").agg(*counts, *(F.sum(name).alias(name) for name in MEASURES))
 
 
 def profile_requests(spark: SparkSession, data: Data, caller: Caller = EXAMPLE_CALLER) -> DataFrame:
@@ -219,3 +235,13 @@ def summary_database_export(spark: SparkSession, data: Data, resend_day: int = 2
         publish_summary(summary, database, "user_summary")
         publish_summary(summary, database, "user_summary", Days.of([resend_day]))
         return materialize(database.scan("user_summary", Split("date", readers=4)), "exported-summary")
+
+
+def fact_database_export(spark: SparkSession, data: Data, resend_day: int = 20160806) -> DataFrame:
+    """The play table as an embedded SQL database holds it after it was published, and one load day of it again."""
+    plays = Warehouse.scratch(spark).facts(feeds.PLAY_FEED)
+    plays.append(Views.of(spark, data).plays)
+    with embedded_database(spark) as database:
+        publish_table(plays, database, "plays", ALL_DAYS)
+        publish_table(plays, database, "plays", Days.of([resend_day]))
+        return materialize(database.scan("plays", Split("load_date", readers=4)), "exported-plays")

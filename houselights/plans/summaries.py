@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,14 +33,19 @@ def summary_drift(facts: Engagement, table: DayTable, days: Days = HISTORY) -> D
     ``missing_rows`` are not stored, ``extra_rows`` no longer follow from the facts and ``stale_rows`` have other
     values. Each measure is what the stored day falls short by. A day with any such rows needs a backfill.
     """
+    return drift_between(user_daily_summary(facts, days.clip(first=HISTORY_START)), table.read(days))
+
+
+def drift_between(fresh: DataFrame, stored: DataFrame, by: Sequence[str] = ("date",)) -> DataFrame:
+    """:func:`summary_drift` between any two sets of summary rows, per value of some columns that part their users."""
     sign = F.col("sign")
     differences = (
-        stack_labelled("sign", {1: user_daily_summary(facts, days.clip(first=HISTORY_START)), -1: table.read(days)})
-        .groupBy(*SUMMARY_KEYS)
+        stack_labelled("sign", {1: fresh, -1: stored})
+        .groupBy(*by, "uuid")
         .agg(F.sum(sign).alias("sign"), *(F.sum(sign * F.col(name)).alias(name) for name in MEASURES))
     )
     differs = F.expr(" OR ".join(f"{name} != 0" for name in MEASURES))
-    return differences.groupBy("date").agg(
+    return differences.groupBy(*by).agg(
         F.count_if(sign > 0).alias("missing_rows"),
         F.count_if(sign < 0).alias("extra_rows"),
         F.count_if((sign == 0) & differs).alias("stale_rows"),
@@ -53,11 +60,11 @@ def late_user_days(facts: Engagement, load_days: Days = ALL_DAYS) -> DataFrame:
     return plays.select(*SUMMARY_KEYS).unionByName(gifts.select(*SUMMARY_KEYS))
 
 
-def summary_changes(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+def summary_changes(stored: DataFrame, fresh: DataFrame, keys: Sequence[str] = SUMMARY_KEYS) -> DataFrame:
     """The fresh rows that the stored ones lack (``action`` insert) or hold with other values (update)."""
-    before = stored.select(*SUMMARY_KEYS, F.struct(*MEASURES).alias("before"))
+    before = stored.select(*keys, F.struct(*MEASURES).alias("before"))
     return (
-        fresh.join(before, list(SUMMARY_KEYS), "left")
+        fresh.join(before, list(keys), "left")
         .where(~F.col("before").eqNullSafe(F.struct(*MEASURES)))
         .select(*fresh.columns, F.when(F.isnull("before"), "insert").otherwise("update").alias("action"))
     )

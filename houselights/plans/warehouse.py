@@ -17,6 +17,7 @@ from houselights.operators.summary import SUMMARY_SCHEMA, Engagement
 from houselights.plans.checked_table import CheckedTable
 from houselights.scratch import scratch_folder
 from houselights.session import run_together
+from houselights.sources.files import Folder, partition_name, partition_value
 from houselights.sources.profile_service import RESPONSE_SCHEMA
 from houselights.sources.tables import DayLog, DayTable, SnapshotTable
 
@@ -24,7 +25,7 @@ from houselights.sources.tables import DayLog, DayTable, SnapshotTable
 class Warehouse:
     """All tables below one root folder, and the activity that its campaign tables follow.
 
-    A table comes into being with its first write.
+    A table comes into being with its first write. Every campaign has tables and a record of progress of its own.
     """
 
     def __init__(self, spark: SparkSession, root: str, campaign_activity: str = CAMPAIGN_ACTIVITY):
@@ -32,9 +33,13 @@ class Warehouse:
         self.root = root.rstrip("/")
         self.campaign_activity = campaign_activity
         self.user_summary = self._by_date("user_summary", SUMMARY_SCHEMA)
-        self.campaign_summary = self._by_date("campaign_summary", SUMMARY_SCHEMA)
+        self._campaign = partition_name("activity_id", campaign_activity)
+        self.campaign_summaries_root = f"{self.root}/campaign_summary"
+        self.campaign_summary = DayTable(spark, f"{self.campaign_summaries_root}/{self._campaign}", SUMMARY_SCHEMA)
+        self.first_days = self._by_date("first_days", "date int, uuid string")
+        self.campaign_first_days = self._by_date(f"campaign_first_days/{self._campaign}", "date int, uuid string")
         self.new_users = self._checked("new_users", NEW_USERS)
-        self.campaign_new_users = self._checked("campaign_new_users", NEW_USERS)
+        self.campaign_new_users = self._checked(f"campaign_new_users/{self._campaign}", NEW_USERS)
         self.host_sightings = self._by_date("host_sightings", "date int, id bigint, name string")
         self.host_names = SnapshotTable(spark, f"{self.root}/host_names", "id bigint, name string")
         self.host_session_names = self._by_date("host_session_names", "date int, id bigint, uid string, name string")
@@ -45,12 +50,21 @@ class Warehouse:
         self.profile_requests = self._by_date("profile_requests", REQUEST_SCHEMA)
         self.profile_responses = self._by_date("profile_responses", RESPONSE_SCHEMA)
         self.profiles = SnapshotTable(spark, f"{self.root}/profiles", CURRENT_PROFILE_SCHEMA)
+        self.merged_replies = SnapshotTable(spark, f"{self.root}/merged_replies", "response_id bigint")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
         """An empty warehouse in the shared checkpoint folder, for a single run."""
         return cls(spark, scratch_folder(spark, "warehouse"))
 
+    def following(self, campaign_activity: str) -> Warehouse:
+        """The same warehouse with the campaign tables of another activity."""
+        return Warehouse(self.spark, self.root, campaign_activity)
+
+    def campaigns(self) -> list[str]:
+        """The activities that have a stored summary."""
+        return [partition_value(name) for name in Folder(self.spark, self.campaign_summaries_root).matching("*=*")]
+
     def _by_date(self, name: str, schema: str) -> DayTable:
         return DayTable(self.spark, f"{self.root}/{name}", schema)
 
@@ -103,6 +117,7 @@ class Warehouse:
         schema = "date int, status string, ids bigint, names bigint"
         return DayLog(self.spark, f"{self.root}/name_status/{table}", schema)
 
-    def progress(self, job: str) -> DayLog:
+    def progress(self, job: str, per_campaign: bool = False) -> DayLog:
         """The days that a nightly job has finished."""
-        return DayLog(self.spark, f"{self.root}/progress/{job}", "date int")
+        name = f"{job}/{self._campaign}" if per_campaign else job
+        return DayLog(self.spark, f"{self.root}/progress/{name}", "date int")

@@ -3,16 +3,24 @@
 from __future__ import annotations
 
 import re
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
 # The characters that are percent-encoded in the folder names of a Hive-style partitioned table.
 _ESCAPED = re.compile(r"""[\x01-\x1f\x7f"#%'*/:=?\\\[\]^{]""")
+_EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
 def partition_name(column: str, value: str) -> str:
     """The name that Spark gives the subfolder of a partition value."""
-    return f"{column}=" + _ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", value)
+    return f"{column}=" + (_ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", value) or _EMPTY_VALUE)
+
+
+def partition_value(name: str) -> str:
+    """The value that a :func:`partition_name` stands for."""
+    value = name.partition("=")[2]
+    return "" if value == _EMPTY_VALUE else unquote(value)
 
 
 class Folder:

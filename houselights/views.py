@@ -2,31 +2,64 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import KW_ONLY, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from houselights.days import Days
+from houselights.defaults import CAMPAIGN_ACTIVITY, HISTORY_START, MODEL_CUTOFF, SEASON
 from houselights.operators import feeds, names
 from houselights.operators.catalog import video_catalog
+from houselights.operators.page_flow import REPORT_WEEK, ReportScope
 from houselights.operators.profiles import current_profiles, parse_profiles
+from houselights.operators.sets import stack
 from houselights.operators.summary import Campaign, Engagement, campaign_daily_summary, user_daily_summary
 from houselights.plans.warehouse import Warehouse
 from houselights.scratch import materialize
 from houselights.session import spread
 from houselights.sources.raw import Sources
+from houselights.sources.tables import days_in
 
 
 @dataclass(frozen=True)
 class Views:
-    """The warehouse's tables computed on the fly. Each has the rows and columns of the stored table of its name."""
+    """The warehouse's tables computed on the fly. Each has the rows and columns of the stored table of its name.
+
+    ``period`` is the range that dated reports cover, ``cutoff`` the last day that models learn from, and
+    ``campaign_activity`` the activity that the campaign's tables and reports follow.
+    """
 
     sources: Sources
+    _: KW_ONLY
+    period: Days | None = None
+    cutoff: int = MODEL_CUTOFF
+    campaign_activity: str = CAMPAIGN_ACTIVITY
 
     @staticmethod
     def of(spark: SparkSession, data: Data) -> Views:
         """The views over a folder of raw Parquet tables, or the given views."""
         return data if isinstance(data, Views) else Views(Sources(spark, data))
 
+    @property
+    def season(self) -> Days:
+        """The days of the reports that have a row for every day of a fixed calendar."""
+        return self.period or SEASON
+
+    @property
+    def report_scope(self) -> ReportScope:
+        return ReportScope(days=self.period or REPORT_WEEK)
+
+    @property
+    def campaign(self) -> Campaign:
+        return Campaign.from_sources(self.sources, self.campaign_activity)
+
+    def days_reached_by(self, *tables: DataFrame) -> Days:
+        """The period, or without one the whole history up to the last plausible ``date`` of some tables."""
+        if self.period:
+            return self.period
+        seen = days_in(stack(*(table.select("date") for table in tables)))
+        return Days.spanning([HISTORY_START, *seen]).clip(first=HISTORY_START)
+
     def raw(self, name: str) -> DataFrame:
         """One raw input."""
         return self.sources.table(name)
@@ -65,7 +98,7 @@ class Views:
 
     @property
     def campaign_summary(self) -> DataFrame:
-        return campaign_daily_summary(self.engagement, Campaign.from_sources(self.sources))
+        return campaign_daily_summary(self.engagement, self.campaign)
 
     @property
     def profile_entries(self) -> DataFrame:
@@ -83,7 +116,7 @@ class Views:
         """The user summary and the campaign summary. The plays are stored first, being too costly to parse twice."""
         plays = materialize(self.plays.select("date", "uuid", "source_id"), "plays")
         facts = Engagement(plays, self.comments, self.gifts, self.payments)
-        return user_daily_summary(facts), campaign_daily_summary(facts, Campaign.from_sources(self.sources))
+        return user_daily_summary(facts), campaign_daily_summary(facts, self.campaign)
 
     def name_tables(self) -> tuple[DataFrame, DataFrame, DataFrame]:
         """The names of the hosts, of the host sessions and of the rooms."""
@@ -106,7 +139,7 @@ class StoredViews(Views):
 
     @property
     def campaign_summary(self) -> DataFrame:
-        return self.warehouse.campaign_summary.read()
+        return self.warehouse.following(self.campaign_activity).campaign_summary.read()
 
     @property
     def profiles(self) -> DataFrame:

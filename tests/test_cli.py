@@ -2,7 +2,7 @@ from houselights.cli import main
 from houselights.operators.feeds import PAYMENT_FEED
 from houselights.plans.loads import load_feed
 from houselights.query_index import ready_made_queries
-from tests.support import order, rows
+from tests.support import order, play, rows
 
 
 def test_every_ready_made_query_is_listed_with_its_purpose(capsys):
@@ -33,3 +33,17 @@ def test_sql_sees_the_tables_with_their_quarantines_and_audits(spark, make_sourc
     """
     main(["sql", statement, "--warehouse", warehouse.root, "--out", str(tmp_path / "result")])
     assert rows(spark.read.parquet(str(tmp_path / "result"))) == [(3, "too_long", 2)]
+
+
+def test_a_query_takes_a_period_a_cut_off_and_a_campaign(spark, make_sources, tmp_path):
+    channels = [{"activity_id": "gala", "channel_id": "1"}]
+    sources = make_sources(play_log=[play("2017-01-02 10:00", lid="1")], live_channel=channels)
+
+    def query(name, *options):
+        main(["query", name, "--sources", sources.folder, "--out", str(tmp_path / name), *options])
+        return spark.read.parquet(str(tmp_path / name))
+
+    active = query("rolling_active_users", "--first=20170102", "--last=20170103")
+    assert rows(active) == [(20170102, 1, 1, 1, 1), (20170103, 0, 1, 1, 0)]
+    assert rows(query("campaign_acquisition", "--campaign=gala")) == [(20170102, "new", 1, 0, 0)]
+    assert rows(query("hourly_play_forecast", "--cutoff=20170102"), "date")[0] == (20170103,)

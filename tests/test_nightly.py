@@ -9,7 +9,7 @@ from houselights.plans.jobs import JOBS
 from houselights.plans.nightly import run_nightly
 from houselights.query_index import ready_made_queries
 from houselights.views import Views
-from tests.support import data_files, gift, listing, play, reply, rows, view
+from tests.support import data_files, gift, listing, play, reply, rows, spoil, view
 
 TABLES = {
     "play_log": [
@@ -71,3 +71,29 @@ def test_a_failed_load_holds_back_its_dependants_until_a_restart(make_sources, w
     assert {name for name, days in resumed.items() if days} == {"gift_load", *dependants}
     assert plays and data_files(f"{warehouse.root}/plays") == plays
     assert warehouse.user_summary.read().count() == 4
+
+
+def test_a_later_night_reads_only_its_due_and_late_days_of_the_summary(make_sources, warehouse):
+    sources = make_sources(**TABLES)
+    run_nightly(20160719, sources, warehouse)
+    unaffected_day = f"{warehouse.user_summary.path}/date=20160718"
+    spoil(unaffected_day, data_files(unaffected_day))
+    run_nightly(20160720, sources, warehouse)
+    assert rows(warehouse.first_days.read()) == rows(warehouse.new_users.read(), "date", "uuid")
+    assert rows(warehouse.first_days.read()) == [(20160717, "a"), (20160717, "b")]
+
+
+def test_the_catch_up_report_shows_what_a_night_changed(spark, make_sources):
+    report = ready_made_queries()["nightly_catch_up"](spark, make_sources(**TABLES).folder, 20160720)
+    no_sums = (None,) * 5
+    assert rows(report) == [
+        ("gift_load", 20160719, 0, 1, *no_sums),
+        ("new_user_profiles", 20160717, 1, 2, *no_sums),
+        ("new_user_profiles", 20160718, 1, 0, *no_sums),
+        ("play_log_load", 20160717, 1, 1, *no_sums),
+        ("play_log_load", 20160718, 1, 1, *no_sums),
+        ("play_log_load", 20160719, 0, 2, *no_sums),
+        ("user_daily_summary", 20160717, 1, 2, 2, 0, 1, 1, 0),
+        ("user_daily_summary", 20160718, 1, 1, 1, 0, 0, 0, 0),
+        ("user_daily_summary", 20160719, 0, 1, 1, 0, 0, 0, 0),
+    ]

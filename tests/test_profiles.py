@@ -176,6 +176,19 @@ def test_the_warehouse_merges_the_replies_that_were_archived_since_its_last_run(
     assert rows(warehouse.profiles.read(), "uuid", "city") == [("a", "new"), ("b", "kept")]
 
 
+def test_a_reply_that_is_archived_after_one_with_a_higher_number_is_merged(make_sources, warehouse):
+    for archive in ([reply(9, {"uuid": "a"})], [reply(9, {"uuid": "a"}), reply(3, {"uuid": "b"})]):
+        backfill("profile_refresh", D1, D1, make_sources(profile_response=archive), warehouse)
+    assert rows(warehouse.profiles.read(), "uuid") == [("a",), ("b",)]
+
+
+def test_a_body_cannot_forge_its_own_end(spark, make_sources):
+    # Bodies that are malformed on purpose.
+    bodies = ['{"msg":{"k":{"uuid":"u"}}}' + end for end in (",{}] junk", ',{"msg":{}}] junk', "]")]
+    sources = make_sources(profile_response=[{**reply(n), "body": body} for n, body in enumerate(bodies)])
+    assert Views(sources).profile_entries.isEmpty()
+
+
 def test_the_http_transport_appends_the_query_to_its_url():
     # A data URL answers with its own text, so no server is needed.
     assert http_transport("data:,profiles")("sign=1") == "profiles?sign=1"
