@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from houselights.days import Days
-from houselights.defaults import LIVE_HISTORY
+from houselights.days import ALL_DAYS, Days
 from houselights.functions.numbers import sum_or_zero
 from houselights.functions.text import decimal_id
 from houselights.operators.live_views import HOST, HOST_SESSION, ROOM, STREAM_TYPES
@@ -50,15 +49,17 @@ def named_live_audience(live_views: DataFrame, hosts: DataFrame, sessions: DataF
     )
 
 
-def host_scorecard(
-    live_views: DataFrame, gifts: DataFrame, directory: DataFrame, days: Days = LIVE_HISTORY
-) -> DataFrame:
-    """Per day and ``host`` account: the audience, the gifts, and the share of that day's viewers who sent one."""
+def host_scorecard(live_views: DataFrame, gifts: DataFrame, directory: DataFrame, days: Days = ALL_DAYS) -> DataFrame:
+    """Per day and ``host`` account: the audience, the gifts, and the share of that day's viewers who sent one.
+
+    The views of a stream that the directory does not give to exactly one account are listed under ``stream:<vid>``.
+    """
     # Stored, the accounts can be broadcast if they are few, and otherwise Spark can split the join of a star's views.
     hosts = materialize(host_accounts(directory).withColumnRenamed("uid", "host"), "host-accounts")
     views = live_views.where(F.col("type").isin(HOST, HOST_SESSION)).withColumn("id", decimal_id(F.col("vid")))
+    hosted = views.join(hosts, "id", "left").withColumn("host", F.expr("coalesce(host, 'stream:' || vid)"))
     rows = stack(
-        views.join(hosts, "id").selectExpr("date", "host", "uuid", "1 AS view_count"),
+        hosted.selectExpr("date", "host", "uuid", "1 AS view_count"),
         gifts.selectExpr("date", "to_uuid AS host", "from_uuid AS uuid", "total_price AS gift_price"),
     )
     fans = (

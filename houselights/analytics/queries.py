@@ -10,16 +10,17 @@ from houselights.analytics import (
     comments,
     gifting,
     live,
+    playback,
     retention,
     revenue,
     sketches,
     traffic,
     watching,
 )
-from houselights.defaults import HISTORY, SEASON
-from houselights.operators.page_flow import REPORT_WEEK
+from houselights.days import ALL_DAYS
+from houselights.defaults import HISTORY
 from houselights.operators.summary import directory_cast
-from houselights.scratch import scratch_folder
+from houselights.scratch import materialize, scratch_folder
 from houselights.sources.tables import DayTable
 from houselights.views import Data, Views
 
@@ -32,17 +33,21 @@ def platform_daily_totals(spark: SparkSession, data: Data) -> DataFrame:
 
 def rolling_active_users(spark: SparkSession, data: Data) -> DataFrame:
     """Daily, weekly and monthly active users, and new users, for every day of the season."""
-    return retention.rolling_active_users(Views.of(spark, data).user_summary, SEASON)
+    views = Views.of(spark, data)
+    return retention.rolling_active_users(views.user_summary, views.season)
 
 
 def cohort_retention(spark: SparkSession, data: Data) -> DataFrame:
     """The share of each day's new users who are active again on each later day of the season."""
-    return retention.cohort_retention(Views.of(spark, data).user_summary, SEASON.last)
+    views = Views.of(spark, data)
+    return retention.cohort_retention(views.user_summary, views.season.last)
 
 
 def growth_accounting(spark: SparkSession, data: Data) -> DataFrame:
     """Each week's new, retained, returned and lapsed users."""
-    return retention.growth_accounting(Views.of(spark, data).user_summary, SEASON)
+    views = Views.of(spark, data)
+    visits = materialize(views.user_summary.select("date", "uuid"), "visits")
+    return retention.growth_accounting(visits, views.days_reached_by(visits))
 
 
 def engagement_funnel(spark: SparkSession, data: Data) -> DataFrame:
@@ -71,8 +76,14 @@ def app_version_adoption(spark: SparkSession, data: Data) -> DataFrame:
     return audience.app_version_adoption(Views.of(spark, data).plays)
 
 
+def playback_quality(spark: SparkSession, data: Data) -> DataFrame:
+    """How often playback stalls or fails, and on what share of devices, per day, channel and app version."""
+    views = Views.of(spark, data)
+    return playback.playback_quality(views.sources.play_lines(), views.period or HISTORY)
+
+
 def peak_concurrent_viewers(spark: SparkSession, data: Data) -> DataFrame:
-    """Per channel and day, the most devices that watched at once, when that was, and the minutes watched."""
+    """Per channel and day, the most viewers who watched at once, when that was, and the minutes watched."""
     return watching.peak_concurrent_viewers(watching.watch_spans(Views.of(spark, data).plays))
 
 
@@ -89,7 +100,7 @@ def anonymous_play_owners(spark: SparkSession, data: Data) -> DataFrame:
 def host_scorecard(spark: SparkSession, data: Data) -> DataFrame:
     """Each host's daily audience and gifts, and the share of the viewers who sent a gift."""
     views = Views.of(spark, data)
-    return live.host_scorecard(views.live_views, views.gifts, views.raw("live_directory"))
+    return live.host_scorecard(views.live_views, views.gifts, views.raw("live_directory"), views.period or ALL_DAYS)
 
 
 def named_live_audience(spark: SparkSession, data: Data) -> DataFrame:
@@ -120,13 +131,15 @@ def campaign_acquisition(spark: SparkSession, data: Data) -> DataFrame:
 
 def campaign_uplift(spark: SparkSession, data: Data) -> DataFrame:
     """Whether users who join the campaign are more active and pay more afterwards than like users who do not."""
-    return activities.campaign_uplift(*Views.of(spark, data).summaries(), SEASON)
+    views = Views.of(spark, data)
+    summary, campaign_summary = views.summaries()
+    return activities.campaign_uplift(summary, campaign_summary, views.days_reached_by(summary))
 
 
 def cast_popularity_race(spark: SparkSession, data: Data) -> DataFrame:
     """The daily standings of the campaign's cast by accumulated gift popularity."""
     views = Views.of(spark, data)
-    return gifting.cast_popularity_race(views.gifts, directory_cast(views.raw("live_directory")), SEASON)
+    return gifting.cast_popularity_race(views.gifts, directory_cast(views.raw("live_directory")), views.season)
 
 
 def top_fans(spark: SparkSession, data: Data) -> DataFrame:
@@ -158,7 +171,8 @@ def spend_concentration(spark: SparkSession, data: Data) -> DataFrame:
 def time_to_first_payment(spark: SparkSession, data: Data) -> DataFrame:
     """The share of users who have paid within so many days of their first visit, by what they did on it."""
     views = Views.of(spark, data)
-    return revenue.time_to_first_payment(views.user_summary, views.payments, SEASON.last)
+    summary = materialize(views.user_summary, "summary")
+    return revenue.time_to_first_payment(summary, views.payments, views.days_reached_by(summary, views.payments).last)
 
 
 def comment_bursts(spark: SparkSession, data: Data) -> DataFrame:
@@ -189,9 +203,9 @@ def catalog_view_rollup(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def trending_videos(spark: SparkSession, data: Data) -> DataFrame:
-    """For each day of the report week and each class, the five videos whose views rose most clearly."""
+    """For each day and class, the five videos whose views rose most clearly."""
     views = Views.of(spark, data)
-    return traffic.trending_videos(views.raw("video_day"), views.catalog, REPORT_WEEK)
+    return traffic.trending_videos(views.raw("video_day"), views.catalog, views.period or ALL_DAYS)
 
 
 def approx_unique_viewers(spark: SparkSession, data: Data) -> DataFrame:

@@ -8,7 +8,8 @@ WITH joins AS (
     LEFT JOIN joins ON joins.uuid = this.uuid
     LEFT JOIN user_weeks previous ON previous.uuid = this.uuid AND previous.week = this.week - 7
     LEFT JOIN user_weeks later ON later.uuid = this.uuid AND later.week = this.week + 7
-    WHERE coalesce(joined_on >= this.week, true) AND this.week BETWEEN DATE '2016-07-24' AND DATE '2016-08-07'
+    WHERE coalesce(joined_on >= this.week, true)
+        AND this.week BETWEEN DATE '2016-07-24' AND (SELECT day - 13 FROM last_active_day)
 ), peers AS (
     SELECT week, kind, count(*) AS size, avg(active_days) AS active_days, avg(money) AS money
     FROM eligible

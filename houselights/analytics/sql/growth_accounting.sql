@@ -8,5 +8,5 @@ SELECT strftime(coalesce(this.week, previous.week + 7), '%Y%m%d')::INT AS week_s
     count(*) FILTER (this.uuid IS NULL) AS lapsed_users
 FROM weeks this
 FULL JOIN weeks previous ON previous.uuid = this.uuid AND previous.week + 7 = this.week
-WHERE week_start <= 20160820
+WHERE week_start <= (SELECT date FROM last_active_day)
 GROUP BY 1

@@ -1,15 +1,19 @@
-WITH visitors AS (
+WITH ending AS (
+    SELECT max(date) AS date
+    FROM (SELECT date FROM last_active_day UNION ALL SELECT date FROM payment_events)
+), visitors AS (
     SELECT uuid, day, CASE WHEN gift_num > 0 THEN 'gifted' WHEN barrage_num > 0 THEN 'commented' ELSE 'watched' END AS step
     FROM user_days
-    WHERE date <= 20160820
+    WHERE date <= (SELECT date FROM ending)
     QUALIFY row_number() OVER (PARTITION BY uuid ORDER BY day) = 1
 ), buyers AS (
     SELECT uuid, strptime(min(date)::VARCHAR, '%Y%m%d')::DATE AS paid_on
     FROM payment_events
-    WHERE money > 0 AND date <= 20160820
+    WHERE money > 0 AND date <= (SELECT date FROM ending)
     GROUP BY uuid
 ), followed AS (
-    SELECT step, paid_on, greatest(coalesce(paid_on, DATE '2016-08-20') - day, 0)::INT AS days
+    SELECT step, paid_on,
+        greatest(coalesce(paid_on, (SELECT strptime(date::VARCHAR, '%Y%m%d')::DATE FROM ending)) - day, 0)::INT AS days
     FROM visitors
     LEFT JOIN buyers USING (uuid)
 ), points AS (

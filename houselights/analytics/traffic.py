@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from houselights.days import Days, previous_day
+from houselights.days import ALL_DAYS, Days, previous_day
 from houselights.functions.numbers import clamp_non_negative, sum_or_zero
-from houselights.functions.times import day_index
+from houselights.functions.times import day_index, is_real_day
 from houselights.operators.ranking import top_per_key, top_with_share
 from houselights.operators.sets import stack
 
@@ -66,21 +66,23 @@ def catalog_view_rollup(video_days: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
-def trending_videos(video_days: DataFrame, catalog: DataFrame, days: Days, n: int = 5) -> DataFrame:
+def trending_videos(video_days: DataFrame, catalog: DataFrame, days: Days = ALL_DAYS, n: int = 5) -> DataFrame:
     """Per day and class, the videos whose views rose most clearly over the day before.
 
     ``rise`` is the gain in standard deviations of a count, so that neither a hit's small wobble nor a step from one
-    view to three leads the list.
+    view to three leads the list. The table's first day has no day before it and only serves as that of the next.
     """
     day_before = Window.partitionBy("vid").orderBy("place").rangeBetween(-1, -1)
-    needed_days = [previous_day(days.first), *Days.between(days.first, days.last)]
+    dated = video_days.where(is_real_day("stat_date"))
+    first_day = dated.agg(F.min("stat_date")).scalar()
+    needed_days = ALL_DAYS if days.is_open else Days.between(previous_day(days.first), days.last)
     rising = (
-        video_days.where(F.col("stat_date").isin(needed_days))
+        dated.where(needed_days.covers("stat_date"))
         .groupBy(F.col("stat_date").alias("date"), "vid")
         .agg(clamp_non_negative(F.sum("vv")).alias("vv"))
         .withColumn("place", day_index("date"))
         .withColumn("prior_vv", F.coalesce(F.sum("vv").over(day_before), F.lit(0)))
-        .where(days.covers("date") & (F.col("vv") > F.col("prior_vv")))
+        .where(days.covers("date") & (F.col("date") > first_day) & (F.col("vv") > F.col("prior_vv")))
         .withColumn("rise", F.expr("(vv - prior_vv) / sqrt(vv + prior_vv)"))
     )
     top = top_per_key(rising.join(catalog, "vid"), ["date", "cid"], [F.desc("rise"), "vid"], n, "trend_rank")

@@ -1,6 +1,6 @@
 """What devices watch: how many at once, where they switch to, and whose they are.
 
-Plays are reduced to one row per device and minute, or per device and day, before any window sees them.
+Plays are reduced to one row per viewer, minute and channel, or per device and day, before any window sees them.
 """
 
 from __future__ import annotations
@@ -15,20 +15,27 @@ from houselights.functions.times import MINUTES_PER_DAY, day_at, minute_index
 from houselights.operators.ranking import top_with_share
 from houselights.operators.summary import filter_identified
 from houselights.operators.timelines import SESSION_GAP_MINUTES, with_next_point
+from houselights.scratch import materialize
 
 
 def watch_spans(plays: DataFrame, days: Days = HISTORY, max_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
-    """The minutes from ``start`` until ``end`` that each device spent on a channel, and its ``next_source_id``.
+    """The minutes from ``start`` until ``end`` that each ``viewer`` spent on a channel, and its ``next_source_id``.
 
-    Players report only starts, so a play is taken to last until the device's next one, or ``max_minutes`` if none
-    follows in that time. Of several plays in one minute, that of the lowest channel counts.
+    A viewer is a device. An id on which several accounts sign in may be a placeholder that many devices send, so there
+    each account is a viewer, and so is each address with anonymous plays. Players report only starts, so a play is
+    taken to last until the viewer's next one, or ``max_minutes`` if none follows in that time. Plays are timed to the
+    minute; the channels of one minute are taken in the order of their names, and all but the last take no time.
     """
+    person = F.when(F.col("uuid") == "", F.concat(F.lit("at "), "ip")).otherwise(F.concat(F.lit("as "), "uuid"))
+    played = filter_identified(plays.where(days.covers("date")), "did").withColumn("start", minute_index())
+    played = materialize(played.select("did", "uuid", person.alias("person"), "start", "source_id"), "plays")
+    accounts = filter_identified(played).groupBy("did").agg((F.min("uuid") != F.max("uuid")).alias("shared"))
     starts = (
-        filter_identified(plays.where(days.covers("date")), "did")
-        .groupBy("did", minute_index().alias("start"))
-        .agg(F.min("source_id").alias("source_id"))
+        played.join(materialize(accounts.where("shared")), "did", "left")
+        .selectExpr("struct(did, if(shared, person, '') AS person) AS viewer", "start", "source_id")
+        .distinct()
     )
-    return with_next_point(starts, "did", "start", max_minutes, "next").select(
+    return with_next_point(starts, "viewer", "start", max_minutes, "next").select(
         *starts.columns,
         F.coalesce("next.start", F.col("start") + max_minutes).alias("end"),
         F.col("next.source_id").alias("next_source_id"),
@@ -36,7 +43,7 @@ def watch_spans(plays: DataFrame, days: Days = HISTORY, max_minutes: int = SESSI
 
 
 def peak_concurrent_viewers(spans: DataFrame) -> DataFrame:
-    """Per channel and day of :func:`watch_spans`: the most devices at once, its first minute, and the minutes watched.
+    """Per channel and day of :func:`watch_spans`: the most viewers at once, its first minute, and the minutes watched.
 
     A span is one arrival and one departure on each of its days. They are netted per minute, so the running sum of
     the busiest channel has no more rows than the day has minutes.
@@ -46,7 +53,8 @@ def peak_concurrent_viewers(spans: DataFrame) -> DataFrame:
     arrival = F.greatest(F.col("start") - midnight, F.lit(0))
     departure = F.least(F.col("end") - midnight, F.lit(MINUTES_PER_DAY))
     levels = (
-        spans.withColumn("day", F.explode(days))
+        spans.where("end > start")
+        .withColumn("day", F.explode(days))
         .withColumns({"arrival": arrival, "departure": departure})
         .selectExpr("source_id", "day", "stack(2, arrival, 1, departure, -1) AS (minute, change)")
         .groupBy("source_id", "day", "minute")

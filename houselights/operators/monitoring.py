@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from houselights.days import WEEK, Days
-from houselights.functions.times import day_index
+from houselights.functions.times import day_index, is_real_day
 from houselights.operators.sets import stack, stack_labelled
 from houselights.sources.literals import hour_spine
 
@@ -32,7 +32,7 @@ def hourly_rows(facts: Mapping[str, DataFrame], calendars: Mapping[str, Days]) -
     """
 
     def hours_of(fact: DataFrame, calendar: Days) -> DataFrame:
-        within = fact.where(F.col("date").isin(*calendar) & F.col("hour").between(0, 23))
+        within = fact.where(calendar.covers("date") & is_real_day("date") & F.col("hour").between(0, 23))
         return stack(within.selectExpr("date", "hour", "true AS present"), hour_spine(fact.sparkSession, calendar))
 
     hours = stack_labelled("source", {name: hours_of(fact, calendars[name]) for name, fact in facts.items()})
@@ -52,7 +52,7 @@ def feed_gaps(hours: DataFrame) -> DataFrame:
     )
 
 
-def volume_alerts(hours: DataFrame, factor: int = 3, deviations: int = 4) -> DataFrame:
+def volume_alerts(hours: DataFrame, factor: float = 1.5, deviations: int = 4) -> DataFrame:
     """The :func:`hourly_rows` that are a ``drop`` or a ``surge`` against the median of that hour in the week before.
 
     This finds the partial outages and the doubled deliveries that leave no gap. The two counts must differ by

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
-from houselights.defaults import SEASON
+from houselights.days import Days
 from houselights.operators import gifts, monitoring, names, page_flow, plays, profiles, summary
 from houselights.operators.feeds import FEEDS, GIFT_FEED, PLAY_FEED
 from houselights.operators.new_users import first_seen
 from houselights.operators.page_flow import ReportScope
+from houselights.scratch import materialize_together
 from houselights.views import Data, Views
 
 
@@ -94,20 +97,22 @@ def late_rows(spark: SparkSession, data: Data) -> DataFrame:
     return monitoring.late_rows({feed.name: views.facts(feed) for feed in (PLAY_FEED, GIFT_FEED)})
 
 
-def _hourly_rows(spark: SparkSession, data: Data) -> DataFrame:
-    views = Views.of(spark, data)
-    calendars = {feed.name: feed.days_of(SEASON) for feed in FEEDS}
-    return monitoring.hourly_rows({feed.name: views.facts(feed) for feed in FEEDS}, calendars)
+def _hourly_rows(facts: Mapping[str, DataFrame], days: Days) -> DataFrame:
+    return monitoring.hourly_rows(facts, {feed.name: feed.days_of(days) for feed in FEEDS})
 
 
 def feed_gaps(spark: SparkSession, data: Data) -> DataFrame:
     """The runs of hours during the season in which a feed delivered nothing."""
-    return monitoring.feed_gaps(_hourly_rows(spark, data))
+    views = Views.of(spark, data)
+    return monitoring.feed_gaps(_hourly_rows({feed.name: views.facts(feed) for feed in FEEDS}, views.season))
 
 
 def feed_volume_alerts(spark: SparkSession, data: Data) -> DataFrame:
-    """The hours of the season in which a feed delivered far less or far more than is usual for that hour."""
-    return monitoring.volume_alerts(_hourly_rows(spark, data))
+    """The hours in which a feed delivered clearly less or more than is usual for that hour."""
+    views = Views.of(spark, data)
+    times = materialize_together(*(views.facts(feed).select("date", "hour") for feed in FEEDS))
+    facts = {feed.name: rows for feed, rows in zip(FEEDS, times)}
+    return monitoring.volume_alerts(_hourly_rows(facts, views.days_reached_by(*times)))
 
 
 def name_lookup_misses(spark: SparkSession, data: Data) -> DataFrame:
@@ -127,29 +132,33 @@ def video_catalog(spark: SparkSession, data: Data) -> DataFrame:
     return Views.of(spark, data).catalog
 
 
+def _scope(spark: SparkSession, data: Data) -> ReportScope:
+    return Views.of(spark, data).report_scope
+
+
 def page_sources(spark: SparkSession, data: Data) -> DataFrame:
     """Per key page, day and platform, the top 100 pages that visitors came from, and the rest as one row."""
-    return page_flow.page_sources(Views.of(spark, data).raw("page_edge_day"), ReportScope())
+    return page_flow.page_sources(Views.of(spark, data).raw("page_edge_day"), _scope(spark, data))
 
 
 def page_destinations(spark: SparkSession, data: Data) -> DataFrame:
     """Per key page, day and platform, the top 100 pages that visitors went to, and the rest as one row."""
-    return page_flow.page_destinations(Views.of(spark, data).raw("page_edge_day"), ReportScope())
+    return page_flow.page_destinations(Views.of(spark, data).raw("page_edge_day"), _scope(spark, data))
 
 
 def page_flows(spark: SparkSession, data: Data) -> DataFrame:
     """The sources and the destinations of the key pages as one table."""
-    return page_flow.page_flows(Views.of(spark, data).raw("page_edge_day"), ReportScope())
+    return page_flow.page_flows(Views.of(spark, data).raw("page_edge_day"), _scope(spark, data))
 
 
 def rank_neighbours(spark: SparkSession, data: Data) -> DataFrame:
     """Every move into or out of a key page with its rank by views, without pooling the tail."""
-    return page_flow.rank_neighbours(Views.of(spark, data).raw("page_edge_day"), ReportScope())
+    return page_flow.rank_neighbours(Views.of(spark, data).raw("page_edge_day"), _scope(spark, data))
 
 
 def flow_totals(spark: SparkSession, data: Data) -> DataFrame:
     """The week's inbound and outbound views of each key page."""
-    return page_flow.flow_totals(page_flows(spark, data), ReportScope())
+    return page_flow.flow_totals(page_flows(spark, data), _scope(spark, data))
 
 
 def flow_by_category(spark: SparkSession, data: Data) -> DataFrame:
@@ -174,7 +183,7 @@ def neighbour_videos(spark: SparkSession, data: Data) -> DataFrame:
 
 def page_stats(spark: SparkSession, data: Data) -> DataFrame:
     """The key pages' own daily views, visitors, entries and exits per platform."""
-    return page_flow.page_stats(Views.of(spark, data).raw("page_day"), ReportScope())
+    return page_flow.page_stats(Views.of(spark, data).raw("page_day"), _scope(spark, data))
 
 
 def page_exit_rate(spark: SparkSession, data: Data) -> DataFrame:
@@ -185,10 +194,10 @@ def page_exit_rate(spark: SparkSession, data: Data) -> DataFrame:
 def neighbour_page_views(spark: SparkSession, data: Data) -> DataFrame:
     """The daily traffic of every page that is a top source or destination of a key page."""
     page_days = Views.of(spark, data).raw("page_day")
-    return page_flow.neighbour_page_views(page_flows(spark, data), page_days, ReportScope())
+    return page_flow.neighbour_page_views(page_flows(spark, data), page_days, _scope(spark, data))
 
 
 def neighbour_video_views(spark: SparkSession, data: Data) -> DataFrame:
     """The daily views of the videos that were played just before or after each key page."""
     flows, videos = page_flows(spark, data), video_catalog(spark, data)
-    return page_flow.neighbour_video_views(flows, videos, Views.of(spark, data).raw("video_day"), ReportScope())
+    return page_flow.neighbour_video_views(flows, videos, Views.of(spark, data).raw("video_day"), _scope(spark, data))

@@ -12,7 +12,7 @@ WITH fields AS (
         CASE WHEN regexp_matches(field[1], '^[0-9]{12}') THEN try_strptime(field[1][:12], '%Y%m%d%H%M') END AS moment
     FROM event_lists
 ), decoded AS (
-    SELECT load_date, line,
+    SELECT load_date, line, events,
         strftime(moment, '%Y%m%d')::INT AS date, hour(moment)::INT AS hour, minute(moment)::INT AS minute,
         CASE string_split(header ->> 'aver', '-')[2]
             WHEN 'aphone' THEN '9' WHEN 'iphone' THEN '12' WHEN 'ipad' THEN '11' END AS bid,

@@ -72,9 +72,10 @@ def sliding_sum(
 def with_next_point(points: DataFrame, key: str, time: str, tolerance: int, name: str, block: int = BLOCK) -> DataFrame:
     """Add ``name``, a struct of the key's next point if that comes at most ``tolerance`` later, else null.
 
-    There must be one point per key and time.
+    A key must have few points at any one time. Those follow one another in the order of their other columns.
     """
-    following = F.lead(F.struct(*points.drop(key).columns)).over(Window.partitionBy(key, "_block").orderBy(time))
+    point = F.struct(*points.drop(key).columns)
+    following = F.lead(point).over(Window.partitionBy(key, "_block").orderBy(time, point))
     in_time = F.when(following[time] - F.col(time) <= tolerance, following)
     return _within_blocks(points, time, (0, tolerance), block, name, in_time)
 

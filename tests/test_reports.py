@@ -35,6 +35,20 @@ def test_a_device_watches_one_channel_at_a_time_and_across_midnight(make_sources
     assert rows(watching.channel_switches(spans)) == [("news", 1, "show", 1, 1.0)]
 
 
+def test_people_on_one_device_id_are_separate_viewers_who_make_no_switch(make_sources):
+    lines = [play(f"2016-08-01 10:0{n}", uuid, did="000", lid=lid) for n, (uuid, lid) in enumerate(["an", "bs", "cn"])]
+    spans = watching.watch_spans(Views(make_sources(play_log=lines)).plays)
+    assert rows(watching.peak_concurrent_viewers(spans), "source_id", "peak_viewers") == [("n", 2), ("s", 1)]
+    assert watching.channel_switches(spans).isEmpty()
+
+
+def test_a_switch_within_a_minute_counts_but_takes_no_time(make_sources):
+    lines = [play("2016-08-02 00:00:10", did="d", lid="news"), play("2016-08-02 00:00:20", did="d", lid="show")]
+    spans = watching.watch_spans(Views(make_sources(play_log=lines)).plays)
+    assert rows(watching.channel_switches(spans)) == [("news", 1, "show", 1, 1.0)]
+    assert rows(watching.peak_concurrent_viewers(spans)) == [("show", 20160802, 1, 0, 0, 30)]
+
+
 def test_anonymous_plays_on_a_shared_device_are_credited_to_nobody(make_sources):
     sign_ins = [("own", "a"), ("own", ""), ("own", ""), ("shared", "a"), ("shared", "b"), ("shared", ""), ("new", "")]
     plays = Views(make_sources(play_log=[play("2016-08-01 10:00", uuid, did=did) for did, uuid in sign_ins])).plays
@@ -69,7 +83,16 @@ def test_joiners_are_not_credited_with_having_been_keen_all_along(spark):
 
 
 @pytest.mark.parametrize(
-    "usual, last, alerts", [(90, 10, [("drop",)]), (90, 400, [("surge",)]), (90, 40, []), (4, 0, [])]
+    "usual, last, alerts",
+    [
+        (90, 10, [("drop",)]),
+        (90, 400, [("surge",)]),
+        (100_000, 200_000, [("surge",)]),
+        (100_000, 50_000, [("drop",)]),
+        (100_000, 130_000, []),
+        (20, 10, []),
+        (4, 0, []),
+    ],
 )
 def test_only_a_clear_change_in_volume_raises_an_alert(spark, usual, last, alerts):
     counts = [usual, 100 * usual, *[usual] * 5, last]
