@@ -9,21 +9,26 @@ from pyspark.sql import functions as F
 
 from houselights.graphs.links import reverse, sharded_links, with_chances
 from houselights.graphs.numbering import number_graph
-from houselights.scratch import materialize
+from houselights.scratch import scratch_folder
 from houselights.sources.literals import literal_table
 
 
 def distances_from(links: DataFrame, start: str) -> DataFrame:
-    """The least number of links (``depth``) from a start to every ``node``; null where there is no path."""
-    graph = number_graph(links)
-    reached = graph.nodes.where(F.col("name") == start).selectExpr("node", "0 AS depth")
+    """The least number of links (``depth``) from a start to every ``node``; null where there is no path.
+
+    Each level writes only the nodes that it reaches first, as one more partition of the table of depths.
+    """
+    graph, folder = number_graph(links), scratch_folder(links.sparkSession, "depths")
+    reader = links.sparkSession.read.schema("node bigint, depth int")
+    arrivals = graph.nodes.where(F.col("name") == start).select("node")
     with sharded_links(graph.links.drop("weight")) as sharded:
         for depth in itertools.count():
-            frontier = reached.where(F.col("depth") == depth)
+            arrivals.write.parquet(f"{folder}/depth={depth}")
+            reached = reader.parquet(folder)
+            frontier = reached.where(F.col("depth") == depth).select("node")
             if frontier.isEmpty():
                 return graph.named(reached)
-            arrivals = sharded.leaving(frontier).selectExpr("dst AS node", "depth + 1 AS depth")
-            reached = materialize(reached.union(arrivals).groupBy("node").agg(F.min("depth").alias("depth")))
+            arrivals = sharded.leaving(frontier).selectExpr("dst AS node").distinct().join(reached, "node", "left_anti")
 
 
 def reach_probability(links: DataFrame, goal: str, moves: int) -> DataFrame:

@@ -16,7 +16,7 @@ from houselights.defaults import HISTORY
 from houselights.functions.numbers import sum_or_zero
 from houselights.operators.sets import stack
 from houselights.operators.summary import Engagement, filter_identified
-from houselights.scratch import materialize
+from houselights.scratch import materialize, materialize_together
 
 # The signals. For each, more is less like a person.
 SIGNALS = (
@@ -27,6 +27,8 @@ SIGNALS = (
     "top_comment_repeats",
     "unpaid_gifts_per_day",
     "accounts_on_address",
+    "accounts_on_devices",
+    "gifts_passed_on",
 )
 
 # An account is ordinary in a signal up to this quantile of all accounts.
@@ -39,19 +41,36 @@ MIN_SPREAD = 0.5
 HALF_SCORE_UNITS = 3
 
 
+def _posted_comments(comments: DataFrame) -> DataFrame:
+    """How often (``n``) each comment was posted. The table holds it once for every activity of its channel."""
+    posted = comments.withColumn("comment", F.xxhash64("barrage")).drop("barrage")
+    per_activity = posted.groupBy(posted.columns).count()
+    return per_activity.groupBy(posted.drop("activity_id").columns).agg(F.max("count").alias("n"))
+
+
+def _device_crowds(devices: DataFrame) -> DataFrame:
+    """For each account and device, the number of accounts on the device as ``device_crowd``."""
+    return devices.join(materialize(devices.groupBy("did").agg(F.count("*").alias("device_crowd"))), "did")
+
+
 def account_signals(facts: Engagement, days: Days = HISTORY) -> DataFrame:
-    """One row per account that played, commented or gifted, with its ``events`` and the :data:`SIGNALS`."""
+    """One row per account that played, commented or gifted, with its ``events`` and the :data:`SIGNALS`.
+
+    ``accounts_on_devices`` is that of the account's most private device, so that a placeholder id which many people
+    send now and then does not look like a farm. ``gifts_passed_on`` is the lesser of the gifts sent and received,
+    as people do one or the other and the members of a ring do both.
+    """
     plays, comments, gifts, payments = facts.on(days)
     common = ("date", "hour", "minute", "ip")
     all_events = stack(
-        plays.selectExpr("uuid", *common, "nullif(did, '') AS did"),
-        comments.selectExpr("uuid", *common, "xxhash64(barrage, activity_id) AS comment"),
-        gifts.selectExpr("from_uuid AS uuid", *common, "1 AS gifts"),
+        plays.selectExpr("uuid", *common, "1L AS n", "nullif(did, '') AS did"),
+        _posted_comments(comments).select("uuid", *common, "n", "comment"),
+        gifts.selectExpr("from_uuid AS uuid", *common, "1L AS n", "1 AS gifts"),
     )
     events = materialize(filter_identified(all_events), "account-events")
     rhythm = (
         events.groupBy("uuid", "date", "hour", "minute")
-        .agg(F.count("*").alias("events"), F.sum("gifts").alias("gifts"))
+        .agg(F.sum("n").alias("events"), F.sum("gifts").alias("gifts"))
         .groupBy("uuid", "date")
         .agg(
             F.sum("events").alias("events"),
@@ -60,16 +79,19 @@ def account_signals(facts: Engagement, days: Days = HISTORY) -> DataFrame:
             F.expr("bit_count(bit_or(shiftleft(1, hour)))").alias("hours"),
         )
     )
-    devices = events.select("uuid", "did").dropna().distinct()
-    repeats = events.where(F.isnotnull("comment")).groupBy("uuid", "date", "comment").agg(F.count("*").alias("repeats"))
-    addresses = materialize(events.where(~F.col("ip").isin("", "-1")).select("uuid", "date", "ip").distinct())
+    repeats = events.where(F.isnotnull("comment")).groupBy("uuid", "date", "comment").agg(F.sum("n").alias("repeats"))
+    devices, addresses = materialize_together(
+        events.select("uuid", "did").dropna().distinct(),
+        events.where(~F.col("ip").isin("", "-1")).select("uuid", "date", "ip").distinct(),
+    )
     crowds = materialize(addresses.groupBy("date", "ip").agg(F.count("*").alias("crowd")).where("crowd > 1"))
     observations = stack(
         rhythm,
-        devices,
+        _device_crowds(devices),
         repeats.select("uuid", "repeats"),
         addresses.join(crowds, ["date", "ip"]).select("uuid", "crowd"),
         payments.where("money > 0").select("uuid", "money"),
+        gifts.where("from_uuid != to_uuid").selectExpr("to_uuid AS uuid", "1 AS received"),
     )
     accounts = observations.groupBy("uuid").agg(
         F.sum("events").alias("events"),
@@ -82,6 +104,8 @@ def account_signals(facts: Engagement, days: Days = HISTORY) -> DataFrame:
         .otherwise(0.0)
         .alias("unpaid_gifts_per_day"),
         F.coalesce(F.max("crowd"), F.lit(1)).alias("accounts_on_address"),
+        F.coalesce(F.min("device_crowd"), F.lit(1)).alias("accounts_on_devices"),
+        F.least(sum_or_zero("gifts"), sum_or_zero("received")).alias("gifts_passed_on"),
     )
     return accounts.where(F.isnotnull("events"))
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from houselights.days import WEEK, Days, add_days
@@ -19,9 +19,10 @@ from houselights.functions.times import day_index
 from houselights.operators.sets import stack
 from houselights.sources.literals import hour_spine
 
-TRAINING_DAYS = 56
+# Every past day counts, half as much for every so many days of its age.
+HALF_LIFE_DAYS = 28
 
-# A day is ordinary while its plays are within this factor of its weekday's median.
+# A day is ordinary while its plays are within this factor of its weekday's median in the weeks around it.
 ORDINARY_FACTOR = 1.5
 
 # An hour is an outage if it has none of the at least this many plays that are usual for it.
@@ -39,6 +40,11 @@ def _per(*keys: str) -> WindowSpec:
     return Window.partitionBy("bid", *keys)
 
 
+def _recent_mean(value: Column, *keys: str) -> Column:
+    weight = F.when(value.isNotNull(), F.pow(2, F.col("day") / HALF_LIFE_DAYS))
+    return F.try_divide(F.sum(weight * value).over(_per(*keys)), F.sum(weight).over(_per(*keys)))
+
+
 def _with_ordinary_totals(hours: DataFrame) -> DataFrame:
     """Add what the fit learns from: the plays ``seen`` in each past hour, and the ``total`` of each ordinary past day.
 
@@ -47,7 +53,8 @@ def _with_ordinary_totals(hours: DataFrame) -> DataFrame:
     seen, usual, total = F.col("seen"), F.col("usual"), F.col("total")
     whole_day = _per("date")
     seen_share = F.try_divide(F.sum(F.when(seen.isNotNull(), usual)).over(whole_day), F.sum(usual).over(whole_day))
-    usual_total = F.median(total).over(_per("weekday"))
+    nearby_weeks = _per("weekday").orderBy("day").rangeBetween(-HALF_LIFE_DAYS, HALF_LIFE_DAYS)
+    usual_total = F.percentile(total, 0.5).over(nearby_weeks)
     return (
         hours.withColumn("seen", F.when(F.col("day") <= 0, F.col("actual")))
         .withColumn("usual", F.median(seen).over(_per("hour")))
@@ -61,7 +68,7 @@ def hourly_play_forecast(
     plays: DataFrame, cutoff: int, horizon_days: int = 7, platforms: Sequence[str] = tuple(PLAY_PLATFORMS.values())
 ) -> DataFrame:
     """``forecast`` and ``actual`` plays for every hour of the days after the cut-off, learned from those up to it."""
-    days = Days.between(max(HISTORY_START, add_days(cutoff, 1 - TRAINING_DAYS)), add_days(cutoff, horizon_days))
+    days = Days.between(HISTORY_START, add_days(cutoff, horizon_days))
     day, seen, total, offset, trend = map(F.col, ("day", "seen", "total", "offset", "trend"))
     hours = (
         hourly_plays(plays, days, platforms)
@@ -71,13 +78,13 @@ def hourly_play_forecast(
     )
     # The least-squares slope of the log totals, comparing each day only with the same weekday of other weeks.
     ordinary_day = F.when(total.isNotNull(), day)
-    slope = F.try_divide(F.sum(offset * F.log(total)).over(_per()), F.sum(offset * offset).over(_per()))
-    level = F.coalesce(F.avg(total / trend).over(_per("weekday")), F.avg(total / trend).over(_per()))
+    slope = F.try_divide(_recent_mean(offset * F.log(total)), _recent_mean(offset * offset))
+    level = F.coalesce(_recent_mean(total / trend, "weekday"), _recent_mean(total / trend))
     return (
         _with_ordinary_totals(hours)
-        .withColumn("offset", ordinary_day - F.avg(ordinary_day).over(_per("weekday")))
+        .withColumn("offset", ordinary_day - _recent_mean(ordinary_day, "weekday"))
         .withColumn("trend", F.exp(F.coalesce(slope, F.lit(0.0)) * day))
-        .withColumn("forecast", F.coalesce(level * trend * F.avg(seen / total).over(_per("hour")), F.lit(0.0)))
+        .withColumn("forecast", F.coalesce(level * trend * _recent_mean(seen / total, "hour"), F.lit(0.0)))
         .where(day > 0)
         .select("bid", "date", "hour", "actual", "forecast")
     )

@@ -41,7 +41,7 @@ FEATURES = {
 }
 
 
-def user_snapshots(summary: DataFrame, payments: DataFrame, cutoff: int, training_weeks: int = 2) -> DataFrame:
+def user_snapshots(summary: DataFrame, payments: DataFrame, cutoff: int, training_weeks: int) -> DataFrame:
     """Every user's snapshot at the cut-off (``weeks_back`` 0) and at each of some whole weeks before it."""
     rows = stack(
         summary.selectExpr("uuid", "date", "1 AS visits", "vv_num", "gift_num"),
@@ -85,8 +85,13 @@ def score_outlook(snapshots: DataFrame, model_path: str) -> DataFrame:
     return scored.select(*snapshots.columns, vector_to_array(F.col("probability"))[1].alias("score"))
 
 
-def weekly_outlook(summary: DataFrame, payments: DataFrame, cutoff: int, outcome: str, model_path: str) -> DataFrame:
-    """Train on the weeks before the cut-off, then score every user known by then for ``churned`` or ``paid``."""
-    snapshots = materialize(user_snapshots(summary, payments, cutoff), "snapshots")
+def weekly_outlook(
+    summary: DataFrame, payments: DataFrame, cutoff: int, outcome: str, model_path: str, training_weeks: int = 2
+) -> DataFrame:
+    """Train on the weeks before the cut-off, then score every user known by then for ``churned`` or ``paid``.
+
+    ``training_weeks`` bounds the labelled rows to so many per user. The features of each cover the whole history.
+    """
+    snapshots = materialize(user_snapshots(summary, payments, cutoff, training_weeks), "snapshots")
     train_outlook(snapshots.where("weeks_back > 0"), outcome, model_path)
     return score_outlook(snapshots.where("weeks_back = 0"), model_path)

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from houselights.analytics.retention import user_lifetime_totals
-from houselights.defaults import MODEL_CUTOFF
 from houselights.models import bots, forecast, outlook, recommendations, segments, topics
 from houselights.operators.live_views import stream_views
 from houselights.scratch import scratch_folder
@@ -15,7 +14,7 @@ from houselights.views import Data, Views
 
 def _outlook(spark: SparkSession, data: Data, outcome: str) -> DataFrame:
     views, model_path = Views.of(spark, data), scratch_folder(spark, f"{outcome}-model")
-    return outlook.weekly_outlook(views.user_summary, views.payments, MODEL_CUTOFF, outcome, model_path)
+    return outlook.weekly_outlook(views.user_summary, views.payments, views.cutoff, outcome, model_path)
 
 
 def churn_prediction(spark: SparkSession, data: Data) -> DataFrame:
@@ -37,13 +36,15 @@ def audience_segments(spark: SparkSession, data: Data) -> DataFrame:
 def live_recommendations(spark: SparkSession, data: Data) -> DataFrame:
     """Ten live streams for each viewer that they have not watched yet."""
     table = SnapshotTable(spark, scratch_folder(spark, "recommendations"), recommendations.RECOMMENDATION_SCHEMA)
-    table.publish(recommendations.recommend_streams(stream_views(Views.of(spark, data).live_views), MODEL_CUTOFF))
+    views = Views.of(spark, data)
+    table.publish(recommendations.recommend_streams(stream_views(views.live_views), views.cutoff))
     return table.read()
 
 
 def hourly_play_forecast(spark: SparkSession, data: Data) -> DataFrame:
     """The forecast and the actual hourly plays per platform in the week after the cut-off."""
-    return forecast.hourly_play_forecast(Views.of(spark, data).plays, MODEL_CUTOFF)
+    views = Views.of(spark, data)
+    return forecast.hourly_play_forecast(views.plays, views.cutoff)
 
 
 def comment_topics(spark: SparkSession, data: Data) -> DataFrame:

@@ -1,7 +1,8 @@
-"""Live streams to recommend, from what the other fans of a viewer's favourite streams watch.
+"""Live streams to recommend, from what viewers of the same taste watch.
 
-The model is a table of each stream's nearest neighbours. Counting from a viewer's few favourites to the rest of their
-history keeps the work linear in the history, where counting every two streams of a viewer would be quadratic.
+Taste groups are learned from the whole history by label propagation between viewers and streams, so their number
+follows from the data. Each group has a chart of all streams that its members watch. Every step is linear in the
+history: no two streams of a viewer are paired, and no viewer is held against all streams.
 """
 
 from __future__ import annotations
@@ -9,64 +10,79 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from houselights.functions.numbers import sum_or_zero
+from houselights.operators.planning import broadcast_if_bounded
 from houselights.operators.ranking import number_rows, top_per_key
 from houselights.operators.sets import stack
 from houselights.scratch import materialize
 
 RECOMMENDATION_SCHEMA = "uuid string, rec_rank int, stream string, score double"
 
-FAVOURITES = 5
-NEIGHBOURS = 30
+# The group that all viewers belong to besides their own. No stream, and so no other group, has this name.
+EVERYBODY = ""
 
-# Added to a stream's evidence, so that the neighbours of a stream with few fans count for less.
-SHRINKAGE = 100
+# Added to the size of an audience, so that what very few viewers have in common counts for less.
+SHRINKAGE = 20
 
+# The places of a chart that nearly every member of its group looks at.
+CHART_HEAD = 64
 
-def stream_neighbours(history: DataFrame, favourites: DataFrame) -> DataFrame:
-    """For each ``favourite``, the other streams that its fans watch most, with their ``affinity`` to it."""
-    together = (
-        favourites.join(history.select("uuid", "stream"), "uuid")
-        .where("stream != favourite")
-        .groupBy("favourite", "stream")
-        .agg(F.count("*").alias("fans"))
-    )
-    evidence = together.groupBy("favourite").agg(F.sum("fans").alias("evidence"))
-    nearest = top_per_key(together, ["favourite"], [F.desc("fans"), "stream"], NEIGHBOURS, "place")
-    # Decimals add up to the same score in any order, which keeps the ranking repeatable.
-    affinity = (F.col("fans") / (F.col("evidence") + SHRINKAGE)).cast("decimal(8,7)")
-    return nearest.join(evidence, "favourite").select("favourite", "stream", affinity.alias("affinity"))
 
+def _heaviest(votes: DataFrame, voter: str) -> DataFrame:
+    """The ``taste`` with the most ``weight`` for each voter. Weights are whole numbers, so ties fall the same way."""
+    totals = votes.groupBy(voter, "taste").agg(F.sum("weight").alias("weight"))
+    return materialize(top_per_key(totals, [voter], [F.desc("weight"), "taste"], 1, "place").select(voter, "taste"))
 
-def _popular_offers(history: DataFrame, chart: DataFrame, count: int) -> DataFrame:
-    """The top of the chart for each viewer, deep enough to hold ``count`` streams that they have not watched.
 
-    The chart is cut into tiers that double in length, so even a viewer of everything asks with only a few rows.
+def taste_groups(history: DataFrame, rounds: int = 2) -> DataFrame:
+    """The ``taste`` of each viewer, named after a stream.
+
+    A viewer starts with their most telling stream. Then each stream takes the taste that weighs most among its
+    viewers, and each viewer that which weighs most among their streams. What everybody watches weighs little.
     """
-    depths = history.groupBy("uuid").agg((F.count("*") + count).alias("depth"))
-    wanted = depths.withColumn("tier", F.explode(F.sequence(F.lit(1), F.length(F.bin("depth")))))
-    offers = wanted.join(chart.withColumn("tier", F.length(F.bin("place"))), "tier")
-    return offers.where("place <= depth").select("uuid", "stream", "popularity")
+    audiences = materialize(history.groupBy("stream").agg(F.count("*").alias("audience")))
+    weight = (1e9 * F.log1p("count") / F.sqrt(F.col("audience") + SHRINKAGE)).cast("bigint")
+    links = materialize(history.join(audiences, "stream").select("uuid", "stream", weight.alias("weight")))
+    viewers = _heaviest(links.withColumnRenamed("stream", "taste"), "uuid")
+    for _ in range(rounds):
+        streams = _heaviest(links.join(viewers, "uuid"), "stream")
+        viewers = _heaviest(links.join(streams, "stream"), "uuid")
+    return viewers
+
+
+def _charts(history: DataFrame, members: DataFrame) -> DataFrame:
+    """Each group's streams by ``place``, with the share of the group that watches each as its ``score``."""
+    fans = history.join(members, "uuid").groupBy("taste", "stream").agg(F.count("*").alias("fans"))
+    ranked = materialize(number_rows(fans, ["taste", F.desc("fans"), "stream"], "position"))
+    groups = stack(members.select("taste", "uuid"), ranked.select("taste", "position")).groupBy("taste")
+    groups = materialize(groups.agg(F.count("uuid").alias("members"), F.min("position").alias("first")))
+    columns = ("position - first + 1 AS place", f"fans / (members + {SHRINKAGE}) AS score")
+    return materialize(ranked.join(groups, "taste").selectExpr("taste", "stream", *columns))
+
+
+def _offers(members: DataFrame, charts: DataFrame) -> DataFrame:
+    """The top of their groups' charts for each viewer, down to their ``depth``.
+
+    All members of a group ask for its first places, so those are broadcast if they are few. Otherwise the join is by
+    group and place, which spreads even the group of everybody over as many keys as a viewer has offers.
+    """
+    wanted = members.select("uuid", "taste", F.explode(F.sequence(F.lit(1).cast("bigint"), "depth")).alias("place"))
+    in_head = F.col("place") <= CHART_HEAD
+    heads = broadcast_if_bounded(charts.where(in_head), charts.where(in_head).count())
+    keys = ["taste", "place"]
+    return stack(wanted.where(in_head).join(heads, keys), wanted.where(~in_head).join(charts.where(~in_head), keys))
 
 
 def recommend_streams(views: DataFrame, cutoff: int, count: int = 10) -> DataFrame:
     """For each viewer up to the cut-off day, the best ``count`` streams of that time that they have not watched.
 
-    A stream's score is its affinity to the viewer's favourites plus its share of all viewers, so popular streams
-    fill the list wherever the neighbours run out.
+    A stream's score is the share of the viewer's taste group that watches it, or that of all viewers if it is greater.
+    Both charts are read as deep as the viewer's history plus ``count``, which always holds the best unwatched ones.
     """
     history = materialize(views.where(F.col("date") <= cutoff).groupBy("uuid", "stream").count(), "viewing-history")
-    audiences = history.groupBy("stream").agg((F.count("*") / max(history.count(), 1)).alias("popularity"))
-    chart = number_rows(audiences, [F.desc("popularity"), "stream"], "place")
-    most_watched = top_per_key(history, ["uuid"], [F.desc("count"), "stream"], FAVOURITES, "place")
-    favourites = materialize(most_watched.selectExpr("uuid", "stream AS favourite"))
-    neighbours = materialize(stream_neighbours(history, favourites).join(chart.drop("place"), "stream"))
-    offers = stack(
-        favourites.join(neighbours, "favourite").drop("favourite"),
-        _popular_offers(history, chart, count),
-        history.selectExpr("uuid", "stream", "true AS watched"),
-    )
-    score = sum_or_zero("affinity").cast("double") + F.max("popularity")
-    unwatched = offers.groupBy("uuid", "stream").agg(score.alias("score"), F.count("watched").alias("watched"))
+    depths = history.groupBy("uuid").agg((F.count("*") + count).alias("depth"))
+    both_groups = F.explode(F.array("taste", F.lit(EVERYBODY)))
+    members = materialize(taste_groups(history).join(depths, "uuid").withColumn("taste", both_groups))
+    offers = stack(_offers(members, _charts(history, members)), history.selectExpr("uuid", "stream", "true AS watched"))
+    unwatched = offers.groupBy("uuid", "stream").agg(F.max("score").alias("score"), F.count("watched").alias("watched"))
     best = top_per_key(unwatched.where("watched = 0"), ["uuid"], [F.desc("score"), "stream"], count, "rec_rank")
     return best.select("uuid", "rec_rank", "stream", "score")

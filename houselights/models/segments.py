@@ -30,8 +30,8 @@ def _assign(users: DataFrame, segments: int) -> DataFrame:
         kmeans = KMeans(k=wanted, seed=seed, maxIter=100, tol=0.002, weightCol="users", predictionCol="segment")
         model = kmeans.fit(points.withColumn("features", features))
         if sum(size > 0 for size in model.summary.clusterSizes) == wanted:
-            break
-    return model.transform(users.withColumn("features", features)).drop("features")
+            return model.transform(users.withColumn("features", features)).drop("features")
+    raise RuntimeError(f"{MAX_RESTARTS} starts of k-means each left one of {wanted} segments empty; ask for fewer")
 
 
 def audience_segments(lifetime_totals: DataFrame, centres: SnapshotTable, segments: int = 5) -> DataFrame:

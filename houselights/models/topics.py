@@ -1,13 +1,14 @@
 """What viewers talk about, learned by latent Dirichlet allocation.
 
 A single comment is too short to show a mix of topics, so the comments of each channel and day are pooled into one
-document. A document is a vector of term counts, whose length the vocabulary bounds however busy the channel is.
-A text counts once per document and a term once per text, so that floods do not become topics.
+document. Every term is hashed into a vector of fixed length, however busy the channel is, and the vocabulary stays a
+table. A text counts once per document and a term once per text, so that floods do not become topics.
 """
 
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.clustering import LDA
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from houselights.operators.planning import broadcast_if_bounded
+from houselights.operators.ranking import top_per_key
 from houselights.scratch import materialize
 from houselights.session import cached
 from houselights.sources.literals import literal_table
@@ -30,8 +32,8 @@ TERM_PATTERN = r"(?=(\p{IsHan}{2}|[\p{L}\p{N}&&\P{IsHan}]+|\p{So}))(?:\p{IsHan}|
 # A term is topical if two of its uses fall on the same channel this many times as often as chance would have it.
 MIN_CLUSTERING = 1.5
 
-# A topic that explains less than this share of the text is a spare one that found nothing to describe.
-MIN_TOPIC_SHARE = 0.01
+# What a use of any other term weighs beside that of a topical one.
+BACKGROUND_WEIGHT = 0.01
 
 
 def terms(text: str | Column) -> Column:
@@ -46,28 +48,25 @@ def term_counts(comments: DataFrame) -> DataFrame:
     return used.groupBy(*DOCUMENT, "term").count()
 
 
-def topical_terms(counts: DataFrame, size: int) -> list[str]:
-    """Those of the ``size`` commonest terms that cluster on some channels, or all of them if none does.
+def vocabulary(counts: DataFrame) -> DataFrame:
+    """Every ``term`` with its ``uses``, and whether it is ``topical``, that is, clusters on some channels.
 
     This takes the place of a list of stop words. Greetings and catchphrases are used everywhere alike, and would
     blur the topics into one another. Channels weigh by the root of their length, so that one with most of the
     comments does not pass for everywhere.
     """
-    channels = counts.groupBy(CHANNEL).agg(F.sqrt(F.sum("count")).alias("weight"))
+    channels = materialize(counts.groupBy(CHANNEL).agg(F.sqrt(F.sum("count")).alias("weight")))
     n, weight, all_weight = F.col("n"), F.col("weight"), channels.agg(F.sum("weight")).scalar()
     pairs_on_one_channel = F.sum(n * (n - 1) / weight**3)
     all_pairs = F.sum(n / weight) ** 2 - F.sum(n / weight**2)
-    commonest = (
+    return (
         counts.groupBy(*CHANNEL, "term")
         .agg(F.sum("count").cast("double").alias("n"))
         .join(channels, CHANNEL)
         .groupBy("term")
         .agg(F.sum(n).alias("uses"), F.try_divide(pairs_on_one_channel, all_pairs).alias("together"))
-        .withColumn("topical", F.col("together") * all_weight >= MIN_CLUSTERING)
-        .orderBy(F.desc("uses"), "term")
-        .take(size)
+        .select("term", "uses", (F.zeroifnull("together") * all_weight >= MIN_CLUSTERING).alias("topical"))
     )
-    return [row.term for row in commonest if row.topical] or [row.term for row in commonest]
 
 
 def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
@@ -77,42 +76,48 @@ def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
     return F.from_json(F.to_json(F.array(stored_form)), ArrayType(VectorUDT()))[0]
 
 
-def _documents(counts: DataFrame, vocabulary: list[str]) -> DataFrame:
-    """Each document's vector of counts over the vocabulary, and their sum as its ``length``."""
-    positions = literal_table(counts.sparkSession, enumerate(vocabulary), "position int, term string")
-    entries = F.sort_array(F.collect_list(F.struct("position", "count")))
-    vector = _sparse_vector(len(vocabulary), entries["position"], entries["count"])
-    known = counts.join(broadcast_if_bounded(positions, len(vocabulary)), "term")
-    return known.groupBy(DOCUMENT).agg(vector.alias("features"), F.sum("count").alias("length"))
+def _documents(counts: DataFrame, known: DataFrame, slots: int) -> DataFrame:
+    """Each document's vector of weighted counts, and their sum as its ``length``."""
+    uses = counts.join(known, "term").groupBy(*DOCUMENT, "slot").agg(F.expr("sum(count * weight) AS uses"))
+    entries = F.sort_array(F.collect_list(F.struct("slot", "uses")))
+    vector = _sparse_vector(slots, entries["slot"], entries["uses"])
+    return uses.groupBy(DOCUMENT).agg(vector.alias("features"), F.sum("uses").alias("length"))
 
 
-def _describe(term_weights: np.ndarray, vocabulary: list[str], count: int) -> list[tuple[int, str]]:
-    """Each topic but the spare ones with its most telling terms, which are frequent in it and rarer elsewhere."""
-    shares = term_weights.sum(axis=0) / term_weights.sum()
-    within_topic = term_weights / term_weights.sum(axis=0)
+def _describe(slot_weights: np.ndarray, known: DataFrame, count: int) -> DataFrame:
+    """Each ``topic`` with its ``top_terms``, which are frequent in it and rarer elsewhere.
+
+    Terms that share a slot divide its score by their uses.
+    """
+    shares = slot_weights.sum(axis=0) / slot_weights.sum()
+    within_topic = slot_weights / slot_weights.sum(axis=0)
     telling = within_topic * np.log(within_topic / (within_topic @ shares)[:, None])
-    return [
-        (topic, " ".join(vocabulary[term] for term in np.argsort(-scores, kind="stable")[:count]))
-        for topic, scores in enumerate(telling.T)
-        if shares[topic] >= MIN_TOPIC_SHARE
-    ]
+    scores = known.sparkSession.createDataFrame(pa.table({"slot": np.arange(len(telling)), "scores": list(telling)}))
+    part = F.expr("uses * weight") / F.sum(F.expr("uses * weight")).over(Window.partitionBy("slot"))
+    scored = known.withColumn("part", part).join(broadcast_if_bounded(scores, len(telling)), "slot")
+    by_topic = scored.selectExpr("term", "part", "posexplode(scores) AS (topic, score)")
+    best = top_per_key(by_topic, ["topic"], [F.expr("score * part").desc(), "term"], count, "place")
+    ranked_terms = F.sort_array(F.collect_list(F.struct("place", "term")))["term"]
+    return best.groupBy("topic").agg(F.array_join(ranked_terms, " ").alias("top_terms"))
 
 
-def comment_topics(comments: DataFrame, topics: int = 12, vocabulary_size: int = 2000, top_terms: int = 8) -> DataFrame:
-    """One row per activity and topic: the topic's ``weight`` in the activity's comments, and its ``top_terms``.
+def comment_topics(comments: DataFrame, topics: int = 12, slots: int = 1 << 15, top_terms: int = 8) -> DataFrame:
+    """One row for every activity and topic: the topic's ``weight`` in the activity's comments, and its ``top_terms``.
 
-    An activity's weights add up to 1. Spare topics are left out, so ``topics`` may be generous.
+    An activity's weights add up to 1. A topic that found nothing to describe has a weight near 0 everywhere.
     """
-    spark, counts = comments.sparkSession, materialize(term_counts(comments), "term-counts")
-    vocabulary = topical_terms(counts, vocabulary_size)
-    if not vocabulary:
-        return literal_table(spark, [], TOPIC_SCHEMA)
-    with cached(_documents(counts, vocabulary)) as documents:
-        model = LDA(k=topics, maxIter=15, subsamplingRate=1.0, learningOffset=1.0, seed=0).fit(documents)
+    counts = materialize(term_counts(comments), "term-counts")
+    if counts.isEmpty():
+        return literal_table(comments.sparkSession, [], TOPIC_SCHEMA)
+    slot, weight = F.pmod(F.hash("term"), F.lit(slots)), F.when(F.col("topical"), 1.0).otherwise(BACKGROUND_WEIGHT)
+    known = materialize(vocabulary(counts).withColumns({"slot": slot, "weight": weight}), "vocabulary")
+    # The prior is spread thinly, or the empty slots would outweigh a small corpus.
+    lda = LDA(k=topics, maxIter=15, subsamplingRate=1.0, learningOffset=1.0, topicConcentration=100 / slots, seed=0)
+    with cached(_documents(counts, known, slots)) as documents:
+        model = lda.fit(documents)
         mix = F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic", "share")
         shares = model.transform(documents).select("activity_id", "length", mix)
         uses = materialize(shares.groupBy("activity_id", "topic").agg(F.expr("sum(share * length) AS uses")))
-    described = _describe(model.topicsMatrix().toArray(), vocabulary, top_terms)
-    names = literal_table(spark, described, "topic int, top_terms string")
-    weight = F.col("uses") / F.sum("uses").over(Window.partitionBy("activity_id"))
-    return uses.join(names, "topic").select("activity_id", "topic", weight.alias("weight"), "top_terms")
+    names = broadcast_if_bounded(_describe(model.topicsMatrix().toArray(), known, top_terms), topics)
+    share = F.col("uses") / F.sum("uses").over(Window.partitionBy("activity_id"))
+    return uses.join(names, "topic").select("activity_id", "topic", share.alias("weight"), "top_terms")

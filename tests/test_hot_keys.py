@@ -4,10 +4,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from houselights import scratch
 from houselights.analytics import audience, comments, gifting, live, revenue, traffic, watching
+from houselights.graphs import accounts, links, similarity
+from houselights.models import bots, recommendations
 from houselights.operators.profiles import ATTRIBUTES, current_profiles, profile_history
 from houselights.operators.summary import Engagement, user_daily_summary
-from tests.support import shuffle_sizes
+from tests.support import shuffle_sizes, task_read_sizes
 
 ROWS = 150_000
 
@@ -35,6 +38,7 @@ def facts(spark):
         "'show' AS activity_id",
         "'app-iphone-1' AS aver",
         "1 AS type",
+        "string(id) AS barrage",
     )
 
 
@@ -69,3 +73,61 @@ def test_a_plain_window_by_account_would_be_noticed(facts):
 @pytest.mark.parametrize("name", REPORTS)
 def test_no_partition_gets_twice_its_share(facts, name):
     assert busiest_share(REPORTS[name](facts)) < 2 / 8
+
+
+def pairs(facts, **columns):
+    """Distinct pairs, of which a third have one value on the first side and a few of many on the other."""
+    first, second = columns
+    return facts.selectExpr(
+        f"{columns[first]} AS {first}", f"string({columns[second]} % 99991) AS {second}", "1 AS weight"
+    )
+
+
+GRAPHS_AND_MODELS = {
+    "gift rings": lambda facts: accounts.gift_rings(
+        facts.selectExpr("'fan' || pv AS from_uuid", "to_uuid", "total_price").union(
+            facts.sparkSession.sql("VALUES ('hot', '1', 1), ('1', 'hot', 1)")
+        )
+    ),
+    "identity clusters": lambda facts: accounts.identity_clusters(
+        facts.selectExpr("uuid", "string(pv) AS did"), facts.selectExpr("string(money) AS uuid", "did")
+    ),
+    "page chances": lambda facts: links.with_chances(scratch.materialize(pairs(facts, src="ref_url", dst="pv"))),
+    "similar streams": lambda facts: similarity.similar_streams(pairs(facts, stream="vid", uuid="pv"), min_audience=2),
+    "recommendations": lambda facts: recommendations.recommend_streams(
+        pairs(facts, stream="vid", uuid="pv").withColumn("date", F.lit(20160801)), 20160801, count=2
+    ),
+    "bot signals": lambda facts: bots.account_signals(
+        Engagement(*[facts.withColumn("uuid", F.col("pv").cast("string"))] * 4)
+    ),
+    "host scorecard": lambda facts: live.host_scorecard(
+        facts,
+        facts,
+        facts.sparkSession.range(50_000).selectExpr("id", "'user' AS kind", "string(id) AS uid", "uid AS display_name"),
+    ),
+}
+
+
+@pytest.fixture
+def stored_steps(spark, large_table_plans, monkeypatch):
+    """Collects every step that is stored, and has Spark split partitions as it would at a million times their size."""
+    steps, write_and_read = [], scratch._write_and_read
+    monkeypatch.setattr(scratch, "_write_and_read", lambda rows, path: steps.append(rows) or write_and_read(rows, path))
+    sizes = (
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    )
+    settings = {**dict.fromkeys(sizes, "16k"), "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2"}
+    settings |= {"spark.sql.files.maxRecordsPerFile": "5000", "spark.sql.files.maxPartitionBytes": "1m"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield steps
+    for name in settings:
+        spark.conf.unset(name)
+
+
+@pytest.mark.parametrize("name", GRAPHS_AND_MODELS)
+def test_every_join_of_a_graph_or_model_is_even_or_split(facts, stored_steps, name):
+    result = GRAPHS_AND_MODELS[name](facts.repartition(16))
+    for step in [*stored_steps, result]:
+        shares = [max(sizes) / sum(sizes) for sizes in task_read_sizes(step) if sum(sizes) > ROWS]
+        assert max(shares, default=0) < 2 / 8, step.columns

@@ -80,6 +80,13 @@ def test_fewer_kinds_of_user_than_segments_get_a_segment_each(spark, tmp_path):
     assert rows(centres.read(), "users") == [(1,), (2,)]
 
 
+def test_segments_that_stay_empty_raise(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(segments, "MAX_RESTARTS", 0)
+    totals = spark.range(9).selectExpr("string(id) AS uuid", *(f"id AS {name}" for name in segments.DIMENSIONS))
+    with pytest.raises(RuntimeError, match="ask for fewer"):
+        segments.audience_segments(totals, SnapshotTable(spark, str(tmp_path), segments.CENTRE_SCHEMA))
+
+
 def test_recommendations_beat_the_most_popular_streams_on_the_held_out_week(spark, sample_dir):
     history, later, offered = defaultdict(set), defaultdict(set), defaultdict(list)
     for is_later, uuid, stream in sql_rows(sample_dir, standalone(VIEWS)):
@@ -108,6 +115,18 @@ def test_a_viewer_who_has_seen_nearly_everything_gets_all_the_rest(spark):
     assert Counter(uuid for uuid, _ in offers) == {"most": 3, "one": 10}
 
 
+def test_a_viewers_sixth_stream_affects_their_list(spark):
+    def best_for(sixth):
+        hits = [f"hit{n}" for n in range(5)]
+        seen = {f"{kind} fan {n}": [*hits, *[f"{kind}{k}" for k in range(6)] * 3] for kind in "ab" for n in range(3)}
+        seen |= {f"{hit} fan {n}": [hit] * 9 for hit in hits for n in range(60)} | {"me": [*hits, *hits, sixth]}
+        views = [(MODEL_CUTOFF, uuid, stream) for uuid, streams in seen.items() for stream in streams]
+        table = literal_table(spark, views, "date int, uuid string, stream string")
+        return rows(recommendations.recommend_streams(table, MODEL_CUTOFF, 2).where("uuid = 'me'"), "stream")
+
+    assert [best_for("a0"), best_for("b0")] == [[("a1",), ("a2",)], [("b1",), ("b2",)]]
+
+
 def test_the_forecast_beats_repeating_the_last_week(spark, sample_dir):
     counted = sql_rows(sample_dir, standalone("SELECT bid, date, hour, count(*) FROM play_events GROUP BY ALL"))
     counts = Counter({row[:3]: row[3] for row in counted})
@@ -131,6 +150,17 @@ def test_the_forecast_follows_trend_and_weekdays_past_a_gala_and_outages(spark):
     assert [row[4] for row in hours] == pytest.approx([row[3] for row in hours], rel=0.03)
 
 
+def test_the_forecast_learns_from_days_however_old(spark):
+    def forecast_after(early_hour):
+        days = Days.between(HISTORY_START, 20161130)
+        plays = [("9", day, early_hour if day < 20160801 else 20) for day in days]
+        table = literal_table(spark, plays, "bid string, date int, hour int")
+        hours = forecast.hourly_play_forecast(table, days.last, 1, ["9"])
+        return rows(hours.where("forecast > 0"), "hour")
+
+    assert [forecast_after(20), forecast_after(8)] == [[(20,)], [(8,), (20,)]]
+
+
 def test_terms_are_character_pairs_words_and_emoji(spark):
     found = evaluate(spark, topics.terms("x"), "string", ["你好世界！Wow 666👍", "好", ""])
     assert found == [["你好", "好世", "世界", "wow", "666", "👍"], [], []]
@@ -156,8 +186,23 @@ def test_planted_topics_are_told_apart(spark):
 def test_terms_that_are_used_everywhere_alike_are_not_topical(spark):
     uses = [("a", "1", "goal", 30), ("a", "1", "hello", 30), ("b", "2", "soup", 10), ("b", "2", "hello", 10)]
     counts = literal_table(spark, uses, "activity_id string, channel_id string, term string, count bigint")
-    assert topics.topical_terms(counts, 10) == ["goal", "soup"]
-    assert topics.topical_terms(counts.where("activity_id = 'a'"), 10) == ["goal", "hello"]
+    assert rows(topics.vocabulary(counts)) == [("goal", 30, True), ("hello", 40, False), ("soup", 10, True)]
+
+
+def test_a_small_topic_of_rare_terms_is_found_among_thousands_of_commoner_ones(spark):
+    # The comments are made up: two large activities of 1,200 terms each, and a small one whose terms are all rarer.
+    def chatter(activity, terms, days):
+        return [(activity, "1", 20160801 + day, " ".join(terms)) for day in range(days)]
+
+    rare = ["kiln", "glaze", "clay", "wheel"]
+    large = [row for name in "ab" for row in chatter(name, [f"{name}{n}" for n in range(1200)], 12)]
+    comments = [*large, *chatter("pottery", rare, 10), *chatter("quiet", ["hello"], 1)]
+    table = literal_table(spark, comments, "activity_id string, channel_id string, date int, barrage string")
+    weights = rows(topics.comment_topics(table, topics=6, top_terms=4))
+    assert len(weights) == 4 * 6
+    assert [
+        set(terms.split()) for name, _, weight, terms in weights if name == "pottery" and weight > 0.5
+    ] == [set(rare)]
 
 
 def test_planted_bots_get_the_highest_scores(spark, make_sources):
@@ -183,3 +228,23 @@ def test_planted_bots_get_the_highest_scores(spark, make_sources):
     signals = {uuid: signal for _, uuid, signal in ranked[-3:]}
     assert signals.pop("flooder") in ("top_comment_repeats", "peak_minute_events")
     assert signals == {"farm": "devices", "voter": "unpaid_gifts_per_day"}
+
+
+def test_device_farms_and_gift_rings_stand_out_and_a_comment_counts_once(spark, make_sources):
+    time = "2016-08-01 20:00"
+    people, farm, ring = ([f"{kind}{n}" for n in range(size)] for kind, size in zip("pfr", (400, 15, 3)))
+    sources = make_sources(
+        live_channel=[{"activity_id": activity, "channel_id": "7"} for activity in "xy"],
+        play_log=[
+            *(play(time, person, did=did) for person in people for did in (person, "0000")),
+            *(play(time, account, did="rack") for account in farm),
+        ],
+        barrage_audit=[comment(time, "once")],
+        gift_eventlist=[gift(f"2016-08-{day:02} 20:00", ring[n], ring[n - 1]) for n in range(3) for day in range(1, 9)],
+    )
+    scores = queries.bot_account_scores(spark, sources.folder)
+    assert dict(rows(scores.where("score > 0.5"), "uuid", "main_signal")) == {
+        **dict.fromkeys(farm, "accounts_on_devices"),
+        **dict.fromkeys(ring, "gifts_passed_on"),
+    }
+    assert rows(scores.where("uuid = 'once'"), "events", "peak_minute_events") == [(1, 1)]
