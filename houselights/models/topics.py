@@ -1,12 +1,16 @@
 """What viewers talk about, learned by latent Dirichlet allocation.
 
 A single comment is too short to show a mix of topics, so the comments of each channel and day are pooled into one
-document. Every term is hashed into a vector of fixed length, however busy the channel is, and the vocabulary stays a
-table. A text counts once per document and a term once per text, so that floods do not become topics.
+document. The vocabulary stays a table. Every term has a slot in a vector of bounded length, which it shares with rarer
+terms once there are more terms than slots. A text counts once per document and a term once per text, so that floods do
+not become topics.
 """
 
 from __future__ import annotations
 
+from functools import cache
+from itertools import combinations
+
 import numpy as np
 import pyarrow as pa
 from pyspark.ml.clustering import LDA
@@ -17,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from houselights.operators.planning import broadcast_if_bounded
-from houselights.operators.ranking import top_per_key
+from houselights.operators.ranking import number_rows, top_per_key
 from houselights.scratch import materialize
 from houselights.session import cached
 from houselights.sources.literals import literal_table
@@ -35,6 +39,10 @@ MIN_CLUSTERING = 1.5
 # What a use of any other term weighs beside that of a topical one.
 BACKGROUND_WEIGHT = 0.01
 
+# From a random start, two subjects often end up in one topic while another topic stays empty. So many more topics than
+# wanted are therefore learned, and the most alike are merged afterwards.
+SPARE_TOPICS = 12
+
 
 def terms(text: str | Column) -> Column:
     """The terms of a whole text, in order."""
@@ -84,6 +92,26 @@ def _documents(counts: DataFrame, known: DataFrame, slots: int) -> DataFrame:
     return uses.groupBy(DOCUMENT).agg(vector.alias("features"), F.sum("uses").alias("length"))
 
 
+def _merge_topics(slot_weights: np.ndarray, wanted: int) -> tuple[np.ndarray, list[int]]:
+    """Merge the two topics that lose the least likelihood until few enough are left. Adds their new numbers."""
+
+    @cache
+    def likelihood(group: tuple[int, ...]) -> float:
+        weights = slot_weights[:, group].sum(axis=1)
+        return weights @ np.log(weights / weights.sum())
+
+    def loss(pair: tuple[tuple[int, ...], ...]) -> float:
+        return likelihood(pair[0]) + likelihood(pair[1]) - likelihood(pair[0] + pair[1])
+
+    groups = [(topic,) for topic in range(slot_weights.shape[1])]
+    while len(groups) > wanted:
+        one, other = min(combinations(groups, 2), key=loss)
+        groups = [group for group in groups if group not in (one, other)] + [one + other]
+    numbers = {topic: number for number, group in enumerate(groups) for topic in group}
+    merged_weights = np.column_stack([slot_weights[:, group].sum(axis=1) for group in groups])
+    return merged_weights, [numbers[topic] for topic in sorted(numbers)]
+
+
 def _describe(slot_weights: np.ndarray, known: DataFrame, count: int) -> DataFrame:
     """Each ``topic`` with its ``top_terms``, which are frequent in it and rarer elsewhere.
 
@@ -109,15 +137,20 @@ def comment_topics(comments: DataFrame, topics: int = 12, slots: int = 1 << 15,
     counts = materialize(term_counts(comments), "term-counts")
     if counts.isEmpty():
         return literal_table(comments.sparkSession, [], TOPIC_SCHEMA)
-    slot, weight = F.pmod(F.hash("term"), F.lit(slots)), F.when(F.col("topical"), 1.0).otherwise(BACKGROUND_WEIGHT)
-    known = materialize(vocabulary(counts).withColumns({"slot": slot, "weight": weight}), "vocabulary")
-    # The prior is spread thinly, or the empty slots would outweigh a small corpus.
-    lda = LDA(k=topics, maxIter=15, subsamplingRate=1.0, learningOffset=1.0, topicConcentration=100 / slots, seed=0)
-    with cached(_documents(counts, known, slots)) as documents:
+    weight = F.when(F.col("topical"), 1.0).otherwise(BACKGROUND_WEIGHT)
+    ranked = number_rows(
+        vocabulary(counts).withColumn("weight", weight), [F.desc("topical"), F.desc("uses"), "term"], "rank"
+    )
+    known = materialize(ranked.withColumn("slot", ((F.col("rank") - 1) % slots).cast("int")), "vocabulary")
+    lda = LDA(k=topics + SPARE_TOPICS, maxIter=15, subsamplingRate=1.0, learningOffset=1.0, seed=0)
+    with cached(_documents(counts, known, min(slots, known.count()))) as documents:
         model = lda.fit(documents)
-        mix = F.posexplode(vector_to_array(F.col("topicDistribution"))).alias("topic", "share")
+        slot_weights, numbers = _merge_topics(model.topicsMatrix().toArray(), topics)
+        mix = F.inline(
+            F.arrays_zip(F.lit(numbers), vector_to_array(F.col("topicDistribution")))
+        ).alias("topic", "share")
         shares = model.transform(documents).select("activity_id", "length", mix)
         uses = materialize(shares.groupBy("activity_id", "topic").agg(F.expr("sum(share * length) AS uses")))
-    names = broadcast_if_bounded(_describe(model.topicsMatrix().toArray(), known, top_terms), topics)
+    names = broadcast_if_bounded(_describe(slot_weights, known, top_terms), topics)
     share = F.col("uses") / F.sum("uses").over(Window.partitionBy("activity_id"))
     return uses.join(names, "topic").select("activity_id", "topic", share.alias("weight"), "top_terms")
