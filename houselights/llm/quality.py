@@ -34,13 +34,26 @@ def _duplicate_lines(text: Column) -> Column:
     return with_value(F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)), _n_repeats)
 
 
-def _with_equal_neighbour(values: Column, key: Callable[[Column], Column]) -> Column:
-    """Those of some values whose key, by which they sort, occurs more than once."""
+def _equal_neighbours(values: Column, equal: Callable[[Column, Column], Column]) -> Column:
+    """Both values of every two that follow each other in sorted order and are equal in some respect."""
 
-    def repeated(ranked: Column) -> Column:
-        return F.filter(ranked, lambda one, n: key(one).isin(key(F.get(ranked, n - 1)), key(F.get(ranked, n + 1))))
+    def pairs(ranked: Column) -> Column:
+        following = F.slice(ranked, 2, F.size(ranked))
+        return F.flatten(
+            F.array_compact(F.zip_with(ranked, following, lambda a, b: F.when(equal(a, b), F.array(a, b))))
+        )
+
+    return with_value(F.sort_array(values), pairs)
+
+
+def _window_hashes(hashes: Column, shifts: Sequence[int] = (1, 2, 1)) -> Column:
+    """A hash of every five consecutive hashes, from windows that grow by each of the shifts in turn."""
 
-    return with_value(F.sort_array(values), repeated)
+    def widened(narrow: Column) -> Column:
+        later = F.slice(narrow, 1 + shifts[0], F.size(narrow))
+        return F.zip_with(narrow, later, lambda a, b: F.shiftleft(a, 2 ** len(shifts)).bitwiseXOR(b))
+
+    return _window_hashes(with_value(hashes, widened), shifts[1:]) if shifts else hashes
 
 
 def _repeated_words(words: Column) -> Column:
@@ -49,37 +62,55 @@ def _repeated_words(words: Column) -> Column:
     Sorting numbers, each a window's hash above its start, finds the suspects. Only they are compared as words.
     """
 
-    def window(start: Column) -> list[Column]:
-        return [words[start + n] for n in range(WINDOW_WORDS)]
-
     def spelled_out(hashed: Column) -> Column:
         start = hashed.bitwiseAND(2**32 - 1).cast("int")
-        return F.struct(F.concat_ws(" ", *window(start)).alias("window"), start.alias("start"))
+        window = F.concat_ws(" ", *(words[start + n] for n in range(WINDOW_WORDS)))
+        return F.struct(window.alias("window"), start.alias("start"))
 
     def words_covered(starts: Column) -> Column:
         news = F.transform(starts, lambda start, n: F.least(start - F.get(starts, n - 1), F.lit(WINDOW_WORDS)))
         return F.aggregate(news, F.lit(0), lambda total, new: total + new)
 
-    starts = F.sequence(F.lit(0), F.size(words) - WINDOW_WORDS)
-    hashed = F.transform(starts, lambda start: F.shiftleft(F.xxhash64(*window(start)), 32) + start)
-    suspects = F.transform(_with_equal_neighbour(hashed, lambda one: F.shiftright(one, 32)), spelled_out)
-    repeats = _with_equal_neighbour(suspects, lambda one: one.window)
-    return F.when(F.size(words) > WINDOW_WORDS, with_value(F.sort_array(repeats.start), words_covered)).otherwise(0)
+    def in_repeats(hashes: Column) -> Column:
+        hashed = F.transform(hashes, lambda one, start: F.shiftleft(one, 32).bitwiseOR(start))
+        suspects = F.array_distinct(_equal_neighbours(hashed, lambda a, b: F.shiftright(a.bitwiseXOR(b), 32) == 0))
+        repeats = _equal_neighbours(F.transform(suspects, spelled_out), lambda a, b: a.window == b.window)
+        return F.when(_n_repeats(hashes) > 0, with_value(F.sort_array(F.array_distinct(repeats.start)), words_covered))
+
+    hashes = _window_hashes(F.transform(words, lambda word: F.xxhash64(word)))
+    whole_windows = F.slice(hashes, 1, F.size(words) - WINDOW_WORDS + 1)
+    return F.coalesce(F.when(F.size(words) > WINDOW_WORDS, with_value(whole_windows, in_repeats)), F.lit(0))
 
 
-def class_counts(text: Column, classes: Sequence[str] = tuple(CHARACTER_CLASSES.values())) -> Column:
-    """The characters of each class, symbols last. Each class is taken out of what the earlier ones have left."""
+def _counts_by_removal(text: Column, classes: Sequence[str]) -> Column:
     if not classes:
         return F.array(F.length(text))
     return with_value(
         F.regexp_replace(text, f"[{classes[0]}]+", ""),
-        lambda rest: F.array_prepend(class_counts(rest, classes[1:]), F.length(text) - F.length(rest)),
+        lambda rest: F.concat(F.array(F.length(text) - F.length(rest)), _counts_by_removal(rest, classes[1:])),
     )
 
 
-def plain_words(text: Column) -> Column:
-    """The runs of letters, in lower case."""
-    return F.regexp_extract_all(F.lower(text), F.lit(r"[a-z\p{L}\p{M}]+"), 0)
+def class_counts(text: Column) -> Column:
+    """The characters of each class, symbols last. Each class is taken out of what the earlier ones have left.
+
+    Plain letters and blanks, which are most of any prose, go first and together, in long runs.
+    """
+
+    def with_plain_ones(counts: Column) -> Column:
+        n_blanks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(" ")))
+        lower_and_space = with_value(n_blanks, lambda n: F.array(counts[0] - n + counts[1], n + counts[2]))
+        return F.concat(lower_and_space, F.slice(counts, 4, F.size(counts)))
+
+    return with_value(_counts_by_removal(text, ["a-z ", *CHARACTER_CLASSES.values()]), with_plain_ones)
+
+
+def plain_words(words: Column) -> Column:
+    """Some words in lower case and without full stops or commas."""
+    joined = F.lower(F.concat_ws(" ", words))
+    return F.when(
+        F.size(words) > 0, F.split(F.replace(F.replace(joined, F.lit(".")), F.lit(",")), " ")
+    ).otherwise(words)
 
 
 def _tally(ranked: Column) -> Column:
@@ -112,17 +143,17 @@ def jensen_shannon_distance(counts: Column, total: Column, reference: Column) ->
 class QualityRules:
     """Rejects texts that are too short or repetitive, or whose characters or words are unlike those of prose.
 
-    A histogram is only judged from ``min_chars`` or ``min_plain_words`` on. Even then a sample of n items in k bins
-    diverges from its own source by about (k - 1) / (8 n ln 2), so ``noise_allowance`` times that is added to the
-    squared limit. A text is held against the nearest reference, so a wrong or null ``lang`` does no harm. One whose
+    A histogram is only judged from ``min_histogram_chars`` or ``min_histogram_words`` on. Even then a sample of n items
+    in k bins diverges from its own source by about (k - 1) / (8 n ln 2), so ``noise_allowance`` times that is added to
+    the squared limit. A text is held against the nearest reference, so a wrong or null ``lang`` does no harm. One whose
     ``lang`` has no reference is judged on its characters alone.
     """
 
     references: Mapping[str, LanguageReference] = field(default_factory=lambda: REFERENCES)
     max_class_distance: float = 0.16
     max_word_distance: float = 0.27
-    min_chars: int = 300
-    min_plain_words: int = 50
+    min_histogram_chars: int = 300
+    min_histogram_words: int = 50
     noise_allowance: float = 1.5
     min_words: int = 10
     max_repeat_percent: int = 20
@@ -141,11 +172,11 @@ class QualityRules:
             F.coalesce("text", F.lit("")).alias("text"),
             (F.col("lang") if has_lang else F.lit(None)).cast("string").alias("lang"),
         )
-        text, words, plain = F.col("text"), F.col("words"), F.col("plain")
+        text, words = F.col("text"), F.col("words")
         vocabulary = sorted({word for reference in self.references.values() for word in reference.words})
-        rows = evaluate_once(rows, words_of("text").alias("words"), plain_words(text).alias("plain"))
+        common = F.filter(plain_words(words), lambda word: word.isin(vocabulary))
         rows = evaluate_once(
-            rows,
+            evaluate_once(rows, words_of("text").alias("words")),
             F.size(words).cast("long").alias("n_words"),
             F.length(F.concat_ws("", words)).cast("long").alias("word_chars"),
             F.regexp_count(text, F.lit(f"[{SYMBOLS}]")).cast("long").alias("n_symbols"),
@@ -153,15 +184,14 @@ class QualityRules:
             _repeated_words(words).cast("long").alias("n_repeat_words"),
             class_counts(text).alias("classes"),
             F.length(text).alias("n_chars"),
-            with_value(F.sort_array(F.filter(plain, lambda word: word.isin(vocabulary))), _tally).alias("common"),
-            F.size(plain).alias("n_plain"),
+            with_value(F.sort_array(common), _tally).alias("common"),
         )
         rows = evaluate_once(rows, self._class_distance().alias("class_distance"), self._nearest().alias("nearest"))
 
         n_words, nearest = F.col("n_words"), F.col("nearest")
         base_failed = (n_words < self.min_words) | (100 * F.col("n_repeat_words") > self.max_repeat_percent * n_words)
         odd_classes = self._beyond(F.col("class_distance"), self.max_class_distance, len(CHARACTER_CLASSES), "n_chars")
-        odd_words = self._beyond(nearest.distance, self.max_word_distance, nearest.n_listed, "n_plain")
+        odd_words = self._beyond(nearest.distance, self.max_word_distance, nearest.n_listed, "n_words")
         verdicts = {
             "base_failed": base_failed,
             "kept": ~(base_failed | odd_classes | odd_words),
@@ -180,18 +210,18 @@ class QualityRules:
         known = _constant(sorted({tuple(one.classes) for one in self.references.values()}), "array<array<double>>")
         counts, n_chars = F.col("classes"), F.col("n_chars")
         distances = F.transform(known, lambda shares: jensen_shannon_distance(counts, n_chars, shares))
-        return F.when(n_chars >= max(1, self.min_chars), F.array_min(distances))
+        return F.when(n_chars >= max(1, self.min_histogram_chars), F.array_min(distances))
 
     def _nearest(self) -> Column:
         """The language whose common words the text follows most closely, with that distance."""
-        n_plain = F.col("n_plain")
+        n_words = F.col("n_words")
 
         def with_other_words(counts: Column) -> Column:
-            return F.array_append(counts, F.aggregate(counts, n_plain, lambda rest, count: rest - count))
+            return F.array_append(counts, F.aggregate(counts, n_words, lambda rest, count: rest - count))
 
         def compared(reference: Column) -> Column:
             counts = F.transform(reference.words, lambda word: F.zeroifnull(F.col("common")[word]))
-            distance = jensen_shannon_distance(with_value(counts, with_other_words), n_plain, reference.shares)
+            distance = jensen_shannon_distance(with_value(counts, with_other_words), n_words, reference.shares)
             named = {"distance": distance, "lang": reference.lang, "n_listed": F.size(reference.words)}
             return F.struct(*(value.alias(name) for name, value in named.items()))
 
@@ -201,7 +231,9 @@ class QualityRules:
         ]
         known = _constant(histograms, "array<struct<lang: string, words: array<string>, shares: array<double>>>")
         comparable = F.col("lang").isNull() | F.col("lang").isin(list(self.references))
-        return F.when(comparable & (n_plain >= max(1, self.min_plain_words)), F.array_min(F.transform(known, compared)))
+        return F.when(
+            comparable & (n_words >= max(1, self.min_histogram_words)), F.array_min(F.transform(known, compared))
+        )
 
     def _beyond(self, distance: Column, limit: float, freedom: Column | int, size: str) -> Column:
         noise = F.try_divide(F.lit(self.noise_allowance / (8 * math.log(2))) * freedom, F.col(size))
@@ -212,7 +244,7 @@ def fit_reference(trusted: DataFrame, n_common_words: int = 20) -> LanguageRefer
     """The reference for one more language, counted over all of some texts that are known to be prose in it."""
     texts = trusted.select(F.coalesce("text", F.lit("")).alias("text"))
     classes = texts.select(F.posexplode(class_counts(F.col("text")))).groupBy("pos").sum("col").orderBy("pos").collect()
-    words = texts.select(F.explode(plain_words(F.col("text"))).alias("word"))
+    words = texts.select(F.explode(plain_words(words_of("text"))).alias("word"))
     n_chars, n_words = sum(count for _, count in classes), words.count()
     if not n_words:
         raise ValueError("a reference cannot be fitted to texts without words")

@@ -56,7 +56,10 @@ def test_junk_is_rejected_by_its_characters_or_its_words(spark):
 
 
 def test_histograms_of_short_texts_are_not_judged(spark):
-    assert verdicts(spark, [" ".join(map(str, range(n))) for n in (102, 103)]) == [True, False]
+    numbers = " ".join(f"{n:09}" for n in range(30))
+    assert len(numbers) == 299 and verdicts(spark, [numbers, numbers + "0"]) == [True, False]
+    judged = QualityRules().judge(documents(spark, [(n, prose(1, n)) for n in (49, 50)]))
+    assert judged.where("word_distance IS NOT NULL").select("doc_id").collect() == [(50,)]
 
 
 @pytest.mark.parametrize(("lang", "kept"), [("de", [True, False]), (None, [True, False]), ("fi", [True, True])])
