@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from houselights.analytics.gifting import gift_pairs
 from houselights.functions.numbers import sum_or_zero
 from houselights.graphs.components import connected_components, strong_components
+from houselights.operators.planning import broadcast_if_few
 from houselights.operators.sets import stack
 from houselights.scratch import materialize, materialize_together
 
@@ -17,7 +18,7 @@ MAX_PERSONAL_LINKS = 20
 def _personal_links(links: DataFrame, max_links: int) -> DataFrame:
     """The links of which neither end is a placeholder that many share, such as a kiosk account."""
     shared = (links.groupBy(end).count().where(F.col("count") > max_links) for end in ("uuid", "did"))
-    shared_accounts, shared_devices = materialize_together(*shared)
+    shared_accounts, shared_devices = map(broadcast_if_few, materialize_together(*shared))
     # Devices go first. Spark does not split a hot key in a join whose partitioning the next step would reuse.
     return links.join(shared_devices, "did", "left_anti").join(shared_accounts, "uuid", "left_anti")
 

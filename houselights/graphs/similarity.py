@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from houselights.functions.numbers import div
 from houselights.scratch import materialize
 
+TIERS_PER_BREADTH = 64
+
 
 def _at_least(share: Fraction, count: Column) -> Column:
     """The least whole number that is at least ``share`` of ``count``."""
@@ -22,19 +24,23 @@ def _at_least(share: Fraction, count: Column) -> Column:
 
 
 def _memberships(views: DataFrame, min_audience: int) -> DataFrame:
-    """The viewers of each large enough stream, with their ``breadth``: how many such streams they watch."""
+    """The viewers of each large enough stream, with their ``breadth``, how many such streams they watch.
+
+    Viewers are ordered by ``tier``, which parts those of one breadth by a hash.
+    """
     members = materialize(views.select("stream", "uuid").distinct(), "audiences")
     small = members.groupBy("stream").count().where(F.col("count") < min_audience)
     members = members.join(materialize(small), "stream", "left_anti")
     breadths = materialize(members.groupBy("uuid").agg(F.count("*").alias("breadth")))
-    return materialize(members.join(breadths, "uuid"), "audiences")
+    tier = F.col("breadth") * TIERS_PER_BREADTH + F.pmod(F.xxhash64("uuid"), F.lit(TIERS_PER_BREADTH))
+    return materialize(members.join(breadths, "uuid").withColumn("tier", tier), "audiences")
 
 
 def _tiers(members: DataFrame) -> DataFrame:
-    """Per stream and breadth: the audience ``size``, the ``viewers`` of that breadth and the ``rest`` above it."""
-    broadest_first = Window.partitionBy("stream").orderBy(F.desc("breadth"))
+    """Per stream and tier: the audience ``size``, the ``viewers`` of that tier and the ``rest`` above it."""
+    broadest_first = Window.partitionBy("stream").orderBy(F.desc("tier"))
     return (
-        members.groupBy("stream", "breadth")
+        members.groupBy("stream", "tier")
         .agg(F.count("*").alias("viewers"))
         .withColumn("size", F.sum("viewers").over(Window.partitionBy("stream")))
         .withColumn("rest", F.sum("viewers").over(broadest_first) - F.col("viewers"))
@@ -47,8 +53,8 @@ def _prefixes(members: DataFrame, tiers: DataFrame, min_shared: Fraction, side:
     last_tier = tiers.where((F.col("rest") < needed) & (F.col("rest") + F.col("viewers") >= needed))
     return (
         members.where("breadth > 1")
-        .join(last_tier.withColumnRenamed("breadth", "cutoff"), "stream")
-        .where("breadth <= cutoff")
+        .join(last_tier.withColumnRenamed("tier", "cutoff"), "stream")
+        .where("tier <= cutoff")
         .select("uuid", *(F.col(name).alias(f"{name}_{side}") for name in ("stream", "size", "cutoff", "rest")))
     )
 

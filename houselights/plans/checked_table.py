@@ -38,16 +38,16 @@ class CheckedTable(DayTable):
         schema = f"{self.schema}, reason string, record string"
         return DayTable(self.spark, f"{self.root}/outcome={REJECTED}", schema, self.partition_by)
 
-    def load(self, candidates: DataFrame, days: Days) -> None:
+    def load(self, candidates: DataFrame, days: Days, rebalance: bool = True) -> None:
         """Make the given days of the table and of its quarantine hold exactly their share of the candidates."""
         with self.replacing(days), self.quarantine.replacing(days):
-            self.load_partitions(candidates.where(days.covers(self.day_column)))
+            self.load_partitions(candidates.where(days.covers(self.day_column)), rebalance)
 
-    def load_partitions(self, candidates: DataFrame) -> None:
+    def load_partitions(self, candidates: DataFrame, rebalance: bool = True) -> None:
         """Replace the partitions of the table and of its quarantine that the candidates fall into, and no others."""
         outcome = F.when(F.isnull("reason"), LOADED).otherwise(REJECTED).alias("outcome")
         labelled = self.rules.with_record(candidates).select(outcome, *self.quarantine.columns)
-        overwrite_partitions(labelled, self.root, ("outcome", *self.partition_by))
+        overwrite_partitions(labelled, self.root, ("outcome", *self.partition_by), rebalance)
 
     def rejects(self, days: Days = ALL_DAYS) -> DataFrame:
         """``load_date``, ``reason``, account (``uuid``) and JSON ``record`` of each refused row."""

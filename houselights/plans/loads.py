@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 
 from houselights.days import ALL_DAYS, Days
-from houselights.operators.feeds import Feed
+from houselights.operators.feeds import PLAY_FEED, Feed
 from houselights.plans.warehouse import Warehouse
 from houselights.sources.raw import Sources
 
@@ -19,7 +19,9 @@ def load_feed(feed: Feed, sources: Sources, warehouse: Warehouse, days: Days = A
     counts what is stored.
     """
     table, audit = warehouse.facts(feed), warehouse.audit(feed)
-    table.load(feed.candidates(sources, days), days)
+    # One day's log files are even shares of one partition already, so their rows are written where they are parsed.
+    in_place = feed == PLAY_FEED and sources.log_root and days and days.first == days.last
+    table.load(feed.candidates(sources, days), days, rebalance=not in_place)
     audit.replace(table.audit(days), days)
     if empty_days := feed.days_of(days).missing_from(audit.logged_days()):
         logger.warning("%s: no source rows on %s", feed.name, empty_days)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from contextlib import closing
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -42,6 +43,11 @@ class Folder:
         """Make the folder if it does not exist."""
         self._files.mkdirs(self._path(""))
 
+    def write(self, name: str, content: bytes) -> None:
+        """Make a small file that does not exist yet."""
+        with closing(self._files.create(self._path(name), False)) as stream:
+            stream.write(content)
+
     def has(self, name: str = "") -> bool:
         """Whether a file or folder exists."""
         return self._files.exists(self._path(name))

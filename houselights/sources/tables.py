@@ -26,14 +26,15 @@ def days_in(rows: DataFrame, column: str = "date") -> Days:
     return Days.found(numbers_in(rows, column))
 
 
-def _partitioned_writer(rows: DataFrame, partition_by: Sequence[str]) -> DataFrameWriter:
+def _partitioned_writer(rows: DataFrame, partition_by: Sequence[str], rebalance: bool = True) -> DataFrameWriter:
     # Rebalancing splits a busy day over many tasks and gathers a quiet one into a single file.
-    return rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+    return (rows.hint("rebalance", *partition_by) if rebalance else rows).write.partitionBy(*partition_by)
 
 
-def overwrite_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+def overwrite_partitions(rows: DataFrame, path: str, partition_by: Sequence[str], rebalance: bool = True) -> None:
     """Replace the partitions that the rows fall into. Spark swaps them in only after every task has succeeded."""
-    _partitioned_writer(rows, partition_by).mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    writer = _partitioned_writer(rows, partition_by, rebalance)
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
 
 
 @dataclass(frozen=True)

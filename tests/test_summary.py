@@ -3,7 +3,7 @@ from dataclasses import replace
 import pytest
 
 from houselights.days import Days
-from houselights.operators.summary import Campaign, campaign_daily_summary
+from houselights.operators.summary import Campaign, campaign_daily_summary, directory_cast
 from houselights.plans.summaries import repair_summary, summary_drift, write_summary
 from houselights.views import Views
 from tests.support import comment, data_files, gift, listing, order, play, rows
@@ -45,7 +45,8 @@ def test_the_cast_may_be_a_list_or_a_table(make_sources):
         pay_order=[order(NOON)],
     )
     facts, campaign = Views(sources).engagement, Campaign.from_sources(sources, "show")
-    for cast in (campaign.cast, ["star"]):
+    assert rows(campaign_daily_summary(facts, campaign)) == [(20160717, "a", 1, 0, 0, 0, 1)]
+    for cast in (directory_cast(sources.table("live_directory")), ["star"]):
         assert rows(campaign_daily_summary(facts, replace(campaign, cast=cast))) == [(20160717, "a", 1, 0, 1, 5, 1)]
 
 
