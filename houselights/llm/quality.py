@@ -39,9 +39,8 @@ def _equal_neighbours(values: Column, equal: Callable[[Column, Column], Column])
 
     def pairs(ranked: Column) -> Column:
         following = F.slice(ranked, 2, F.size(ranked))
-        return F.flatten(
-            F.array_compact(F.zip_with(ranked, following, lambda a, b: F.when(equal(a, b), F.array(a, b))))
-        )
+        matches = F.zip_with(ranked, following, lambda a, b: F.when(equal(a, b), F.array(a, b)))
+        return F.flatten(F.array_compact(matches))
 
     return with_value(F.sort_array(values), pairs)
 
@@ -107,10 +106,8 @@ def class_counts(text: Column) -> Column:
 
 def plain_words(words: Column) -> Column:
     """Some words in lower case and without full stops or commas."""
-    joined = F.lower(F.concat_ws(" ", words))
-    return F.when(
-        F.size(words) > 0, F.split(F.replace(F.replace(joined, F.lit(".")), F.lit(",")), " ")
-    ).otherwise(words)
+    joined = F.replace(F.replace(F.lower(F.concat_ws(" ", words)), F.lit(".")), F.lit(","))
+    return F.when(F.size(words) > 0, F.split(joined, " ")).otherwise(words)
 
 
 def _tally(ranked: Column) -> Column:

@@ -18,7 +18,7 @@ from houselights.llm import frames, task_files
 from houselights.llm.batches import regroup
 from houselights.llm.warc_records import HttpResponse, Record, digest, digest_matches, read_records, record_id
 from houselights.scratch import materialize
-from houselights.session import ship_package
+from houselights.llm.shipping import ship_package
 
 GZIP_LEVEL = 1
 DAMAGE = (ValueError, EOFError, gzip.BadGzipFile, zlib.error)
