@@ -7,15 +7,16 @@ left open runs to the end of the page, which keeps the time linear on hostile in
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from html import unescape
 from typing import NamedTuple
 
 # The elements that begin a new line of text.
-_BLOCKS = (
+_BLOCKS = {
     "address", "article", "aside", "blockquote", "body", "br", "caption", "dd", "details", "div", "dl", "dt",
-    "fieldset", "figcaption", "figure", "footer", "form", "h[1-6]", "header", "hr", "li", "main", "nav", "ol", "option",
-    "p", "pre", "section", "summary", "table", "td", "th", "tr", "ul",
-)
+    "fieldset", "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hr", "li",
+    "main", "nav", "ol", "option", "p", "pre", "section", "summary", "table", "td", "th", "tr", "ul",
+}
 _FLAGS = re.IGNORECASE | re.DOTALL | re.ASCII
 _NAME_ENDS = r"(?![^\s/>])"
 _REST_OF_TAG = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?)?)*+>?"""
@@ -26,8 +27,7 @@ _NOT_MARKUP = re.compile(
 )
 _DESCRIBING_TAG = re.compile(rf"<(a|area|base|iframe|img|link|meta){_NAME_ENDS}({_REST_OF_TAG})([^<]*)", _FLAGS)
 _ATTRIBUTE = re.compile(r"""([^\s=/>]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
-_BLOCK_TAG = re.compile(rf"</?(?:{'|'.join(_BLOCKS)}){_NAME_ENDS}{_REST_OF_TAG}", _FLAGS)
-_ANY_TAG = re.compile(rf"<[/!?a-z]{_REST_OF_TAG}", _FLAGS)
+_TAG = re.compile(rf"<(?=[/!?a-zA-Z])/?([^\s/>]*+)(?:>|{_REST_OF_TAG})", re.ASCII)
 # No character has such a number, and Python refuses to read very long ones.
 _ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,}+;?")
 
@@ -46,7 +46,19 @@ def _unescape(text: str) -> str:
 
 
 def _tidy(text: str) -> str:
-    return " ".join(_unescape(text).split())
+    text = _unescape(text).strip()
+    return text if text.isprintable() and "  " not in text else " ".join(text.split())
+
+
+def _lines(markup: str) -> Iterator[str]:
+    line, *parts = _TAG.split(markup)
+    for tag, following in zip(parts[::2], parts[1::2]):
+        if line and tag.lower() in _BLOCKS:
+            yield _tidy(line)
+            line = following
+        else:
+            line += following
+    yield _tidy(line)
 
 
 def parse_page(html: str) -> Page:
@@ -55,10 +67,10 @@ def parse_page(html: str) -> Page:
     markup, metas, links = "".join(parts[::3]), [], []
     titles = (_tidy(inside) for name, inside in zip(parts[1::3], parts[2::3]) if name and name.lower() == "title")
     for tag, inside, following in _DESCRIBING_TAG.findall(markup):
-        attributes = {name.lower(): _unescape("".join(value)) for name, *value in _ATTRIBUTE.findall(inside)}
+        found = _ATTRIBUTE.findall(inside)
+        attributes = {name.lower(): _unescape(double or single or bare) for name, double, single, bare in found}
         if tag.lower() == "meta":
             metas.append(attributes)
         elif url := attributes.get("href") or attributes.get("src"):
             links.append({"tag": tag.lower(), "url": url, "text": _tidy(following) if tag in "aA" else ""})
-    lines = (_tidy(_ANY_TAG.sub("", block)) for block in _BLOCK_TAG.split(markup) if block)
-    return Page("\n".join(filter(None, lines)), next(titles, None), metas, links)
+    return Page("\n".join(filter(None, _lines(markup))), next(titles, None), metas, links)

@@ -19,8 +19,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from houselights.llm import task_files
 from houselights.llm.html_pages import Page, parse_page
-from houselights.llm.warc_files import DAMAGE, FIELD_COLUMNS, GZIP_LEVEL, list_archives, read_archives, records_in
-from houselights.llm.warc_records import HttpResponse, Record, digest, digest_matches, record_id
+from houselights.llm.warc_files import FIELD_COLUMNS, list_archives, read_archives, records_in
+from houselights.llm.warc_records import HttpResponse, Message, digest, digest_matches, gzip_record, record_id
 from houselights.scratch import materialize
 from houselights.sources.files import Folder
 
@@ -31,6 +31,7 @@ METADATA_SCHEMA = """
     title string, metas array<map<string, string>>, links array<struct<tag: string, url: string, text: string>>,
     problem string
 """
+_JSON = json.JSONEncoder(ensure_ascii=False, check_circular=False, separators=(",", ":"))
 _HTML_TYPES = ("text/html", "application/xhtml+xml")
 _REPORT_SCHEMA = pa.schema(
     {"source": "string", "stem": "string", "n_responses": "int64", "n_conversions": "int64", "error": "string"}
@@ -45,12 +46,12 @@ def _read_page(response: HttpResponse) -> Page:
     raise ValueError("the content is neither HTML nor plain text")
 
 
-def _describe(source: Record) -> tuple[dict, str | None]:
+def _describe(source: Message) -> tuple[dict, str | None]:
     """What is known of a response, and its text if it is a successful one that has any."""
     intact = digest_matches(source["WARC-Block-Digest"], source.block)
     known = {"warc_headers": source.fields, "source_digest_ok": intact}
     try:
-        response = HttpResponse.parse(source.block)
+        response = HttpResponse(source.block)
         known |= {
             "http_status": response.status,
             "http_headers": response.fields,
@@ -64,13 +65,13 @@ def _describe(source: Record) -> tuple[dict, str | None]:
     return known, page.text if 200 <= response.status < 300 else None
 
 
-def derive(source: Record, file_name: str, number: int, date: str) -> tuple[Record, Record | None]:
-    """The metadata record of the response that is the ``number``-th record of a file, and its conversion if any."""
+def _derive(source: Message, file_name: str, number: int, date: str) -> tuple[bytes, bytes | None]:
+    """The gzipped metadata record of a file's ``number``-th record, and its conversion record if it has one."""
     known, text = _describe(source)
     origin = f"{file_name} {number} {source['WARC-Record-ID']}"
     metadata_id, conversion_id = record_id(f"metadata {origin}"), record_id(f"conversion {origin}")
 
-    def record(kind: str, own_id: str, sibling_id: str | None, content_type: str, content: str) -> Record:
+    def record(kind: str, own_id: str, sibling_id: str | None, content_type: str, content: str) -> bytes:
         fields = [
             ("WARC-Type", kind),
             ("WARC-Record-ID", own_id),
@@ -82,16 +83,16 @@ def derive(source: Record, file_name: str, number: int, date: str) -> tuple[Reco
             ("WARC-Source-Payload-Digest", known.get("payload_digest")),
             ("Content-Type", content_type),
         ]
-        return Record(fields, content.encode(errors="replace"))
+        return gzip_record(fields, content.encode(errors="replace"))
 
-    described = json.dumps({"source_file": file_name, "source_record": number, **known}, ensure_ascii=False)
+    described = _JSON.encode({"source_file": file_name, "source_record": number, **known})
     if text is None:
         return record("metadata", metadata_id, None, "application/json", described), None
     conversion = record("conversion", conversion_id, None, "text/plain; charset=utf-8", text)
     return record("metadata", metadata_id, conversion_id, "application/json", described), conversion
 
 
-def _file_info(name: str, source_name: str, date: str) -> Record:
+def _file_info(name: str, source_name: str, date: str) -> bytes:
     fields = [
         ("WARC-Type", "warcinfo"),
         ("WARC-Record-ID", record_id(f"warcinfo {name} {date}")),
@@ -99,7 +100,7 @@ def _file_info(name: str, source_name: str, date: str) -> Record:
         ("WARC-Filename", name),
         ("Content-Type", "application/warc-fields"),
     ]
-    return Record(fields, f"software: houselights\r\ndescription: derived from {source_name}\r\n".encode())
+    return gzip_record(fields, f"software: houselights\r\ndescription: derived from {source_name}\r\n".encode())
 
 
 def _derive_file(path: str, source_folder: str, folder: str, date: str) -> dict:
@@ -112,16 +113,16 @@ def _derive_file(path: str, source_folder: str, folder: str, date: str) -> dict:
         task_files.create_file(f"{folder}/{stem}.wet.gz") as text_file,
     ):
         for file, kind in ((metadata_file, "wat"), (text_file, "wet")):
-            file.write(_file_info(f"{stem}.{kind}.gz", source_name, date).to_gzip_member(GZIP_LEVEL))
+            file.write(_file_info(f"{stem}.{kind}.gz", source_name, date))
         try:
             for number, source in enumerate(records_in(path)):
                 if (source["WARC-Type"] or "").lower() == "response":
-                    derived = derive(source, source_name, number, date)
+                    derived = _derive(source, source_name, number, date)
                     for file, record, count in zip((metadata_file, text_file), derived, counts):
                         if record:
-                            file.write(record.to_gzip_member(GZIP_LEVEL))
+                            file.write(record)
                             counts[count] += 1
-        except DAMAGE as damage:
+        except ValueError as damage:
             error = str(damage)
     return {"source": source_name, "stem": stem, **counts, "error": error}
 

@@ -2,26 +2,31 @@
 
 from __future__ import annotations
 
-import gzip
 import io
-import zlib
 from collections.abc import Iterator
-from itertools import chain, islice
+from functools import partial
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from houselights.llm import frames, task_files
+from houselights.llm import task_files
 from houselights.llm.batches import regroup
-from houselights.llm.warc_records import HttpResponse, Record, digest, digest_matches, read_records, record_id
-from houselights.scratch import materialize
 from houselights.llm.shipping import ship_package
+from houselights.llm.warc_records import (
+    HttpResponse,
+    Message,
+    digest,
+    digest_matches,
+    gunzip,
+    gzip_record,
+    read_records,
+    record_id,
+)
+from houselights.scratch import materialize
 
-GZIP_LEVEL = 1
-DAMAGE = (ValueError, EOFError, gzip.BadGzipFile, zlib.error)
 # The columns that :func:`read_archives` fills from named fields.
 FIELD_COLUMNS = {
     "warc_type": "WARC-Type",
@@ -43,11 +48,10 @@ def list_archives(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.format("binaryFile").options(**options).load(folder).select("path")
 
 
-def records_in(path: str) -> Iterator[Record]:
-    """Stream the records of one archive, gzipped or not. Raises one of :data:`DAMAGE` where it is damaged."""
-    with task_files.open_file(path) as file:
-        stream = io.BufferedReader(file, 1 << 20)
-        yield from read_records(gzip.GzipFile(fileobj=stream) if stream.peek(2)[:2] == b"\x1f\x8b" else stream)
+def records_in(path: str) -> Iterator[Message]:
+    """Stream the records of one archive, gzipped or not. Raises ``ValueError`` where it is damaged."""
+    with io.BufferedReader(task_files.open_file(path), 1 << 20) as file:
+        yield from read_records(gunzip(iter(partial(file.read, 1 << 14), b"")))
 
 
 def _record_rows(path: str) -> Iterator[dict]:
@@ -56,7 +60,7 @@ def _record_rows(path: str) -> Iterator[dict]:
             named = {column: record[field] for column, field in FIELD_COLUMNS.items()}
             intact = digest_matches(record["WARC-Block-Digest"], record.block)
             yield {"path": path, **named, "digest_ok": intact, "fields": record.fields, "block": record.block}
-    except DAMAGE as damage:
+    except ValueError as damage:
         yield {"path": path, "block": b"", "error": str(damage)}
 
 
@@ -85,9 +89,9 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     return list_archives(spark, folder).mapInArrow(read, schema)
 
 
-def _response_record(name: str, url: str | None, date: str | None, message: bytes | None) -> Record:
+def _response_record(name: str, url: str | None, date: str | None, message: bytes | None) -> bytes:
     try:
-        payload_digest = digest(HttpResponse.parse(message or b"").block)
+        payload_digest = digest(HttpResponse(message or b"").block)
     except ValueError:
         payload_digest = None
     fields = [
@@ -98,30 +102,25 @@ def _response_record(name: str, url: str | None, date: str | None, message: byte
         ("WARC-Payload-Digest", payload_digest),
         ("Content-Type", "application/http; msgtype=response"),
     ]
-    return Record(fields, message or b"")
+    return gzip_record(fields, message or b"")
 
 
-def write_responses(captures: DataFrame, folder: str, file_bytes: int = 64 << 20) -> DataFrame:
+def write_responses(captures: DataFrame, folder: str) -> DataFrame:
     """Archive rows of ``url``, ISO 8601 ``date`` and binary HTTP ``message`` in a new or empty folder.
 
-    Returns each file's ``name`` and ``n_records``. A null leaves its field out or the block empty, and a line break in
-    a field becomes a space. Repeated rows become records with different ids.
+    As with Spark's own writers, each partition becomes a file and nothing is shuffled. Returns each file's ``name``
+    and ``n_records``. A null leaves its field out or the block empty. Repeated rows become records with different ids.
     """
     folder = task_files.new_folder(captures.sparkSession, folder)
-    n_files = frames.count_shares(captures, frames.total_bytes(captures, "message"), file_bytes)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for portion in regroup(batches, "message", _BATCH_BYTES) for row in portion.to_pylist())
-        for first in islice(rows, 1):
-            name = f"responses-{first['task']:06d}.warc.gz"
-            with task_files.create_file(f"{folder}/{name}") as file:
-                for number, row in enumerate(chain([first], rows), 1):
-                    record = _response_record(f"{name} {number}", row["url"], row["date"], row["message"])
-                    file.write(record.to_gzip_member(GZIP_LEVEL))
-            yield pa.record_batch({"name": [name], "n_records": [number]})
-
-    # Round robin keeps the files even whatever the hosts and copies are. Sorting makes each file the same every time.
-    columns = ["url", "date", "message"]
-    dealt = captures.select(columns).repartition(n_files).sortWithinPartitions(columns)
-    written = dealt.withColumn("task", F.spark_partition_id()).mapInArrow(write, "name string, n_records long")
-    return materialize(written, "archives")
+        name, number = f"responses-{TaskContext.get().partitionId():06d}.warc.gz", 0
+        with task_files.create_file(f"{folder}/{name}") as file:
+            for portion in regroup(batches, "message", _BATCH_BYTES):
+                for capture in zip(*portion.to_pydict().values()):
+                    file.write(_response_record(f"{name} {number}", *capture))
+                    number += 1
+        yield pa.record_batch({"name": [name], "n_records": [number]})
+
+    written = captures.select("url", "date", "message").mapInArrow(write, "name string, n_records long")
+    return materialize(written, "archives").where("n_records > 0")

@@ -2,32 +2,39 @@
 
 from __future__ import annotations
 
-import base64
 import codecs
 import hashlib
 import re
-import uuid
 import zlib
-from collections.abc import Iterator
-from dataclasses import dataclass
-from functools import cached_property
-from typing import BinaryIO
+from collections.abc import Iterable, Iterator
+from itertools import chain, product
 
 # A compressed body that would grow beyond this is reported instead of being unpacked.
 MAX_INFLATED_BYTES = 256 << 20
+MAX_HEAD_BYTES = 16 << 20
 
-_LINE_BREAKS = re.compile(r"[\r\n]")
+Fields = list[tuple[str, str | None]]
+
+_BASE32_PAIRS = ["".join(pair) for pair in product("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", repeat=2)]
 _FOLD = re.compile(r"\r?\n[ \t]+")
-_END_OF_HEAD = re.compile(rb"\r?\n\r?\n")
+_RECORD_HEAD = re.compile(rb"\s*+(WARC/)?[^\n]*+\n((?:[^\r\n][^\n]*+\n)*+)\r?\n")
+_END_OF_HEAD = re.compile(rb"\n\r?\n")
 _STATUS_LINE = re.compile(rb"HTTP/\d(?:\.\d)? +(\d{3})\b")
 _CHUNK_SIZE = re.compile(rb"(?:\r?\n)?([0-9a-fA-F]+)[^\n]*\n")
 _CHARSET = re.compile(r"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE | re.ASCII)
 _BYTE_ORDER_MARKS = {codecs.BOM_UTF8: "utf-8-sig", codecs.BOM_UTF16_LE: "utf-16", codecs.BOM_UTF16_BE: "utf-16"}
 
 
+def _base32(data: bytes) -> str:
+    """Base 32 without padding, two characters at a time. The standard library takes longer for this than for SHA-1."""
+    bits = 8 * len(data)
+    number = int.from_bytes(data) << 10
+    return "".join([_BASE32_PAIRS[number >> shift & 1023] for shift in range(bits, 0, -10)])[: -(-bits // 5)]
+
+
 def digest(content: bytes) -> str:
     """The labelled digest that web archives customarily use."""
-    return "sha1:" + base64.b32encode(hashlib.sha1(content).digest()).decode()
+    return "sha1:" + _base32(hashlib.sha1(content).digest())
 
 
 def digest_matches(stated: str | None, content: bytes) -> bool | None:
@@ -35,77 +42,100 @@ def digest_matches(stated: str | None, content: bytes) -> bool | None:
     algorithm, _, value = (stated or "").lower().partition(":")
     if algorithm not in ("md5", "sha1", "sha256", "sha512"):
         return None
-    actual = hashlib.new(algorithm, content).digest()
-    return value == actual.hex() or value.rstrip("=") == base64.b32encode(actual).decode().lower().rstrip("=")
+    actual = getattr(hashlib, algorithm)(content).digest()
+    return value == actual.hex() or value.rstrip("=").upper() == _base32(actual)
 
 
 def record_id(name: str) -> str:
-    """An id that follows from a name, so that a repeated task writes the same records."""
-    return f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, name)}>"
+    """A UUID that follows from a name, so that a repeated task writes the same records."""
+    drawn = hashlib.sha1(name.encode(errors="replace")).hexdigest()
+    return f"<urn:uuid:{drawn[:8]}-{drawn[8:12]}-8{drawn[13:16]}-8{drawn[17:20]}-{drawn[20:32]}>"
 
 
-def _parse_fields(head: str) -> list[tuple[str, str]]:
-    parts = (line.partition(":") for line in _FOLD.sub(" ", head).split("\n"))
+def _parse_fields(head: str) -> Fields:
+    if "\n " in head or "\n\t" in head:
+        head = _FOLD.sub(" ", head)
+    parts = [line.partition(":") for line in head.split("\n")]
     return [(name.strip(), value.strip(" \t\r")) for name, colon, value in parts if colon]
 
 
-@dataclass(frozen=True)
-class _Message:
-    fields: list[tuple[str, str | None]]
-    block: bytes
+class Message:
+    """A WARC record or an HTTP message: its named fields in order, and its block."""
 
-    @cached_property
-    def _by_name(self) -> dict[str, str | None]:
-        return {name.lower(): value for name, value in reversed(self.fields)}
+    def __init__(self, fields: Fields, block: bytes):
+        self.fields, self.block = fields, block
+        self._by_name = {name.lower(): value for name, value in reversed(fields)}
 
     def __getitem__(self, name: str) -> str | None:
         """The first value of a field, whatever the case of its name."""
         return self._by_name.get(name.lower())
 
 
-class Record(_Message):
-    """A WARC record: its named fields in order, and its block."""
-
-    def to_gzip_member(self, level: int) -> bytes:
-        """The record, compressed on its own so that a reader can seek to it. Fields without a value are left out."""
-        fields = [*self.fields, ("WARC-Block-Digest", digest(self.block)), ("Content-Length", str(len(self.block)))]
-        head = "".join(f"{name}: {_LINE_BREAKS.sub(' ', value)}\r\n" for name, value in fields if value is not None)
-        return zlib.compress(b"WARC/1.1\r\n%b\r\n%b\r\n\r\n" % (head.encode(), self.block), level, wbits=31)
-
-
-def read_records(stream: BinaryIO) -> Iterator[Record]:
+def gzip_record(fields: Fields, block: bytes, level: int = 1) -> bytes:
+    """A record with its digest and length, compressed on its own so that a reader can seek to it.
+
+    Fields without a value are left out, and a line break in a value becomes a space.
+    """
+    lines = [f"{name}: {value}".replace("\r", " ").replace("\n", " ") for name, value in fields if value is not None]
+    head = "\r\n".join(["WARC/1.1", *lines, f"WARC-Block-Digest: {digest(block)}", f"Content-Length: {len(block)}"])
+    return zlib.compress(b"%b\r\n\r\n%b\r\n\r\n" % (head.encode(), block), level, wbits=31)
+
+
+def gunzip(chunks: Iterable[bytes]) -> Iterator[bytes]:
+    """The contents of a stream of gzip members, or the stream itself if it is not compressed."""
+    chunks, member = iter(chunks), None
+    first = next(chunks, b"")
+    if not first.startswith(b"\x1f\x8b"):
+        yield from chain([first], chunks)
+        return
+    for chunk in chain([first], chunks):
+        while chunk:
+            member = zlib.decompressobj(31) if member is None or member.eof else member
+            try:
+                yield member.decompress(chunk)
+            except zlib.error as error:
+                raise ValueError("the compressed stream is damaged") from error
+            chunk = member.unused_data
+    if not member.eof:
+        raise ValueError("the compressed stream is cut off")
+
+
+def read_records(chunks: Iterable[bytes]) -> Iterator[Message]:
     """The records of an uncompressed stream, one at a time. Raises ``ValueError`` where the stream is malformed."""
-    for line in stream:
-        if line.isspace():
-            continue
-        if not line.startswith(b"WARC/"):
-            raise ValueError("a record does not begin with a version line")
-        head = []
-        while (line := stream.readline()).strip(b"\r\n"):
-            head.append(line)
-        fields = _parse_fields(b"".join(head).decode(errors="replace"))
-        length = next((value for name, value in fields if name.lower() == "content-length"), "")
-        if not (length.isdecimal() and int(length) < 2**31):
-            raise ValueError("a record has no usable length")
-        block = stream.read(int(length))
-        if len(block) < int(length):
-            raise ValueError("a record is cut off")
-        yield Record(fields, block)
-
-
-@dataclass(frozen=True)
-class HttpResponse(_Message):
-    """An HTTP response. Its block is the body as it was sent."""
-
-    status: int
-
-    @classmethod
-    def parse(cls, message: bytes) -> HttpResponse:
+    held, record, length = bytearray(), None, 0
+    for chunk in chunks:
+        held += chunk
+        while True:
+            if record is None:
+                if not (head := _RECORD_HEAD.match(held)):
+                    break
+                record = Message(_parse_fields(head[2].decode(errors="replace")), b"")
+                if not (head[1] and (record["Content-Length"] or "").isdecimal()):
+                    raise ValueError("a record lacks its version line or its length")
+                length = int(record["Content-Length"])
+                del held[: head.end()]
+            if len(held) < length:
+                break
+            record.block = bytes(held[:length])
+            del held[:length]
+            yield record
+            record = None
+        if record is None and len(held) > MAX_HEAD_BYTES:
+            raise ValueError("a record's head does not end")
+    if record or held.strip():
+        raise ValueError("a record is cut off")
+
+
+class HttpResponse(Message):
+    """An HTTP response with its ``status``. Its block is the body as it was sent."""
+
+    def __init__(self, message: bytes):
         status, end = _STATUS_LINE.match(message), _END_OF_HEAD.search(message)
         if not status or not end:
             raise ValueError("the block is not an HTTP response")
         head = message[: end.start()].decode("latin-1").partition("\n")[2]
-        return cls(_parse_fields(head), message[end.end() :], int(status[1]))
+        super().__init__(_parse_fields(head), message[end.end() :])
+        self.status = int(status[1])
 
     @property
     def media_type(self) -> str:

@@ -1,7 +1,8 @@
 """Derivative records say what their responses say, and point back to them. All pages and ids here are made up."""
 
+import base64
 import gzip
-import io
+import hashlib
 import time
 import zlib
 
@@ -10,7 +11,7 @@ import pytest
 from houselights.llm.html_pages import parse_page
 from houselights.llm.warc_derivatives import build_derivatives, read_derivatives
 from houselights.llm.warc_files import read_archives, write_responses
-from houselights.llm.warc_records import HttpResponse, digest, digest_matches, read_records
+from houselights.llm.warc_records import HttpResponse, digest, digest_matches, gunzip, read_records
 from tests.llm import corpora
 from tests.llm.corpora import documents, in_order
 
@@ -53,6 +54,21 @@ def test_digests_have_their_customary_spelling():
     assert digest(b"") == "sha1:3I42H3S6NNFQ2MSVX7XZKYAYSCX5QBYJ"
     stated = (digest(b""), "MD5:d41d8cd98f00b204e9800998ecf8427e", digest(b"x"), "crc:1", None)
     assert [digest_matches(one, b"") for one in stated] == [True, True, False, None, None]
+    for name in ("md5", "sha256", "sha512"):
+        assert digest_matches(f"{name}:{base64.b32encode(hashlib.new(name, b'x').digest()).decode()}", b"x")
+
+
+def test_a_stream_gives_its_whole_records_wherever_it_is_cut_into_chunks_or_cut_off():
+    members = [gzip.compress(record(number, b"\r\n\r\n" * number)) for number in range(3)]
+    stream = b"".join(members)
+    for size in (2, 7, 1000):
+        chunks = [stream[start : start + size] for start in range(0, len(stream), size)]
+        assert [len(one.block) for one in read_records(gunzip(chunks))] == [0, 4, 8]
+    for damaged in (
+        members[0] + members[1][:5], members[0] + members[1][:-3], members[0] + b"junk", b"no\narchive\n\n"
+    ):
+        with pytest.raises(ValueError):
+            list(read_records(gunzip([damaged])))
 
 
 @pytest.mark.parametrize(
@@ -68,7 +84,7 @@ def test_digests_have_their_customary_spelling():
     ],
 )
 def test_codings_and_charsets_are_undone(message):
-    assert HttpResponse.parse(message).text() == "café"
+    assert HttpResponse(message).text() == "café"
 
 
 def test_derivatives_of_a_handwritten_archive(spark, tmp_path):
@@ -113,7 +129,7 @@ def test_derivatives_of_a_handwritten_archive(spark, tmp_path):
     for content in contents[0].values():
         while content:
             member = zlib.decompressobj(31)
-            assert len(list(read_records(io.BytesIO(member.decompress(content))))) == 1
+            assert len(list(read_records([member.decompress(content)]))) == 1
             content = member.unused_data
 
 
