@@ -33,9 +33,9 @@ class ShardedLinks:
         return self.rows.join(copies.withColumnRenamed("node", "src").hint("merge"), _join_keys(self.hubs))
 
     def pass_on(self, amounts: DataFrame) -> DataFrame:
-        """The stored ``amount`` that each ``node`` receives when every link carries its ``chance`` of its source's."""
+        """The ``amount`` that each ``node`` receives when every link carries its ``chance`` of its source's."""
         carried = self.leaving(amounts).selectExpr("dst AS node", "amount * chance AS amount")
-        return materialize(carried.groupBy("node").agg(F.sum("amount").alias("amount")))
+        return carried.groupBy("node").agg(F.sum("amount").alias("amount"))
 
 
 def _join_keys(hubs: Sequence[int]) -> list[str]:

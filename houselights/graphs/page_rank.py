@@ -24,7 +24,7 @@ from houselights.functions.numbers import sum_or_zero
 from houselights.graphs.links import ShardedLinks, sharded_links, with_chances
 from houselights.graphs.numbering import number_graph
 from houselights.operators.sets import stack
-from houselights.scratch import materialize
+from houselights.scratch import Workspace, materialize
 
 PASSES_PER_CYCLE = 12
 PASSES = tuple(f"pass_{n}" for n in range(PASSES_PER_CYCLE + 1))
@@ -34,11 +34,12 @@ def _pass_residual(sharded: ShardedLinks, state: DataFrame) -> DataFrame:
     """Each node's ``score`` and, as ``pass_n``, what reaches it when the residual is passed on for the n-th time."""
     amounts = state.selectExpr("node", "residual AS amount")
     parts = [state.selectExpr("node", "score", f"residual AS {PASSES[0]}")]
-    for name in PASSES[1:]:
-        amounts = sharded.pass_on(amounts)
-        parts.append(amounts.withColumnRenamed("amount", name))
-    columns = (sum_or_zero(name).alias(name) for name in ("score", *PASSES))
-    return materialize(stack(*parts).groupBy("node").agg(*columns))
+    with Workspace(state.sparkSession, "passes") as work:
+        for name in PASSES[1:]:
+            amounts = work.store(sharded.pass_on(amounts))
+            parts.append(amounts.withColumnRenamed("amount", name))
+        columns = (sum_or_zero(name).alias(name) for name in ("score", *PASSES))
+        return materialize(stack(*parts).groupBy("node").agg(*columns))
 
 
 def _weighted_sum(weights: np.ndarray, terms: Sequence[str]) -> Column:

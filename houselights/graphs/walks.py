@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from houselights.graphs.links import reverse, sharded_links, with_chances
 from houselights.graphs.numbering import number_graph
-from houselights.scratch import scratch_folder
+from houselights.scratch import Workspace, materialize, scratch_folder
 from houselights.sources.literals import literal_table
 
 
@@ -43,7 +43,7 @@ def reach_probability(links: DataFrame, goal: str, moves: int) -> DataFrame:
     stay_at_goal = literal_table(spark, [(end, end, 1.0)], "src bigint, dst bigint, chance double")
     backward = reverse(with_chances(graph.links.where(F.col("src") != end))).union(stay_at_goal)
     reaching = literal_table(spark, [(end, 1.0)], "node bigint, amount double")
-    with sharded_links(backward) as sharded:
-        for _ in range(moves):
-            reaching = sharded.pass_on(reaching)
+    with sharded_links(backward) as sharded, Workspace(spark, "moves") as work:
+        for moves_left in reversed(range(moves)):
+            reaching = (work.store if moves_left else materialize)(sharded.pass_on(reaching))
     return graph.named(reaching).selectExpr("node", "least(coalesce(amount, 0D), 1D) AS probability")
