@@ -121,4 +121,6 @@ class BatchEncoder:
 @lru_cache(maxsize=1)
 def encoder_for(definition: str) -> BatchEncoder:
     """The worker's encoder, which keeps its pieces from one task to the next."""
+    # A task has one core, and the library's own threads only add to its time.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return BatchEncoder(definition)
