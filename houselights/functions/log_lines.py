@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from houselights.functions.binding import with_value
-from houselights.functions.json_objects import END_MARK, keep_number_spelling
+from houselights.functions.json_objects import END_MARK
 from houselights.functions.numbers import div
 
 FIELD_COUNT = 8
@@ -25,17 +25,13 @@ def may_report_play(line: Column) -> Column:
 
 
 def wrap_payload(payload: Column) -> Column:
-    """A payload as the JSON text ``[events, [mark]]``, with its numbers kept as they are spelled.
+    """A payload as the JSON text ``[events, [mark]]``.
 
     The mark is an event whose ``act`` shows that nothing trails the payload. Its ``idx`` is set for a lone object.
     """
-
-    def wrapped(text: Column) -> Column:
-        lone_object = F.concat(F.lit("[["), text, F.lit(f'],[{{"act":"{END_MARK}","idx":""}}]]'))
-        array = F.concat(F.lit("["), text, F.lit(f',[{{"act":"{END_MARK}"}}]]'))
-        return F.when(F.ltrim(text).startswith("{"), lone_object).otherwise(array)
-
-    return with_value(keep_number_spelling(payload), wrapped)
+    lone_object = F.concat(F.lit("[["), payload, F.lit(f'],[{{"act":"{END_MARK}","idx":""}}]]'))
+    array = F.concat(F.lit("["), payload, F.lit(f',[{{"act":"{END_MARK}"}}]]'))
+    return F.when(F.ltrim(payload).startswith("{"), lone_object).otherwise(array)
 
 
 def parse_payload(wrapped: Column) -> Column:

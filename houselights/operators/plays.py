@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from houselights.functions import log_lines
+from houselights.functions.json_objects import keep_number_spelling
 from houselights.functions.platforms import PLAY_PLATFORMS, platform_code
 from houselights.functions.text import default_blank
 from houselights.operators.planning import evaluate_once
@@ -37,9 +38,10 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """Add each ``line``'s ``stamp``, ``ip`` and ``events``, and whether it is ``well_formed`` with eight fields."""
     stamp, ip, payload = log_lines.line_fields(F.col("fields"))
     fields = lines.withColumn("fields", F.split("line", "\t")).withColumns(
-        {"stamp": stamp, "ip": ip, "well_formed": payload.isNotNull(), "wrapped": log_lines.wrap_payload(payload)}
+        {"stamp": stamp, "ip": ip, "well_formed": payload.isNotNull(), "payload": keep_number_spelling(payload)}
     )
-    return evaluate_once(fields, log_lines.parse_payload(F.col("wrapped")).alias("events"))
+    wrapped = fields.withColumn("wrapped", log_lines.wrap_payload(F.col("payload")))
+    return evaluate_once(wrapped, log_lines.parse_payload(F.col("wrapped")).alias("events"))
 
 
 def _read_lines(lines: DataFrame, platforms: Mapping[str, str], keep: Sequence[str] = ()) -> DataFrame:
