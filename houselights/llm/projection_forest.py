@@ -28,9 +28,9 @@ from pyspark.sql import functions as F
 from houselights.llm import arrays, groups
 from houselights.llm.batches import ArrowColumn
 from houselights.llm.frames import LAST_ID
-from houselights.llm.shipping import ship_package
 from houselights.operators.sets import stack
 from houselights.scratch import Workspace, materialize
+from houselights.shipping import ship_package
 
 # A node picks its plane from so many, which every worker draws alike.
 _PLANES = 1 << 12

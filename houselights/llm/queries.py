@@ -77,3 +77,10 @@ def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies among the training sequences, with a checksum of its ids."""
     return recipe.TIERED_PACKER.pack(_table(spark, sf_dir, "documents", "doc_id", "text")).index()
+
+
+def nearest_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Index all embeddings, and find the 20 with the largest inner product for each whose id is divisible by 20."""
+    embeddings = _table(spark, sf_dir, "embeddings", "vec_id", "embedding")
+    index = recipe.PERMUTATION_INDEXER.build(embeddings, scratch_folder(spark, "permutation-index"))
+    return index.search(embeddings.where("vec_id % 20 = 0"), k=20)

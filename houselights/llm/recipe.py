@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from houselights.llm.hard_negatives import HardNegativeMiner
 from houselights.llm.jaccard import JaccardJoin
 from houselights.llm.mixing import BlockMixer
 from houselights.llm.packing import TieredPacker
+from houselights.llm.permutation_index import PermutationIndexer
+from houselights.llm.prefix_trie import TrieBuilder
 from houselights.llm.projection_forest import ProjectionForest
 from houselights.llm.quality import QualityRules
 from houselights.llm.substring_dedup import SubstringDedup
@@ -25,3 +28,7 @@ BLOCK_MIXER = BlockMixer(share=1.0, max_epochs=3)
 
 TOKEN_WRITER = TokenWriter("word_bpe_49k.json", end_id=2)
 TIERED_PACKER = TieredPacker("byte_bpe_50k.json", end_id=1, tiers=(256, 512, 1024, 2048))
+
+PERMUTATION_INDEXER = PermutationIndexer()
+HARD_NEGATIVE_MINER = HardNegativeMiner(positives=5, negatives=10, least_percent=30, most_percent=90, scale=256)
+TRIE_BUILDER = TrieBuilder()

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from houselights.llm import arrays, frames
 from houselights.llm.batches import pack, unpack
-from houselights.llm.shipping import ship_package
+from houselights.shipping import ship_package
 
 SHARD_BYTES = 4 << 20
 SPAN_SCHEMA = "shard long, starts binary, ends binary"

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
-from houselights.llm.shipping import ship_package
+from houselights.shipping import ship_package
 from houselights.sources.files import Folder
 
 

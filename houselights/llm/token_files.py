@@ -29,9 +29,9 @@ from pyspark.sql import functions as F
 from houselights.llm import arrays, frames, task_files
 from houselights.llm.batches import pack, regroup
 from houselights.llm.huffman import CanonicalCode, limited_code_lengths
-from houselights.llm.shipping import ship_package
 from houselights.llm.tokenizing import broadcast_tokenizer, encoder_for
 from houselights.scratch import Workspace
+from houselights.shipping import ship_package
 from houselights.sources.files import Folder
 
 MAGIC = b"HUFFIDS1"

@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 
 from houselights.llm import arrays
 from houselights.llm.batches import ArrowColumn, pack, unpack
-from houselights.llm.shipping import ship_package
+from houselights.shipping import ship_package
 
 MAX_REMEMBERED_BYTES = 24 << 20
 _TEXT_BYTES_AT_ONCE = 1 << 17

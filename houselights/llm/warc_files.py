@@ -14,7 +14,6 @@ from pyspark.sql.types import StructType
 
 from houselights.llm import task_files
 from houselights.llm.batches import regroup
-from houselights.llm.shipping import ship_package
 from houselights.llm.warc_records import (
     HttpResponse,
     Message,
@@ -26,6 +25,7 @@ from houselights.llm.warc_records import (
     record_id,
 )
 from houselights.scratch import materialize
+from houselights.shipping import ship_package
 
 # The columns that :func:`read_archives` fills from named fields.
 FIELD_COLUMNS = {
