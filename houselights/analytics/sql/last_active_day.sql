@@ -1,3 +1,3 @@
--- The last plausible day on which anybody played, commented or gifted.
+-- The day with which the history of plays, comments and gifts ends.
 SELECT date, strptime(date::VARCHAR, '%Y%m%d')::DATE AS day
-FROM (SELECT greatest(max(date), 20160717) AS date FROM user_daily_summary WHERE date <= 20380120)
+FROM (SELECT coalesce(max(date), 20160717) AS date FROM history_ends WHERE kind = 'visits')

@@ -1,6 +1,5 @@
 WITH ending AS (
-    SELECT max(date) AS date
-    FROM (SELECT date FROM last_active_day UNION ALL SELECT date FROM payment_events)
+    SELECT coalesce(max(date), 20160717) AS date FROM history_ends WHERE kind = 'visits and payments'
 ), visitors AS (
     SELECT uuid, day, CASE WHEN gift_num > 0 THEN 'gifted' WHEN barrage_num > 0 THEN 'commented' ELSE 'watched' END AS step
     FROM user_days

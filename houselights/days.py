@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Collection, Iterable, Iterator
+from collections.abc import Collection, Iterable, Iterator, Mapping
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -53,6 +54,22 @@ def days_between(first: int, last: int) -> int:
     return (to_date(last) - to_date(first)).days
 
 
+def last_filled_day(rows_by_day: Mapping[int, int], least_percent: int = 1, longest_silence: int = 366) -> int | None:
+    """The day with which a history ends, not counting the stray rows that broken clocks have dated later.
+
+    Silences of over ``longest_silence`` days cut the calendar into stretches, and the history is the one with the most
+    rows. It ends on its last day that has ``least_percent`` as many rows as the day of an average row.
+    """
+    stretches: list[dict[int, int]] = []
+    for previous, day in pairwise([None, *sorted(filter(_is_real, rows_by_day))]):
+        if previous is None or days_between(previous, day) > longest_silence:
+            stretches.append({})
+        stretches[-1][day] = rows_by_day[day]
+    history = max(stretches, key=lambda stretch: sum(stretch.values()), default={})
+    total, squares = sum(history.values()), sum(count**2 for count in history.values())
+    return max((day for day, count in history.items() if 100 * count * total >= least_percent * squares), default=None)
+
+
 def _days_of_run(first: int, last: int) -> list[int]:
     return [first] if first == last else [add_days(first, n) for n in range(days_between(first, last) + 1)]
 
@@ -126,6 +143,10 @@ class Days:
         ends = [*(start - 1 for start, _ in self.runs), OPEN_END]
         return Days(tuple((start, end) for start, end in zip(starts, ends) if start <= end))
 
+    def overlaps(self, other: Days) -> bool:
+        """Whether any day is selected in both."""
+        return any(later[0] <= earlier[1] for earlier, later in pairwise(sorted(self.runs + other.runs)))
+
     def missing_from(self, seen: Collection[int] | Days) -> Days:
         """The selected days that were not seen. An open selection reaches only from the first seen day to the last."""
         expected = Days.spanning(seen) if self.is_open else self
@@ -158,3 +179,4 @@ class Days:
 
 
 ALL_DAYS = Days(((OPEN_START, OPEN_END),))
+NO_DAYS = Days(())

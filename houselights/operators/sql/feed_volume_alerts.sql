@@ -8,7 +8,7 @@ WITH facts AS (
     SELECT day::DATE AS day, strftime(day, '%Y%m%d')::INT AS date
     FROM generate_series(DATE '2016-07-17', DATE '2038-01-20', INTERVAL 1 DAY) days(day)
 ), reached AS (
-    SELECT * FROM history WHERE date <= (SELECT max(date) FROM history SEMI JOIN facts USING (date))
+    SELECT * FROM history WHERE date <= (SELECT date FROM history_ends WHERE kind = 'facts')
 ), calendar AS (
     SELECT *, unnest(range(24))::INT AS hour
     FROM (SELECT *, unnest(['plays', 'comments', 'gifts', 'payments', 'live_views']) AS source FROM reached)

@@ -10,7 +10,7 @@ WITH watched AS (
     SELECT strftime(day, '%Y%m%d')::INT AS date
     FROM generate_series(DATE '2016-08-01', DATE '2038-01-20', INTERVAL 1 DAY) days(day)
 ), reached AS (
-    SELECT * FROM history WHERE date <= (SELECT max(date) FROM history SEMI JOIN live_view_events USING (date))
+    SELECT * FROM history WHERE date <= (SELECT date FROM history_ends WHERE kind = 'live views')
 ), counted AS (
     SELECT ['host_names', 'host_session_names', 'room_names'][due.stream_type] AS job, date,
         (SELECT count(*) FROM watched WHERE (stream_type, date) = (due.stream_type, due.date)) AS ids,

@@ -6,8 +6,8 @@ from dataclasses import KW_ONLY, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from houselights.days import Days
-from houselights.defaults import CAMPAIGN_ACTIVITY, HISTORY_START, MODEL_CUTOFF, SEASON
+from houselights.days import EPOCH_DAYS, Days, last_filled_day
+from houselights.defaults import CAMPAIGN_ACTIVITY, HISTORY, HISTORY_START, MODEL_CUTOFF, SEASON
 from houselights.operators import feeds, names
 from houselights.operators.catalog import video_catalog
 from houselights.operators.page_flow import REPORT_WEEK, ReportScope
@@ -18,7 +18,6 @@ from houselights.plans.warehouse import Warehouse
 from houselights.scratch import materialize
 from houselights.session import spread
 from houselights.sources.raw import Sources
-from houselights.sources.tables import days_in
 
 
 @dataclass(frozen=True)
@@ -54,11 +53,12 @@ class Views:
         return Campaign.from_sources(self.sources, self.campaign_activity)
 
     def days_reached_by(self, *tables: DataFrame) -> Days:
-        """The period, or without one the whole history up to the last plausible ``date`` of some tables."""
+        """The period, or without one the whole history as far as the ``date`` of some tables really reaches."""
         if self.period:
             return self.period
-        seen = days_in(stack(*(table.select("date") for table in tables)))
-        return Days.spanning([HISTORY_START, *seen]).clip(first=HISTORY_START)
+        dates = stack(*(table.select("date") for table in tables)).where(HISTORY.clip(*EPOCH_DAYS).covers("date"))
+        end = last_filled_day(dict(dates.groupBy("date").count().collect()))
+        return Days.between(HISTORY_START, end or HISTORY_START)
 
     def raw(self, name: str) -> DataFrame:
         """One raw input."""

@@ -1,6 +1,6 @@
 import pytest
 
-from houselights.days import ALL_DAYS, Days, add_days, previous_day
+from houselights.days import ALL_DAYS, Days, add_days, last_filled_day, previous_day
 from tests.support import evaluate
 
 
@@ -41,3 +41,10 @@ def test_a_selection_and_its_others_divide_the_days(spark):
     assert evaluate(spark, chosen.covers("x"), "int", days) == [day in chosen for day in days] == expected
     assert evaluate(spark, ~chosen.others().covers("x"), "int", days) == expected
     assert not ALL_DAYS.others()
+
+
+def test_stray_rows_do_not_move_the_end_of_a_history():
+    august = dict.fromkeys(range(20160801, 20160821), 500)
+    assert last_filled_day(august | {20160821: 4, 20161399: 900, 20170105: 1, 20300101: 600}) == 20160820
+    assert last_filled_day(august | {20160915: 5}) == 20160915
+    assert last_filled_day({20160801: 1, 20240101: 9}) == 20240101 and last_filled_day({}) is None
