@@ -17,6 +17,7 @@ from houselights.analytics import (
     traffic,
     watching,
 )
+from houselights.analytics.playback_sessions import rebuild_plays
 from houselights.days import ALL_DAYS
 from houselights.defaults import HISTORY
 from houselights.operators.summary import directory_cast
@@ -82,6 +83,11 @@ def playback_quality(spark: SparkSession, data: Data) -> DataFrame:
     return playback.playback_quality(views.sources.play_lines(), views.period or HISTORY)
 
 
+def playback_sessions(spark: SparkSession, data: Data) -> DataFrame:
+    """Every play rebuilt from the players' events: when and how it ended, its time to first frame and its stalls."""
+    return rebuild_plays(Views.of(spark, data).raw("player_event"))
+
+
 def peak_concurrent_viewers(spark: SparkSession, data: Data) -> DataFrame:
     """Per channel and day, the most viewers who watched at once, when that was, and the minutes watched."""
     return watching.peak_concurrent_viewers(watching.watch_spans(Views.of(spark, data).plays))

@@ -86,6 +86,11 @@ def minute_at(index: str | Column) -> Column:
     return F.timestamp_add("MINUTE", index, _epoch())
 
 
+def millisecond_at(epoch_ms: Column) -> Column:
+    """Epoch milliseconds as a timestamp in UTC."""
+    return F.timestamp_add("MILLISECOND", epoch_ms, _epoch())
+
+
 def minutes_to(moment: str | Column) -> Column:
     """The :func:`minute_index` of a timestamp."""
     day = F.unix_date(_column(moment).cast("date")).cast("bigint")

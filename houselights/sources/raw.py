@@ -42,6 +42,7 @@ RAW_SCHEMAS = {
     ),
     "video_day": "stat_date int, bid string, vid bigint, vv bigint",
     "media_catalog": "id bigint, kind string, title string, pid bigint, rootid bigint",
+    "player_event": "load_date int, play_id bigint, event_ms bigint, act string, did string, source_id string",
 }
 
 

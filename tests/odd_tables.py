@@ -134,6 +134,22 @@ def _reply(draw: _Draw, response_id: int) -> dict:
     return {"response_id": response_id, "fetched_at": moment(draw.choice(DAYS[1:5])), "body": body}
 
 
+def _player_event(draw: _Draw) -> dict:
+    """Events a few minutes apart, so that ties and silences of just about half an hour are common."""
+    noon = 1000 * epoch("2016-08-01 12:00")
+    usual = noon + 60_000 * draw.choice([0, 0, 1, 10, 29, 30, 31, 59, 60, 61, 90, 120]) + draw.choice([0, 0, 1])
+    edges = [1000 * epoch(day) + shift for day in ("2016-07-17", "2038-01-01") for shift in (-1, 0)]
+    acts = [*["aplay", "frame", "buffer"] * 6, *["resume", "heartbeat"] * 2, "error", "stop", "STOP", "seek", None]
+    return draw.record(
+        load_date=[20160801, 20160805],
+        play_id=[*range(150), None],
+        event_ms=[*[usual] * 60, *edges, 0, noon // 1000, 2**63 - 1, None],
+        act=acts,
+        did=["a", "B", "", None],
+        source_id=CHANNELS,
+    )
+
+
 def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
     """Records for every raw table."""
     draw = _Draw(seed)
@@ -173,4 +189,5 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
             for kind, size in (("video", 20), ("collection", 3), ("class", 3))
             for number in range(size)
         ],
+        "player_event": draw.with_repeats([_player_event(draw) for _ in range(3000)]),
     }

@@ -1,10 +1,12 @@
 """The ready-made reports on a few raw rows at the edges of their rules, with every result worked out by hand."""
 
+import datetime as dt
+
 import pytest
 
 from houselights.defaults import CAMPAIGN_ACTIVITY
 from houselights.query_index import ready_made_queries
-from tests.support import comment, epoch, gift, listing, order, play, reply, rows, view
+from tests.support import comment, epoch, gift, listing, moment, order, play, reply, rows, view
 
 D1, D2, D3 = 20160801, 20160802, 20160803
 NOON = "2016-08-01 12:00"
@@ -320,10 +322,10 @@ def test_reports_without_a_fixed_calendar_reach_as_far_as_the_data(run):
         *visits(a="08-28 09-04 09-17", b="08-28 09-04"),
         play("2016-09-04 13:00", "a", lid="1"),
         play("9999-12-31 12:00"),
+        play("2030-01-01 12:00"),
     ]
-    tables = {
-        "play_log": plays, "pay_order": [order("2016-09-17 12:00")], "live_channel": channels((CAMPAIGN_ACTIVITY, "1"))
-    }
+    orders = [order("2016-09-17 12:00"), order("2031-01-01 12:00", "b")]
+    tables = {"play_log": plays, "pay_order": orders, "live_channel": channels((CAMPAIGN_ACTIVITY, "1"))}
     assert run("growth_accounting", **tables) == [
         (20160828, 2, 0, 0, 0), (20160904, 0, 2, 0, 0), (20160911, 0, 1, 0, 1)
     ]
@@ -333,9 +335,11 @@ def test_reports_without_a_fixed_calendar_reach_as_far_as_the_data(run):
 
 def test_the_monitors_reach_as_far_as_the_data(run):
     orders = [order(f"2016-09-{day:02} 12:00") for day in [*range(1, 11), 10] for _ in range(40)]
-    assert run("feed_volume_alerts", pay_order=orders)[-1] == ("payments", 20160910, 12, 80, 40, "surge")
-    statuses = run("name_load_status", live_hour_fact=[view(20160902, "1")], live_directory=[listing("user", 1, "Ann")])
-    assert [row for row in statuses if row[1] == 20160902] == [
+    alerts = run("feed_volume_alerts", pay_order=[*orders, order("2030-01-01 12:00")])
+    assert alerts[-1] == ("payments", 20160910, 12, 80, 40, "surge")
+    views = [view(20160902, "1"), view(20300101, "1")]
+    statuses = run("name_load_status", live_hour_fact=views, live_directory=[listing("user", 1, "Ann")])
+    assert [row for row in statuses if row[1] >= 20160902] == [
         ("host_names", 20160902, "loaded", 1, 1),
         ("host_session_names", 20160902, "no ids", 0, 0),
         ("room_names", 20160902, "no ids", 0, 0),
@@ -352,3 +356,29 @@ def test_playback_counts_every_event_of_a_line_that_was_sent_twice_once(run):
     assert run("playback_quality", play_log=lines + others) == [
         (D1, "", "iphone", "4.5", 0, 0, 0, 0, 0, None), (D1, "7", "tv", "1", 2, 2, 1, 2, 1, 0.5),
     ]
+
+
+def test_a_play_is_followed_across_half_hours_until_its_end_or_a_longer_silence(run):
+    def events(play_id, script, **fields):
+        steps = (step.split("@") for step in script.split())
+        timed = ({"act": act, "event_ms": 1000 * epoch(NOON) + round(60_000 * float(at))} for act, at in steps)
+        return [{"load_date": D1, "play_id": play_id, **event, **fields} for event in timed]
+
+    def after(minutes):
+        return moment(NOON) + dt.timedelta(minutes=minutes)
+
+    stalling = "stop@-1 aplay@0 buffer@1 frame@2 buffer@20 buffer@50 frame@55 heartbeat@80 buffer@81 buffer@81 error@85"
+    assert run(
+        "playback_sessions",
+        player_event=[
+            *events(1, f"{stalling} stop@85 resume@86", did="d"),
+            *events(2, "aplay@0 frame@0 buffer@0 resume@0 buffer@29 frame@31 resume@61.00002", did="b", source_id="1"),
+            *events(2, "aplay@0", did="B", source_id="2"),
+            *events(3, "frame@-1 aplay@0 buffer@1 STOP@2 stop@3 frame@4"),
+            *events(4, "frame@0 stop@1"),
+        ],
+    ) == [
+        (1, "d", "", after(0), after(85), "error", 120_000, 2, 64 * 60_000),
+        (2, "B", "2", after(0), after(31), "silent", 0, 2, 2 * 60_000),
+        (3, "", "", after(0), after(3), "stop", None, 0, 0),
+    ]
