@@ -7,7 +7,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from houselights.days import EPOCH_DAYS, add_days
+from houselights.days import EPOCH_DAYS
 from houselights.defaults import HISTORY
 from houselights.functions.numbers import sum_or_zero
 from houselights.functions.times import day_number, epoch_moment, minutes_to
@@ -15,7 +15,7 @@ from houselights.operators.ranking import top_per_key
 from houselights.operators.sets import stack
 from houselights.operators.summary import filter_identified
 from houselights.session import cached
-from houselights.sources.tables import DayTable, days_in
+from houselights.sources.tables import DayTable, numbers_in
 from houselights.streaming.inbox import Inbox
 from houselights.streaming.job import StreamJob
 from houselights.streaming.journal import Journal
@@ -77,7 +77,10 @@ def match_gifts(payments: DataFrame, gifts: DataFrame) -> DataFrame:
 
 
 class PaymentGiftMatch(StreamJob):
-    """Pairs top-ups with the gifts that follow them. A pair is appended when the later of its two rows arrives."""
+    """Pairs top-ups with the gifts that follow them. A pair is appended when the later of its two rows arrives.
+
+    Both kinds of event are filed by hour, and a micro-batch reads only the hours of its own and those next to them.
+    """
 
     COLUMNS = (
         "date int, uuid string, paid_at timestamp_ntz, paid_amount bigint, "
@@ -98,11 +101,12 @@ class PaymentGiftMatch(StreamJob):
         return filter_identified(events).where(HISTORY.clip(*EPOCH_DAYS).covers("date"))
 
     def absorb(self, arrivals: DataFrame, batch: int) -> None:
-        events = self._journal("events", self.COLUMNS)
+        events = self._journal("hourly_events", f"hour_index int, {self.COLUMNS}", slot="hour_index")
         is_payment, is_gift = F.isnotnull("paid_at"), F.isnotnull("gifted_at")
-        with cached(arrivals) as new:
-            nearby_days = {add_days(day, shift) for day in days_in(new) for shift in (-1, 0, 1)}
-            old = events.read(nearby_days, before=batch)
+        hour = F.floor(minutes_to(F.coalesce("paid_at", "gifted_at")) / 60).cast("int")
+        with cached(arrivals.withColumn("hour_index", hour)) as new:
+            nearby = {own + shift for own in numbers_in(new, "hour_index") for shift in (-1, 0, 1)}
+            old = events.read(nearby, before=batch)
             pairs = stack(
                 match_gifts(new.where(is_payment), stack(old, new).where(is_gift)),
                 match_gifts(old.where(is_payment), new.where(is_gift)),

@@ -241,3 +241,14 @@ def test_a_journal_reads_few_parts_however_many_micro_batches_it_holds(spark, tm
         entries.record(spark.sql(f"SELECT {D1} AS date, {batch} AS n"), batch)
     assert rows(entries.read(), "n") == [(n,) for n in range(10)] and len(entries.read().inputFiles()) == 2
     assert rows(entries.read([D1, D2], before=8), "n") == [(n,) for n in range(8)] and entries.read([]).isEmpty()
+
+
+def test_a_late_top_up_reads_only_the_hours_next_to_it(spark, inbox, tmp_path):
+    job = PaymentGiftMatch(spark, str(tmp_path / "job"))
+    deliver(inbox, 1, {"gift_eventlist": [gift(f"2016-08-01 {hour}:10") for hour in range(10, 15)]})
+    job.start(inbox).awaitTermination()
+    earliest, *_, latest = sorted(data_files(f"{job.root}/hourly_events"))
+    spoil(f"{job.root}/hourly_events", [earliest, latest])
+    deliver(inbox, 2, {"pay_order": [order("2016-08-01 12:50")]})
+    job.start(inbox).awaitTermination()
+    assert rows(job.result(), "gifted_at") == [(moment("2016-08-01 13:10"),)]
