@@ -16,7 +16,7 @@ from houselights.plans import jobs
 from houselights.plans.campaigns import CampaignSummaries
 from houselights.plans.databases import publish_snapshot, publish_table
 from houselights.plans.erasure import erase_accounts
-from houselights.plans.loads import replay_rejects
+from houselights.plans.loads import reconcile_loads, replay_rejects
 from houselights.plans.nightly import run_nightly
 from houselights.plans.page_report import export_page_report
 from houselights.plans.summaries import late_user_days, repair_summary, summary_drift
@@ -58,7 +58,7 @@ def _sources(args: Namespace) -> Sources:
 
 
 def _warehouse(args: Namespace) -> Warehouse:
-    return Warehouse(_session(), args.warehouse, args.campaign)
+    return Warehouse(_session(), args.warehouse, args.campaign, args.run_name or args.command)
 
 
 def _period(args: Namespace) -> Days | None:
@@ -160,6 +160,17 @@ def stream(args: Namespace) -> None:
     job.start(Inbox(_sources(args), args.inbox, options)).awaitTermination()
 
 
+def compact(args: Namespace) -> None:
+    """Merge the small files in the closed load days of the play table that a stream fills."""
+    merged = PlayIngest(_session(), args.out).compact(args.last_closed_day, args.first)
+    print(f"files were merged on: {merged or 'no day'}")
+
+
+def reconcile(args: Namespace) -> None:
+    """Show each load day's audit record beside the rows that are stored and quarantined."""
+    _deliver(reconcile_loads(_warehouse(args), _period(args) or ALL_DAYS), args)
+
+
 def query(args: Namespace) -> None:
     """Run a ready-made query."""
     sources = _sources(args)

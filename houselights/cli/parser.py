@@ -7,6 +7,7 @@ from collections.abc import Callable
 from functools import partial
 
 from houselights.cli import commands
+from houselights.days import OPEN_START
 from houselights.defaults import CAMPAIGN_ACTIVITY, HISTORY_START, MODEL_CUTOFF, TIME_ZONE
 from houselights.operators.feeds import FEEDS_BY_NAME
 from houselights.operators.page_flow import ReportScope
@@ -36,6 +37,7 @@ def _sources(parser: ArgumentParser, required: bool = True) -> None:
 def _warehouse(parser: ArgumentParser, required: bool = True) -> None:
     parser.add_argument("--warehouse", required=required, help="root folder of the warehouse")
     parser.add_argument("--campaign", default=CAMPAIGN_ACTIVITY, help="activity that the campaign tables follow")
+    parser.add_argument("--run-name", help="name of this run in the audit records; by default that of the command")
 
 
 def _period(parser: ArgumentParser, required: bool = True) -> None:
@@ -74,6 +76,7 @@ def build_parser() -> ArgumentParser:
 
     command("check", commands.check, _optional(_sources), _warehouse, _period)
     command("repair", commands.repair, _optional(_sources), _warehouse, _period)
+    command("reconcile", commands.reconcile, _warehouse, _optional(_period), _result)
 
     erase = command("erase", commands.erase, _warehouse, _result)
     erase.add_argument("accounts", help="Parquet table with the uuid of each account")
@@ -99,6 +102,11 @@ def build_parser() -> ArgumentParser:
     stream.add_argument("--interval", help="as in '5 minutes'; without it the job stops when the inbox is read")
     stream.add_argument("--batch-bytes", type=int, help="work off a backlog in micro-batches of this size per feed")
 
+    compact = command("compact", commands.compact)
+    compact.add_argument("last_closed_day", type=int)
+    compact.add_argument("--first", type=int, default=OPEN_START, help="first load day to look at")
+    compact.add_argument("--out", required=True, help="folder of the play_ingest stream")
+
     query = command("query", commands.query, _sources, _optional(_warehouse), _optional(_period), _result)
     query.add_argument("name", choices=ready_made_queries(), metavar="name")
     query.add_argument("--cutoff", type=int, default=MODEL_CUTOFF, help="last day that the models learn from")

@@ -16,6 +16,8 @@ from houselights.operators.filters import filter_view_days
 from houselights.operators.live_views import HOST, HOST_SESSION, ROOM, STREAM_TYPES
 from houselights.operators.sets import stack_labelled
 
+TALLY_SCHEMA = "id bigint, name string, ambiguous boolean"
+
 
 def _entries(directory: DataFrame, kind: str) -> DataFrame:
     return directory.where(F.col("kind") == kind).select("id", "uid", F.col("display_name").alias("name"))
@@ -63,6 +65,17 @@ def drop_ambiguous_ids(names: DataFrame) -> DataFrame:
     return _ids_with_one_row(names.select("id", "name").distinct())
 
 
+def tally_names(names: DataFrame) -> DataFrame:
+    """Per ``id``, whether it is ``ambiguous`` for having several names, and else its ``name``. Null counts as a name.
+
+    Rows of an earlier tally may be among the names. The outcome does not depend on order, grouping or repetition.
+    """
+    lowest, highest = F.min(F.struct("name")), F.max(F.struct("name"))
+    was_ambiguous = F.count_if("ambiguous") > 0 if "ambiguous" in names.columns else F.lit(False)
+    ambiguous = was_ambiguous | (lowest != highest)
+    return names.groupBy("id").agg(F.when(~ambiguous, lowest["name"]).alias("name"), ambiguous.alias("ambiguous"))
+
+
 def host_names(records: DataFrame, directory: DataFrame, days: Days = ALL_DAYS) -> DataFrame:
     """``id`` and ``name`` of the watched hosts that have exactly one name."""
     hosts = watched_ids(watched_streams(records, [HOST], days)).select("id").distinct()

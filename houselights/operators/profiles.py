@@ -65,14 +65,14 @@ def null_default_birthday(profiles: DataFrame) -> DataFrame:
     return profiles.withColumn("birthday", F.nullif("birthday", F.lit(DEFAULT_BIRTHDAY)))
 
 
-def current_profiles(entries: DataFrame, known: DataFrame | None = None) -> DataFrame:
-    """The most recent entry of each user, and when the user was first answered.
+def current_profiles(entries: DataFrame) -> DataFrame:
+    """The most recent entry of each user, and when the user was first answered."""
+    identified = null_default_birthday(entries.where(F.col("uuid") != ""))
+    return latest_profiles(identified.withColumn("first_fetched_at", F.col("fetched_at")))
 
-    ``known`` is an earlier result to merge into. The outcome does not depend on the order or repetition of merges.
-    """
-    rows = null_default_birthday(entries.where(F.col("uuid") != "")).withColumn("first_fetched_at", F.col("fetched_at"))
-    if known is not None:
-        rows = known.unionByName(rows.select(known.columns))
+
+def latest_profiles(rows: DataFrame) -> DataFrame:
+    """Merge stacked :func:`current_profiles`. The outcome does not depend on the order or repetition of merges."""
     latest = rows.groupBy("uuid").agg(
         F.max(F.struct(*RECENCY, *ATTRIBUTES)).alias("entry"), F.min("first_fetched_at").alias("first_fetched_at")
     )

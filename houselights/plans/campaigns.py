@@ -9,16 +9,14 @@ from pyspark.sql import functions as F
 
 from houselights.days import Days
 from houselights.defaults import HISTORY
-from houselights.operators.summary import SUMMARY_SCHEMA
+from houselights.operators.sets import stack
 from houselights.plans.summaries import drift_between, summary_changes
 from houselights.plans.warehouse import Warehouse
 from houselights.scratch import materialize
-from houselights.sources.files import Folder
 from houselights.sources.literals import literal_table
-from houselights.sources.tables import overwrite_partitions
+from houselights.sources.publishing import Edit
 
 CAMPAIGN_DAY = ["activity_id", "date"]
-_SCHEMA = f"activity_id string, {SUMMARY_SCHEMA}"
 
 
 @dataclass(frozen=True)
@@ -32,16 +30,14 @@ class CampaignSummaries:
 
     def read(self, days: Days = HISTORY) -> DataFrame:
         """The stored rows of some days."""
-        spark, root = self.warehouse.spark, self.warehouse.campaign_summaries_root
-        if not Folder(spark, root).has():
-            return literal_table(spark, [], _SCHEMA)
+        store, columns = self.warehouse.campaign_summary.publisher, self.warehouse.campaign_summary.columns
+        scans = store.scans(days, ["activity_id", *columns]) or [literal_table(store.spark, [], store.schema)]
         # Spark files an empty partition value as a null one.
-        stored = spark.read.schema(_SCHEMA).parquet(root).fillna({"activity_id": ""})
-        return stored.where(days.covers("date")).select("activity_id", *self.warehouse.campaign_summary.columns)
+        return stack(*scans).fillna({"activity_id": ""})
 
     def write(self, rows: DataFrame) -> None:
         """Replace the days of the campaigns that the rows fall into, and no others."""
-        overwrite_partitions(rows, self.warehouse.campaign_summaries_root, CAMPAIGN_DAY)
+        self.warehouse.campaign_summary.publisher.publish(Edit(rows))
 
     def check(self, fresh: DataFrame, days: Days = HISTORY) -> DataFrame:
         """The campaigns and days whose stored rows differ from the fresh ones, and by how much. Nothing is written."""

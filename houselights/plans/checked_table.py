@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 from houselights.days import ALL_DAYS, Days
 from houselights.operators.quality import BAD_VALUE, TableRules, load_audit
 from houselights.operators.sets import stack
-from houselights.sources.tables import DayTable, days_in, overwrite_partitions
+from houselights.sources.publishing import Edit, Publisher
+from houselights.sources.tables import DayTable, days_in
 
 LOADED, REJECTED = "loaded", "rejected"
+# The note in which a table's pointer keeps the number of the last micro-batch that it took in.
+LAST_BATCH = "batch"
 
 
 @dataclass(frozen=True)
@@ -21,33 +24,60 @@ class CheckedTable(DayTable):
     """A table in ``<root>/outcome=loaded`` with its quarantine beside it in ``<root>/outcome=rejected``.
 
     To Spark the two are partitions of one output. A load therefore reads and parses its source once, caches nothing,
-    and commits the good and the bad rows together.
+    and publishes the good and the bad rows together.
     """
 
-    root: str = field(kw_only=True)
     rules: TableRules = field(kw_only=True)
 
     @classmethod
     def below(cls, spark: SparkSession, root: str, rules: TableRules, partition_by: tuple[str, ...]) -> CheckedTable:
         """The table with the given rules below a root folder."""
-        return cls(spark, f"{root}/outcome={LOADED}", rules.schema, partition_by, root=root, rules=rules)
+        schema = f"outcome string, {rules.schema}, reason string, record string"
+        both = Publisher(spark, root, schema, ("outcome", *partition_by), partition_by[0])
+        return cls(spark, f"{root}/outcome={LOADED}", rules.schema, partition_by, shared=both, rules=rules)
+
+    @property
+    def root(self) -> str:
+        return self.publisher.root
 
     @cached_property
     def quarantine(self) -> DayTable:
         """The refused rows, each with its ``reason`` and a JSON ``record`` of its values."""
         schema = f"{self.schema}, reason string, record string"
-        return DayTable(self.spark, f"{self.root}/outcome={REJECTED}", schema, self.partition_by)
+        return DayTable(self.spark, f"{self.root}/outcome={REJECTED}", schema, self.partition_by, shared=self.shared)
+
+    def with_columns(self, **types: str) -> CheckedTable:
+        """The same table with further columns, which its other readers do not see."""
+        rules = replace(self.rules, columns={**self.rules.columns, **types})
+        return self.below(self.spark, self.root, rules, self.partition_by)
+
+    def _sorted_out(self, recorded: DataFrame) -> DataFrame:
+        outcome = F.when(F.isnull("reason"), LOADED).otherwise(REJECTED).alias("outcome")
+        return recorded.select(outcome, *self.quarantine.columns)
 
     def load(self, candidates: DataFrame, days: Days, rebalance: bool = True) -> None:
         """Make the given days of the table and of its quarantine hold exactly their share of the candidates."""
-        with self.replacing(days), self.quarantine.replacing(days):
-            self.load_partitions(candidates.where(days.covers(self.day_column)), rebalance)
+        recorded = self.rules.with_record(candidates.where(days.covers(self.day_column)))
+        self.publisher.publish(Edit(self._sorted_out(recorded), days, rebalance=rebalance))
 
-    def load_partitions(self, candidates: DataFrame, rebalance: bool = True) -> None:
-        """Replace the partitions of the table and of its quarantine that the candidates fall into, and no others."""
-        outcome = F.when(F.isnull("reason"), LOADED).otherwise(REJECTED).alias("outcome")
-        labelled = self.rules.with_record(candidates).select(outcome, *self.quarantine.columns)
-        overwrite_partitions(labelled, self.root, ("outcome", *self.partition_by), rebalance)
+    def add_batch(self, candidates: DataFrame, batch: int) -> None:
+        """Add the candidates of a stream's micro-batch, unless they are there already.
+
+        The batch's number is published together with its rows, so a repeated batch is recognised in whatever files
+        those rows lie by then.
+        """
+        last = self.publisher.log.latest().notes.get(LAST_BATCH, -1)
+        if batch < last:
+            raise ValueError(f"{self.root} holds micro-batch {last} but got {batch}; was the checkpoint lost?")
+        if batch == last:
+            self.publisher.settled(ALL_DAYS)
+        else:
+            rows = self._sorted_out(self.rules.with_record(candidates))
+            self.publisher.publish(Edit(rows, adds=True, notes={LAST_BATCH: batch}))
+
+    def candidates(self, days: Days = ALL_DAYS) -> DataFrame:
+        """The stored rows and the refused ones together, as of one moment. A stored row's ``reason`` is null."""
+        return self.publisher.observe(days, lambda _: stack(self.read(days), self.quarantine.read(days)))
 
     def rejects(self, days: Days = ALL_DAYS) -> DataFrame:
         """``load_date``, ``reason``, account (``uuid``) and JSON ``record`` of each refused row."""
@@ -56,8 +86,7 @@ class CheckedTable(DayTable):
 
     def audit(self, days: Days = ALL_DAYS) -> DataFrame:
         """The candidates and loaded rows of each stored day. The table's rows are counted from Parquet footers."""
-        stored = stack(self.read(days), self.quarantine.read(days))
-        return load_audit(stored.withColumn("load_date", F.col(self.day_column)))
+        return load_audit(self.candidates(days).withColumn("load_date", F.col(self.day_column)))
 
     def replay(self, days: Days = ALL_DAYS) -> Days:
         """Move the quarantined rows that pass the present rules into the table, and return the days that got some.
@@ -66,12 +95,13 @@ class CheckedTable(DayTable):
         """
         if self.rules.confidential:
             raise ValueError("this quarantine lacks the confidential values; run the table's job again instead")
-        rechecked = self.rules.check(self.quarantine.read(days), bad_value=F.col("reason") == BAD_VALUE)
-        cured = self.rules.accepted(rechecked)
-        cured_days = days_in(cured, self.day_column)
-        # Equal rows get equal verdicts, so the table can hold a cured row only from a replay that was stopped.
-        whole_row = F.struct(*self.columns).alias("_row")
-        kept = self.read(cured_days).select("*", whole_row).join(cured.select(whole_row), "_row", "left_anti")
-        self.overwrite_partitions(stack(kept, cured))
-        self.quarantine.replace(rechecked.where(F.isnotnull("reason")), cured_days)
-        return cured_days
+
+        def plan(_) -> Edit | None:
+            rechecked = self.rules.check(self.quarantine.read(days), bad_value=F.col("reason") == BAD_VALUE)
+            if not (cured_days := days_in(self.rules.accepted(rechecked), self.day_column)):
+                return None
+            judged = rechecked.withColumn("record", F.when(F.isnotnull("reason"), F.col("record")))
+            rows = stack(self.read(cured_days), judged.where(cured_days.covers(self.day_column)))
+            return Edit(self._sorted_out(rows), cured_days)
+
+        return self.publisher.update(days, plan)

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from houselights.days import to_date
+from houselights.days import ALL_DAYS, to_date
 from houselights.operators.gifts import GIFTS
 from houselights.operators.sets import stack, stack_labelled
 from houselights.plans.checked_table import CheckedTable
@@ -18,6 +19,8 @@ from houselights.scratch import materialize
 from houselights.session import run_together
 from houselights.sources.tables import DayTable, days_in
 
+logger = logging.getLogger(__name__)
+
 ERASED_JOBS = (*LOAD_JOBS, *SUMMARY_JOBS, *NEW_USER_JOBS)
 
 
@@ -55,6 +58,7 @@ def _marked_calls(calls: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def _erase(table: DayTable, mark: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Rewrite the days that hold a marked row, and return every ``day`` with its deleted and blanked rows."""
+    table.publisher.settled(ALL_DAYS)
     counts = (F.count_if(name).alias(f"rows_{name}") for name in ("deleted", "blanked"))
     found = materialize(mark(table.read()).groupBy(F.col(table.day_column).alias("day")).agg(*counts), "erasure")
     if days := days_in(found.where("rows_deleted + rows_blanked > 0"), "day"):
@@ -79,6 +83,9 @@ def erase_accounts(warehouse: Warehouse, accounts: DataFrame) -> DataFrame:
         erasures[calls.path] = partial(_erase, calls, partial(_marked_calls, accounts=accounts))
     found = dict(zip(erasures, run_together(warehouse.spark, erasures.values())))
     warehouse.profiles.erase(accounts)
+    tables += [warehouse.profile_requests, warehouse.profile_responses, warehouse.profiles.buckets]
+    for folder in sorted({folder for table in tables for folder in table.publisher.leftovers()}):
+        logger.warning("%s was left by a stopped run and may still name the accounts; remove it", folder)
 
     def counts(table: DayTable) -> DataFrame:
         return stack(found[table.path], table.read().selectExpr(f"{table.day_column} AS day", "1 AS rows_left"))

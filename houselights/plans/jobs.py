@@ -16,8 +16,9 @@ from houselights.plans.new_users import NewUserTables
 from houselights.plans.profiles import refresh_profiles
 from houselights.plans.summaries import write_summary
 from houselights.plans.warehouse import Warehouse
+from houselights.sources.keyed_tables import KeyedTable
 from houselights.sources.raw import Sources
-from houselights.sources.tables import DayTable, SnapshotTable
+from houselights.sources.tables import DayTable
 
 
 @dataclass(frozen=True)
@@ -29,7 +30,7 @@ class Job:
 
     name: str
     run: Callable[[Sources, Warehouse, Days], None]
-    table: Callable[[Warehouse], DayTable | SnapshotTable]
+    table: Callable[[Warehouse], DayTable | KeyedTable]
     needs: tuple[str, ...] = ()
     per_campaign: bool = False
     advance: Callable[[Sources, Warehouse, Days], None] | None = None

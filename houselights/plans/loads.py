@@ -3,33 +3,89 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from houselights.days import ALL_DAYS, Days
-from houselights.operators.feeds import PLAY_FEED, Feed
+from houselights.operators.feeds import FEEDS, PLAY_FEED, Feed
+from houselights.operators.plays import play_candidates
+from houselights.operators.sets import stack_labelled
 from houselights.plans.warehouse import Warehouse
+from houselights.session import run_together, spread
+from houselights.sources.literals import literal_table
+from houselights.sources.log_files import LOADED
+from houselights.sources.logs import LogFiles
 from houselights.sources.raw import Sources
+from houselights.sources.tables import days_in
 
 logger = logging.getLogger(__name__)
 
 
 def load_feed(feed: Feed, sources: Sources, warehouse: Warehouse, days: Days = ALL_DAYS) -> None:
-    """Replace some load days of a feed's table, quarantine and audit, in one pass over the source.
+    """Replace some load days of a feed's table, quarantine and audit, parsing the source once.
 
-    Nothing is swapped in before the whole source is read, so a failed read changes nothing. The audit comes last and
-    counts what is stored.
+    Nothing is published before the whole source is read, so a failed read changes nothing. The audit comes last and
+    counts what is stored. Other runs may load other days meanwhile.
     """
-    table, audit = warehouse.facts(feed), warehouse.audit(feed)
-    # One day's log files are even shares of one partition already, so their rows are written where they are parsed.
-    in_place = feed == PLAY_FEED and sources.log_root and days and days.first == days.last
-    table.load(feed.candidates(sources, days), days, rebalance=not in_place)
-    audit.replace(table.audit(days), days)
-    if empty_days := feed.days_of(days).missing_from(audit.logged_days()):
+    records = [partial(record_audit, feed, warehouse, days)]
+    if feed.name == PLAY_FEED.name and sources.log_root:
+        records.append(partial(warehouse.log_manifest.replace, _load_log_files(feed, sources, warehouse, days), days))
+    else:
+        warehouse.facts(feed).load(feed.candidates(sources, days), days)
+    audited_days, *_ = run_together(warehouse.spark, records)
+    if empty_days := feed.days_of(days).missing_from(audited_days):
         logger.warning("%s: no source rows on %s", feed.name, empty_days)
 
 
+def load_feeds(sources: Sources, warehouse: Warehouse, days: Days = ALL_DAYS) -> None:
+    """:func:`load_feed` for all five feeds, side by side."""
+    run_together(warehouse.spark, (partial(load_feed, feed, sources, warehouse, days) for feed in FEEDS))
+
+
+def _load_log_files(feed: Feed, sources: Sources, warehouse: Warehouse, days: Days) -> DataFrame:
+    """Load the sound files of some days, and return the manifest of all. Each stored row keeps its ``file_name``."""
+    files = LogFiles.inspect(sources.spark, sources.log_root, days)
+    table, file = warehouse.facts(feed).with_columns(file_name="string"), ["load_date", "file_name"]
+    candidates = play_candidates(spread(files.lines()), sources.platforms.plays, keep=["file_name"])
+    # One day's log files are even shares of one partition already, so their rows are written where they are parsed.
+    table.load(candidates, days, rebalance=not days or days.first != days.last)
+    counts = {"candidate_rows": F.count("*"), "loaded_rows": F.count_if(F.isnull("reason"))}
+    stored = table.candidates(days).groupBy(file).agg(*(count.alias(name) for name, count in counts.items()))
+    accounted = files.manifest().join(stored, file, "left")
+    return accounted.withColumns({name: F.when(F.col("status") == LOADED, F.zeroifnull(name)) for name in counts})
+
+
+def record_audit(feed: Feed, warehouse: Warehouse, days: Days) -> list[int]:
+    """Count some stored days of a feed into its audit, under the name of this run, and return those with rows."""
+    audit = warehouse.audit(feed)
+    records = [(*counts, warehouse.run) for counts in warehouse.facts(feed).audit(days).collect()]
+    audit.replace(literal_table(warehouse.spark, records, audit.schema), days)
+    return [load_date for load_date, *_ in records]
+
+
+def reconcile_loads(warehouse: Warehouse, days: Days = ALL_DAYS) -> DataFrame:
+    """Each feed's audit records beside the ``stored_rows`` and ``rejected_rows`` that its tables really hold.
+
+    The two agree unless a run has stopped between its rows and its audit, or accounts were erased since.
+    """
+
+    def compared(feed: Feed) -> DataFrame:
+        counted = ("loaded_rows AS stored_rows", "candidate_rows - loaded_rows AS rejected_rows")
+        stored = warehouse.facts(feed).audit(days).selectExpr("load_date", *counted)
+        records = warehouse.audit(feed).read().select("load_date", "run", "candidate_rows", "loaded_rows")
+        both = records.where(days.covers("load_date")).join(stored, "load_date", "full")
+        return both.fillna(0, ["stored_rows", "rejected_rows"])
+
+    reports = run_together(warehouse.spark, (partial(compared, feed) for feed in FEEDS))
+    return stack_labelled("source", {feed.name: report for feed, report in zip(FEEDS, reports)})
+
+
 def replay_rejects(feed: Feed, warehouse: Warehouse, days: Days = ALL_DAYS) -> Days:
     """Load the quarantined rows that pass a feed's present rules, without its source. Returns the changed load days."""
-    table = warehouse.facts(feed)
-    changed_days = table.replay(days)
-    warehouse.audit(feed).replace(table.audit(days), days)
+    changed_days = warehouse.facts(feed).replay(days)
+    counts = warehouse.facts(feed).audit(days)
+    recorded = warehouse.audit(feed).read().select(counts.columns)
+    record_audit(feed, warehouse, days_in(counts.subtract(recorded), "load_date"))
     return changed_days

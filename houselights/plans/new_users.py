@@ -7,13 +7,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from houselights.days import ALL_DAYS, Days
+from houselights.days import Days
 from houselights.defaults import HISTORY
 from houselights.operators.new_users import first_seen, new_user_candidates
 from houselights.operators.sets import stack
 from houselights.plans.checked_table import CheckedTable
 from houselights.scratch import materialize
-from houselights.sources.tables import DayTable, SnapshotTable, days_in
+from houselights.sources.keyed_tables import BucketedDayTable, KeyedTable
+from houselights.sources.tables import DayTable, days_in
 
 
 def write_new_users(summary: DataFrame, profiles: DataFrame, table: CheckedTable, days: Days = HISTORY) -> None:
@@ -32,27 +33,30 @@ class NewUserTables(NamedTuple):
     """A new-user table with what it is made from. ``first_days`` registers every user, with a profile or without."""
 
     summary: DayTable
-    profiles: SnapshotTable
-    first_days: DayTable
+    profiles: KeyedTable
+    first_days: BucketedDayTable
     table: CheckedTable
 
     def rebuild(self, days: Days) -> None:
         """Make the register anew from the summary's whole history, and replace some days of the table."""
         users = materialize(first_seen(self.summary.read()), "first-days")
         write_new_users(users, self.profiles.read(), self.table, days)
-        self.first_days.replace(users, ALL_DAYS)
+        self.first_days.refill(users)
 
     def advance(self, days: Days) -> None:
         """Take in the days on which the summary has gained rows, without reading any other day of it.
 
-        A user who turns out to have come earlier leaves their former day. The register is written last, so a run that
-        is started again after a stop finds the same days to redo.
+        Those days' users are sent to the register's buckets, so the register itself is never shuffled. A user who turns
+        out to have come earlier leaves their former day. The register is written last, so a run that is started again
+        after a stop finds the same days to redo.
         """
-        if self.first_days.read().isEmpty():
+        if not self.first_days.is_filled:
             return self.rebuild(Days.since(days.first))
         active = materialize(first_seen(self.summary.read(days)), "active-users")
-        known = materialize(self.first_days.read().join(active.withColumnRenamed("date", "seen_on"), "uuid"))
+        self.first_days.make_room()
+        with self.first_days.joined_with(active.withColumnRenamed("date", "seen_on")) as registered:
+            known = materialize(registered, "known-users")
         touched = Days.found([*days, *days_in(known.where("seen_on < date"))])
         users = materialize(first_seen(stack(active, known, self.first_days.read(touched)), touched), "first-days")
-        self.table.load(new_user_candidates(users, self.profiles.read()), touched)
+        self.table.load(new_user_candidates(users, self.profiles.look_up(users)), touched)
         self.first_days.replace(users, touched)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,19 +11,25 @@ from pyspark.sql import functions as F
 from houselights.days import Days
 from houselights.operators.new_users import first_seen
 from houselights.operators.profile_requests import sign_requests
-from houselights.operators.profiles import ATTRIBUTES, current_profiles, parse_profiles
+from houselights.operators.profiles import ATTRIBUTES, current_profiles, latest_profiles, parse_profiles
+from houselights.operators.sets import stack
 from houselights.plans.warehouse import Warehouse
-from houselights.scratch import materialize
+from houselights.scratch import Workspace, materialize
 from houselights.session import spread
-from houselights.sources.profile_service import ProfileService
+from houselights.sources.keyed_tables import KeyedTable
+from houselights.sources.profile_service import NOT_SENT, ProfileService
 from houselights.sources.raw import Sources
-from houselights.sources.tables import DayTable, SnapshotTable
+from houselights.sources.tables import DayTable
 
 
 class UnansweredRequests(RuntimeError):
     """Some requests failed on every attempt. All other replies are stored, and the next run asks only for the rest."""
 
 
+class ServiceUnavailable(UnansweredRequests):
+    """So many requests failed in a row that the others were not sent."""
+
+
 def _asked(requests: DataFrame) -> DataFrame:
     return requests.select(F.explode("uuids").alias("uuid"), "date")
 
@@ -35,15 +42,43 @@ def _as_replies(responses: DataFrame) -> DataFrame:
     return responses.selectExpr("batch_id AS response_id", "fetched_at", "body")
 
 
+def _waves(requests: DataFrame, responses: DataFrame, size: int, work: Workspace) -> Iterator[DataFrame]:
+    """The requests in waves of about ``size``: first those whose users have failed least often before.
+
+    Requests that the service always refuses thus move to the back, where they cannot open the breaker for the others.
+    """
+    request = ["date", "batch_id"]
+    failures = _asked(responses.where(F.isnotnull("error"))).groupBy("uuid").count()
+    asked = requests.select(*request, F.explode("uuids").alias("uuid"))
+    worst = asked.join(failures, "uuid").groupBy(request).agg(F.max("count").alias("failures"))
+    ranked = work.store(requests.join(worst, request, "left").fillna(0, "failures"))
+    for level, count in sorted(ranked.groupBy("failures").count().collect()):
+        n_waves = math.ceil(count / size)
+        wave = F.pmod(F.xxhash64(*request), F.lit(n_waves))
+        yield from (ranked.where((F.col("failures") == level) & (wave == number)) for number in range(n_waves))
+
+
 def fetch_profiles(users: DataFrame, responses: DayTable, service: ProfileService) -> None:
-    """Ask the service for those ``date`` and ``uuid`` rows that have no stored reply, and store the replies raw."""
-    pending = users.join(_answered(responses.read()), "uuid", "left_anti")
-    requests = materialize(sign_requests(pending, service.caller), "profile-requests")
-    waves = math.ceil(requests.count() / service.policy.requests_per_wave)
-    for wave in range(waves):
-        responses.append(service.call(requests.where(F.pmod(F.xxhash64("date", "batch_id"), F.lit(waves)) == wave)))
-    if unanswered := _asked(requests).join(_answered(responses.read()), "uuid", "left_anti").count():
-        raise UnansweredRequests(f"no reply for {unanswered} users; the errors are stored in {responses.path}")
+    """Ask the service for those ``date`` and ``uuid`` rows that have no stored reply, and store the replies raw.
+
+    No further wave is sent once a circuit breaker has given up, or as many requests in a row have failed over waves.
+    """
+    policy, failed_in_a_row, is_down = service.policy, 0, False
+    unsent = F.col("error").eqNullSafe(NOT_SENT)
+    with Workspace(users.sparkSession, "profile-fetch") as work:
+        pending = users.join(_answered(responses.read()), "uuid", "left_anti")
+        requests = work.store(sign_requests(pending, service.caller))
+        for wave in _waves(requests, responses.read(), policy.requests_per_wave, work):
+            replies = work.store(service.call(wave))
+            responses.append(replies.where(~unsent))
+            n_answered, n_failed, n_unsent = replies.agg(F.count("body"), F.count("error"), F.count_if(unsent)).first()
+            failed_in_a_row = 0 if n_answered else failed_in_a_row + n_failed
+            if is_down := n_unsent > 0 or failed_in_a_row >= policy.failures_to_give_up:
+                break
+        unanswered = _asked(requests).join(_answered(responses.read()), "uuid", "left_anti").count()
+    if unanswered:
+        failure = ServiceUnavailable if is_down else UnansweredRequests
+        raise failure(f"no reply for {unanswered} users; the errors are stored in {responses.path}")
 
 
 def fetched_profiles(responses: DataFrame) -> DataFrame:
@@ -53,9 +88,14 @@ def fetched_profiles(responses: DataFrame) -> DataFrame:
     return _answered(responses).join(profiles, "uuid", "left").select("uuid", "date", status, *ATTRIBUTES)
 
 
-def merge_profiles(replies: DataFrame, table: SnapshotTable) -> None:
-    """Merge a delivery of replies into the table of current profiles. An older reply never wins."""
-    table.publish(current_profiles(parse_profiles(spread(replies)), known=table.read()))
+def merge_profiles(replies: DataFrame, table: KeyedTable) -> None:
+    """Merge a delivery of replies into the table of current profiles. An older reply never wins.
+
+    Only the buckets of the delivery's users are read, and only those in which a profile changes are rewritten.
+    """
+    with Workspace(table.spark, "profile-delivery") as work:
+        arrived = work.store(current_profiles(parse_profiles(spread(replies))))
+        table.merge(arrived.select("uuid"), lambda known: latest_profiles(stack(known, arrived)))
 
 
 def refresh_profiles(sources: Sources, warehouse: Warehouse, days: Days) -> None:
@@ -73,4 +113,4 @@ def refresh_profiles(sources: Sources, warehouse: Warehouse, days: Days) -> None
     arrived = materialize(archive.select("response_id").join(merged, "response_id", "left_anti"), "new-replies")
     if not arrived.isEmpty():
         merge_profiles(archive.join(arrived, "response_id", "left_semi"), warehouse.profiles)
-        warehouse.merged_replies.publish(merged.union(arrived))
+        warehouse.merged_replies.append(arrived.withColumn("date", F.lit(days.last)))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from houselights.days import ALL_DAYS, Days, add_days
 from houselights.defaults import HISTORY, SEASON
+from houselights.functions.times import day_number
 from houselights.operators import feeds, quality
 from houselights.operators.feeds import ENGAGEMENT_FEEDS, FEEDS, Feed
 from houselights.operators.new_users import first_seen
@@ -22,12 +23,14 @@ from houselights.plans.databases import publish_summary, publish_table
 from houselights.plans.new_users import write_new_users
 from houselights.plans.nightly import run_nightly, stored_totals
 from houselights.plans.page_report import export_page_report, exported_summaries
+from houselights.plans.profiles import merge_profiles
 from houselights.plans.warehouse import Warehouse
 from houselights.scratch import materialize, scratch_folder
 from houselights.session import cached, run_together
 from houselights.sources.jdbc import Split, embedded_database
 from houselights.sources.profile_service import Caller
 from houselights.sources.raw import Sources
+from houselights.sources.tables import days_in
 from houselights.views import Data, Views
 
 # A made-up secret and an address reserved for documentation. A real caller passes its own.
@@ -91,12 +94,28 @@ def load_audit(spark: SparkSession, data: Data) -> DataFrame:
     sources, warehouse = Views.of(spark, data).sources, Warehouse.scratch(spark)
 
     def audit(feed: Feed) -> DataFrame:
-        warehouse.audit(feed).replace(quality.load_audit(feed.candidates(sources)), ALL_DAYS)
-        return warehouse.audit(feed).read()
+        records = quality.load_audit(feed.candidates(sources)).withColumn("run", F.lit(warehouse.run))
+        warehouse.audit(feed).replace(records, ALL_DAYS)
+        return warehouse.audit(feed).read().drop("run")
 
     return _for_each(FEEDS, spark, audit)
 
 
+def backfill_beside_daily(
+    spark: SparkSession, data: Data, loaded_until: int = 20160805, redo_from: int = 20160801
+) -> DataFrame:
+    """Every load day's audit record and stored rows after a backfill and the last day's load have run side by side."""
+    views, root = Views.of(spark, data), scratch_folder(spark, "warehouse")
+
+    def run(name: str, first: int, last: int) -> None:
+        loads.load_feeds(views.sources, Warehouse(spark, root, run=name), Days.between(first, last))
+
+    today = views.season.last
+    run("first", views.season.first, loaded_until)
+    run_together(spark, [partial(run, "backfill", redo_from, add_days(today, -1)), partial(run, "daily", today, today)])
+    return loads.reconcile_loads(Warehouse(spark, root), views.season)
+
+
 def load_rejects(spark: SparkSession, data: Data) -> DataFrame:
     """The quarantine: every row that a load refuses, with its reason and its values."""
     sources, warehouse = Views.of(spark, data).sources, Warehouse.scratch(spark)
@@ -148,6 +167,28 @@ def new_user_profiles(spark: SparkSession, data: Data) -> DataFrame:
     return _new_users(spark, data).read()
 
 
+def first_day_register(spark: SparkSession, data: Data, night: int = SEASON.last) -> DataFrame:
+    """Every user's first day, after the users of later days were looked up in a bucketed register of the earlier."""
+    views, warehouse = Views.of(spark, data), Warehouse.scratch(spark)
+    summary = materialize(views.user_summary, "summary")
+    for days in (HISTORY.clip(last=add_days(night, -1)), days_in(summary.where(F.col("date") >= night))):
+        warehouse.user_summary.replace(summary, days)
+        jobs.JOBS["new_user_profiles"].advance(views.sources, warehouse, days)
+    return warehouse.first_days.read().select("uuid", "date")
+
+
+def profile_changes(spark: SparkSession, data: Data, since: int = 20160801) -> DataFrame:
+    """The profiles that the replies from a day on insert into, or update in, the stored profiles of the days before."""
+    replies, table = Views.of(spark, data).raw("profile_response"), Warehouse.scratch(spark).profiles
+    recent = day_number("fetched_at") >= since
+    merge_profiles(replies.where(~recent), table)
+    before = materialize(table.read().selectExpr("uuid", "response_id AS replaced_response_id"), "profiles-before")
+    merge_profiles(replies.where(recent), table)
+    changed = table.read().join(before, "uuid", "left").where("response_id IS DISTINCT FROM replaced_response_id")
+    action = F.when(F.isnull("replaced_response_id"), "insert").otherwise("update").alias("action")
+    return changed.select("uuid", action, "replaced_response_id", "response_id", "nickname", "is_vip")
+
+
 def new_user_rejects(spark: SparkSession, data: Data) -> DataFrame:
     """The new users whose profile does not fit the table, without their mobile number or birthday."""
     return _new_users(spark, data).rejects()
@@ -174,6 +215,14 @@ def host_names(spark: SparkSession, data: Data) -> DataFrame:
     return warehouse.host_names.read()
 
 
+def host_name_tally(spark: SparkSession, data: Data, night: int = SEASON.last) -> DataFrame:
+    """Each watched host's one name, or that it has several, after later days were added to a tally of the earlier."""
+    sources, warehouse = Views.of(spark, data).sources, Warehouse.scratch(spark)
+    for days in (ALL_DAYS.clip(last=add_days(night, -1)), Days.since(night)):
+        names.write_host_names(sources, warehouse, days)
+    return warehouse.host_tally.read()
+
+
 def host_session_names(spark: SparkSession, data: Data) -> DataFrame:
     """The names of the host sessions watched each day."""
     warehouse = Warehouse.scratch(spark)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from houselights.days import ALL_DAYS, Days
 from houselights.defaults import CAMPAIGN_ACTIVITY
 from houselights.operators.feeds import ENGAGEMENT_FEEDS, FEEDS, Feed
+from houselights.operators.names import TALLY_SCHEMA
 from houselights.operators.new_users import NEW_USERS
 from houselights.operators.profile_requests import REQUEST_SCHEMA
 from houselights.operators.profiles import CURRENT_PROFILE_SCHEMA
@@ -18,30 +19,47 @@ from houselights.plans.checked_table import CheckedTable
 from houselights.scratch import scratch_folder
 from houselights.session import run_together
 from houselights.sources.files import Folder, partition_name, partition_value
+from houselights.sources.keyed_tables import BucketedDayTable, KeyedTable
+from houselights.sources.logs import FILE_SCHEMA
 from houselights.sources.profile_service import RESPONSE_SCHEMA
-from houselights.sources.tables import DayLog, DayTable, SnapshotTable
+from houselights.sources.publishing import Publisher
+from houselights.sources.tables import DayLog, DayTable
+
+
+class HostNames(KeyedTable):
+    """The tally of host names as analysts see it: without the ids that have had several."""
+
+    def read(self) -> DataFrame:
+        return super().read().where("NOT ambiguous").drop("ambiguous")
 
 
 class Warehouse:
     """All tables below one root folder, and the activity that its campaign tables follow.
 
     A table comes into being with its first write. Every campaign has tables and a record of progress of its own.
+    Several runs may work on one warehouse at a time. Each signs its audit records with the name ``run``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, campaign_activity: str = CAMPAIGN_ACTIVITY):
+    def __init__(self, spark: SparkSession, root: str, campaign_activity: str = CAMPAIGN_ACTIVITY, run: str = ""):
         self.spark = spark
         self.root = root.rstrip("/")
         self.campaign_activity = campaign_activity
+        self.run = run
+        manifest_schema = f"{FILE_SCHEMA}, candidate_rows bigint, loaded_rows bigint"
+        self.log_manifest = DayTable(spark, f"{self.root}/log_manifest", manifest_schema, ("load_date",))
         self.user_summary = self._by_date("user_summary", SUMMARY_SCHEMA)
         self._campaign = partition_name("activity_id", campaign_activity)
         self.campaign_summaries_root = f"{self.root}/campaign_summary"
-        self.campaign_summary = DayTable(spark, f"{self.campaign_summaries_root}/{self._campaign}", SUMMARY_SCHEMA)
-        self.first_days = self._by_date("first_days", "date int, uuid string")
-        self.campaign_first_days = self._by_date(f"campaign_first_days/{self._campaign}", "date int, uuid string")
+        campaign_schema = f"activity_id string, {SUMMARY_SCHEMA}"
+        campaigns = Publisher(spark, self.campaign_summaries_root, campaign_schema, ("activity_id", "date"), "date")
+        self.campaign_summary = DayTable(spark, f"{campaigns.root}/{self._campaign}", SUMMARY_SCHEMA, shared=campaigns)
+        self.first_days = self._register("first_days")
+        self.campaign_first_days = self._register(f"campaign_first_days/{self._campaign}")
         self.new_users = self._checked("new_users", NEW_USERS)
         self.campaign_new_users = self._checked(f"campaign_new_users/{self._campaign}", NEW_USERS)
         self.host_sightings = self._by_date("host_sightings", "date int, id bigint, name string")
-        self.host_names = SnapshotTable(spark, f"{self.root}/host_names", "id bigint, name string")
+        self.host_tally = KeyedTable(spark, f"{self.root}/host_tally", TALLY_SCHEMA, "id")
+        self.host_names = HostNames(spark, self.host_tally.path, TALLY_SCHEMA, "id")
         self.host_session_names = self._by_date("host_session_names", "date int, id bigint, uid string, name string")
         self.unnamed_host_sessions = self._by_date(
             "unnamed_host_sessions", "date int, vid string, liveid string, view_count bigint"
@@ -49,8 +67,8 @@ class Warehouse:
         self.room_names = self._by_date("room_names", "date int, id bigint, name string")
         self.profile_requests = self._by_date("profile_requests", REQUEST_SCHEMA)
         self.profile_responses = self._by_date("profile_responses", RESPONSE_SCHEMA)
-        self.profiles = SnapshotTable(spark, f"{self.root}/profiles", CURRENT_PROFILE_SCHEMA)
-        self.merged_replies = SnapshotTable(spark, f"{self.root}/merged_replies", "response_id bigint")
+        self.profiles = KeyedTable(spark, f"{self.root}/profiles", CURRENT_PROFILE_SCHEMA, "uuid")
+        self.merged_replies = self._by_date("merged_replies", "date int, response_id bigint")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -59,7 +77,7 @@ class Warehouse:
 
     def following(self, campaign_activity: str) -> Warehouse:
         """The same warehouse with the campaign tables of another activity."""
-        return Warehouse(self.spark, self.root, campaign_activity)
+        return Warehouse(self.spark, self.root, campaign_activity, self.run)
 
     def campaigns(self) -> list[str]:
         """The activities that have a stored summary."""
@@ -68,6 +86,9 @@ class Warehouse:
     def _by_date(self, name: str, schema: str) -> DayTable:
         return DayTable(self.spark, f"{self.root}/{name}", schema)
 
+    def _register(self, name: str) -> BucketedDayTable:
+        return BucketedDayTable(self.spark, f"{self.root}/{name}", "date int, uuid string", key="uuid")
+
     def _checked(self, name: str, rules: TableRules) -> CheckedTable:
         partition_by = tuple(column for column in ("load_date", "date") if column in rules.columns)
         return CheckedTable.below(self.spark, f"{self.root}/{name}", rules, partition_by)
@@ -79,7 +100,7 @@ class Warehouse:
         """
         return self._checked(feed.name, feed.rules)
 
-    def tables(self) -> dict[str, DayTable | SnapshotTable]:
+    def tables(self) -> dict[str, DayTable | KeyedTable]:
         """The tables that analysts read, by name."""
         return {feed.name: self.facts(feed) for feed in FEEDS} | {
             "user_summary": self.user_summary,
@@ -89,6 +110,7 @@ class Warehouse:
             "host_names": self.host_names,
             "host_session_names": self.host_session_names,
             "room_names": self.room_names,
+            "log_manifest": self.log_manifest,
         }
 
     def sql(self, statement: str) -> DataFrame:
@@ -110,7 +132,7 @@ class Warehouse:
 
     def audit(self, feed: Feed) -> DayLog:
         """The candidate and loaded rows of one feed, per load day."""
-        return DayLog(self.spark, f"{self.root}/audit/{feed.name}", AUDIT_SCHEMA, "load_date")
+        return DayLog(self.spark, f"{self.root}/audit/{feed.name}", f"{AUDIT_SCHEMA}, run string", "load_date")
 
     def name_status(self, table: str) -> DayLog:
         """Per day, whether a name table was loaded or found no ids or no names."""

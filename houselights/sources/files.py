@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import posixpath
 import re
+import uuid
+from collections.abc import Iterable
 from contextlib import closing
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 # The characters that are percent-encoded in the folder names of a Hive-style partitioned table.
@@ -24,12 +28,18 @@ def partition_value(name: str) -> str:
     return "" if value == _EMPTY_VALUE else unquote(value)
 
 
+def arrow_location(uri: str) -> tuple[fs.FileSystem, str]:
+    """A :meth:`Folder.uri` as PyArrow's file system and path, through which Python tasks can reach it."""
+    scheme, _, rest = uri.partition(":")
+    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
+
+
 class Folder:
     """A folder that need not exist yet. All names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._root = path.rstrip("/")
+        self._jvm, self._root = spark._jvm, path.rstrip("/")
         self._files = self._hadoop_path(self._root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def _path(self, name: str):
@@ -48,6 +58,21 @@ class Folder:
         with closing(self._files.create(self._path(name), False)) as stream:
             stream.write(content)
 
+    def read(self, name: str) -> bytes:
+        """The content of a small file."""
+        with closing(self._files.open(self._path(name))) as stream:
+            return bytes(stream.readAllBytes())
+
+    def move_into(self, target: Folder, names: Iterable[str]) -> None:
+        """Move files or subfolders to the same names in another folder, where they must not exist yet."""
+        parents = set()
+        for name in names:
+            if (parent := posixpath.dirname(name)) not in parents:
+                parents.add(parent)
+                self._files.mkdirs(target._path(parent))
+            if not self._files.rename(self._path(name), target._path(name)):
+                raise OSError(f"could not move {name} from {self._root} to {target._root}")
+
     def has(self, name: str = "") -> bool:
         """Whether a file or folder exists."""
         return self._files.exists(self._path(name))
@@ -56,11 +81,24 @@ class Folder:
         """The names directly inside a subfolder; none if it does not exist."""
         if not self.has(subfolder):
             return []
-        return [entry.getPath().getName() for entry in self._files.listStatus(self._path(subfolder))]
+        return [posixpath.basename(path) for path in self._paths(self._files.listStatus(self._path(subfolder)))]
+
+    def _paths(self, entries) -> list[str]:
+        """The paths of a listing, fetched from the JVM in one piece."""
+        if not entries:
+            return []
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listed = getattr(self._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray(paths)
+        return listed.mkString("\0").split("\0")
+
+    def last(self, pattern: str) -> str | None:
+        """The greatest name that matches a glob pattern; ``None`` if none does."""
+        entries = self._files.globStatus(self._path(pattern))
+        return entries[-1].getPath().getName() if entries else None
 
     def matching(self, pattern: str) -> list[str]:
         """The names that match a glob pattern, which may reach into subfolders."""
-        paths = (entry.getPath().toString() for entry in self._files.globStatus(self._path(pattern)) or ())
+        paths = self._paths(self._files.globStatus(self._path(pattern)))
         return ["/".join(path.split("/")[-len(pattern.split("/")) :]) for path in paths]
 
     def any_file(self, subfolder: str) -> str | None:
@@ -74,3 +112,36 @@ class Folder:
         """The numbers ``n`` of the subfolders named ``column=n``, in ascending order."""
         prefix = f"{column}="
         return sorted(int(name.removeprefix(prefix)) for name in self.names() if name.startswith(prefix))
+
+
+class OwnFolder(Folder):
+    """A subfolder with a new, unique name. Having made it, the run may also remove it."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.name, self._parent = uuid.uuid4().hex, parent
+        super().__init__(spark, f"{parent}/{self.name}")
+
+    @property
+    def path(self) -> str:
+        return self._root
+
+    def claim(self, name: str) -> bool:
+        """Give the folder another name, unless that is taken: then it is removed. Of racing runs exactly one succeeds.
+
+        Hadoop moves a folder *into* a target that exists, so the run whose mark lies at the top has won.
+        """
+        mark, target = f"{self.name}.owner", f"{self._parent}/{name}"
+        self.write(mark, b"")
+        moved = self._files.rename(self._path(""), self._hadoop_path(target))
+        if self._files.exists(self._hadoop_path(f"{target}/{mark}")):
+            self._root = target
+            return True
+        if not self._files.exists(self._hadoop_path(target)):
+            raise OSError(f"could not rename {self._root} to {target}")
+        if moved:
+            self._root = f"{target}/{self.name}"
+        self.remove()
+        return False
+
+    def remove(self) -> None:
+        self._files.delete(self._path(""), True)

@@ -1,19 +1,54 @@
-"""Player log files, kept in ``yyyy/MM/dd`` folders of the day on which they were collected."""
+"""Player log files, kept in ``yyyy/MM/dd`` folders of the day on which they were collected.
+
+Spark's text reader passes over names that begin with ``_`` or ``.``, trusts a file's extension, and fails a whole job
+for one cut-off file. So every file is first inspected by a task. Spark then reads the sound files that it can, and
+Python tasks hand it the lines of the other sound ones. The folder must be one that PyArrow can reach too.
+"""
 
 from __future__ import annotations
 
+import logging
+import math
 import re
+from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import partial
 
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from houselights.days import ALL_DAYS, Days
-from houselights.sources.files import Folder
+from houselights.operators.sets import stack
+from houselights.session import run_together
+from houselights.shipping import ship_package
+from houselights.sources.files import Folder, arrow_location
 from houselights.sources.literals import literal_table
+from houselights.sources.log_files import DAMAGED, LOADED, TEXT, inspect_file, line_blocks
+
+logger = logging.getLogger(__name__)
+
+TASK_BYTES = 64 << 20
+FILE_SCHEMA = (
+    "load_date int, file_name string, bytes bigint, format string, status string, reason string, line_count bigint"
+)
+_LISTED = pa.schema({"load_date": pa.int32(), "file_name": pa.string(), "bytes": pa.int64()})
+_FINDINGS = pa.schema({"format": pa.string(), "status": pa.string(), "reason": pa.string(), "line_count": pa.int64()})
+
+# The names that Spark's reader takes as they are, and the extensions from which it infers a compression.
+_ORDINARY_NAME = r"^[[:alnum:]][\w.=-]*(/[[:alnum:]][\w.=-]*)*$"
+_COMPRESSED_NAME = r"(?i)\.(gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)$"
+
+
+def day_folder(root: str, day: int) -> str:
+    """Where the files of a load day lie."""
+    return f"{root}/{day // 10000:04d}/{day // 100 % 100:02d}/{day % 100:02d}"
 
 
-def log_days(spark: SparkSession, root: str) -> dict[int, str]:
-    """The folder of every day below a log root."""
+def log_days(spark: SparkSession, root: str) -> list[int]:
+    """The days that have a folder below a log root."""
     folder = Folder(spark, root)
     if not folder.has():
         raise FileNotFoundError(f"the log root {root} does not exist")
@@ -21,30 +56,105 @@ def log_days(spark: SparkSession, root: str) -> dict[int, str]:
     def numbered(parent: str, digits: int) -> list[str]:
         return [name for name in folder.names(parent) if re.fullmatch("[0-9]" * digits, name)]
 
-    return {
-        int(year + month + day): f"{root.rstrip('/')}/{year}/{month}/{day}"
+    return [
+        int(year + month + day)
         for year in numbered("", 4)
         for month in numbered(year, 2)
         for day in numbered(f"{year}/{month}", 2)
-    }
+    ]
+
+
+def _list_day(root: str, day: int) -> pa.Table:
+    files, folder = arrow_location(day_folder(root, day))
+    found = [entry for entry in files.get_file_info(fs.FileSelector(folder, recursive=True)) if entry.is_file]
+    names = [entry.path.removeprefix(f"{folder}/") for entry in found]
+    return pa.table([[day] * len(found), names, [entry.size for entry in found]], _LISTED)
+
+
+def _inspect_all(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    files, path = arrow_location(root)
+    for listed in (batch.to_pylist() for batch in batches):
+        found = [file | inspect_file(files, day_folder(path, file["load_date"]), file["file_name"]) for file in listed]
+        yield pa.RecordBatch.from_pylist(found, pa.unify_schemas([_LISTED, _FINDINGS]))
+
 
+def _read_all(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    files, path = arrow_location(root)
+    for day, name in (file for batch in batches for file in zip(batch["load_date"], batch["file_name"])):
+        for block in line_blocks(files, f"{day_folder(path, day.as_py())}/{name.as_py()}"):
+            lines = pc.split_pattern(pa.array([block[:-1]]), b"\n").flatten()
+            origin = {"load_date": pa.repeat(day, len(lines)), "file_name": pa.repeat(name, len(lines))}
+            yield pa.record_batch({**origin, "line": lines})
 
-def _with_load_date(text: DataFrame, root: str) -> DataFrame:
-    """Take each line's load day from the three folders that follow the root in its file's path."""
-    day_folder = F.substring_index("_metadata.file_path", "/", Folder(text.sparkSession, root).uri().count("/") + 4)
-    day = F.replace(F.substring_index(day_folder, "/", -3), F.lit("/"))
-    return text.select(day.try_cast("int").alias("load_date"), F.col("value").alias("line"))
+
+def _dealt(spark: SparkSession, files: pa.Table) -> DataFrame:
+    """A list of files, spread over enough tasks to keep all cores busy and each task short."""
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil((pc.sum(files["bytes"]).as_py() or 0) / TASK_BYTES))
+    return spark.createDataFrame(files.select(_LISTED.names)).repartition(max(1, min(tasks, len(files))))
+
+
+def _with_origin(text: DataFrame, root: str) -> DataFrame:
+    """Take each line's load day from the three folders that follow the root in its path, and its file from the rest."""
+    path = F.col("_metadata.file_path")
+    folder = F.substring_index(path, "/", Folder(text.sparkSession, root).uri().count("/") + 4)
+    day = F.replace(F.substring_index(folder, "/", -3), F.lit("/")).try_cast("int")
+    name = F.substr(path, F.length(folder) + 2)
+    return text.select(day.alias("load_date"), name.alias("file_name"), F.col("value").alias("line"))
+
+
+@dataclass(frozen=True)
+class LogFiles:
+    """Every file below some day folders, with what its inspection found. One that arrives later is not among them.
+
+    ``files`` has one short row per file, which is what Spark's driver holds for any scan of files.
+    """
+
+    spark: SparkSession
+    root: str
+    files: pa.Table
+
+    @classmethod
+    def inspect(cls, spark: SparkSession, root: str, days: Days = ALL_DAYS) -> LogFiles:
+        """List the files of some days, subfolders included, and have tasks read each one to its end."""
+        ship_package(spark)
+        uri = Folder(spark, root).uri()
+        listings = run_together(spark, (partial(_list_day, uri, day) for day in log_days(spark, root) if day in days))
+        listed = _dealt(spark, pa.concat_tables([_LISTED.empty_table(), *listings]).combine_chunks())
+        files = listed.mapInArrow(partial(_inspect_all, uri), FILE_SCHEMA).toArrow()
+        for file in files.filter(pc.field("status") == DAMAGED).to_pylist():
+            logger.warning("%(load_date)s: %(file_name)s is set aside: %(reason)s", file)
+        return cls(spark, uri, files)
+
+    def manifest(self) -> DataFrame:
+        """Each file's ``status``: loaded, with its ``line_count``, or else damaged or skipped, with a ``reason``."""
+        return self.spark.createDataFrame(self.files, FILE_SCHEMA)
+
+    def lines(self) -> DataFrame:
+        """``load_date``, ``file_name`` and ``line`` of the sound files. A damaged one gives none of its lines."""
+        name, kind = pc.field("file_name"), pc.field("format")
+        plain = (kind == TEXT) & ~pc.match_substring_regex(name, _COMPRESSED_NAME)
+        gzipped = (kind == "gzip") & pc.ends_with(name, ".gz")
+        ordinary = pc.match_substring_regex(name, _ORDINARY_NAME) & (plain | gzipped)
+        sound, scans = self.files.filter(pc.field("status") == LOADED), []
+        if usual := sound.filter(ordinary).select(["load_date", "file_name"]).to_pylist():
+            paths = [f"{day_folder(self.root, file['load_date'])}/{file['file_name']}" for file in usual]
+            scans.append(_with_origin(self.spark.read.text(paths, recursiveFileLookup=True), self.root))
+        if others := sound.filter(~ordinary).combine_chunks():
+            read = partial(_read_all, self.root)
+            lines = _dealt(self.spark, others).mapInArrow(read, "load_date int, file_name string, line binary")
+            scans.append(lines.withColumn("line", F.col("line").cast("string")))
+        return stack(*scans) if scans else literal_table(self.spark, [], "load_date int, file_name string, line string")
 
 
 def log_scan(spark: SparkSession, root: str, days: Days = ALL_DAYS) -> DataFrame:
-    """``load_date`` and ``line`` of every file below the chosen day folders. A day without a folder has no lines."""
-    folders = [path for day, path in log_days(spark, root).items() if day in days]
-    if not folders:
-        return literal_table(spark, [], "load_date int, line string")
-    return _with_load_date(spark.read.text(folders, recursiveFileLookup=True), root)
+    """``load_date`` and ``line`` of every sound file of the chosen days. A day without a folder has no lines."""
+    return LogFiles.inspect(spark, root, days).lines().drop("file_name")
 
 
 def log_stream(spark: SparkSession, root: str, **options: str) -> DataFrame:
-    """:func:`log_scan` as a stream of new files. Options such as ``maxBytesPerTrigger`` go to Spark's file source."""
+    """The lines of new files as a stream. Options such as ``maxBytesPerTrigger`` go to Spark's file source.
+
+    Here a name that begins with ``_`` or ``.`` marks a file that is not complete yet, and nothing is inspected.
+    """
     text = spark.readStream.options(**options).text(root, recursiveFileLookup=True)
-    return _with_load_date(text, root).where(F.col("load_date").isNotNull())
+    return _with_origin(text, root).drop("file_name").where(F.col("load_date").isNotNull())

@@ -8,14 +8,18 @@ import time
 import urllib.request
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from houselights.shipping import ship_package
+
 # Sends a query string to the service and returns the body of the reply, or raises.
 Transport = Callable[[str], str]
 
 RESPONSE_SCHEMA = "date int, batch_id bigint, uuids array<string>, fetched_at timestamp_ntz, body string, error string"
+NOT_SENT = "not sent: the service seems to be down"
 _REPLY_TYPES = {"fetched_at": pa.timestamp("us"), "body": pa.string(), "error": pa.string()}
 
 
@@ -34,6 +38,7 @@ class CallPolicy:
     """How hard the service may be pressed. The wait before a retry doubles each time.
 
     Requests go out in waves whose replies are stored one by one, so a run that is stopped loses one wave at most.
+    ``failures_to_open`` and ``probes`` set the :class:`CircuitBreaker`.
     """
 
     max_concurrent_calls: int = 4
@@ -41,11 +46,60 @@ class CallPolicy:
     first_retry_seconds: float = 0.5
     pause_seconds: float = 0.0
     requests_per_wave: int = 20_000
+    failures_to_open: int = 5
+    probes: int = 3
 
     @property
-    def waits(self) -> list[float]:
-        """The seconds to wait before each attempt at a request."""
-        return [self.pause_seconds, *(self.first_retry_seconds * 2**n for n in range(self.max_attempts - 1))]
+    def failures_to_give_up(self) -> int:
+        return self.failures_to_open + self.probes
+
+    def waits(self, failed_in_a_row: int) -> list[float]:
+        """The seconds to wait before each attempt at a request that follows so many failed ones."""
+        if failed_in_a_row < self.failures_to_open:
+            return [self.pause_seconds, *(self.first_retry_seconds * 2**n for n in range(self.max_attempts - 1))]
+        if failed_in_a_row < self.failures_to_give_up:
+            return [self.first_retry_seconds * 2 ** (self.max_attempts + failed_in_a_row - self.failures_to_open)]
+        return []
+
+
+@dataclass
+class CircuitBreaker:
+    """One task's line to the service.
+
+    After a run of requests that failed on every attempt, it opens: each further request is a probe, sent once and after
+    a longer rest. A reply closes it again. When the probes have failed too, it gives up and sends nothing more.
+    """
+
+    transport: Transport
+    policy: CallPolicy
+    failed_in_a_row: int = 0
+
+    def ask(self, query: str) -> dict:
+        """The ``body`` of the reply and when it was ``fetched_at``, or an ``error``."""
+        error = NOT_SENT
+        for wait in self.policy.waits(self.failed_in_a_row):
+            time.sleep(wait)
+            try:
+                body = self.transport(query)
+                if not isinstance(json.loads(body)["msg"], (dict, list)):
+                    raise ValueError("the service answered with a message instead of profiles")
+            except Exception as failure:
+                error = f"{type(failure).__name__}: {failure}"
+            else:
+                self.failed_in_a_row = 0
+                return {"fetched_at": dt.datetime.now(dt.UTC), "body": body}
+        self.failed_in_a_row += 1
+        return {"error": error}
+
+
+def _ask_all(transport: Transport, policy: CallPolicy, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    breaker = CircuitBreaker(transport, policy)
+    for batch in batches:
+        replies = [breaker.ask(query) for query in batch["query"].to_pylist()]
+        answered = batch.drop_columns("query")
+        for name, kind in _REPLY_TYPES.items():
+            answered = answered.append_column(name, pa.array([reply.get(name) for reply in replies], kind))
+        yield answered
 
 
 @dataclass(frozen=True)
@@ -57,37 +111,15 @@ class ProfileService:
     policy: CallPolicy = CallPolicy()
 
     def call(self, requests: DataFrame) -> DataFrame:
-        """Each request with the ``body`` of its reply, or with an ``error`` once its attempts are used up.
+        """Each request with the ``body`` of its reply, or with an ``error``: its last one, or :data:`NOT_SENT`.
 
         There is one task per allowed call and each makes its calls in turn. A failure is a row rather than an
         exception, so that it does not cost the replies that the task already has.
         """
-        # The tasks get these two and not ``self``, which holds the secret.
-        transport, waits = self.transport, self.policy.waits
-
-        def ask(query: str) -> dict:
-            error = None
-            for wait in waits:
-                time.sleep(wait)
-                try:
-                    body = transport(query)
-                    if not isinstance(json.loads(body)["msg"], (dict, list)):
-                        raise ValueError("the service answered with a message instead of profiles")
-                    return {"fetched_at": dt.datetime.now(dt.UTC), "body": body}
-                except Exception as failure:
-                    error = f"{type(failure).__name__}: {failure}"
-            return {"error": error}
-
-        def ask_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                replies = [ask(query) for query in batch["query"].to_pylist()]
-                answered = batch.drop_columns("query")
-                for name, kind in _REPLY_TYPES.items():
-                    answered = answered.append_column(name, pa.array([reply.get(name) for reply in replies], kind))
-                yield answered
-
+        ship_package(requests.sparkSession)
         queries = requests.select("date", "batch_id", "uuids", "query").repartition(self.policy.max_concurrent_calls)
-        return queries.mapInArrow(ask_all, RESPONSE_SCHEMA)
+        # The tasks do not get ``self``, which holds the secret.
+        return queries.mapInArrow(partial(_ask_all, self.transport, self.policy), RESPONSE_SCHEMA)
 
 
 def http_transport(url: str, timeout_seconds: float = 10.0) -> Transport:

@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass
-from functools import cached_property, partial
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
+from functools import cached_property
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from houselights.days import ALL_DAYS, Days
-from houselights.session import run_together
-from houselights.sources.files import Folder
+from houselights.operators.sets import stack
+from houselights.sources.files import partition_value
 from houselights.sources.literals import literal_table
+from houselights.sources.publishing import Edit, Publisher
 
 
 def numbers_in(rows: DataFrame, column: str) -> list[int]:
@@ -26,58 +27,73 @@ def days_in(rows: DataFrame, column: str = "date") -> Days:
     return Days.found(numbers_in(rows, column))
 
 
-def _partitioned_writer(rows: DataFrame, partition_by: Sequence[str], rebalance: bool = True) -> DataFrameWriter:
-    # Rebalancing splits a busy day over many tasks and gathers a quiet one into a single file.
-    return (rows.hint("rebalance", *partition_by) if rebalance else rows).write.partitionBy(*partition_by)
-
-
-def overwrite_partitions(rows: DataFrame, path: str, partition_by: Sequence[str], rebalance: bool = True) -> None:
-    """Replace the partitions that the rows fall into. Spark swaps them in only after every task has succeeded."""
-    writer = _partitioned_writer(rows, partition_by, rebalance)
-    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
-
-
 @dataclass(frozen=True)
-class _Table:
+class Table:
     spark: SparkSession
     path: str
     schema: str
 
     @cached_property
-    def columns(self) -> list[str]:
-        return StructType.fromDDL(self.schema).names
+    def fields(self) -> StructType:
+        return StructType.fromDDL(self.schema)
 
-    @cached_property
-    def _folder(self) -> Folder:
-        return Folder(self.spark, self.path)
+    @property
+    def columns(self) -> list[str]:
+        return self.fields.names
 
-    def _no_rows(self) -> DataFrame:
+    def no_rows(self) -> DataFrame:
         return literal_table(self.spark, [], self.schema)
 
 
 @dataclass(frozen=True)
-class DayTable(_Table):
-    """A table partitioned by day. The first partition column is the day that a job replaces as a whole."""
+class Partitions(Table):
+    """Partition folders whose owner itself keeps track of which are in force."""
+
+    partition_by: tuple[str, ...]
+
+    def read_folders(self, folders: Sequence[str]) -> DataFrame:
+        """The rows of some partition folders, which are named relative to the table."""
+        if not folders:
+            return self.no_rows()
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).select(self.columns)
+
+    def overwrite_partitions(self, rows: DataFrame) -> None:
+        """Replace the partitions that the rows fall into. Spark swaps them in only after every task has succeeded."""
+        writer = rows.select(self.columns).hint("rebalance", *self.partition_by).write.partitionBy(*self.partition_by)
+        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(self.path)
+
+
+@dataclass(frozen=True)
+class DayTable(Table):
+    """A table partitioned by day. The first partition column is the day that a job replaces as a whole.
+
+    Every write takes effect in one step, and runs may write side by side (:mod:`~houselights.sources.publishing`).
+    With a ``shared`` publisher the table is one partition of that publisher's folder.
+    """
 
     partition_by: tuple[str, ...] = ("date",)
+    shared: Publisher | None = field(default=None, kw_only=True)
 
     @property
     def day_column(self) -> str:
         return self.partition_by[0]
 
-    def _day_folders(self, days: Days) -> list[str]:
-        return [f"{self.day_column}={day}" for day in self._folder.partition_values(self.day_column) if day in days]
+    @cached_property
+    def publisher(self) -> Publisher:
+        return self.shared or Publisher(self.spark, self.path, self.schema, self.partition_by, self.day_column)
 
-    def read_folders(self, folders: Sequence[str]) -> DataFrame:
-        """The rows of some partition folders, which are named relative to the table."""
-        if not folders:
-            return self._no_rows()
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).select(self.columns)
+    @property
+    def _prefix(self) -> str:
+        return f"{self.path}/".removeprefix(f"{self.publisher.root}/")
+
+    def _read(self, days: Days, below: str = "") -> DataFrame:
+        scans = self.publisher.scans(days, self.columns, f"{self._prefix}{self.day_column}=*{below}")
+        return stack(*scans) if scans else self.no_rows()
 
     def read(self, days: Days = ALL_DAYS) -> DataFrame:
         """The rows stored under the given days. The files of other days are not even listed."""
-        return self.read_folders(self._day_folders(days))
+        return self._read(days)
 
     def history_scan(self, days: Days) -> DataFrame:
         """The rows whose own ``date`` is among the given days, whichever day they were loaded on."""
@@ -85,82 +101,51 @@ class DayTable(_Table):
             return self.read(days)
         if days.is_open or self.partition_by[1:2] != ("date",):
             return self.read().where(days.covers("date"))
-        own_days = ",".join(map(str, days))
-        folders = self._folder.matching(f"{self.day_column}=*/date={{{own_days}}}")
-        return self.read_folders(folders).where(days.covers("date"))
+        return self._read(ALL_DAYS, f"/date={{{','.join(map(str, days))}}}").where(days.covers("date"))
+
+    def edit(self, rows: DataFrame, days: Days | None, **options) -> Edit:
+        """The :class:`~houselights.sources.publishing.Edit` that gives some days their share of the rows."""
+        share = (rows if days is None else rows.where(days.covers(self.day_column))).select(self.columns)
+        if self.shared:
+            share = share.withColumn(self.shared.partition_by[0], F.lit(partition_value(self._prefix[:-1])))
+        return Edit(share, days, prefix=self._prefix, **options)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, creating the table if need be."""
-        _partitioned_writer(rows.select(self.columns), self.partition_by).mode("append").parquet(self.path)
-
-    def overwrite_partitions(self, rows: DataFrame) -> None:
-        """Replace the partitions that the rows fall into, and no others."""
-        overwrite_partitions(rows.select(self.columns), self.path, self.partition_by)
+        self.publisher.publish(self.edit(rows, None, adds=True))
 
     def replace(self, rows: DataFrame, days: Days) -> None:
         """Make the given days hold exactly their share of the rows, and leave all other days alone."""
-        with self.replacing(days):
-            self.overwrite_partitions(rows.where(days.covers(self.day_column)))
-
-    @contextmanager
-    def replacing(self, days: Days) -> Iterator[None]:
-        """After a block that overwrites partitions of some days, empty those that it passed over.
+        self.publisher.publish(self.edit(rows, days))
 
-        A dynamic overwrite does not touch a partition that gets no rows. Such a partition is recognised by still
-        holding an old file. If the block fails, nothing is emptied.
-        """
-        old_files = {partition: self._folder.any_file(partition) for partition in self._partitions(days)}
-        yield
-        stale = [partition for partition, old_file in old_files.items() if old_file and self._folder.has(old_file)]
-        run_together(self.spark, (partial(self._write_no_rows, partition) for partition in stale))
+    def update(self, days: Days, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace some days by a function of their rows, without losing what another run writes there meanwhile."""
+        self.publisher.update(days, lambda _: self.edit(change(self.read(days)), days) if days else None)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], days: Days) -> None:
         """Insert or update rows by key. The rows lie within ``days``, and only those days are rewritten."""
-        kept = self.read(days).join(rows, list(keys), "left_anti")
-        self.overwrite_partitions(kept.unionByName(rows.select(self.columns)))
-
-    def _partitions(self, days: Days) -> list[str]:
-        folders = self._day_folders(days)
-        for column in self.partition_by[1:]:
-            folders = [
-                f"{parent}/{name}"
-                for parent in folders
-                for name in self._folder.names(parent)
-                if name.startswith(f"{column}=")
-            ]
-        return folders
-
-    def _write_no_rows(self, partition: str) -> None:
-        self._no_rows().drop(*self.partition_by).write.mode("overwrite").parquet(f"{self.path}/{partition}")
+        self.update(days, lambda stored: stack(stored.join(rows, list(keys), "left_anti"), rows))
 
 
 @dataclass(frozen=True)
-class SnapshotTable(_Table):
-    """A table that is rewritten whole, each time into a new ``version=n`` folder.
+class SnapshotTable(Table):
+    """A small table that is rewritten whole. A stopped write leaves the earlier rows, a finished one no copy."""
 
-    Readers take the newest version that Spark marked as complete, so a stopped write leaves the earlier one in force.
-    """
+    @cached_property
+    def _whole(self) -> DayTable:
+        return DayTable(self.spark, self.path, f"{self.schema}, part int", ("part",))
 
     def read(self) -> DataFrame:
         """The current rows; none before the first write."""
-        for version in reversed(self._folder.partition_values("version")):
-            if self._folder.has(f"version={version}/_SUCCESS"):
-                return self.spark.read.schema(self.schema).parquet(f"{self.path}/version={version}")
-        return self._no_rows()
+        return self._whole.read().drop("part")
 
     def publish(self, rows: DataFrame) -> None:
         """Make the rows current. They may be computed from :meth:`read`."""
-        version = max(self._folder.partition_values("version"), default=0) + 1
-        writer = rows.select(self.columns).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/version={version}")
+        self._whole.replace(rows.withColumn("part", F.lit(0)), ALL_DAYS)
 
-    def erase(self, keys: DataFrame) -> None:
-        """Take the rows with some keys out of the table, and out of all earlier versions too."""
-        if not self.read().join(keys, keys.columns, "left_semi").isEmpty():
-            self.publish(self.read().join(keys, keys.columns, "left_anti"))
-        versions = DayTable(self.spark, self.path, f"{self.schema}, version int", ("version",))
-        holding = days_in(versions.read().join(keys, keys.columns, "left_semi"), "version")
-        versions.replace(versions.read(holding).join(keys, keys.columns, "left_anti"), holding)
+    def update(self, change: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace the rows by a function of them. If another run gets in first, it is applied to that run's result."""
+        self._whole.update(ALL_DAYS, lambda stored: change(stored.drop("part")).withColumn("part", F.lit(0)))
 
 
 @dataclass(frozen=True)
@@ -171,10 +156,9 @@ class DayLog(SnapshotTable):
 
     def logged_days(self) -> set[int]:
         """The days that have a record."""
-        return {day for (day,) in self.read().select(self.day_column).collect()}
+        return set(self._whole.publisher.observe(ALL_DAYS, lambda _: numbers_in(self.read(), self.day_column)))
 
     def replace(self, records: DataFrame, days: Days) -> None:
-        """Make the records the only ones of the given days."""
+        """Make the records the only ones of the given days. Those that other runs write at the same time are kept."""
         chosen = days.covers(self.day_column)
-        merged = self.read().where(~chosen).unionByName(records.where(chosen).select(self.columns))
-        self.publish(merged.hint("rebalance"))
+        self.update(lambda stored: stored.where(~chosen).unionByName(records.where(chosen).select(self.columns)))

@@ -16,7 +16,7 @@ from houselights.days import Days
 from houselights.operators.sets import stack
 from houselights.session import cached, run_together
 from houselights.sources.files import Folder
-from houselights.sources.tables import DayTable, numbers_in
+from houselights.sources.tables import DayTable, Partitions, numbers_in
 
 # So many parts of one level are merged into one part of the next.
 MERGED_PARTS = 8
@@ -47,7 +47,7 @@ class Journal:
         slot: str = "date",
         combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ):
-        self._table = DayTable(spark, path, f"{schema}, batch bigint, level int", (slot, "batch", "level"))
+        self._table = Partitions(spark, path, f"{schema}, batch bigint, level int", (slot, "batch", "level"))
         self._slot, self._combine = slot, combine
 
     def _current_parts(self, slots: Collection[int] | None, before: int | None) -> dict[int, list[_Part]]:

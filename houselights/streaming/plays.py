@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from houselights.days import ALL_DAYS, OPEN_START, Days
 from houselights.functions.times import hour_index, minute_at, minute_index
 from houselights.operators.plays import PLAYS
 from houselights.operators.sets import stack, stack_labelled
 from houselights.operators.summary import filter_identified
 from houselights.operators.timelines import SESSION_GAP_MINUTES, event_spans, merge_spans
 from houselights.plans.checked_table import CheckedTable
+from houselights.plans.compaction import compact
 from houselights.session import cached
 from houselights.sources.tables import DayTable, numbers_in
 from houselights.streaming.inbox import Inbox
@@ -24,22 +25,25 @@ from houselights.streaming.journal import Journal
 class PlayIngest(StreamJob):
     """Loads log lines into a play table of its own, by load day, and quarantines the rejected ones.
 
-    Rows lie under the number of their micro-batch, so a micro-batch that is repeated overwrites its own rows.
+    The table is laid out as the warehouse's is. Each micro-batch adds small files to it, which :meth:`compact` merges.
     """
 
     @cached_property
     def plays(self) -> CheckedTable:
-        rules = replace(PLAYS, columns={**PLAYS.columns, "batch": "bigint"})
-        return CheckedTable.below(self.spark, f"{self.root}/plays", rules, ("load_date", "date", "batch"))
+        return CheckedTable.below(self.spark, f"{self.root}/plays", PLAYS, ("load_date", "date"))
 
     def arrivals(self, inbox: Inbox) -> DataFrame:
         return inbox.play_candidates()
 
     def absorb(self, arrivals: DataFrame, batch: int) -> None:
-        self.plays.load_partitions(arrivals.withColumn("batch", F.lit(batch)))
+        self.plays.add_batch(arrivals, batch)
+
+    def compact(self, last_closed_day: int, first_day: int = OPEN_START) -> Days:
+        """Merge the files of the closed load days, and return those that were rewritten. The stream may be running."""
+        return compact(self.plays, ALL_DAYS.clip(first_day, last_closed_day))
 
     def result(self) -> DataFrame:
-        return self.plays.read().drop("batch")
+        return self.plays.read()
 
 
 class HourlyPlayCounts(StreamJob):

@@ -5,7 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import json
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -180,3 +182,14 @@ def spoil(folder: str | Path, names: Iterable[str]) -> None:
     """Overwrite some data files, so that whatever reads them fails."""
     for name in names:
         Path(folder, name).write_text("deliberately not Parquet")
+
+
+class Stop(BaseException):
+    """Ends a run as a signal would: no handler of errors catches it."""
+
+
+@contextmanager
+def stopping_at(owner: type, method: str) -> Iterator[None]:
+    """The block must call a method, and is stopped when it does."""
+    with patch.object(owner, method, side_effect=Stop), pytest.raises(Stop):
+        yield

@@ -14,6 +14,7 @@ from houselights.operators.plays import play_events
 from houselights.plans import queries
 from houselights.plans.jobs import backfill
 from houselights.plans.loads import load_feed
+from houselights.plans.warehouse import Warehouse
 from houselights.sources.literals import literal_table
 from houselights.sources.logs import log_scan
 from houselights.sql_specs import spec, standalone
@@ -56,14 +57,14 @@ def test_a_backfill_replaces_rows_rejects_and_audits_of_its_days_only(make_sourc
     load_feed(LIVE_VIEW_FEED, make_sources(live_hour_fact=first_load), warehouse)
 
     corrected = make_sources(live_hour_fact=[view(20160801, "ignored"), view(20160802, "2")])
-    backfill("live_view_load", 20160802, 20160803, corrected, warehouse)
+    backfill("live_view_load", 20160802, 20160803, corrected, Warehouse(warehouse.spark, warehouse.root, run="second"))
 
     table = warehouse.facts(LIVE_VIEW_FEED)
     assert rows(table.read(), "date", "vid") == [(days[0], "1"), (days[0], "1"), (days[1], "2")]
     assert rows(table.rejects(), "load_date", "reason") == [(days[0], "too_long")]
     assert rows(warehouse.audit(LIVE_VIEW_FEED).read().drop("percentage")) == [
-        (days[0], 3, 2, "66.66667%"),
-        (days[1], 1, 1, "100.00000%"),
+        (days[0], 3, 2, "66.66667%", ""),
+        (days[1], 1, 1, "100.00000%", "second"),
     ]
     assert "live_views: no source rows on 20160803" in caplog.messages
 

@@ -6,8 +6,8 @@ from houselights.cli import main
 from houselights.days import Days
 from houselights.operators.feeds import PLAY_FEED
 from houselights.plans.loads import load_feed, replay_rejects
-from houselights.sources.tables import DayTable
-from tests.support import data_files, play, rows
+from houselights.sources.publishing import Publisher
+from tests.support import data_files, play, rows, stopping_at
 
 D1, D2, D3 = 20160801, 20160802, 20160803
 LONG_CHANNEL = "1" * 12
@@ -43,16 +43,15 @@ def test_a_replay_loads_what_now_fits_and_keeps_the_rest(plays, warehouse, capsy
     assert untouched and data_files(f"{plays.root}/outcome=rejected/load_date={D3}") == untouched
 
 
-def test_a_replay_that_was_stopped_doubles_nothing(plays, warehouse, monkeypatch):
-    def stop(*_):
-        raise InterruptedError
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(DayTable, "_write_no_rows", stop)
+@pytest.mark.parametrize("published", [False, True])
+def test_a_replay_that_was_stopped_doubles_nothing(plays, warehouse, published):
+    with stopping_at(Publisher, "_overwrite_day" if published else "_commit"):
         replay_rejects(WIDER_FEED, warehouse, Days.of([D1]))
-    assert replay_rejects(WIDER_FEED, warehouse, Days.of([D1])) == Days.of([D1])
+    assert (plays.read().count(), plays.rejects(Days.of([D1])).count()) == ((3, 0) if published else (1, 2))
+    assert replay_rejects(WIDER_FEED, warehouse, Days.of([D1])) == Days.of([] if published else [D1])
     assert not replay_rejects(WIDER_FEED, warehouse, Days.of([D1]))
     assert rows(plays.read(), "uuid") == [("good",), ("wide",), ("wide",)]
+    assert rows(warehouse.audit(PLAY_FEED).read(), "load_date", "loaded_rows")[0] == (D1, 3)
 
 
 def test_a_quarantine_without_the_confidential_values_cannot_be_replayed(warehouse):
