@@ -6,14 +6,12 @@ import posixpath
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import SparkSession
 
 from houselights.shipping import ship_package
-from houselights.sources.files import Folder
+from houselights.sources.files import Folder, arrow_location
 
 
 def new_folder(spark: SparkSession, path: str) -> str:
@@ -26,14 +24,9 @@ def new_folder(spark: SparkSession, path: str) -> str:
     return folder.uri()
 
 
-def _locate(uri: str) -> tuple[fs.FileSystem, str]:
-    scheme, _, rest = uri.partition(":")
-    return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, safe='/:@')}")
-
-
 def open_file(uri: str) -> pa.NativeFile:
     """A file for reading at any offset."""
-    files, path = _locate(uri)
+    files, path = arrow_location(uri)
     return files.open_input_file(path)
 
 
@@ -43,7 +36,7 @@ def create_file(uri: str) -> Iterator[pa.NativeFile]:
 
     An attempt that dies leaves only a hidden file, which Spark's readers pass over.
     """
-    files, path = _locate(uri)
+    files, path = arrow_location(uri)
     draft = posixpath.join(posixpath.dirname(path), f".{uuid.uuid4().hex}.draft")
     with files.open_output_stream(draft, compression=None, buffer_size=1 << 20) as stream:
         yield stream

@@ -10,17 +10,18 @@ import hashlib
 import json
 import posixpath
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from houselights.llm import task_files
 from houselights.llm.html_pages import Page, parse_page
 from houselights.llm.warc_files import FIELD_COLUMNS, list_archives, read_archives, records_in
-from houselights.llm.warc_records import HttpResponse, Message, digest, digest_matches, gzip_record, record_id
+from houselights.llm.warc_records import HttpResponse, Limits, Message, digest, digest_matches, gzip_record, record_id
 from houselights.scratch import materialize
 from houselights.sources.files import Folder
 
@@ -38,6 +39,16 @@ _REPORT_SCHEMA = pa.schema(
 )
 
 
+class _Run(NamedTuple):
+    """The arguments of :func:`build_derivatives`, as its tasks get them."""
+
+    source_folder: str
+    folder: str
+    date: str
+    carried_headers: Collection[str]
+    limits: Limits
+
+
 def _read_page(response: HttpResponse) -> Page:
     if response.media_type in _HTML_TYPES:
         return parse_page(response.text())
@@ -46,12 +57,12 @@ def _read_page(response: HttpResponse) -> Page:
     raise ValueError("the content is neither HTML nor plain text")
 
 
-def _describe(source: Message) -> tuple[dict, str | None]:
+def _describe(source: Message, limits: Limits) -> tuple[dict, str | None]:
     """What is known of a response, and its text if it is a successful one that has any."""
     intact = digest_matches(source["WARC-Block-Digest"], source.block)
     known = {"warc_headers": source.fields, "source_digest_ok": intact}
     try:
-        response = HttpResponse(source.block)
+        response = HttpResponse(source.block, limits)
         known |= {
             "http_status": response.status,
             "http_headers": response.fields,
@@ -62,12 +73,15 @@ def _describe(source: Message) -> tuple[dict, str | None]:
     except ValueError as problem:
         return known | {"problem": str(problem)}, None
     known |= {"title": page.title, "metas": page.metas, "links": page.links}
+    if problems := response.problems + (["the crawler has cut the response off"] if source["WARC-Truncated"] else []):
+        known["problem"] = "; ".join(problems)
     return known, page.text if 200 <= response.status < 300 else None
 
 
-def _derive(source: Message, file_name: str, number: int, date: str) -> tuple[bytes, bytes | None]:
+def _derive(source: Message, file_name: str, number: int, run: _Run) -> tuple[bytes, bytes | None]:
     """The gzipped metadata record of a file's ``number``-th record, and its conversion record if it has one."""
-    known, text = _describe(source)
+    known, text = _describe(source, run.limits)
+    carried = [": ".join(field) for field in known.get("http_headers", ()) if field[0].lower() in run.carried_headers]
     origin = f"{file_name} {number} {source['WARC-Record-ID']}"
     metadata_id, conversion_id = record_id(f"metadata {origin}"), record_id(f"conversion {origin}")
 
@@ -75,12 +89,14 @@ def _derive(source: Message, file_name: str, number: int, date: str) -> tuple[by
         fields = [
             ("WARC-Type", kind),
             ("WARC-Record-ID", own_id),
-            ("WARC-Date", date),
+            ("WARC-Date", run.date),
             ("WARC-Target-URI", source["WARC-Target-URI"]),
             ("WARC-Refers-To", source["WARC-Record-ID"]),
             ("WARC-Concurrent-To", sibling_id),
             ("WARC-Source-Date", source["WARC-Date"]),
             ("WARC-Source-Payload-Digest", known.get("payload_digest")),
+            *(("WARC-Source-Header", header) for header in carried),
+            ("WARC-Source-Problem", known.get("problem")),
             ("Content-Type", content_type),
         ]
         return gzip_record(fields, content.encode(errors="replace"))
@@ -103,46 +119,53 @@ def _file_info(name: str, source_name: str, date: str) -> bytes:
     return gzip_record(fields, f"software: houselights\r\ndescription: derived from {source_name}\r\n".encode())
 
 
-def _derive_file(path: str, source_folder: str, folder: str, date: str) -> dict:
-    source_name = path.removeprefix(f"{source_folder}/")
+def _derive_file(path: str, run: _Run) -> dict:
+    source_name = path.removeprefix(f"{run.source_folder}/")
     # Archives in different subfolders may share a name.
     stem = f"{posixpath.basename(path).partition('.warc')[0]}-{hashlib.sha1(source_name.encode()).hexdigest()[:12]}"
-    counts, error = Counter(n_responses=0, n_conversions=0), None
+    counts, damage = Counter(n_responses=0, n_conversions=0), set()
     with (
-        task_files.create_file(f"{folder}/{stem}.wat.gz") as metadata_file,
-        task_files.create_file(f"{folder}/{stem}.wet.gz") as text_file,
+        task_files.create_file(f"{run.folder}/{stem}.wat.gz") as metadata_file,
+        task_files.create_file(f"{run.folder}/{stem}.wet.gz") as text_file,
     ):
         for file, kind in ((metadata_file, "wat"), (text_file, "wet")):
-            file.write(_file_info(f"{stem}.{kind}.gz", source_name, date))
-        try:
-            for number, source in enumerate(records_in(path)):
-                if (source["WARC-Type"] or "").lower() == "response":
-                    derived = _derive(source, source_name, number, date)
-                    for file, record, count in zip((metadata_file, text_file), derived, counts):
-                        if record:
-                            file.write(record)
-                            counts[count] += 1
-        except ValueError as damage:
-            error = str(damage)
-    return {"source": source_name, "stem": stem, **counts, "error": error}
-
-
-def build_derivatives(spark: SparkSession, source_folder: str, folder: str, date: str) -> DataFrame:
+            file.write(_file_info(f"{stem}.{kind}.gz", source_name, run.date))
+        for number, source in enumerate(records_in(path, damage.add, run.limits)):
+            if (source["WARC-Type"] or "").lower() == "response":
+                derived = _derive(source, source_name, number, run)
+                for file, record, count in zip((metadata_file, text_file), derived, counts):
+                    if record:
+                        file.write(record)
+                        counts[count] += 1
+    return {"source": source_name, "stem": stem, **counts, "error": "; ".join(sorted(damage)) or None}
+
+
+def build_derivatives(
+    spark: SparkSession,
+    source_folder: str,
+    folder: str,
+    date: str,
+    carried_headers: Collection[str] = (),
+    limits: Limits = Limits(),
+) -> DataFrame:
     """Write ``<stem>.wat.gz`` and ``<stem>.wet.gz`` into a new or empty folder, for each archive below another.
 
     Every response gets a metadata record with all its WARC and HTTP headers, its digests, and the title, meta tags
     and links of its page. A successful HTML or plain-text response also gets a conversion record with its text, even
     an empty one. Both refer to the response by its id, the metadata record names the conversion, and both carry
     ``date``, the ISO 8601 time of this job. Repeated responses each get their own records, and other records none.
+    Both also repeat the HTTP headers that ``carried_headers`` names.
 
-    A response that cannot be read has a ``problem`` in its metadata. Returns one row for each ``source`` file with
-    its ``stem`` and counts, and an ``error`` if the file is damaged; the records before the damage are converted.
+    A response that cannot be read, or only in part, has a ``problem``; what text there is of it is kept. Returns one
+    row for each ``source`` file with its ``stem`` and counts, and an ``error`` if the file is damaged. The whole
+    records before and after the damage are converted. A record of any length must fit a task's memory.
     """
-    folder, source_uri = task_files.new_folder(spark, folder), Folder(spark, source_folder).uri()
+    folders = Folder(spark, source_folder).uri(), task_files.new_folder(spark, folder)
+    run = _Run(*folders, date, {name.lower() for name in carried_headers}, limits)
 
     def derive_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            reports = [_derive_file(path, source_uri, folder, date) for path in batch["path"].to_pylist()]
+            reports = [_derive_file(path, run) for path in batch["path"].to_pylist()]
             yield pa.RecordBatch.from_pylist(reports, _REPORT_SCHEMA)
 
     reports = list_archives(spark, source_folder).mapInArrow(derive_files, from_arrow_schema(_REPORT_SCHEMA))
@@ -152,15 +175,21 @@ def build_derivatives(spark: SparkSession, source_folder: str, folder: str, date
 def read_derivatives(spark: SparkSession, folder: str) -> DataFrame:
     """The records of some derivative files: a conversion with its ``text``, a metadata record with its ``metadata``.
 
-    Both kinds have the ``source_payload_digest``, and join on ``refers_to``. A damaged file adds an ``error`` row.
+    Both kinds have the ``source_payload_digest``, the carried ``source_headers`` and any ``problem``, and join on
+    ``refers_to``. A damaged file adds an ``error`` row.
     """
     records = read_archives(spark, folder).where("warc_type IS DISTINCT FROM 'warcinfo'")
     kind, content = F.col("warc_type"), F.col("block").cast("string")
-    source_digest = F.get(F.filter("fields", lambda field: field["name"] == "WARC-Source-Payload-Digest"), 0).value
+
+    def values_of(name: str) -> Column:
+        return F.filter("fields", lambda field: field["name"] == f"WARC-Source-{name}").value
+
     return records.select(
         *FIELD_COLUMNS,
         "digest_ok",
-        source_digest.alias("source_payload_digest"),
+        F.get(values_of("Payload-Digest"), 0).alias("source_payload_digest"),
+        values_of("Header").alias("source_headers"),
+        F.get(values_of("Problem"), 0).alias("problem"),
         F.when(kind == "conversion", content).alias("text"),
         F.when(kind == "metadata", F.from_json(content, METADATA_SCHEMA)).alias("metadata"),
         "error",

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import io
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import pyarrow as pa
@@ -16,6 +16,7 @@ from houselights.llm import task_files
 from houselights.llm.batches import regroup
 from houselights.llm.warc_records import (
     HttpResponse,
+    Limits,
     Message,
     digest,
     digest_matches,
@@ -48,26 +49,26 @@ def list_archives(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.format("binaryFile").options(**options).load(folder).select("path")
 
 
-def records_in(path: str) -> Iterator[Message]:
-    """Stream the records of one archive, gzipped or not. Raises ``ValueError`` where it is damaged."""
+def records_in(path: str, on_damage: Callable[[str], None], limits: Limits = Limits()) -> Iterator[Message]:
+    """Stream the whole records of one archive, gzipped or not. ``on_damage`` is told of whatever else it holds."""
     with io.BufferedReader(task_files.open_file(path), 1 << 20) as file:
-        yield from read_records(gunzip(iter(partial(file.read, 1 << 14), b"")))
+        yield from read_records(gunzip(iter(partial(file.read, 1 << 14), b""), on_damage), on_damage, limits)
 
 
 def _record_rows(path: str) -> Iterator[dict]:
-    try:
-        for record in records_in(path):
-            named = {column: record[field] for column, field in FIELD_COLUMNS.items()}
-            intact = digest_matches(record["WARC-Block-Digest"], record.block)
-            yield {"path": path, **named, "digest_ok": intact, "fields": record.fields, "block": record.block}
-    except ValueError as damage:
-        yield {"path": path, "block": b"", "error": str(damage)}
+    damage: set[str] = set()
+    for record in records_in(path, damage.add):
+        named = {column: record[field] for column, field in FIELD_COLUMNS.items()}
+        intact = digest_matches(record["WARC-Block-Digest"], record.block)
+        yield {"path": path, **named, "digest_ok": intact, "fields": record.fields, "block": record.block}
+    if damage:
+        yield {"path": path, "block": b"", "error": "; ".join(sorted(damage))}
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Every record below a folder: ``path``, the :data:`FIELD_COLUMNS`, ``digest_ok``, ``fields`` and ``block``.
 
-    A damaged file gives its records up to the damage, and then one row with an ``error``.
+    A damaged file gives its whole records, before and after the damage, and then one row with an ``error``.
     """
     named = ", ".join(f"{column} string" for column in FIELD_COLUMNS)
     schema = StructType.fromDDL(

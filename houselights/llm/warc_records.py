@@ -6,13 +6,11 @@ import codecs
 import hashlib
 import re
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import suppress
+from dataclasses import dataclass
 from itertools import chain, product
 
-# A compressed body that would grow beyond this is reported instead of being unpacked.
-MAX_INFLATED_BYTES = 256 << 20
-MAX_HEAD_BYTES = 16 << 20
-
 Fields = list[tuple[str, str | None]]
 
 _BASE32_PAIRS = ["".join(pair) for pair in product("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", repeat=2)]
@@ -20,11 +18,29 @@ _FOLD = re.compile(r"\r?\n[ \t]+")
 _RECORD_HEAD = re.compile(rb"\s*+(WARC/)?[^\n]*+\n((?:[^\r\n][^\n]*+\n)*+)\r?\n")
 _END_OF_HEAD = re.compile(rb"\n\r?\n")
 _STATUS_LINE = re.compile(rb"HTTP/\d(?:\.\d)? +(\d{3})\b")
-_CHUNK_SIZE = re.compile(rb"(?:\r?\n)?([0-9a-fA-F]+)[^\n]*\n")
+_RECORD_START = re.compile(rb"WARC/1\.[01]\r?\n")
+_GZIP_START = b"\x1f\x8b\x08"
+_CHUNK_SIZE = re.compile(rb"([0-9a-fA-F]{1,15})[ \t]*(?:;[^\r\n]*)?\r?\n")
+_CHUNK_END = re.compile(rb"\r?\n")
+_TRAILER = re.compile(rb"(?:[\w-]++:[^\n]*+\n)*+\s*+")
+_MARKED_CHARSET = re.compile(rb"""<(?:meta\b[^<>]*?charset|\?xml\b[^<>]*?encoding)\s*=\s*["']?([\w.:-]+)""", re.I)
 _CHARSET = re.compile(r"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE | re.ASCII)
 _BYTE_ORDER_MARKS = {codecs.BOM_UTF8: "utf-8-sig", codecs.BOM_UTF16_LE: "utf-16", codecs.BOM_UTF16_BE: "utf-16"}
 
 
+@dataclass(frozen=True)
+class Limits:
+    """Guards against hostile input, each of which ``None`` switches off. What exceeds one is reported, never cut."""
+
+    inflated_body_bytes: int | None = 256 << 20
+    head_bytes: int | None = 16 << 20
+
+
+def refuse(damage: str) -> None:
+    """The reaction to damage that ends the reading. After any other, it goes on with the next whole record."""
+    raise ValueError(damage)
+
+
 def _base32(data: bytes) -> str:
     """Base 32 without padding, two characters at a time. The standard library takes longer for this than for SHA-1."""
     bits = 8 * len(data)
@@ -81,37 +97,57 @@ def gzip_record(fields: Fields, block: bytes, level: int = 1) -> bytes:
     return zlib.compress(b"%b\r\n\r\n%b\r\n\r\n" % (head.encode(), block), level, wbits=31)
 
 
-def gunzip(chunks: Iterable[bytes]) -> Iterator[bytes]:
-    """The contents of a stream of gzip members, or the stream itself if it is not compressed."""
-    chunks, member = iter(chunks), None
+def gunzip(chunks: Iterable[bytes], on_damage: Callable[[str], None] = refuse) -> Iterator[bytes | None]:
+    """The contents of a stream of gzip members, or the stream itself if it is not compressed. ``None`` marks a gap."""
+    chunks, member, skipped = iter(chunks), None, None
     first = next(chunks, b"")
     if not first.startswith(b"\x1f\x8b"):
         yield from chain([first], chunks)
         return
     for chunk in chain([first], chunks):
         while chunk:
+            if skipped is not None:
+                chunk = skipped + chunk
+                if (start := chunk.find(_GZIP_START)) < 0:
+                    skipped = chunk[-2:]
+                    break
+                chunk, skipped = chunk[start:], None
             member = zlib.decompressobj(31) if member is None or member.eof else member
             try:
-                yield member.decompress(chunk)
-            except zlib.error as error:
-                raise ValueError("the compressed stream is damaged") from error
-            chunk = member.unused_data
-    if not member.eof:
-        raise ValueError("the compressed stream is cut off")
-
-
-def read_records(chunks: Iterable[bytes]) -> Iterator[Message]:
-    """The records of an uncompressed stream, one at a time. Raises ``ValueError`` where the stream is malformed."""
-    held, record, length = bytearray(), None, 0
+                content, chunk = member.decompress(chunk), member.unused_data
+            except zlib.error:
+                on_damage("the compressed stream is damaged")
+                content, chunk, member, skipped = None, chunk[1:], None, b""
+            yield content
+    if member and not member.eof:
+        on_damage("the compressed stream is cut off")
+
+
+def read_records(
+    chunks: Iterable[bytes | None], on_damage: Callable[[str], None] = refuse, limits: Limits = Limits()
+) -> Iterator[Message]:
+    """The records of an uncompressed stream, one at a time. ``on_damage`` is told where the stream is malformed."""
+    held, record, length, is_lost = bytearray(), None, 0, False
     for chunk in chunks:
+        if chunk is None:
+            held, record, is_lost = bytearray(), None, True
+            continue
         held += chunk
         while True:
+            if is_lost:
+                start = _RECORD_START.search(held)
+                del held[: start.start() if start else -16]
+                if is_lost := not start:
+                    break
             if record is None:
-                if not (head := _RECORD_HEAD.match(held)):
+                if not (head := _RECORD_HEAD.match(held)) and len(held) <= (limits.head_bytes or len(held)):
                     break
-                record = Message(_parse_fields(head[2].decode(errors="replace")), b"")
-                if not (head[1] and (record["Content-Length"] or "").isdecimal()):
-                    raise ValueError("a record lacks its version line or its length")
+                record = head and head[1] and Message(_parse_fields(head[2].decode(errors="replace")), b"")
+                if not (record and (record["Content-Length"] or "").isdecimal()):
+                    on_damage("a record lacks its version line or its length" if head else "a head is too long")
+                    record, is_lost = None, True
+                    del held[: len(held) - len(held.lstrip()) + 1]
+                    continue
                 length = int(record["Content-Length"])
                 del held[: head.end()]
             if len(held) < length:
@@ -120,62 +156,94 @@ def read_records(chunks: Iterable[bytes]) -> Iterator[Message]:
             del held[:length]
             yield record
             record = None
-        if record is None and len(held) > MAX_HEAD_BYTES:
-            raise ValueError("a record's head does not end")
-    if record or held.strip():
-        raise ValueError("a record is cut off")
+    if record or (held.strip() and not is_lost):
+        on_damage("a record is cut off")
 
 
 class HttpResponse(Message):
-    """An HTTP response with its ``status``. Its block is the body as it was sent."""
+    """An HTTP response with its ``status``. Its block is the body as it was sent.
 
-    def __init__(self, message: bytes):
+    ``problems`` says why :meth:`text` may have given less than the server meant to send, or other characters.
+    """
+
+    def __init__(self, message: bytes, limits: Limits = Limits()):
         status, end = _STATUS_LINE.match(message), _END_OF_HEAD.search(message)
         if not status or not end:
             raise ValueError("the block is not an HTTP response")
         head = message[: end.start()].decode("latin-1").partition("\n")[2]
         super().__init__(_parse_fields(head), message[end.end() :])
-        self.status = int(status[1])
+        self.status, self.problems, self._limits = int(status[1]), [], limits
 
     @property
     def media_type(self) -> str:
         return (self["Content-Type"] or "").partition(";")[0].strip().lower()
 
+    def _join_chunks(self, is_coded: bool) -> bytes:
+        """Undo the chunked transfer coding. Some crawlers have done so already and only left the header.
+
+        Where the framing breaks off, everything after its last sound part is kept as it is.
+        """
+        body, chunks, position = self.block, [], 0
+        while size := _CHUNK_SIZE.match(body, position):
+            start, end = size.end(), size.end() + int(size[1], 16)
+            if start == end and _TRAILER.fullmatch(body, end):
+                return b"".join(chunks)
+            if start == end or not (closing := _CHUNK_END.match(body, end)):
+                position = start if chunks or is_coded else position
+                break
+            chunks.append(body[start:end])
+            position = closing.end()
+        if chunks or size:
+            self.problems.append("the chunks are cut off or malformed")
+        return b"".join([*chunks, body[position:]])
+
+    def _inflate(self, content: bytes, window_bits: int) -> bytes:
+        members, most, size = [], self._limits.inflated_body_bytes, 0
+        while content and (not members or content.startswith(_GZIP_START)):
+            member = zlib.decompressobj(window_bits)
+            try:
+                members.append(member.decompress(content, 0 if most is None else most - size + 1))
+            except zlib.error as error:
+                raise ValueError("the compressed body is damaged") from error
+            size, content = size + len(members[-1]), member.unused_data
+            if most is not None and size > most:
+                raise ValueError("the compressed body is too large to unpack")
+            if not member.eof:
+                self.problems.append("the compressed body is cut off")
+        if content.strip(b"\0\r\n"):
+            self.problems.append("other bytes follow the compressed body")
+        return b"".join(members)
+
     def _content(self) -> bytes:
-        content, coding = self.block, (self["Content-Encoding"] or "identity").lower()
+        content, coding, stated = self.block, (self["Content-Encoding"] or "identity").lower(), self["Content-Length"]
         if "chunked" in (self["Transfer-Encoding"] or "").lower():
-            content = _join_chunks(content)
+            content = self._join_chunks(coding != "identity")
+        elif stated and stated.isdecimal() and int(stated) > len(content):
+            self.problems.append("the body is cut off")
         if coding == "identity":
             return content
         if coding not in ("gzip", "x-gzip", "deflate"):
             raise ValueError(f"the content coding {coding} is not supported")
-        try:
-            # The first window size takes a gzip or a zlib header, the second a bare stream.
-            bare = coding == "deflate" and content[:1] != b"\x78"
-            content = zlib.decompressobj(-15 if bare else 47).decompress(content, MAX_INFLATED_BYTES + 1)
-        except zlib.error as error:
-            raise ValueError("the compressed body is damaged") from error
-        if len(content) > MAX_INFLATED_BYTES:
-            raise ValueError("the compressed body is too large to unpack")
-        return content
+        # The first window size takes a bare stream, the second a gzip or a zlib header.
+        return self._inflate(content, -15 if coding == "deflate" and content[:1] != b"\x78" else 47)
+
+    def _charset(self, content: bytes) -> str:
+        for mark, name in _BYTE_ORDER_MARKS.items():
+            if content.startswith(mark):
+                return name
+        if declared := _CHARSET.search(self["Content-Type"] or ""):
+            return declared[1]
+        marked = _MARKED_CHARSET.search(content)
+        return marked[1].decode() if marked else "utf-8"
 
     def text(self) -> str:
         """The body without its codings, in the charset of its byte order mark, header or markup, or else UTF-8."""
+        self.problems = []
         content = self._content()
-        marked = [name for mark, name in _BYTE_ORDER_MARKS.items() if content.startswith(mark)]
-        declared = _CHARSET.search(self["Content-Type"] or "") or _CHARSET.search(content[:1024].decode("latin-1"))
-        try:
-            return content.decode(marked[0] if marked else declared[1] if declared else "utf-8", "replace")
-        except (LookupError, UnicodeError):
-            return content.decode("utf-8", "replace")
-
-
-def _join_chunks(body: bytes) -> bytes:
-    """Undo the chunked transfer coding. Some crawlers have done so already and only left the header."""
-    chunks, position = [], 0
-    while size := _CHUNK_SIZE.match(body, position):
-        position = size.end() + int(size[1], 16)
-        chunks.append(body[size.end() : position])
-        if not chunks[-1] or position > len(body):
-            break
-    return b"".join(chunks) if chunks else body
+        for charset in (self._charset(content), "utf-8"):
+            with suppress(LookupError, UnicodeError):
+                text = content.decode(charset, "replace")
+                break
+        if "�" in text:
+            self.problems.append(f"some characters are lost or are not {charset}")
+        return text

@@ -5,13 +5,15 @@ import gzip
 import hashlib
 import time
 import zlib
+from html.parser import HTMLParser
 
+import pyarrow.parquet as pq
 import pytest
 
 from houselights.llm.html_pages import parse_page
 from houselights.llm.warc_derivatives import build_derivatives, read_derivatives
 from houselights.llm.warc_files import read_archives, write_responses
-from houselights.llm.warc_records import HttpResponse, digest, digest_matches, gunzip, read_records
+from houselights.llm.warc_records import HttpResponse, Limits, digest, digest_matches, gunzip, read_records
 from tests.llm import corpora
 from tests.llm.corpora import documents, in_order
 
@@ -87,6 +89,75 @@ def test_codings_and_charsets_are_undone(message):
     assert HttpResponse(message).text() == "café"
 
 
+STORY = f"A day in the country.\n{corpora.prose(1, 3000)}"
+GZIPPED, CHUNKED = {"Content_Encoding": "gzip"}, {"Transfer_Encoding": "chunked"}
+LATE_CHARSET = f"<head><!--{' ' * 5000}--><meta charset=latin-1></head>café"
+# A body, its headers, the text that must at least come out, and whether a problem must be stated.
+BODIES = {
+    "chunks joined before": (STORY.encode(), CHUNKED, STORY, False),
+    "a first line like a chunk size": (f"20\n{STORY}".encode(), CHUNKED, f"20\n{STORY}", True),
+    "a first line like the last chunk": (f"0\n{STORY}".encode(), CHUNKED, f"0\n{STORY}", True),
+    "chunks cut off": (b"3\r\nabc\r\n9\r\ndef", CHUNKED, "abcdef", True),
+    "two members": (gzip.compress(b"one ") + gzip.compress(b"two"), GZIPPED, "one two", False),
+    "member cut off": (gzip.compress(STORY.encode())[:2000], GZIPPED, STORY[:2000], True),
+    "body cut off": (b"abc", {"Content_Length": 9}, "abc", True),
+    "late charset": (LATE_CHARSET.encode("latin-1"), {}, LATE_CHARSET, False),
+    "unknown charset": ("café".encode("latin-1"), {}, "caf", True),
+}
+
+
+@pytest.mark.parametrize("case", BODIES)
+def test_a_body_gives_its_whole_text_or_a_stated_problem(case):
+    body, headers, least, has_problem = BODIES[case]
+    response = HttpResponse(http(body, **headers))
+    assert response.text().startswith(least) and bool(response.problems) == has_problem
+
+
+def test_the_limits_report_what_exceeds_them_and_can_be_switched_off():
+    bomb, tight, none = http(gzip.compress(b"a" * 600) * 2, **GZIPPED), Limits(1000, 1000), Limits(None, None)
+    with pytest.raises(ValueError, match="too large"):
+        HttpResponse(bomb, tight).text()
+    assert len(HttpResponse(bomb, none).text()) == 1200
+
+    stream = record("9" * 2000, b"long head") + record(1, b"next")
+    chunks, damage = [stream[start : start + 100] for start in range(0, len(stream), 100)], []
+    assert [one.block for one in read_records(chunks, damage.append, tight)] == [b"next"] and len(damage) == 1
+    assert [one.block for one in read_records(chunks, limits=none)] == [b"long head", b"next"]
+
+
+@pytest.mark.parametrize("size", [2, 7, 1000])
+def test_reading_goes_on_after_a_damaged_record(size):
+    first, middle, last = (record(number, b"block %d" % number) for number in range(3))
+    # Archives that are damaged on purpose.
+    streams = [first + bad + last for bad in (b"junk\r\n", middle.replace(b"Content-Length", b"Content-Lost"))]
+    streams.append(gzip.compress(first) + gzip.compress(middle)[:10] + b"\xff" * 40 + gzip.compress(last))
+    for stream in streams:
+        chunks, damage = [stream[start : start + size] for start in range(0, len(stream), size)], []
+        found = [one.block for one in read_records(gunzip(chunks, damage.append), damage.append)]
+        assert found == [b"block 0", b"block 2"] and len(damage) == 1
+
+
+def test_the_text_of_every_sample_page_is_what_the_standard_parser_sees(sample_dir):
+    class Visible(HTMLParser):
+        def __init__(self, html):
+            super().__init__()
+            self.hidden_by, self.parts = None, []
+            self.feed(html)
+            self.close()
+
+        def handle_starttag(self, tag, attributes):
+            self.hidden_by = self.hidden_by or (tag if tag in ("script", "style", "template", "title") else None)
+
+        def handle_endtag(self, tag):
+            self.hidden_by = None if tag == self.hidden_by else self.hidden_by
+
+        def handle_data(self, data):
+            self.parts += [] if self.hidden_by else data.split()
+
+    pages = pq.read_table(f"{sample_dir}/pages.parquet")["html"].drop_null().to_pylist()
+    assert pages and all("".join(parse_page(html).text.split()) == "".join(Visible(html).parts) for html in pages)
+
+
 def test_derivatives_of_a_handwritten_archive(spark, tmp_path):
     records = [
         record(0, b"software: test\r\n", "warcinfo"),
@@ -133,6 +204,15 @@ def test_derivatives_of_a_handwritten_archive(spark, tmp_path):
             content = member.unused_data
 
 
+def test_a_partial_text_is_kept_and_marked_on_both_records(spark, tmp_path):
+    capture = ("http://example.org/", CRAWLED, http(b"<p>Half a", Content_Length=99, Content_Language="en"))
+    write_responses(documents(spark, [capture], CAPTURES), str(tmp_path / "in"))
+    build_derivatives(spark, str(tmp_path / "in"), str(tmp_path / "out"), DERIVED, ["content-language"])
+    derived = read_derivatives(spark, str(tmp_path / "out")).select("text", "problem", "source_headers")
+    marks = ("the body is cut off", ["Content-Language: en"])
+    assert in_order(derived.collect()) == [("Half a", *marks), (None, *marks)]
+
+
 def test_odd_captures_survive_the_round_trip(spark, tmp_path):
     twice = ("http://example.org/é", CRAWLED, http(b""))
     rows = [twice, twice, (None, None, None), ("http://example.org/long", CRAWLED, http(b"<p>word " * 300_000))]
