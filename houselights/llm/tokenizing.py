@@ -1,11 +1,12 @@
 """Token ids of whole batches of texts, exactly as the ``tokenizers`` library gives them, at a fraction of its cost.
 
-A pre-tokenizer never merges across the end of a word. Texts are cut at such places, the library encodes each distinct
-piece once, and the ids of a text are those of its pieces.
+The usual pre-tokenizers never merge across the end of a word. Texts are cut at such places, the library encodes each
+distinct piece once, and the ids of a text are those of its pieces. Any other tokenizer is given whole texts.
 """
 
 from __future__ import annotations
 
+import json
 import os
 from functools import cache, lru_cache
 from itertools import chain
@@ -24,8 +25,21 @@ from houselights.shipping import ship_package
 
 MAX_REMEMBERED_BYTES = 24 << 20
 _TEXT_BYTES_AT_ONCE = 1 << 17
-# A tokenizer that encodes this differently in pieces than as a whole is always given whole texts.
-_PROBE = "It's a probe, isn't it?\n\nYes:  two  spaces.\tTabs; café, naïve! 3.14 e.g. x,y $5... ΟΔΟΣ. 東京.\r\n end \n"
+
+# The parts of a tokenizer file that are known to treat the two sides of a cut apart.
+_WORDWISE_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Lowercase"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+]
+_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_WORDWISE_PRE_TOKENIZERS = [
+    [{"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}],
+    [
+        {"type": "Split", "pattern": {"Regex": _WORDS}, "behavior": "Removed", "invert": True},
+        {"type": "ByteLevel", "add_prefix_space": False, "use_regex": False},
+    ],
+]
 
 
 def broadcast_tokenizer(spark: SparkSession, file: str) -> Broadcast:
@@ -57,6 +71,23 @@ def _cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.flatnonzero(cut)
 
 
+def _steps(part: dict | None) -> list[dict]:
+    """The steps of a normalizer or pre-tokenizer, without the setting that concerns only offsets."""
+    if part and part["type"] == "Sequence":
+        return [step for inner in part.get("normalizers") or part.get("pretokenizers", []) for step in _steps(inner)]
+    return [{name: value for name, value in part.items() if name != "trim_offsets"}] if part else []
+
+
+def _keeps_words_apart(definition: dict) -> bool:
+    """Whether a tokenizer consists only of parts that are known to look across none of the :func:`_cuts`."""
+    return (
+        all(token["special"] for token in definition.get("added_tokens", []))
+        and all(step in _WORDWISE_NORMALIZERS for step in _steps(definition.get("normalizer")))
+        and _steps(definition.get("pre_tokenizer")) in _WORDWISE_PRE_TOKENIZERS
+        and not definition["model"].get("dropout")
+    )
+
+
 class BatchEncoder:
     """Encodes without adding special tokens. Their strings in a text are ordinary text, so no text can forge one."""
 
@@ -66,8 +97,7 @@ class BatchEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._forget()
-        probe = pa.array([_PROBE])
-        self._can_cut = np.array_equal(self._encode_in_pieces(*unpack(probe))[0], self._encode_whole(probe)[0])
+        self._can_cut = _keeps_words_apart(json.loads(definition))
 
     def encode(self, texts: ArrowColumn, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each followed by ``end_id``, and the texts' offsets. A null text is empty."""
