@@ -1,23 +1,28 @@
 """Near-duplicate embeddings, found with a forest of random-projection spill trees.
 
 Each node of a tree splits its vectors by a random hyperplane of its own, and a vector close to the plane goes to both
-children. The planes follow from the nodes' numbers, so every task grows the same trees and nothing is fitted or
-collected. Vectors first descend as far as an even tree would need. Spark then counts the nodes, and those that are
+children. The planes follow from the nodes' numbers, so every task grows the same trees.
+Vectors first descend as far as an even tree would need. Spark then counts the nodes, and those that are
 still crowded are split again, until they are small or no longer shrink, as a clump of near copies does not.
 
 Every leaf is compared in full, a large one in tiles that go to different tasks. A pair that shares several leaves is
 counted in the first of them, and a task returns one row per vector, not per pair.
 
-The planes pass through the origin, so the chance of finding a pair depends on its angle and depth but not on the other
-data. With the defaults a split parts 4% of the pairs at a cosine of 0.95. The forest then misses about one such pair in
-300,000 at depth 8 (130,000 vectors) and one in 100 at depth 24 (8 billion), and far fewer of the closer ones.
+The planes pass through the centre of the unit vectors, so that a direction which all of them share does not keep them
+on one side. The centre is the only thing that is fitted. Around it, near copies look further apart, so the forest gets
+as many trees as it needs to find a given share of the pairs that lie just at the threshold. For evenly spread vectors a
+split parts 4% of the pairs at a cosine of 0.95. Ten trees then miss about one such pair in 300,000 at depth 8 (130,000
+vectors) and one in 100 at depth 24 (8 billion), and far fewer of the closer ones.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, partial
+from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,13 +33,15 @@ from pyspark.sql import functions as F
 from houselights.llm import arrays, groups
 from houselights.llm.batches import ArrowColumn
 from houselights.llm.frames import LAST_ID
+from houselights.llm.vector_tiles import of_one_length
 from houselights.operators.sets import stack
 from houselights.scratch import Workspace, materialize
 from houselights.shipping import ship_package
 
 # A node picks its plane from so many, which every worker draws alike.
 _PLANES = 1 << 12
-_VALUES_AT_ONCE = 1 << 20
+# The centre stays so far behind the vectors that a pair at the threshold keeps this cosine as seen from there.
+_LEAST_CENTRED_COSINE = 0.75
 
 
 @lru_cache(maxsize=4)
@@ -48,12 +55,29 @@ def _matrix(vectors: ArrowColumn) -> np.ndarray:
     return np.ldexp(values, -np.frexp(np.abs(values).max(axis=1, keepdims=True))[1])
 
 
+def _units(vectors: ArrowColumn) -> np.ndarray:
+    scaled = _matrix(vectors)
+    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+
+
+def _add_up_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in of_one_length(batches):
+        yield pa.record_batch({"count": [len(batch)], "sums": [_units(batch["embedding"]).sum(axis=0)]})
+
+
+class _Frame(NamedTuple):
+    """The point that the planes pass through, and the root mean square distance of the unit vectors from it."""
+
+    centre: np.ndarray
+    radius: float
+
+
 @dataclass(frozen=True)
 class ProjectionForest:
     """Links vectors with a cosine of at least ``threshold``. Every link is verified; a few may be missed.
 
     ``spill`` is the half-width of the overlap at a plane, in standard deviations of a projection. At 0.1 each split
-    sends 8% of the vectors to both sides.
+    sends 8% of the vectors to both sides. There are more than ``trees`` trees if it takes more to reach ``recall``.
     """
 
     threshold: float = 0.95
@@ -61,6 +85,7 @@ class ProjectionForest:
     spill: float = 0.1
     leaf_size: int = 512
     seed: int = 0
+    recall: float = 0.95
 
     def components(self, embeddings: DataFrame) -> DataFrame:
         """For each row: ``vec_id``, ``n_links``, ``component_id``, the smallest id that links lead to, and ``kept``.
@@ -97,16 +122,42 @@ class ProjectionForest:
             columns = ("vec_id", "n_links", "leader.vec_id AS component_id", "leader.row = row AS kept")
             return materialize(rows.join(resolved, "fingerprint").unionByName(alone).selectExpr(*columns), "components")
 
+    def _frames(self, vectors: DataFrame) -> dict[int, _Frame]:
+        """The frame for the vectors of each length."""
+        sums = vectors.select("embedding").mapInArrow(_add_up_units, "count long, sums array<double>")
+        parts = sums.select("count", F.size("sums").alias("dimension"), F.posexplode("sums").alias("place", "sum"))
+        # Rounding keeps the order of the additions from showing in the trees.
+        means = parts.groupBy("dimension", "place").agg(F.round(F.sum("sum") / F.sum("count"), 4)).collect()
+        frames, least_square = {}, min(1.0, (1 - self.threshold) / (1 - _LEAST_CENTRED_COSINE))
+        for dimension, components in groupby(sorted(means), key=lambda row: row.dimension):
+            mean = np.array([component for *_, component in components], np.float32)
+            length = max(float(np.linalg.norm(mean)), 1e-9)
+            square = max(1 - length**2, least_square, 1e-6)
+            behind = math.sqrt(max(0.0, square - 1 + length**2))
+            frames[dimension] = _Frame(mean * (1 - behind / length), math.sqrt(square))
+        return frames
+
+    def _trees_needed(self, n_vectors: int, radius: float) -> int:
+        """From the chance that a pair at the threshold lies beyond the spill on the two sides of a plane."""
+        distance = min(math.sqrt(2 * (1 - self.threshold)) / radius, math.sqrt(2))
+        along, across = np.abs(np.random.default_rng(self.seed).standard_normal((2, 100_000)))
+        parted = np.mean(across * distance / 2 > along * math.sqrt(1 - distance**2 / 4) + self.spill)
+        missed = 1 - (1 - parted) ** math.ceil(math.log2(max(1, n_vectors / self.leaf_size)))
+        return max(self.trees, math.ceil(math.log(1 - self.recall, missed)) if missed else 0)
+
     def _leaves(self, vectors: DataFrame, work: Workspace) -> DataFrame:
         """Each vector's ``node`` with every ``leaf`` that it lies in, and the ``size`` of that leaf."""
+        frames, n_vectors = self._frames(vectors), vectors.count()
+        n_trees = self._trees_needed(n_vectors, min((frame.radius for frame in frames.values()), default=1.0))
+        descend = partial(self._descend, frames)
         root = F.transform(
-            F.sequence(F.lit(1), F.lit(self.trees)),
+            F.sequence(F.lit(1), F.lit(n_trees)),
             lambda tree: F.xxhash64(F.lit(self.seed), tree, F.size("embedding")),
         )
-        crowded = vectors.withColumns({"leaf": F.explode(root), "size": F.lit(vectors.count()).cast("long")})
+        crowded = vectors.withColumns({"leaf": F.explode(root), "size": F.lit(n_vectors).cast("long")})
         finished = []
         while True:
-            reached = work.store(crowded.mapInArrow(self._descend, "node long, leaf long, size_above long"))
+            reached = work.store(crowded.mapInArrow(descend, "node long, leaf long, size_above long"))
             sizes = work.store(reached.groupBy("leaf").agg(F.count("*").alias("size")))
             sized = work.store(reached.join(sizes, "leaf"))
             splits_again = (F.col("size") > 4 * self.leaf_size) & (2 * F.col("size") < F.col("size_above"))
@@ -115,18 +166,14 @@ class ProjectionForest:
                 return stack(*finished)
             crowded = sized.where(splits_again).join(vectors, "node")
 
-    def _descend(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            dimensions = pc.list_value_length(batch["embedding"]).to_numpy()
-            for dimension in np.unique(dimensions):
-                alike = batch.filter(dimensions == dimension)
-                for part in arrays.portions(np.full(len(alike), dimension), _VALUES_AT_ONCE):
-                    yield self._split(alike[part])
+    def _descend(self, frames: dict[int, _Frame], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (self._split(members, frames) for members in of_one_length(batches))
 
-    def _split(self, members: pa.RecordBatch) -> pa.RecordBatch:
+    def _split(self, members: pa.RecordBatch, frames: dict[int, _Frame]) -> pa.RecordBatch:
         """Take vectors from their nodes down as many levels as would halve those to the size of a leaf."""
-        vectors, sizes = _matrix(members["embedding"]), members["size"].to_numpy()
-        units = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype(np.float32)
+        units, sizes = _units(members["embedding"]), members["size"].to_numpy()
+        centre, radius = frames[units.shape[1]]
+        units = ((units - centre) / radius).astype(np.float32)
         normals, depths = _normals(self.seed, units.shape[1]), np.ceil(np.log2(sizes / self.leaf_size)).astype(int)
         row, place = np.arange(len(members)), members["leaf"].to_numpy().view(np.uint64)
         for depth in range(depths.max()):

@@ -3,6 +3,8 @@
 import numpy as np
 
 from houselights.llm.projection_forest import ProjectionForest
+from houselights.scratch import Workspace
+from houselights.shipping import ship_package
 from tests.llm import corpora
 from tests.llm.corpora import documents, in_order
 
@@ -43,6 +45,25 @@ def test_recall_at_the_threshold_in_deep_trees_over_a_narrow_cone(spark):
     assert (found <= true_links).all() and found.sum() >= 0.99 * true_links.sum() >= 1980
 
 
+def test_a_common_direction_costs_about_as_much_as_none_and_keeps_the_recall(spark):
+    draw, forest, costs = np.random.default_rng(2), ProjectionForest(leaf_size=32), []
+    for shift in (0, 2):
+        base = draw.standard_normal((3500, 64)) + shift
+        vectors = np.vstack([base, at_cosine(base[:500], 0.9501, draw)])
+        with Workspace(spark, "test") as work:
+            ship_package(spark)
+            nodes = work.store(documents(spark, enumerate(vectors.tolist()), "node long, embedding array<double>"))
+            costs.append(np.array(forest._leaves(nodes, work).selectExpr("count(*)", "sum(size)").first()))
+    assert (costs[1] < 1.5 * costs[0]).all()
+    assert np.mean([row[2] == row[0] - 3500 for row in components(spark, vectors, forest)[3500:]]) >= 0.9
+
+
+def test_a_cosine_of_exactly_the_threshold_links(spark):
+    # The second vector is 20 long and the third a little longer.
+    vectors = np.array([[1.0, 0, 0, 0, 0], [19, 6, 1, 1, 1], [19, -6, -1, -1, -1.000001]])
+    assert components(spark, vectors, ProjectionForest()) == [(0, 1, 0, True), (1, 1, 0, False), (2, 0, 2, True)]
+
+
 def test_odd_vectors_ids_and_columns(spark):
     unusable = [None, [], [0.0, 0.0], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 0.0]]
     rows = [(20 + n, vector) for n, vector in enumerate(unusable)] + [
