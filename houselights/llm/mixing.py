@@ -164,6 +164,9 @@ class BlockMixer:
         own_slots = F.sort_array(F.collect_list("slot")).alias("slots")
         counts = slots.groupBy(shard, "key", "source_size", "wanted").agg(own_slots)
         numbered = with_total_before(counts, "before", F.size("slots"), ["key"], ["shard"], work)
+        # These rows are few but each unfolds into many, so Spark would gather them in too few tasks.
+        n_tasks = int(slots.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        numbered = numbered.repartition(n_tasks, "shard", "key")
         draws = numbered.selectExpr("*", "posexplode(slots) AS (turn, slot)", f"{self._blocks_for('source_size')} AS n")
         draws = draws.selectExpr("*", "(before + turn) div n AS epoch", "(before + turn) % n AS place")
         place, n_full = F.col("place"), F.expr(f"source_size div {self.block_words}")
