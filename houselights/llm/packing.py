@@ -12,21 +12,24 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from houselights.llm import arrays, shards
 from houselights.llm.batches import pack
 from houselights.llm.frames import with_total_before
+from houselights.llm.mixing import permute
 from houselights.llm.shards import Shards
 from houselights.llm.tier_packing import lay_out
 from houselights.llm.tokenizing import BatchEncoder, broadcast_tokenizer, encoder_for
-from houselights.scratch import Workspace, materialize
+from houselights.scratch import Workspace, scratch_folder
 
 _SEQUENCE_SCHEMA = """
     sequence_id long, tier long, attention_cost long, ids binary,
     pieces array<struct<doc_id: long, copy: long, start: long, length: long, doc_tokens: long, offset: long>>
 """
+# So many copies of a document are kept out of each other's sequences.
+_LANES = 4
 
 
 @dataclass(frozen=True)
@@ -42,6 +45,12 @@ class Packing:
     sequences: DataFrame
     steps: DataFrame
 
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str) -> Packing:
+        """What :meth:`TieredPacker.pack` has written into a folder."""
+        schemas = {"sequences": _SEQUENCE_SCHEMA, "steps": "sequence_id long, step long, rank long"}
+        return cls(*(spark.read.schema(schema).parquet(f"{folder}/{name}") for name, schema in schemas.items()))
+
     def index(self) -> DataFrame:
         """One row for each piece: where it comes from, the CRC-32 of its ids, and its sequence, step and rank."""
 
@@ -59,8 +68,10 @@ class Packing:
 class TieredPacker:
     """Packs the ids of each text, followed by ``end_id``, into sequences whose lengths are the ``tiers``.
 
-    A step has ``step_tokens`` ids in sequences of one tier and of nearly one cost, dealt to ``ranks`` ranks back and
-    forth, so that no rank waits for another. Only the last step of each tier may be short.
+    A step has ``step_tokens`` ids in sequences of one tier. They are drawn at random and dealt to ``ranks`` ranks
+    back and forth in order of cost, so that no rank waits for another. Steps too small to even out so are cut from
+    a pool of ``pool_sequences`` in that order. One step of each tier may be short. A gap of fewer than ``least_piece``
+    ids in the longest tier is left for padding.
     """
 
     tokenizer_file: str
@@ -69,32 +80,41 @@ class TieredPacker:
     step_tokens: int = 1 << 17
     ranks: int = 8
     shard_bytes: int = shards.SHARD_BYTES
+    least_piece: int = 1
+    pool_sequences: int = 32
+    seed: int = 0
 
     def __post_init__(self) -> None:
         if not self.tiers or any(tier < 1 or self.step_tokens % (tier * self.ranks) for tier in self.tiers):
             raise ValueError("a step must give every rank the same whole number of sequences of each tier")
 
-    def pack(self, docs: DataFrame) -> Packing:
-        """Every id of every row lies in exactly one piece, and at most one sequence of a shard needs padding.
+    def pack(self, docs: DataFrame, folder: str | None = None) -> Packing:
+        """Write ``sequences`` and ``steps`` into a folder, by default a scratch one. Each id lies in just one piece.
 
-        A null or empty text is the end id alone. Repeated rows are all packed, and a null ``doc_id`` stays null.
+        A null or empty text is the end id alone, and a long one fills as many sequences as it needs. Repeated rows are
+        all packed, apart from one another where they can be, and a null ``doc_id`` stays null.
         """
-        tokenizer = broadcast_tokenizer(docs.sparkSession, self.tokenizer_file)
+        spark, folder = docs.sparkSession, folder or scratch_folder(docs.sparkSession, "packing")
+        tokenizer = broadcast_tokenizer(spark, self.tokenizer_file)
         sharded = Shards.of(docs.select("doc_id", "text"), self.shard_bytes)
         packed = sharded.map(lambda shard: self._pack_shard(shard, encoder_for(tokenizer.value)), _SEQUENCE_SCHEMA)
-        sequences = materialize(packed, "sequences")
-        return Packing(sequences, self._steps(sequences.select("sequence_id", "tier", "attention_cost")))
+        packed.write.parquet(f"{folder}/sequences", compression="zstd")
+        costs = spark.read.schema(_SEQUENCE_SCHEMA).parquet(f"{folder}/sequences").drop("ids", "pieces")
+        with Workspace(spark, "steps") as work:
+            self._steps(costs, work).write.parquet(f"{folder}/steps", compression="zstd")
+        return Packing.read(spark, folder)
 
     def _pack_shard(self, shard: pa.Table, encoder: BatchEncoder) -> pa.Table:
         ids, bounds = encoder.encode(shard["text"], self.end_id)
-        windows = lay_out(np.diff(bounds).tolist(), self.tiers)
+        same_id = arrays.equal_runs(shard["id_order"].to_numpy())
+        copy = np.arange(len(shard)) - np.repeat(same_id[:-1], np.diff(same_id))
+        windows = lay_out(np.diff(bounds).tolist(), self.tiers, self.least_piece, (copy % _LANES).tolist())
         length, document, start = np.array([piece for window in windows for piece in window.pieces]).T
         firsts = arrays.offsets_of(np.array([len(window.pieces) for window in windows]))
         placed = arrays.offsets_of(length)
-        same_id = arrays.equal_runs(shard["id_order"].to_numpy())
         pieces = {
             "doc_id": shard["doc_id"].combine_chunks().take(document),
-            "copy": document - np.repeat(same_id[:-1], np.diff(same_id))[document],
+            "copy": copy[document],
             "start": start,
             "length": length,
             "doc_tokens": np.diff(bounds)[document],
@@ -110,15 +130,18 @@ class TieredPacker:
             }
         )
 
-    def _steps(self, costs: DataFrame) -> DataFrame:
-        """Rank each tier's sequences by cost, and cut that order into steps, which are numbered tier by tier."""
+    def _steps(self, costs: DataFrame, work: Workspace) -> DataFrame:
+        """Shuffle each tier into pools, cut each pool in order of cost into steps, and shuffle all steps."""
         first_step, n_steps = F.lit(0), 0
         for tier, n_sequences in sorted(costs.groupBy("tier").count().collect()):
             first_step = F.when(F.col("tier") == tier, n_steps).otherwise(first_step)
             n_steps += -(-n_sequences * tier // self.step_tokens)
-        with Workspace(costs.sparkSession, "steps") as work:
-            ranked = with_total_before(costs, "place", F.lit(1), ["tier"], ["attention_cost", "sequence_id"], work)
-            step = first_step + F.expr(f"place * tier div {self.step_tokens}")
-            turn = F.col("place") % (2 * self.ranks)
-            rank = F.least(turn, 2 * self.ranks - 1 - turn)
-            return materialize(ranked.select("sequence_id", step.alias("step"), rank.alias("rank")), "steps")
+        drawn = costs.withColumn("lot", F.xxhash64(F.lit(self.seed), "sequence_id"))
+        shuffled = with_total_before(drawn, "before", F.col("tier"), ["tier"], ["lot", "sequence_id"], work)
+        pool_steps = f"ceil({self.pool_sequences} * tier / {self.step_tokens})"
+        pooled = shuffled.withColumn("pool", F.expr(f"before div ({pool_steps} * {self.step_tokens})"))
+        place = F.row_number().over(Window.partitionBy("tier", "pool").orderBy("attention_cost", "lot")) - 1
+        step = first_step + F.expr(f"pool * {pool_steps} + place * tier div {self.step_tokens}")
+        step, turn = permute(step, F.lit(max(1, n_steps)), F.lit(self.seed)), F.col("place") % (2 * self.ranks)
+        rank = F.least(turn, 2 * self.ranks - 1 - turn).cast("long")
+        return pooled.withColumn("place", place).select("sequence_id", step.alias("step"), rank.alias("rank"))

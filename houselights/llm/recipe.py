@@ -27,7 +27,7 @@ SOURCE_WEIGHTS = (5, 2, 1)
 BLOCK_MIXER = BlockMixer(share=1.0, max_epochs=3)
 
 TOKEN_WRITER = TokenWriter("word_bpe_49k.json", end_id=2)
-TIERED_PACKER = TieredPacker("byte_bpe_50k.json", end_id=1, tiers=(256, 512, 1024, 2048))
+TIERED_PACKER = TieredPacker("byte_bpe_50k.json", end_id=1, tiers=(256, 512, 1024, 2048), least_piece=16)
 
 PERMUTATION_INDEXER = PermutationIndexer()
 HARD_NEGATIVE_MINER = HardNegativeMiner(positives=5, negatives=10, least_percent=30, most_percent=90, scale=256)

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 from bisect import bisect_left, bisect_right, insort
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass, field
+from itertools import zip_longest
 from operator import attrgetter
 from typing import NamedTuple
 
 _LENGTH, _GAP = attrgetter("length"), attrgetter("gap")
+# A choice among pieces or windows looks at so many, which keeps the time linear.
+_CHOICES = 64
 
 
 class Piece(NamedTuple):
@@ -41,42 +45,66 @@ def _pack_tier(pieces: list[Piece], tier: int) -> list[Window]:
     return windows
 
 
-def _take_filler(waiting: list[Piece], gap: int) -> Piece:
-    """The longest waiting piece that fits a gap. If none does, the beginning of the shortest, whose rest waits on."""
-    fitting = bisect_right(waiting, gap, key=_LENGTH)
-    if fitting:
-        return waiting.pop(fitting - 1)
-    length, document, start = waiting[0]
-    waiting[0] = Piece(length - gap, document, start + gap)
-    return Piece(gap, document, start)
+def _filler(waiting: list[Piece], gap: int, least_rest: int, least: int, cuts: Counter[int]) -> int:
+    """The place of the longest piece that closes a gap or leaves ``least_rest`` of it, or else of one to cut for it.
 
+    That one should keep ``least`` ids and belong to a document with few cuts.
+    """
+    n_fitting = bisect_right(waiting, gap, key=_LENGTH)
+    if n_fitting and waiting[n_fitting - 1].length < gap:
+        n_fitting = bisect_right(waiting, gap - least_rest, key=_LENGTH)
+    if n_fitting:
+        return n_fitting - 1
+    places = range(bisect_left(waiting, gap + least, key=_LENGTH), len(waiting))
+    return min(places[:: -1 - len(places) // _CHOICES], key=lambda place: cuts[waiting[place].document], default=-1)
 
-def _fill_gaps(windows: list[Window], waiting: list[Piece]) -> None:
-    """Close the gaps with pieces of the shorter tiers. When those run out, the emptiest window gives up its own."""
-    for window in windows:
-        while window.gap and (waiting or window is not windows[-1]):
-            if not waiting:
-                waiting.extend(sorted(windows.pop().pieces))
-            window.add(_take_filler(waiting, window.gap))
 
+def _fill_gaps(windows: list[Window], waiting: list[Piece], may_pad: bool, least: int, cuts: Counter[int]) -> None:
+    """Close each gap with waiting pieces, and last with the beginning of one, whose rest waits on.
 
-def lay_out(lengths: Sequence[int], tiers: Sequence[int]) -> list[Window]:
-    """Windows that hold every id of some documents once. All but the last are exactly full.
+    When they run out, the least cut of the emptiest windows gives up its own. So it does before a document is cut a
+    third time, and then even a scrap is preferred.
+    """
+    least_gap, least_rest = (least, 1) if may_pad else (1, least)
+    for number, window in enumerate(windows):
+        is_choosy = True
+        while window.gap >= least_gap and (waiting or window is not windows[-1]):
+            place = _filler(waiting, window.gap, *((least_rest, least) if is_choosy else (1, 1)), cuts)
+            is_worn = waiting and waiting[place].length > window.gap and cuts[waiting[place].document] >= 2
+            if not waiting or (is_worn and is_choosy):
+                if later := range(len(windows) - 1, number, -1)[:_CHOICES]:
+                    giving = min(later, key=lambda n: max(cuts[piece.document] for piece in windows[n].pieces))
+                    for piece in windows.pop(giving).pieces:
+                        insort(waiting, piece)
+                is_choosy = is_choosy and not is_worn
+                continue
+            length, document, start = waiting.pop(place)
+            if length > window.gap:
+                cuts[document] += 1
+                insort(waiting, Piece(length - window.gap, document, start + window.gap))
+            window.add(Piece(min(length, window.gap), document, start))
+
+
+def lay_out(lengths: Sequence[int], tiers: Sequence[int], least: int = 1, lanes: Sequence[int] = ()) -> list[Window]:
+    """Windows that hold every id of some documents once.
 
     Documents are cut to the longest tier, and each piece belongs to the shortest tier that holds it. The tiers are
-    packed from the longest down, each before its gaps are filled. Filling a window cuts one piece at most.
+    packed from the longest down, each before its gaps are filled. Filling a window cuts one piece at most. All windows
+    but the last are exactly full, except that the longest tier leaves a gap of fewer than ``least`` ids open, since
+    such a scrap of a document would teach nothing.
+
+    Documents of different ``lanes`` are laid out one lane after another, and share only the window between two lanes.
     """
-    limits = sorted({0, *tiers})
-    waiting = sorted(
-        Piece(min(limits[-1], length - start), document, start)
-        for document, length in enumerate(lengths)
-        for start in range(0, length, limits[-1])
-    )
-    laid_out = []
-    while waiting:
-        place = bisect_left(limits, waiting[-1].length)
-        n_shorter = bisect_right(waiting, limits[place - 1], key=_LENGTH)
-        windows, waiting = _pack_tier(waiting[n_shorter:], limits[place]), waiting[:n_shorter]
-        _fill_gaps(windows, waiting)
-        laid_out += windows
+    limits, cuts = sorted({0, *tiers}), Counter()
+    longest, pieces, laid_out = limits[-1], defaultdict(list), []
+    for document, (length, lane) in enumerate(zip_longest(lengths, lanes, fillvalue=0)):
+        pieces[lane] += (Piece(min(longest, length - start), document, start) for start in range(0, length, longest))
+    for lane in sorted(pieces):
+        waiting = sorted(pieces[lane] + (laid_out.pop().pieces if laid_out else []))
+        while waiting:
+            place = bisect_left(limits, waiting[-1].length)
+            n_shorter = bisect_right(waiting, limits[place - 1], key=_LENGTH)
+            windows, waiting = _pack_tier(waiting[n_shorter:], limits[place]), waiting[:n_shorter]
+            _fill_gaps(windows, waiting, limits[place] == longest, least, cuts)
+            laid_out += windows
     return laid_out

@@ -3,7 +3,7 @@
 import hashlib
 import zlib
 from collections import Counter
-from itertools import accumulate
+from itertools import accumulate, cycle
 
 import duckdb
 import numpy as np
@@ -18,7 +18,7 @@ from tests.llm.corpora import in_order
 @pytest.fixture(scope="module")
 def sample(sample_dir):
     connection = duckdb.connect()
-    for name in ("documents", "pages"):
+    for name in ("documents", "pages", "embeddings"):
         connection.read_parquet(f"{sample_dir}/{name}.parquet").create_view(name)
     return connection
 
@@ -55,7 +55,38 @@ def test_stored_token_ids(spark, sample_dir, texts):
     assert in_order(queries.stored_token_ids(spark, sample_dir).collect()) == expected
 
 
-def test_source_mix(spark, sample_dir, texts):
+def test_document_quality(spark, sample_dir, texts):
+    expected = []
+    for doc_id, text in texts.items():
+        words, lines = corpora.words(text), [line for line in text.split("\n") if corpora.words(line)]
+        windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
+        found = Counter(windows)
+        n_repeated = len({start + n for start, window in enumerate(windows) if found[window] > 1 for n in range(5)})
+        counts = (len(words), sum(map(len, words)), sum(map(text.count, "#*$%&|<>")), len(lines) - len(set(lines)))
+        expected.append((doc_id, *counts, n_repeated, len(words) < 10 or 5 * n_repeated > len(words)))
+    columns = ("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
+    assert in_order(queries.document_quality(spark, sample_dir).select(*columns).collect()) == expected
+
+
+def test_near_duplicate_embeddings(spark, sample_dir, sample):
+    ids, vectors = zip(*sample.sql("SELECT vec_id, embedding FROM embeddings ORDER BY vec_id").fetchall())
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    n_links, first = corpora.link_all_pairs(len(ids), lambda a, b: units[a] @ units[b] >= 0.95)
+    expected = [(ids[n], n_links[n], ids[first[n]], first[n] == n) for n in range(len(ids))]
+    assert in_order(queries.near_duplicate_embeddings(spark, sample_dir).collect()) == expected
+
+
+def fair_targets(sizes):
+    weights, full = dict(zip(sorted(sizes), cycle((5, 2, 1)))), {}
+    while True:
+        rate = (sizes.total() - sum(full.values())) / sum(weights[name] for name in sizes if name not in full)
+        targets = {name: rate * weight for name, weight in weights.items()} | full
+        if not (above := {name: 3 * sizes[name] for name in sizes if targets[name] > 3 * sizes[name]}):
+            return targets
+        full |= above
+
+
+def test_source_mix(spark, sample_dir, sample, texts):
     usage, taken = queries.source_mix(spark, sample_dir).collect(), Counter()
     assert {row.doc_id: row.size for row in usage} == {n: len(corpora.words(text)) for n, text in texts.items()}
     for row in usage:
@@ -63,6 +94,10 @@ def test_source_mix(spark, sample_dir, texts):
         assert row.taken <= 3 * row.size
     assert all(abs(words - target) <= 0.5 for (_, target), words in taken.items())
     assert sum(target for _, target in taken) == pytest.approx(sum(row.size for row in usage))
+    sizes = Counter()
+    for source, text in sample.sql("SELECT source, text FROM documents").fetchall():
+        sizes[source] += len(corpora.words(text))
+    assert dict(taken.keys()) == pytest.approx(fair_targets(sizes))
 
 
 def test_packed_pieces(spark, sample_dir, texts):

@@ -3,7 +3,7 @@
 import heapq
 import json
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import product
 from pathlib import Path
 
@@ -13,6 +13,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from houselights.llm import tokenizing
 from houselights.llm.huffman import CanonicalCode, limited_code_lengths
@@ -55,6 +56,13 @@ def test_a_tokenizer_that_cannot_be_cut_gets_whole_texts():
     assert encoded(encoder, ["One, two.", None]) == [token_ids(BYTE_BPE, " One, two.", 7), [7]]
 
 
+def test_an_added_token_that_spans_a_cut_is_found():
+    tokenizer = Tokenizer.from_str(corpora.tokenizer(BYTE_BPE).to_str())
+    tokenizer.add_tokens(["Node.js", "New York"])
+    text = "Use Node.js in New York now"
+    assert encoded(tokenizing.BatchEncoder(tokenizer.to_str()), [text]) == [[*tokenizer.encode(text).ids, 7]]
+
+
 @QUICK
 @given(st.lists(st.integers(1, 200), min_size=2, max_size=6), st.integers(3, 4))
 def test_limited_lengths_are_the_cheapest_possible(counts, max_bits):
@@ -120,13 +128,13 @@ def test_a_token_file_is_small_seekable_and_checked(spark, tmp_path):
 
 
 def test_a_layout_by_hand():
-    # 19 is cut into 16 and 3. The gap behind 11 takes the 4 and then, as nothing else fits, the first id of a 2.
+    # 19 is cut into 16 and 3. The gap behind 11 takes the 4 and then, as nothing else fits, the first id of the 6.
     windows = lay_out([19, 11, 4, 2, 6, 2], tiers=(4, 8, 16))
     assert [(window.tier, window.pieces) for window in windows] == [
         (16, [(16, 0, 0)]),
-        (16, [(11, 1, 0), (4, 2, 0), (1, 3, 0)]),
-        (8, [(6, 4, 0), (2, 5, 0)]),
-        (4, [(3, 0, 16), (1, 3, 1)]),
+        (16, [(11, 1, 0), (4, 2, 0), (1, 4, 0)]),
+        (8, [(5, 4, 1), (3, 0, 16)]),
+        (4, [(2, 5, 0), (2, 3, 0)]),
     ]
 
 
@@ -142,6 +150,29 @@ def test_a_layout_places_every_id_once_and_leaves_one_gap_at_most(lengths, tiers
     assert not any(gaps[:-1]) and gaps[-1] >= 0
 
 
+def test_a_least_piece_costs_little_padding_and_no_document_is_shredded():
+    lengths = np.random.default_rng(0).lognormal(6, 0.7, 3000).clip(40, 2000).astype(int).tolist()
+    windows = lay_out(lengths, (256, 512, 1024, 2048), least=16)
+    pieces = [piece for window in windows for piece in window.pieces]
+    assert sum(piece.length for piece in pieces) == sum(lengths) > 0.995 * sum(window.tier for window in windows)
+    # The last window of a tier has no choice of filler, so one document may be cut once more than the others.
+    *others, most = sorted(Counter(piece.document for piece in pieces).values())
+    assert max(others) <= 3 and most <= 4
+    assert sum(piece.length < 16 for piece in pieces) < 0.02 * len(pieces)
+    assert all(window.gap < (16 if window.tier == 2048 else 1) for window in windows[:-1])
+
+
+def test_copies_meet_in_a_step_only_by_chance_and_the_tiers_take_turns(spark):
+    rows = [(n, prose(n, 3 + n * n % 400 // (1 + n % 4))) for n in range(900)] * 2
+    packer = TieredPacker(BYTE_BPE, 1, tiers=(128, 256, 512), step_tokens=2048, ranks=2, pool_sequences=4)
+    firsts = packer.pack(documents(spark, rows)).index().where("start = 0").toPandas()
+    assert firsts.duplicated(["doc_id", "sequence_id"]).sum() < 10 and firsts.duplicated(["doc_id", "step"]).sum() < 45
+    by_chance = (1 / firsts.groupby("tier").step.transform("nunique"))[firsts.duplicated(["doc_id", "tier"])].sum()
+    assert firsts.duplicated(["doc_id", "step"]).sum() < 2 * by_chance
+    tiers = firsts.sort_values("step").tier
+    assert (tiers.diff() > 0).sum() > 3 < (tiers.diff() < 0).sum()
+
+
 @pytest.fixture(scope="module")
 def packed(spark):
     rows = corpora.odd_documents() + [(100 + n, prose(n, 3 + n * n % 700)) for n in range(500)]
