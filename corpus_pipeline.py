@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the raw tables. All but the
-last return the columns of the documents. The operators' docstrings say what becomes of nulls and repeated rows.
+last return the columns of the documents. In every stage a null text is an empty one, a repeated row is a document of
+its own, further columns pass through whatever their names, and no documents give none. A text of any length is worked
+on whole by one task, which needs about 30 times its size in memory.
 """
 
 from __future__ import annotations
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 
 from houselights.llm import recipe
 from houselights.llm.mixing import repeating_weights
+from houselights.llm.packing import Packing
 from houselights.scratch import Workspace
 
 
@@ -55,11 +58,26 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's ``documents``. Each reads its predecessor's result from the shared folder."""
+def _mixed_documents(spark: SparkSession, sf_dir: str, work: Workspace) -> DataFrame:
+    """All stages but the last. Each reads its predecessor's result from the shared folder."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    *preparations, (_, last_stage) = STAGES
+    for place, (_, stage) in enumerate(STAGES[:-1]):
+        docs = stage(spark, work.store(docs) if place else docs, sf_dir)
+    return docs
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Apply the stages to a folder's ``documents``, and return where each piece of each document ends up."""
+    _, last_stage = STAGES[-1]
+    with Workspace(spark, "pipeline") as work:
+        return last_stage(spark, work.store(_mixed_documents(spark, sf_dir, work)), sf_dir)
+
+
+def write_training_data(spark: SparkSession, sf_dir: str, folder: str) -> Packing:
+    """Apply the stages, and keep what a trainer needs in a new folder, from which :meth:`Packing.read` gets it.
+
+    ``sequences`` has the token ids, ``steps`` their order, and ``documents`` the texts that the pieces refer to.
+    """
     with Workspace(spark, "pipeline") as work:
-        for _, stage in preparations:
-            docs = work.store(stage(spark, docs, sf_dir))
-        return last_stage(spark, docs, sf_dir)
+        _mixed_documents(spark, sf_dir, work).write.parquet(f"{folder}/documents", compression="zstd")
+    return recipe.TIERED_PACKER.pack(spark.read.parquet(f"{folder}/documents"), folder)
