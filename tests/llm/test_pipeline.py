@@ -2,9 +2,11 @@
 
 from collections import Counter
 
+import numpy as np
 import pytest
 
 import corpus_pipeline
+from houselights.llm.packing import Packing
 from houselights.scratch import materialize
 from tests.llm import corpora
 from tests.llm.corpora import documents, in_order, prose
@@ -46,6 +48,12 @@ def test_planted_cases_are_caught_and_clean_documents_left_alone(spark, tmp_path
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     assert in_order(corpus_pipeline.run(spark, str(tmp_path)).collect()) == in_order(pieces)
 
+    corpus_pipeline.write_training_data(spark, str(tmp_path), str(tmp_path / "out"))
+    packing, kept = Packing.read(spark, str(tmp_path / "out")), spark.read.parquet(str(tmp_path / "out/documents"))
+    ids = [n for row in packing.sequences.collect() for n in np.frombuffer(row.ids, "<u4")]
+    assert Counter(ids) == Counter(n for row in mixed for n in corpora.token_ids("byte_bpe_50k.json", row.text, 1))
+    assert in_order(packing.index().collect()) == in_order(pieces) and in_order(kept.collect()) == in_order(mixed)
+
 
 def test_odd_rows_and_clashing_columns(spark):
     rows = [(doc_id, text, None, None, None) for doc_id, text in corpora.odd_documents()]
@@ -54,5 +62,15 @@ def test_odd_rows_and_clashing_columns(spark):
     assert {5, None} <= {piece.doc_id for piece in pieces}
 
 
+def test_each_later_stage_takes_the_odd_rows_that_the_first_would_remove(spark):
+    rows = [(doc_id, text, None, None, None) for doc_id, text in corpora.odd_documents()]
+    docs = materialize(corpora.with_clashing_columns(documents(spark, rows, SCHEMA)))
+    distinct, cut, mixed, pieces = (stage(spark, docs, "").collect() for _, stage in corpus_pipeline.STAGES[1:])
+    for kept in (distinct, cut):
+        assert {(10, None), (11, "")} <= {(row.doc_id, row.text) for row in kept}
+    assert Counter(row.text for row in mixed) == Counter(row[1] for row in rows if corpora.words(row[1]))
+    assert len(cut) == len({(piece.doc_id, piece["copy"]) for piece in pieces}) == len(rows)
+
+
 def test_no_documents(spark):
     assert stage_results(spark, documents(spark, [], SCHEMA)) == [[]] * 5
