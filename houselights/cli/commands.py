@@ -16,7 +16,7 @@ from houselights.plans import jobs
 from houselights.plans.campaigns import CampaignSummaries
 from houselights.plans.databases import publish_snapshot, publish_table
 from houselights.plans.erasure import erase_accounts
-from houselights.plans.loads import reconcile_loads, replay_rejects
+from houselights.plans.loads import reconcile_loads, reload_changed_logs, replay_rejects
 from houselights.plans.nightly import run_nightly
 from houselights.plans.page_report import export_page_report
 from houselights.plans.summaries import late_user_days, repair_summary, summary_drift
@@ -86,6 +86,13 @@ def backfill(args: Namespace) -> None:
     jobs.backfill(args.job, args.first, args.last, _sources(args), _warehouse(args))
 
 
+def reload_logs(args: Namespace) -> None:
+    """Load again the days whose log files have changed since the manifest was written."""
+    if not args.logs:
+        raise SystemExit("give the root of the log folders with --logs")
+    print(f"loaded again: {reload_changed_logs(_sources(args), _warehouse(args), _period(args)) or 'no day'}")
+
+
 def _fresh_campaign_rows(args: Namespace, campaigns: CampaignSummaries, days: Days) -> DataFrame:
     sources = _sources(args)
     channels = campaigns.followed_channels(sources.table("live_channel"))

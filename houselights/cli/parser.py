@@ -74,6 +74,7 @@ def build_parser() -> ArgumentParser:
     backfill = command("backfill", commands.backfill, _sources, _warehouse, _period)
     backfill.add_argument("job", choices=JOBS)
 
+    command("reload-logs", commands.reload_logs, _sources, _warehouse, _period)
     command("check", commands.check, _optional(_sources), _warehouse, _period)
     command("repair", commands.repair, _optional(_sources), _warehouse, _period)
     command("reconcile", commands.reconcile, _warehouse, _optional(_period), _result)

@@ -143,10 +143,6 @@ class Days:
         ends = [*(start - 1 for start, _ in self.runs), OPEN_END]
         return Days(tuple((start, end) for start, end in zip(starts, ends) if start <= end))
 
-    def overlaps(self, other: Days) -> bool:
-        """Whether any day is selected in both."""
-        return any(later[0] <= earlier[1] for earlier, later in pairwise(sorted(self.runs + other.runs)))
-
     def missing_from(self, seen: Collection[int] | Days) -> Days:
         """The selected days that were not seen. An open selection reaches only from the first seen day to the last."""
         expected = Days.spanning(seen) if self.is_open else self
@@ -163,6 +159,17 @@ class Days:
         """A predicate on a ``yyyyMMdd`` column that Spark can prune partitions with and push into scans."""
         return F.expr(self.as_sql(column))
 
+    def __and__(self, other: Days) -> Days:
+        common, reached = [], [OPEN_START - 1] * 2
+        for start, end, side in sorted((*run, side) for side, days in enumerate((self, other)) for run in days.runs):
+            if max(start, reached[side] + 1) <= min(end, reached[1 - side]):
+                common.append((start, min(end, reached[1 - side])))
+            reached[side] = max(reached[side], end)
+        return Days(tuple(common))
+
+    def __or__(self, other: Days) -> Days:
+        return (self.others() & other.others()).others()
+
     def __str__(self) -> str:
         return ", ".join(str(start) if start == end else f"{start} to {end}" for start, end in self.runs)
 

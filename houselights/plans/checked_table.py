@@ -77,7 +77,7 @@ class CheckedTable(DayTable):
 
     def candidates(self, days: Days = ALL_DAYS) -> DataFrame:
         """The stored rows and the refused ones together, as of one moment. A stored row's ``reason`` is null."""
-        return self.publisher.observe(days, lambda _: stack(self.read(days), self.quarantine.read(days)))
+        return stack(*(self.publisher.scans(days, self.quarantine.columns) or [self.quarantine.no_rows()]))
 
     def rejects(self, days: Days = ALL_DAYS) -> DataFrame:
         """``load_date``, ``reason``, account (``uuid``) and JSON ``record`` of each refused row."""
@@ -85,7 +85,7 @@ class CheckedTable(DayTable):
         return self.quarantine.read(days).selectExpr(*columns)
 
     def audit(self, days: Days = ALL_DAYS) -> DataFrame:
-        """The candidates and loaded rows of each stored day. The table's rows are counted from Parquet footers."""
+        """The candidates and loaded rows of each stored day. Only ``reason`` is read, which is mostly null."""
         return load_audit(self.candidates(days).withColumn("load_date", F.col(self.day_column)))
 
     def replay(self, days: Days = ALL_DAYS) -> Days:

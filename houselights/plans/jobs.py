@@ -17,6 +17,7 @@ from houselights.plans.profiles import refresh_profiles
 from houselights.plans.summaries import write_summary
 from houselights.plans.warehouse import Warehouse
 from houselights.sources.keyed_tables import KeyedTable
+from houselights.sources.publishing import Publisher, despite_rewrites
 from houselights.sources.raw import Sources
 from houselights.sources.tables import DayTable
 
@@ -98,6 +99,12 @@ NEW_USER_JOBS = (
 JOBS = {job.name: job for job in (*LOAD_JOBS, *SUMMARY_JOBS, *NAME_JOBS, PROFILE_JOB, *NEW_USER_JOBS)}
 
 
+def inputs_of(job: Job, warehouse: Warehouse) -> list[Publisher]:
+    """The tables that a job reads and another run may rewrite meanwhile."""
+    return [JOBS[name].table(warehouse).publisher for name in job.needs]
+
+
 def backfill(job: str, first: int, last: int, sources: Sources, warehouse: Warehouse) -> None:
     """Redo one job for an inclusive range of days, as a single plan, without touching any other day."""
-    JOBS[job].run(sources, warehouse, Days.between(first, last))
+    run = partial(JOBS[job].run, sources, warehouse, Days.between(first, last))
+    despite_rewrites(inputs_of(JOBS[job], warehouse), run)

@@ -16,7 +16,7 @@ from houselights.plans.warehouse import Warehouse
 from houselights.session import run_together, spread
 from houselights.sources.literals import literal_table
 from houselights.sources.log_files import LOADED
-from houselights.sources.logs import LogFiles
+from houselights.sources.logs import LogFiles, list_log_files
 from houselights.sources.raw import Sources
 from houselights.sources.tables import days_in
 
@@ -57,6 +57,18 @@ def _load_log_files(feed: Feed, sources: Sources, warehouse: Warehouse, days: Da
     return accounted.withColumns({name: F.when(F.col("status") == LOADED, F.zeroifnull(name)) for name in counts})
 
 
+def reload_changed_logs(sources: Sources, warehouse: Warehouse, days: Days) -> Days:
+    """Load again, and return, those of some days whose files differ from the manifest in name or size.
+
+    That picks up a file that came after its day was loaded, or came again whole. The other days' files are not opened.
+    """
+    present = sources.spark.createDataFrame(list_log_files(sources.spark, sources.log_root, days))
+    recorded = warehouse.log_manifest.read(days).select(present.columns)
+    if changed := days_in(present.union(recorded).groupBy(present.columns).count().where("count = 1"), "load_date"):
+        load_feed(PLAY_FEED, sources, warehouse, changed)
+    return changed
+
+
 def record_audit(feed: Feed, warehouse: Warehouse, days: Days) -> list[int]:
     """Count some stored days of a feed into its audit, under the name of this run, and return those with rows."""
     audit = warehouse.audit(feed)

@@ -14,10 +14,11 @@ from houselights.defaults import HISTORY_START
 from houselights.operators.feeds import GIFT_FEED, PLAY_FEED
 from houselights.operators.sets import stack_labelled
 from houselights.operators.summary import MEASURES
-from houselights.plans.jobs import JOBS, LOAD_JOBS, NAME_JOBS, NEW_USER_JOBS, PROFILE_JOB, SUMMARY_JOBS, Job
+from houselights.plans.jobs import JOBS, LOAD_JOBS, NAME_JOBS, NEW_USER_JOBS, PROFILE_JOB, SUMMARY_JOBS, Job, inputs_of
 from houselights.plans.warehouse import Warehouse
 from houselights.session import run_together
 from houselights.sources.literals import date_spine
+from houselights.sources.publishing import despite_rewrites
 from houselights.sources.raw import Sources
 from houselights.sources.tables import DayTable, days_in
 
@@ -46,7 +47,8 @@ def catch_up(job: Job, wanted: Days, sources: Sources, warehouse: Warehouse) ->
     finished = Days.of(progress.logged_days())
     if due := wanted.missing_from(finished):
         logger.info("%s: running %s", job.name, due)
-        (job.advance or job.run)(sources, warehouse, days_to_write(job, warehouse, due, finished))
+        run = partial(job.advance or job.run, sources, warehouse, days_to_write(job, warehouse, due, finished))
+        despite_rewrites(inputs_of(job, warehouse), run)
         progress.replace(date_spine(warehouse.spark, due), due)
     return due
 

@@ -35,20 +35,26 @@ def buckets_for(n_rows: int, bucket_rows: int) -> int:
 class KeyedTable(Table):
     """One row per ``key``, in folders ``bucket=n`` by a hash of it. A change rewrites only the buckets it changes.
 
+    A change that only inserts keys rewrites nothing but adds a file to their buckets, up to ``bucket_files``.
     The table is dealt anew whenever its buckets have grown to twice ``bucket_rows``. That happens once for each
     doubling, so the cost of changing one row stays the same however large the table gets.
     """
 
     key: str
     bucket_rows: int = 250_000
+    bucket_files: int = 16
 
     @cached_property
     def buckets(self) -> DayTable:
         return DayTable(self.spark, self.path, f"{self.schema}, bucket int", ("bucket",))
 
+    @property
+    def publisher(self) -> Publisher:
+        return self.buckets.publisher
+
     @property
     def notes(self) -> Mapping[str, int]:
-        return self.buckets.publisher.log.latest().notes
+        return self.publisher.log.latest().notes
 
     def _dealt(self, rows: DataFrame, count: int) -> DataFrame:
         key = F.col(self.key).cast(self.fields[self.key].dataType)
@@ -65,7 +71,7 @@ class KeyedTable(Table):
             wanted = days_in(self._dealt(keys, version.notes.get(BUCKETS, 1)), "bucket")
             return self.buckets.read(wanted).join(keys, self.key, "left_semi").select(self.columns)
 
-        return self.buckets.publisher.observe(ALL_DAYS, look)
+        return self.publisher.observe(look)
 
     def _whole(self, rows: DataFrame, notes: Mapping[str, int]) -> Edit:
         count = buckets_for(rows.count(), self.bucket_rows)
@@ -74,7 +80,7 @@ class KeyedTable(Table):
     def rebuild(self, build: Callable[[], DataFrame], **notes: int) -> None:
         """Make the result of ``build`` the whole table. It is built again if another run writes the table first."""
         with Workspace(self.spark, "rebuild") as work:
-            self.buckets.publisher.update(ALL_DAYS, lambda _: self._whole(work.store(build()), notes))
+            self.publisher.update(ALL_DAYS, lambda _: self._whole(work.store(build()), notes))
 
     def merge(self, keys: DataFrame, combine: Callable[[DataFrame], DataFrame], **notes: int) -> Days:
         """Replace the stored rows of some keys by what ``combine`` makes of them, and return the rewritten buckets.
@@ -89,18 +95,21 @@ class KeyedTable(Table):
             new = work.store(combine(old).select(self.columns))
             signed = stack_labelled("_sign", {1: new, -1: old})
             balance = signed.groupBy(self.columns).agg(F.sum("_sign").alias("_sign"))
-            gains = dict(self._dealt(balance.where("_sign != 0"), count).groupBy("bucket").sum("_sign").collect())
-            if not gains and not notes:
+            differences = self._dealt(balance.where("_sign != 0"), count)
+            tally = differences.groupBy("bucket").agg(F.sum("_sign").alias("gain"), F.count("*").alias("n")).collect()
+            if not tally and not notes:
                 return None
-            changed, gained = Days.found(gains), sum(gains.values())
+            changed, gained = Days.found([row.bucket for row in tally]), sum(row.gain for row in tally)
             stored = self.buckets.read(changed)
-            if gained > 0 and stored.count() + gained > 2 * self.bucket_rows * len(gains):
+            if gained > 0 and stored.count() + gained > 2 * self.bucket_rows * len(tally):
                 return self._whole(stack(self.buckets.read().join(keys, self.key, "left_anti"), new), notes)
+            if all(row.gain == row.n for row in tally) and len(stored.inputFiles()) < self.bucket_files * len(tally):
+                return self.buckets.edit(differences, None, adds=True, notes=notes)
             rows = stack(stored.join(keys, self.key, "left_anti"), self._dealt(new, count))
             return self.buckets.edit(rows, changed, notes=notes)
 
         with Workspace(self.spark, "merge") as work:
-            return self.buckets.publisher.update(ALL_DAYS, plan)
+            return self.publisher.update(ALL_DAYS, plan)
 
     def erase(self, keys: DataFrame) -> None:
         """Take the rows of some keys out. No older copy of them remains."""
@@ -168,6 +177,10 @@ class BucketedDayTable(DayTable):
         """Make some stored rows the whole table, in as many buckets as they need."""
         self.publisher.publish(self._whole(rows))
 
+    def replace(self, rows: DataFrame, days: Days) -> None:
+        """As for any day table, but the rows are dealt again if another run changes the buckets meanwhile."""
+        self.publisher.update(days, lambda _: self.edit(rows, days, rebalance=False))
+
     def make_room(self) -> None:
         """Deal the table into more buckets if these have grown to twice ``bucket_rows``."""
         if self.read().count() > 2 * self.bucket_rows * self.n_buckets:

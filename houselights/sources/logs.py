@@ -71,6 +71,13 @@ def _list_day(root: str, day: int) -> pa.Table:
     return pa.table([[day] * len(found), names, [entry.size for entry in found]], _LISTED)
 
 
+def list_log_files(spark: SparkSession, root: str, days: Days = ALL_DAYS) -> pa.Table:
+    """``load_date``, ``file_name`` and ``bytes`` of every file below the folders of some days. None is opened."""
+    uri = Folder(spark, root).uri()
+    listings = run_together(spark, (partial(_list_day, uri, day) for day in log_days(spark, root) if day in days))
+    return pa.concat_tables([_LISTED.empty_table(), *listings]).combine_chunks()
+
+
 def _inspect_all(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     files, path = arrow_location(root)
     for listed in (batch.to_pylist() for batch in batches):
@@ -117,9 +124,7 @@ class LogFiles:
     def inspect(cls, spark: SparkSession, root: str, days: Days = ALL_DAYS) -> LogFiles:
         """List the files of some days, subfolders included, and have tasks read each one to its end."""
         ship_package(spark)
-        uri = Folder(spark, root).uri()
-        listings = run_together(spark, (partial(_list_day, uri, day) for day in log_days(spark, root) if day in days))
-        listed = _dealt(spark, pa.concat_tables([_LISTED.empty_table(), *listings]).combine_chunks())
+        uri, listed = Folder(spark, root).uri(), _dealt(spark, list_log_files(spark, root, days))
         files = listed.mapInArrow(partial(_inspect_all, uri), FILE_SCHEMA).toArrow()
         for file in files.filter(pc.field("status") == DAMAGED).to_pylist():
             logger.warning("%(load_date)s: %(file_name)s is set aside: %(reason)s", file)

@@ -20,7 +20,7 @@ from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from houselights.days import NO_DAYS, Days
+from houselights.days import ALL_DAYS, NO_DAYS, Days
 from houselights.session import run_together
 from houselights.sources.commit_log import Change, CommitLog, Version
 from houselights.sources.files import Folder, OwnFolder
@@ -94,45 +94,48 @@ class Publisher:
         reader = self.spark.read.schema(self.schema).option("basePath", base)
         return reader.parquet(*(f"{base}/{folder}" for folder in folders))
 
-    def observe(self, days: Days, look: Callable[[Version], T]) -> T:
-        """What a look at some days gives. It is repeated if they were written meanwhile, even if that made it fail."""
+    def _quiet(self, days: Days) -> Version:
         patient_until = time.monotonic() + READER_PATIENCE_SECONDS
         while True:
             version = self.log.latest()
-            if any(change.is_held for change in version.pending_on(days)) and time.monotonic() < patient_until:
-                time.sleep(POLL_SECONDS)
-                continue
-            try:
-                seen = look(version)
-            except Exception:
-                if not self.log.latest().changed_since(version, days):
-                    raise
-            else:
-                if not self.log.latest().changed_since(version, days):
-                    return seen
-
-    def scans(self, days: Days, columns: Sequence[Column | str], pattern: str | None = None) -> list[DataFrame]:
-        """Scans that together give the rows in force on some days, or those of them in the folders of a glob."""
+            if time.monotonic() > patient_until or not any(change.is_held for change in version.pending_on(days)):
+                return version
+            time.sleep(POLL_SECONDS)
 
-        def look(version: Version) -> list[DataFrame]:
-            found, outdated = [], []
-
-            def scan(base: str, skipped: Sequence[Callable[[str], bool]] = ()) -> None:
-                names = Folder(self.spark, base).matching(pattern or self._day_pattern)
-                wanted = (name for name in names if self._day_of(name) in days)
-                if folders := [name for name in wanted if not any(test(self._day_folder(name)) for test in skipped)]:
-                    found.append(self._scan(base, folders).select(*columns))
+    def observe(self, look: Callable[[Version], T]) -> T:
+        """What a quick look at the table gives. It is repeated if the table was written meanwhile."""
+        while True:
+            version = self._quiet(ALL_DAYS)
+            seen = despite_rewrites([self], partial(look, version))
+            if not self.log.latest().written_since(version):
+                return seen
 
-            # The stages come first. A file that is moved meanwhile is then listed twice and fails the read, where the
-            # other order would lose it silently.
-            for change in version.pending_on(days):
-                staged = set(Folder(self.spark, self._stage_path(change)).matching(self._day_pattern))
-                outdated.append(partial(self._is_outdated, change, staged))
-                scan(self._stage_path(change))
-            scan(self.root, outdated)
-            return found
+    def scans(self, days: Days, columns: Sequence[Column | str], pattern: str | None = None) -> list[DataFrame]:
+        """Scans that together give the rows in force on some days, or those of them in the folders of a glob.
 
-        return self.observe(days, look)
+        Days that are written while their files are listed are listed again, and only those, so that a reader of a long
+        history is not kept from finishing by a stream that adds to it.
+        """
+        found = []
+        while days:
+            version = self._quiet(days)
+            listed = despite_rewrites([self], lambda: self._list(self.log.latest(), days, pattern or self._day_pattern))
+            days &= self.log.latest().written_since(version)
+            found += [scan.where(~days.covers(self.day_column)) for scan in listed] if days else listed
+        return [scan.select(*columns) for scan in found]
+
+    def _list(self, version: Version, days: Days, pattern: str) -> list[DataFrame]:
+        def scan(base: str, staged: Sequence[tuple[Change, set[str]]] = ()) -> list[DataFrame]:
+            folders = [name for name in Folder(self.spark, base).matching(pattern) if self._day_of(name) in days]
+            for change, names in staged:
+                folders = [name for name in folders if not self._is_outdated(change, names, self._day_folder(name))]
+            return [self._scan(base, folders)] if folders else []
+
+        # The stages come first. A file that is moved meanwhile is then listed twice and fails the read, where the other
+        # order would lose it silently.
+        stages = [(change, self._stage_path(change)) for change in version.pending_on(days)]
+        waiting = [(change, set(Folder(self.spark, path).matching(self._day_pattern))) for change, path in stages]
+        return [*(found for _, path in stages for found in scan(path)), *scan(self.root, waiting)]
 
     def _is_outdated(self, change: Change, staged: set[str], folder: str) -> bool:
         """Whether a day folder of the table has yet to be overwritten for a change."""
@@ -160,7 +163,7 @@ class Publisher:
                         return NO_DAYS
                     change = self._commit(edit, stage, seen)
                 except Exception:
-                    if self.log.latest().changed_since(seen, watched):
+                    if self.log.latest().written_since(seen) & watched:
                         continue
                     raise
                 self._settle(change)
@@ -201,7 +204,7 @@ class Publisher:
             change = Change(stage.name, edit.days, filled, False, edit.prefix)
         while True:
             version = self.settled(change.days)
-            if seen and version.changed_since(seen, change.days):
+            if seen and version.written_since(seen) & change.days:
                 raise WriteConflict(self.root)
             if self.log.propose(version.with_change(change := change.leased(), edit.notes)):
                 return change
@@ -235,3 +238,18 @@ class Publisher:
 
     def _write(self, rows: DataFrame, path: str, folders: Sequence[str], mode: str, notes: Mapping[str, int]) -> None:
         rows.write.partitionBy(*folders).mode("overwrite").option("partitionOverwriteMode", mode).parquet(path)
+
+
+def despite_rewrites(inputs: Sequence[Publisher], action: Callable[[], T]) -> T:
+    """Run an action that can be repeated, and run it again if it fails while one of the tables it reads is written.
+
+    An overwritten day loses its old files, which fails any query that has listed them and not yet read them.
+    """
+    for _ in range(MAX_ATTEMPTS - 1):
+        before = [table.log.latest().number for table in inputs]
+        try:
+            return action()
+        except Exception:
+            if before == [table.log.latest().number for table in inputs]:
+                raise
+    return action()

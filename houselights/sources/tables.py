@@ -156,7 +156,7 @@ class DayLog(SnapshotTable):
 
     def logged_days(self) -> set[int]:
         """The days that have a record."""
-        return set(self._whole.publisher.observe(ALL_DAYS, lambda _: numbers_in(self.read(), self.day_column)))
+        return set(self._whole.publisher.observe(lambda _: numbers_in(self.read(), self.day_column)))
 
     def replace(self, records: DataFrame, days: Days) -> None:
         """Make the records the only ones of the given days. Those that other runs write at the same time are kept."""

@@ -1,4 +1,6 @@
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from houselights.days import ALL_DAYS, Days, add_days, last_filled_day, previous_day
 from tests.support import evaluate
@@ -48,3 +50,11 @@ def test_stray_rows_do_not_move_the_end_of_a_history():
     assert last_filled_day(august | {20160821: 4, 20161399: 900, 20170105: 1, 20300101: 600}) == 20160820
     assert last_filled_day(august | {20160915: 5}) == 20160915
     assert last_filled_day({20160801: 1, 20240101: 9}) == 20240101 and last_filled_day({}) is None
+
+
+@given(*[st.sets(st.integers(20160801, 20160812))] * 2)
+def test_selections_meet_and_join_as_sets_do(some, others):
+    assert set(Days.of(some) & Days.of(others)) == some & others
+    assert set(Days.of(some) | Days.of(others)) == some | others
+    assert Days.of(some) & ALL_DAYS == Days.of(some) and Days.of(some) | ALL_DAYS == ALL_DAYS
+    assert not Days.found([20160731, 20160732, 20160801]) & Days.of(some - {20160801})

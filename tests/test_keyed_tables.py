@@ -71,6 +71,15 @@ def test_buckets_multiply_as_the_table_grows_and_a_merge_that_is_overtaken_loses
     assert rows(table.look_up(spark.sql("SELECT explode(array(15, 999)) AS id"))) == [(15, 2)]
 
 
+def test_new_keys_rewrite_nothing_until_their_buckets_have_many_files(spark, tmp_path):
+    table, seen = KeyedTable(spark, str(tmp_path), "id bigint, n bigint", "id", bucket_files=2), []
+    for first in (0, 50, 100):
+        count_in(table, spark.range(first, first + 50))
+        seen.append(data_files(tmp_path))
+    assert list(map(len, seen)) == [4, 8, 4] and seen[0] < seen[1]
+    assert rows(table.read()) == [(n, 1) for n in range(150)]
+
+
 @pytest.mark.parametrize(("hashed_rows", "join"), [(1000, "ShuffledHashJoin"), (0, "SortMergeJoin")])
 def test_the_register_is_joined_without_an_exchange(spark, tmp_path, large_table_plans, monkeypatch, hashed_rows, join):
     monkeypatch.setattr(keyed_tables, "HASHED_ROWS", hashed_rows)

@@ -12,13 +12,14 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyarrow import fs
 
+from houselights.cli import main
 from houselights.days import Days
 from houselights.operators.feeds import PLAY_FEED
-from houselights.plans.loads import load_feed
+from houselights.plans.loads import load_feed, reload_changed_logs
 from houselights.sources.files import Folder
 from houselights.sources.log_files import StorageFailure, inspect_file, line_blocks
 from houselights.sources.logs import LogFiles
-from tests.support import physical_plan, play, rows
+from tests.support import data_files, physical_plan, play, rows
 
 D1, D2 = 20160801, 20160802
 
@@ -124,6 +125,10 @@ def test_a_damaged_file_costs_no_other_and_loads_once_when_it_comes_again(make_s
     assert rows(audit.read(), "load_date", "candidate_rows", "loaded_rows") == [(D1, 4, 3), (D2, 1, 1)]
 
     deliver(root, D1, {"cut.gz": long_one})
-    load_feed(PLAY_FEED, sources, warehouse, Days.of([D1]))
+    places = ["--sources", sources.folder, "--logs", str(root), "--warehouse", warehouse.root]
+    next_day = data_files(f"{table.path}/load_date={D2}")
+    main(["reload-logs", f"--first={D1}", f"--last={D2}", *places])
+    assert data_files(f"{table.path}/load_date={D2}") == next_day
+    assert not reload_changed_logs(sources, warehouse, Days.between(D1, D2))
     assert manifest() == expected | {(D1, "cut.gz"): ("loaded", 2000, 2000, 2000, False)}
     assert table.read().count() == 2004 and rows(audit.read(), "loaded_rows") == [(1,), (2003,)]

@@ -11,8 +11,10 @@ import pytest
 
 from houselights.cli import main
 from houselights.days import ALL_DAYS, Days
-from houselights.operators.feeds import PAYMENT_FEED
+from houselights.operators.feeds import GIFT_FEED, PAYMENT_FEED
+from houselights.plans.jobs import JOBS
 from houselights.plans.loads import load_feed, reconcile_loads
+from houselights.plans.nightly import catch_up
 from houselights.plans.warehouse import Warehouse
 from houselights.session import run_together
 from houselights.sources import commit_log, publishing
@@ -21,7 +23,7 @@ from houselights.sources.files import Folder
 from houselights.sources.literals import literal_table
 from houselights.sources.publishing import Publisher, WriteConflict
 from houselights.sources.tables import DayLog, DayTable
-from tests.support import Stop, data_files, order, rows, stopping_at
+from tests.support import Stop, data_files, gift, order, rows, stopping_at
 
 SCHEMA = "load_date int, date int, value string"
 D1, D2, D3, D4, D5 = range(20160801, 20160806)
@@ -108,6 +110,37 @@ def test_an_append_that_is_stopped_among_its_moves_shows_every_row_once(opened,
     assert rows(opened().read()) == sorted(OLD + NEW)
 
 
+def test_a_reader_lists_again_only_the_days_that_were_written_while_it_listed(opened, records):
+    opened().append(records(OLD))
+    listing, listed = Publisher._list, []
+
+    def overtaken(store, version, days, pattern):
+        scans = listing(store, version, days, pattern)
+        if not listed:
+            opened().replace(records(NEW), WRITTEN)
+        listed.append(days)
+        return scans
+
+    with patch.object(Publisher, "_list", overtaken):
+        assert rows(opened().read()) == NEW and listed == [ALL_DAYS, WRITTEN]
+
+
+def test_a_nightly_job_whose_input_is_backfilled_under_it_starts_over(make_sources, warehouse):
+    before, after = (make_sources(gift_eventlist=[gift("2016-08-01 10:00", price=price)]) for price in (1, 5))
+    load_feed(GIFT_FEED, before, warehouse)
+    engagement, corrections = Warehouse.engagement, [after]
+
+    def overtaken(*arguments):
+        facts = engagement(*arguments)
+        if corrections:
+            load_feed(GIFT_FEED, corrections.pop(), Warehouse(warehouse.spark, warehouse.root))
+        return facts
+
+    with patch.object(Warehouse, "engagement", overtaken):
+        catch_up(JOBS["user_daily_summary"], Days.of([D1]), before, warehouse)
+    assert rows(warehouse.user_summary.read(), "gift_price") == [(5,)]
+
+
 def test_of_runs_that_propose_the_same_version_exactly_one_wins(spark, tmp_path):
     for number in range(1, 6):
         start = threading.Barrier(6)
