@@ -25,6 +25,16 @@ def _roots(size: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return root
 
 
+def share_any(lists: pa.ListArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For pairs of lists, whether they have a value in common."""
+    involved = np.flatnonzero(np.bincount(np.concatenate([left, right]), minlength=len(lists)))
+    lists = lists.take(involved)
+    values, column = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+    holds = np.zeros((len(involved), len(values)), np.float32)
+    holds[lists.value_parent_indices().to_numpy(), column] = 1
+    return (holds @ holds.T)[np.searchsorted(involved, left), np.searchsorted(involved, right)] > 0
+
+
 def summarise_links(nodes: np.ndarray, copies: np.ndarray, left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
     """One row for each linked node of a task: the root of its local component, and the rows it is linked to.
 

@@ -5,9 +5,10 @@ sorted into families of likely relatives, and each block of a family becomes a t
 
 1. Shingles are counted over the corpus. A document with too many unique ones links with nothing, and documents with
    equal sets become one node.
-2. Two similar sets share one of their rarest shingles, their prefix. A set's family is named by the prefix shingle
-   that most other prefixes have, and two families are neighbours if any of their prefixes meet. No link is lost.
-3. Spark pairs the roots of the trees of neighbouring families and prunes them by bitmap and size range.
+2. Two similar sets share one of their rarest shingles, their prefix. Every such shingle belongs to one family, and a
+   set joins the families of its prefix, so no link is lost. Shingles that occur together get the same family, so a set
+   joins few. A pair that meets in several is counted in the first.
+3. Spark pairs the roots of the trees within each family and prunes them by bitmap and size range.
 4. Tasks traverse each remaining pair of trees down to the single sets. A large family is spread over many tasks, and
    a task returns one row per set, not per pair.
 
@@ -23,7 +24,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from houselights.functions.binding import with_value
@@ -41,10 +42,12 @@ _SET_SCHEMA = (
 _BLOCK_SCHEMA = """
     family long, block long,
     root struct<bitmap: array<long>, lost: long, smallest: long, largest: long>,
-    sets struct<members: binary, tokens: binary>
+    sets struct<members: binary, tokens: binary, earlier_families: array<array<long>>>
 """
 # However few shingles a set has, it takes so much room in its block. This bounds the number of sets in a block.
 _LEAST_ROOM = 512
+# Coarser counts would tie between passages, and a prefix would then take a little of each and not just the rarest.
+_COUNT = np.uint16
 
 
 @dataclass(frozen=True)
@@ -88,7 +91,7 @@ class JaccardJoin:
 
     def _components(self, sharded: Shards) -> DataFrame:
         with Workspace(sharded.rows.sparkSession, "jaccard") as work:
-            counts = sharded.count_keys(lambda shard: self._shingles(shard)[0])
+            counts = sharded.count_keys(lambda shard: self._shingles(shard)[0], _COUNT)
             sets = work.store(sharded.map_with(counts, self._describe_sets, _SET_SCHEMA))
             itself = F.struct("id_order", "node", "doc_id")
             nodes = work.store(
@@ -97,9 +100,10 @@ class JaccardJoin:
                 .agg(F.min(itself).alias("first"), F.count("*").alias("copies"))
                 .withColumn("node", F.col("first.node"))
             )
-            members, neighbours = _families(sets.select("node", "prefix").join(nodes.select("node"), "node"), work)
+            prefixes = sets.select("node", "n_shingles", "prefix").join(nodes.select("node"), "node")
+            members = self._families(work.store(prefixes), work)
             blocks = self._blocks(work.store(members.join(nodes, "node").drop("fingerprint", "first")), sets, work)
-            summaries = self._block_pairs(blocks, neighbours, work).mapInArrow(self._traverse, groups.SUMMARY_SCHEMA)
+            summaries = self._block_pairs(blocks, work).mapInArrow(self._traverse, groups.SUMMARY_SCHEMA)
             resolved = groups.resolve_groups(nodes, summaries, work).select("fingerprint", "n_links", "leader")
             linkable = sets.join(resolved, "fingerprint")
             alone = sets.where("fingerprint IS NULL").withColumns({"n_links": F.lit(0).cast("long"), "leader": itself})
@@ -122,7 +126,7 @@ class JaccardJoin:
     def _describe_sets(self, shard: pa.Table, counts: pa.Table) -> pa.Table:
         """Each document's size and, if it can have a link, its shingles that are not unique and its prefix."""
         shingles, offsets = self._shingles(shard)
-        frequency, sizes = shards.look_up_counts(shingles, counts), np.diff(offsets)
+        frequency, sizes = shards.look_up_counts(shingles, counts, _COUNT), np.diff(offsets)
         owner = arrays.owners(sizes)
         n_shared = np.bincount(owner[frequency > 1], minlength=len(sizes))
         least_overlap = np.maximum(1, -(-self.percent * sizes // 100))
@@ -148,6 +152,39 @@ class JaccardJoin:
             }
         )
 
+    def _meetings(self, prefixes: DataFrame, work: Workspace) -> DataFrame:
+        """Each ``node`` with every ``meeting`` that it attends, and the ``count`` of those who do.
+
+        A meeting is a prefix shingle among holders of about one size. Sizes two classes apart cannot be similar, so an
+        empty class parts the holders, and a long text does not meet all the short ones that it contains.
+        """
+        size_class = F.floor(F.log(100.5 / self.percent, F.col("n_shingles"))).alias("class")
+        entries = prefixes.select("node", size_class, F.explode("prefix").alias("shingle"))
+        by_class = Window.partitionBy("shingle").orderBy("class")
+        follows = (F.col("class") - F.lag("class").over(by_class)).eqNullSafe(1)
+        classes = entries.groupBy("shingle", "class").count().withColumn("first", F.when(~follows, F.col("class")))
+        classes = classes.withColumn("first", F.max("first").over(by_class))
+        counted = classes.withColumn("count", F.sum("count").over(Window.partitionBy("shingle", "first")))
+        attended = entries.join(work.store(counted.where("count > 1")), ["shingle", "class"])
+        return work.store(attended.select("node", F.xxhash64("shingle", "first").alias("meeting"), "count"))
+
+    def _families(self, prefixes: DataFrame, work: Workspace) -> DataFrame:
+        """Each ``node`` with every ``family`` that it joins, and its ``earlier_families``.
+
+        A set proposes a family named after its largest meeting, and a meeting belongs to the family that over half of
+        its sets propose. A group of near copies thus forms one family, and so do the sets that share a stock passage.
+        Any other meeting founds a family, named after one of its sets, instead of swelling theirs.
+        """
+        meetings = self._meetings(prefixes, work)
+        proposals = meetings.groupBy("node").agg(F.max(F.struct("count", "meeting"))["meeting"].alias("family"))
+        ballots = meetings.join(work.store(proposals), "node").groupBy("meeting", "count", "family")
+        votes = ballots.agg(F.count("*").alias("votes"), F.min(F.xxhash64("node")).alias("founder"))
+        host = F.coalesce(F.max(F.when(2 * F.col("votes") > F.col("count"), F.col("family"))), F.min("founder"))
+        hosts = work.store(votes.groupBy("meeting").agg(host.alias("family")))
+        joined = meetings.join(hosts, "meeting").groupBy("node").agg(F.sort_array(F.collect_set("family")).alias("all"))
+        members = joined.select("*", F.posexplode("all").alias("place", "family"))
+        return members.select("node", "family", F.slice("all", 1, F.col("place")).alias("earlier_families"))
+
     def _blocks(self, members: DataFrame, sets: DataFrame, work: Workspace) -> DataFrame:
         """Cut each family, in order of size, into blocks that a task can hold, and work out their roots."""
         room = F.least(F.greatest("n_shingles", F.lit(_LEAST_ROOM)), F.lit(self.block_shingles))
@@ -166,18 +203,16 @@ class JaccardJoin:
 
         return with_value(F.least(overlap, left.largest, right.largest), reaches_threshold)
 
-    def _block_pairs(self, blocks: DataFrame, neighbours: DataFrame, work: Workspace) -> DataFrame:
+    def _block_pairs(self, blocks: DataFrame, work: Workspace) -> DataFrame:
         """The ``sets`` of each block alone, and with the ``other_sets`` of each block that its root may link with."""
         own, other = ["family", "block"], ["other_family", "other_block"]
         others = blocks.toDF(*(f"other_{name}" for name in blocks.columns))
-        extents = others.groupBy("other_family").agg(F.max("other_block").alias("last"))
-        last = F.when(F.col("family") == F.col("other_family"), F.col("block") - 1).otherwise(F.col("last"))
+        n_tasks = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         pairs = work.store(
-            neighbours.join(extents, "other_family")
-            .join(blocks.select(*own, "root"), "family")
-            .where(last >= 0)
-            .repartition(*own, "other_family")
-            .withColumn("other_block", F.explode(F.sequence(F.lit(0).cast("long"), last)))
+            blocks.select(*own, "root")
+            .where("block > 0")
+            .repartition(n_tasks, *own)
+            .selectExpr("*", "family AS other_family", "explode(sequence(0L, block - 1)) AS other_block")
             .join(others.select(*other, "other_root"), other)
             .where(self._roots_may_link(F.col("root"), F.col("other_root")))
             .select(*own, *other)
@@ -196,32 +231,23 @@ class JaccardJoin:
                     members, right = np.hstack([members, other_members]), right + len(block.sizes)
                 else:
                     left, right = similar_pairs(block, block, self.percent)
+                sides = (side for side in (sets, other_sets) if side.is_valid)
+                earlier = pa.concat_arrays([side["earlier_families"].values for side in sides])
+                if len(left) and len(earlier.values):
+                    first_meeting = ~groups.share_any(earlier, left, right)
+                    left, right = left[first_meeting], right[first_meeting]
                 summaries.append(groups.summarise_links(*members, left, right))
             yield pa.concat_batches(summaries)
 
 
-def _families(prefixes: DataFrame, work: Workspace) -> tuple[DataFrame, DataFrame]:
-    """The ``family`` of each ``node`` whose prefix meets another, and each pair of neighbouring families once.
-
-    Every family is its own neighbour. The holders of a hot shingle name it as their family unless they hold a
-    hotter one, so few families meet at any shingle however many sets do.
-    """
-    entries = work.store(prefixes).select("node", F.explode("prefix").alias("shingle"))
-    holders = work.store(entries.groupBy("shingle").count().where("count > 1"))
-    meetings = work.store(entries.join(holders, "shingle"))
-    members = work.store(meetings.groupBy("node").agg(F.max(F.struct("count", "shingle"))["shingle"].alias("family")))
-    reach = work.store(meetings.join(members, "node").select("shingle", "family").distinct())
-    neighbours = reach.join(reach.withColumnRenamed("family", "other_family"), "shingle")
-    return members, neighbours.where("other_family <= family").select("family", "other_family").distinct()
-
-
 def _pack_block(rows: pa.Table) -> pa.Table:
     rows = rows.sort_by([("n_shingles", "ascending"), ("node", "ascending")])
     (tokens, offsets), sizes = unpack(rows["shared"], np.uint64), rows["n_shingles"].to_numpy()
     bitmap, lost = Block(sizes, tokens, arrays.owners(np.diff(offsets))).root_signature()
     root = {"bitmap": [bitmap.view(np.int64)], "lost": [lost], "smallest": sizes[:1], "largest": sizes[-1:]}
     members = np.stack([rows["node"].to_numpy(), rows["copies"].to_numpy(), sizes, np.diff(offsets)])
-    sets = {"members": [members.tobytes()], "tokens": [tokens.tobytes()]}
+    earlier = pa.ListArray.from_arrays([0, len(rows)], rows["earlier_families"].combine_chunks())
+    sets = {"members": [members.tobytes()], "tokens": [tokens.tobytes()], "earlier_families": earlier}
     root, sets = (pa.record_batch(fields).to_struct_array() for fields in (root, sets))
     return pa.table({"family": rows["family"][:1], "block": rows["block"][:1], "root": root, "sets": sets})
 

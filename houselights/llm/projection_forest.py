@@ -208,16 +208,6 @@ class ProjectionForest:
         linked = vectors[rows] @ vectors[columns].T / np.outer(norms[rows], norms[columns]) >= self.threshold
         a, b = np.nonzero(np.triu(linked, 1) if low == high else linked)
         left, right = rows[a], columns[b]
-        first_meeting = ~_share_any(tile["earlier_leaves"].combine_chunks(), left, right)
+        first_meeting = ~groups.share_any(tile["earlier_leaves"].combine_chunks(), left, right)
         nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
         return pa.table(groups.summarise_links(nodes, copies, left[first_meeting], right[first_meeting]))
-
-
-def _share_any(lists: pa.ListArray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For pairs of lists, whether they have a value in common."""
-    involved = np.flatnonzero(np.bincount(np.concatenate([left, right]), minlength=len(lists)))
-    lists = lists.take(involved)
-    values, column = np.unique(lists.flatten().to_numpy(), return_inverse=True)
-    holds = np.zeros((len(involved), len(values)), np.float32)
-    holds[lists.value_parent_indices().to_numpy(), column] = 1
-    return (holds @ holds.T)[np.searchsorted(involved, left), np.searchsorted(involved, right)] > 0

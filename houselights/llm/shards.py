@@ -26,16 +26,16 @@ SHARD_BYTES = 4 << 20
 SPAN_SCHEMA = "shard long, starts binary, ends binary"
 POSITION_BITS = 32
 _POSITIONS = (1 << POSITION_BITS) - 1
-# Counts travel as one byte: their logarithm, rounded up, in so many steps per doubling.
-_STEPS = 4
+# Counts travel as their logarithm, rounded up, in so many steps per doubling as one or two bytes allow.
+_STEPS = {np.uint8: 4, np.uint16: 1024}
 
 
-def _to_level(counts: np.ndarray) -> np.ndarray:
-    return np.ceil(_STEPS * np.log2(counts)).astype(np.uint8)
+def _to_level(counts: np.ndarray, kind: type = np.uint8) -> np.ndarray:
+    return np.ceil(_STEPS[kind] * np.log2(counts)).astype(kind)
 
 
 def _from_level(levels: np.ndarray) -> np.ndarray:
-    return np.exp2(np.arange(256) / _STEPS)[levels]
+    return np.exp2(np.arange(256**levels.itemsize) / _STEPS[levels.dtype.type])[levels]
 
 
 def first_address(shard: pa.Table) -> int:
@@ -75,16 +75,16 @@ def unless_null(shard: pa.Table, texts: pa.Array) -> pa.ChunkedArray:
     return pc.if_else(shard["text"].is_null(), None, texts)
 
 
-def look_up_counts(keys: np.ndarray, counts: pa.Table) -> np.ndarray:
+def look_up_counts(keys: np.ndarray, counts: pa.Table, kind: type = np.uint8) -> np.ndarray:
     """How often each of a shard's keys occurs in the corpus, given the shard's rows of :meth:`Shards.count_keys`."""
-    levels, _ = unpack(counts.sort_by("bucket")["levels"])
+    levels, _ = unpack(counts.sort_by("bucket")["levels"], kind)
     return _from_level(levels)[np.unique(keys, return_inverse=True)[1]]
 
 
-def _add_up_bucket(asked: pa.Table) -> pa.Table:
+def _add_up_bucket(asked: pa.Table, kind: type) -> pa.Table:
     (keys, offsets), (levels, _) = unpack(asked["keys"], np.uint32), unpack(asked["levels"])
     _, number = np.unique(keys, return_inverse=True)
-    totals = _to_level(np.bincount(number, _from_level(levels)))
+    totals = _to_level(np.bincount(number, _from_level(levels)), kind)
     return asked.select(["shard", "bucket"]).append_column("levels", pack(totals[number], offsets))
 
 
@@ -139,8 +139,8 @@ class Shards:
         pairs = self.rows.groupBy("shard").cogroup(other.groupBy("shard"))
         return pairs.applyInArrow(lambda shard, rows: apply(shard, rows), schema)
 
-    def count_keys(self, keys_of: Callable[[pa.Table], np.ndarray]) -> DataFrame:
-        """Count 64-bit hashes over the whole corpus, and send each shard the totals of its own.
+    def count_keys(self, keys_of: Callable[[pa.Table], np.ndarray], kind: type = np.uint8) -> DataFrame:
+        """Count 64-bit hashes over the whole corpus, and send each shard the totals of its own, as ``kind``.
 
         A shard asks about each distinct key once, in five bytes, so a key in most documents is no hotter than a key
         in one document of every shard. A total of 1 proves that a key is unique. Other totals may be too high, as
@@ -162,7 +162,8 @@ class Shards:
             )
 
         asked = self.map(ask, "shard long, bucket long, keys binary, levels binary")
-        return asked.groupBy("bucket").applyInArrow(_add_up_bucket, "shard long, bucket long, levels binary")
+        answers = "shard long, bucket long, levels binary"
+        return asked.groupBy("bucket").applyInArrow(lambda bucket: _add_up_bucket(bucket, kind), answers)
 
 
 def restore_columns(results: DataFrame, docs: DataFrame) -> DataFrame:

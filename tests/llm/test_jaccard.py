@@ -43,6 +43,22 @@ def test_a_tiny_vocabulary_in_which_every_shingle_is_common(spark, width, percen
     assert_matches_all_pairs(spark, rows, JaccardJoin(width, percent, block_shingles=4096, shard_bytes=1000))
 
 
+def test_stock_paragraphs_send_each_set_to_few_trees(spark, monkeypatch):
+    draw, stock = random.Random(0), [prose(seed, 50) for seed in range(60)]
+    texts = [" ".join(draw.sample(stock, 6)) for _ in range(600)]
+    texts += [corpora.edited(text, 1, 2) for text in texts[:30]] + [" ".join(stock), *stock]
+    block_pairs, sent = JaccardJoin._block_pairs, []
+
+    def measured(*arguments):
+        pairs = block_pairs(*arguments)
+        sent.extend(pairs.selectExpr("sum(length(sets.tokens) + zeroifnull(length(other_sets.tokens)))").first())
+        return pairs
+
+    monkeypatch.setattr(JaccardJoin, "_block_pairs", measured)
+    assert_matches_all_pairs(spark, list(enumerate(texts)), JaccardJoin())
+    assert sent[0] < 8 * sum(map(len, texts))
+
+
 def test_the_threshold_is_inclusive_and_links_chain(spark):
     def with_shingles(n):
         return " ".join(f"w{place}" for place in range(n + 4))
