@@ -3,6 +3,8 @@
 Unless an operator says otherwise, documents are rows with an integer ``doc_id`` and a ``text``, and
 
 - a null text is an empty one;
+- a text is worked on whole by one task, which needs about 30 times its size in memory; offsets within a task have 32
+  bits, which ends the support for a single text at about 500 MB;
 - every row is a document of its own, also if it repeats another row or its id;
 - "earlier" means a smaller ``doc_id``, with null ids last and rows of one id in the order of their texts;
 - other columns are ignored or passed through, and a result column replaces an input column of the same name;
