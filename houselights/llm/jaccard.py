@@ -56,7 +56,8 @@ class JaccardJoin:
 
     Words are compared with A-Z in lower case. A text with fewer words than a shingle has its whole sequence as its
     only shingle. A text without words, or a null one, has no shingles and links with nothing, not even its like.
-    Repeated rows link with each other.
+    Repeated rows link with each other. A long text is shingled whole by one task, at eight bytes a word, and its
+    shingles must stay under 2 GB.
     """
 
     shingle_words: int = 5

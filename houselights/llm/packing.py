@@ -107,7 +107,7 @@ class TieredPacker:
     def _pack_shard(self, shard: pa.Table, encoder: BatchEncoder) -> pa.Table:
         ids, bounds = encoder.encode(shard["text"], self.end_id)
         same_id = arrays.equal_runs(shard["id_order"].to_numpy())
-        copy = np.arange(len(shard)) - np.repeat(same_id[:-1], np.diff(same_id))
+        copy = shard["earlier_rows"].to_numpy() + np.arange(len(shard)) - np.repeat(same_id[:-1], np.diff(same_id))
         windows = lay_out(np.diff(bounds).tolist(), self.tiers, self.least_piece, (copy % _LANES).tolist())
         length, document, start = np.array([piece for window in windows for piece in window.pieces]).T
         firsts = arrays.offsets_of(np.array([len(window.pieces) for window in windows]))

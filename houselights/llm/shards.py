@@ -3,6 +3,11 @@
 A document's shard follows from its id, and a shard's rows are always put in the same order. Every pass over a shard,
 also one that is repeated after an executor was lost, therefore sees the same bytes at the same positions. Passes that
 belong to one query read the same shuffle files, so the texts cross the network once.
+
+An id may be null or repeated in any number of rows. The rows of ids that would overfill a shard are lined up in corpus
+order and cut into shards of their own, so that among equal ids a smaller address still means an earlier document.
+
+A document is never split. Its task needs about 30 times its size in memory, and a shard's text must stay under 2 GB.
 """
 
 from __future__ import annotations
@@ -13,21 +18,26 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from houselights.llm import arrays, frames
 from houselights.llm.batches import pack, unpack
+from houselights.operators.planning import broadcast_if_bounded
+from houselights.scratch import Workspace, materialize
 from houselights.shipping import ship_package
 
 SHARD_BYTES = 4 << 20
+SHARDS_PER_TASK = 16
 SPAN_SCHEMA = "shard long, starts binary, ends binary"
 POSITION_BITS = 32
 _POSITIONS = (1 << POSITION_BITS) - 1
 # Counts travel as their logarithm, rounded up, in so many steps per doubling as one or two bytes allow.
 _STEPS = {np.uint8: 4, np.uint16: 1024}
+# What a row weighs beside its text, so that countless empty documents fill a shard too.
+_ROW_BYTES = 32
 
 
 def _to_level(counts: np.ndarray, kind: type = np.uint8) -> np.ndarray:
@@ -95,10 +105,30 @@ def _per_shard(function: Callable[..., pa.Table], schema: str | StructType) -> C
     return lambda shard, *others: function(shard.sort_by(order), *others).select(declared.names).cast(declared)
 
 
+def _weight() -> Column:
+    return F.zeroifnull(F.octet_length("text")).cast("long") + _ROW_BYTES
+
+
+def _line_up(rows: DataFrame, first_shard: int, shard_bytes: int) -> DataFrame:
+    """Cut rows in corpus order into consecutive shards. Even rows that are equal in every column are parted."""
+    with Workspace(rows.sparkSession, "crowded-ids") as work:
+        numbered = work.store(rows.withColumns({"line": F.lit(0), "row": F.monotonically_increasing_id()}))
+        order = ["id_order", "no_text", "text", "tie_break", "row"]
+        lined = frames.with_total_before(
+            numbered.withColumn("no_text", F.isnull("text")), "before", _weight(), ["line"], order, work
+        )
+        placed = work.store(lined.withColumn("shard", F.expr(f"{first_shard} + before div {shard_bytes}")))
+        counts = placed.groupBy("id_order", "shard").count()
+        earlier = frames.with_total_before(counts, "earlier_rows", F.col("count"), ["id_order"], ["shard"], work)
+        counted = placed.drop("earlier_rows").join(earlier, ["id_order", "shard"])
+        return materialize(counted.select(rows.columns), "crowded-ids")
+
+
 @dataclass(frozen=True)
 class Shards:
     """Rows with ``shard``, ``doc_id``, its never-null ``id_order``, ``text``, and other columns inside ``rest``.
 
+    ``earlier_rows`` counts the rows with the same id in earlier shards.
     The documents are read more than once, so they must be the same every time, as those of a stored table are.
     """
 
@@ -109,8 +139,14 @@ class Shards:
     @classmethod
     def of(cls, docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> Shards:
         ship_package(docs.sparkSession)
-        size = frames.total_bytes(docs, "text")
-        count = frames.count_shares(docs, size, shard_bytes)
+        ids = docs.groupBy(frames.id_order().alias("id_order")).agg(
+            F.sum(F.octet_length("text")).alias("bytes"),
+            (F.sum(_weight()) - F.max(_weight()) > shard_bytes).alias("crowded"),
+        )
+        size, crowded_size, n_crowded = ids.selectExpr(
+            "zeroifnull(sum(bytes))", "zeroifnull(sum(bytes) FILTER (WHERE crowded))", "count_if(crowded)"
+        ).first()
+        count = frames.count_shares(docs, size - crowded_size, shard_bytes)
         rest = F.struct(*frames.columns_except(docs, "text"))
         rows = docs.select(
             F.pmod(F.xxhash64(frames.id_order()), F.lit(count)).alias("shard"),
@@ -119,9 +155,22 @@ class Shards:
             frames.valid_text(),
             rest.alias("rest"),
             F.xxhash64(rest.cast("string")).alias("tie_break"),
+            F.lit(0).cast("long").alias("earlier_rows"),
         )
+        if n_crowded:
+            crowded = broadcast_if_bounded(materialize(ids.where("crowded").select("id_order")), n_crowded)
+            lined_up = _line_up(rows.join(crowded, "id_order", "left_semi"), count, shard_bytes)
+            rows = rows.join(crowded, "id_order", "left_anti").unionByName(lined_up)
+            count = lined_up.agg(F.max("shard")).first()[0] + 1
         return cls(rows, count, size // count)
 
+    def grouped(self, rows: DataFrame, key: str) -> GroupedData:
+        """Group rows by a key with about one value per shard, in more tasks than the session's if those are too few."""
+        tasks = -(-self.count // SHARDS_PER_TASK)
+        if tasks > int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+            rows = rows.repartition(tasks, key)
+        return rows.groupBy(key)
+
     def schema_with_rest(self, columns: str) -> StructType:
         """The schema of a result that has some columns and then passes ``rest`` on."""
         return StructType.fromDDL(columns).add("rest", self.rows.schema["rest"].dataType)
@@ -129,14 +178,14 @@ class Shards:
     def map(self, function: Callable[[pa.Table], pa.Table], schema: str | StructType) -> DataFrame:
         """Apply a function to each shard."""
         apply = _per_shard(function, schema)
-        return self.rows.groupBy("shard").applyInArrow(lambda shard: apply(shard), schema)
+        return self.grouped(self.rows, "shard").applyInArrow(lambda shard: apply(shard), schema)
 
     def map_with(
         self, other: DataFrame, function: Callable[[pa.Table, pa.Table], pa.Table], schema: str | StructType
     ) -> DataFrame:
         """Apply a function to each shard and to the rows of another table that name it as their ``shard``."""
         apply = _per_shard(function, schema)
-        pairs = self.rows.groupBy("shard").cogroup(other.groupBy("shard"))
+        pairs = self.grouped(self.rows, "shard").cogroup(self.grouped(other, "shard"))
         return pairs.applyInArrow(lambda shard, rows: apply(shard, rows), schema)
 
     def count_keys(self, keys_of: Callable[[pa.Table], np.ndarray], kind: type = np.uint8) -> DataFrame:
@@ -163,7 +212,7 @@ class Shards:
 
         asked = self.map(ask, "shard long, bucket long, keys binary, levels binary")
         answers = "shard long, bucket long, levels binary"
-        return asked.groupBy("bucket").applyInArrow(lambda bucket: _add_up_bucket(bucket, kind), answers)
+        return self.grouped(asked, "bucket").applyInArrow(lambda bucket: _add_up_bucket(bucket, kind), answers)
 
 
 def restore_columns(results: DataFrame, docs: DataFrame) -> DataFrame:

@@ -53,13 +53,14 @@ class SubstringDedup:
         """Every document with its kept words, joined by single spaces, as its ``text``.
 
         Adds ``n_words``, ``n_removed`` and the removed ``spans`` as half-open ranges of word numbers. A null text
-        stays null, a text shorter than a window loses nothing, and of repeated rows only one keeps its windows.
+        stays null, a text shorter than a window loses nothing, and of repeated rows only one keeps its windows. Rows
+        that share an id go by their texts, and null ids last. A long text is worked on whole by one task, up to 2 GB.
         """
         sharded = Shards.of(docs, self.shard_bytes)
         counts = sharded.count_keys(lambda shard: self._super_kmers(Words.of(shard["text"]))[0].key)
         send = partial(self._send, sharded.count, sharded.mean_bytes / _HOT_BYTES)
         super_kmers = sharded.map_with(counts, send, _TRAVEL_SCHEMA)
-        spans = super_kmers.groupBy("bucket").applyInArrow(self._bucket_sorter(), shards.SPAN_SCHEMA)
+        spans = sharded.grouped(super_kmers, "bucket").applyInArrow(self._bucket_sorter(), shards.SPAN_SCHEMA)
         return shards.restore_columns(sharded.map_with(spans, _cut, sharded.schema_with_rest(_CLEAN_SCHEMA)), docs)
 
     def _super_kmers(self, words: Words) -> tuple[WindowRuns, np.ndarray]:

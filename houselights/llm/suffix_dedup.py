@@ -65,13 +65,14 @@ class SuffixArrayDedup:
 
         ``spans`` are the longest removed runs as half-open byte ranges, and ``kept_bytes`` is exactly what lies outside
         them. ``text`` also lacks the characters that a span cuts through, so that it stays valid. A null text stays
-        null, a text shorter than a window loses nothing, and of repeated rows only one keeps its windows.
+        null, a text shorter than a window loses nothing, and of repeated rows only one keeps its windows. Rows that
+        share an id go by their texts, and null ids last. A long text is worked on whole by one task, up to 2 GB.
         """
         sharded = Shards.of(docs, self.shard_bytes)
         counts = sharded.count_keys(lambda shard: self._window_runs(shard).key)
         sort = partial(self._sort_shard, self._splitters(sharded), sharded.count, sharded.mean_bytes / _HOT_BYTES)
         runs = sharded.map_with(counts, sort, _EXCHANGE_SCHEMA)
-        spans = runs.groupBy("range").applyInArrow(self._range_merger(), shards.SPAN_SCHEMA)
+        spans = sharded.grouped(runs, "range").applyInArrow(self._range_merger(), shards.SPAN_SCHEMA)
         return shards.restore_columns(sharded.map_with(spans, _cut, sharded.schema_with_rest(_CLEAN_SCHEMA)), docs)
 
     def _window_runs(self, shard: pa.Table) -> WindowRuns:
@@ -81,7 +82,8 @@ class SuffixArrayDedup:
         """Sorted strings that cut the suffixes into about one range per shard. None parts those of one minimiser."""
         width, ranges = min(SPLITTER_BYTES, self.minimiser_bytes), min(sharded.count, MAX_RANGES)
         stride = max(1, sharded.count * sharded.mean_bytes // (ranges * _OVERSAMPLING))
-        first, last = F.pmod(F.xxhash64("id_order", "shard"), F.lit(stride)) + 1, F.octet_length("text") - width + 1
+        last = F.octet_length("text") - width + 1
+        first = F.pmod(F.xxhash64("id_order", "shard", last), F.lit(stride)) + 1
         starts = F.explode(F.sequence(first, last.cast("long"), F.lit(stride).cast("long"))).alias("start")
         drawn = sharded.rows.where(first <= last).select("text", starts)
         sample = drawn.select(F.substring(F.col("text").cast("binary"), F.col("start").cast("int"), width).alias("key"))
