@@ -6,6 +6,7 @@ they are *settled* into the ordinary partition folders, so that a table at rest
 a new day is moved there, and one that has rows already is overwritten by Spark from the stage.
 
 Wherever a run stops, readers see all old or all new days, and the next run that writes one of them settles the rest.
+A run that was only held up finds out before each step whether it has been relieved, and then changes nothing more.
 """
 
 from __future__ import annotations
@@ -38,6 +39,10 @@ class WriteConflict(RuntimeError):
     """Other runs changed the same days during every attempt. Nothing of this write is in force."""
 
 
+class StaleWrite(RuntimeError):
+    """A run lost its lease in the middle of an overwrite, and may have put its rows over those of a later write."""
+
+
 @dataclass(frozen=True)
 class Edit:
     """Rows for a table. They replace those of the day folders that they fall into, or with ``adds`` join them.
@@ -216,9 +221,9 @@ class Publisher:
         with self.log.holding(change):
             standing = set(self._folder.matching(self._day_pattern))
             waiting = set(staged.matching(self._day_pattern))
-            staged.move_into(self._folder, sorted(waiting - standing))
+            self._move_if_held(change, sorted(waiting - standing))
             if change.adds:
-                return staged.move_into(self._folder, staged.matching(f"{leaves}/part-*"))
+                return self._move_if_held(change, staged.matching(f"{leaves}/part-*"))
 
             # One job overwrites all days, but it would pass over any partition of theirs that gets no rows.
             outdated = {folder for folder in standing if self._is_outdated(change, waiting, folder)}
@@ -229,7 +234,19 @@ class Publisher:
             if even := sorted((outdated & waiting) - uneven):
                 rows = self._scan(stage, even)
                 writes.append(partial(self._write, rows, self.root, self.partition_by, "dynamic", {}))
-            run_together(self.spark, writes)
+            run_together(self.spark, (partial(self._write_if_held, change, write) for write in writes))
+
+    def _move_if_held(self, change: Change, names: Sequence[str]) -> None:
+        if self.log.still_holds(change):
+            Folder(self.spark, self._stage_path(change)).move_into(self._folder, names)
+
+    def _write_if_held(self, change: Change, write: Callable[[], None]) -> None:
+        before = self.log.latest()
+        if self.log.still_holds(change):
+            write()
+            overtaken = self.log.latest().written_since(before) & change.days
+            if overtaken and not self.log.still_holds(change):
+                raise StaleWrite(f"{self.root} may hold outdated rows on {overtaken}; write those days again")
 
     def _overwrite_day(self, stage: str, folder: str, has_rows: bool) -> None:
         rows = self._scan(stage, [folder]) if has_rows else literal_table(self.spark, [], self.schema)

@@ -4,6 +4,7 @@ import itertools
 import threading
 import time
 from contextlib import ExitStack
+from dataclasses import replace
 from functools import partial
 from unittest.mock import patch
 
@@ -21,7 +22,7 @@ from houselights.sources import commit_log, publishing
 from houselights.sources.commit_log import CommitLog, Version
 from houselights.sources.files import Folder
 from houselights.sources.literals import literal_table
-from houselights.sources.publishing import Publisher, WriteConflict
+from houselights.sources.publishing import Publisher, StaleWrite, WriteConflict
 from houselights.sources.tables import DayLog, DayTable
 from tests.support import Stop, data_files, gift, order, rows, stopping_at
 
@@ -94,6 +95,43 @@ def test_a_stopped_write_holds_up_no_other_day_and_is_finished_by_the_next_one_o
     assert not opened().publisher.log.latest().pending and len(opened().publisher.leftovers()) == 1
 
 
+def held_up_before(name, meanwhile):
+    """Holds a run up before its first call of a method, until its lease has run out and something else has happened."""
+    original, waiting = getattr(Publisher, name), [meanwhile]
+
+    def method(store, *arguments):
+        version = store.log.latest()
+        if waiting and version.pending:
+            expired = replace(version.pending[0], leased_until=0.0)
+            store.log.propose(version.with_pending(expired.stage, expired))
+            waiting.pop()()
+        return original(store, *arguments)
+
+    return patch.object(Publisher, name, method)
+
+
+def test_a_run_that_was_relieved_while_it_was_held_up_overwrites_no_later_write(opened, records):
+    opened().append(records(OLD))
+    later = [(D2, D2, "later"), (D4, D4, "later")]
+    with held_up_before("_settle", lambda: opened().replace(records(later), WRITTEN)):
+        opened().replace(records(NEW), WRITTEN)
+    assert rows(opened().read()) == [OLD[0], *later] and not opened().publisher.leftovers()
+
+
+def test_a_run_whose_lease_ran_out_unnoticed_finishes_its_write(spark, opened, records):
+    opened().append(records(OLD))
+    with held_up_before("_settle", lambda: None):
+        opened().replace(records(NEW), WRITTEN)
+    assert rows(spark.read.parquet(opened().path), *opened().columns) == NEW
+
+
+def test_a_run_that_is_overtaken_within_an_overwrite_names_the_days(opened, records):
+    opened().append(records(OLD))
+    later = partial(opened().replace, records([(D2, D2, "later")]), Days.of([D2]))
+    with held_up_before("_write", later), pytest.raises(StaleWrite, match=str(D2)):
+        opened().replace(records(NEW), Days.of([D2]))
+
+
 def test_an_append_that_is_stopped_among_its_moves_shows_every_row_once(opened, records):
     opened().append(records(OLD))
     move_into = Folder.move_into
