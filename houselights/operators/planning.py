@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 64 << 20
 
 
 def evaluate_once(rows: DataFrame, *columns: Column) -> DataFrame:
@@ -22,5 +23,10 @@ def broadcast_if_bounded(rows: DataFrame, max_rows: int | None) -> DataFrame:
 
 
 def broadcast_if_few(rows: DataFrame) -> DataFrame:
-    """Look whether a list has few rows, and if so broadcast it. A join to it then leaves a hot key's rows in place."""
-    return F.broadcast(rows) if rows.offset(MAX_BROADCAST_ROWS).isEmpty() else rows
+    """Broadcast a list if it has few rows and few bytes. A join to it then leaves a hot key's rows in place.
+
+    A row counts as its text and eight bytes for each column. Of a long list only the beginning is looked at.
+    """
+    sizes = rows.select((F.octet_length(F.struct("*").cast("string")) + 8 * len(rows.columns)).alias("bytes"))
+    n_rows, n_bytes = sizes.limit(MAX_BROADCAST_ROWS + 1).agg(F.count("*"), F.zeroifnull(F.sum("bytes"))).first()
+    return broadcast_if_bounded(rows, n_rows) if n_bytes <= MAX_BROADCAST_BYTES else rows

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from houselights.days import ALL_DAYS, to_date
 from houselights.operators.gifts import GIFTS
+from houselights.operators.planning import broadcast_if_few
 from houselights.operators.sets import stack, stack_labelled
 from houselights.plans.checked_table import CheckedTable
 from houselights.plans.jobs import LOAD_JOBS, NEW_USER_JOBS, SUMMARY_JOBS
@@ -74,13 +75,15 @@ def erase_accounts(warehouse: Warehouse, accounts: DataFrame) -> DataFrame:
     comes out the same when a stopped run is started again.
     """
     accounts = materialize(accounts.select("uuid").where("uuid != ''").distinct(), "erased-accounts")
+    # Anonymous plays all have one key, so a short list goes to the facts and not the other way round.
+    listed = broadcast_if_few(accounts)
     views = [warehouse, *map(warehouse.following, warehouse.campaigns())]
     tables = [job.table(view) for view in views for job in ERASED_JOBS]
     tables += [table.quarantine for table in tables if isinstance(table, CheckedTable)]
     tables += [register for view in views for register in (view.first_days, view.campaign_first_days)]
-    erasures = {table.path: partial(_erase, table, partial(_marked, accounts=accounts)) for table in tables}
+    erasures = {table.path: partial(_erase, table, partial(_marked, accounts=listed)) for table in tables}
     for calls in (warehouse.profile_requests, warehouse.profile_responses):
-        erasures[calls.path] = partial(_erase, calls, partial(_marked_calls, accounts=accounts))
+        erasures[calls.path] = partial(_erase, calls, partial(_marked_calls, accounts=listed))
     found = dict(zip(erasures, run_together(warehouse.spark, erasures.values())))
     warehouse.profiles.erase(accounts)
     tables += [warehouse.profile_requests, warehouse.profile_responses, warehouse.profiles.buckets]
