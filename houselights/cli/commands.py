@@ -29,12 +29,14 @@ from houselights.sources.tables import DayTable, days_in
 from houselights.streaming.comments import CommentRate
 from houselights.streaming.gifts import GiftLeaderboard, PaymentGiftMatch
 from houselights.streaming.inbox import Inbox
+from houselights.streaming.log_files import InspectedPlayIngest, play_ingest_in
 from houselights.streaming.plays import DeviceSessions, HourlyPlayCounts, NewViewers, PlayIngest
 from houselights.streaming.summary import LiveUserSummary
 from houselights.views import StoredViews, Views
 
 STREAMS = {
     "play_ingest": PlayIngest,
+    "inspected_play_ingest": InspectedPlayIngest,
     "hourly_plays": HourlyPlayCounts,
     "new_viewers": NewViewers,
     "device_sessions": DeviceSessions,
@@ -169,7 +171,7 @@ def stream(args: Namespace) -> None:
 
 def compact(args: Namespace) -> None:
     """Merge the small files in the closed load days of the play table that a stream fills."""
-    merged = PlayIngest(_session(), args.out).compact(args.last_closed_day, args.first)
+    merged = play_ingest_in(_session(), args.out).compact(args.last_closed_day, args.first)
     print(f"files were merged on: {merged or 'no day'}")
 
 

@@ -47,13 +47,19 @@ def load_feeds(sources: Sources, warehouse: Warehouse, days: Days = ALL_DAYS) ->
 def _load_log_files(feed: Feed, sources: Sources, warehouse: Warehouse, days: Days) -> DataFrame:
     """Load the sound files of some days, and return the manifest of all. Each stored row keeps its ``file_name``."""
     files = LogFiles.inspect(sources.spark, sources.log_root, days)
-    table, file = warehouse.facts(feed).with_columns(file_name="string"), ["load_date", "file_name"]
+    table = warehouse.facts(feed).with_columns(file_name="string")
     candidates = play_candidates(spread(files.lines()), sources.platforms.plays, keep=["file_name"])
     # One day's log files are even shares of one partition already, so their rows are written where they are parsed.
     table.load(candidates, days, rebalance=not days or days.first != days.last)
+    return with_stored_rows(files.manifest(), table.candidates(days))
+
+
+def with_stored_rows(manifest: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Add to each loaded file of a manifest its ``candidate_rows`` and ``loaded_rows``, counted from what is stored."""
+    file = ["load_date", "file_name"]
     counts = {"candidate_rows": F.count("*"), "loaded_rows": F.count_if(F.isnull("reason"))}
-    stored = table.candidates(days).groupBy(file).agg(*(count.alias(name) for name, count in counts.items()))
-    accounted = files.manifest().join(stored, file, "left")
+    stored = candidates.groupBy(file).agg(*(count.alias(name) for name, count in counts.items()))
+    accounted = manifest.join(stored, file, "left")
     return accounted.withColumns({name: F.when(F.col("status") == LOADED, F.zeroifnull(name)) for name in counts})
 
 

@@ -78,6 +78,15 @@ def list_log_files(spark: SparkSession, root: str, days: Days = ALL_DAYS) -> pa.
     return pa.concat_tables([_LISTED.empty_table(), *listings]).combine_chunks()
 
 
+def resized_files(root: str, listed: DataFrame) -> DataFrame:
+    """Those of some files listed earlier that are still there with another size, and that size. None is opened."""
+    spark, before = listed.sparkSession, listed.select(_LISTED.names).toArrow().to_pylist()
+    files, path = arrow_location(Folder(spark, root).uri())
+    entries = files.get_file_info([f"{day_folder(path, file['load_date'])}/{file['file_name']}" for file in before])
+    resized = [old | {"bytes": new.size} for old, new in zip(before, entries) if new.size not in (None, old["bytes"])]
+    return spark.createDataFrame(pa.Table.from_pylist(resized, _LISTED))
+
+
 def _inspect_all(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     files, path = arrow_location(root)
     for listed in (batch.to_pylist() for batch in batches):
@@ -123,13 +132,24 @@ class LogFiles:
     @classmethod
     def inspect(cls, spark: SparkSession, root: str, days: Days = ALL_DAYS) -> LogFiles:
         """List the files of some days, subfolders included, and have tasks read each one to its end."""
+        return cls.inspect_listed(spark, root, list_log_files(spark, root, days))
+
+    @classmethod
+    def inspect_listed(cls, spark: SparkSession, root: str, listed: pa.Table) -> LogFiles:
+        """Have tasks read some of the files of :func:`list_log_files` to their ends."""
         ship_package(spark)
-        uri, listed = Folder(spark, root).uri(), _dealt(spark, list_log_files(spark, root, days))
-        files = listed.mapInArrow(partial(_inspect_all, uri), FILE_SCHEMA).toArrow()
+        uri = Folder(spark, root).uri()
+        files = _dealt(spark, listed).mapInArrow(partial(_inspect_all, uri), FILE_SCHEMA).toArrow()
         for file in files.filter(pc.field("status") == DAMAGED).to_pylist():
             logger.warning("%(load_date)s: %(file_name)s is set aside: %(reason)s", file)
         return cls(spark, uri, files)
 
+    @classmethod
+    def recorded(cls, root: str, manifest: DataFrame) -> LogFiles:
+        """The files of a stored :meth:`manifest`, which are not inspected again."""
+        spark = manifest.sparkSession
+        return cls(spark, Folder(spark, root).uri(), manifest.select(*_LISTED.names, *_FINDINGS.names).toArrow())
+
     def manifest(self) -> DataFrame:
         """Each file's ``status``: loaded, with its ``line_count``, or else damaged or skipped, with a ``reason``."""
         return self.spark.createDataFrame(self.files, FILE_SCHEMA)
@@ -156,6 +176,18 @@ def log_scan(spark: SparkSession, root: str, days: Days = ALL_DAYS) -> DataFrame
     return LogFiles.inspect(spark, root, days).lines().drop("file_name")
 
 
+def log_file_stream(spark: SparkSession, root: str, **options: str) -> DataFrame:
+    """``load_date``, ``file_name`` and ``bytes`` of the new files in the day folders as a stream. None is opened."""
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    files = spark.readStream.options(**options).load(root, "binaryFile", schema, recursiveFileLookup=True)
+    below = F.substr("path", F.lit(len(Folder(spark, root).uri()) + 2))
+    return files.where(below.rlike("^[0-9]{4}/[0-9]{2}/[0-9]{2}/")).select(
+        F.replace(F.substring_index(below, "/", 3), F.lit("/")).try_cast("int").alias("load_date"),
+        F.substr(below, F.lit(len("yyyy/MM/dd/") + 1)).alias("file_name"),
+        F.col("length").alias("bytes"),
+    )
+
+
 def log_stream(spark: SparkSession, root: str, **options: str) -> DataFrame:
     """The lines of new files as a stream. Options such as ``maxBytesPerTrigger`` go to Spark's file source.
 

@@ -95,6 +95,10 @@ class DayTable(Table):
         """The rows stored under the given days. The files of other days are not even listed."""
         return self._read(days)
 
+    def read_partition(self, column: str, value: int, days: Days = ALL_DAYS) -> DataFrame:
+        """The rows with one value in the partition column that follows the day. No other file is listed."""
+        return self._read(days, f"/{column}={value}")
+
     def history_scan(self, days: Days) -> DataFrame:
         """The rows whose own ``date`` is among the given days, whichever day they were loaded on."""
         if self.day_column == "date":

@@ -11,7 +11,7 @@ from houselights.defaults import HISTORY
 from houselights.operators.feeds import COMMENT_FEED, PAYMENT_FEED
 from houselights.operators.plays import PLAYS, play_candidates
 from houselights.sources.files import Folder
-from houselights.sources.logs import log_stream
+from houselights.sources.logs import log_file_stream, log_stream
 from houselights.sources.raw import RAW_SCHEMAS, Sources
 
 
@@ -43,6 +43,10 @@ class Inbox:
         reader = self.sources.spark.readStream.schema(RAW_SCHEMAS[feed]).options(**self._file_options)
         return reader.parquet(self.folder(feed), recursiveFileLookup=True)
 
+    def log_files(self) -> DataFrame:
+        """One row for each delivered log file, which is not opened."""
+        return log_file_stream(self.sources.spark, self.folder("play_log"), **self._file_options)
+
     def play_candidates(self, *keep: str) -> DataFrame:
         """The checked play starts in the delivered log files, with any columns of the lines that are to be kept."""
         lines = log_stream(self.sources.spark, self.folder("play_log"), **self._file_options)

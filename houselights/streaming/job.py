@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,7 +44,11 @@ class StreamJob(ABC):
         """Start reading the inbox."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = self.arrivals(inbox).writeStream.option("checkpointLocation", f"{self.root}/checkpoint")
-        return writer.outputMode(self.OUTPUT_MODE).foreachBatch(self.absorb).trigger(**trigger).start()
+        return writer.outputMode(self.OUTPUT_MODE).foreachBatch(self._batch_handler(inbox)).trigger(**trigger).start()
+
+    def _batch_handler(self, inbox: Inbox) -> Callable[[DataFrame, int], None]:
+        """What Spark calls with each micro-batch, for a job that has to go back to the inbox before it absorbs one."""
+        return self.absorb
 
     def _table(self, name: str, schema: str) -> DayTable:
         return DayTable(self.spark, f"{self.root}/{name}", schema)
