@@ -5,8 +5,10 @@ children. The planes follow from the nodes' numbers, so every task grows the sam
 Vectors first descend as far as an even tree would need. Spark then counts the nodes, and those that are
 still crowded are split again, until they are small or no longer shrink, as a clump of near copies does not.
 
-Every leaf is compared in full, a large one in tiles that go to different tasks. A pair that shares several leaves is
-counted in the first of them, and a task returns one row per vector, not per pair.
+Every leaf is compared in full, a large one in tiles that go to different tasks. A vector lies in some twenty leaves,
+so at first only its four-bit code travels there (see :mod:`vector_codes`). The vector follows to the leaves in which
+the codes cannot rule out a link, and is verified in double precision. A pair that shares several leaves is counted in
+the first of them, and a task returns one row per vector, not per pair.
 
 The planes pass through the centre of the unit vectors, so that a direction which all of them share does not keep them
 on one side. The centre is the only thing that is fitted. Around it, near copies look further apart, so the forest gets
@@ -27,10 +29,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from houselights.llm import arrays, groups
+from houselights.llm import arrays, groups, vector_codes
 from houselights.llm.batches import ArrowColumn
 from houselights.llm.frames import LAST_ID
 from houselights.llm.vector_tiles import of_one_length
@@ -65,6 +67,25 @@ def _add_up_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch({"count": [len(batch)], "sums": [_units(batch["embedding"]).sum(axis=0)]})
 
 
+def _with_sizes(members: DataFrame, work: Workspace) -> DataFrame:
+    """Add the ``size`` of each row's ``leaf`` to a stored table."""
+    return members.join(work.store(members.groupBy("leaf").agg(F.count("*").alias("size"))), "leaf")
+
+
+def _with_vectors(leaves: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Each vector once for each of its leaves, with its ``earlier_leaves`` in an order that all vectors share."""
+    homes = leaves.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("size", "leaf"))).alias("homes"))
+    members = vectors.join(homes, "node").select("*", F.posexplode("homes").alias("place", "home"))
+    earlier = F.slice("homes.leaf", 1, F.col("place")).alias("earlier_leaves")
+    return members.select("node", "copies", "embedding", "home.*", earlier)
+
+
+def _sides(tile: pa.Table) -> tuple[np.ndarray, np.ndarray, bool]:
+    """The places of a tile's two blocks, and whether those are one and the same."""
+    block, low, high = tile["block"].to_numpy(), tile["low"][0].as_py(), tile["high"][0].as_py()
+    return np.flatnonzero(block == low), np.flatnonzero(block == high), low == high
+
+
 class _Frame(NamedTuple):
     """The point that the planes pass through, and the root mean square distance of the unit vectors from it."""
 
@@ -72,6 +93,14 @@ class _Frame(NamedTuple):
     radius: float
 
 
+def _encode(frames: dict[int, _Frame], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Codes of the unit vectors as seen from their centre, so that no bit is spent on what all of them share."""
+    for batch in of_one_length(batches):
+        units = _units(batch["embedding"])
+        codes = vector_codes.encode(units - frames[units.shape[1]].centre)
+        yield pa.record_batch({"node": batch["node"], "code": codes})
+
+
 @dataclass(frozen=True)
 class ProjectionForest:
     """Links vectors with a cosine of at least ``threshold``. Every link is verified; a few may be missed.
@@ -115,7 +144,7 @@ class ProjectionForest:
             )
             distinct = rows.selectExpr("row AS node", "embedding").join(nodes.select("node", "copies"), "node")
             vectors = work.store(distinct)
-            tiles = self._tiles(vectors, self._leaves(vectors, work)).groupBy("leaf", "low", "high")
+            tiles = self._tiles(_with_vectors(self._suspects(vectors, work), vectors))
             summaries = tiles.applyInArrow(lambda tile: self._compare(tile), groups.SUMMARY_SCHEMA)
             resolved = groups.resolve_groups(nodes, summaries, work).select("fingerprint", "n_links", "leader")
             alone = rows.where("fingerprint IS NULL").withColumns({"n_links": F.lit(0).cast("long"), "leader": itself})
@@ -145,9 +174,17 @@ class ProjectionForest:
         missed = 1 - (1 - parted) ** math.ceil(math.log2(max(1, n_vectors / self.leaf_size)))
         return max(self.trees, math.ceil(math.log(1 - self.recall, missed)) if missed else 0)
 
-    def _leaves(self, vectors: DataFrame, work: Workspace) -> DataFrame:
+    def _suspects(self, vectors: DataFrame, work: Workspace) -> DataFrame:
+        """Like :meth:`_leaves`, but a leaf keeps only the vectors that may have a link within it."""
+        frames = self._frames(vectors)
+        codes = vectors.select("node", "embedding").mapInArrow(partial(_encode, frames), "node long, code binary")
+        members = self._leaves(vectors, frames, work).select("node", "leaf", "size").join(work.store(codes), "node")
+        suspects = self._tiles(members).applyInArrow(lambda tile: self._screen(tile), "node long, leaf long")
+        return _with_sizes(work.store(suspects.distinct()), work)
+
+    def _leaves(self, vectors: DataFrame, frames: dict[int, _Frame], work: Workspace) -> DataFrame:
         """Each vector's ``node`` with every ``leaf`` that it lies in, and the ``size`` of that leaf."""
-        frames, n_vectors = self._frames(vectors), vectors.count()
+        n_vectors = vectors.count()
         n_trees = self._trees_needed(n_vectors, min((frame.radius for frame in frames.values()), default=1.0))
         descend = partial(self._descend, frames)
         root = F.transform(
@@ -158,8 +195,7 @@ class ProjectionForest:
         finished = []
         while True:
             reached = work.store(crowded.mapInArrow(descend, "node long, leaf long, size_above long"))
-            sizes = work.store(reached.groupBy("leaf").agg(F.count("*").alias("size")))
-            sized = work.store(reached.join(sizes, "leaf"))
+            sized = work.store(_with_sizes(reached, work))
             splits_again = (F.col("size") > 4 * self.leaf_size) & (2 * F.col("size") < F.col("size_above"))
             finished.append(sized.where(~splits_again))
             if sized.where(splits_again).isEmpty():
@@ -185,28 +221,29 @@ class ProjectionForest:
         reached = {"node": members["node"].take(row), "leaf": place.view(np.int64), "size_above": sizes[row]}
         return pa.record_batch(reached)
 
-    def _tiles(self, vectors: DataFrame, leaves: DataFrame) -> DataFrame:
-        """Deal each leaf into blocks, and send a vector to the tile of its own block and each block of the leaf."""
-        homes = leaves.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("size", "leaf"))).alias("homes"))
-        members = vectors.join(homes, "node").select("*", F.posexplode("homes").alias("place", "home"))
-        n_blocks = F.ceil(F.col("home.size") / (2 * self.leaf_size))
+    def _tiles(self, members: DataFrame) -> GroupedData:
+        """Deal each leaf into blocks, and send a member to the tile of its own block and each block of the leaf."""
+        n_blocks = F.ceil(F.col("size") / (2 * self.leaf_size))
         dealt = members.select(
-            "node",
-            "copies",
-            "embedding",
-            "home.leaf",
-            F.slice("homes.leaf", 1, F.col("place")).alias("earlier_leaves"),
+            "*",
             F.pmod(F.xxhash64("node"), n_blocks).alias("block"),
             F.explode(F.sequence(F.lit(0).cast("long"), n_blocks - 1)).alias("partner"),
         )
-        return dealt.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+        placed = dealt.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+        return placed.drop("size", "partner").groupBy("leaf", "low", "high")
+
+    def _screen(self, tile: pa.Table) -> pa.Table:
+        balls, (rows, columns, one_block) = vector_codes.Balls.decode(tile["code"]), _sides(tile)
+        close = balls.take(rows).may_lie_within(balls.take(columns), math.sqrt(2 * (1 - self.threshold)))
+        if one_block:
+            np.fill_diagonal(close, False)
+        return tile.select(["node", "leaf"]).take(np.union1d(rows[close.any(axis=1)], columns[close.any(axis=0)]))
 
     def _compare(self, tile: pa.Table) -> pa.Table:
-        vectors, block = _matrix(tile["embedding"]), tile["block"].to_numpy()
-        low, high, norms = tile["low"][0].as_py(), tile["high"][0].as_py(), np.linalg.norm(vectors, axis=1)
-        rows, columns = np.flatnonzero(block == low), np.flatnonzero(block == high)
+        vectors, (rows, columns, one_block) = _matrix(tile["embedding"]), _sides(tile)
+        norms = np.linalg.norm(vectors, axis=1)
         linked = vectors[rows] @ vectors[columns].T / np.outer(norms[rows], norms[columns]) >= self.threshold
-        a, b = np.nonzero(np.triu(linked, 1) if low == high else linked)
+        a, b = np.nonzero(np.triu(linked, 1) if one_block else linked)
         left, right = rows[a], columns[b]
         first_meeting = ~groups.share_any(tile["earlier_leaves"].combine_chunks(), left, right)
         nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()

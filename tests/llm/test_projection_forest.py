@@ -1,7 +1,9 @@
 """The forest finds the links that comparing all pairs finds, and no others."""
 
 import numpy as np
+import pytest
 
+from houselights.llm import vector_codes
 from houselights.llm.projection_forest import ProjectionForest
 from houselights.scratch import Workspace
 from houselights.shipping import ship_package
@@ -53,11 +55,34 @@ def test_a_common_direction_costs_about_as_much_as_none_and_keeps_the_recall(spa
         with Workspace(spark, "test") as work:
             ship_package(spark)
             nodes = work.store(documents(spark, enumerate(vectors.tolist()), "node long, embedding array<double>"))
-            costs.append(np.array(forest._leaves(nodes, work).selectExpr("count(*)", "sum(size)").first()))
+            leaves = forest._leaves(nodes, forest._frames(nodes), work)
+            costs.append(np.array(leaves.selectExpr("count(*)", "sum(size)").first()))
     assert (costs[1] < 1.5 * costs[0]).all()
     assert np.mean([row[2] == row[0] - 3500 for row in components(spark, vectors, forest)[3500:]]) >= 0.9
 
 
+@pytest.mark.parametrize("dimension", [1, 2, 5, 64, 1001])
+@pytest.mark.parametrize("length", [0, 1e-9, 0.01, 1, 2])
+def test_codes_never_rule_out_a_close_pair(dimension, length):
+    points = length * unit(np.random.default_rng(dimension).standard_cauchy((60, dimension)))
+    balls = vector_codes.Balls.decode(vector_codes.encode(points))
+    assert (np.linalg.norm(points - balls.centres[:, :dimension], axis=1) <= balls.radii).all()
+    distances = np.linalg.norm(points[:, None] - points, axis=2)
+    assert all(balls.may_lie_within(balls, limit)[distances <= limit].all() for limit in distances[0])
+
+
+@pytest.mark.parametrize("shift", [0, 2])
+def test_hardly_a_vector_without_a_near_copy_travels_whole(spark, shift):
+    draw = np.random.default_rng(3)
+    base = draw.standard_normal((1500, 64)) + shift
+    vectors = np.vstack([at_cosine(base[:50], 0.99, draw), base])
+    with Workspace(spark, "test") as work:
+        ship_package(spark)
+        nodes = work.store(documents(spark, enumerate(vectors.tolist()), "node long, embedding array<double>"))
+        suspects = {row.node for row in ProjectionForest(leaf_size=128)._suspects(nodes, work).collect()}
+    assert suspects >= set(range(100)) and len(suspects) < 130
+
+
 def test_a_cosine_of_exactly_the_threshold_links(spark):
     # The second vector is 20 long and the third a little longer.
     vectors = np.array([[1.0, 0, 0, 0, 0], [19, 6, 1, 1, 1], [19, -6, -1, -1, -1.000001]])
