@@ -117,7 +117,8 @@ class BlockMixer:
         """Draw the mix, given a table with the ``weight`` of each ``source``.
 
         A null source is a source like any other. A source without a positive weight gives nothing, nor does a null or
-        empty text. Weights of one source add up, and repeated rows count as often as they occur.
+        empty text. Weights of one source add up, and repeated rows count as often as they occur. A long text spans as
+        many blocks as it fills, and its words must fit in the memory of one task.
         """
         with Workspace(docs.sparkSession, "mixing") as work:
             size = F.size(words_of("text")).cast("long").alias("size")

@@ -161,6 +161,7 @@ class QualityRules:
         ``word_chars`` counts the code points in words, ``n_dup_lines`` the lines with a word that equal an earlier
         line, and ``n_repeat_words`` the words in any five-word window that the text has twice. A null or empty text
         has counts of 0 and fails the base rules. A distance is null where its guard holds. ``lang`` is optional.
+        A long text is judged whole, so its words and windows must fit in the memory of one task.
         """
         has_lang = "lang" in map(str.lower, docs.columns)
         hidden, restored = set_aside(docs, *MEASURES)

@@ -94,7 +94,8 @@ class TokenWriter:
         """Fill a new or empty folder.
 
         A null or empty text is the end id alone. Repeated rows are all written, rows of one id go by text, and null
-        ids come last. No documents give a manifest without files.
+        ids come last. No documents give a manifest without files. A long text is encoded whole by one task and
+        lies in one file; its ids must stay under 2 GB.
         """
         spark = docs.sparkSession
         folder = task_files.new_folder(spark, folder)
