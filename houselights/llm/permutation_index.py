@@ -37,6 +37,7 @@ from houselights.llm.vector_tiles import (
     of_one_length,
 )
 from houselights.operators.ranking import top_per_key
+from houselights.operators.sets import stack_labelled
 from houselights.scratch import Workspace, materialize
 from houselights.shipping import ship_package
 from houselights.sources.literals import literal_table
@@ -167,7 +168,23 @@ class PermutationIndex:
         row with its own ``vec_id``, nor a vector of another length. One that could not be indexed has no rows, and one
         that is repeated has them again. Other columns are ignored.
         """
-        effort = self.effort(k, recall)
+        return self._search(queries, k, self.effort(k, recall), block_rows)
+
+    def measure_recall(self, queries: DataFrame, found: DataFrame, k: int, block_rows: int = 4096) -> DataFrame:
+        """For each ``query_id``, its number of ``true_neighbours`` and the ``hits`` among those that a search found.
+
+        The trial speaks for queries that resemble the indexed rows. This checks any others against brute force: each
+        is compared with every row, in tiles. Neighbours go by their scores, so of several that tie any will do. Queries
+        with one id are counted together, and one without any neighbour has no row.
+        """
+        every_row = Effort(probes=len(self.layout.pivots), candidates=2**16)
+        sides = stack_labelled("side", {"true": self._search(queries, k, every_row, block_rows), "found": found})
+        counts = (F.count_if(F.col("side") == side).alias(f"n_{side}") for side in ("true", "found"))
+        totals = F.sum("n_true").alias("true_neighbours"), F.sum(F.least("n_true", "n_found")).alias("hits")
+        by_score = sides.groupBy("query_id", "score").agg(*counts).where("n_true > 0")
+        return by_score.groupBy("query_id").agg(*totals)
+
+    def _search(self, queries: DataFrame, k: int, effort: Effort, block_rows: int) -> DataFrame:
         with Workspace(queries.sparkSession, "neighbours") as work:
             numbered = work.store(_searchable(queries).withColumn("row", F.monotonically_increasing_id()))
             route = partial(_route, self.layout, self.query_pivots, effort.probes)

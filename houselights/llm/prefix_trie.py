@@ -46,6 +46,28 @@ class PrefixTrie(NamedTuple):
     nodes: DataFrame
     ends: DataFrame
 
+    def conversations(self) -> DataFrame:
+        """Each ``conv_id`` with its ``n_turns``, ``n_copies``, itself included, and the ``n_longer`` that continue it.
+
+        One conversation of each leaf is ``kept``, that with the smallest id. Together those hold every turn of the
+        trie, and the others are copies or openings of them. A large group of copies is unfolded chunk by chunk.
+        """
+        copies = self.ends.groupBy("node").agg(F.sum(F.size("conv_ids")).alias("n_copies"))
+        sequences = self.nodes.join(copies, "node").withColumnRenamed("conv_id", "first_id")
+        chunks = self.ends.join(sequences, "node").repartition("node", "chunk")
+        return chunks.withColumn("conv_id", F.explode("conv_ids")).selectExpr(
+            "conv_id",
+            "depth AS n_turns",
+            "n_copies",
+            "n_convs - n_copies AS n_longer",
+            "n_children = 0 AND conv_id = first_id AS kept",
+        )
+
+    def leaf_turns(self, turns: DataFrame) -> DataFrame:
+        """The rows of the kept :meth:`conversations`, with all their columns. Rows without a ``conv_id`` go."""
+        kept = self.nodes.where("n_children = 0").select("conv_id")
+        return turns.join(kept, turns["conv_id"] == kept["conv_id"], "left_semi")
+
     def end_digests(self) -> DataFrame:
         """For each ``node`` with ends, ``ends_sha256``: the digest of their ids, ascending and joined by commas.
 

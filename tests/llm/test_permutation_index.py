@@ -80,6 +80,24 @@ def test_clustered_vectors_need_few_shards_and_a_stored_index_serves_new_queries
     assert np.mean([len(index.layout.shards_of(24, homes)) for homes in probed]) < index.layout.n_shards / 4
 
 
+def test_the_measured_recall_of_a_hasty_search_equals_that_against_brute_force(spark, tmp_path):
+    vectors = np.random.default_rng(3).standard_normal((1500, 24))
+    rows = table(spark, vectors)
+    index, asking = SMALL.build(rows, str(tmp_path)), rows.where("vec_id % 20 = 0")
+    found = index.search(asking, k=10, recall=0.3)
+    measured = index.measure_recall(asking, found, k=10, block_rows=40).selectExpr("sum(hits)", "sum(true_neighbours)")
+    hits, true_neighbours = measured.first()
+    assert 0 < hits < true_neighbours == 750
+    assert hits / true_neighbours == pytest.approx(recall_of(found, vectors, range(0, 1500, 20), 10))
+
+
+def test_any_of_several_tied_neighbours_is_a_hit(spark, tmp_path):
+    rows = documents(spark, [(1, [1.0, 0.0]), (2, [2.0, 1.0]), (3, [2.0, -1.0]), (4, None), (5, [1.0])], SCHEMA)
+    found = documents(spark, [(1, 3, 2.0), (2, 1, 2.0)], "query_id long, vec_id long, score double")
+    measured = PermutationIndexer().build(rows, str(tmp_path)).measure_recall(rows, found, k=1)
+    assert in_order(measured.collect()) == [(1, 1, 1), (2, 1, 0), (3, 1, 0)]
+
+
 def test_odd_rows_ties_and_repeats(spark, tmp_path):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("inf"), 1.0]]
     long_one = [0.0] * 20_000 + [2.0]

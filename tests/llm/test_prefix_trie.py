@@ -2,7 +2,7 @@
 
 import hashlib
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -83,6 +83,22 @@ def test_a_worked_example_with_words_as_tokens(spark):
     ]
 
 
+def test_the_kept_conversations_are_those_that_no_other_contains(spark):
+    draw = random.Random(1)
+    rows = [(n, turn, None, draw.choice(["a", "a", None])) for n in range(80) for turn in range(draw.randint(1, 4))]
+    rows += [(None, 0, "user", "a"), rows[0]]
+    turns = documents(spark, rows, SCHEMA).selectExpr("1 AS n_children", "*")
+    trie = TrieBuilder(chunk_ids=7).build(turns, listed=documents(spark, [(99,)], "conv_id long"))
+    scripts, expected = {**ordered_turns(rows), 99: []}, []
+    for n, script in sorted(scripts.items()):
+        copies = [other for other in scripts if scripts[other] == script]
+        n_longer = sum(other[: len(script)] == script for other in scripts.values()) - len(copies)
+        expected.append((n, len(script), len(copies), n_longer, not n_longer and n == min(copies)))
+    assert in_order(trie.conversations().collect()) == expected
+    kept = {row[0] for row in expected if row[-1]}
+    assert Counter(map(tuple, trie.leaf_turns(turns).collect())) == Counter((1, *row) for row in rows if row[0] in kept)
+
+
 def test_no_conversation_gives_no_node(spark):
     trie = TrieBuilder().build(documents(spark, [], SCHEMA))
-    assert described(trie) == [] and trie.ends.isEmpty()
+    assert described(trie) == [] and trie.ends.isEmpty() and trie.conversations().isEmpty()
