@@ -16,10 +16,12 @@ from houselights.plans import jobs
 from houselights.plans.campaigns import CampaignSummaries
 from houselights.plans.databases import publish_snapshot, publish_table
 from houselights.plans.erasure import erase_accounts
+from houselights.plans.load_gate import LoadGate
 from houselights.plans.loads import reconcile_loads, reload_changed_logs, replay_rejects
 from houselights.plans.nightly import run_nightly
 from houselights.plans.page_report import export_page_report
 from houselights.plans.summaries import late_user_days, repair_summary, summary_drift
+from houselights.plans.top_up import top_up_logs
 from houselights.plans.warehouse import Warehouse
 from houselights.query_index import ready_made_queries
 from houselights.session import build_session
@@ -95,6 +97,20 @@ def reload_logs(args: Namespace) -> None:
     print(f"loaded again: {reload_changed_logs(_sources(args), _warehouse(args), _period(args)) or 'no day'}")
 
 
+def top_up(args: Namespace) -> None:
+    """Load only those log files of some days that came late or came again, and list them."""
+    if not args.logs:
+        raise SystemExit("give the root of the log folders with --logs")
+    _deliver(top_up_logs(_sources(args), _warehouse(args), _period(args)), args)
+
+
+def gated_load(args: Namespace) -> None:
+    """Load some days of a feed, but hold back, and fail with, those that would lose rows or are mostly rejected."""
+    gate = LoadGate(args.least_good, args.least_kept)
+    if held := gate.load(FEEDS_BY_NAME[args.feed], _sources(args), _warehouse(args), _period(args)):
+        raise SystemExit(f"held back: {held}; the table {args.feed}_verdicts says why")
+
+
 def _fresh_campaign_rows(args: Namespace, campaigns: CampaignSummaries, days: Days) -> DataFrame:
     sources = _sources(args)
     channels = campaigns.followed_channels(sources.table("live_channel"))

@@ -12,6 +12,7 @@ from houselights.defaults import CAMPAIGN_ACTIVITY, HISTORY_START, MODEL_CUTOFF,
 from houselights.operators.feeds import FEEDS_BY_NAME
 from houselights.operators.page_flow import ReportScope
 from houselights.plans.jobs import JOBS
+from houselights.plans.load_gate import LoadGate
 from houselights.plans.nightly import STAGES
 from houselights.query_index import ready_made_queries
 
@@ -74,7 +75,13 @@ def build_parser() -> ArgumentParser:
     backfill = command("backfill", commands.backfill, _sources, _warehouse, _period)
     backfill.add_argument("job", choices=JOBS)
 
+    gated = command("gated-load", commands.gated_load, _sources, _warehouse, _period)
+    gated.add_argument("feed", choices=FEEDS_BY_NAME)
+    gated.add_argument("--least-good", type=int, default=LoadGate.least_good_percent, help="percent of the candidates")
+    gated.add_argument("--least-kept", type=int, default=LoadGate.least_kept_percent, help="percent of the stored rows")
+
     command("reload-logs", commands.reload_logs, _sources, _warehouse, _period)
+    command("top-up-logs", commands.top_up, _sources, _warehouse, _period, _result)
     command("check", commands.check, _optional(_sources), _warehouse, _period)
     command("repair", commands.repair, _optional(_sources), _warehouse, _period)
     command("reconcile", commands.reconcile, _warehouse, _optional(_period), _result)

@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from houselights.days import ALL_DAYS, Days
+from houselights.operators.planning import broadcast_if_few
 from houselights.operators.quality import BAD_VALUE, TableRules, load_audit
 from houselights.operators.sets import stack
-from houselights.sources.publishing import Edit, Publisher
+from houselights.sources.publishing import Edit, HoldBack, Publisher
 from houselights.sources.tables import DayTable, days_in
 
 LOADED, REJECTED = "loaded", "rejected"
@@ -55,10 +56,36 @@ class CheckedTable(DayTable):
         outcome = F.when(F.isnull("reason"), LOADED).otherwise(REJECTED).alias("outcome")
         return recorded.select(outcome, *self.quarantine.columns)
 
-    def load(self, candidates: DataFrame, days: Days, rebalance: bool = True) -> None:
-        """Make the given days of the table and of its quarantine hold exactly their share of the candidates."""
-        recorded = self.rules.with_record(candidates.where(days.covers(self.day_column)))
-        self.publisher.publish(Edit(self._sorted_out(recorded), days, rebalance=rebalance))
+    def _share(self, candidates: DataFrame, days: Days) -> DataFrame:
+        return self._sorted_out(self.rules.with_record(candidates.where(days.covers(self.day_column))))
+
+    def load(
+        self, candidates: DataFrame, days: Days, rebalance: bool = True, hold_back: HoldBack | None = None
+    ) -> Days:
+        """Make the given days of the table and of its quarantine hold exactly their share of the candidates.
+
+        Returns the days that were replaced: all but those that ``hold_back`` names when it sees the staged rows.
+        """
+        edit = Edit(self._share(candidates, days), days, rebalance=rebalance, hold_back=hold_back)
+        if hold_back:
+            return self.publisher.update(days, lambda _: edit)
+        self.publisher.publish(edit)
+        return days
+
+    def top_up(self, candidates: DataFrame, kept: DataFrame, days: Days) -> None:
+        """Add candidates to some days, and in the same step drop their rows whose keys are not among the ``kept``.
+
+        If no row has to go, no file is rewritten.
+        """
+
+        def plan(_) -> Edit:
+            stored, added = self.candidates(days), self._share(candidates, days)
+            if stored.select(kept.columns).distinct().subtract(kept).isEmpty():
+                return Edit(added, adds=True)
+            staying = stored.join(broadcast_if_few(kept), kept.columns, "left_semi")
+            return Edit(stack(self._sorted_out(staying), added), days)
+
+        self.publisher.update(days, plan)
 
     def add_batch(self, candidates: DataFrame, batch: int) -> None:
         """Add the candidates of a stream's micro-batch, unless they are there already.

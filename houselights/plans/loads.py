@@ -17,25 +17,28 @@ from houselights.session import run_together, spread
 from houselights.sources.literals import literal_table
 from houselights.sources.log_files import LOADED
 from houselights.sources.logs import LogFiles, list_log_files
+from houselights.sources.publishing import HoldBack
 from houselights.sources.raw import Sources
 from houselights.sources.tables import days_in
 
 logger = logging.getLogger(__name__)
 
 
-def load_feed(feed: Feed, sources: Sources, warehouse: Warehouse, days: Days = ALL_DAYS) -> None:
+def load_feed(
+    feed: Feed, sources: Sources, warehouse: Warehouse, days: Days = ALL_DAYS, hold_back: HoldBack | None = None
+) -> None:
     """Replace some load days of a feed's table, quarantine and audit, parsing the source once.
 
     Nothing is published before the whole source is read, so a failed read changes nothing. The audit comes last and
-    counts what is stored. Other runs may load other days meanwhile.
+    counts what is stored. Other runs may load other days meanwhile. Days that ``hold_back`` names stay as they are.
     """
-    records = [partial(record_audit, feed, warehouse, days)]
     if feed.name == PLAY_FEED.name and sources.log_root:
-        records.append(partial(warehouse.log_manifest.replace, _load_log_files(feed, sources, warehouse, days), days))
+        loaded, manifest = _load_log_files(feed, sources, warehouse, days, hold_back)
+        records = [partial(warehouse.log_manifest.replace, manifest, loaded)]
     else:
-        warehouse.facts(feed).load(feed.candidates(sources, days), days)
-    audited_days, *_ = run_together(warehouse.spark, records)
-    if empty_days := feed.days_of(days).missing_from(audited_days):
+        loaded, records = warehouse.facts(feed).load(feed.candidates(sources, days), days, hold_back=hold_back), []
+    audited_days, *_ = run_together(warehouse.spark, [partial(record_audit, feed, warehouse, loaded), *records])
+    if empty_days := Days.of(day for day in feed.days_of(days).missing_from(audited_days) if day in loaded):
         logger.warning("%s: no source rows on %s", feed.name, empty_days)
 
 
@@ -44,14 +47,16 @@ def load_feeds(sources: Sources, warehouse: Warehouse, days: Days = ALL_DAYS) ->
     run_together(warehouse.spark, (partial(load_feed, feed, sources, warehouse, days) for feed in FEEDS))
 
 
-def _load_log_files(feed: Feed, sources: Sources, warehouse: Warehouse, days: Days) -> DataFrame:
-    """Load the sound files of some days, and return the manifest of all. Each stored row keeps its ``file_name``."""
+def _load_log_files(
+    feed: Feed, sources: Sources, warehouse: Warehouse, days: Days, hold_back: HoldBack | None
+) -> tuple[Days, DataFrame]:
+    """Load the sound files, and return the replaced days and the manifest. Each row keeps its ``file_name``."""
     files = LogFiles.inspect(sources.spark, sources.log_root, days)
     table = warehouse.facts(feed).with_columns(file_name="string")
     candidates = play_candidates(spread(files.lines()), sources.platforms.plays, keep=["file_name"])
     # One day's log files are even shares of one partition already, so their rows are written where they are parsed.
-    table.load(candidates, days, rebalance=not days or days.first != days.last)
-    return with_stored_rows(files.manifest(), table.candidates(days))
+    loaded = table.load(candidates, days, rebalance=not days or days.first != days.last, hold_back=hold_back)
+    return loaded, with_stored_rows(files.manifest(), table.candidates(loaded))
 
 
 def with_stored_rows(manifest: DataFrame, candidates: DataFrame) -> DataFrame:
@@ -63,14 +68,19 @@ def with_stored_rows(manifest: DataFrame, candidates: DataFrame) -> DataFrame:
     return accounted.withColumns({name: F.when(F.col("status") == LOADED, F.zeroifnull(name)) for name in counts})
 
 
+def days_unlike_manifest(present: DataFrame, warehouse: Warehouse, days: Days) -> Days:
+    """Those of some days whose listed files differ from the manifest in name or size."""
+    recorded = warehouse.log_manifest.read(days).select(present.columns)
+    return days_in(present.union(recorded).groupBy(present.columns).count().where("count = 1"), "load_date")
+
+
 def reload_changed_logs(sources: Sources, warehouse: Warehouse, days: Days) -> Days:
     """Load again, and return, those of some days whose files differ from the manifest in name or size.
 
     That picks up a file that came after its day was loaded, or came again whole. The other days' files are not opened.
     """
     present = sources.spark.createDataFrame(list_log_files(sources.spark, sources.log_root, days))
-    recorded = warehouse.log_manifest.read(days).select(present.columns)
-    if changed := days_in(present.union(recorded).groupBy(present.columns).count().where("count = 1"), "load_date"):
+    if changed := days_unlike_manifest(present, warehouse, days):
         load_feed(PLAY_FEED, sources, warehouse, changed)
     return changed
 

@@ -114,11 +114,12 @@ class Warehouse:
         }
 
     def sql(self, statement: str) -> DataFrame:
-        """Run Spark SQL over the :meth:`tables` and each feed's ``<feed>_rejects`` and ``<feed>_audit``."""
+        """Run Spark SQL over the :meth:`tables` and ``<feed>_rejects``, ``<feed>_audit`` and ``<feed>_verdicts``."""
         readers = {name: table.read for name, table in self.tables().items()}
         for feed in FEEDS:
             readers[f"{feed.name}_rejects"] = self.facts(feed).rejects
             readers[f"{feed.name}_audit"] = self.audit(feed).read
+            readers[f"{feed.name}_verdicts"] = self.load_verdicts(feed).read
         # Opening a table lists its files, so only those that the statement mentions are opened.
         for name, read in readers.items():
             if name in statement.lower():
@@ -134,6 +135,12 @@ class Warehouse:
         """The candidate and loaded rows of one feed, per load day."""
         return DayLog(self.spark, f"{self.root}/audit/{feed.name}", f"{AUDIT_SCHEMA}, run string", "load_date")
 
+    def load_verdicts(self, feed: Feed) -> DayLog:
+        """Per load day, what the latest gated load of one feed found, and whether it published the day."""
+        counts = "rows_before bigint, candidate_rows bigint, loaded_rows bigint"
+        schema = f"load_date int, {counts}, verdict string, run string"
+        return DayLog(self.spark, f"{self.root}/load_verdicts/{feed.name}", schema, "load_date")
+
     def name_status(self, table: str) -> DayLog:
         """Per day, whether a name table was loaded or found no ids or no names."""
         schema = "date int, status string, ids bigint, names bigint"

@@ -5,7 +5,7 @@ from __future__ import annotations
 import posixpath
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from contextlib import closing
 from urllib.parse import quote, unquote
 
@@ -145,3 +145,8 @@ class OwnFolder(Folder):
 
     def remove(self) -> None:
         self._files.delete(self._path(""), True)
+
+    def discard(self, pattern: str, unwanted: Callable[[str], bool]) -> None:
+        """Remove some of the subfolders that the run has written here."""
+        for name in filter(unwanted, self.matching(pattern)):
+            self._files.delete(self._path(name), True)

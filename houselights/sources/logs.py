@@ -150,6 +150,11 @@ class LogFiles:
         spark = manifest.sparkSession
         return cls(spark, Folder(spark, root).uri(), manifest.select(*_LISTED.names, *_FINDINGS.names).toArrow())
 
+    def of_days(self, days: Days) -> LogFiles:
+        """Those of the files that lie in the folders of some days."""
+        chosen = pa.array([day in days for day in self.files["load_date"].to_pylist()], pa.bool_())
+        return LogFiles(self.spark, self.root, self.files.filter(chosen))
+
     def manifest(self) -> DataFrame:
         """Each file's ``status``: loaded, with its ``line_count``, or else damaged or skipped, with a ``reason``."""
         return self.spark.createDataFrame(self.files, FILE_SCHEMA)

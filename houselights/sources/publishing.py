@@ -15,7 +15,7 @@ import random
 import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import KW_ONLY, dataclass, field
+from dataclasses import KW_ONLY, dataclass, field, replace
 from functools import cached_property, partial
 from typing import TypeVar
 
@@ -28,6 +28,7 @@ from houselights.sources.files import Folder, OwnFolder
 from houselights.sources.literals import literal_table
 
 T = TypeVar("T")
+HoldBack = Callable[[DataFrame], Days]
 
 MAX_ATTEMPTS = 20
 POLL_SECONDS = 0.1
@@ -49,6 +50,7 @@ class Edit:
 
     Any ``days`` are replaced as a whole, in all folders that begin with ``prefix``, even where no row comes. ``notes``
     come into force together with the rows. Without ``rebalance`` the rows are written as they are partitioned.
+    ``hold_back`` is shown the staged rows, and the days that it names stay as they are.
     """
 
     rows: DataFrame
@@ -58,6 +60,7 @@ class Edit:
     adds: bool = False
     notes: Mapping[str, int] = field(default_factory=dict)
     rebalance: bool = True
+    hold_back: HoldBack | None = None
 
 
 @dataclass(frozen=True)
@@ -202,6 +205,8 @@ class Publisher:
         # Rebalancing splits a busy day over many tasks and gathers a quiet one into a single file.
         rows = edit.rows.hint("rebalance", *self.partition_by) if edit.rebalance else edit.rows
         self._write(rows, stage.path, self.partition_by, "static", edit.notes)
+        if edit.hold_back:
+            edit = self._without_held_days(edit, stage)
         filled = stage.matching(self._day_pattern)
         if edit.days is None:
             change = Change(stage.name, Days.found({*map(self._day_of, filled)}), filled, edit.adds, None)
@@ -214,6 +219,13 @@ class Publisher:
             if self.log.propose(version.with_change(change := change.leased(), edit.notes)):
                 return change
 
+    def _without_held_days(self, edit: Edit, stage: OwnFolder) -> Edit:
+        folders = stage.matching(self._day_pattern)
+        staged = self._scan(stage.path, folders) if folders else literal_table(self.spark, [], self.schema)
+        held = edit.hold_back(staged)
+        stage.discard(self._day_pattern, lambda folder: self._day_of(folder) in held)
+        return replace(edit, days=edit.days and edit.days & held.others())
+
     def _settle(self, change: Change) -> None:
         """Put a change in place. This can be done again from wherever it was stopped."""
         stage, leaves = self._stage_path(change), "/".join(f"{column}=*" for column in self.partition_by)
