@@ -1,15 +1,15 @@
 """An exact Jaccard self-join of documents on word shingles, with signature trees.
 
 The bitmaps of one tree over a whole corpus would be full a few levels above the leaves. Sets are therefore first
-sorted into families of likely relatives, and each block of a family becomes a tree:
+sorted into families of likely relatives. Each family becomes a tree, whose lower levels lie in blocks:
 
 1. Shingles are counted over the corpus. A document with too many unique ones links with nothing, and documents with
    equal sets become one node.
 2. Two similar sets share one of their rarest shingles, their prefix. Every such shingle belongs to one family, and a
    set joins the families of its prefix, so no link is lost. Shingles that occur together get the same family, so a set
    joins few. A pair that meets in several is counted in the first.
-3. Spark pairs the roots of the trees within each family and prunes them by bitmap and size range.
-4. Tasks traverse each remaining pair of trees down to the single sets. A large family is spread over many tasks, and
+3. Spark traverses the levels above the blocks, from each family's root, and prunes pairs by bitmap and size range.
+4. Tasks traverse each remaining pair of blocks down to the single sets. A large family is spread over many tasks, and
    a task returns one row per set, not per pair.
 
 Shingles are compared by 64-bit hashes.
@@ -32,7 +32,7 @@ from houselights.llm import arrays, groups, shards
 from houselights.llm.batches import pack, unpack
 from houselights.llm.frames import with_total_before
 from houselights.llm.shards import Shards
-from houselights.llm.signature_trees import Block, similar_pairs
+from houselights.llm.signature_trees import ROOT_BITS, Block, similar_pairs
 from houselights.llm.texts import Words
 from houselights.scratch import Workspace, materialize
 
@@ -46,6 +46,8 @@ _BLOCK_SCHEMA = """
 """
 # However few shingles a set has, it takes so much room in its block. This bounds the number of sets in a block.
 _LEAST_ROOM = 512
+# A level above the blocks costs a Spark job, so its nodes have more children than those within a task.
+_UPPER_FAN_OUT = 8
 # Coarser counts would tie between passages, and a prefix would then take a little of each and not just the rarest.
 _COUNT = np.uint16
 
@@ -204,20 +206,37 @@ class JaccardJoin:
 
         return with_value(F.least(overlap, left.largest, right.largest), reaches_threshold)
 
+    def _close_children(self, pairs: DataFrame, level: DataFrame) -> DataFrame:
+        """One step down: the pairs of nodes of a level that lie below some pairs of parents and may link."""
+        n_tasks = int(level.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        first = F.col("other_parent") * _UPPER_FAN_OUT
+        partners = F.explode(F.sequence(first, F.least(first + _UPPER_FAN_OUT - 1, F.col("block"))))
+        return (
+            level.withColumn("parent", F.expr(f"block div {_UPPER_FAN_OUT}"))
+            .join(pairs.toDF("family", "parent", "other_parent"), ["family", "parent"])
+            .repartition(n_tasks, "family", "block", "other_parent")
+            .withColumn("other_block", partners)
+            .join(level.toDF("family", "other_block", "other_root"), ["family", "other_block"])
+            .where(self._roots_may_link(F.col("root"), F.col("other_root")))
+            .select("family", "block", "other_block")
+        )
+
+    def _close_blocks(self, roots: DataFrame, work: Workspace) -> DataFrame:
+        """Each ``block`` with every earlier ``other_block`` that the traversal of its ``family``'s tree reaches."""
+        pairs = roots.where("block = 1").selectExpr("family", "0L AS block", "0L AS other_block")
+        levels = [work.store(roots.join(pairs, "family", "left_semi"))]
+        last_node = levels[0].agg(F.max("block")).first()[0] or 0
+        while last_node := last_node // _UPPER_FAN_OUT:
+            levels.append(work.store(_parents(levels[-1])))
+        for level in reversed(levels):
+            pairs = work.store(self._close_children(pairs, level))
+        return pairs.where("other_block < block")
+
     def _block_pairs(self, blocks: DataFrame, work: Workspace) -> DataFrame:
         """The ``sets`` of each block alone, and with the ``other_sets`` of each block that its root may link with."""
         own, other = ["family", "block"], ["other_family", "other_block"]
         others = blocks.toDF(*(f"other_{name}" for name in blocks.columns))
-        n_tasks = int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        pairs = work.store(
-            blocks.select(*own, "root")
-            .where("block > 0")
-            .repartition(n_tasks, *own)
-            .selectExpr("*", "family AS other_family", "explode(sequence(0L, block - 1)) AS other_block")
-            .join(others.select(*other, "other_root"), other)
-            .where(self._roots_may_link(F.col("root"), F.col("other_root")))
-            .select(*own, *other)
-        )
+        pairs = self._close_blocks(blocks.select(*own, "root"), work).withColumn("other_family", F.col("family"))
         filled = pairs.join(blocks.drop("root"), own).join(others.drop("other_root"), other)
         return filled.select("sets", "other_sets").unionByName(blocks.select("sets"), allowMissingColumns=True)
 
@@ -241,6 +260,16 @@ class JaccardJoin:
             yield pa.concat_batches(summaries)
 
 
+def _parents(level: DataFrame) -> DataFrame:
+    """The next level of the families' trees. A node has the OR of its children's bitmaps and all their sizes."""
+    no_bits = F.array_repeat(F.lit(0).cast("long"), ROOT_BITS // 64)
+    children = F.collect_list("root.bitmap")
+    bitmap = F.aggregate(children, no_bits, lambda left, right: F.zip_with(left, right, lambda a, b: a.bitwiseOR(b)))
+    sizes = F.min("root.smallest").alias("smallest"), F.max("root.largest").alias("largest")
+    root = F.struct(bitmap.alias("bitmap"), F.max("root.lost").alias("lost"), *sizes).alias("root")
+    return level.groupBy("family", F.expr(f"block div {_UPPER_FAN_OUT}").alias("block")).agg(root)
+
+
 def _pack_block(rows: pa.Table) -> pa.Table:
     rows = rows.sort_by([("n_shingles", "ascending"), ("node", "ascending")])
     (tokens, offsets), sizes = unpack(rows["shared"], np.uint64), rows["n_shingles"].to_numpy()
