@@ -13,13 +13,10 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
+from houselights.models.lda import fit_topics, topic_shares
 from houselights.operators.planning import broadcast_if_bounded
 from houselights.operators.ranking import number_rows, top_per_key
 from houselights.scratch import materialize
@@ -77,19 +74,13 @@ def vocabulary(counts: DataFrame) -> DataFrame:
     )
 
 
-def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
-    """Spark has no function that builds a sparse vector, but it reads one from the JSON of its stored form."""
-    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
-    stored_form = F.struct(*(value.alias(name) for name, value in fields.items()))
-    return F.from_json(F.to_json(F.array(stored_form)), ArrayType(VectorUDT()))[0]
-
-
-def _documents(counts: DataFrame, known: DataFrame, slots: int) -> DataFrame:
-    """Each document's vector of weighted counts, and their sum as its ``length``."""
+def _documents(counts: DataFrame, known: DataFrame) -> DataFrame:
+    """Each document's ``slots``, their weighted counts as ``uses``, and the sum of those as its ``length``."""
     uses = counts.join(known, "term").groupBy(*DOCUMENT, "slot").agg(F.expr("sum(count * weight) AS uses"))
     entries = F.sort_array(F.collect_list(F.struct("slot", "uses")))
-    vector = _sparse_vector(slots, entries["slot"], entries["uses"])
-    return uses.groupBy(DOCUMENT).agg(vector.alias("features"), F.sum("uses").alias("length"))
+    return uses.groupBy(DOCUMENT).agg(
+        entries["slot"].alias("slots"), entries["uses"].alias("uses"), F.sum("uses").alias("length")
+    )
 
 
 def _merge_topics(slot_weights: np.ndarray, wanted: int) -> tuple[np.ndarray, list[int]]:
@@ -142,14 +133,11 @@ def comment_topics(comments: DataFrame, topics: int = 12, slots: int = 1 << 15,
         vocabulary(counts).withColumn("weight", weight), [F.desc("topical"), F.desc("uses"), "term"], "rank"
     )
     known = materialize(ranked.withColumn("slot", ((F.col("rank") - 1) % slots).cast("int")), "vocabulary")
-    lda = LDA(k=topics + SPARE_TOPICS, maxIter=15, subsamplingRate=1.0, learningOffset=1.0, seed=0)
-    with cached(_documents(counts, known, min(slots, known.count()))) as documents:
-        model = lda.fit(documents)
-        slot_weights, numbers = _merge_topics(model.topicsMatrix().toArray(), topics)
-        mix = F.inline(
-            F.arrays_zip(F.lit(numbers), vector_to_array(F.col("topicDistribution")))
-        ).alias("topic", "share")
-        shares = model.transform(documents).select("activity_id", "length", mix)
+    with cached(_documents(counts, known)) as documents:
+        model = fit_topics(documents, min(slots, known.count()), topics + SPARE_TOPICS, passes=15)
+        slot_weights, numbers = _merge_topics(model.slot_weights, topics)
+        mix = F.inline(F.arrays_zip(F.lit(numbers), "shares")).alias("topic", "share")
+        shares = topic_shares(documents, model).select("activity_id", "length", mix)
         uses = materialize(shares.groupBy("activity_id", "topic").agg(F.expr("sum(share * length) AS uses")))
     names = broadcast_if_bounded(_describe(slot_weights, known, top_terms), topics)
     share = F.col("uses") / F.sum("uses").over(Window.partitionBy("activity_id"))
